@@ -1,0 +1,114 @@
+"""A Parquet table whose partitions can be replaced without ever being half written."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Iterable, Mapping
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from seatgauge.operators.keyed import join_on
+from seatgauge.runtime import collect_summary
+from seatgauge.sources.files import Location
+from seatgauge.sources.layout import Layout
+from seatgauge.sources.schemas import SchemaMismatch, ddl
+
+
+class VersionedTable:
+    """A table that is changed by rewriting only the partitions concerned.
+
+    A change writes those partitions to a new folder, and then a small numbered manifest that names the
+    current folder of every partition. Until the manifest exists, readers see the earlier table, so a
+    stopped change does no harm and can be run again. Nothing is ever deleted.
+
+    An instance stays at the version it opened or last wrote. If another writer has moved on, it fails.
+    With ``columns``, the table reads as empty until it is first written; without, its first rows declare them.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, layout: Layout, columns: Mapping[str, str] | None = None
+    ) -> None:
+        self.spark = spark
+        self.folder = Location(spark, path)
+        self.layout = layout
+        manifests = [name for name in (self.folder / "versions").names() if name.endswith(".json")]
+        unwritten = {"version": 0, "layout": layout.name, "columns": columns, "partitions": {}, "progress": {}}
+        self._manifest = (self.folder / "versions" / manifests[-1]).read_json() if manifests else unwritten
+        if self._manifest["layout"] != layout.name:
+            raise ValueError(f"{path} is laid out {self._manifest['layout']}, not {layout.name}")
+
+    @property
+    def exists(self) -> bool:
+        """Whether any version has been written."""
+        return self._manifest["version"] > 0
+
+    @property
+    def partitions(self) -> list[str]:
+        """The labels of the partitions that hold rows."""
+        return sorted(self._manifest["partitions"])
+
+    @property
+    def progress(self) -> Mapping[str, Any]:
+        """What writers recorded together with their changes, such as the last batch they applied."""
+        return self._manifest["progress"]
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The rows of the given partitions, or of all."""
+        if not self._manifest["columns"]:
+            raise FileNotFoundError(f"no table at {self.folder.path}")
+        stored = self._manifest["partitions"]
+        wanted = stored.keys() if partitions is None else stored.keys() & set(partitions)
+        schema = StructType.fromDDL(ddl(self._manifest["columns"]))
+        return self.spark.read.schema(schema).parquet(*[(self.folder / stored[label]).path for label in wanted])
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The labels of the partitions that these rows belong to."""
+        return [row[0] for row in collect_summary(rows.select(self.layout.label).distinct())]
+
+    def replace(self, rows: DataFrame, partitions: Iterable[str] = (), **progress: Any) -> None:
+        """Make ``rows`` the whole content of the partitions they belong to, and of ``partitions``."""
+        columns = dict(self._manifest["columns"] or rows.dtypes)
+        if sorted(rows.dtypes) != sorted(columns.items()):
+            raise SchemaMismatch(f"the rows have the columns {ddl(dict(rows.dtypes))}; expected {ddl(columns)}")
+        version = self._manifest["version"] + 1
+        data = f"data/{version:010d}-{uuid.uuid4().hex[:8]}"
+        self.layout.write(rows.select(*columns), (self.folder / data).path)
+
+        emptied, prefix = set(partitions), f"{self.layout.name}="
+        current = {label: path for label, path in self._manifest["partitions"].items() if label not in emptied}
+        written = [name for name in (self.folder / data).names() if name.startswith(prefix)]
+        manifest = {
+            "version": version,
+            "layout": self.layout.name,
+            "columns": columns,
+            "partitions": current | {name.removeprefix(prefix): f"{data}/{name}" for name in written},
+            "progress": {**self.progress, **progress},
+        }
+        (self.folder / "versions" / f"{version:010d}.json").write_json(manifest)
+        self._manifest = manifest
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **progress: Any) -> None:
+        """Upsert: store what ``combine`` makes of the changes together with the rows of their partitions.
+
+        The layout must keep rows that combine with each other in the same partition.
+        """
+        if not self.exists:
+            self.replace(combine(changes), **progress)
+            return
+        touched = self.partitions_of(changes)
+        self.replace(combine(self.read(touched).unionByName(changes)), touched, **progress)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, **progress: Any) -> None:
+        """Delete the stored rows that match a row of ``keys``, and insert ``rows``, which all match one."""
+        if not self.exists:
+            self.replace(rows, **progress)
+            return
+        touched = self.partitions_of(keys)
+        kept = join_on(self.read(touched), keys, keys.columns, "anti")
+        self.replace(kept.unionByName(rows), touched, **progress)
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that match a row of ``keys``. Only the partitions of those keys are read."""
+        return join_on(self.read(self.partitions_of(keys)), keys, keys.columns, "semi")
