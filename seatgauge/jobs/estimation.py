@@ -6,7 +6,7 @@ import logging
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from seatgauge.models.boosting import ModelSet
 from seatgauge.models.store import ModelStore
 from seatgauge.operators.estimates import prediction_output, with_published_estimate
 from seatgauge.runtime import collect_summary, concurrently, materialize
-from seatgauge.settings import RunSettings
+from seatgauge.settings import RunSettings, days_from
 from seatgauge.sources.append_table import AppendTable
 from seatgauge.sources.inputs import Inputs
 from seatgauge.sources.schemas import ESTIMATE_LOG, ESTIMATES
@@ -64,6 +64,11 @@ def publish(target: AppendTable, estimates: DataFrame, load_id: str | None = Non
     return count
 
 
+def publish_scored(target: AppendTable, scored: DataFrame, run: RunSettings) -> int:
+    """``publish`` for scored competitor flights, which are stamped with the run date."""
+    return publish(target, materialize(prediction_output(scored, F.lit(run.run_date))))
+
+
 def estimate_country(inputs: Inputs, target: str, country: str, run: RunSettings | None = None) -> CountryOutcome:
     """The daily run: train one country's model, score its competitors, and append the estimates.
 
@@ -127,8 +132,7 @@ def missed_days(target: AppendTable, first_day: date, last_day: date) -> list[da
     """The days of a span for which the target holds no estimate."""
     dates = target.read().select("observation_date").where(F.col("observation_date").between(first_day, last_day))
     present = {row.observation_date for row in collect_summary(dates.distinct())}
-    span = (first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1))
-    return [day for day in span if day not in present]
+    return [day for day in days_from(first_day, last_day) if day not in present]
 
 
 def catch_up_steps(

@@ -77,3 +77,10 @@ def with_numeric_inputs(features: DataFrame, lags: int) -> DataFrame:
 def align_features(features: DataFrame, columns: DataFrame, lags: int, by: Sequence[str]) -> DataFrame:
     """Feature rows encoded with exactly the inputs, in exactly the order, of stored ``feature_columns``."""
     return attach_slots(with_numeric_inputs(features, lags), columns, by)
+
+
+def dense_inputs() -> Column:
+    """All of an encoded row's inputs in one array, zeros included, for tools that take no sparse rows."""
+    indicator_slots = F.sequence(F.size("numeric_inputs").cast("long"), F.col("width") - 1)
+    indicators = F.transform(indicator_slots, lambda slot: F.array_contains("hot_slots", slot).cast("double"))
+    return F.concat("numeric_inputs", indicators)

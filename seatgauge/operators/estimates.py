@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatgauge.functions.flights import split_flight_no, split_route
+from seatgauge.functions.flights import COMPETITOR_FLIGHT, flight_id, split_flight_no, split_route
 from seatgauge.functions.measures import round_prediction
 from seatgauge.operators.keyed import greatest_row
 from seatgauge.sources.schemas import ESTIMATES
@@ -28,6 +28,11 @@ def prediction_output(scored: DataFrame, run_date: Column, keep: Sequence[str] =
     return scored.withColumns(parts).select(*keep, *ESTIMATES)
 
 
+def by_flight_id(scored: DataFrame) -> DataFrame:
+    """Scored competitor flights under the id of their exported series. Scoring keeps keys, so nothing is joined."""
+    return scored.select(flight_id(COMPETITOR_FLIGHT).alias("flight_id"), *COMPETITOR_FLIGHT, "predicted_load_factor")
+
+
 def current_estimates(estimate_log: DataFrame) -> DataFrame:
     """One estimate per flight and run date: the one loaded last, and of several in one load the highest."""
     return greatest_row(estimate_log, ESTIMATE_KEY, ["loaded_at", "predicted_load_factor"])

@@ -112,7 +112,8 @@ def _index(shapes: DataFrame, settings: OutlierSettings, copies: str = "flights"
     """An index with a point per flight. Copies beyond the ``k``-th could never be among anyone's nearest."""
     each_copy = F.explode(F.sequence(F.lit(1), F.least(copies, "k")))
     points = shapes.where(F.col(copies) > 0).withColumn("copy", each_copy)
-    return NeighbourIndex.build(points.withColumn("id", F.xxhash64("id", "copy")), settings.cell_size)
+    cell_size = max(settings.cell_size, 4 * (settings.neighbours + 1))
+    return NeighbourIndex.build(points.withColumn("id", F.xxhash64("id", "copy")), cell_size)
 
 
 def _without_self(found: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from seatgauge.plans.fragments_sql import (
     ALL_QUOTES,
-    BUSINESS_DATE,
+    ARRIVAL_DAY,
     COMPETITOR_FLIGHT,
     DELTA_COLUMNS,
     FLIGHT_ATTRIBUTES,
@@ -81,7 +81,7 @@ WITH runs AS (
 ), daily AS (
     SELECT run_date, {COMPETITOR_FLIGHT}, ap, max(price) AS price
     FROM ({COMPETITOR_LEGS}) JOIN runs
-      ON {BUSINESS_DATE} <= run_date
+      ON {ARRIVAL_DAY} <= run_date
      AND observation_date BETWEEN run_date - 20 AND run_date
      AND departure_date BETWEEN run_date AND run_date + 15
     GROUP BY ALL

@@ -22,7 +22,7 @@ FLIGHT_ATTRIBUTES = f"""
     isodow(departure_date) AS day, strftime(departure_date, '%m') AS month, {HOUR_BAND} AS departure_hour
 """
 
-BUSINESS_DATE = "(make_timestamp(epoch_us(loaded_at)) - INTERVAL 4 HOUR)::DATE"
+ARRIVAL_DAY = "(make_timestamp(epoch_us(loaded_at)) - INTERVAL 4 HOUR)::DATE"
 
 DESIGNATOR_PARTS = """
     left(flight_no, 2) AS carrier,

@@ -56,11 +56,11 @@ _HOT_SLOTS = """[
 FEATURE_COLUMNS = f"{_INPUT_LIST} SELECT * FROM inputs"
 
 ENCODED_INLIERS = f"""{_INPUT_LIST}
-SELECT {OWN_FLIGHT}, pos, lf, {NUMERIC_ARRAY} AS numeric_inputs, {_HOT_SLOTS} AS hot_slots
+SELECT {OWN_FLIGHT}, pos, lf, len(names) AS width, {NUMERIC_ARRAY} AS numeric_inputs, {_HOT_SLOTS} AS hot_slots
 FROM inliers JOIN lists USING (country)
 """
 
-TRAINING_MATRIX = f"SELECT * FROM ({ENCODED_INLIERS}) WHERE lf <> 0"
+TRAINING_MATRIX = f"SELECT * EXCLUDE (width) FROM ({ENCODED_INLIERS}) WHERE lf <> 0"
 
 SCORING_MATRIX = f"""{_INPUT_LIST}
 SELECT {COMPETITOR_FLIGHT}, len(names) AS width, {NUMERIC_ARRAY} AS numeric_inputs, {_HOT_SLOTS} AS hot_slots

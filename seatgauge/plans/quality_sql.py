@@ -3,7 +3,7 @@
 from seatgauge.plans.competitor_flights_sql import DAILY_COMPETITOR_FARES, SCORING_FEATURES, UPCOMING_COMPETITOR_FARES
 from seatgauge.plans.fragments_sql import (
     ALL_QUOTES,
-    BUSINESS_DATE,
+    ARRIVAL_DAY,
     COMPETITOR_FLIGHT,
     NUMERIC_ARRAY,
     NUMERIC_INPUTS,
@@ -47,7 +47,7 @@ GROUP BY family, country, rule, total
 
 FEED_LATENESS = f"""
 WITH arrivals AS (
-    SELECT family, country, {BUSINESS_DATE} AS business_date, business_date - observation_date AS delay
+    SELECT family, country, {ARRIVAL_DAY} AS business_date, business_date - observation_date AS delay
     FROM ({ALL_QUOTES})
 )
 SELECT family, country, business_date, count(*) AS quotes, count(*) FILTER (delay > 0) AS late_quotes,

@@ -24,6 +24,11 @@ def months_before(day: date, months: int) -> date:
     return date(year, month + 1, min(day.day, calendar.monthrange(year, month + 1)[1]))
 
 
+def days_from(first: date, last: date) -> list[date]:
+    """All dates from ``first`` to ``last``, both included."""
+    return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+
+
 @dataclass(frozen=True)
 class TreeSettings:
     """How one country's boosted trees are grown."""
@@ -52,7 +57,7 @@ class OutlierSettings:
 
     A curve's score is the ``measure`` of its distances to its ``neighbours`` nearest other curves, and the
     highest ``share`` of scores are outliers. ``cell_size`` is the most curves that one task searches; it
-    changes the speed of the exact search, never its result.
+    changes the speed of the search, never its result.
     """
 
     neighbours: int = 1000
@@ -67,8 +72,6 @@ class OutlierSettings:
             raise ValueError("share must lie between 0 and 1")
         if self.measure not in OUTLIER_MEASURES:
             raise ValueError(f"measure must be one of {', '.join(OUTLIER_MEASURES)}")
-        if self.cell_size < 4 * self.neighbours:
-            raise ValueError("cell_size must be at least four times neighbours")
 
 
 @dataclass(frozen=True)
