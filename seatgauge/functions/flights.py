@@ -28,18 +28,25 @@ def split_route(route: Column | str) -> dict[str, Column]:
     }
 
 
-def flight_join_key(flight_no: Column, prefixed: bool) -> Column:
-    """The text on which seat snapshots meet fares.
+def designator_suffix(designator: Column) -> Column:
+    """A designator without its carrier."""
+    return F.substr(designator, F.lit(CARRIER_LENGTH + 1))
 
-    Fares carry a designator with a carrier prefix, snapshots a bare number. They are compared as text, so
-    a zero-padded designator finds no snapshot.
-    """
-    return F.substr(flight_no, F.lit(CARRIER_LENGTH + 1)) if prefixed else flight_no.cast("string")
+
+def plain_number(text: Column) -> Column:
+    """The integer whose decimal text is exactly this; null for anything else, zero-padded text included."""
+    number = text.try_cast("long")
+    return F.when(number.cast("string") == text, number)
+
+
+def flight_join_key(designator: Column) -> Column:
+    """The flight number of the seat snapshots that a fare belongs to. A zero-padded designator has none."""
+    return plain_number(designator_suffix(designator))
 
 
 def split_flight_no(designator: Column) -> dict[str, Column]:
     """A designator's ``carrier`` and its ``flight`` number, which is null unless it is all digits."""
-    number = flight_join_key(designator, prefixed=True)
+    number = designator_suffix(designator)
     return {
         "carrier": F.substring(designator, 1, CARRIER_LENGTH),
         "flight": F.when(number.rlike(r"\A[0-9]{1,18}\z"), number.try_cast("long")),

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from seatgauge.operators import fares, features, inventory, series
+from seatgauge.operators.skew import key_sample
 from seatgauge.runtime import materialize, new_folder
 from seatgauge.settings import RunSettings
 from seatgauge.sources.exports import set_aside
@@ -24,14 +25,24 @@ def training_fares(inputs: Inputs, run: RunSettings) -> DataFrame:
     return fares.daily_own_fare(fares.training_legs(inputs.fare_history, inputs.own_sources, run))
 
 
+def snapshot_sample(inputs: Inputs, run: RunSettings) -> DataFrame:
+    """The sample by which joins recognise hot flights. It is drawn before parsing, which is the costly part."""
+    return inventory.training_snapshots(key_sample(inputs.inventory), inputs.airports, run)
+
+
 def priced_snapshots(inputs: Inputs, run: RunSettings) -> DataFrame:
     """The training snapshots, each with the same day's own fare."""
-    return fares.attach_fares(training_snapshots(inputs, run), training_fares(inputs, run))
+    return fares.attach_fares(training_snapshots(inputs, run), training_fares(inputs, run), snapshot_sample(inputs, run))
+
+
+def complete_flights(inputs: Inputs, run: RunSettings) -> DataFrame:
+    """The unrepaired series of every own flight that was flown and has a full history."""
+    return series.complete_training_series(training_snapshots(inputs, run), training_fares(inputs, run), run)
 
 
 def trainable_flights(inputs: Inputs, run: RunSettings) -> DataFrame:
-    """The repaired series of every own flight that gives feature rows."""
-    return series.trainable_series(priced_snapshots(inputs, run), run)
+    """The series that give feature rows: complete, and fully priced after repair."""
+    return series.fully_priced_series(series.repair_prices(complete_flights(inputs, run), run))
 
 
 def stored_curves(inputs: Inputs, run: RunSettings) -> DataFrame:

@@ -19,7 +19,7 @@ from seatgauge.sources.layout import Layout
 from seatgauge.sources.versioned_table import VersionedTable
 
 # A late row can change every own flight that shares these columns with it, in any country and at any time.
-AFFECTED_FLIGHTS = ("number", "departure_date", "route")
+AFFECTED_FLIGHTS = ("flight_no", "departure_date", "route")
 
 
 def scoring_feature_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -55,20 +55,22 @@ def roll_training_features(inputs: Inputs, table: VersionedTable, run: RunSettin
     marks = broadcast_if_small(changed).withColumn("is_changed", F.lit(True))
     was_in_span = F.col("departure_date").between(*map(date.fromisoformat, table.progress["span"]))
 
-    def with_is_stale(rows: DataFrame, prefixed: bool) -> DataFrame:
-        marked = join_on(fares.with_match_number(rows, prefixed), marks, AFFECTED_FLIGHTS, "left")
+    def with_is_stale(rows: DataFrame) -> DataFrame:
+        marked = join_on(rows, marks, AFFECTED_FLIGHTS, "left")
         return marked.select(*rows.columns, (F.col("is_changed").isNotNull() | ~was_in_span).alias("is_stale"))
 
-    snapshots = with_is_stale(extraction.training_snapshots(inputs, run), prefixed=False).where("is_stale")
-    legs = with_is_stale(fares.training_legs(inputs.fare_history, inputs.own_sources, run), prefixed=True)
-    rebuilt = series.trainable_series(fares.attach_fares(snapshots, fares.daily_own_fare(legs.where("is_stale"))), run)
+    snapshots = with_is_stale(extraction.training_snapshots(inputs, run)).where("is_stale")
+    legs = fares.training_legs(inputs.fare_history, inputs.own_sources, run).withColumn("designator", F.col("flight_no"))
+    legs = with_is_stale(fares.by_flight_number(legs)).where("is_stale").withColumn("flight_no", F.col("designator"))
+    complete = series.complete_training_series(snapshots, fares.daily_own_fare(legs), run)
+    rebuilt = series.fully_priced_series(series.repair_prices(complete, run))
     earlier = table.read(table.partitions_of(changed)).select(*OWN_FLIGHT, "added_on").distinct()
     dated = join_on(rebuilt, earlier, OWN_FLIGHT, "left")
     flights = materialize(dated.withColumn("added_on", F.coalesce("added_on", F.lit(run.run_date))))
 
     expired = table.read().where(~F.col("departure_date").between(*run.training_span))
     touched = table.partitions_of(union_all(rows.select("departure_date") for rows in (changed, flights, expired)))
-    kept = with_is_stale(inventory.training_window(table.read(touched), run), prefixed=False).where("NOT is_stale")
+    kept = with_is_stale(inventory.training_window(table.read(touched), run)).where("NOT is_stale")
     table.replace(kept.drop("is_stale").unionByName(features.training_features(flights, run)), touched, **progress)
 
 
@@ -89,5 +91,4 @@ def _changed_flights(inputs: Inputs, last_loads: Mapping[str, int | None], run:
 
     snapshots = inventory.training_snapshots(late(inputs.inventory, "inventory"), inputs.airports, run)
     legs = fares.training_legs(late(inputs.fare_history, "fare_history"), inputs.own_sources, run)
-    sides = (fares.with_match_number(snapshots, prefixed=False), fares.with_match_number(legs, prefixed=True))
-    return union_all(side.select(*AFFECTED_FLIGHTS) for side in sides).distinct()
+    return union_all(side.select(*AFFECTED_FLIGHTS) for side in (snapshots, fares.by_flight_number(legs))).distinct()

@@ -1,4 +1,4 @@
-"""Joins and reductions on keys in which null equals null."""
+"""Joins, windows and reductions by key."""
 
 from __future__ import annotations
 
@@ -16,6 +16,16 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def large_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column | None = None) -> DataFrame:
+    """A left join on ``keys``, where null matches nothing, and on a further ``condition``.
+
+    Both sides grow with the data, so neither is broadcast, however small its compressed files look.
+    """
+    renamed = {key: f"_right_{key}" for key in keys}
+    matches = [F.col(key) == F.col(other) for key, other in renamed.items()] + ([] if condition is None else [condition])
+    return left.join(right.withColumnsRenamed(renamed).hint("merge"), matches, "left").drop(*renamed.values())
+
+
 def per_key(keys: Sequence[str]) -> WindowSpec:
     """A window over each key's rows.
 

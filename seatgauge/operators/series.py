@@ -6,12 +6,13 @@ that follows (repair, lags, curves) is a projection, and the flight is stored an
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatgauge.functions.flights import COMPETITOR_FLIGHT, OWN_FLIGHT
+from seatgauge.operators.fares import attach_fares_by_flight
 from seatgauge.operators.keyed import per_key
 from seatgauge.settings import RunSettings
 
@@ -23,6 +24,16 @@ def _nested(*fields: str) -> Column:
     return F.sort_array(F.collect_list(F.struct(*fields)))
 
 
+def _has_no_null(values: Column) -> Column:
+    """Nulls sort first. Unlike a lambda, sorting runs as generated code."""
+    return F.get(F.sort_array(values), 0).isNotNull()
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value evaluated once, even where Spark inlines the steps that produce it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def distinct_observations(priced: DataFrame) -> DataFrame:
     """Each own flight's different entries, with the number of ``copies`` of each."""
     return priced.groupBy(*OWN_FLIGHT, *OWN_ENTRY).agg(F.count("*").alias("copies"))
@@ -35,23 +46,18 @@ def training_series(priced: DataFrame) -> DataFrame:
     return nested.withColumn("data", F.flatten(repeated))
 
 
-def complete_training_series(priced: DataFrame, run: RunSettings) -> DataFrame:
-    """The own flights that were seen on their departure day and have exactly a full history of entries.
+def complete_training_series(snapshots: DataFrame, daily_fares: DataFrame, run: RunSettings) -> DataFrame:
+    """The priced series of the own flights that were seen on their departure day and have a full history.
 
-    Entries count, not distinct days. One entry too many is enough to reject a flight, and asking for no
-    more than that lets Spark discard the rest of an overlong flight before the shuffle.
+    Entries count, not distinct days. One snapshot too many is enough to reject a flight, and asking for no
+    more than that lets Spark leave the rest of an overlong flight behind before the first shuffle.
     """
     length = run.history_days + 1
-    flight = ("flight_hash", *OWN_FLIGHT)
-    return (
-        priced.withColumn("flight_hash", F.xxhash64(*OWN_FLIGHT))
-        .withColumn("pos", F.row_number().over(Window.partitionBy(*flight).orderBy("ap")))
-        .where(F.col("pos") <= length + 1)
-        .groupBy(*flight)
-        .agg(_nested(*OWN_ENTRY).alias("data"))
-        .where((F.size("data") == length) & F.array_contains("data.ap", 0))
-        .select(*OWN_FLIGHT, "data")
-    )
+    place = F.row_number().over(per_key(OWN_FLIGHT).orderBy("ap"))
+    deciding = snapshots.withColumn("place", place).where(F.col("place") <= length + 1)
+    flights = attach_fares_by_flight(deciding, daily_fares).groupBy(*reversed(OWN_FLIGHT))
+    nested = flights.agg(_nested(*OWN_ENTRY).alias("data")).select(*OWN_FLIGHT, "data")
+    return nested.where((F.size("data") == length) & F.array_contains("data.ap", 0))
 
 
 def competitor_series(daily_fares: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -88,13 +94,16 @@ def interpolate_prices(series: DataFrame, limit: int) -> DataFrame:
     They lie on the straight line, by position, to the next known price, or repeat the last price if none
     follows. Missing prices at the start of a series stay missing.
     """
-    # Passing the array through a lambda evaluates it once, even where Spark inlines earlier steps here.
-    return series.withColumn("data", F.transform(F.array("data"), lambda data: _interpolated(data, limit))[0])
 
+    def interpolate(data: Column) -> Column:
+        priced_places = F.transform(data.price, lambda price, place: F.when(price.isNotNull(), place))
+        filled = _let(priced_places, lambda places: F.transform(data, _filler(data, places, limit)))
+        return F.when(_has_no_null(data.price), data).otherwise(filled)
+
+    return series.withColumn("data", _let(F.col("data"), interpolate))
 
-def _interpolated(data: Column, limit: int) -> Column:
-    priced_places = F.transform(data, lambda entry, place: F.when(entry.price.isNotNull(), place))
 
+def _filler(data: Column, priced_places: Column, limit: int) -> Callable[[Column, Column], Column]:
     def fill(entry: Column, place: Column) -> Column:
         before = F.array_max(F.slice(priced_places, 1, place))
         after = F.array_min(F.slice(priced_places, place + 1, F.size(data)))
@@ -103,7 +112,7 @@ def _interpolated(data: Column, limit: int) -> Column:
         filled = F.when(place - before <= limit, F.coalesce(on_line, start))
         return F.when(entry.price.isNull(), entry.withField("price", filled)).otherwise(entry)
 
-    return F.transform(data, fill)
+    return fill
 
 
 def repair_prices(series: DataFrame, run: RunSettings) -> DataFrame:
@@ -113,7 +122,7 @@ def repair_prices(series: DataFrame, run: RunSettings) -> DataFrame:
 
 def is_fully_priced() -> Column:
     """True for a series in which every entry has a price."""
-    return F.forall("data", lambda entry: entry.price.isNotNull())
+    return _has_no_null(F.col("data.price"))
 
 
 def fully_priced_series(series: DataFrame) -> DataFrame:
@@ -121,11 +130,6 @@ def fully_priced_series(series: DataFrame) -> DataFrame:
     return series.where(is_fully_priced())
 
 
-def trainable_series(priced: DataFrame, run: RunSettings) -> DataFrame:
-    """The own flights that give feature rows: complete, and fully priced after repair."""
-    return fully_priced_series(repair_prices(complete_training_series(priced, run), run))
-
-
 def scorable_series(series: DataFrame, run: RunSettings) -> DataFrame:
     """The competitor flights that give a feature row: complete, and fully priced as they are."""
     return fully_priced_series(complete_scoring_series(series, run))
@@ -138,7 +142,7 @@ def booking_curve(run: RunSettings) -> Column:
 
 def has_whole_curve(run: RunSettings) -> Column:
     """True for an own series with a load factor for every entry of its booking curve."""
-    return F.forall(booking_curve(run), lambda lf: lf.isNotNull())
+    return _has_no_null(booking_curve(run))
 
 
 def booking_curves(series: DataFrame, run: RunSettings) -> DataFrame:

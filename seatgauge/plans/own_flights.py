@@ -59,7 +59,8 @@ def last_known_fares(spark: SparkSession, data_dir: str, run: RunSettings = TRIA
     """The latest own fare seen by each training snapshot's day: gap filling that never looks ahead."""
     inputs = Inputs(spark, data_dir)
     legs = inventory.training_window(fares.own_legs(inputs.fare_history, inputs.own_sources), run)
-    return fares.attach_last_known_fares(extraction.training_snapshots(inputs, run).drop("departure_hour"), legs)
+    snapshots = extraction.training_snapshots(inputs, run).drop("departure_hour")
+    return fares.attach_last_known_fares(snapshots, legs, extraction.snapshot_sample(inputs, run))
 
 
 def extract_training_series(
@@ -87,7 +88,7 @@ def import_training_series(
 
 def repaired_prices(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
     """Every entry of the complete own flights, with its price before and after repair."""
-    complete = series.complete_training_series(extraction.priced_snapshots(Inputs(spark, data_dir), run), run)
+    complete = extraction.complete_flights(Inputs(spark, data_dir), run)
     rows = series.unnest_series(series.repair_prices(complete.withColumn("raw_prices", F.col("data.price")), run))
     raw_price = F.element_at("raw_prices", F.col("pos").cast("int"))
     return rows.select(*OWN_FLIGHT, "pos", "ap", "lf", raw_price.alias("raw_price"), "price")

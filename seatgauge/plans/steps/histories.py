@@ -98,4 +98,4 @@ def order_flights(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_R
 
 
 def _complete(spark: SparkSession, data_dir: str, run: RunSettings) -> DataFrame:
-    return series.complete_training_series(extraction.priced_snapshots(Inputs(spark, data_dir), run), run)
+    return extraction.complete_flights(Inputs(spark, data_dir), run)

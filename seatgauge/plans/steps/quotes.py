@@ -57,8 +57,9 @@ def inbound_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flight_join_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each leg's designator, and the text by which it is matched with seat snapshots."""
-    return fares.with_match_number(_legs(spark, data_dir).select("quote_id", "leg", "flight_no"), prefixed=True)
+    """Each leg's designator, and the number by which it is matched with seat snapshots, if any."""
+    number = flights.flight_join_key(F.col("flight_no")).alias("number")
+    return _legs(spark, data_dir).select("quote_id", "leg", "flight_no", number)
 
 
 def split_flight_no(spark: SparkSession, data_dir: str) -> DataFrame:

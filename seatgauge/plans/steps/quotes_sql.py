@@ -27,7 +27,11 @@ OUTBOUND_LEGS = f"SELECT * FROM ({FARE_LEGS}) WHERE leg = 'outbound'"
 
 INBOUND_LEGS = f"SELECT * FROM ({FARE_LEGS}) WHERE leg = 'inbound'"
 
-FLIGHT_JOIN_KEY = f"SELECT quote_id, leg, flight_no, flight_no[3:] AS number FROM ({FARE_LEGS})"
+FLIGHT_JOIN_KEY = f"""
+SELECT quote_id, leg, flight_no,
+       CASE WHEN flight_no[3:] SIMILAR TO '0|-?[1-9][0-9]*' THEN try_cast(flight_no[3:] AS BIGINT) END AS number
+FROM ({FARE_LEGS})
+"""
 
 SPLIT_FLIGHT_NO = f"SELECT quote_id, leg, flight_no, {DESIGNATOR_PARTS} FROM ({FARE_LEGS})"
 

@@ -73,30 +73,33 @@ def fare_move_responses(positions: DataFrame, within_days: int = 3) -> DataFrame
 def nearest_competitor_fare(own_legs: DataFrame, competitor_fares: DataFrame) -> DataFrame:
     """Each own flight and day with the competitor flight that leaves closest in time in the same market.
 
-    Only the best offer of each minute can win, so a market day shrinks to one list of at most 1,440 offers
-    however many flights it has, and the join multiplies no row.
+    Flights are not paired. Only the best offer of each minute can win, so a market day shrinks to at most
+    1,440 minutes, and each of them looks at the offer just before it and the one just after.
     """
-    minute = minute_of_day(F.col("departure_time"))
-    own = (
+    minute = minute_of_day(F.col("departure_time")).alias("minute")
+    own = materialize(
         timed_legs(own_legs)
         .dropna(subset=[*OWN_FLIGHT, "observation_date", "price"])
         .withColumn("departure_time", padded_time(F.col("departure_time")))
         .groupBy(*OWN_FLIGHT, "observation_date")
-        .agg(F.max("price").alias("price"))
-    )
-    offers = (
-        competitor_fares.dropna(subset=[*MARKET_DAY, "departure_time", "price"])
-        .groupBy(*MARKET_DAY, minute.alias("minute"))
-        .agg(F.min(F.struct("price", "competitor", "flight_no", "departure_time")).alias("offer"))
-        .groupBy(*MARKET_DAY)
-        .agg(F.collect_list(F.struct("minute", "offer")).alias("offers"))
+        .agg(F.max("price").alias("price"), minute)
     )
-    by_distance = F.transform(
-        "offers", lambda best: F.struct(F.abs(best.minute - F.col("minute")).alias("apart"), best.offer.alias("offer"))
+    offers = competitor_fares.dropna(subset=[*MARKET_DAY, "departure_time", "price"]).select(
+        *MARKET_DAY, minute, F.struct("price", "competitor", "flight_no", "departure_time", minute).alias("offer")
     )
-    paired = own.withColumn("minute", minute).join(offers, list(MARKET_DAY))
-    return paired.withColumn("nearest", F.array_min(by_distance)).select(
-        *own.columns,
+    minutes = offers.unionByName(own.select(*MARKET_DAY, "minute"), allowMissingColumns=True)
+    best = minutes.groupBy(*MARKET_DAY, "minute").agg(F.min("offer").alias("offer"))
+
+    def closest(order: Column) -> Column:
+        offer = F.last("offer", ignorenulls=True).over(Window.partitionBy(*reversed(MARKET_DAY)).orderBy(order))
+        apart = F.abs(offer.minute - F.col("minute"))
+        return F.when(offer.isNotNull(), F.struct(apart.alias("apart"), offer.alias("offer")))
+
+    nearest = best.withColumn("nearest", F.least(closest(F.asc("minute")), closest(F.desc("minute"))))
+    return own.join(nearest.dropna(subset=["nearest"]), [*MARKET_DAY, "minute"]).select(
+        *OWN_FLIGHT,
+        "observation_date",
+        "price",
         "nearest.offer.competitor",
         F.col("nearest.offer.flight_no").alias("competitor_flight_no"),
         F.col("nearest.offer.departure_time").alias("competitor_time"),

@@ -5,29 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatgauge.functions.flights import OWN_FLIGHT
+from seatgauge.functions.flights import OWN_FLIGHT, designator_suffix, flight_join_key, plain_number
 from seatgauge.operators import series
-from seatgauge.operators.fares import FARE_MATCH, with_match_number
+from seatgauge.operators.fares import FARE_MATCH
 from seatgauge.operators.features import numeric_names
-from seatgauge.operators.keyed import join_on
+from seatgauge.operators.keyed import join_on, large_left_join
 from seatgauge.settings import RunSettings
 
 PROFILE_QUANTILES = (0.01, 0.25, 0.5, 0.75, 0.99)
-# The inverse of the greatest rank error of a profile's quantiles.
-PROFILE_ACCURACY = 1000
+# A quantile sketch of this size misses a rank by about 0.1% at most, however many values it has seen.
+PROFILE_SKETCH_SIZE = 4096
 
 
-def flight_outcomes(priced: DataFrame, run: RunSettings) -> DataFrame:
+def flight_outcomes(priced: DataFrame, complete: DataFrame, run: RunSettings) -> DataFrame:
     """For each own flight, its ``entries``, ``missing_prices``, and the first check it fails or 'usable'.
 
-    ``priced`` is read twice, so it should be stored.
+    ``priced`` holds all priced snapshots, and ``complete`` the series of the flights that have a full history.
     """
     counts = priced.groupBy(*OWN_FLIGHT).agg(
         F.count("*").alias("entries"),
         F.count_if(F.col("price").isNull()).alias("missing_prices"),
         F.bool_or(F.col("ap") == 0).alias("has_flown"),
     )
-    repaired = series.repair_prices(series.complete_training_series(priced, run), run)
+    repaired = series.repair_prices(complete, run)
     if_complete = F.when(~series.is_fully_priced(), "unpriced").when(~series.has_whole_curve(run), "short_curve")
     verdicts = repaired.select(*OWN_FLIGHT, if_complete.otherwise("usable").alias("verdict"))
     outcome = F.when(~F.col("has_flown"), "cancelled").otherwise(F.coalesce("verdict", F.lit("wrong_length")))
@@ -38,10 +38,10 @@ def flight_outcomes(priced: DataFrame, run: RunSettings) -> DataFrame:
 def fare_match_audit(snapshots: DataFrame, daily_fares: DataFrame) -> DataFrame:
     """Per country, route and ``outcome``: how many snapshots find one fare, several, or none, and why."""
     match = [*FARE_MATCH, "observation_date"]
-    unpadded = F.when(F.col("number") == "0", "0").otherwise(F.ltrim("number", F.lit("0")))
+    exact = flight_join_key(F.col("flight_no"))
+    unpadded = plain_number(F.ltrim(designator_suffix(F.col("flight_no")), F.lit("0")))
     found = (
-        with_match_number(daily_fares, prefixed=True)
-        .withColumns({"is_exact": F.col("number") == unpadded, "number": unpadded})
+        daily_fares.withColumns({"is_exact": exact.isNotNull(), "flight_no": F.coalesce(exact, unpadded)})
         .groupBy(*match)
         .agg(
             F.count_if("is_exact").alias("matches"),
@@ -55,8 +55,8 @@ def fare_match_audit(snapshots: DataFrame, daily_fares: DataFrame) -> DataFrame:
         .when(F.col("matches") == 0, "zero_padded")
         .otherwise("absent")
     )
-    matched = with_match_number(snapshots, prefixed=False).join(found.hint("merge"), match, "left")
-    counts = matched.groupBy("country", "route", outcome.alias("outcome")).agg(F.count("*").alias("snapshots"))
+    matched = large_left_join(snapshots.groupBy(*match).count(), found, match)
+    counts = matched.groupBy("country", "route", outcome.alias("outcome")).agg(F.sum("count").alias("snapshots"))
     of_route = F.sum("snapshots").over(Window.partitionBy("country", "route"))
     return counts.withColumn("share", F.col("snapshots") / of_route)
 
@@ -108,7 +108,9 @@ def feature_profile(features: DataFrame, lags: int) -> DataFrame:
             count(*) - count({name}) AS null_count,
             double(min({name})) AS min_value,
             double(max({name})) AS max_value,
-            percentile_approx(double({name}), array({shares}), {PROFILE_ACCURACY}) AS quantiles
+            CASE WHEN count({name}) > 0 THEN kll_sketch_get_quantile_double(
+                kll_sketch_agg_double(double({name}), {PROFILE_SKETCH_SIZE}), array({shares})
+            ) END AS quantiles
         )"""
         for name in ("lf", *numeric_names(lags))
     ]
