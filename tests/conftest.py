@@ -5,7 +5,14 @@ from pathlib import Path
 
 import pytest
 
+from seatgauge import Inputs
+from seatgauge.jobs.training import stored_flights
+from seatgauge.models.boosting import fit_models
+from seatgauge.models.store import ModelStore
+from seatgauge.models.training_set import TrainingSet
+from seatgauge.plans.defaults import TRIAL_RUN
 from seatgauge.runtime import build_session
+from tests.made_up import odd_tables, read_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +30,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def spark_conf(spark):
+    """Changes session settings for the length of one test."""
+    earlier = {}
+
+    def change(key, value):
+        earlier.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in earlier.items():
+        spark.conf.set(key, value)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
@@ -31,3 +52,38 @@ def tiny_dir():
 @pytest.fixture(scope="session")
 def small_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tiny_dir, tmp_path_factory):
+    """The smallest sample tables together with all the made-up special cases."""
+    odd = odd_tables()
+    tables = {name: rows + odd[name] for name, rows in read_tables(tiny_dir).items()}
+    return write_tables(tmp_path_factory.mktemp("odd"), tables)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def trainable(spark, small_dir):
+    return stored_flights(Inputs(spark, small_dir), TRIAL_RUN)
+
+
+@pytest.fixture(scope="session")
+def training(trainable):
+    return TrainingSet.prepare(trainable, TRIAL_RUN)
+
+
+@pytest.fixture(scope="session")
+def models(training):
+    return fit_models(training).with_training_errors(training)
+
+
+@pytest.fixture(scope="session")
+def model_dir(spark, models, tmp_path_factory):
+    store = ModelStore(spark, str(tmp_path_factory.mktemp("models")))
+    store.save(models)
+    return store.path
