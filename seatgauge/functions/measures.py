@@ -18,6 +18,16 @@ def finite_or_null(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
+def highest_price_per_day(day: str, days: int) -> Column:
+    """Aggregate: an array with the highest ``price`` for each value of the column ``day``, from 0 to ``days`` - 1.
+
+    A day without rows is null, and one whose rows have no price is minus infinity. The aggregate has a fixed
+    size and needs no sort.
+    """
+    highest = [f"max(if({day} = {number}, coalesce(price, double('-inf')), null))" for number in range(days)]
+    return F.expr(f"array({', '.join(highest)})")
+
+
 def load_factor(booked: Column, capacity: Column) -> Column:
     """Booked seats over capacity, called ``lf``. It may exceed 1, and is 0 without a positive capacity."""
     return F.when(capacity > 0, booked / capacity).otherwise(0.0)

@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from seatgauge.operators import fares, features, inventory, series
+from seatgauge.operators import fares, features, inventory, matching, series
 from seatgauge.operators.skew import key_sample
 from seatgauge.runtime import materialize, new_folder
 from seatgauge.settings import RunSettings
@@ -20,9 +21,9 @@ def training_snapshots(inputs: Inputs, run: RunSettings) -> DataFrame:
     return inventory.training_snapshots(inputs.inventory, inputs.airports, run)
 
 
-def training_fares(inputs: Inputs, run: RunSettings) -> DataFrame:
-    """The daily own fares that a training snapshot can match."""
-    return fares.daily_own_fare(fares.training_legs(inputs.fare_history, inputs.own_sources, run))
+def training_legs(inputs: Inputs, run: RunSettings) -> DataFrame:
+    """The own legs that a training snapshot can match."""
+    return fares.training_legs(inputs.fare_history, inputs.own_sources, run)
 
 
 def snapshot_sample(inputs: Inputs, run: RunSettings) -> DataFrame:
@@ -32,12 +33,14 @@ def snapshot_sample(inputs: Inputs, run: RunSettings) -> DataFrame:
 
 def priced_snapshots(inputs: Inputs, run: RunSettings) -> DataFrame:
     """The training snapshots, each with the same day's own fare."""
-    return fares.attach_fares(training_snapshots(inputs, run), training_fares(inputs, run), snapshot_sample(inputs, run))
+    snapshots, sample = training_snapshots(inputs, run), snapshot_sample(inputs, run)
+    return matching.attach_fares(snapshots, training_legs(inputs, run), sample)
 
 
 def complete_flights(inputs: Inputs, run: RunSettings) -> DataFrame:
     """The unrepaired series of every own flight that was flown and has a full history."""
-    return series.complete_training_series(training_snapshots(inputs, run), training_fares(inputs, run), run)
+    snapshots, sample = training_snapshots(inputs, run), snapshot_sample(inputs, run)
+    return series.complete_training_series(snapshots, training_legs(inputs, run), sample, run)
 
 
 def trainable_flights(inputs: Inputs, run: RunSettings) -> DataFrame:
@@ -67,7 +70,8 @@ def competitor_fares(inputs: Inputs) -> DataFrame:
 
 def competitor_flights(inputs: Inputs, run: RunSettings) -> DataFrame:
     """The series of every competitor flight that leaves within the horizon, complete or not."""
-    return series.competitor_series(fares.daily_competitor_fare(fares.scoring_window(competitor_legs(inputs), run)))
+    legs = fares.scoring_window(competitor_legs(inputs), run).withColumn("run_date", F.lit(run.run_date))
+    return series.competitor_series(legs, run).drop("run_date")
 
 
 def scoring_features(inputs: Inputs, run: RunSettings) -> DataFrame:
@@ -78,8 +82,7 @@ def scoring_features(inputs: Inputs, run: RunSettings) -> DataFrame:
 def past_scoring_features(inputs: Inputs, run_dates: Sequence[date], run: RunSettings) -> DataFrame:
     """The scoring features of several run dates in one scan, each from the quotes that had arrived by then."""
     legs = fares.past_scoring_windows(competitor_legs(inputs), run_dates, run)
-    daily = fares.daily_competitor_fare(legs, by=["run_date"])
-    return features.scoring_features(series.competitor_series(daily, by=["run_date"]), run)
+    return features.scoring_features(series.competitor_series(legs, run), run)
 
 
 def set_aside_malformed_snapshots(inputs: Inputs) -> int:

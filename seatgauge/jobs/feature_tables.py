@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from seatgauge.functions.flights import OWN_FLIGHT
 from seatgauge.jobs import extraction
-from seatgauge.operators import fares, features, inventory, series
+from seatgauge.operators import fares, features, inventory, matching, series
 from seatgauge.operators.keyed import join_on, union_all
 from seatgauge.runtime import broadcast_if_small, collect_summary, materialize
 from seatgauge.settings import RunSettings
@@ -60,9 +60,9 @@ def roll_training_features(inputs: Inputs, table: VersionedTable, run: RunSettin
         return marked.select(*rows.columns, (F.col("is_changed").isNotNull() | ~was_in_span).alias("is_stale"))
 
     snapshots = with_is_stale(extraction.training_snapshots(inputs, run)).where("is_stale")
-    legs = fares.training_legs(inputs.fare_history, inputs.own_sources, run).withColumn("designator", F.col("flight_no"))
-    legs = with_is_stale(fares.by_flight_number(legs)).where("is_stale").withColumn("flight_no", F.col("designator"))
-    complete = series.complete_training_series(snapshots, fares.daily_own_fare(legs), run)
+    legs = extraction.training_legs(inputs, run).withColumn("designator", F.col("flight_no"))
+    legs = with_is_stale(matching.by_flight_number(legs)).where("is_stale").withColumn("flight_no", F.col("designator"))
+    complete = series.complete_training_series(snapshots, legs, extraction.snapshot_sample(inputs, run), run)
     rebuilt = series.fully_priced_series(series.repair_prices(complete, run))
     earlier = table.read(table.partitions_of(changed)).select(*OWN_FLIGHT, "added_on").distinct()
     dated = join_on(rebuilt, earlier, OWN_FLIGHT, "left")
@@ -91,4 +91,4 @@ def _changed_flights(inputs: Inputs, last_loads: Mapping[str, int | None], run:
 
     snapshots = inventory.training_snapshots(late(inputs.inventory, "inventory"), inputs.airports, run)
     legs = fares.training_legs(late(inputs.fare_history, "fare_history"), inputs.own_sources, run)
-    return union_all(side.select(*AFFECTED_FLIGHTS) for side in (snapshots, fares.by_flight_number(legs))).distinct()
+    return union_all(side.select(*AFFECTED_FLIGHTS) for side in (snapshots, matching.by_flight_number(legs))).distinct()

@@ -68,7 +68,8 @@ def saved_or_trained(inputs: Inputs, store: ModelStore, run: RunSettings) -> Mod
 
 def training_report(models: ModelSet) -> DataFrame:
     """One row per model: what it was fitted on, and its training error beside that of answering the mean."""
-    errors = models.describe(lambda model: [(model.train_mae, model.baseline_mae)], "train_mae double, baseline_mae double")
+    schema = "train_mae double, baseline_mae double"
+    errors = models.describe(lambda model: [(model.train_mae, model.baseline_mae)], schema)
     return models.summary.drop("baseline").join(errors, "country")
 
 

@@ -60,8 +60,9 @@ class ModelStore:
         for country in self.countries():
             steps = []
             for ensemble in self._describe(country)["ensembles"]:
-                paths.append((self._file(country, ensemble["folder"]) / "data").path)
-                steps += [(ensemble["folder"], at, ensemble["weight"], step) for at, step in enumerate(ensemble["steps"])]
+                name, weight = ensemble["folder"], ensemble["weight"]
+                paths.append((self._file(country, name) / "data").path)
+                steps += [(name, place, weight, step) for place, step in enumerate(ensemble["steps"])]
             trees += [(country, tree, *step) for tree, step in enumerate(steps)]
         schema = "country string, tree int, folder string, treeID int, weight double, step double"
         saved = self.spark.read.schema(NODE_SCHEMA).parquet(*paths)

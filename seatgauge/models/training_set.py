@@ -56,7 +56,7 @@ class TrainingSet:
         """From stored trainable series. Inputs are fixed after outliers go, but before zero labels do."""
         inliers = usual_flights(trainable, run, by)
         columns = materialize(encoding.feature_columns(features.attach_flight_attributes(inliers), run.lags, by))
-        return cls(encode_flights(inliers, columns, by), columns, run, tuple(by))
+        return cls(materialize(encode_flights(inliers, columns, by)), columns, run, tuple(by))
 
     @property
     def matrix(self) -> DataFrame:

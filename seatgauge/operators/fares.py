@@ -5,15 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatgauge.functions.flights import COMPETITOR_FLIGHT, flight_join_key, route_key
+from seatgauge.functions.flights import COMPETITOR_FLIGHT, route_key
 from seatgauge.functions.measures import finite_or_null, is_finite
 from seatgauge.functions.schedule import advance_purchase, business_date, is_malformed_time
 from seatgauge.operators.inventory import history_horizon, training_window
-from seatgauge.operators.keyed import large_left_join
-from seatgauge.operators.skew import salted_left_join
 from seatgauge.settings import RunSettings
 
 LEG_KINDS = ("oneway", "outbound", "inbound")
@@ -22,9 +20,6 @@ LEG_KINDS = ("oneway", "outbound", "inbound")
 OWN_FARE_DAY = ("country", "route", "departure_date", "flight_no", "observation_date")
 COMPETITOR_FARE_DAY = (*COMPETITOR_FLIGHT, "observation_date")
 
-# The columns on which a seat snapshot meets the fares of its flight.
-FARE_MATCH = ("flight_no", "departure_date", "route", "country")
-
 
 def own_quotes(quotes: DataFrame, own_sources: DataFrame) -> DataFrame:
     """The quotes whose source is exactly one of the home airline's sites."""
@@ -158,46 +153,3 @@ def past_scoring_windows(legs: DataFrame, run_dates: Sequence[date], run: RunSet
         & F.datediff("departure_date", "run_date").between(0, run.horizon)
         & (business_date("loaded_at") <= F.col("run_date"))
     )
-
-
-def by_flight_number(own_fares: DataFrame) -> DataFrame:
-    """Own legs or daily fares with their designator replaced by the ``flight_no`` that snapshots use."""
-    return own_fares.withColumn("flight_no", flight_join_key(F.col("flight_no")))
-
-
-def attach_fares(snapshots: DataFrame, daily_fares: DataFrame, sample: DataFrame | None = None) -> DataFrame:
-    """Adds the same day's own ``price`` to each snapshot, or null.
-
-    A snapshot is repeated if two designators, such as a code share's, end in its flight number. ``sample``
-    is a cheaper ``key_sample`` of the snapshots, if there is one.
-    """
-    match = [*FARE_MATCH, "observation_date"]
-    return salted_left_join(snapshots, by_flight_number(daily_fares).select(*match, "price"), match, None, sample)
-
-
-def attach_fares_by_flight(snapshots: DataFrame, daily_fares: DataFrame) -> DataFrame:
-    """``attach_fares`` for flights that are known to have few snapshots each.
-
-    The day is tested inside the join and is not one of its keys. That leaves each flight's rows together, so
-    nesting them afterwards needs no further shuffle.
-    """
-    fare_ap = advance_purchase("departure_date", "observation_date").alias("fare_ap")
-    own_fares = by_flight_number(daily_fares).select(*FARE_MATCH, fare_ap, "price")
-    return large_left_join(snapshots, own_fares, FARE_MATCH, F.col("ap") - F.col("fare_ap") == 0)
-
-
-def attach_last_known_fares(snapshots: DataFrame, legs: DataFrame, sample: DataFrame | None = None) -> DataFrame:
-    """Adds the latest own ``price`` seen by each snapshot's day, with its ``fare_date`` and ``age_days``.
-
-    Each day's highest price is valid until the flight's next priced day, so at most one fare matches.
-    """
-    fare_date, day = F.col("fare_date"), F.col("observation_date")
-    valid_fares = (
-        by_flight_number(legs.dropna(subset=["price", "observation_date"]))
-        .groupBy(*FARE_MATCH, day.alias("fare_date"))
-        .agg(F.max("price").alias("price"))
-        .withColumn("next_date", F.lead(fare_date).over(Window.partitionBy(*FARE_MATCH).orderBy(fare_date)))
-    )
-    is_valid = (fare_date <= day) & (F.col("next_date").isNull() | (day < F.col("next_date")))
-    matched = salted_left_join(snapshots, valid_fares, FARE_MATCH, is_valid, sample)
-    return matched.select(*snapshots.columns, "price", fare_date, F.datediff(day, fare_date).cast("long").alias("age_days"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seatgauge.functions import schedule
 from seatgauge.functions.flights import OWN_FLIGHT, route_key
 from seatgauge.functions.measures import load_factor
-from seatgauge.operators.keyed import greatest_row
+from seatgauge.operators.keyed import greatest_row, with_costly_columns
 from seatgauge.settings import RunSettings
 
 # A scheduled flight keeps its identity when it is retimed.
@@ -39,18 +39,21 @@ def malformed_snapshots(inventory: DataFrame) -> DataFrame:
 
 def typed_snapshots(inventory: DataFrame) -> DataFrame:
     """All other raw rows, typed, with route, days to departure, hour band and load factor."""
-    observation_date = schedule.parse_date(F.col("scheffdate"))
-    departure_date = schedule.parse_date(F.col("dept_date"))
-    return inventory.where(~_is_malformed()).select(
+    parsed = with_costly_columns(
+        inventory.where(~_is_malformed()),
+        observation_date=schedule.parse_date(F.col("scheffdate")),
+        departure_date=schedule.parse_date(F.col("dept_date")),
+    )
+    return parsed.select(
         F.col("orgn").alias("origin"),
         F.col("dstn").alias("destination"),
         route_key("orgn", "dstn").alias("route"),
-        observation_date.alias("observation_date"),
-        departure_date.alias("departure_date"),
+        "observation_date",
+        "departure_date",
         schedule.padded_time(F.col("dept_time")).alias("departure_time"),
         schedule.departure_hour(F.col("dept_time")).alias("departure_hour"),
         F.col("flt").alias("flight_no"),
-        schedule.advance_purchase(departure_date, observation_date).alias("ap"),
+        schedule.advance_purchase("departure_date", "observation_date").alias("ap"),
         F.col("cap").alias("capacity"),
         F.col("tot_bkd").alias("booked"),
         load_factor(F.col("tot_bkd"), F.col("cap")).alias("lf"),

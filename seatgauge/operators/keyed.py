@@ -1,11 +1,15 @@
-"""Joins, windows and reductions by key."""
+"""Joins, windows and reductions by key.
+
+Where rows are sorted by a key, its hash leads: Spark sorts fastest when the first column alone tells most rows
+apart, which a country or a route does not.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -16,25 +20,28 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def large_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column | None = None) -> DataFrame:
-    """A left join on ``keys``, where null matches nothing, and on a further ``condition``.
+def large_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], *conditions: Column) -> DataFrame:
+    """A left join on ``keys`` of equal types, where null matches nothing, and on further ``conditions``.
 
     Both sides grow with the data, so neither is broadcast, however small its compressed files look.
     """
     renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key) == F.col(other) for key, other in renamed.items()] + ([] if condition is None else [condition])
-    return left.join(right.withColumnsRenamed(renamed).hint("merge"), matches, "left").drop(*renamed.values())
+    matches = [F.col(key) == F.col(other) for key, other in renamed.items()]
+    on = [F.xxhash64(*renamed) == F.xxhash64(*renamed.values()), *matches, *conditions]
+    return left.join(right.withColumnsRenamed(renamed).hint("merge"), on, "left").drop(*renamed.values())
 
 
 def per_key(keys: Sequence[str]) -> WindowSpec:
-    """A window over each key's rows.
-
-    The key's hash leads, because Spark sorts fastest when the first column alone tells most rows apart,
-    which a country or a route does not.
-    """
+    """A window over each key's rows."""
     return Window.partitionBy(F.xxhash64(*keys), *keys)
 
 
+def nest(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], name: str) -> DataFrame:
+    """One row per key, with the ``fields`` of its rows as the ascending array ``name``. Keys must have few rows."""
+    entries = F.sort_array(F.collect_list(F.struct(*fields))).alias(name)
+    return rows.groupBy(F.xxhash64(*keys), *keys).agg(entries).select(*keys, name)
+
+
 def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's one row that is greatest in ``order``, with null lowest.
 
@@ -47,3 +54,12 @@ def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames with the same columns, repeats included."""
     return reduce(lambda left, right: left.unionByName(right), frames)
+
+
+def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
+    """``withColumns`` for values that must be computed only once.
+
+    Spark copies a plain column's expression into every later filter on it, but never a generator's.
+    """
+    values = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return rows.select(*[name for name in rows.columns if name not in columns], F.inline(F.array(values)))

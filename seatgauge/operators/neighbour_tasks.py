@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import reduce
-from itertools import groupby, islice
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -14,21 +13,31 @@ from seatgauge.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Relative allowance for rounding wherever a cell or a point is ruled out.
+# Relative allowance for rounding wherever a box or a point is ruled out.
 ROUNDING_SLACK = 1e-9
 # Below this share of a query's squared norm, a matrix product is too inexact for a squared distance.
 CANCELLATION_SHARE = 1e-4
+
+POINTS_PER_LEAF = 1024
+LEAVES_PER_STEP = 6
 QUERIES_PER_BLOCK = 32
-RESULTS_PER_BATCH = 1024
+LEAF_AXES = 4
+
 
+@dataclass(frozen=True)
+class Search:
+    """How many neighbours to find, and the columns, declared by ``schema``, that ``report`` makes of them.
 
-class Found(NamedTuple):
-    """A query's nearest points so far, nearest first."""
+    ``report`` runs in the tasks. It gets two matrices with a row per query: the ``k`` ascending distances,
+    infinite where points ran out, and with ``with_ids`` the neighbours' ids. With a ``tolerance``, fewer cells
+    are visited and a distance may exceed the true one at its place by that share.
+    """
 
-    id: int
     k: int
-    distances: np.ndarray
-    neighbour_ids: np.ndarray
+    schema: str
+    report: Callable[[np.ndarray, np.ndarray], Mapping[str, Sequence]]
+    with_ids: bool = False
+    tolerance: float = 0.0
 
 
 def as_matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -40,117 +49,197 @@ def as_matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 def plan_split(sample: pa.Table) -> pa.Table:
     """Cut a cell into ``parts`` boxes of about equal population, along the principal axes of a sample."""
     points = as_matrix(sample["vector"])
-    centre = np.median(points, axis=0)
-    offsets = points - centre
-    lengths = np.linalg.norm(offsets, axis=1)
-    typical = offsets[lengths <= np.quantile(lengths, 0.9)]
-    axes = np.linalg.eigh(typical.T @ typical)[1]
-    unbounded = np.full(points.shape[1], np.inf)
-    lows, highs = zip(*_boxes(offsets @ axes, -unbounded, unbounded, sample["parts"][0].as_py()))
-    rule = {"centre": centre, "axes": axes, "lows": lows, "highs": highs}
+    axes, unbounded = _principal_axes(points), np.full(points.shape[1], np.inf)
+    lows, highs = zip(*_boxes(points @ axes, -unbounded, unbounded, sample["parts"][0].as_py()))
+    rule = {"axes": axes, "lows": lows, "highs": highs}
     return pa.table({"cell": sample["cell"][:1], **{name: [np.ravel(value)] for name, value in rule.items()}})
 
 
-def _boxes(points: np.ndarray, low: np.ndarray, high: np.ndarray, parts: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    if parts == 1 or len(points) < 2:
-        return [(low, high)]
-    spread = np.ptp(np.quantile(points, [0.1, 0.9], axis=0), axis=0)
-    axis = (spread if spread.any() else np.ptp(points, axis=0)).argmax()
-    values = points[:, axis]
-    cut = np.quantile(values, parts // 2 / parts)
-    if cut <= values.min():
-        cut = values.mean()
-    on_axis = np.arange(len(low)) == axis
-    below = _boxes(points[values < cut], low, np.where(on_axis, cut, high), parts // 2)
-    return below + _boxes(points[values >= cut], np.where(on_axis, cut, low), high, parts - parts // 2)
-
-
 def descend(visitors: pa.Table, split: pa.Table, tolerance: float) -> pa.Table:
     """Move rows into a split cell's children: the one they lie in, and all others within their ``reach``."""
     if not split.num_rows:
         return visitors
     vectors = as_matrix(visitors["vector"])
-    centre, axes, lows, highs = (
-        as_matrix(split[name]).reshape(-1, vectors.shape[1]) for name in ("centre", "axes", "lows", "highs")
-    )
-    places = ((vectors - centre) @ axes)[:, None, :]
+    axes, lows, highs = (as_matrix(split[name]).reshape(-1, vectors.shape[1]) for name in ("axes", "lows", "highs"))
+    places = vectors @ axes
     if "reach" in visitors.column_names:
-        gaps = np.linalg.norm(places - np.clip(places, lows, highs), axis=2)
-        reach = visitors["reach"].to_numpy()[:, None] / (1 + tolerance)
-        enters = gaps <= reach + ROUNDING_SLACK * (reach + np.linalg.norm(places, axis=2))
+        enters = _gaps(places, lows, highs) <= visitors["reach"].to_numpy()[:, None] / (1 + tolerance)
     else:
-        enters = ((lows <= places) & (places < highs)).all(axis=2)
+        enters = ((lows <= places[:, None]) & (places[:, None] < highs)).all(axis=2)
     rows, children = np.nonzero(enters)
     parent = split["cell"][0].as_py()
     names = pa.array([f"{parent}/{child}" for child in range(len(lows))], visitors["cell"].type)
     return visitors.take(rows).set_column(visitors.column_names.index("cell"), "cell", names.take(children))
 
 
-def search_cell(queries: pa.Table, points: pa.Table, with_ids: bool) -> pa.Table:
-    """Each query's ``k`` nearest points of one cell, leaving out those beyond its ``reach``."""
-    return pa.Table.from_batches([_as_batch(_search(queries, points, with_ids) if points.num_rows else [])])
+def pack_cell(points: pa.Table) -> pa.Table:
+    """A cell's points as leaves: one row for each few hundred points that lie close together."""
+    vectors, ids = as_matrix(points["vector"]), points["id"].to_numpy()
+    leaves = _close_groups(vectors @ _principal_axes(vectors)[:, :LEAF_AXES], POINTS_PER_LEAF)
+    packed = {"vectors": [vectors[leaf].tobytes() for leaf in leaves], "ids": [ids[leaf].tobytes() for leaf in leaves]}
+    return pa.table({"cell": points["cell"][: len(leaves)], **packed})
+
+
+def search_cell(queries: pa.Table, leaves: pa.Table, search: Search) -> pa.Table:
+    """Adds the report on each query's nearest points of one cell, and narrows its ``reach`` to the last of them."""
+    vectors, reach = as_matrix(queries["vector"]), queries["reach"].to_numpy()
+    cell = _Cell(leaves, vectors)
+    blocks, reports = _close_groups(vectors @ cell.axes, QUERIES_PER_BLOCK), []
+    for block in blocks:
+        distances, ids = cell.nearest(vectors[block], reach[block, None], search)
+        reports.append(pa.table({"reach": distances[:, -1].copy(), **search.report(distances, ids)}))
+    asked, found = queries.drop_columns("reach").take(np.concatenate(blocks)), pa.concat_tables(reports)
+    return pa.table(asked.columns + found.columns, asked.column_names + found.column_names).combine_chunks()
+
+
+def partial_result(distances: np.ndarray, ids: np.ndarray) -> dict[str, list[bytes]]:
+    """The report that keeps all that one cell found, for ``merge_results``."""
+    counts = np.isfinite(distances).sum(axis=1)
+    found = {"distances": distances, "neighbour_ids": ids}
+    return {name: [row[:count].tobytes() for row, count in zip(rows, counts)] for name, rows in found.items()}
+
+
+def merge_results(batches: Iterable[pa.RecordBatch], search: Search) -> Iterator[pa.RecordBatch]:
+    """Report on the nearest among each query's partial results, which arrive next to each other."""
+
+    def merged(parts: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
+        best = _nothing_found(1, search)
+        for part in parts:
+            distances, ids = np.frombuffer(part["distances"]), np.frombuffer(part["neighbour_ids"], np.int64)
+            best = _keep_smallest(*best, distances[None], ids[None])
+        return best
+
+    rows = (row for batch in batches for row in batch.to_pylist())
+    queries = ((query_id, *merged(parts)) for query_id, parts in groupby(rows, key=lambda row: row["id"]))
+    for block in batched(queries, QUERIES_PER_BLOCK):
+        query_ids, distances, ids = zip(*block)
+        report = search.report(*_ascending(np.vstack(distances), np.vstack(ids)))
+        yield pa.record_batch({"id": query_ids, **report})
+
+
+class _Cell:
+    """One cell's leaves, each with the box that holds its points. ``queries`` give the vectors' length."""
+
+    def __init__(self, leaves: pa.Table, queries: np.ndarray) -> None:
+        points = [np.frombuffer(leaf.as_buffer()).reshape(-1, queries.shape[1]) for leaf in leaves["vectors"]]
+        self.points = np.concatenate([queries[:0], *points])
+        self.ids = np.frombuffer(b"".join(leaves["ids"].to_pylist()), np.int64)
+        self.members = np.split(np.arange(len(self.ids)), np.cumsum([len(leaf) for leaf in points], dtype=int))
+
+        sample = np.concatenate([queries[:1], self.points[::16]])
+        self.centre, self.axes = np.median(sample, axis=0), _principal_axes(sample)[:, :LEAF_AXES]
+        ends = [(places.min(axis=1), places.max(axis=1)) for places in (self.axes.T @ leaf.T for leaf in points)]
+        self.lows, self.highs = np.reshape(ends, (-1, 2, self.axes.shape[1])).swapaxes(0, 1)
+
+        # With these two extra columns, one matrix product gives squared distances.
+        offsets = self.points - self.centre
+        self.factors = np.column_stack([offsets, _squared_norms(offsets), np.ones(len(offsets))])
+
+    def nearest(self, queries: np.ndarray, reach: np.ndarray, search: Search) -> tuple[np.ndarray, np.ndarray]:
+        """Take the leaves nearest first, until no query could find a nearer point in any that is left."""
+        places = queries @ self.axes
+        gaps = _gaps(places, self.lows, self.highs)
+        distances, ids = _nothing_found(len(queries), search)
+        limit, waiting = reach, np.argsort(_squared_norms((self.lows + self.highs) / 2 - places.mean(axis=0)))
+        while len(waiting := waiting[(gaps[:, waiting] <= limit).any(axis=0)]):
+            members = np.concatenate([self.members[leaf] for leaf in waiting[:LEAVES_PER_STEP]])
+            distances, ids = _keep_smallest(distances, ids, *self._within(queries, limit, members, search.with_ids))
+            limit, waiting = np.minimum(reach, distances[:, -1:]), waiting[LEAVES_PER_STEP:]
+        return _ascending(distances, ids)
 
+    def _within(
+        self, queries: np.ndarray, limit: np.ndarray, members: np.ndarray, with_ids: bool
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The distances and ids of the members within each query's limit, padded to rows of equal length."""
+        offsets = queries - self.centre
+        norms = _squared_norms(offsets)[:, None]
+        squared = np.column_stack([-2 * offsets, np.ones(len(offsets)), norms]) @ self.factors.take(members, axis=0).T
+        hits = np.flatnonzero(squared <= limit**2 + ROUNDING_SLACK * (limit**2 + norms))
+        counts = np.diff(np.searchsorted(hits, np.arange(len(queries) + 1) * len(members)))
+        found = squared.take(hits)
 
-def _search(queries: pa.Table, points: pa.Table, with_ids: bool) -> Iterator[Found]:
-    candidates, point_ids = as_matrix(points["vector"]), points["id"].to_numpy()
-    centre = np.median(candidates[:: len(candidates) // 100 + 1], axis=0)
-    centred = candidates - centre
-    norms = np.einsum("ij,ij->i", centred, centred)
-    for block in queries.combine_chunks().to_batches(QUERIES_PER_BLOCK):
-        vectors = as_matrix(block["vector"])
-        own_norms = ((vectors - centre) ** 2).sum(axis=1)
-        # Squared distances less the query's own norm, which is the same along a row.
-        partial = (-2 * (vectors - centre)) @ centred.T
-        partial += norms
-        limits = block["reach"].to_numpy() ** 2 * (1 + ROUNDING_SLACK) - own_norms * (1 - ROUNDING_SLACK)
-        for row, (query_id, k) in enumerate(zip(block["id"].to_pylist(), block["k"].to_pylist())):
-            near = _smallest(partial[row], k, limits[row])
-            if len(near):
-                squared = partial[row].take(near) + own_norms[row]
-                unsure = np.flatnonzero(squared < CANCELLATION_SHARE * own_norms[row])
-                squared[unsure] = ((candidates[near[unsure]] - vectors[row]) ** 2).sum(axis=1)
-                yield _nearest_first(query_id, k, np.sqrt(squared), point_ids[near] if with_ids else point_ids[:0])
+        unsure = np.flatnonzero(found <= CANCELLATION_SHARE * norms.max())
+        rows, columns = np.divmod(hits[unsure], len(members))
+        found[unsure] = _squared_norms(queries[rows] - self.points[members[columns]])
 
+        is_hit = np.arange(counts.max()) < counts[:, None]
+        distances, ids = np.full(is_hit.shape, np.inf), np.zeros(is_hit.shape if with_ids else 0, np.int64)
+        distances[is_hit] = np.sqrt(found)
+        if with_ids:
+            ids[is_hit] = self.ids[members[hits % len(members)]]
+        return distances, ids
 
-def _smallest(values: np.ndarray, k: int, limit: float) -> np.ndarray:
-    """The places of the ``k`` smallest values up to ``limit``. A guess from every 16th value rules out most."""
-    sample, rank = values[::16], k // 12 + 8
-    guess = min(limit, np.partition(sample, rank)[rank]) if rank < len(sample) else limit
-    places = np.flatnonzero(values <= guess)
-    if len(places) < k and guess < limit:
-        places = np.flatnonzero(values <= limit)
-    return places if len(places) <= k else places.take(np.argpartition(values.take(places), k - 1)[:k])
 
+def _squared_norms(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("...i,...i", vectors, vectors)
+
+
+def _nothing_found(queries: int, search: Search) -> tuple[np.ndarray, np.ndarray]:
+    return np.full((queries, search.k), np.inf), np.zeros((queries, search.k if search.with_ids else 0), np.int64)
 
-def merge_results(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fold the per-cell results of each query, which arrive next to each other, into its ``k`` nearest."""
-    parts = (found for batch in batches for found in _from_batch(batch))
-    merged = (reduce(_merge_two, group) for _, group in groupby(parts, key=lambda found: found.id))
-    while results := list(islice(merged, RESULTS_PER_BATCH)):
-        yield _as_batch(results)
 
+def _keep_smallest(
+    values: np.ndarray, ids: np.ndarray, more: np.ndarray, more_ids: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's smallest values among the old and the new, as many as before and with the largest last."""
+    k, both = values.shape[1], np.hstack([values, more])
+    if not ids.size:
+        both.partition(k - 1)
+        return both[:, :k], ids
+    kept, both_ids = np.argpartition(both, k - 1)[:, :k], np.hstack([ids, more_ids])
+    return np.take_along_axis(both, kept, 1), np.take_along_axis(both_ids, kept, 1)
 
-def _merge_two(first: Found, second: Found) -> Found:
-    distances = np.concatenate([first.distances, second.distances])
-    return _nearest_first(first.id, first.k, distances, np.concatenate([first.neighbour_ids, second.neighbour_ids]))
 
+def _ascending(values: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.sort(values), np.take_along_axis(ids, np.argsort(values), 1) if ids.size else ids
 
-def _nearest_first(query_id: int, k: int, distances: np.ndarray, neighbour_ids: np.ndarray) -> Found:
-    if not len(neighbour_ids):
-        return Found(query_id, k, np.sort(distances)[:k], neighbour_ids)
-    order = np.argsort(distances)[:k]
-    return Found(query_id, k, distances[order], neighbour_ids[order])
 
+def _gaps(places: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    """For each place and box, a distance that no point in the box undercuts."""
+    gaps = np.sqrt(_squared_norms(places[:, None] - np.clip(places[:, None], lows, highs)))
+    return gaps - ROUNDING_SLACK * (gaps + np.linalg.norm(places, axis=1, keepdims=True))
 
-def _from_batch(batch: pa.RecordBatch) -> Iterator[Found]:
-    def arrays(name: str) -> list[np.ndarray]:
-        return np.split(batch[name].flatten().to_numpy(), np.cumsum(batch[name].value_lengths().to_numpy())[:-1])
 
-    return map(Found, batch["id"].to_pylist(), batch["k"].to_pylist(), arrays("distances"), arrays("neighbour_ids"))
+def _is_far_out(points: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(points - np.median(points, axis=0), axis=1)
+    return lengths > 3 * np.quantile(lengths, 0.9)
 
 
-def _as_batch(results: Iterable[Found]) -> pa.RecordBatch:
-    results = list(results)
-    kinds = (pa.int64(), pa.int64(), pa.list_(pa.float64()), pa.list_(pa.int64()))
-    columns = [pa.array([found[field] for found in results], kind) for field, kind in enumerate(kinds)]
-    return pa.record_batch(columns, names=Found._fields)
+def _principal_axes(points: np.ndarray) -> np.ndarray:
+    """Perpendicular unit axes as columns, the one along which typical points vary most first."""
+    sample = points[:: len(points) // 8192 + 1]
+    typical = sample[~_is_far_out(sample)] - np.median(sample, axis=0)
+    return np.linalg.eigh(typical.T @ typical)[1][:, ::-1].copy()
+
+
+def _widest_axis(places: np.ndarray) -> int:
+    ordered = np.sort(places[:: len(places) // 256 + 1], axis=0)
+    spread = ordered[-1 - len(ordered) // 10] - ordered[len(ordered) // 10]
+    return (spread if spread.any() else np.ptp(places, axis=0)).argmax()
+
+
+def _close_groups(places: np.ndarray, size: int) -> list[np.ndarray]:
+    """Row numbers in groups of at most ``size``. Far-out rows are kept apart, as they would stretch every box."""
+
+    def halve(members: np.ndarray) -> list[np.ndarray]:
+        if len(members) <= size:
+            return [members] if len(members) else []
+        own = places[members]
+        lower, upper = np.array_split(members[np.argsort(own[:, _widest_axis(own)])], 2)
+        return halve(lower) + halve(upper)
+
+    is_far_out = _is_far_out(places)
+    return halve(np.flatnonzero(~is_far_out)) + halve(np.flatnonzero(is_far_out))
+
+
+def _boxes(places: np.ndarray, low: np.ndarray, high: np.ndarray, parts: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    if parts == 1 or len(places) < 2:
+        return [(low, high)]
+    axis = _widest_axis(places)
+    values = places[:, axis]
+    cut = np.quantile(values, parts // 2 / parts)
+    if cut <= values.min():
+        cut = values.mean()
+    on_axis = np.arange(len(low)) == axis
+    below = _boxes(places[values < cut], low, np.where(on_axis, cut, high), parts // 2)
+    return below + _boxes(places[values >= cut], np.where(on_axis, cut, low), high, parts - parts // 2)

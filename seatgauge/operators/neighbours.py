@@ -1,9 +1,9 @@
 """Exact k-nearest-neighbour search by Euclidean distance, without comparing all pairs.
 
 Space is cut recursively into cells of bounded population. A query first searches the cell it lies in. The
-k-th distance found there is its reach: no nearer neighbour can lie further away. It then visits only the
-cells within that reach, and their answers are merged. See Lu, Shen, Chen and Ooi, "Efficient Processing of
-k Nearest Neighbor Joins using MapReduce" (VLDB 2012), for this bound-then-join scheme.
+k-th distance found there is its reach: no nearer neighbour can lie further away. Most queries are then done.
+The others visit the cells within their reach, and those cells' answers are merged. See Lu, Shen, Chen and Ooi,
+"Efficient Processing of k Nearest Neighbor Joins using MapReduce" (VLDB 2012), for this bound-then-join scheme.
 
 A task holds one cell and a bounded team of visiting queries. Nothing is broadcast or collected.
 """
@@ -12,53 +12,50 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from seatgauge.operators.neighbour_tasks import descend, merge_results, plan_split, search_cell
+from seatgauge.functions.measures import array_sum
+from seatgauge.operators import neighbour_tasks as tasks
+from seatgauge.operators.neighbour_tasks import Search
 from seatgauge.runtime import materialize
+from seatgauge.sources.schemas import ddl
 
 MAX_CHILDREN = 64
 MAX_DEPTH = 12
 SAMPLE_PER_CHILD = 256
 # Children are planned below the size limit, so that sampling error seldom forces another split.
 PLANNED_FILL = 0.8
-VISITORS_PER_TEAM = 1024
+VISITORS_PER_TEAM = 4096
+LEVEL_BANDS = 32
 
-SPLIT_SCHEMA = "cell string, centre array<double>, axes array<double>, lows array<double>, highs array<double>"
-RESULT_SCHEMA = "id bigint, k bigint, distances array<double>, neighbour_ids array<bigint>"
-
-
-def reach() -> Column:
-    """For a search result, a distance within which the query's true ``k`` nearest points all lie."""
-    return F.coalesce(F.try_element_at("distances", F.col("k").cast("int")), F.lit(math.inf))
+SPLIT_SCHEMA = "cell string, axes array<double>, lows array<double>, highs array<double>"
+LEAF_SCHEMA = "cell string, vectors binary, ids binary"
+PARTIAL_SCHEMA = "distances binary, neighbour_ids binary"
 
 
 @dataclass(frozen=True)
 class NeighbourIndex:
     """Points sorted into cells, with the splits that lead to those cells, level by level.
 
-    Points and queries have the columns ``id`` (bigint), ``vector`` and ``cell``. At the start ``cell`` names
-    the group within which neighbours are sought, such as a country. Queries also have ``k``, and should be
-    stored, as they are read more than once. Searches return ``id``, ``k`` and the ascending ``distances``,
-    with the matching ``neighbour_ids`` if ``with_ids`` is set.
+    Points and queries have a bigint ``id``, a ``vector`` and the text ``group`` within which neighbours are
+    sought, such as a country. Both should be stored, as they are read more than once.
     """
 
     points: DataFrame
     splits: tuple[DataFrame, ...]
-    with_ids: bool
 
     @classmethod
-    def build(cls, points: DataFrame, cell_size: int, with_ids: bool = False) -> NeighbourIndex:
-        """Split cells until none has over ``cell_size`` points.
+    def build(cls, points: DataFrame, cell_size: int) -> NeighbourIndex:
+        """Start with a cell per group, and split cells until none has over ``cell_size`` points.
 
         Equal vectors cannot be told apart, so pass no more copies of one than any query asks for.
         """
-        points = points.select("cell", "id", "vector")
+        points = points.select(F.col("group").alias("cell"), "id", "vector")
         splits = []
         for depth in range(MAX_DEPTH):
             crowded = points.groupBy("cell").count().where(F.col("count") > cell_size)
@@ -66,37 +63,47 @@ class NeighbourIndex:
                 break
             splits.append(materialize(_plan_splits(points.join(crowded, "cell"), cell_size, depth)))
             points = _descend(points, splits[-1])
-        return cls(points, tuple(splits), with_ids)
+        return cls(points, tuple(splits))
+
+    def nearest(self, queries: DataFrame, search: Search) -> DataFrame:
+        """The queries with the report on their ``k`` nearest points, or on all of their group if there are fewer."""
+        at_home = self.nearest_in_own_cell(queries, search)
+        if not self.splits:
+            return at_home.drop("reach")
+        at_home = materialize(at_home)
+        visits = self._visits(at_home, search).withColumn("cells", F.count("*").over(Window.partitionBy("id")))
+        merged = materialize(self._merged(visits.where(F.col("cells") > 1).drop("cells"), search))
+        return at_home.drop("reach").join(merged, "id", "anti").unionByName(queries.join(merged, "id"))
+
+    def nearest_in_own_cell(self, queries: DataFrame, search: Search) -> DataFrame:
+        """The queries with their ``reach`` and the report on the nearest points of their own cell.
 
-    def nearest_in_own_cell(self, queries: DataFrame) -> DataFrame:
-        """The nearest points of each query's own cell. Each distance is at least the true one at its place."""
-        visits = queries.select("cell", "id", "vector", "k")
+        Each distance there is at least the true one at its place.
+        """
+        visits = queries.drop("reach").withColumn("cell", F.col("group"))
         for split in self.splits:
             visits = _descend(visits, split)
-        return self._search(visits.withColumn("reach", F.lit(math.inf)))
+        return self._search(visits.withColumn("reach", F.lit(math.inf)), search).drop("cell")
 
-    def nearest_within_reach(self, queries: DataFrame, tolerance: float = 0.0) -> DataFrame:
-        """The nearest points for queries that know their ``reach``.
+    def nearest_within_reach(self, queries: DataFrame, search: Search) -> DataFrame:
+        """The ``id`` of each query that knows its ``reach``, and the report on its nearest points of all cells."""
+        return self._merged(self._visits(queries, search), search)
 
-        With a ``tolerance``, fewer cells are visited and a distance may exceed the true one by that share.
-        """
-        visits = queries.select("cell", "id", "vector", "k", "reach")
+    def _visits(self, queries: DataFrame, search: Search) -> DataFrame:
+        visits = queries.select(F.col("group").alias("cell"), "id", "vector", "reach")
         for split in self.splits:
-            visits = _descend(visits, split, tolerance)
-        per_cell = self._search(visits).repartition("id").sortWithinPartitions("id")
-        return per_cell.mapInArrow(merge_results, RESULT_SCHEMA)
+            visits = _descend(visits, split, search.tolerance)
+        return visits
 
-    def nearest(self, queries: DataFrame, tolerance: float = 0.0) -> DataFrame:
-        """Each query's ``k`` nearest points of its group, or all of them if there are fewer."""
-        at_home = self.nearest_in_own_cell(queries)
-        if not self.splits:
-            return at_home
-        bounded = queries.drop("reach").join(at_home.select("id", reach().alias("reach")), "id", "left")
-        return self.nearest_within_reach(materialize(bounded.fillna({"reach": math.inf})), tolerance)
+    def _merged(self, visits: DataFrame, search: Search) -> DataFrame:
+        per_cell = self._search(visits, replace(search, schema=PARTIAL_SCHEMA, report=tasks.partial_result))
+        together = per_cell.select("id", "distances", "neighbour_ids").repartition("id").sortWithinPartitions("id")
+        return together.mapInArrow(partial(tasks.merge_results, search=search), f"id bigint, {search.schema}")
 
-    def _search(self, visits: DataFrame) -> DataFrame:
-        with_ids = self.with_ids
-        return _visit(visits, self.points, lambda team, points: search_cell(team, points, with_ids), RESULT_SCHEMA)
+    def _search(self, visits: DataFrame, search: Search) -> DataFrame:
+        leaves = _in_many_tasks(self.points, "cell").applyInArrow(tasks.pack_cell, LEAF_SCHEMA)
+        schema = f"{ddl(dict(visits.drop('reach').dtypes))}, reach double, {search.schema}"
+        return _visit(visits, leaves, partial(tasks.search_cell, search=search), schema)
 
 
 def _plan_splits(crowded_points: DataFrame, cell_size: int, depth: int) -> DataFrame:
@@ -104,31 +111,38 @@ def _plan_splits(crowded_points: DataFrame, cell_size: int, depth: int) -> DataF
     parts = F.least(F.ceil(F.col("count") / (PLANNED_FILL * cell_size)), F.lit(MAX_CHILDREN))
     is_sampled = F.pmod(F.xxhash64("id", F.lit(depth)), F.col("count")) < parts * SAMPLE_PER_CHILD
     sample = crowded_points.where(is_sampled).select("cell", "vector", parts.alias("parts"))
-    return sample.groupBy("cell").applyInArrow(plan_split, SPLIT_SCHEMA)
+    return sample.groupBy("cell").applyInArrow(tasks.plan_split, SPLIT_SCHEMA)
 
 
 def _descend(rows: DataFrame, split: DataFrame, tolerance: float = 0.0) -> DataFrame:
-    def move(team: pa.Table, rule: pa.Table) -> pa.Table:
-        return descend(team.drop_columns("team"), rule, tolerance)
-
-    return materialize(_visit(rows, split, move, rows.schema))
+    return materialize(_visit(rows, split, partial(tasks.descend, tolerance=tolerance), ddl(dict(rows.dtypes))))
 
 
 def _visit(
-    visitors: DataFrame, residents: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
+    visitors: DataFrame, residents: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """Apply ``work`` to each cell's residents and visitors. A busy cell is copied once per team of visitors."""
-    teams = visitors.groupBy("cell").agg(F.ceil(F.count("*") / VISITORS_PER_TEAM).alias("teams"))
-    own_team = F.pmod(F.xxhash64("id"), F.col("teams"))
+    """Apply ``work`` to each cell's visitors and residents. A busy cell is copied once per team of visitors.
+
+    Teams are formed by the sum of a vector's values, so that their members lie close together and need the
+    same points. A little jitter divides even identical vectors among teams.
+    """
+    jitter = F.pmod(F.xxhash64("id"), F.lit(2**32)) / 2**32
+    level = array_sum("vector") * (1 + 1e-6 * jitter) + 1e-9 * jitter
+    bounds = F.percentile_approx(level, [band / LEVEL_BANDS for band in range(1, LEVEL_BANDS)], 10 * LEVEL_BANDS)
+    needed = F.ceil(F.count("*") / VISITORS_PER_TEAM)
+    teams = visitors.groupBy("cell").agg(needed.alias("teams"), bounds.alias("bounds"))
+    band = F.array_position(F.sort_array(F.array_append("bounds", level)), level) - 1
+    own_team = F.floor((band + jitter) / LEVEL_BANDS * F.col("teams"))
     every_team = F.explode(F.sequence(F.lit(0), F.col("teams") - 1))
     guests = visitors.join(teams, "cell").select(*visitors.columns, own_team.alias("team"))
     hosts = residents.join(teams, "cell").select(*residents.columns, every_team.alias("team"))
-    return _by_team(guests).cogroup(_by_team(hosts)).applyInArrow(work, schema)
+    meetings = _in_many_tasks(guests, "cell", "team").cogroup(_in_many_tasks(hosts, "cell", "team"))
+    return meetings.applyInArrow(lambda team, cell: work(team.drop_columns("team"), cell), schema)
 
 
-def _by_team(rows: DataFrame) -> GroupedData:
-    """Group into many tasks. Teams are small in bytes but slow, so Spark would otherwise merge them."""
+def _in_many_tasks(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group into a fixed number of tasks. The groups are small in bytes but slow, so Spark must not merge them."""
     spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    count = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
     # Visitors and residents often stem from the same rows; renaming gives each side its own columns.
-    return rows.toDF(*rows.columns).repartition(tasks, "cell", "team").groupBy("cell", "team")
+    return rows.toDF(*rows.columns).repartition(count, *keys).groupBy(*keys)

@@ -7,17 +7,22 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatgauge.functions.flights import OWN_FLIGHT, key_text
-from seatgauge.functions.measures import array_sum
-from seatgauge.operators.neighbours import NeighbourIndex, reach
+from seatgauge.operators.neighbours import NeighbourIndex, Search
 from seatgauge.operators.ranking import exact_percentile, percentile_place, ranked_values, value_at
-from seatgauge.runtime import broadcast_if_small, materialize
+from seatgauge.operators.skew import salted_left_join
+from seatgauge.runtime import broadcast_if_small, materialize, ship_with_tasks
 from seatgauge.settings import OUTLIER_MEASURES, OutlierSettings
 
+ship_with_tasks(__name__)
+
 BY_COUNTRY = ("country",)
 
 # A score must exceed the threshold by more than this, so that rounding alone makes no outlier.
@@ -27,50 +32,46 @@ SUSPECT_GROWTH = 4
 
 # Estimated scores come from a sample in which a curve has about this many of its neighbours.
 SAMPLED_NEIGHBOURS = 100
-# An estimate is kept if three standard errors are within this share of it, or within this distance.
+# How many it really has is a matter of chance. This is three standard deviations of that number.
+SAMPLED_SWING = math.ceil(3 * math.sqrt(SAMPLED_NEIGHBOURS))
+# An estimate is kept if that swing moves it by no more than this share of it, or than this distance.
 ESTIMATE_SHARE = 0.15
 ESTIMATE_DISTANCE = 0.01
 
-
-def distance_measure(distances: Column, measure: str) -> Column:
-    """The 'mean', 'median' or 'largest' of ascending distances; null if there are none."""
-    count = F.size(distances)
-    if measure == "mean":
-        return F.try_divide(array_sum(distances), count)
-    if measure == "median":
-        return (F.get(distances, F.shiftright(count - 1, 1)) + F.get(distances, F.shiftright(count, 1))) / 2
-    return F.get(distances, count - 1)
+FindNearest = Callable[[DataFrame, Search], DataFrame]
 
 
 def neighbour_distances(curves: DataFrame, settings: OutlierSettings) -> DataFrame:
     """For each flight, its number of ``neighbours`` and the mean, median and largest distance to them."""
-    shapes = _distinct_curves(curves, BY_COUNTRY, settings)
-    measured = _without_self(_index(shapes, settings).nearest(shapes)).select(
-        "id",
-        F.size("others").cast("long").alias("neighbours"),
-        *[distance_measure(F.col("others"), measure).alias(f"{measure}_distance") for measure in OUTLIER_MEASURES],
-    )
-    return _for_flights(curves, shapes.join(measured, "id"), measured.columns[1:])
+    shapes = _distinct_curves(curves, BY_COUNTRY)
+    measures = [f"{measure}_distance" for measure in OUTLIER_MEASURES]
+    schema = ", ".join(["neighbours bigint", *(f"{name} double" for name in measures)])
+    measured = _index(shapes, settings).nearest(shapes, Search(settings.neighbours + 1, schema, _report_measures))
+    return _for_flights(curves, measured, ["neighbours", *measures])
 
 
 def flag_outliers(curves: DataFrame, settings: OutlierSettings) -> DataFrame:
     """For each flight, its exact ``score``, its country's ``threshold`` and ``is_outlier``."""
-    shapes = _distinct_curves(curves, BY_COUNTRY, settings)
-    scored = materialize(shapes.join(_scores(_index(shapes, settings).nearest(shapes), settings), "id"))
-    labelled = outlier_labels(scored, _cutoffs(scored, BY_COUNTRY, settings.share), BY_COUNTRY)
+    shapes = _distinct_curves(curves, BY_COUNTRY)
+    labelled = _label_exactly(shapes, _index(shapes, settings), BY_COUNTRY, settings)
     return _for_flights(curves, labelled, ["score", "threshold", "is_outlier"])
 
 
 def drop_outlier_flights(curves: DataFrame, settings: OutlierSettings, by: Sequence[str] = BY_COUNTRY) -> DataFrame:
-    """The flights that ``flag_outliers`` would not flag, found with far less work.
+    """The flights that ``flag_outliers`` would not flag, found with less work.
 
     A search of a curve's own cell bounds its score from above. Only the few curves whose bound comes near
-    the threshold need the full search.
+    the threshold need the other cells.
     """
-    shapes = _distinct_curves(curves, by, settings)
+    shapes = _distinct_curves(curves, by)
     index = _index(shapes, settings)
-    bounded = _bound_scores(shapes, index, settings)
-    labelled = _settle_highest(bounded, index.nearest_within_reach, by, settings)
+    if index.splits:
+        bound = F.when(F.col("reach") < math.inf, F.col("score")).otherwise(math.inf)
+        at_home = index.nearest_in_own_cell(shapes, _score_search(settings))
+        bounded = at_home.withColumns({"score": bound, "is_exact": F.lit(False)})
+        labelled = _settle_highest(bounded, index.nearest_within_reach, by, settings)
+    else:
+        labelled = _label_exactly(shapes, index, by, settings)
     outliers = materialize(labelled.where("is_outlier").select(*by, F.col("vector").alias("curve")))
     return curves.join(broadcast_if_small(outliers), [*by, "curve"], "anti")
 
@@ -80,78 +81,71 @@ def estimate_outliers(curves: DataFrame, settings: OutlierSettings) -> DataFrame
 
     A score is estimated from proportionally fewer neighbours in a sample of the curves. Curves whose
     estimate is uncertain, or may reach the threshold, are measured exactly. So is everything while no
-    country outgrows one cell, as sampling would then save nothing.
+    country outgrows one cell, as the extra passes would then cost more than sampling saves.
     """
-    shapes = _distinct_curves(curves, BY_COUNTRY, settings)
+    shapes = _distinct_curves(curves, BY_COUNTRY)
     index = _index(shapes, settings)
-    if index.splits and settings.neighbours > SAMPLED_NEIGHBOURS:
-        estimated = materialize(_estimate_scores(shapes, settings))
+    if index.splits and settings.neighbours > SAMPLED_NEIGHBOURS + SAMPLED_SWING:
+        estimated = materialize(_estimate_scores(shapes, settings).withColumn("is_exact", F.lit(False)))
+        bounded = _measure_exactly(estimated, estimated.where(F.col("score").isNull()), index.nearest, settings)
+        best_known = F.when(F.col("is_exact"), F.col("score")).otherwise(F.col("estimate"))
+        labelled = _settle_highest(bounded, index.nearest, BY_COUNTRY, settings).withColumn("score", best_known)
     else:
-        estimated = shapes.withColumns({name: F.lit(None).cast("double") for name in ("estimate", "score")})
-    unsettled = estimated.withColumn("is_exact", F.lit(False))
-    bounded = _measure_exactly(unsettled, unsettled.where(F.col("score").isNull()), index.nearest, settings)
-    labelled = _settle_highest(bounded, index.nearest, BY_COUNTRY, settings)
-    best_known = F.when(F.col("is_exact"), F.col("score")).otherwise(F.col("estimate"))
-    return _for_flights(curves, labelled.withColumn("score", best_known), ["score", "is_outlier"])
+        labelled = _label_exactly(shapes, index, BY_COUNTRY, settings)
+    return _for_flights(curves, labelled, ["score", "is_outlier"])
 
 
 def outlier_labels(scored: DataFrame, cutoffs: DataFrame, by: Sequence[str]) -> DataFrame:
     """Adds each group's cutoffs, and ``is_outlier`` for a score above its ``threshold``."""
     is_above = F.col("score") - F.col("threshold") > THRESHOLD_MARGIN
-    return scored.join(cutoffs, list(by)).withColumn("is_outlier", F.coalesce(is_above, F.lit(False)))
+    with_cutoffs = scored.join(broadcast_if_small(materialize(cutoffs)), list(by))
+    return with_cutoffs.withColumn("is_outlier", F.coalesce(is_above, F.lit(False)))
 
 
-def _distinct_curves(curves: DataFrame, by: Sequence[str], settings: OutlierSettings) -> DataFrame:
-    """One query per group and curve. It asks for one neighbour more, since it will also find itself."""
+def _distinct_curves(curves: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One query per group and curve, with its number of ``flights``."""
     counted = curves.groupBy(*by, F.col("curve").alias("vector")).agg(F.count("*").alias("flights"))
-    search = {"cell": key_text(by), "id": F.monotonically_increasing_id(), "k": F.lit(settings.neighbours + 1)}
-    return materialize(counted.withColumns(search))
+    return materialize(counted.withColumns({"group": key_text(by), "id": F.monotonically_increasing_id()}))
 
 
 def _index(shapes: DataFrame, settings: OutlierSettings, copies: str = "flights") -> NeighbourIndex:
-    """An index with a point per flight. Copies beyond the ``k``-th could never be among anyone's nearest."""
-    each_copy = F.explode(F.sequence(F.lit(1), F.least(copies, "k")))
+    """An index with a point per flight. More copies than a search asks for could never be among the nearest."""
+    k = settings.neighbours + 1
+    each_copy = F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(k))))
     points = shapes.where(F.col(copies) > 0).withColumn("copy", each_copy)
-    cell_size = max(settings.cell_size, 4 * (settings.neighbours + 1))
-    return NeighbourIndex.build(points.withColumn("id", F.xxhash64("id", "copy")), cell_size)
-
+    return NeighbourIndex.build(points.withColumn("id", F.xxhash64("id", "copy")), max(settings.cell_size, 4 * k))
 
-def _without_self(found: DataFrame) -> DataFrame:
-    return found.withColumn("others", F.slice("distances", 2, F.size("distances")))
 
-
-def _scores(found: DataFrame, settings: OutlierSettings) -> DataFrame:
-    score = distance_measure(F.col("others"), settings.measure)
-    return _without_self(found).select("id", score.alias("score"), reach().alias("reach"))
-
-
-def _bound_scores(shapes: DataFrame, index: NeighbourIndex, settings: OutlierSettings) -> DataFrame:
-    """Adds an upper bound as ``score``. It is exact if no cell was split, and infinite in too small a cell."""
-    at_home = _scores(index.nearest_in_own_cell(shapes), settings)
-    if not index.splits:
-        return shapes.join(at_home, "id").withColumn("is_exact", F.lit(True))
-    bounded = shapes.join(at_home.where(F.col("reach") < math.inf), "id", "left")
-    return bounded.fillna(math.inf, ["score", "reach"]).withColumn("is_exact", F.lit(False))
+def _score_search(settings: OutlierSettings) -> Search:
+    """It asks for one neighbour more, since a curve also finds itself."""
+    return Search(settings.neighbours + 1, "score double", partial(_report_score, settings.measure))
 
 
 def _for_flights(curves: DataFrame, shapes: DataFrame, results: Sequence[str]) -> DataFrame:
     per_curve = shapes.select("country", F.col("vector").alias("curve"), *results)
-    return curves.join(per_curve, ["country", "curve"]).select(*OWN_FLIGHT, *results)
+    return salted_left_join(curves, per_curve, ["country", "curve"]).select(*OWN_FLIGHT, *results)
+
+
+def _label_exactly(shapes: DataFrame, index: NeighbourIndex, by: Sequence[str], settings: OutlierSettings) -> DataFrame:
+    scored = materialize(index.nearest(shapes, _score_search(settings)))
+    if index.splits:
+        return outlier_labels(scored, _cutoffs(scored, by, settings.share), by)
+    # Spark's own percentile holds a group's scores in memory, which is safe while a group fits into one cell.
+    threshold = F.percentile("score", 1 - settings.share, F.col("flights")).alias("threshold")
+    return outlier_labels(scored, scored.groupBy(*by).agg(threshold), by)
 
 
 def _cutoffs(scored: DataFrame, by: Sequence[str], share: float, suspect_share: float = 0.0) -> DataFrame:
     """Per group: the ``threshold``, the lowest score it depends on, and the lowest among the suspects."""
-    cutoffs = ranked_values(scored, by, ["score"], F.col("flights")).groupBy(*by).agg(
+    ranked = ranked_values(scored, by, ["score"], F.col("flights"))
+    return ranked.groupBy(*by).agg(
         exact_percentile("score", 1 - share).alias("threshold"),
         value_at("score", percentile_place(1 - share)).alias("lowest_deciding"),
         value_at("score", percentile_place(1 - suspect_share)).alias("lowest_suspect"),
     )
-    return broadcast_if_small(materialize(cutoffs))
 
 
-def _settle_highest(
-    bounded: DataFrame, search: Callable[[DataFrame], DataFrame], by: Sequence[str], settings: OutlierSettings
-) -> DataFrame:
+def _settle_highest(bounded: DataFrame, find: FindNearest, by: Sequence[str], settings: OutlierSettings) -> DataFrame:
     """Replace the highest upper bounds by exact scores until the threshold rests on exact scores alone."""
     suspect_share = max(settings.share, 1 / settings.cell_size)
     while True:
@@ -161,13 +155,11 @@ def _settle_highest(
         if labelled.where("NOT is_exact AND score >= lowest_deciding").isEmpty():
             return labelled
         suspects = labelled.where("NOT is_exact AND score >= lowest_suspect")
-        bounded = _measure_exactly(bounded, suspects, search, settings)
+        bounded = _measure_exactly(bounded, suspects, find, settings)
 
 
-def _measure_exactly(
-    shapes: DataFrame, chosen: DataFrame, search: Callable[[DataFrame], DataFrame], settings: OutlierSettings
-) -> DataFrame:
-    exact = _scores(search(chosen), settings).select("id", F.struct("score").alias("exact"))
+def _measure_exactly(shapes: DataFrame, chosen: DataFrame, find: FindNearest, settings: OutlierSettings) -> DataFrame:
+    exact = find(chosen.drop("score"), _score_search(settings)).select("id", F.struct("score").alias("exact"))
     was_chosen = F.col("exact").isNotNull()
     updates = {
         "score": F.when(was_chosen, F.col("exact.score")).otherwise(F.col("score")),
@@ -177,27 +169,40 @@ def _measure_exactly(
 
 
 def _estimate_scores(shapes: DataFrame, settings: OutlierSettings) -> DataFrame:
-    """Adds ``estimate``, and as ``score`` its upper confidence bound, or null where it is too uncertain.
-
-    How many of a curve's true neighbours the sample holds is a matter of chance. Repeating the estimate with
-    three standard deviations fewer and more of them shows how much that matters for this curve.
-    """
-    swing = math.ceil(3 * math.sqrt(SAMPLED_NEIGHBOURS))
-    most = SAMPLED_NEIGHBOURS + swing
-    chance = F.pmod(F.xxhash64("cell", "vector"), F.lit(2**32)) / 2**32
+    """Adds ``estimate``, and as ``score`` its upper confidence bound, or null where it is too uncertain."""
+    chance = F.pmod(F.xxhash64("group", "vector"), F.lit(2**32)) / 2**32
     copies = F.floor(F.col("flights") * (SAMPLED_NEIGHBOURS / settings.neighbours) + chance)
-    sampled = shapes.withColumns({"sampled": copies, "k": F.lit(most)})
+    schema = "low double, estimate double, high double, is_full boolean"
+    search = Search(SAMPLED_NEIGHBOURS + SAMPLED_SWING, schema, partial(_report_band, settings.measure))
+    bands = _index(shapes.withColumn("sampled", copies), settings, "sampled").nearest(shapes, search)
+    error = F.greatest(F.col("high") - F.col("estimate"), F.col("estimate") - F.col("low"))
+    is_certain = F.col("is_full") & (error <= F.greatest(ESTIMATE_SHARE * F.col("estimate"), F.lit(ESTIMATE_DISTANCE)))
+    return bands.select(*shapes.columns, "estimate", F.when(is_certain, F.col("high")).alias("score"))
 
-    def over_nearest(count: int) -> Column:
-        return distance_measure(F.slice("distances", 1, count), settings.measure)
 
-    found = _index(sampled, settings, "sampled").nearest(sampled).where(F.size("distances") == most)
-    bands = found.select(
-        "id",
-        over_nearest(SAMPLED_NEIGHBOURS - swing).alias("low"),
-        over_nearest(SAMPLED_NEIGHBOURS).alias("estimate"),
-        over_nearest(most).alias("high"),
-    )
-    error = F.greatest(F.col("high") - F.col("estimate"), F.col("estimate") - F.col("low"))
-    is_certain = error <= F.greatest(ESTIMATE_SHARE * F.col("estimate"), F.lit(ESTIMATE_DISTANCE))
-    return shapes.join(bands.select("id", "estimate", F.when(is_certain, F.col("high")).alias("score")), "id", "left")
+def _measured(distances: np.ndarray, measure: str) -> pa.Array:
+    """The 'mean', 'median' or 'largest' of each row's ascending finite distances; null if there are none."""
+    rows, counts = np.arange(len(distances)), np.isfinite(distances).sum(axis=1)
+    if measure == "mean":
+        values = distances.sum(axis=1, where=np.isfinite(distances)) / np.maximum(counts, 1)
+    elif measure == "median":
+        values = (distances[rows, (counts - 1) // 2] + distances[rows, counts // 2]) / 2
+    else:
+        values = distances[rows, counts - 1]
+    return pa.array(values, mask=counts == 0)
+
+
+def _report_score(measure: str, distances: np.ndarray, _: np.ndarray) -> dict[str, pa.Array]:
+    return {"score": _measured(distances[:, 1:], measure)}
+
+
+def _report_measures(distances: np.ndarray, _: np.ndarray) -> dict[str, Sequence]:
+    others = distances[:, 1:]
+    measures = {f"{measure}_distance": _measured(others, measure) for measure in OUTLIER_MEASURES}
+    return {"neighbours": np.isfinite(others).sum(axis=1), **measures}
+
+
+def _report_band(measure: str, distances: np.ndarray, _: np.ndarray) -> dict[str, Sequence]:
+    swings = {"low": -SAMPLED_SWING, "estimate": 0, "high": SAMPLED_SWING}
+    band = {name: _measured(distances[:, : SAMPLED_NEIGHBOURS + swing], measure) for name, swing in swings.items()}
+    return {**band, "is_full": np.isfinite(distances[:, -1])}

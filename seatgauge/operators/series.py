@@ -6,31 +6,31 @@ that follows (repair, lags, curves) is a projection, and the flight is stored an
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatgauge.functions.flights import COMPETITOR_FLIGHT, OWN_FLIGHT
-from seatgauge.operators.fares import attach_fares_by_flight
-from seatgauge.operators.keyed import per_key
+from seatgauge.functions.measures import finite_or_null, highest_price_per_day
+from seatgauge.functions.schedule import advance_purchase
+from seatgauge.operators.fares import timed_legs
+from seatgauge.operators.keyed import join_on, nest, per_key, with_costly_columns
+from seatgauge.operators.matching import attach_fares_to_series
+from seatgauge.operators.skew import hot_keys
 from seatgauge.settings import RunSettings
 
 OWN_ENTRY = ("ap", "price", "lf")
 COMPETITOR_ENTRY = ("ap", "price")
 
 
-def _nested(*fields: str) -> Column:
-    return F.sort_array(F.collect_list(F.struct(*fields)))
-
-
 def _has_no_null(values: Column) -> Column:
     """Nulls sort first. Unlike a lambda, sorting runs as generated code."""
     return F.get(F.sort_array(values), 0).isNotNull()
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value evaluated once, even where Spark inlines the steps that produce it."""
+    """``body(value)`` with the value evaluated once, however often the body uses it."""
     return F.transform(F.array(value), body)[0]
 
 
@@ -41,28 +41,41 @@ def distinct_observations(priced: DataFrame) -> DataFrame:
 
 def training_series(priced: DataFrame) -> DataFrame:
     """Every own flight with all its entries, however many. Repeats travel as a count until the last step."""
-    nested = distinct_observations(priced).groupBy(*OWN_FLIGHT).agg(_nested(*OWN_ENTRY, "copies").alias("data"))
+    nested = nest(distinct_observations(priced), OWN_FLIGHT, [*OWN_ENTRY, "copies"], "data")
     repeated = F.transform("data", lambda entry: F.array_repeat(entry.dropFields("copies"), entry.copies.cast("int")))
     return nested.withColumn("data", F.flatten(repeated))
 
 
-def complete_training_series(snapshots: DataFrame, daily_fares: DataFrame, run: RunSettings) -> DataFrame:
+def complete_training_series(snapshots: DataFrame, legs: DataFrame, sample: DataFrame, run: RunSettings) -> DataFrame:
     """The priced series of the own flights that were seen on their departure day and have a full history.
 
-    Entries count, not distinct days. One snapshot too many is enough to reject a flight, and asking for no
-    more than that lets Spark leave the rest of an overlong flight behind before the first shuffle.
+    Entries count, not distinct days, and one too many rejects a flight. A flight that has too many even in
+    ``sample``, a ``key_sample`` of the snapshots, is therefore rejected before it can pile up in one task.
     """
     length = run.history_days + 1
-    place = F.row_number().over(per_key(OWN_FLIGHT).orderBy("ap"))
-    deciding = snapshots.withColumn("place", place).where(F.col("place") <= length + 1)
-    flights = attach_fares_by_flight(deciding, daily_fares).groupBy(*reversed(OWN_FLIGHT))
-    nested = flights.agg(_nested(*OWN_ENTRY).alias("data")).select(*OWN_FLIGHT, "data")
-    return nested.where((F.size("data") == length) & F.array_contains("data.ap", 0))
+    candidates = join_on(snapshots, hot_keys(sample, OWN_FLIGHT, more_than=length), OWN_FLIGHT, "anti")
+    flights = nest(candidates, OWN_FLIGHT, ["ap", "lf"], "data")
+    flown = flights.where((F.size("data") <= length) & F.array_contains("data.ap", 0))
+    return attach_fares_to_series(flown, legs).where(F.size("data") == length)
+
 
+def competitor_series(legs: DataFrame, run: RunSettings) -> DataFrame:
+    """Per ``run_date``, every competitor flight with the highest price of each day on which it was quoted.
 
-def competitor_series(daily_fares: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Every competitor flight of a scoring window, with one entry per day on which it was quoted."""
-    return daily_fares.groupBy(*by, *COMPETITOR_FLIGHT).agg(_nested(*COMPETITOR_ENTRY).alias("data"))
+    Each leg must lie in the scoring window of its ``run_date``.
+    """
+    flights = (
+        timed_legs(legs)
+        .withColumn("days_ago", F.datediff("run_date", "observation_date"))
+        .groupBy("run_date", *COMPETITOR_FLIGHT)
+        .agg(highest_price_per_day("days_ago", run.lags + 1).alias("prices"))
+    )
+
+    def entry(quoted: Column, days_ago: Column) -> Column:
+        ap = advance_purchase("departure_date", "run_date") + days_ago
+        return F.when(quoted.isNotNull(), F.struct(ap.alias("ap"), finite_or_null(quoted).alias("price")))
+
+    return with_costly_columns(flights, data=F.array_compact(F.transform("prices", entry))).drop("prices")
 
 
 def rolling_competitor_series(daily_fares: DataFrame, run: RunSettings) -> DataFrame:
@@ -94,13 +107,10 @@ def interpolate_prices(series: DataFrame, limit: int) -> DataFrame:
     They lie on the straight line, by position, to the next known price, or repeat the last price if none
     follows. Missing prices at the start of a series stay missing.
     """
-
-    def interpolate(data: Column) -> Column:
-        priced_places = F.transform(data.price, lambda price, place: F.when(price.isNotNull(), place))
-        filled = _let(priced_places, lambda places: F.transform(data, _filler(data, places, limit)))
-        return F.when(_has_no_null(data.price), data).otherwise(filled)
-
-    return series.withColumn("data", _let(F.col("data"), interpolate))
+    data = F.col("data")
+    priced_places = F.transform(data.price, lambda price, place: F.when(price.isNotNull(), place))
+    filled = _let(priced_places, lambda places: F.transform(data, _filler(data, places, limit)))
+    return with_costly_columns(series, data=F.when(_has_no_null(data.price), data).otherwise(filled))
 
 
 def _filler(data: Column, priced_places: Column, limit: int) -> Callable[[Column, Column], Column]:

@@ -1,4 +1,4 @@
-"""A join that stays balanced when one key holds a large share of the rows.
+"""Recognising keys that hold a large share of the rows, and a join that stays balanced under them.
 
 Spark splits a skewed join by itself only once a partition is large in compressed bytes, and millions of
 repeats of one row compress to almost nothing.
@@ -6,49 +6,49 @@ repeats of one row compress to almost nothing.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatgauge.operators.keyed import join_on, large_left_join
-from seatgauge.runtime import summary_frame
-from seatgauge.sources.schemas import ddl
 
 SAMPLE_SHARE = 0.002
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_SALT = 50_000
-# Only the hottest keys are spread, which bounds the broadcast. Any others are joined like all the rest.
-MAX_HOT_KEYS = 1000
+# Only the hottest keys get special treatment, which bounds the broadcast. Any others go the ordinary way.
+MAX_HOT_KEYS = 10_000
 MAX_SALTS = 4096
 
 
 def key_sample(rows: DataFrame) -> DataFrame:
-    """The sample from which hot keys are recognised. It decides where rows are joined, never whether."""
+    """The sample from which hot keys are recognised. It decides how rows are processed, never the result."""
     return rows.sample(SAMPLE_SHARE, seed=0)
 
 
+def hot_keys(sample: DataFrame, keys: Sequence[str], more_than: float) -> DataFrame:
+    """The keys that occur more than so many times in a ``key_sample``, with that ``count``, marked for broadcast."""
+    frequent = sample.groupBy(*keys).count().where(F.col("count") > more_than)
+    return F.broadcast(frequent.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS))
+
+
 def salted_left_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    condition: Column | None = None,
-    left_sample: DataFrame | None = None,
+    left: DataFrame, right: DataFrame, keys: Sequence[str], *conditions: Column, left_sample: DataFrame | None = None
 ) -> DataFrame:
-    """A left join of two large tables on ``keys`` and a further ``condition``.
+    """A left join of two large tables on ``keys`` and further ``conditions``.
 
     A hot key's left rows are divided by the partition they were read from, which a retried task reproduces,
     and its right rows are copied to each share. Pass ``left_sample`` if a ``key_sample`` can be drawn earlier
     and so more cheaply.
     """
-    counts = (key_sample(left) if left_sample is None else left_sample).groupBy(*keys).count()
-    hottest = counts.where(F.col("count") > ROWS_PER_SALT * SAMPLE_SHARE).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    if hottest:
-        rows = [(*key, min(MAX_SALTS, math.ceil(count / SAMPLE_SHARE / ROWS_PER_SALT))) for *key, count in hottest]
-        hot = summary_frame(left.sparkSession, rows, ddl(dict(counts.dtypes))).withColumnRenamed("count", "_salts")
-        left, right = (join_on(side, F.broadcast(hot), keys, "left").fillna(1, "_salts") for side in (left, right))
+    sample = key_sample(left) if left_sample is None else left_sample
+    salts = F.least(F.ceil(F.col("count") / (SAMPLE_SHARE * ROWS_PER_SALT)), F.lit(MAX_SALTS))
+    # Fetched once, since both sides must agree on the number of salts.
+    hottest = hot_keys(sample, keys, ROWS_PER_SALT * SAMPLE_SHARE).select(*keys, salts.alias("_salts")).toArrow()
+    if hottest.num_rows:
+        hot = F.broadcast(left.sparkSession.createDataFrame(hottest))
+        left, right = (join_on(side, hot, keys, "left").fillna(1, "_salts") for side in (left, right))
         left = left.withColumn("_salt", F.spark_partition_id() % F.col("_salts")).drop("_salts")
         right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
         keys = [*keys, "_salt"]
-    return large_left_join(left, right, keys, condition).drop("_salt")
+    return large_left_join(left, right, keys, *conditions).drop("_salt")

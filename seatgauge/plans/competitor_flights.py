@@ -35,7 +35,8 @@ def extract_competitor_series(
     """Export, by country and competitor, one record per upcoming flight with its recent fares nested inside."""
     inputs, by = Inputs(spark, data_dir), ("country", "competitor")
     flights = features.attach_flight_attributes(extraction.competitor_flights(inputs, run)).hint("rebalance", *by)
-    records = flights.select(flight_id(COMPETITOR_FLIGHT).alias("flight_id"), *COMPETITOR_FLIGHT, "departure_hour", "data")
+    identified = flights.withColumn("flight_id", flight_id(COMPETITOR_FLIGHT))
+    records = identified.select("flight_id", *COMPETITOR_FLIGHT, "departure_hour", "data")
     steps = [
         partial(export, records, output or new_folder(spark, "competitor-series"), by),
         partial(extraction.set_aside_malformed_legs, inputs),

@@ -30,7 +30,11 @@ DESIGNATOR_PARTS = """
 """
 ROUTE_PARTS = "left(route, 3) AS origin, route[4:] AS destination"
 
-ALL_QUOTES = "SELECT 'history' AS family, * FROM fare_history UNION ALL BY NAME SELECT 'feed' AS family, * FROM fare_feed"
+ALL_QUOTES = """
+SELECT 'history' AS family, * FROM fare_history
+UNION ALL BY NAME
+SELECT 'feed' AS family, * FROM fare_feed
+"""
 
 
 def same(left: str, right: str, columns: str) -> str:

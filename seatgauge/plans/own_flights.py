@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from seatgauge.functions.flights import OWN_FLIGHT
 from seatgauge.jobs import extraction
-from seatgauge.operators import fares, features, inventory, series
+from seatgauge.operators import fares, features, inventory, matching, series
 from seatgauge.plans.defaults import TRIAL_RUN
 from seatgauge.runtime import concurrently, materialize, new_folder
 from seatgauge.settings import RunSettings
@@ -60,7 +60,7 @@ def last_known_fares(spark: SparkSession, data_dir: str, run: RunSettings = TRIA
     inputs = Inputs(spark, data_dir)
     legs = inventory.training_window(fares.own_legs(inputs.fare_history, inputs.own_sources), run)
     snapshots = extraction.training_snapshots(inputs, run).drop("departure_hour")
-    return fares.attach_last_known_fares(snapshots, legs, extraction.snapshot_sample(inputs, run))
+    return matching.attach_last_known_fares(snapshots, legs, extraction.snapshot_sample(inputs, run))
 
 
 def extract_training_series(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatgauge.functions.flights import COMPETITOR_FLIGHT, OWN_FLIGHT
-from seatgauge.jobs import estimation, extraction, scoring, training
+from seatgauge.jobs import estimation, extraction, training
 from seatgauge.models.boosting import error_measures, fit_models
 from seatgauge.models.store import ModelStore
 from seatgauge.models.training_set import usual_flights
@@ -31,7 +31,8 @@ def outlier_labels(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_
 
 def drop_outlier_flights(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
     """The own flights that remain for training once the outliers are gone."""
-    return usual_flights(materialize(extraction.trainable_flights(Inputs(spark, data_dir), run)), run).select(*OWN_FLIGHT)
+    trainable = materialize(extraction.trainable_flights(Inputs(spark, data_dir), run))
+    return usual_flights(trainable, run).select(*OWN_FLIGHT)
 
 
 def one_hot(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:

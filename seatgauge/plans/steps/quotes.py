@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seatgauge.functions import flights, schedule
 from seatgauge.jobs import extraction
-from seatgauge.operators import fares, inventory
+from seatgauge.operators import fares, inventory, matching
 from seatgauge.plans.defaults import TRIAL_RUN
 from seatgauge.settings import RunSettings
 from seatgauge.sources.inputs import Inputs
@@ -75,15 +75,15 @@ def split_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_own_fare(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
     """The daily own fares that training reads: those of its span and its flights' histories."""
-    return extraction.training_fares(Inputs(spark, data_dir), run)
+    return fares.daily_own_fare(extraction.training_legs(Inputs(spark, data_dir), run))
 
 
 def attach_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every domestic snapshot, whatever its dates, with the same day's own fare."""
     inputs = Inputs(spark, data_dir)
     domestic = inventory.domestic_flights(inventory.typed_snapshots(inputs.inventory), inputs.airports)
-    daily_fares = fares.daily_own_fare(fares.own_legs(inputs.fare_history, inputs.own_sources))
-    return fares.attach_fares(domestic.select(*flights.OWN_FLIGHT, "observation_date", "lf"), daily_fares)
+    legs = fares.own_legs(inputs.fare_history, inputs.own_sources)
+    return matching.attach_fares(domestic.select(*flights.OWN_FLIGHT, "observation_date", "lf"), legs)
 
 
 def scoring_window(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:

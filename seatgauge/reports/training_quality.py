@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatgauge.functions.flights import OWN_FLIGHT, designator_suffix, flight_join_key, plain_number
+from seatgauge.functions.measures import is_finite
 from seatgauge.operators import series
-from seatgauge.operators.fares import FARE_MATCH
 from seatgauge.operators.features import numeric_names
-from seatgauge.operators.keyed import join_on, large_left_join
+from seatgauge.operators.keyed import join_on, large_left_join, nest
+from seatgauge.operators.matching import CALENDAR_DAYS, FARE_MATCH, fare_calendars, with_calendar_day
 from seatgauge.settings import RunSettings
 
 PROFILE_QUANTILES = (0.01, 0.25, 0.5, 0.75, 0.99)
@@ -35,28 +36,32 @@ def flight_outcomes(priced: DataFrame, complete: DataFrame, run: RunSettings) ->
     return flights.select(*OWN_FLIGHT, "entries", "missing_prices", outcome.alias("outcome"))
 
 
-def fare_match_audit(snapshots: DataFrame, daily_fares: DataFrame) -> DataFrame:
-    """Per country, route and ``outcome``: how many snapshots find one fare, several, or none, and why."""
-    match = [*FARE_MATCH, "observation_date"]
+def fare_match_audit(snapshots: DataFrame, legs: DataFrame) -> DataFrame:
+    """Per country, route and ``outcome``: how many snapshots find one fare, several, or none, and why.
+
+    Snapshots are counted into calendars like the fares', so neither side is shuffled day by day.
+    """
+    calendar = [*FARE_MATCH, "first_ap"]
+    per_day = ", ".join(f"count_if(calendar_day = {day})" for day in range(CALENDAR_DAYS))
+    counted = with_calendar_day(snapshots).groupBy(*calendar).agg(F.expr(f"array({per_day})").alias("counts"))
+
     exact = flight_join_key(F.col("flight_no"))
     unpadded = plain_number(F.ltrim(designator_suffix(F.col("flight_no")), F.lit("0")))
-    found = (
-        daily_fares.withColumns({"is_exact": exact.isNotNull(), "flight_no": F.coalesce(exact, unpadded)})
-        .groupBy(*match)
-        .agg(
-            F.count_if("is_exact").alias("matches"),
-            F.bool_or(F.col("is_exact") & F.col("price").isNotNull()).alias("has_price"),
-        )
-    )
+    numbered = {"is_exact": exact.isNotNull(), "flight_no": F.coalesce(exact, unpadded)}
+    designators = nest(fare_calendars(legs).withColumns(numbered), calendar, ["is_exact", "prices"], "designators")
+
+    days = large_left_join(counted, designators, calendar).select("*", F.posexplode("counts").alias("day", "snapshots"))
+    quoted = F.filter("designators", lambda each: F.get(each.prices, "day").isNotNull())
+    matches = F.filter("quoted", lambda each: each.is_exact)
     outcome = (
-        F.when(F.col("matches") > 1, "several")
-        .when(F.col("has_price"), "priced")
-        .when(F.col("matches") == 1, "null_price")
-        .when(F.col("matches") == 0, "zero_padded")
+        F.when(F.size("matches") > 1, "several")
+        .when(is_finite(F.get(F.get("matches", 0).prices, "day")), "priced")
+        .when(F.size("matches") == 1, "null_price")
+        .when(F.size("quoted") > 0, "zero_padded")
         .otherwise("absent")
     )
-    matched = large_left_join(snapshots.groupBy(*match).count(), found, match)
-    counts = matched.groupBy("country", "route", outcome.alias("outcome")).agg(F.sum("count").alias("snapshots"))
+    matched = days.where(F.col("snapshots") > 0).withColumn("quoted", quoted).withColumn("matches", matches)
+    counts = matched.groupBy("country", "route", outcome.alias("outcome")).agg(F.sum("snapshots").alias("snapshots"))
     of_route = F.sum("snapshots").over(Window.partitionBy("country", "route"))
     return counts.withColumn("share", F.col("snapshots") / of_route)
 

@@ -12,6 +12,9 @@ BUSINESS_UTC_OFFSET = timedelta(hours=-4)
 
 OUTLIER_MEASURES = ("mean", "median", "largest")
 
+# The most vectors that one task of a neighbour search holds, which is about 30 MB of them.
+SEARCH_CELL_SIZE = 200_000
+
 
 def business_today() -> date:
     """Today's date at the business offset, whatever the machine's time zone."""
@@ -63,7 +66,7 @@ class OutlierSettings:
     neighbours: int = 1000
     share: float = 0.001
     measure: str = "mean"
-    cell_size: int = 16_384
+    cell_size: int = SEARCH_CELL_SIZE
 
     def __post_init__(self) -> None:
         if self.neighbours < 1:

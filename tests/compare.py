@@ -16,7 +16,7 @@ def run_sql(folder, statement):
         for table in INPUT_TABLES:
             path = Path(folder) / f"{table}.parquet"
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def _plain(value):

@@ -14,13 +14,18 @@ from seatgauge.plans.defaults import TRIAL_RUN
 from seatgauge.runtime import build_session
 from tests.made_up import odd_tables, read_tables, write_tables
 
+# The tables are tiny and the plans many, so a compact heap and quick compilation are fastest.
+JVM_OPTIONS = "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     work = tmp_path_factory.mktemp("spark")
     conf = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
+        "spark.buffer.pageSize": "1m",
         "spark.checkpoint.dir": str(work / "shared"),
         "spark.sql.warehouse.dir": str(work / "warehouse"),
     }

@@ -217,7 +217,7 @@ def _add_odd_quotes(world):
 
     day = date(2024, 1, 20)
     for minute, microsecond in ((0, 0), (30, 0), (60, 1)):
-        world.add_quote("fare_feed", quote(source="Gaps", loaded_at=instant(day, minute // 60, minute % 60, microsecond)))
+        world.add_quote("fare_feed", quote(source="Gaps", loaded_at=instant(day, *divmod(minute, 60), microsecond)))
 
     later = instant(date(2024, 1, 22))
     world.tables["fare_history"] += [quote(quote_id=number) for number in (1, 1, 2, 3, 4)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from seatgauge import OutlierSettings
 from seatgauge.operators import outliers
-from seatgauge.operators.neighbours import NeighbourIndex
+from seatgauge.operators.neighbours import NeighbourIndex, Search
 from seatgauge.runtime import materialize, summary_frame
 
 CURVE_SCHEMA = (
@@ -55,12 +55,16 @@ def test_search_through_several_levels_is_exact_for_outside_queries(spark):
 
     def frame(vectors):
         rows = [("all", number, vector) for number, vector in enumerate(vectors)]
-        return materialize(summary_frame(spark, rows, "cell string, id bigint, vector array<double>"))
+        return materialize(summary_frame(spark, rows, "group string, id bigint, vector array<double>"))
 
-    index = NeighbourIndex.build(frame(points), cell_size=30, with_ids=True)
+    def report(distances, ids):
+        return {"distances": distances.tolist(), "neighbour_ids": ids.tolist()}
+
+    schema = "distances array<double>, neighbour_ids array<bigint>"
+    index = NeighbourIndex.build(frame(points), cell_size=30)
     assert len(index.splits) >= 2
     assert index.points.groupBy("cell").count().agg(F.max("count"), F.sum("count")).first() <= (30, 3000)
-    found = index.nearest(frame(queries).withColumn("k", F.lit(5))).collect()
+    found = index.nearest(frame(queries), Search(5, schema, report, with_ids=True)).collect()
     assert len(found) == len(queries)
     for row in found:
         distances = np.linalg.norm(points - queries[row.id], axis=1)

@@ -66,7 +66,8 @@ def test_effects_equal_backfitting_on_the_rows(spark, odd_dir):
 
 def test_fare_quantiles_are_real_prices_of_about_the_right_rank(spark, data_dir):
     condition = "family = 'history' AND price > 0 AND route IS NOT NULL AND ap IS NOT NULL"
-    groups = run_sql(data_dir, f"SELECT country, route, ap, list(price) FROM ({FARE_LEGS}) WHERE {condition} GROUP BY ALL")
+    statement = f"SELECT country, route, ap, list(price) FROM ({FARE_LEGS}) WHERE {condition} GROUP BY ALL"
+    groups = run_sql(data_dir, statement)
     prices_of = {tuple(key): np.array(prices) for *key, prices in map(dict.values, groups.to_pylist())}
     result = fare_studies.approx_fare_quantiles(spark, data_dir).collect()
     assert len(result) == len(prices_of)
