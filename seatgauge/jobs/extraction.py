@@ -8,8 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatgauge.functions.flights import OWN_FLIGHT
 from seatgauge.operators import fares, features, inventory, matching, series
-from seatgauge.operators.skew import key_sample
+from seatgauge.operators.keyed import join_on
+from seatgauge.operators.skew import key_sample, pinned
 from seatgauge.runtime import materialize, new_folder
 from seatgauge.settings import RunSettings
 from seatgauge.sources.exports import set_aside
@@ -37,10 +39,25 @@ def priced_snapshots(inputs: Inputs, run: RunSettings) -> DataFrame:
     return matching.attach_fares(snapshots, training_legs(inputs, run), sample)
 
 
+def own_flights_by_size(inputs: Inputs, run: RunSettings) -> tuple[DataFrame, DataFrame]:
+    """All own flights of the training span: the ordinary ones as series, the overlong ones as priced snapshots."""
+    snapshots, sample, legs = training_snapshots(inputs, run), snapshot_sample(inputs, run), training_legs(inputs, run)
+    overlong = pinned(series.overlong_flights(sample, run))
+    their_snapshots, their_sample = (join_on(rows, overlong, OWN_FLIGHT, "semi") for rows in (snapshots, sample))
+    return series.training_series(snapshots, legs, overlong), matching.attach_fares(their_snapshots, legs, their_sample)
+
+
+def own_flights(inputs: Inputs, run: RunSettings) -> DataFrame:
+    """The series of every own flight of the training span, complete or not."""
+    ordinary, overlong = own_flights_by_size(inputs, run)
+    return ordinary.unionByName(series.overlong_series(overlong))
+
+
 def complete_flights(inputs: Inputs, run: RunSettings) -> DataFrame:
     """The unrepaired series of every own flight that was flown and has a full history."""
-    snapshots, sample = training_snapshots(inputs, run), snapshot_sample(inputs, run)
-    return series.complete_training_series(snapshots, training_legs(inputs, run), sample, run)
+    overlong = series.overlong_flights(snapshot_sample(inputs, run), run)
+    flights = series.training_series(training_snapshots(inputs, run), training_legs(inputs, run), overlong)
+    return series.complete_training_series(flights, run)
 
 
 def trainable_flights(inputs: Inputs, run: RunSettings) -> DataFrame:

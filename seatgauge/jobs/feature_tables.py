@@ -12,7 +12,7 @@ from seatgauge.functions.flights import OWN_FLIGHT
 from seatgauge.jobs import extraction
 from seatgauge.operators import fares, features, inventory, matching, series
 from seatgauge.operators.keyed import join_on, union_all
-from seatgauge.runtime import broadcast_if_small, collect_summary, materialize
+from seatgauge.runtime import MAX_BROADCAST_KEYS, broadcast_if_small, collect_summary, materialize
 from seatgauge.settings import RunSettings
 from seatgauge.sources.inputs import Inputs
 from seatgauge.sources.layout import Layout
@@ -48,30 +48,33 @@ def roll_training_features(inputs: Inputs, table: VersionedTable, run: RunSettin
     progress = {"span": [day.isoformat() for day in run.training_span], "last_loads": _last_loads(inputs)}
     if not table.exists:
         flights = extraction.trainable_flights(inputs, run).withColumn("added_on", F.lit(run.run_date))
-        table.replace(features.training_features(flights, run), **progress)
+        # Flights are arranged before they are expanded, as they are a fraction of the size of their rows.
+        table.replace_arranged(features.training_features(table.layout.arrange(flights), run), **progress)
         return
 
     changed = materialize(_changed_flights(inputs, table.progress["last_loads"], run))
-    marks = broadcast_if_small(changed).withColumn("is_changed", F.lit(True))
-    was_in_span = F.col("departure_date").between(*map(date.fromisoformat, table.progress["span"]))
+    rebuilt = _rebuilt_flights(inputs, changed, [date.fromisoformat(day) for day in table.progress["span"]], run)
+    earlier = table.read_keys(changed).select(*OWN_FLIGHT, "added_on").distinct()
+    dated = join_on(rebuilt, earlier, OWN_FLIGHT, "left")
+    flights = materialize(dated.withColumn("added_on", F.coalesce("added_on", F.lit(run.run_date))))
+    expired = table.read().where(~F.col("departure_date").between(*run.training_span))
+    replaced = union_all(rows.select(*AFFECTED_FLIGHTS) for rows in (changed, flights, expired)).distinct()
+    table.replace_keys(materialize(replaced), features.training_features(flights, run), **progress)
+
+
+def _rebuilt_flights(inputs: Inputs, changed: DataFrame, earlier_span: Sequence[date], run: RunSettings) -> DataFrame:
+    """The trainable series of the flights that have changed, or that did not depart in the earlier span."""
+    marks = broadcast_if_small(changed, MAX_BROADCAST_KEYS).withColumn("is_changed", F.lit(True))
 
-    def with_is_stale(rows: DataFrame) -> DataFrame:
+    def stale(rows: DataFrame) -> DataFrame:
         marked = join_on(rows, marks, AFFECTED_FLIGHTS, "left")
-        return marked.select(*rows.columns, (F.col("is_changed").isNotNull() | ~was_in_span).alias("is_stale"))
+        return marked.where(F.col("is_changed") | ~F.col("departure_date").between(*earlier_span))
 
-    snapshots = with_is_stale(extraction.training_snapshots(inputs, run)).where("is_stale")
     legs = extraction.training_legs(inputs, run).withColumn("designator", F.col("flight_no"))
-    legs = with_is_stale(matching.by_flight_number(legs)).where("is_stale").withColumn("flight_no", F.col("designator"))
-    complete = series.complete_training_series(snapshots, legs, extraction.snapshot_sample(inputs, run), run)
-    rebuilt = series.fully_priced_series(series.repair_prices(complete, run))
-    earlier = table.read(table.partitions_of(changed)).select(*OWN_FLIGHT, "added_on").distinct()
-    dated = join_on(rebuilt, earlier, OWN_FLIGHT, "left")
-    flights = materialize(dated.withColumn("added_on", F.coalesce("added_on", F.lit(run.run_date))))
-
-    expired = table.read().where(~F.col("departure_date").between(*run.training_span))
-    touched = table.partitions_of(union_all(rows.select("departure_date") for rows in (changed, flights, expired)))
-    kept = with_is_stale(inventory.training_window(table.read(touched), run)).where("NOT is_stale")
-    table.replace(kept.drop("is_stale").unionByName(features.training_features(flights, run)), touched, **progress)
+    stale_legs = stale(matching.by_flight_number(legs)).withColumn("flight_no", F.col("designator"))
+    overlong = series.overlong_flights(extraction.snapshot_sample(inputs, run), run)
+    flights = series.training_series(stale(extraction.training_snapshots(inputs, run)), stale_legs, overlong)
+    return series.fully_priced_series(series.repair_prices(series.complete_training_series(flights, run), run))
 
 
 def _last_loads(inputs: Inputs) -> dict[str, int | None]:

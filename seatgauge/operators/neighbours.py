@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from seatgauge.functions.measures import array_sum
 from seatgauge.operators import neighbour_tasks as tasks
 from seatgauge.operators.neighbour_tasks import Search
-from seatgauge.runtime import materialize
+from seatgauge.runtime import broadcast_if_small, materialize
 from seatgauge.sources.schemas import ddl
 
 MAX_CHILDREN = 64
@@ -61,7 +61,8 @@ class NeighbourIndex:
             crowded = points.groupBy("cell").count().where(F.col("count") > cell_size)
             if crowded.isEmpty():
                 break
-            splits.append(materialize(_plan_splits(points.join(crowded, "cell"), cell_size, depth)))
+            crowded_points = points.join(broadcast_if_small(materialize(crowded)), "cell")
+            splits.append(materialize(_plan_splits(crowded_points, cell_size, depth)))
             points = _descend(points, splits[-1])
         return cls(points, tuple(splits))
 
@@ -130,7 +131,9 @@ def _visit(
     level = array_sum("vector") * (1 + 1e-6 * jitter) + 1e-9 * jitter
     bounds = F.percentile_approx(level, [band / LEVEL_BANDS for band in range(1, LEVEL_BANDS)], 10 * LEVEL_BANDS)
     needed = F.ceil(F.count("*") / VISITORS_PER_TEAM)
-    teams = visitors.groupBy("cell").agg(needed.alias("teams"), bounds.alias("bounds"))
+    per_cell = visitors.groupBy("cell").agg(needed.alias("teams"), bounds.alias("bounds"))
+    # Stored, because a retried task must see the same approximate bounds.
+    teams = broadcast_if_small(materialize(per_cell))
     band = F.array_position(F.sort_array(F.array_append("bounds", level)), level) - 1
     own_team = F.floor((band + jitter) / LEVEL_BANDS * F.col("teams"))
     every_team = F.explode(F.sequence(F.lit(0), F.col("teams") - 1))

@@ -39,24 +39,40 @@ def distinct_observations(priced: DataFrame) -> DataFrame:
     return priced.groupBy(*OWN_FLIGHT, *OWN_ENTRY).agg(F.count("*").alias("copies"))
 
 
-def training_series(priced: DataFrame) -> DataFrame:
-    """Every own flight with all its entries, however many. Repeats travel as a count until the last step."""
+def overlong_flights(sample: DataFrame, run: RunSettings) -> DataFrame:
+    """The own flights that have more snapshots than a full history even in a small ``key_sample`` of them.
+
+    They are certain to be unfit for training, and large enough to stall the task that nests them.
+    """
+    return hot_keys(sample, OWN_FLIGHT, more_than=run.history_days + 1)
+
+
+def training_series(snapshots: DataFrame, legs: DataFrame, overlong: DataFrame) -> DataFrame:
+    """Every own flight but the ``overlong_flights``, with an entry for each snapshot and matching fare."""
+    ordinary = join_on(snapshots, overlong, OWN_FLIGHT, "anti")
+    return attach_fares_to_series(nest(ordinary, OWN_FLIGHT, ["ap", "lf"], "data"), legs)
+
+
+def overlong_series(priced: DataFrame) -> DataFrame:
+    """The same series from priced snapshots, however many. Repeats travel as a count until the last step."""
     nested = nest(distinct_observations(priced), OWN_FLIGHT, [*OWN_ENTRY, "copies"], "data")
     repeated = F.transform("data", lambda entry: F.array_repeat(entry.dropFields("copies"), entry.copies.cast("int")))
     return nested.withColumn("data", F.flatten(repeated))
 
 
-def complete_training_series(snapshots: DataFrame, legs: DataFrame, sample: DataFrame, run: RunSettings) -> DataFrame:
-    """The priced series of the own flights that were seen on their departure day and have a full history.
+def has_flown() -> Column:
+    """True for an own series that was seen on its departure day."""
+    return F.array_contains("data.ap", 0)
 
-    Entries count, not distinct days, and one too many rejects a flight. A flight that has too many even in
-    ``sample``, a ``key_sample`` of the snapshots, is therefore rejected before it can pile up in one task.
-    """
-    length = run.history_days + 1
-    candidates = join_on(snapshots, hot_keys(sample, OWN_FLIGHT, more_than=length), OWN_FLIGHT, "anti")
-    flights = nest(candidates, OWN_FLIGHT, ["ap", "lf"], "data")
-    flown = flights.where((F.size("data") <= length) & F.array_contains("data.ap", 0))
-    return attach_fares_to_series(flown, legs).where(F.size("data") == length)
+
+def has_full_history(run: RunSettings) -> Column:
+    """True for an own series of exactly the length that training needs. Entries count, not distinct days."""
+    return F.size("data") == run.history_days + 1
+
+
+def complete_training_series(series: DataFrame, run: RunSettings) -> DataFrame:
+    """The own flights that have flown and have a full history."""
+    return series.where(has_full_history(run) & has_flown())
 
 
 def competitor_series(legs: DataFrame, run: RunSettings) -> DataFrame:

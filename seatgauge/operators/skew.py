@@ -32,6 +32,11 @@ def hot_keys(sample: DataFrame, keys: Sequence[str], more_than: float) -> DataFr
     return F.broadcast(frequent.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS))
 
 
+def pinned(hot: DataFrame) -> DataFrame:
+    """``hot_keys`` worked out now, so that all their uses agree. If there are none, Spark plans no work for them."""
+    return F.broadcast(hot.sparkSession.createDataFrame(hot.toArrow(), hot.schema))
+
+
 def salted_left_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], *conditions: Column, left_sample: DataFrame | None = None
 ) -> DataFrame:
@@ -43,10 +48,8 @@ def salted_left_join(
     """
     sample = key_sample(left) if left_sample is None else left_sample
     salts = F.least(F.ceil(F.col("count") / (SAMPLE_SHARE * ROWS_PER_SALT)), F.lit(MAX_SALTS))
-    # Fetched once, since both sides must agree on the number of salts.
-    hottest = hot_keys(sample, keys, ROWS_PER_SALT * SAMPLE_SHARE).select(*keys, salts.alias("_salts")).toArrow()
-    if hottest.num_rows:
-        hot = F.broadcast(left.sparkSession.createDataFrame(hottest))
+    hot = pinned(hot_keys(sample, keys, ROWS_PER_SALT * SAMPLE_SHARE).select(*keys, salts.alias("_salts")))
+    if not hot.isEmpty():
         left, right = (join_on(side, hot, keys, "left").fillna(1, "_salts") for side in (left, right))
         left = left.withColumn("_salt", F.spark_partition_id() % F.col("_salts")).drop("_salts")
         right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")

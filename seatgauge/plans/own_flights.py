@@ -107,5 +107,5 @@ def booking_curves(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_
 
 
 def _series_records(inputs: Inputs, run: RunSettings) -> DataFrame:
-    flights = series.training_series(extraction.priced_snapshots(inputs, run))
+    flights = extraction.own_flights(inputs, run)
     return features.attach_flight_attributes(flights).select(*OWN_FLIGHT, "departure_hour", "data")

@@ -18,7 +18,7 @@ from seatgauge.sources.inputs import Inputs
 
 def training_series(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
     """Every own flight of the training span as one row, with its observations nested."""
-    return series.training_series(extraction.priced_snapshots(Inputs(spark, data_dir), run))
+    return extraction.own_flights(Inputs(spark, data_dir), run)
 
 
 def sequence_observations(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:

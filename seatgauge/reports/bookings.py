@@ -9,7 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatgauge.operators.inventory import SCHEDULED_FLIGHT, current_snapshots, training_window, with_known_load
+from seatgauge.operators.inventory import (
+    SCHEDULED_FLIGHT,
+    current_snapshots,
+    has_snapshot_key,
+    training_window,
+    with_known_load,
+)
 from seatgauge.operators.keyed import per_key
 from seatgauge.operators.ranking import exact_percentile, ordered_slices, ranked_values, running_total
 from seatgauge.runtime import materialize
@@ -45,9 +51,10 @@ def schedule_changes(snapshots: DataFrame) -> DataFrame:
 
 def cancellation_rates(snapshots: DataFrame, run: RunSettings) -> DataFrame:
     """Per route and month: past flights never seen on their departure day, and the bookings they last held."""
-    past = current_snapshots(snapshots.where(F.col("departure_date") < run.run_date))
-    flights = past.groupBy(*SCHEDULED_FLIGHT).agg(
-        F.bool_and(F.col("ap") != 0).alias("is_cancelled"), F.max_by("booked", "observation_date").alias("booked")
+    past = snapshots.where(has_snapshot_key() & (F.col("departure_date") < run.run_date))
+    latest = F.max(F.struct("observation_date", "loaded_at", "booked"))
+    flights = past.groupBy(F.xxhash64(*SCHEDULED_FLIGHT), *SCHEDULED_FLIGHT).agg(
+        F.bool_and(F.col("ap") != 0).alias("is_cancelled"), latest.booked.alias("booked")
     )
     return flights.groupBy("route", F.trunc("departure_date", "month").alias("departure_month")).agg(
         F.count("*").alias("flights"),

@@ -9,7 +9,7 @@ from seatgauge.functions.flights import OWN_FLIGHT, designator_suffix, flight_jo
 from seatgauge.functions.measures import is_finite
 from seatgauge.operators import series
 from seatgauge.operators.features import numeric_names
-from seatgauge.operators.keyed import join_on, large_left_join, nest
+from seatgauge.operators.keyed import large_left_join, nest, per_key
 from seatgauge.operators.matching import CALENDAR_DAYS, FARE_MATCH, fare_calendars, with_calendar_day
 from seatgauge.settings import RunSettings
 
@@ -18,22 +18,27 @@ PROFILE_QUANTILES = (0.01, 0.25, 0.5, 0.75, 0.99)
 PROFILE_SKETCH_SIZE = 4096
 
 
-def flight_outcomes(priced: DataFrame, complete: DataFrame, run: RunSettings) -> DataFrame:
+def flight_outcomes(ordinary: DataFrame, overlong: DataFrame, run: RunSettings) -> DataFrame:
     """For each own flight, its ``entries``, ``missing_prices``, and the first check it fails or 'usable'.
 
-    ``priced`` holds all priced snapshots, and ``complete`` the series of the flights that have a full history.
+    ``ordinary`` holds series, and ``overlong`` the priced snapshots of the flights that are too long to nest.
     """
-    counts = priced.groupBy(*OWN_FLIGHT).agg(
+    entries = F.size("data").cast("long")
+    counts = {"entries": entries, "missing_prices": entries - F.size(F.array_compact("data.price"))}
+    outcome = (
+        F.when(~series.has_flown(), "cancelled")
+        .when(~series.has_full_history(run), "wrong_length")
+        .when(~series.is_fully_priced(), "unpriced")
+        .when(~series.has_whole_curve(run), "short_curve")
+        .otherwise("usable")
+    )
+    checked = series.repair_prices(ordinary.withColumns(counts), run).withColumn("outcome", outcome)
+    rejected = overlong.groupBy(*OWN_FLIGHT).agg(
         F.count("*").alias("entries"),
         F.count_if(F.col("price").isNull()).alias("missing_prices"),
-        F.bool_or(F.col("ap") == 0).alias("has_flown"),
+        F.when(F.bool_or(F.col("ap") == 0), "wrong_length").otherwise("cancelled").alias("outcome"),
     )
-    repaired = series.repair_prices(complete, run)
-    if_complete = F.when(~series.is_fully_priced(), "unpriced").when(~series.has_whole_curve(run), "short_curve")
-    verdicts = repaired.select(*OWN_FLIGHT, if_complete.otherwise("usable").alias("verdict"))
-    outcome = F.when(~F.col("has_flown"), "cancelled").otherwise(F.coalesce("verdict", F.lit("wrong_length")))
-    flights = join_on(counts, verdicts, OWN_FLIGHT, "left")
-    return flights.select(*OWN_FLIGHT, "entries", "missing_prices", outcome.alias("outcome"))
+    return checked.select(*rejected.columns).union(rejected)
 
 
 def fare_match_audit(snapshots: DataFrame, legs: DataFrame) -> DataFrame:
@@ -71,7 +76,7 @@ def price_gaps(priced: DataFrame) -> DataFrame:
 
     Repeated entries are counted before the window, so a much-repeated row does not pile up in one task.
     """
-    in_order = Window.partitionBy(*reversed(OWN_FLIGHT)).orderBy(*series.OWN_ENTRY)
+    in_order = per_key(OWN_FLIGHT).orderBy(*series.OWN_ENTRY)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     entries = series.distinct_observations(priced).withColumns(
         {

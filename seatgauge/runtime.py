@@ -34,6 +34,8 @@ SESSION_DEFAULTS = {
 
 MAX_CONCURRENT_ACTIONS = 8
 MAX_SUMMARY_ROWS = 100_000
+# So many rows of a few short columns take some tens of megabytes.
+MAX_BROADCAST_KEYS = 500_000
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -84,9 +86,9 @@ def summary_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, limit: int = MAX_SUMMARY_ROWS) -> DataFrame:
     """Mark narrow, already stored rows for broadcast if there are few; otherwise leave them to a shuffle."""
-    return F.broadcast(rows) if rows.count() <= MAX_SUMMARY_ROWS else rows
+    return F.broadcast(rows) if rows.count() <= limit else rows
 
 
 def ship_with_tasks(module_name: str) -> None:

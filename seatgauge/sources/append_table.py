@@ -33,10 +33,14 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """All rows loaded so far."""
-        if not self._has_rows():
+        if not self.has_rows():
             return self.spark.createDataFrame([], ddl(self.columns)).limit(0)
         return self._reader().schema(ddl(self.columns)).parquet(self.folder.path)
 
+    def has_rows(self) -> bool:
+        """Whether anything has been loaded."""
+        return any(not name.startswith(("_", ".")) for name in self.folder.names())
+
     def has_load(self, load_id: str) -> bool:
         """Whether the load with this id is in the table."""
         return (self.folder / f"{LOAD_PREFIX}{load_id}").exists()
@@ -51,14 +55,14 @@ class AppendTable:
         Nothing is written for an empty batch, or for a ``load_id`` that is already in the table.
         """
         self._require_same_columns(batch, "the batch")
-        if self._has_rows():
+        if self.has_rows():
             self._require_same_columns(self._reader().parquet(self.folder.path), self.folder.path)
         load_id = load_id or uuid.uuid4().hex
         if self.has_load(load_id) or batch.isEmpty():
             return 0
         draft = self.folder / f"_draft-{uuid.uuid4().hex}"
         if self.layout:
-            self.layout.write(batch.select(*self.columns), draft.path)
+            self.layout.write(self.layout.arrange(batch.select(*self.columns)), draft.path)
         else:
             batch.select(*self.columns).write.parquet(draft.path)
         if note is not None:
@@ -70,9 +74,6 @@ class AppendTable:
     def _reader(self) -> DataFrameReader:
         return self.spark.read.option("recursiveFileLookup", "true")
 
-    def _has_rows(self) -> bool:
-        return any(not name.startswith(("_", ".")) for name in self.folder.names())
-
     def _require_same_columns(self, rows: DataFrame, what: str) -> None:
         if sorted(rows.dtypes) != sorted(self.columns.items()):
             raise SchemaMismatch(f"{what} has the columns {ddl(dict(rows.dtypes))}; expected {ddl(self.columns)}")

@@ -53,6 +53,10 @@ class Layout:
         """Each row's partition label."""
         return F.expr(self.label_sql)
 
-    def write(self, rows: DataFrame, path: str) -> None:
-        """Write rows into a new folder. Rebalancing splits large partitions and keeps small ones in one file."""
-        rows.withColumn(self.name, self.label).hint("rebalance", self.name).write.partitionBy(self.name).parquet(path)
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """The rows shuffled for writing: a large partition over many tasks, and a small one in a single task."""
+        return rows.withColumn(self.name, self.label).hint("rebalance", self.name).drop(self.name)
+
+    def write(self, arranged: DataFrame, path: str) -> None:
+        """Write rows into a new folder. Each task makes one file for each partition that it has rows of."""
+        arranged.withColumn(self.name, self.label).write.partitionBy(self.name).parquet(path)

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seatgauge.operators.keyed import join_on
-from seatgauge.runtime import collect_summary
+from seatgauge.runtime import MAX_BROADCAST_KEYS, collect_summary, materialize
 from seatgauge.sources.files import Location
 from seatgauge.sources.layout import Layout
 from seatgauge.sources.schemas import SchemaMismatch, ddl
@@ -63,12 +64,16 @@ class VersionedTable:
         schema = StructType.fromDDL(ddl(self._manifest["columns"]))
         return self.spark.read.schema(schema).parquet(*[(self.folder / stored[label]).path for label in wanted])
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The labels of the partitions that these rows belong to."""
-        return [row[0] for row in collect_summary(rows.select(self.layout.label).distinct())]
+    def partitions_of(self, rows: DataFrame) -> dict[str, int]:
+        """The labels of the partitions that these rows belong to, each with the number of those rows."""
+        return dict(collect_summary(rows.groupBy(self.layout.label).count()))
 
     def replace(self, rows: DataFrame, partitions: Iterable[str] = (), **progress: Any) -> None:
         """Make ``rows`` the whole content of the partitions they belong to, and of ``partitions``."""
+        self.replace_arranged(self.layout.arrange(rows), partitions, **progress)
+
+    def replace_arranged(self, rows: DataFrame, partitions: Iterable[str] = (), **progress: Any) -> None:
+        """``replace`` without a shuffle, for rows that the layout arranged or that come from this table."""
         columns = dict(self._manifest["columns"] or rows.dtypes)
         if sorted(rows.dtypes) != sorted(columns.items()):
             raise SchemaMismatch(f"the rows have the columns {ddl(dict(rows.dtypes))}; expected {ddl(columns)}")
@@ -89,16 +94,26 @@ class VersionedTable:
         (self.folder / "versions" / f"{version:010d}.json").write_json(manifest)
         self._manifest = manifest
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **progress: Any) -> None:
-        """Upsert: store what ``combine`` makes of the changes together with the rows of their partitions.
+    def merge(
+        self, changes: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame], **progress: Any
+    ) -> None:
+        """Upsert: store what ``combine`` makes of the changes together with the stored rows of the same ``key``.
 
-        The layout must keep rows that combine with each other in the same partition.
+        The layout must keep each key in one partition. While the changes are few enough to broadcast their
+        keys' hashes, all other stored rows are copied without being shuffled.
         """
         if not self.exists:
             self.replace(combine(changes), **progress)
             return
+        changes = materialize(combine(changes))
         touched = self.partitions_of(changes)
-        self.replace(combine(self.read(touched).unionByName(changes)), touched, **progress)
+        contested, kept = self.read(touched), self.read([])
+        if sum(touched.values()) <= MAX_BROADCAST_KEYS:
+            hashes = F.broadcast(changes.select(F.xxhash64(*key).alias("_changed")))
+            is_changed = F.xxhash64(*key) == F.col("_changed")
+            contested, kept = contested.join(hashes, is_changed, "semi"), contested.join(hashes, is_changed, "anti")
+        combined = self.layout.arrange(combine(contested.unionByName(changes)))
+        self.replace_arranged(kept.unionByName(combined), touched, **progress)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, **progress: Any) -> None:
         """Delete the stored rows that match a row of ``keys``, and insert ``rows``, which all match one."""
@@ -106,9 +121,14 @@ class VersionedTable:
             self.replace(rows, **progress)
             return
         touched = self.partitions_of(keys)
-        kept = join_on(self.read(touched), keys, keys.columns, "anti")
-        self.replace(kept.unionByName(rows), touched, **progress)
+        if sum(touched.values()) <= MAX_BROADCAST_KEYS:
+            kept = join_on(self.read(touched), F.broadcast(keys), keys.columns, "anti")
+        else:
+            kept = self.layout.arrange(join_on(self.read(touched), keys, keys.columns, "anti"))
+        self.replace_arranged(kept.unionByName(self.layout.arrange(rows)), touched, **progress)
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The stored rows that match a row of ``keys``. Only the partitions of those keys are read."""
-        return join_on(self.read(self.partitions_of(keys)), keys, keys.columns, "semi")
+        touched = self.partitions_of(keys)
+        wanted = F.broadcast(keys) if sum(touched.values()) <= MAX_BROADCAST_KEYS else keys
+        return join_on(self.read(touched), wanted, keys.columns, "semi")

@@ -12,7 +12,7 @@ from seatgauge.models.store import ModelStore
 from seatgauge.operators import fares, features, series
 from seatgauge.operators.estimates import with_published_estimate
 from seatgauge.reports import competitors
-from seatgauge.runtime import broadcast_if_small, concurrently, materialize
+from seatgauge.runtime import concurrently, materialize
 from seatgauge.settings import RunSettings
 from seatgauge.sources.inputs import Inputs
 from seatgauge.sources.layout import Layout
@@ -29,15 +29,13 @@ class _DailyFares:
         columns = dict(fares.daily_competitor_fare(self.arrivals).dtypes)
         self.table = VersionedTable(inputs.spark, f"{folder}/fares", Layout.by_date("departure_date", grain), columns)
 
-    def take_in(self, legs: DataFrame, batch_id: int) -> DataFrame:
-        """Merge a batch of legs, and return the flight-days that it holds."""
+    def take_in(self, legs: DataFrame, batch_id: int) -> None:
+        """Merge a batch of legs, while the malformed ones are set aside."""
         steps = [
-            partial(materialize, fares.daily_competitor_fare(legs)),
+            partial(merge_batch, self.table, legs, batch_id, fares.COMPETITOR_FARE_DAY, fares.daily_competitor_fare),
             partial(quarantine_batch, self.folder, fares.malformed_legs(legs), batch_id),
         ]
-        days = concurrently(legs.sparkSession, steps)[0]
-        merge_batch(self.table, days, batch_id, fares.daily_competitor_fare)
-        return days
+        concurrently(legs.sparkSession, steps)
 
 
 def daily_fares(inputs: Inputs, folder: str, grain: str = "week") -> LiveTable:
@@ -79,11 +77,11 @@ def _derived_from_daily_fares(
     derived = VersionedTable(inputs.spark, f"{folder}/result", daily.table.layout)
 
     def apply_batch(legs: DataFrame, batch_id: int) -> None:
-        days = daily.take_in(legs, batch_id)
+        daily.take_in(legs, batch_id)
         if not derived.exists:
             derived.replace(derive(daily.table.read()), batch_id=batch_id)
         elif not is_applied(derived, batch_id):
-            flights = broadcast_if_small(materialize(days.select(*COMPETITOR_FLIGHT).distinct()))
+            flights = materialize(legs.select(*COMPETITOR_FLIGHT).distinct())
             derived.replace_keys(flights, derive(daily.table.read_keys(flights)), batch_id=batch_id)
 
     def read() -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seatgauge.operators.keyed import join_on
 from seatgauge.reports import feed_quality
-from seatgauge.runtime import collect_summary, materialize
+from seatgauge.runtime import MAX_BROADCAST_KEYS, collect_summary, materialize
 from seatgauge.sources.append_table import AppendTable
 from seatgauge.sources.inputs import Inputs
 from seatgauge.sources.layout import Layout
@@ -27,11 +27,8 @@ def quote_versions(inputs: Inputs, folder: str) -> LiveTable:
 
     def apply_batch(quotes: DataFrame, batch_id: int) -> None:
         versions = materialize(quotes.groupBy(*QUOTE_CONTENT).agg(F.min("loaded_at").alias("loaded_at")))
-        # A repeat has its original's observation date, so files that hold other dates are skipped.
-        days = [row.observation_date for row in collect_summary(versions.select("observation_date").distinct())]
-        day = F.col("observation_date")
-        stored = table.read().where(day.isin([known for known in days if known]) | (day.isNull() & (None in days)))
-        table.append(materialize(join_on(versions, stored, QUOTE_CONTENT, "anti")), f"batch-{batch_id}")
+        new = materialize(_not_yet_stored(versions, table)) if table.has_rows() else versions
+        table.append(new, f"batch-{batch_id}")
 
     return LiveTable(folder, {"fare_feed": Feed(inputs.stream("fare_feed"), apply_batch)}, table.read)
 
@@ -56,6 +53,16 @@ def delivery_sessions(inputs: Inputs, folder: str) -> LiveTable:
     return _summary_of(arrivals, folder, layout, feed_quality.delivery_fragments, feed_quality.unite_deliveries)
 
 
+def _not_yet_stored(versions: DataFrame, table: AppendTable) -> DataFrame:
+    """A repeat has its original's id and observation date, so only those files and rows are compared in full."""
+    days = dict(collect_summary(versions.groupBy("observation_date").count()))
+    day = F.col("observation_date")
+    stored = table.read().where(day.isin([known for known in days if known]) | (day.isNull() & (None in days)))
+    if sum(days.values()) <= MAX_BROADCAST_KEYS:
+        stored = stored.join(F.broadcast(versions.select("quote_id")), "quote_id", "semi")
+    return join_on(versions, stored, QUOTE_CONTENT, "anti")
+
+
 def _summary_of(
     arrivals: DataFrame,
     folder: str,
@@ -66,6 +73,6 @@ def _summary_of(
     table = VersionedTable(arrivals.sparkSession, f"{folder}/summary", layout, dict(summarise(arrivals).dtypes))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(table, materialize(summarise(batch)), batch_id, combine)
+        merge_batch(table, summarise(batch), batch_id, ["country", "source"], combine)
 
     return LiveTable(folder, {"fare_feed": Feed(arrivals, apply_batch)}, table.read)

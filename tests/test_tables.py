@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from seatgauge import Inputs
 from seatgauge.runtime import collect_summary, shared_folder, summary_frame
-from seatgauge.sources import exports
+from seatgauge.sources import exports, versioned_table
 from seatgauge.sources.append_table import AppendTable
 from seatgauge.sources.layout import Layout
 from seatgauge.sources.schemas import SchemaMismatch
@@ -99,16 +99,20 @@ def test_a_failed_load_leaves_no_rows_and_can_be_repeated(spark, tmp_path, rows,
     assert table.append(rows((JANUARY, 2)), "second") == 1
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path, rows):
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path, rows, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(versioned_table, "MAX_BROADCAST_KEYS", broadcast_limit)
     table = VersionedTable(spark, str(tmp_path), BY_MONTH)
-    table.merge(rows((JANUARY, 1), (FEBRUARY, 2), (None, 3)), highest_per_day)
+    table.merge(rows((JANUARY, 1), (FEBRUARY, 2), (None, 3), (date(2024, 2, 6), 4)), ["day"], highest_per_day)
     before = set(table.read().inputFiles())
-    table.merge(rows((FEBRUARY, 5)), highest_per_day)
-    assert values(VersionedTable(spark, str(tmp_path), BY_MONTH)) == [1, 3, 5]
+    table.merge(rows((FEBRUARY, 5)), ["day"], highest_per_day)
+    assert values(VersionedTable(spark, str(tmp_path), BY_MONTH)) == [1, 3, 4, 5]
     assert [Path(file).parent.name for file in before - set(table.read().inputFiles())] == ["by_day_month=2024-02-01"]
 
 
-def test_deleting_a_partitions_last_row_removes_the_partition(spark, tmp_path, rows):
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_deleting_a_partitions_last_row_removes_the_partition(spark, tmp_path, rows, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(versioned_table, "MAX_BROADCAST_KEYS", broadcast_limit)
     table = VersionedTable(spark, str(tmp_path), BY_MONTH)
     table.replace(rows((JANUARY, 1), (None, 2)))
     table.replace_keys(rows((None, 2)), rows())
@@ -119,7 +123,7 @@ def test_a_failed_merge_leaves_the_earlier_table(spark, tmp_path, rows, failing_
     table = VersionedTable(spark, str(tmp_path), BY_MONTH)
     table.replace(rows((JANUARY, 1)), step=1)
     with pytest.raises(Exception, match="made-up failure"):
-        table.merge(failing_rows, highest_per_day, step=2)
+        table.merge(failing_rows, ["day"], highest_per_day, step=2)
     reopened = VersionedTable(spark, str(tmp_path), BY_MONTH)
     assert values(reopened) == [1] and reopened.progress == {"step": 1}
 
