@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,6 +63,16 @@ def typed_snapshots(inventory: DataFrame) -> DataFrame:
     )
 
 
+def snapshots_departing(inventory: DataFrame, first: date, last: date) -> DataFrame:
+    """The ``typed_snapshots`` of the flights that depart from one date to another.
+
+    A filter on a parsed date cannot reach the scan, and unpadded text does not sort by date. Its year does,
+    though, which lets the scan skip all other years.
+    """
+    in_years = F.col("dept_date").between(f"{first.year:04d}", f"{last.year:04d}-99")
+    return typed_snapshots(inventory.where(in_years)).where(F.col("departure_date").between(first, last))
+
+
 def country_airports(airports: DataFrame) -> DataFrame:
     """Every distinct ``country`` and ``airport``. A border airport may belong to two countries."""
     pairs = airports.select(F.col("country_code").alias("country"), F.col("airport_code").alias("airport"))
@@ -84,15 +96,15 @@ def history_horizon(rows: DataFrame, run: RunSettings) -> DataFrame:
     return rows.where(F.col("ap") <= run.history_days)
 
 
-def domestic_snapshots(snapshots: DataFrame, airports: DataFrame, run: RunSettings) -> DataFrame:
-    """The typed snapshots of domestic flights that departed within the training span."""
-    domestic = domestic_flights(training_window(snapshots, run), airports)
+def domestic_snapshots(inventory: DataFrame, airports: DataFrame, run: RunSettings) -> DataFrame:
+    """From raw rows to the typed snapshots of domestic flights that departed within the training span."""
+    domestic = domestic_flights(snapshots_departing(inventory, *run.training_span), airports)
     return domestic.select(*OWN_FLIGHT, "departure_hour", "observation_date", "ap", "lf")
 
 
 def training_snapshots(inventory: DataFrame, airports: DataFrame, run: RunSettings) -> DataFrame:
-    """From raw rows to the domestic snapshots that make up the histories of the training span's flights."""
-    return history_horizon(domestic_snapshots(typed_snapshots(inventory), airports, run), run)
+    """The ``domestic_snapshots`` that make up the histories of the training span's flights."""
+    return history_horizon(domestic_snapshots(inventory, airports, run), run)
 
 
 def has_snapshot_key() -> Column:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from seatgauge.jobs import extraction
 from seatgauge.models import clusters, effects
 from seatgauge.operators.features import nonzero_labels
-from seatgauge.operators.inventory import typed_snapshots
+from seatgauge.operators.inventory import snapshots_departing, typed_snapshots
 from seatgauge.plans.defaults import TRIAL_RUN
 from seatgauge.reports import bookings
 from seatgauge.runtime import new_folder
@@ -33,12 +35,14 @@ def flown_load_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_booking_profile(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
     """Each route's typical booking curve: the mean and spread of load factor on every day before departure."""
-    return bookings.route_booking_profile(_snapshots(spark, data_dir), run)
+    snapshots = snapshots_departing(Inputs(spark, data_dir).inventory, *run.training_span)
+    return bookings.route_booking_profile(snapshots, run)
 
 
 def booking_pace(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
     """How each upcoming own flight's bookings rank against last year's on the route, and where they should end."""
-    return bookings.booking_pace(_snapshots(spark, data_dir), run)
+    first, last = run.training_span[0], run.run_date + timedelta(days=run.horizon)
+    return bookings.booking_pace(snapshots_departing(Inputs(spark, data_dir).inventory, first, last), run)
 
 
 def booking_curve_clusters(

@@ -65,6 +65,11 @@ def estimate_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.estimate_revisions(current_estimates(Inputs(spark, data_dir).estimate_log))
 
 
+def estimate_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each carrier's estimates still move between each day before departure and the departure day."""
+    return markets.estimate_convergence(current_estimates(Inputs(spark, data_dir).estimate_log))
+
+
 def market_load_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Competitors' published estimates beside the home airline's real bookings on the same route and days."""
     inputs = Inputs(spark, data_dir)

@@ -152,6 +152,17 @@ FROM runs
 GROUP BY ALL
 """
 
+ESTIMATE_CONVERGENCE = f"""
+WITH estimates AS (SELECT *, departure_date - observation_date AS ap FROM ({UPSERT_ESTIMATES}))
+SELECT early.carrier, early.ap, count(*) AS flights,
+       avg(final.predicted_load_factor - early.predicted_load_factor) AS mean_change,
+       avg(abs(final.predicted_load_factor - early.predicted_load_factor)) AS mean_absolute_change
+FROM estimates early
+JOIN estimates final ON {same("early", "final", _PUBLISHED_FLIGHT)}
+WHERE early.ap > 0 AND final.ap = 0
+GROUP BY ALL
+"""
+
 MARKET_LOAD_COMPARISON = f"""
 WITH rivals AS (
     SELECT origin, destination, departure_date, observation_date,

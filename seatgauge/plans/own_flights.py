@@ -41,7 +41,7 @@ def inventory_quarantine(spark: SparkSession, data_dir: str, output: str | None
 def domestic_inventory(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
     """The seat snapshots of each country's domestic flights that departed in the training span."""
     inputs = Inputs(spark, data_dir)
-    return inventory.domestic_snapshots(inventory.typed_snapshots(inputs.inventory), inputs.airports, run)
+    return inventory.domestic_snapshots(inputs.inventory, inputs.airports, run)
 
 
 def daily_own_fares(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatgauge.functions.flights import OWN_FLIGHT
-from seatgauge.functions.schedule import minute_of_day, padded_time
+from seatgauge.functions.schedule import advance_purchase, minute_of_day, padded_time
 from seatgauge.operators.estimates import PUBLISHED_FLIGHT
 from seatgauge.operators.fares import timed_legs
 from seatgauge.operators.inventory import current_snapshots, with_known_load
+from seatgauge.operators.keyed import per_key
 from seatgauge.runtime import broadcast_if_small, materialize
 
 MARKET_DAY = ("country", "route", "departure_date", "observation_date")
@@ -126,6 +127,26 @@ def estimate_revisions(estimates: DataFrame) -> DataFrame:
     )
 
 
+def estimate_convergence(estimates: DataFrame) -> DataFrame:
+    """From current estimates: per carrier and day before departure, how much a number still moved afterwards.
+
+    Only flights that were also estimated on their departure day count, and that last number is the yardstick.
+    """
+    estimate = F.col("predicted_load_factor")
+    final = F.max(F.when(F.col("ap") == 0, estimate)).over(per_key(PUBLISHED_FLIGHT))
+    return (
+        estimates.withColumn("ap", advance_purchase("departure_date", "observation_date"))
+        .withColumn("change", final - estimate)
+        .where((F.col("ap") > 0) & F.col("change").isNotNull())
+        .groupBy("carrier", "ap")
+        .agg(
+            F.count("*").alias("flights"),
+            F.avg("change").alias("mean_change"),
+            F.avg(F.abs("change")).alias("mean_absolute_change"),
+        )
+    )
+
+
 def market_load_comparison(estimates: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Competitors' mean current estimate beside the home airline's seat-weighted load, from typed snapshots.
 

@@ -31,7 +31,7 @@ def scans(plan, table):
 def test_training_scans_the_fares_once_and_pushes_its_filters_down(spark, tiny_dir, plan_of):
     plan = plan_of(extraction.training_features(Inputs(spark, tiny_dir).for_countries("CL"), TRIAL_RUN))
     (fares,), (inventory, key_sample) = scans(plan, "fare_history"), scans(plan, "inventory")
-    assert "tot_bkd" not in key_sample
+    assert "GreaterThanOrEqual(dept_date,2023)" in inventory and "tot_bkd" not in key_sample
     for pushed in ("EqualTo(country,CL)", "IsNull(outbound_travel_stop_over)", "GreaterThanOrEqual(observation_date"):
         assert pushed in fares
     assert "quote_id" not in fares and "departure_time" not in fares and "loaded_at" not in fares + inventory
