@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 
 from seatgauge.functions.flights import OWN_FLIGHT
 from seatgauge.operators import fares, features, inventory, matching, series
-from seatgauge.operators.keyed import join_on
-from seatgauge.operators.skew import key_sample, pinned
+from seatgauge.operators.skew import hot_keys, key_sample, split_hot
 from seatgauge.runtime import materialize, new_folder
 from seatgauge.settings import RunSettings
 from seatgauge.sources.exports import set_aside
 from seatgauge.sources.inputs import Inputs
 
+log = logging.getLogger(__name__)
+
 
 def training_snapshots(inputs: Inputs, run: RunSettings) -> DataFrame:
     """The domestic seat snapshots of the training span that are recent enough for a flight's history."""
@@ -28,23 +30,29 @@ def training_legs(inputs: Inputs, run: RunSettings) -> DataFrame:
     return fares.training_legs(inputs.fare_history, inputs.own_sources, run)
 
 
-def snapshot_sample(inputs: Inputs, run: RunSettings) -> DataFrame:
-    """The sample by which joins recognise hot flights. It is drawn before parsing, which is the costly part."""
-    return inventory.training_snapshots(key_sample(inputs.inventory), inputs.airports, run)
+def hot_flights(inputs: Inputs, run: RunSettings) -> DataFrame:
+    """The ``hot_keys`` among the training snapshots' flights. The sample is drawn before the costly parsing."""
+    sample = inventory.snapshots_departing(key_sample(inputs.inventory), *run.training_span)
+    flight = ["origin", "destination", "departure_time", *inventory.SCHEDULED_FLIGHT]
+    hot = hot_keys(inventory.history_horizon(sample, run), flight)
+    return inventory.domestic_flights(hot, inputs.airports).select(*OWN_FLIGHT, "sampled")
+
+
+def overlong_flights(inputs: Inputs, run: RunSettings) -> DataFrame:
+    """The hot flights that are certain to be unfit for training: their sampled snapshots alone are too many."""
+    return hot_flights(inputs, run).where(F.col("sampled") > run.history_days + 1)
 
 
 def priced_snapshots(inputs: Inputs, run: RunSettings) -> DataFrame:
     """The training snapshots, each with the same day's own fare."""
-    snapshots, sample = training_snapshots(inputs, run), snapshot_sample(inputs, run)
-    return matching.attach_fares(snapshots, training_legs(inputs, run), sample)
+    return matching.attach_fares(training_snapshots(inputs, run), training_legs(inputs, run), hot_flights(inputs, run))
 
 
 def own_flights_by_size(inputs: Inputs, run: RunSettings) -> tuple[DataFrame, DataFrame]:
     """All own flights of the training span: the ordinary ones as series, the overlong ones as priced snapshots."""
-    snapshots, sample, legs = training_snapshots(inputs, run), snapshot_sample(inputs, run), training_legs(inputs, run)
-    overlong = pinned(series.overlong_flights(sample, run))
-    their_snapshots, their_sample = (join_on(rows, overlong, OWN_FLIGHT, "semi") for rows in (snapshots, sample))
-    return series.training_series(snapshots, legs, overlong), matching.attach_fares(their_snapshots, legs, their_sample)
+    hot, legs = overlong_flights(inputs, run), training_legs(inputs, run)
+    ordinary, overlong = split_hot(training_snapshots(inputs, run), hot)
+    return series.training_series(ordinary, legs), matching.attach_fares(overlong, legs, hot)
 
 
 def own_flights(inputs: Inputs, run: RunSettings) -> DataFrame:
@@ -55,9 +63,8 @@ def own_flights(inputs: Inputs, run: RunSettings) -> DataFrame:
 
 def complete_flights(inputs: Inputs, run: RunSettings) -> DataFrame:
     """The unrepaired series of every own flight that was flown and has a full history."""
-    overlong = series.overlong_flights(snapshot_sample(inputs, run), run)
-    flights = series.training_series(training_snapshots(inputs, run), training_legs(inputs, run), overlong)
-    return series.complete_training_series(flights, run)
+    ordinary, _ = split_hot(training_snapshots(inputs, run), overlong_flights(inputs, run))
+    return series.complete_training_series(series.training_series(ordinary, training_legs(inputs, run)), run)
 
 
 def trainable_flights(inputs: Inputs, run: RunSettings) -> DataFrame:
@@ -70,6 +77,13 @@ def stored_curves(inputs: Inputs, run: RunSettings) -> DataFrame:
     return materialize(series.booking_curves(trainable_flights(inputs, run), run).drop("data"))
 
 
+def count_short_curves(trainable: DataFrame, run: RunSettings) -> int:
+    """Log and return how many stored trainable series lack a load factor, and so have no booking curve."""
+    count = trainable.where(~series.has_whole_curve(run)).count()
+    log.info("left out %d flights for a short booking curve", count)
+    return count
+
+
 def training_features(inputs: Inputs, run: RunSettings) -> DataFrame:
     """The labelled feature rows of all trainable own flights, outliers included."""
     return features.training_features(trainable_flights(inputs, run), run)

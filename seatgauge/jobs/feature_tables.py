@@ -12,6 +12,7 @@ from seatgauge.functions.flights import OWN_FLIGHT
 from seatgauge.jobs import extraction
 from seatgauge.operators import fares, features, inventory, matching, series
 from seatgauge.operators.keyed import join_on, union_all
+from seatgauge.operators.skew import split_hot
 from seatgauge.runtime import MAX_BROADCAST_KEYS, broadcast_if_small, collect_summary, materialize
 from seatgauge.settings import RunSettings
 from seatgauge.sources.inputs import Inputs
@@ -72,8 +73,8 @@ def _rebuilt_flights(inputs: Inputs, changed: DataFrame, earlier_span: Sequence[
 
     legs = extraction.training_legs(inputs, run).withColumn("designator", F.col("flight_no"))
     stale_legs = stale(matching.by_flight_number(legs)).withColumn("flight_no", F.col("designator"))
-    overlong = series.overlong_flights(extraction.snapshot_sample(inputs, run), run)
-    flights = series.training_series(stale(extraction.training_snapshots(inputs, run)), stale_legs, overlong)
+    snapshots, _ = split_hot(extraction.training_snapshots(inputs, run), extraction.overlong_flights(inputs, run))
+    flights = series.training_series(stale(snapshots), stale_legs)
     return series.fully_priced_series(series.repair_prices(series.complete_training_series(flights, run), run))
 
 

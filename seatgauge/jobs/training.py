@@ -34,8 +34,10 @@ def stored_flights(inputs: Inputs, run: RunSettings) -> DataFrame:
 
 
 def prepare_training(inputs: Inputs, run: RunSettings) -> TrainingSet:
-    """What the run's country models are fitted on."""
-    return TrainingSet.prepare(stored_flights(inputs, run), run)
+    """What the run's country models are fitted on. Flights that are left out for a short curve are counted."""
+    flights = stored_flights(inputs, run)
+    steps = [partial(TrainingSet.prepare, flights, run), partial(extraction.count_short_curves, flights, run)]
+    return concurrently(inputs.spark, steps)[0]
 
 
 def prepare_all_countries(inputs: Inputs, run: RunSettings) -> TrainingSet:

@@ -39,20 +39,15 @@ def fare_calendars(own_fares: DataFrame) -> DataFrame:
     return with_calendar_day(own_fares).groupBy(*FARE_MATCH, "first_ap").agg(prices)
 
 
-def attach_fares(snapshots: DataFrame, own_fares: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+def attach_fares(snapshots: DataFrame, own_fares: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Adds the same day's highest ``price`` among own legs or daily fares to each snapshot, or null.
 
-    A snapshot is repeated if two designators, such as a code share's, end in its flight number. ``sample``
-    is a cheaper ``key_sample`` of the snapshots, if there is one.
+    A snapshot is repeated if two designators, such as a code share's, end in its flight number. ``hot`` holds
+    the snapshots' ``hot_keys``, if they are already known.
     """
     quoted = F.get("prices", "calendar_day")
-    matched = salted_left_join(
-        with_calendar_day(snapshots),
-        by_flight_number(fare_calendars(own_fares)),
-        [*FARE_MATCH, "first_ap"],
-        quoted.isNotNull(),
-        left_sample=None if sample is None else with_calendar_day(sample),
-    )
+    days, calendars = with_calendar_day(snapshots), by_flight_number(fare_calendars(own_fares))
+    matched = salted_left_join(days, calendars, [*FARE_MATCH, "first_ap"], quoted.isNotNull(), hot=hot)
     return matched.select(*snapshots.columns, finite_or_null(quoted).alias("price"))
 
 
@@ -77,7 +72,7 @@ def attach_fares_to_series(series: DataFrame, own_fares: DataFrame) -> DataFrame
     return with_costly_columns(large_left_join(series, calendars, FARE_MATCH), data=data).drop("calendars")
 
 
-def attach_last_known_fares(snapshots: DataFrame, legs: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+def attach_last_known_fares(snapshots: DataFrame, legs: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Adds the latest own ``price`` seen by each snapshot's day, with its ``fare_date`` and ``age_days``.
 
     Each day's highest price is valid until the flight's next priced day, so at most one fare matches.
@@ -90,6 +85,6 @@ def attach_last_known_fares(snapshots: DataFrame, legs: DataFrame, sample: DataF
         .withColumn("next_date", F.lead(fare_date).over(per_key(FARE_MATCH).orderBy(fare_date)))
     )
     is_valid = (fare_date <= day) & (F.col("next_date").isNull() | (day < F.col("next_date")))
-    matched = salted_left_join(snapshots, valid_fares, FARE_MATCH, is_valid, left_sample=sample)
+    matched = salted_left_join(snapshots, valid_fares, FARE_MATCH, is_valid, hot=hot)
     age = F.datediff(day, fare_date).cast("long").alias("age_days")
     return matched.select(*snapshots.columns, "price", fare_date, age)

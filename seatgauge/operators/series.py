@@ -15,9 +15,8 @@ from seatgauge.functions.flights import COMPETITOR_FLIGHT, OWN_FLIGHT
 from seatgauge.functions.measures import finite_or_null, highest_price_per_day
 from seatgauge.functions.schedule import advance_purchase
 from seatgauge.operators.fares import timed_legs
-from seatgauge.operators.keyed import join_on, nest, per_key, with_costly_columns
+from seatgauge.operators.keyed import nest, per_key, with_costly_columns
 from seatgauge.operators.matching import attach_fares_to_series
-from seatgauge.operators.skew import hot_keys
 from seatgauge.settings import RunSettings
 
 OWN_ENTRY = ("ap", "price", "lf")
@@ -39,18 +38,9 @@ def distinct_observations(priced: DataFrame) -> DataFrame:
     return priced.groupBy(*OWN_FLIGHT, *OWN_ENTRY).agg(F.count("*").alias("copies"))
 
 
-def overlong_flights(sample: DataFrame, run: RunSettings) -> DataFrame:
-    """The own flights that have more snapshots than a full history even in a small ``key_sample`` of them.
-
-    They are certain to be unfit for training, and large enough to stall the task that nests them.
-    """
-    return hot_keys(sample, OWN_FLIGHT, more_than=run.history_days + 1)
-
-
-def training_series(snapshots: DataFrame, legs: DataFrame, overlong: DataFrame) -> DataFrame:
-    """Every own flight but the ``overlong_flights``, with an entry for each snapshot and matching fare."""
-    ordinary = join_on(snapshots, overlong, OWN_FLIGHT, "anti")
-    return attach_fares_to_series(nest(ordinary, OWN_FLIGHT, ["ap", "lf"], "data"), legs)
+def training_series(snapshots: DataFrame, legs: DataFrame) -> DataFrame:
+    """Every own flight with an entry for each snapshot and matching fare. Split off hot flights beforehand."""
+    return attach_fares_to_series(nest(snapshots, OWN_FLIGHT, ["ap", "lf"], "data"), legs)
 
 
 def overlong_series(priced: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from seatgauge.operators.keyed import join_on, large_left_join
 
 SAMPLE_SHARE = 0.002
-# A key with more rows than this is spread over several tasks.
+# A key with more rows than this is hot, and is spread over several tasks.
 ROWS_PER_SALT = 50_000
 # Only the hottest keys get special treatment, which bounds the broadcast. Any others go the ordinary way.
 MAX_HOT_KEYS = 10_000
@@ -26,32 +26,38 @@ def key_sample(rows: DataFrame) -> DataFrame:
     return rows.sample(SAMPLE_SHARE, seed=0)
 
 
-def hot_keys(sample: DataFrame, keys: Sequence[str], more_than: float) -> DataFrame:
-    """The keys that occur more than so many times in a ``key_sample``, with that ``count``, marked for broadcast."""
-    frequent = sample.groupBy(*keys).count().where(F.col("count") > more_than)
-    return F.broadcast(frequent.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS))
+def hot_keys(sample: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hot keys of a ``key_sample``, each with its number of ``sampled`` rows.
+
+    They are worked out at once, so that all their uses agree and Spark plans no work for them if there are none.
+    """
+    counts = sample.groupBy(*keys).agg(F.count("*").alias("sampled"))
+    hottest = counts.where(F.col("sampled") > ROWS_PER_SALT * SAMPLE_SHARE).orderBy(F.desc("sampled"))
+    return sample.sparkSession.createDataFrame(hottest.limit(MAX_HOT_KEYS).toArrow(), counts.schema)
 
 
-def pinned(hot: DataFrame) -> DataFrame:
-    """``hot_keys`` worked out now, so that all their uses agree. If there are none, Spark plans no work for them."""
-    return F.broadcast(hot.sparkSession.createDataFrame(hot.toArrow(), hot.schema))
+def split_hot(rows: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys and the rows of the given ``hot_keys``, told apart without a shuffle."""
+    keys = hot.drop("sampled").columns
+    return join_on(rows, F.broadcast(hot), keys, "anti"), join_on(rows, F.broadcast(hot), keys, "semi")
 
 
 def salted_left_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], *conditions: Column, left_sample: DataFrame | None = None
+    left: DataFrame, right: DataFrame, keys: Sequence[str], *conditions: Column, hot: DataFrame | None = None
 ) -> DataFrame:
     """A left join of two large tables on ``keys`` and further ``conditions``.
 
     A hot key's left rows are divided by the partition they were read from, which a retried task reproduces,
-    and its right rows are copied to each share. Pass ``left_sample`` if a ``key_sample`` can be drawn earlier
-    and so more cheaply.
+    and its right rows are copied to each share. Pass the left side's ``hot_keys`` if they are already known,
+    by these or by overlapping columns.
     """
-    sample = key_sample(left) if left_sample is None else left_sample
-    salts = F.least(F.ceil(F.col("count") / (SAMPLE_SHARE * ROWS_PER_SALT)), F.lit(MAX_SALTS))
-    hot = pinned(hot_keys(sample, keys, ROWS_PER_SALT * SAMPLE_SHARE).select(*keys, salts.alias("_salts")))
-    if not hot.isEmpty():
-        left, right = (join_on(side, hot, keys, "left").fillna(1, "_salts") for side in (left, right))
-        left = left.withColumn("_salt", F.spark_partition_id() % F.col("_salts")).drop("_salts")
-        right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
-        keys = [*keys, "_salt"]
-    return large_left_join(left, right, keys, *conditions).drop("_salt")
+    hot = hot_keys(key_sample(left), keys) if hot is None else hot
+    if hot.isEmpty():
+        return large_left_join(left, right, keys, *conditions)
+    shared = [name for name in keys if name in hot.columns]
+    needed = F.ceil(F.sum("sampled") / (ROWS_PER_SALT * SAMPLE_SHARE))
+    salts = F.broadcast(hot.groupBy(*shared).agg(F.least(needed, F.lit(MAX_SALTS)).alias("_salts")))
+    left, right = (join_on(side, salts, shared, "left").fillna(1, "_salts") for side in (left, right))
+    left = left.withColumn("_salt", F.spark_partition_id() % F.col("_salts")).drop("_salts")
+    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
+    return large_left_join(left, right, [*keys, "_salt"], *conditions).drop("_salt")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +16,6 @@ from seatgauge.settings import RunSettings
 from seatgauge.sources import exports
 from seatgauge.sources.inputs import Inputs
 
-log = logging.getLogger(__name__)
-
 
 def typed_inventory(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load raw seat snapshots into a typed table by departure month, setting malformed rows aside."""
@@ -60,7 +57,7 @@ def last_known_fares(spark: SparkSession, data_dir: str, run: RunSettings = TRIA
     inputs = Inputs(spark, data_dir)
     legs = inventory.training_window(fares.own_legs(inputs.fare_history, inputs.own_sources), run)
     snapshots = extraction.training_snapshots(inputs, run).drop("departure_hour")
-    return matching.attach_last_known_fares(snapshots, legs, extraction.snapshot_sample(inputs, run))
+    return matching.attach_last_known_fares(snapshots, legs, extraction.hot_flights(inputs, run))
 
 
 def extract_training_series(
@@ -102,7 +99,7 @@ def training_features(spark: SparkSession, data_dir: str, run: RunSettings = TRI
 def booking_curves(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
     """Each usable own flight's load factors over the horizon, nearest departure first."""
     flights = materialize(extraction.trainable_flights(Inputs(spark, data_dir), run))
-    log.info("left out %d flights for a short booking curve", flights.where(~series.has_whole_curve(run)).count())
+    extraction.count_short_curves(flights, run)
     return series.booking_curves(flights, run).select(*OWN_FLIGHT, "curve")
 
 

@@ -71,11 +71,36 @@ def fare_match_audit(snapshots: DataFrame, legs: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("snapshots") / of_route)
 
 
-def price_gaps(priced: DataFrame) -> DataFrame:
+def price_gaps(ordinary: DataFrame, overlong: DataFrame) -> DataFrame:
     """Every run of consecutive unpriced entries of an own flight, with the prices on either side of it.
 
-    Repeated entries are counted before the window, so a much-repeated row does not pile up in one task.
+    The two arguments are those of ``flight_outcomes``.
     """
+    is_first, is_last = F.col("later_price").isNull(), F.col("earlier_price").isNull()
+    kind = F.when(is_first & is_last, "whole").when(is_first, "leading").when(is_last, "trailing").otherwise("inner")
+    return _gaps_in_series(ordinary).unionByName(_gaps_in_snapshots(overlong)).withColumn("kind", kind)
+
+
+def _gaps_in_series(flights: DataFrame) -> DataFrame:
+    place, length = F.col("place"), F.col("length")
+    later_price = F.get("data", place - 1).price
+    entries = flights.select("*", F.posexplode("data").alias("place", "entry"))
+    starts = entries.where(F.col("entry.price").isNull() & (later_price.isNotNull() | (place == 0)))
+    is_priced = F.transform(F.slice("data.price", place + 1, F.size("data")), lambda price: price.isNotNull())
+    measured = starts.withColumn("length", F.array_position(F.array_append(is_priced, True), True).cast("int") - 1)
+    return measured.select(
+        *OWN_FLIGHT,
+        (place + 1).cast("long").alias("first_pos"),
+        length.cast("long").alias("gap_length"),
+        F.col("entry.ap").alias("first_ap"),
+        F.get("data", place + length - 1).ap.alias("last_ap"),
+        later_price.alias("later_price"),
+        F.get("data", place + length).price.alias("earlier_price"),
+    )
+
+
+def _gaps_in_snapshots(priced: DataFrame) -> DataFrame:
+    """Repeated entries are counted before the window, so a much-repeated row does not pile up in one task."""
     in_order = per_key(OWN_FLIGHT).orderBy(*series.OWN_ENTRY)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     entries = series.distinct_observations(priced).withColumns(
@@ -94,8 +119,6 @@ def price_gaps(priced: DataFrame) -> DataFrame:
         .withColumn("start", F.last(opening, ignorenulls=True).over(so_far))
         .where(F.col("earlier_price").isNotNull() | F.col("is_last"))
     )
-    is_first = F.col("start.pos") == 1
-    kind = F.when(is_first & F.col("is_last"), "whole").when(is_first, "leading").when(F.col("is_last"), "trailing")
     return gaps.select(
         *OWN_FLIGHT,
         F.col("start.pos").alias("first_pos"),
@@ -104,7 +127,6 @@ def price_gaps(priced: DataFrame) -> DataFrame:
         F.col("ap").alias("last_ap"),
         "start.later_price",
         "earlier_price",
-        kind.otherwise("inner").alias("kind"),
     )
 
 

@@ -11,7 +11,7 @@ from seatgauge.sources.schemas import INPUT_TABLES
 
 def run_sql(folder, statement):
     """The result of a DuckDB statement over a folder's tables, as an Arrow table."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 2}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for table in INPUT_TABLES:
             path = Path(folder) / f"{table}.parquet"

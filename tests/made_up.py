@@ -221,6 +221,9 @@ def _add_odd_quotes(world):
 
     later = instant(date(2024, 1, 22))
     world.tables["fare_history"] += [quote(quote_id=number) for number in (1, 1, 2, 3, 4)]
+    for number, correction in enumerate([{"price_exc": 80.0}, {"price_exc": 120.0}, {"source": "Rival"}], 5):
+        original = quote(quote_id=number, outbound_flight_no=f"HM9{number}")
+        world.tables["fare_history"] += [original, original | correction | {"loaded_at": later}]
     world.tables["fare_feed"] += [
         quote(quote_id=1, country="PE", observation_date=date(2023, 12, 1), loaded_at=later),
         quote(quote_id=2, price_exc=math.nan),

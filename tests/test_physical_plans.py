@@ -28,21 +28,15 @@ def scans(plan, table):
     return [line for line in plan.splitlines() if "FileScan" in line and f"{table}.parquet" in line]
 
 
-def test_training_scans_the_fares_once_and_pushes_its_filters_down(spark, tiny_dir, plan_of):
+def test_training_scans_each_table_once_and_pushes_its_filters_down(spark, tiny_dir, plan_of):
     plan = plan_of(extraction.training_features(Inputs(spark, tiny_dir).for_countries("CL"), TRIAL_RUN))
-    (fares,), (inventory, key_sample) = scans(plan, "fare_history"), scans(plan, "inventory")
-    assert "GreaterThanOrEqual(dept_date,2023)" in inventory and "tot_bkd" not in key_sample
+    (fares,), (inventory,) = scans(plan, "fare_history"), scans(plan, "inventory")
+    assert "GreaterThanOrEqual(dept_date,2023)" in inventory
     for pushed in ("EqualTo(country,CL)", "IsNull(outbound_travel_stop_over)", "GreaterThanOrEqual(observation_date"):
         assert pushed in fares
     assert "quote_id" not in fares and "departure_time" not in fares and "loaded_at" not in fares + inventory
 
 
-def test_overlong_flights_are_rejected_before_the_snapshots_are_shuffled(spark, tiny_dir, plan_of):
-    plan = plan_of(extraction.training_features(Inputs(spark, tiny_dir), TRIAL_RUN))
-    rejection = re.search(r"BroadcastHashJoin .* LeftAnti", plan)
-    assert "Exchange" not in plan[rejection.end() : plan.index("inventory.parquet")]
-
-
 @pytest.mark.parametrize("name", ["training_features", "scoring_features", "fare_match_audit"])
 def test_flights_are_shuffled_whole_and_not_day_by_day(spark, tiny_dir, plan_of, name):
     shuffles = re.findall("Exchange hashpartitioning.*", plan_of(QUERIES[name](spark, tiny_dir)))

@@ -5,10 +5,25 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from seatgauge.operators import ranking
+from seatgauge import Inputs
+from seatgauge.jobs import extraction
+from seatgauge.operators import ranking, skew
 from seatgauge.operators.skew import salted_left_join
-from seatgauge.plans import bookings, bookings_sql, fare_studies, fare_studies_sql, quality, quality_sql
+from seatgauge.plans import (
+    bookings,
+    bookings_sql,
+    fare_studies,
+    fare_studies_sql,
+    model_inputs,
+    model_inputs_sql,
+    own_flights,
+    own_flights_sql,
+    quality,
+    quality_sql,
+)
+from seatgauge.plans.defaults import TRIAL_RUN
 from tests.compare import assert_same_rows, run_sql
+from tests.made_up import odd_tables, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -63,3 +78,36 @@ def test_a_hot_join_key_is_spread_and_no_row_is_lost_or_doubled(spark):
     assert_same_rows(joined.groupBy("key", "match").count(), plain.groupBy("key", "match").count())
     tasks = joined.withColumn("task", F.spark_partition_id()).where("key = 7").select("task").distinct()
     assert tasks.count() >= 3
+
+
+@pytest.fixture
+def hot_dir(tmp_path, monkeypatch):
+    """The made-up special cases, some of them repeated, and limits so low that a repeat makes a key hot."""
+    monkeypatch.setattr(skew, "SAMPLE_SHARE", 0.9)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 2)
+    tables = odd_tables()
+    tables["inventory"] += 3 * [row for row in tables["inventory"] if row["flt"] in (3, 5, 6, 8, 14, 18, None)]
+    return write_tables(tmp_path, tables)
+
+
+def test_overlong_flights_are_never_nested_with_the_ordinary_ones(spark, hot_dir):
+    ordinary, overlong = extraction.own_flights_by_size(Inputs(spark, hot_dir), TRIAL_RUN)
+    assert ordinary.agg(F.max(F.size("data"))).first()[0] <= 37
+    assert {3, 5, 6, 8, 14, 18, None} <= {row.flight_no for row in overlong.collect()}
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (own_flights.priced_inventory, own_flights_sql.PRICED_INVENTORY),
+        (own_flights.last_known_fares, own_flights_sql.LAST_KNOWN_FARES),
+        (own_flights.extract_training_series, own_flights_sql.EXTRACT_TRAINING_SERIES),
+        (own_flights.training_features, own_flights_sql.TRAINING_FEATURES),
+        (quality.training_flight_outcomes, quality_sql.TRAINING_FLIGHT_OUTCOMES),
+        (quality.price_gaps, quality_sql.PRICE_GAPS),
+        (model_inputs.flag_outlier_flights, model_inputs_sql.FLAG_OUTLIER_FLIGHTS),
+    ],
+    ids=["priced", "last known", "series", "features", "outcomes", "gaps", "outliers"],
+)
+def test_treating_flights_as_hot_changes_no_result(spark, hot_dir, query, statement):
+    assert_same_rows(query(spark, hot_dir), run_sql(hot_dir, statement))
