@@ -125,14 +125,13 @@ def daily_own_fare(legs: DataFrame) -> DataFrame:
     return legs.groupBy(*OWN_FARE_DAY).agg(F.max("price").alias("price"), F.count("*").alias("legs"))
 
 
-def daily_competitor_fare(legs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The highest price per competitor flight and observation day, within each group of ``by``.
+def daily_competitor_fare(legs: DataFrame) -> DataFrame:
+    """The highest price per competitor flight and observation day.
 
     Its own result is valid input, so stored daily fares can be merged with new ones.
     """
-    return timed_legs(legs).groupBy(*by, *COMPETITOR_FARE_DAY).agg(
-        advance_purchase("departure_date", "observation_date").alias("ap"), F.max("price").alias("price")
-    )
+    ap = advance_purchase("departure_date", "observation_date").alias("ap")
+    return timed_legs(legs).groupBy(*COMPETITOR_FARE_DAY).agg(ap, F.max("price").alias("price"))
 
 
 def scoring_window(rows: DataFrame, run: RunSettings) -> DataFrame:

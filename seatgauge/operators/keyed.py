@@ -36,6 +36,14 @@ def per_key(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(F.xxhash64(*keys), *keys)
 
 
+def per_group(keys: Sequence[str]) -> WindowSpec:
+    """``per_key`` without the hash, so that a following aggregation by these keys needs no further shuffle.
+
+    Keys are listed from coarse to fine, so they sort faster in reverse.
+    """
+    return Window.partitionBy(*reversed(keys))
+
+
 def nest(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], name: str) -> DataFrame:
     """One row per key, with the ``fields`` of its rows as the ascending array ``name``. Keys must have few rows."""
     entries = F.sort_array(F.collect_list(F.struct(*fields))).alias(name)

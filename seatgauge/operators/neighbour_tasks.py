@@ -8,6 +8,7 @@ from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from seatgauge.runtime import ship_with_tasks
 
@@ -18,10 +19,12 @@ ROUNDING_SLACK = 1e-9
 # Below this share of a query's squared norm, a matrix product is too inexact for a squared distance.
 CANCELLATION_SHARE = 1e-4
 
+# Sizes of the pieces that are worked on at a time. They change the speed, never a result.
 POINTS_PER_LEAF = 1024
 LEAVES_PER_STEP = 6
 QUERIES_PER_BLOCK = 32
 LEAF_AXES = 4
+ROWS_PER_MOVE = 1024
 
 
 @dataclass(frozen=True)
@@ -55,8 +58,16 @@ def plan_split(sample: pa.Table) -> pa.Table:
     return pa.table({"cell": sample["cell"][:1], **{name: [np.ravel(value)] for name, value in rule.items()}})
 
 
-def descend(visitors: pa.Table, split: pa.Table, tolerance: float) -> pa.Table:
-    """Move rows into a split cell's children: the one they lie in, and all others within their ``reach``."""
+def descend(rows: pa.Table, splits: pa.Table, tolerance: float) -> pa.Table:
+    """Move the rows of split cells into the children: the one they lie in, and all others within their ``reach``."""
+    moved = []
+    for cell in rows["cell"].unique():
+        visitors, split = (table.filter(pc.equal(table["cell"], cell)) for table in (rows, splits))
+        moved += [_into_children(pa.table(batch), split, tolerance) for batch in visitors.to_batches(ROWS_PER_MOVE)]
+    return pa.concat_tables(moved).combine_chunks()
+
+
+def _into_children(visitors: pa.Table, split: pa.Table, tolerance: float) -> pa.Table:
     if not split.num_rows:
         return visitors
     vectors = as_matrix(visitors["vector"])

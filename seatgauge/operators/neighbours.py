@@ -5,13 +5,13 @@ k-th distance found there is its reach: no nearer neighbour can lie further away
 The others visit the cells within their reach, and those cells' answers are merged. See Lu, Shen, Chen and Ooi,
 "Efficient Processing of k Nearest Neighbor Joins using MapReduce" (VLDB 2012), for this bound-then-join scheme.
 
-A task holds one cell and a bounded team of visiting queries. Nothing is broadcast or collected.
+A task holds one cell and a bounded team of visiting queries. No point or query is broadcast or collected.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -32,6 +32,8 @@ SAMPLE_PER_CHILD = 256
 PLANNED_FILL = 0.8
 VISITORS_PER_TEAM = 4096
 LEVEL_BANDS = 32
+# A split takes up to about 25 kB.
+MAX_BROADCAST_SPLITS = 1000
 
 SPLIT_SCHEMA = "cell string, axes array<double>, lows array<double>, highs array<double>"
 LEAF_SCHEMA = "cell string, vectors binary, ids binary"
@@ -40,13 +42,14 @@ PARTIAL_SCHEMA = "distances binary, neighbour_ids binary"
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """Points sorted into cells, with the splits that lead to those cells, level by level.
+    """Points sorted into cells and packed into ``leaves``, with the splits that lead to the cells, level by level.
 
     Points and queries have a bigint ``id``, a ``vector`` and the text ``group`` within which neighbours are
     sought, such as a country. Both should be stored, as they are read more than once.
     """
 
     points: DataFrame
+    leaves: DataFrame
     splits: tuple[DataFrame, ...]
 
     @classmethod
@@ -64,7 +67,9 @@ class NeighbourIndex:
             crowded_points = points.join(broadcast_if_small(materialize(crowded)), "cell")
             splits.append(materialize(_plan_splits(crowded_points, cell_size, depth)))
             points = _descend(points, splits[-1])
-        return cls(points, tuple(splits))
+        leaves = _in_many_tasks(points, "cell").applyInArrow(tasks.pack_cell, LEAF_SCHEMA)
+        # Without splits, a search reads the leaves only once.
+        return cls(points, materialize(leaves) if splits else leaves, tuple(splits))
 
     def nearest(self, queries: DataFrame, search: Search) -> DataFrame:
         """The queries with the report on their ``k`` nearest points, or on all of their group if there are fewer."""
@@ -102,9 +107,8 @@ class NeighbourIndex:
         return together.mapInArrow(partial(tasks.merge_results, search=search), f"id bigint, {search.schema}")
 
     def _search(self, visits: DataFrame, search: Search) -> DataFrame:
-        leaves = _in_many_tasks(self.points, "cell").applyInArrow(tasks.pack_cell, LEAF_SCHEMA)
         schema = f"{ddl(dict(visits.drop('reach').dtypes))}, reach double, {search.schema}"
-        return _visit(visits, leaves, partial(tasks.search_cell, search=search), schema)
+        return _visit(visits, self.leaves, partial(tasks.search_cell, search=search), schema)
 
 
 def _plan_splits(crowded_points: DataFrame, cell_size: int, depth: int) -> DataFrame:
@@ -115,8 +119,18 @@ def _plan_splits(crowded_points: DataFrame, cell_size: int, depth: int) -> DataF
     return sample.groupBy("cell").applyInArrow(tasks.plan_split, SPLIT_SCHEMA)
 
 
-def _descend(rows: DataFrame, split: DataFrame, tolerance: float = 0.0) -> DataFrame:
-    return materialize(_visit(rows, split, partial(tasks.descend, tolerance=tolerance), ddl(dict(rows.dtypes))))
+def _descend(rows: DataFrame, splits: DataFrame, tolerance: float = 0.0) -> DataFrame:
+    """The rows one level further down. They are shuffled to that level's splits only if those are too many to send."""
+    move, schema = partial(tasks.descend, tolerance=tolerance), ddl(dict(rows.dtypes))
+    if splits.count() > MAX_BROADCAST_SPLITS:
+        return materialize(_visit(rows, splits, move, schema))
+    sent = splits.toArrow()
+
+    def move_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from move(pa.table(batch), sent).to_batches()
+
+    return materialize(rows.mapInArrow(move_batches, schema))
 
 
 def _visit(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seatgauge.functions.flights import COMPETITOR
 from seatgauge.jobs import extraction
 from seatgauge.operators import fares
 from seatgauge.operators.estimates import current_estimates
@@ -21,9 +22,9 @@ def competitor_schedule(
 ) -> DataFrame:
     """Publish each competitor's timetable over the horizon, as seen in its fares, by route, date and time."""
     timetable = materialize(competitors.timetable(extraction.competitor_flights(Inputs(spark, data_dir), run)))
-    order = (*competitors.COMPETITOR, "seq")
+    order = (*COMPETITOR, "seq")
     ordered = timetable.repartitionByRange(*order).sortWithinPartitions(*order)
-    return export(ordered, output or new_folder(spark, "timetables"), competitors.COMPETITOR)
+    return export(ordered, output or new_folder(spark, "timetables"), COMPETITOR)
 
 
 def competitor_fare_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatgauge.functions.flights import COMPETITOR_FLIGHT, flight_id
+from seatgauge.functions.flights import COMPETITOR, COMPETITOR_FLIGHT, flight_id
 from seatgauge.jobs import extraction, feature_tables
 from seatgauge.operators import fares, features
 from seatgauge.plans.defaults import TRIAL_RUN
@@ -33,12 +33,12 @@ def extract_competitor_series(
     spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN, output: str | None = None
 ) -> DataFrame:
     """Export, by country and competitor, one record per upcoming flight with its recent fares nested inside."""
-    inputs, by = Inputs(spark, data_dir), ("country", "competitor")
-    flights = features.attach_flight_attributes(extraction.competitor_flights(inputs, run)).hint("rebalance", *by)
-    identified = flights.withColumn("flight_id", flight_id(COMPETITOR_FLIGHT))
+    inputs = Inputs(spark, data_dir)
+    flights = features.attach_flight_attributes(extraction.competitor_flights(inputs, run))
+    identified = flights.withColumn("flight_id", flight_id(COMPETITOR_FLIGHT)).hint("rebalance", *COMPETITOR)
     records = identified.select("flight_id", *COMPETITOR_FLIGHT, "departure_hour", "data")
     steps = [
-        partial(export, records, output or new_folder(spark, "competitor-series"), by),
+        partial(export, records, output or new_folder(spark, "competitor-series"), COMPETITOR),
         partial(extraction.set_aside_malformed_legs, inputs),
     ]
     return concurrently(spark, steps)[0]

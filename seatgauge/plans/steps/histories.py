@@ -11,7 +11,7 @@ from seatgauge.functions import flights
 from seatgauge.jobs import extraction
 from seatgauge.operators import features, series
 from seatgauge.plans.defaults import TRIAL_RUN
-from seatgauge.reports.competitors import COMPETITOR, TIMETABLE_ORDER
+from seatgauge.reports.competitors import TIMETABLE_ORDER
 from seatgauge.settings import RunSettings
 from seatgauge.sources.inputs import Inputs
 
@@ -94,7 +94,7 @@ def flight_id(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN)
 
 def order_flights(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
     """The upcoming flights of all competitors together, sorted by route, date and time."""
-    return competitor_series(spark, data_dir, run).drop("data").orderBy(*TIMETABLE_ORDER, *COMPETITOR)
+    return competitor_series(spark, data_dir, run).drop("data").orderBy(*TIMETABLE_ORDER, *flights.COMPETITOR)
 
 
 def _complete(spark: SparkSession, data_dir: str, run: RunSettings) -> DataFrame:

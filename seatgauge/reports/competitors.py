@@ -7,12 +7,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatgauge.functions.flights import COMPETITOR_FLIGHT, split_flight_no, split_route
-from seatgauge.operators.keyed import per_key
+from seatgauge.functions.flights import COMPETITOR, COMPETITOR_FLIGHT, split_flight_no, split_route
+from seatgauge.operators.keyed import per_group, per_key
 from seatgauge.operators.ranking import numbered
 from seatgauge.settings import RunSettings
 
-COMPETITOR = ("country", "competitor")
 TIMETABLE_ORDER = ("route", "departure_date", "departure_time", "flight_no")
 
 
@@ -26,7 +25,7 @@ def timetable(competitor_series: DataFrame) -> DataFrame:
 
 def fare_spells(daily_fares: DataFrame) -> DataFrame:
     """One row for each stretch of consecutive days on which a competitor flight had the same price."""
-    by_day = Window.partitionBy(*reversed(COMPETITOR_FLIGHT)).orderBy("observation_date")
+    by_day = per_group(COMPETITOR_FLIGHT).orderBy("observation_date")
     day, price = F.col("observation_date"), F.col("price")
     days = daily_fares.dropna(subset=["price", "observation_date"]).withColumns(
         {

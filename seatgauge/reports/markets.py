@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatgauge.functions.flights import OWN_FLIGHT
+from seatgauge.functions.flights import COMPETITOR, OWN_FLIGHT
 from seatgauge.functions.schedule import advance_purchase, minute_of_day, padded_time
 from seatgauge.operators.estimates import PUBLISHED_FLIGHT
 from seatgauge.operators.fares import timed_legs
 from seatgauge.operators.inventory import current_snapshots, with_known_load
-from seatgauge.operators.keyed import per_key
+from seatgauge.operators.keyed import per_group, per_key
 from seatgauge.runtime import broadcast_if_small, materialize
 
 MARKET_DAY = ("country", "route", "departure_date", "observation_date")
@@ -27,7 +27,7 @@ def route_fare_position(competitor_fares: DataFrame, own_fares: DataFrame) -> Da
         priced = daily_fares.where(F.col("price") > 0).dropna(subset=list(MARKET_DAY))
         return priced.groupBy(*by).agg(F.count("*").alias(f"{side}_flights"), F.min("price").alias(f"{side}_lowest"))
 
-    rivals = offers(competitor_fares, "competitor", "country", "competitor", *MARKET_DAY[1:])
+    rivals = offers(competitor_fares, "competitor", *COMPETITOR, *MARKET_DAY[1:])
     both = rivals.join(offers(own_fares, "own", *MARKET_DAY), list(MARKET_DAY), "left").fillna(0, "own_flights")
     ratio = F.col("competitor_lowest") / F.col("own_lowest")
     return both.select(*rivals.columns, "own_flights", "own_lowest", ratio.alias("fare_ratio"))
@@ -36,7 +36,7 @@ def route_fare_position(competitor_fares: DataFrame, own_fares: DataFrame) -> Da
 def fare_move_responses(positions: DataFrame, within_days: int = 3) -> DataFrame:
     """How often one side's change of its lowest fare is matched by the other side within some days."""
     day = F.col("day")
-    by_day = Window.partitionBy("departure_date", "route", "competitor", "country").orderBy(day)
+    by_day = per_group([*COMPETITOR, "route", "departure_date"]).orderBy(day)
     following_days = by_day.rangeBetween(1, within_days)
 
     moves = {}
@@ -92,7 +92,7 @@ def nearest_competitor_fare(own_legs: DataFrame, competitor_fares: DataFrame) ->
     best = minutes.groupBy(*MARKET_DAY, "minute").agg(F.min("offer").alias("offer"))
 
     def closest(order: Column) -> Column:
-        offer = F.last("offer", ignorenulls=True).over(Window.partitionBy(*reversed(MARKET_DAY)).orderBy(order))
+        offer = F.last("offer", ignorenulls=True).over(per_group(MARKET_DAY).orderBy(order))
         apart = F.abs(offer.minute - F.col("minute"))
         return F.when(offer.isNotNull(), F.struct(apart.alias("apart"), offer.alias("offer")))
 
@@ -112,7 +112,7 @@ def nearest_competitor_fare(own_legs: DataFrame, competitor_fares: DataFrame) ->
 def estimate_revisions(estimates: DataFrame) -> DataFrame:
     """From current estimates: each flight's first and last number, and its largest change between two runs."""
     estimate, day = F.col("predicted_load_factor"), F.col("observation_date")
-    by_day = Window.partitionBy(*reversed(PUBLISHED_FLIGHT)).orderBy(day)
+    by_day = per_group(PUBLISHED_FLIGHT).orderBy(day)
     return (
         estimates.withColumn("revision", F.abs(estimate - F.lag(estimate).over(by_day)))
         .groupBy(*PUBLISHED_FLIGHT)

@@ -12,8 +12,9 @@ BUSINESS_UTC_OFFSET = timedelta(hours=-4)
 
 OUTLIER_MEASURES = ("mean", "median", "largest")
 
-# The most vectors that one task of a neighbour search holds, which is about 30 MB of them.
-SEARCH_CELL_SIZE = 200_000
+# The most vectors that one task of a neighbour search holds. Larger cells cost more to copy to every task that
+# needs them, and smaller ones send more queries on to a second cell.
+SEARCH_CELL_SIZE = 40_000
 
 
 def business_today() -> date:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seatgauge import OutlierSettings
-from seatgauge.operators import outliers
+from seatgauge.operators import neighbours, outliers
 from seatgauge.operators.neighbours import NeighbourIndex, Search
 from seatgauge.runtime import materialize, summary_frame
 
@@ -48,7 +48,9 @@ def countries():
     return {"CL": made_up_curves(1500, 1), "PE": made_up_curves(12, 2), "EC": np.ones((1, 16)), "AR": np.ones((40, 16))}
 
 
-def test_search_through_several_levels_is_exact_for_outside_queries(spark):
+def test_search_through_several_levels_is_exact_for_outside_queries(spark, monkeypatch):
+    # The first level's one split is sent to the rows, and the rows are shuffled to the second level's many.
+    monkeypatch.setattr(neighbours, "MAX_BROADCAST_SPLITS", 1)
     random = np.random.default_rng(0)
     points, queries = random.normal(size=(3000, 3)), random.normal(scale=3, size=(200, 3))
     points[0] = 1e9

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seatgauge import Inputs
+from seatgauge.plans import competition
 from seatgauge.runtime import collect_summary, shared_folder, summary_frame
 from seatgauge.sources import exports, versioned_table
 from seatgauge.sources.append_table import AppendTable
@@ -154,3 +155,13 @@ def test_json_lines_that_are_no_series_are_refused(spark, tmp_path, line):
     (tmp_path / "series.json").write_text('{"country": "CL", "data": [{"ap": 1}]}\n' + line)
     with pytest.raises(Exception, match="MALFORMED_RECORD|without data"):
         exports.read_series_json(spark, str(tmp_path)).collect()
+
+
+def test_timetable_files_are_in_order_within_each_competitors_folder(spark, odd_dir, tmp_path):
+    competition.competitor_schedule(spark, odd_dir, output=str(tmp_path / "timetables"))
+    folders = list(tmp_path.glob("timetables/country=*/competitor=*"))
+    assert len(folders) > 6
+    for folder in folders:
+        files = [pq.read_table(file, partitioning=None) for file in sorted(folder.glob("*.parquet"))]
+        numbers = [seq for file in files for seq in file["seq"].to_pylist()]
+        assert numbers == list(range(1, len(numbers) + 1))
