@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatgauge.functions.flights import flight_join_key
-from seatgauge.functions.measures import finite_or_null, highest_price_per_day
+from seatgauge.functions.measures import finite_or_null, highest_price_per_day, is_finite
 from seatgauge.operators.keyed import large_left_join, nest, per_key, with_costly_columns
 from seatgauge.operators.skew import salted_left_join
 
@@ -75,14 +75,17 @@ def attach_fares_to_series(series: DataFrame, own_fares: DataFrame) -> DataFrame
 def attach_last_known_fares(snapshots: DataFrame, legs: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Adds the latest own ``price`` seen by each snapshot's day, with its ``fare_date`` and ``age_days``.
 
-    Each day's highest price is valid until the flight's next priced day, so at most one fare matches.
+    A fare is valid until the flight's next one, and of several on one day the highest comes last. So at most
+    one fare matches.
     """
     fare_date, day = F.col("fare_date"), F.col("observation_date")
+    # The calendars are shuffled as the window and the join need them, before they are expanded into days.
+    calendars = by_flight_number(fare_calendars(legs)).repartition(F.xxhash64(*FARE_MATCH), *FARE_MATCH)
     valid_fares = (
-        by_flight_number(legs.dropna(subset=["price", "observation_date"]))
-        .groupBy(*FARE_MATCH, day.alias("fare_date"))
-        .agg(F.max("price").alias("price"))
-        .withColumn("next_date", F.lead(fare_date).over(per_key(FARE_MATCH).orderBy(fare_date)))
+        calendars.select(*FARE_MATCH, "first_ap", F.posexplode("prices").alias("calendar_day", "price"))
+        .where(is_finite(F.col("price")))
+        .withColumn("fare_date", F.date_sub("departure_date", F.col("first_ap") + F.col("calendar_day")))
+        .withColumn("next_date", F.lead(fare_date).over(per_key(FARE_MATCH).orderBy(fare_date, "price")))
     )
     is_valid = (fare_date <= day) & (F.col("next_date").isNull() | (day < F.col("next_date")))
     matched = salted_left_join(snapshots, valid_fares, FARE_MATCH, is_valid, hot=hot)

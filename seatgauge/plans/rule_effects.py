@@ -22,6 +22,6 @@ def departure_price_shift(spark: SparkSession, data_dir: str, run: RunSettings =
 
 
 def superseded_fares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The own flight-days whose fare still comes from a quote that has since been corrected."""
+    """The own flight-days whose fare was corrected later: before, after, and as the jobs use it."""
     inputs = Inputs(spark, data_dir)
     return price_rules.superseded_fares(inputs.fare_history, inputs.own_sources)

@@ -30,12 +30,15 @@ GROUP BY ALL
 """
 
 SUPERSEDED_FARES = f"""
-WITH latest AS (SELECT quote_id, max(loaded_at) AS latest_load FROM fare_history GROUP BY ALL), days AS (
+WITH deliveries AS (
+    SELECT quote_id, min(loaded_at) AS first_load, max(loaded_at) AS latest_load FROM fare_history GROUP BY ALL
+), days AS (
     SELECT country, route, departure_date, flight_no, observation_date,
-           max(price) AS price, max(price) FILTER (loaded_at = latest_load) AS corrected_price
-    FROM ({FARE_LEGS_WITH_LOAD_TIME}) JOIN latest USING (quote_id)
+           max(price) FILTER (loaded_at = first_load) AS first_price,
+           max(price) FILTER (loaded_at = latest_load) AS corrected_price, max(price) AS price
+    FROM ({FARE_LEGS_WITH_LOAD_TIME}) JOIN deliveries USING (quote_id)
     WHERE family = 'history' AND source IN (SELECT source FROM own_sources)
     GROUP BY ALL
 )
-SELECT * FROM days WHERE price IS DISTINCT FROM corrected_price
+SELECT * FROM days WHERE first_price IS DISTINCT FROM corrected_price
 """

@@ -56,18 +56,21 @@ def departure_price_shift(complete: DataFrame) -> DataFrame:
 
 
 def superseded_fares(quotes: DataFrame, own_sources: DataFrame) -> DataFrame:
-    """The own flight-days whose highest ``price`` comes from a quote that a later delivery corrected.
+    """The own flight-days whose fare was changed by later deliveries of their quotes.
 
-    Daily fares count a correction beside its original, so one that lowers a price has no effect.
-    ``corrected_price`` is what the latest deliveries alone give, or null if they leave the day without a price.
+    ``first_price`` and ``corrected_price`` are what the first and the latest deliveries alone give. ``price`` is
+    the fare that the jobs use. It counts all deliveries, so a correction can raise it but never lower it.
     """
     deliveries = quotes.groupBy("quote_id").agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("latest"))
-    redelivered = deliveries.where(F.col("first") < F.col("latest")).drop("first")
-    legs = fare_legs(own_quotes(quotes, own_sources), keep=["loaded_at"])
-    is_current = F.col("latest").isNull() | (F.col("loaded_at") == F.col("latest"))
-    days = (
-        salted_left_join(legs, redelivered, ["quote_id"])
-        .groupBy(*OWN_FARE_DAY)
-        .agg(F.max("price").alias("price"), F.max(F.when(is_current, F.col("price"))).alias("corrected_price"))
+    redelivered = deliveries.where(F.col("first") < F.col("latest"))
+    legs = salted_left_join(fare_legs(own_quotes(quotes, own_sources), keep=["loaded_at"]), redelivered, ["quote_id"])
+
+    def highest_of(delivery: str) -> Column:
+        return F.max(F.when(F.col("loaded_at") == F.coalesce(delivery, "loaded_at"), F.col("price")))
+
+    days = legs.groupBy(*OWN_FARE_DAY).agg(
+        highest_of("first").alias("first_price"),
+        highest_of("latest").alias("corrected_price"),
+        F.max("price").alias("price"),
     )
-    return days.where(~F.col("price").eqNullSafe(F.col("corrected_price")))
+    return days.where(~F.col("first_price").eqNullSafe(F.col("corrected_price")))
