@@ -23,7 +23,7 @@ CALENDAR_DAYS = 36
 
 def by_flight_number(own_fares: DataFrame) -> DataFrame:
     """Own legs or daily fares with their designator replaced by the ``flight_no`` that snapshots use."""
-    return own_fares.withColumn("flight_no", flight_join_key(F.col("flight_no")))
+    return with_costly_columns(own_fares, flight_no=flight_join_key(F.col("flight_no")))
 
 
 def with_calendar_day(rows: DataFrame) -> DataFrame:
@@ -36,7 +36,8 @@ def with_calendar_day(rows: DataFrame) -> DataFrame:
 def fare_calendars(own_fares: DataFrame) -> DataFrame:
     """From own legs or daily fares: each designator's ``highest_price_per_day`` from ``first_ap`` on, as ``prices``."""
     prices = highest_price_per_day("calendar_day", CALENDAR_DAYS).alias("prices")
-    return with_calendar_day(own_fares).groupBy(*FARE_MATCH, "first_ap").agg(prices)
+    dated = with_calendar_day(own_fares).where(F.col("first_ap").isNotNull())
+    return dated.groupBy(*FARE_MATCH, "first_ap").agg(prices)
 
 
 def attach_fares(snapshots: DataFrame, own_fares: DataFrame, hot: DataFrame | None = None) -> DataFrame:

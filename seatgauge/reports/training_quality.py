@@ -9,7 +9,7 @@ from seatgauge.functions.flights import OWN_FLIGHT, designator_suffix, flight_jo
 from seatgauge.functions.measures import is_finite
 from seatgauge.operators import series
 from seatgauge.operators.features import numeric_names
-from seatgauge.operators.keyed import large_left_join, nest, per_key
+from seatgauge.operators.keyed import large_left_join, nest, per_key, with_costly_columns
 from seatgauge.operators.matching import CALENDAR_DAYS, FARE_MATCH, fare_calendars, with_calendar_day
 from seatgauge.settings import RunSettings
 
@@ -52,8 +52,9 @@ def fare_match_audit(snapshots: DataFrame, legs: DataFrame) -> DataFrame:
 
     exact = flight_join_key(F.col("flight_no"))
     unpadded = plain_number(F.ltrim(designator_suffix(F.col("flight_no")), F.lit("0")))
-    numbered = {"is_exact": exact.isNotNull(), "flight_no": F.coalesce(exact, unpadded)}
-    designators = nest(fare_calendars(legs).withColumns(numbered), calendar, ["is_exact", "prices"], "designators")
+    number = F.coalesce(exact, unpadded)
+    numbered = with_costly_columns(fare_calendars(legs), is_exact=exact.isNotNull(), flight_no=number)
+    designators = nest(numbered, calendar, ["is_exact", "prices"], "designators")
 
     days = large_left_join(counted, designators, calendar).select("*", F.posexplode("counts").alias("day", "snapshots"))
     quoted = F.filter("designators", lambda each: F.get(each.prices, "day").isNotNull())

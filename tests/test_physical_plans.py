@@ -43,6 +43,11 @@ def test_flights_are_shuffled_whole_and_not_day_by_day(spark, tiny_dir, plan_of,
     assert shuffles and not any(re.search(r"observation_date|\bap#", keys) for keys in shuffles)
 
 
+def test_designators_are_parsed_per_flight_and_not_per_quote(spark, tiny_dir, plan_of):
+    plan = plan_of(extraction.training_features(Inputs(spark, tiny_dir), TRIAL_RUN))
+    assert "substr(flight_no" in plan and "substr(" not in plan[plan.index("partial_max") :]
+
+
 def test_all_competitors_and_models_are_scored_in_one_scan(spark, tiny_dir, models, plan_of):
     plan = plan_of(models.score(extraction.scoring_features(Inputs(spark, tiny_dir), TRIAL_RUN)))
     (feed,) = scans(plan, "fare_feed")
