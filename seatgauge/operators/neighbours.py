@@ -11,7 +11,7 @@ A task holds one cell and a bounded team of visiting queries. No point or query
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -67,7 +67,7 @@ class NeighbourIndex:
             crowded_points = points.join(broadcast_if_small(materialize(crowded)), "cell")
             splits.append(materialize(_plan_splits(crowded_points, cell_size, depth)))
             points = _descend(points, splits[-1])
-        leaves = _in_many_tasks(points, "cell").applyInArrow(tasks.pack_cell, LEAF_SCHEMA)
+        leaves = _in_many_tasks(points, ["cell"]).applyInArrow(tasks.pack_cell, LEAF_SCHEMA)
         # Without splits, a search reads the leaves only once.
         return cls(points, materialize(leaves) if splits else leaves, tuple(splits))
 
@@ -153,13 +153,14 @@ def _visit(
     every_team = F.explode(F.sequence(F.lit(0), F.col("teams") - 1))
     guests = visitors.join(teams, "cell").select(*visitors.columns, own_team.alias("team"))
     hosts = residents.join(teams, "cell").select(*residents.columns, every_team.alias("team"))
-    meetings = _in_many_tasks(guests, "cell", "team").cogroup(_in_many_tasks(hosts, "cell", "team"))
-    return meetings.applyInArrow(lambda team, cell: work(team.drop_columns("team"), cell), schema)
+    team_count = teams.agg(F.sum("teams")).first()[0] or 1
+    guests, hosts = (_in_many_tasks(side, ["cell", "team"], team_count) for side in (guests, hosts))
+    return guests.cogroup(hosts).applyInArrow(lambda team, cell: work(team.drop_columns("team"), cell), schema)
 
 
-def _in_many_tasks(rows: DataFrame, *keys: str) -> GroupedData:
+def _in_many_tasks(rows: DataFrame, keys: Sequence[str], groups: float = math.inf) -> GroupedData:
     """Group into a fixed number of tasks. The groups are small in bytes but slow, so Spark must not merge them."""
     spark = rows.sparkSession
-    count = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    most = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
     # Visitors and residents often stem from the same rows; renaming gives each side its own columns.
-    return rows.toDF(*rows.columns).repartition(count, *keys).groupBy(*keys)
+    return rows.toDF(*rows.columns).repartition(min(most, 2 * groups), *keys).groupBy(*keys)

@@ -2,12 +2,16 @@
 
 from datetime import date
 
+import hypothesis
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from seatgauge import OutlierSettings
 from seatgauge.operators import neighbours, outliers
+from seatgauge.operators.neighbour_tasks import pack_cell, search_cell
 from seatgauge.operators.neighbours import NeighbourIndex, Search
 from seatgauge.runtime import materialize, summary_frame
 
@@ -110,3 +114,32 @@ def test_estimated_scores_are_close_and_flag_the_same_flights(spark):
         assert (error <= np.maximum(0.5 * exact, 0.01)).all()
         assert list(found.is_outlier) == list(exact - np.quantile(exact, 0.999) > 1e-9)
         assert (error.max() > 1e-6) == (country == "CL")
+
+
+@hypothesis.settings(max_examples=25, deadline=None, database=None, derandomize=True)
+@hypothesis.given(
+    count=st.integers(1, 20_000),
+    k=st.integers(1, 1500),
+    distinct=st.sampled_from([1, 40, 20_000]),
+    offset=st.sampled_from([0.0, 1e6]),
+    with_ids=st.booleans(),
+)
+def test_skipping_leaves_within_a_cell_loses_no_neighbour(count, k, distinct, offset, with_ids):
+    random = np.random.default_rng(count)
+    points = offset + made_up_curves(distinct, k)[random.integers(0, distinct, count)]
+    points[count // 2] *= 1e4
+    queries = np.vstack([points[:: count // 30 + 1], points[count // 2], offset + random.uniform(-1, 2, (5, 16))])
+
+    def table(vectors):
+        ids = np.arange(len(vectors))
+        return pa.table({"cell": ["all"] * len(ids), "id": ids, "vector": list(vectors), "reach": ids + np.inf})
+
+    search = Search(k, "", lambda distances, ids: {"distances": list(distances), "ids": list(ids)}, with_ids)
+    found = search_cell(table(queries), pack_cell(table(points)), search).to_pylist()
+    assert sorted(row["id"] for row in found) == list(range(len(queries)))
+    for row in found:
+        distances = np.linalg.norm(points - queries[row["id"]], axis=1)
+        np.testing.assert_allclose(row["distances"], np.append(np.sort(distances), [np.inf] * k)[:k], rtol=1e-10)
+        if with_ids:
+            assert len(set(row["ids"][:count])) == min(k, count)
+            np.testing.assert_allclose(distances[row["ids"][:count]], row["distances"][:count], rtol=1e-10)
