@@ -8,7 +8,6 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from seatgauge.jobs import estimation, feature_tables, merging, scoring, trainin
 from seatgauge.models.store import ModelStore
 from seatgauge.operators.inventory import typed_snapshots
 from seatgauge.runtime import build_session
-from seatgauge.settings import OUTLIER_MEASURES, OutlierSettings, RunSettings, TreeSettings, business_today, days_from
+from seatgauge.settings import OUTLIER_MEASURES, OutlierSettings, RunSettings, business_today, days_from
 from seatgauge.sources.exports import export
 from seatgauge.sources.files import Location
 from seatgauge.sources.inputs import Inputs
@@ -232,8 +231,7 @@ def _run_settings(spark: SparkSession, args: Arguments) -> RunSettings:
         outliers=OutlierSettings(args.outlier_neighbours, args.outlier_share, args.outlier_measure),
     )
     if args.trees:
-        given = {country: TreeSettings(**trees) for country, trees in Location(spark, args.trees).read_json().items()}
-        run = replace(run, trees={**run.trees, **given})
+        run = run.with_country_trees(Location(spark, args.trees).read_json())
     if args.rounds:
         run = run.with_trees(rounds=args.rounds)
     return run.for_countries(args.countries) if args.countries else run

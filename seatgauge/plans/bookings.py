@@ -10,7 +10,7 @@ from seatgauge.jobs import extraction
 from seatgauge.models import clusters, effects
 from seatgauge.operators.features import nonzero_labels
 from seatgauge.operators.inventory import snapshots_departing, typed_snapshots
-from seatgauge.plans.defaults import TRIAL_RUN
+from seatgauge.plans.defaults import default_run
 from seatgauge.reports import bookings
 from seatgauge.runtime import new_folder
 from seatgauge.settings import RunSettings
@@ -23,8 +23,9 @@ def schedule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return bookings.schedule_changes(_snapshots(spark, data_dir))
 
 
-def cancellation_rates(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def cancellation_rates(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """Per route and month, the own flights that never reached their departure day and the bookings they held."""
+    run = run or default_run()
     return bookings.cancellation_rates(_snapshots(spark, data_dir), run)
 
 
@@ -33,30 +34,34 @@ def flown_load_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return bookings.flown_load_rollup(_snapshots(spark, data_dir))
 
 
-def route_booking_profile(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def route_booking_profile(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """Each route's typical booking curve: the mean and spread of load factor on every day before departure."""
+    run = run or default_run()
     snapshots = snapshots_departing(Inputs(spark, data_dir).inventory, *run.training_span)
     return bookings.route_booking_profile(snapshots, run)
 
 
-def booking_pace(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def booking_pace(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """How each upcoming own flight's bookings rank against last year's on the route, and where they should end."""
+    run = run or default_run()
     first, last = run.training_span[0], run.run_date + timedelta(days=run.horizon)
     return bookings.booking_pace(snapshots_departing(Inputs(spark, data_dir).inventory, first, last), run)
 
 
 def booking_curve_clusters(
-    spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN, output: str | None = None
+    spark: SparkSession, data_dir: str, run: RunSettings | None = None, output: str | None = None
 ) -> DataFrame:
     """Group each country's own flights into four booking patterns, and save the patterns' centres."""
+    run = run or default_run()
     curves = extraction.stored_curves(Inputs(spark, data_dir), run)
     centres = clusters.fit_centres(curves)
     export(centres.coalesce(1), output or new_folder(spark, "curve-centres"))
     return clusters.assign_clusters(curves, centres)
 
 
-def load_factor_effects(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def load_factor_effects(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """The effects of days to departure, route, weekday, hour and month on load, each adjusted for the others."""
+    run = run or default_run()
     return effects.factor_effects(nonzero_labels(extraction.training_features(Inputs(spark, data_dir), run)))
 
 

@@ -9,7 +9,7 @@ from seatgauge.jobs import extraction
 from seatgauge.operators import fares
 from seatgauge.operators.estimates import current_estimates
 from seatgauge.operators.inventory import typed_snapshots
-from seatgauge.plans.defaults import TRIAL_RUN
+from seatgauge.plans.defaults import default_run
 from seatgauge.reports import competitors, markets
 from seatgauge.runtime import materialize, new_folder
 from seatgauge.settings import RunSettings
@@ -18,9 +18,10 @@ from seatgauge.sources.inputs import Inputs
 
 
 def competitor_schedule(
-    spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN, output: str | None = None
+    spark: SparkSession, data_dir: str, run: RunSettings | None = None, output: str | None = None
 ) -> DataFrame:
     """Publish each competitor's timetable over the horizon, as seen in its fares, by route, date and time."""
+    run = run or default_run()
     timetable = materialize(competitors.timetable(extraction.competitor_flights(Inputs(spark, data_dir), run)))
     order = (*COMPETITOR, "seq")
     ordered = timetable.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -32,13 +33,15 @@ def competitor_fare_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return competitors.fare_spells(extraction.competitor_fares(Inputs(spark, data_dir)))
 
 
-def top_fare_movers(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def top_fare_movers(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """Each competitor's ten upcoming flights whose fares rose most in the past week, and the ten that fell most."""
+    run = run or default_run()
     return competitors.top_fare_movers(extraction.scoring_features(Inputs(spark, data_dir), run))
 
 
-def withdrawn_competitor_flights(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def withdrawn_competitor_flights(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """Upcoming competitor flights that vanished from sale, perhaps sold out, and that scoring silently drops."""
+    run = run or default_run()
     return competitors.withdrawn_flights(extraction.competitor_flights(Inputs(spark, data_dir), run), run)
 
 

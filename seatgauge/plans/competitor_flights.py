@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seatgauge.functions.flights import COMPETITOR, COMPETITOR_FLIGHT, flight_id
 from seatgauge.jobs import extraction, feature_tables
 from seatgauge.operators import fares, features
-from seatgauge.plans.defaults import TRIAL_RUN
+from seatgauge.plans.defaults import default_run
 from seatgauge.runtime import concurrently, new_folder
 from seatgauge.settings import RunSettings
 from seatgauge.sources.exports import export
@@ -30,9 +30,10 @@ def daily_competitor_fares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_competitor_series(
-    spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN, output: str | None = None
+    spark: SparkSession, data_dir: str, run: RunSettings | None = None, output: str | None = None
 ) -> DataFrame:
     """Export, by country and competitor, one record per upcoming flight with its recent fares nested inside."""
+    run = run or default_run()
     inputs = Inputs(spark, data_dir)
     flights = features.attach_flight_attributes(extraction.competitor_flights(inputs, run))
     identified = flights.withColumn("flight_id", flight_id(COMPETITOR_FLIGHT)).hint("rebalance", *COMPETITOR)
@@ -44,15 +45,17 @@ def extract_competitor_series(
     return concurrently(spark, steps)[0]
 
 
-def scoring_features(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def scoring_features(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """For each competitor flight that leaves within the horizon, today's fare and how it has moved."""
+    run = run or default_run()
     return extraction.scoring_features(Inputs(spark, data_dir), run)
 
 
 def backfill_scoring_features(
-    spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN, output: str | None = None, days: int = 7
+    spark: SparkSession, data_dir: str, run: RunSettings | None = None, output: str | None = None, days: int = 7
 ) -> DataFrame:
     """Store the scoring features of the last run dates, each from only the quotes that had arrived by then."""
+    run = run or default_run()
     table = feature_tables.scoring_feature_table(spark, output or new_folder(spark, "scoring-features"))
     run_dates = [run.run_date - timedelta(days=back) for back in range(days)]
     feature_tables.backfill_scoring_features(Inputs(spark, data_dir), table, run_dates, run)

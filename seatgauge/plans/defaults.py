@@ -1,11 +1,20 @@
 """The settings that named queries use unless they are given others."""
 
+from __future__ import annotations
+
+import os
 from datetime import date
 
 from seatgauge.settings import RunSettings
 
-# Named queries are for looking at a day's data quickly, so they fit short models. The scheduled jobs fit
-# each country's full number of trees.
-TRIAL_ROUNDS = 10
 
-TRIAL_RUN = RunSettings(run_date=date(2024, 1, 31)).with_trees(rounds=TRIAL_ROUNDS)
+def default_run() -> RunSettings:
+    """Today's run, with each country's full number of trees.
+
+    A scheduler or notebook can name another day in ``SEATGAUGE_RUN_DATE``, and ask for a quick trial by naming a
+    number of trees in ``SEATGAUGE_ROUNDS``.
+    """
+    run, day, rounds = RunSettings(), os.environ.get("SEATGAUGE_RUN_DATE"), os.environ.get("SEATGAUGE_ROUNDS")
+    if day:
+        run = run.on(date.fromisoformat(day))
+    return run.with_trees(rounds=int(rounds)) if rounds else run

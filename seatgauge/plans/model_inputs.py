@@ -7,44 +7,50 @@ from pyspark.sql import DataFrame, SparkSession
 from seatgauge.functions.flights import COMPETITOR_FLIGHT, OWN_FLIGHT
 from seatgauge.jobs import extraction, training
 from seatgauge.operators import encoding, outliers
-from seatgauge.plans.defaults import TRIAL_RUN
+from seatgauge.plans.defaults import default_run
 from seatgauge.runtime import new_folder
 from seatgauge.settings import RunSettings
 from seatgauge.sources.exports import export
 from seatgauge.sources.inputs import Inputs
 
 
-def flag_outlier_flights(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def flag_outlier_flights(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """Every booking curve's outlier score, and whether it is so unusual that training leaves the flight out."""
+    run = run or default_run()
     return outliers.flag_outliers(extraction.stored_curves(Inputs(spark, data_dir), run), run.outliers)
 
 
-def curve_outlier_scores(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def curve_outlier_scores(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """The mean, median and largest distance from each booking curve to its neighbours, side by side."""
+    run = run or default_run()
     return outliers.neighbour_distances(extraction.stored_curves(Inputs(spark, data_dir), run), run.outliers)
 
 
-def approx_outlier_flights(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def approx_outlier_flights(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """Outlier flags with estimated scores, which cost far less than exact ones in a large country."""
+    run = run or default_run()
     return outliers.estimate_outliers(extraction.stored_curves(Inputs(spark, data_dir), run), run.outliers)
 
 
 def feature_columns(
-    spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN, output: str | None = None
+    spark: SparkSession, data_dir: str, run: RunSettings | None = None, output: str | None = None
 ) -> DataFrame:
     """Save each country's ordered list of model inputs, with an indicator per level seen in training."""
+    run = run or default_run()
     columns = training.prepare_all_countries(Inputs(spark, data_dir), run).columns
     return export(columns, output or new_folder(spark, "feature-columns"))
 
 
-def training_matrix(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def training_matrix(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """The labelled, encoded rows that the models are fitted on: no outlier flights and no zero labels."""
+    run = run or default_run()
     matrix = training.prepare_all_countries(Inputs(spark, data_dir), run).matrix
     return matrix.select(*OWN_FLIGHT, "pos", "lf", "numeric_inputs", "hot_slots")
 
 
-def scoring_matrix(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def scoring_matrix(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """Competitor flights encoded with exactly the inputs that their country's model is trained on."""
+    run = run or default_run()
     inputs = Inputs(spark, data_dir)
     prepared = training.prepare_all_countries(inputs, run)
     matrix = encoding.align_features(extraction.scoring_features(inputs, run), prepared.columns, run.lags, prepared.by)

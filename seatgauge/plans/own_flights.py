@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from seatgauge.functions.flights import OWN_FLIGHT
 from seatgauge.jobs import extraction
 from seatgauge.operators import fares, features, inventory, matching, series
-from seatgauge.plans.defaults import TRIAL_RUN
+from seatgauge.plans.defaults import default_run
 from seatgauge.runtime import concurrently, materialize, new_folder
 from seatgauge.settings import RunSettings
 from seatgauge.sources import exports
@@ -35,8 +35,9 @@ def inventory_quarantine(spark: SparkSession, data_dir: str, output: str | None
     return exports.export(malformed, output or new_folder(spark, "malformed-snapshots"))
 
 
-def domestic_inventory(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def domestic_inventory(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """The seat snapshots of each country's domestic flights that departed in the training span."""
+    run = run or default_run()
     inputs = Inputs(spark, data_dir)
     return inventory.domestic_snapshots(inputs.inventory, inputs.airports, run)
 
@@ -47,13 +48,15 @@ def daily_own_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     return fares.daily_own_fare(fares.own_legs(inputs.fare_history, inputs.own_sources))
 
 
-def priced_inventory(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def priced_inventory(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """The same day's own fare beside every snapshot that belongs to a training flight's history."""
+    run = run or default_run()
     return extraction.priced_snapshots(Inputs(spark, data_dir), run)
 
 
-def last_known_fares(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def last_known_fares(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """The latest own fare seen by each training snapshot's day: gap filling that never looks ahead."""
+    run = run or default_run()
     inputs = Inputs(spark, data_dir)
     legs = inventory.training_window(fares.own_legs(inputs.fare_history, inputs.own_sources), run)
     snapshots = extraction.training_snapshots(inputs, run).drop("departure_hour")
@@ -61,9 +64,10 @@ def last_known_fares(spark: SparkSession, data_dir: str, run: RunSettings = TRIA
 
 
 def extract_training_series(
-    spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN, output: str | None = None
+    spark: SparkSession, data_dir: str, run: RunSettings | None = None, output: str | None = None
 ) -> DataFrame:
     """Export, by country, one record per own flight with its price and load history nested inside."""
+    run = run or default_run()
     inputs = Inputs(spark, data_dir)
     records = _series_records(inputs, run).hint("rebalance", "country")
     steps = [
@@ -74,30 +78,34 @@ def extract_training_series(
 
 
 def import_training_series(
-    spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN, output: str | None = None
+    spark: SparkSession, data_dir: str, run: RunSettings | None = None, output: str | None = None
 ) -> DataFrame:
     """Write the own flight records as JSON lines, and read them back as one row per observation."""
+    run = run or default_run()
     folder = output or new_folder(spark, "training-series-json")
     exports.write_series_json(_series_records(Inputs(spark, data_dir), run), folder)
     rows = series.unnest_series(features.attach_flight_attributes(exports.read_series_json(spark, folder)))
     return rows.select(*OWN_FLIGHT, "pos", *series.OWN_ENTRY, *features.FLIGHT_ATTRIBUTES)
 
 
-def repaired_prices(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def repaired_prices(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """Every entry of the complete own flights, with its price before and after repair."""
+    run = run or default_run()
     complete = extraction.complete_flights(Inputs(spark, data_dir), run)
     rows = series.unnest_series(series.repair_prices(complete.withColumn("raw_prices", F.col("data.price")), run))
     raw_price = F.element_at("raw_prices", F.col("pos").cast("int"))
     return rows.select(*OWN_FLIGHT, "pos", "ap", "lf", raw_price.alias("raw_price"), "price")
 
 
-def training_features(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def training_features(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """The labelled rows of every complete own flight: repaired prices, their lags and changes, and calendar."""
+    run = run or default_run()
     return extraction.training_features(Inputs(spark, data_dir), run)
 
 
-def booking_curves(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def booking_curves(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """Each usable own flight's load factors over the horizon, nearest departure first."""
+    run = run or default_run()
     flights = materialize(extraction.trainable_flights(Inputs(spark, data_dir), run))
     extraction.count_short_curves(flights, run)
     return series.booking_curves(flights, run).select(*OWN_FLIGHT, "curve")

@@ -5,19 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seatgauge.jobs import extraction
-from seatgauge.plans.defaults import TRIAL_RUN
+from seatgauge.plans.defaults import default_run
 from seatgauge.reports import price_rules
 from seatgauge.settings import RunSettings
 from seatgauge.sources.inputs import Inputs
 
 
-def price_repair_error(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def price_repair_error(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """How far filled prices would lie from real ones for gaps of each length, to choose the repair limit."""
+    run = run or default_run()
     return price_rules.price_repair_error(extraction.complete_flights(Inputs(spark, data_dir), run))
 
 
-def departure_price_shift(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def departure_price_shift(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """Per route, the departure-day fare changes that training hides but scoring sees."""
+    run = run or default_run()
     return price_rules.departure_price_shift(extraction.complete_flights(Inputs(spark, data_dir), run))
 
 

@@ -10,89 +10,99 @@ from pyspark.sql import DataFrame, SparkSession
 from seatgauge.functions import flights
 from seatgauge.jobs import extraction
 from seatgauge.operators import features, series
-from seatgauge.plans.defaults import TRIAL_RUN
+from seatgauge.plans.defaults import default_run
 from seatgauge.reports.competitors import TIMETABLE_ORDER
 from seatgauge.settings import RunSettings
 from seatgauge.sources.inputs import Inputs
 
 
-def training_series(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def training_series(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """Every own flight of the training span as one row, with its observations nested."""
+    run = run or default_run()
     return extraction.own_flights(Inputs(spark, data_dir), run)
 
 
-def sequence_observations(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def sequence_observations(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """Every own flight's observations in the order on which repair and lags rely."""
     return series.unnest_series(training_series(spark, data_dir, run))
 
 
-def complete_training_series(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def complete_training_series(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """The observations of the own flights that were flown and have a full history."""
+    run = run or default_run()
     return series.unnest_series(_complete(spark, data_dir, run))
 
 
-def replace_departure_price(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def replace_departure_price(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """The complete own flights after their departure day has taken the price of the day before."""
+    run = run or default_run()
     return series.unnest_series(series.replace_departure_price(_complete(spark, data_dir, run)))
 
 
-def interpolate_prices(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def interpolate_prices(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """The complete own flights after short gaps in their prices have been filled as well."""
+    run = run or default_run()
     return series.unnest_series(series.repair_prices(_complete(spark, data_dir, run), run))
 
 
-def fully_priced_series(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def fully_priced_series(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """The repaired own flights that have no missing price left."""
+    run = run or default_run()
     return series.unnest_series(extraction.trainable_flights(Inputs(spark, data_dir), run))
 
 
-def price_lags(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def price_lags(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """The own observations within the horizon, each with its earlier prices."""
+    run = run or default_run()
     return features.price_lags(extraction.trainable_flights(Inputs(spark, data_dir), run), run.lags)
 
 
-def complete_feature_rows(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def complete_feature_rows(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """The lagged own observations that have a label."""
     return features.complete_feature_rows(price_lags(spark, data_dir, run))
 
 
-def price_deltas(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def price_deltas(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """The labelled own observations with the relative changes between their prices."""
+    run = run or default_run()
     return features.price_deltas(complete_feature_rows(spark, data_dir, run), run.lags)
 
 
-def nonzero_labels(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def nonzero_labels(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """The own feature rows whose load factor is not 0."""
+    run = run or default_run()
     return features.nonzero_labels(extraction.training_features(Inputs(spark, data_dir), run))
 
 
-def competitor_series(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def competitor_series(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """Every upcoming competitor flight as one row, with its daily fares nested."""
+    run = run or default_run()
     return extraction.competitor_flights(Inputs(spark, data_dir), run)
 
 
-def unnest_series(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def unnest_series(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """The upcoming competitor flights expanded again into one row per day."""
     return series.unnest_series(competitor_series(spark, data_dir, run))
 
 
-def complete_scoring_series(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def complete_scoring_series(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """The daily fares of the competitor flights that were quoted on every day of their history."""
+    run = run or default_run()
     return series.unnest_series(series.complete_scoring_series(competitor_series(spark, data_dir, run), run))
 
 
-def attach_flight_attributes(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def attach_flight_attributes(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """Each upcoming competitor flight's weekday, month and hour band."""
     return features.attach_flight_attributes(competitor_series(spark, data_dir, run).drop("data"))
 
 
-def flight_id(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def flight_id(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """Each upcoming competitor flight's id, which is the same on every run."""
     keys = competitor_series(spark, data_dir, run).drop("data")
     return keys.withColumn("flight_id", flights.flight_id(flights.COMPETITOR_FLIGHT))
 
 
-def order_flights(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def order_flights(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """The upcoming flights of all competitors together, sorted by route, date and time."""
     return competitor_series(spark, data_dir, run).drop("data").orderBy(*TIMETABLE_ORDER, *flights.COMPETITOR)
 

@@ -11,44 +11,50 @@ from seatgauge.models.boosting import error_measures, fit_models
 from seatgauge.models.store import ModelStore
 from seatgauge.models.training_set import usual_flights
 from seatgauge.operators import encoding, estimates, outliers
-from seatgauge.plans.defaults import TRIAL_RUN
+from seatgauge.plans.defaults import default_run
 from seatgauge.runtime import materialize, new_folder
 from seatgauge.settings import RunSettings
 from seatgauge.sources.inputs import Inputs
 
 
-def knn_outlier_scores(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def knn_outlier_scores(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """Each booking curve's distance to its nearest neighbours, by the measure that the run uses."""
+    run = run or default_run()
     distances = outliers.neighbour_distances(extraction.stored_curves(Inputs(spark, data_dir), run), run.outliers)
     return distances.select(*OWN_FLIGHT, F.col(f"{run.outliers.measure}_distance").alias("score"))
 
 
-def outlier_labels(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def outlier_labels(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """Each usable own flight, and whether its score lies above its country's threshold."""
+    run = run or default_run()
     flags = outliers.flag_outliers(extraction.stored_curves(Inputs(spark, data_dir), run), run.outliers)
     return flags.select(*OWN_FLIGHT, "is_outlier")
 
 
-def drop_outlier_flights(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def drop_outlier_flights(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """The own flights that remain for training once the outliers are gone."""
+    run = run or default_run()
     trainable = materialize(extraction.trainable_flights(Inputs(spark, data_dir), run))
     return usual_flights(trainable, run).select(*OWN_FLIGHT)
 
 
-def one_hot(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def one_hot(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """One row for each training flight and each indicator that it sets."""
+    run = run or default_run()
     flights = training.prepare_all_countries(Inputs(spark, data_dir), run).flights
     return flights.select(*OWN_FLIGHT, F.explode("hot_slots").alias("slot"))
 
 
-def assemble_features(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def assemble_features(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """Each training row's label, and all its inputs as one array in its model's order."""
+    run = run or default_run()
     matrix = training.prepare_all_countries(Inputs(spark, data_dir), run).matrix
     return matrix.select(*OWN_FLIGHT, "pos", "lf", encoding.dense_inputs().alias("inputs"))
 
 
-def align_features(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def align_features(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """Each competitor flight's inputs as one array in its model's order."""
+    run = run or default_run()
     inputs = Inputs(spark, data_dir)
     prepared = training.prepare_all_countries(inputs, run)
     matrix = encoding.align_features(extraction.scoring_features(inputs, run), prepared.columns, run.lags, prepared.by)
@@ -56,73 +62,86 @@ def align_features(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_
 
 
 def train_regressor(
-    spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN, output: str | None = None
+    spark: SparkSession, data_dir: str, run: RunSettings | None = None, output: str | None = None
 ) -> DataFrame:
     """The fitted trees themselves: every node of every country's model, with the input it splits on."""
+    run = run or default_run()
     store = ModelStore(spark, output or new_folder(spark, "models"))
     models = training.saved_or_trained(Inputs(spark, data_dir), store, run)
     nodes = store.nodes().join(models.columns, ["country", "slot"], "left")
     return nodes.select("country", "tree", "node", "output", F.col("name").alias("split_input"), "gain")
 
 
-def mean_absolute_error(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def mean_absolute_error(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """The models' error on their own training rows, per country and, with a null country, overall."""
+    run = run or default_run()
     prepared = training.prepare_training(Inputs(spark, data_dir), run)
     return fit_models(prepared).predict(prepared.matrix).rollup("country").agg(*error_measures())
 
 
-def fit_country(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN, country: str = "CL") -> DataFrame:
+def fit_country(spark: SparkSession, data_dir: str, run: RunSettings | None = None, country: str = "CL") -> DataFrame:
     """The training half of one country's daily run, summed up in one row."""
+    run = run or default_run()
     return training.training_report(training.train_models(Inputs(spark, data_dir), run.for_countries([country])))
 
 
-def score_flights(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def score_flights(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """Each scorable competitor flight's fare, and its model's unrounded output."""
+    run = run or default_run()
     inputs = Inputs(spark, data_dir)
     scored = training.train_models(inputs, run).score(extraction.scoring_features(inputs, run))
     return scored.select(*COMPETITOR_FLIGHT, "ap", "price", "prediction")
 
 
-def round_prediction(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def round_prediction(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """Each model output beside the rounded number that is published for it."""
     return estimates.with_published_estimate(score_flights(spark, data_dir, run))
 
 
-def attach_predictions(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def attach_predictions(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """The estimates under the ``flight_id`` of the exported series. Rejected flights have none."""
     return estimates.by_flight_id(round_prediction(spark, data_dir, run))
 
 
-def prediction_output(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def prediction_output(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """All countries' estimates in the eight published columns."""
+    run = run or default_run()
     return estimates.prediction_output(round_prediction(spark, data_dir, run), F.lit(run.run_date))
 
 
-def combine_competitors(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def combine_competitors(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """The published rows of all competitors together, each with the country and competitor that gave it."""
+    run = run or default_run()
     scored = round_prediction(spark, data_dir, run)
     return estimates.prediction_output(scored, F.lit(run.run_date), keep=["country", "competitor"])
 
 
 def predict_competitor(
-    spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN, country: str = "CL", competitor: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run: RunSettings | None = None,
+    country: str = "CL",
+    competitor: str | None = None,
 ) -> DataFrame:
     """The scoring half of one country's daily run, for one competitor or, by default, for each of them."""
+    run = run or default_run()
     rows = combine_competitors(spark, data_dir, run.for_countries([country])).drop("country")
     return rows if competitor is None else rows.where(F.col("competitor") == competitor)
 
 
 def estimate_load_factors(
-    spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN, country: str = "CL"
+    spark: SparkSession, data_dir: str, run: RunSettings | None = None, country: str = "CL"
 ) -> DataFrame:
     """A dry run: the rows that one country's daily run would publish."""
+    run = run or default_run()
     return prediction_output(spark, data_dir, run.for_countries([country]))
 
 
 def append_predictions(
-    spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN, output: str | None = None
+    spark: SparkSession, data_dir: str, run: RunSettings | None = None, output: str | None = None
 ) -> DataFrame:
     """The published table after all countries' estimates have been appended to it in one load."""
+    run = run or default_run()
     target = estimation.estimate_table(spark, output or new_folder(spark, "estimates"))
     estimation.publish_scored(target, round_prediction(spark, data_dir, run), run)
     return target.read()

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from seatgauge.functions import flights, schedule
 from seatgauge.jobs import extraction
 from seatgauge.operators import fares, inventory, matching
-from seatgauge.plans.defaults import TRIAL_RUN
+from seatgauge.plans.defaults import default_run
 from seatgauge.settings import RunSettings
 from seatgauge.sources.inputs import Inputs
 
 
-def scan_fares(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def scan_fares(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """The quotes of the run's countries from both fare tables, as read with their declared schema."""
+    run = run or default_run()
     return Inputs(spark, data_dir).for_countries(*run.trees).all_quotes
 
 
@@ -73,8 +74,9 @@ def split_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return _legs(spark, data_dir).select("quote_id", "leg", "route").withColumns(flights.split_route("route"))
 
 
-def daily_own_fare(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def daily_own_fare(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """The daily own fares that training reads: those of its span and its flights' histories."""
+    run = run or default_run()
     return fares.daily_own_fare(extraction.training_legs(Inputs(spark, data_dir), run))
 
 
@@ -86,12 +88,13 @@ def attach_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.attach_fares(domestic.select(*flights.OWN_FLIGHT, "observation_date", "lf"), legs)
 
 
-def scoring_window(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def scoring_window(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """The competitor legs that the run scores from."""
+    run = run or default_run()
     return fares.scoring_window(fares.timed_legs(extraction.competitor_legs(Inputs(spark, data_dir))), run)
 
 
-def daily_competitor_fare(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def daily_competitor_fare(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """The daily competitor fares that the run scores from."""
     return fares.daily_competitor_fare(scoring_window(spark, data_dir, run))
 

@@ -9,7 +9,7 @@ from seatgauge.functions.flights import OWN_FLIGHT
 from seatgauge.functions.schedule import minute_of_day
 from seatgauge.jobs import extraction
 from seatgauge.operators import features, inventory
-from seatgauge.plans.defaults import TRIAL_RUN
+from seatgauge.plans.defaults import default_run
 from seatgauge.settings import RunSettings
 from seatgauge.sources.inputs import Inputs
 
@@ -64,13 +64,15 @@ def domestic_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return domestic.select(*OWN_FLIGHT, "observation_date", "lf")
 
 
-def training_window(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def training_window(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """The snapshots, domestic or not, of flights that departed in the training span."""
+    run = run or default_run()
     return inventory.training_window(_typed(spark, data_dir), run)
 
 
-def history_horizon(spark: SparkSession, data_dir: str, run: RunSettings = TRIAL_RUN) -> DataFrame:
+def history_horizon(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """The training span's domestic snapshots that are recent enough to belong to a flight's history."""
+    run = run or default_run()
     return extraction.training_snapshots(Inputs(spark, data_dir), run)
 
 

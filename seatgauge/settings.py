@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import calendar
+import logging
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime, timedelta, timezone
 
+log = logging.getLogger(__name__)
+
 # Business days change at midnight at this fixed offset, all year round.
 BUSINESS_UTC_OFFSET = timedelta(hours=-4)
 
@@ -43,6 +46,12 @@ class TreeSettings:
     learning_rate: float
     rounds: int
 
+    def as_tuned(self) -> dict[str, float]:
+        """What a tuning run saves. Its number of trees is only noted, so that a trial cannot shorten later models."""
+        saved = asdict(self)
+        saved["tuned_with_rounds"] = saved.pop("rounds")
+        return saved
+
 
 # The tuned boosting settings of every country that is estimated by default.
 COUNTRY_TREES: Mapping[str, TreeSettings] = {
@@ -127,6 +136,17 @@ class RunSettings:
             raise ValueError(f"no tree settings for {', '.join(unknown)}")
         return replace(self, trees={country: self.trees[country] for country in countries})
 
+    def with_country_trees(self, given: Mapping[str, Mapping[str, float]]) -> RunSettings:
+        """The same settings, with some tree settings of some countries changed. A new country needs all of them."""
+        trees = dict(self.trees)
+        for country, settings in given.items():
+            changes = {name: value for name, value in settings.items() if name != "tuned_with_rounds"}
+            trees[country] = replace(trees[country], **changes) if country in trees else TreeSettings(**changes)
+            rounds = trees[country].rounds
+            if (tuned := settings.get("tuned_with_rounds", rounds)) != rounds:
+                log.warning("%s: settings that were tuned with %d trees may not suit %d", country, tuned, rounds)
+        return replace(self, trees=trees)
+
     def with_trees(self, **changes: float) -> RunSettings:
         """The same settings, with the given tree settings changed in every country."""
         return replace(self, trees={country: replace(trees, **changes) for country, trees in self.trees.items()})

@@ -10,14 +10,23 @@ from seatgauge.jobs.training import stored_flights
 from seatgauge.models.boosting import fit_models
 from seatgauge.models.store import ModelStore
 from seatgauge.models.training_set import TrainingSet
-from seatgauge.plans.defaults import TRIAL_RUN
 from seatgauge.runtime import build_session
 from tests.made_up import odd_tables, read_tables, write_tables
+from tests.trial import TRIAL_ROUNDS, TRIAL_RUN
 
 # The tables are tiny and the plans many, so a compact heap and quick compilation are fastest.
 JVM_OPTIONS = "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
+@pytest.fixture(scope="session", autouse=True)
+def trial_by_default():
+    """Named queries that are given no settings make the trial run."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv("SEATGAUGE_RUN_DATE", TRIAL_RUN.run_date.isoformat())
+        patch.setenv("SEATGAUGE_ROUNDS", str(TRIAL_ROUNDS))
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     work = tmp_path_factory.mktemp("spark")

@@ -10,10 +10,10 @@ from seatgauge import Inputs
 from seatgauge.cli import main
 from seatgauge.jobs import estimation, training
 from seatgauge.plans import competitor_flights_sql, replays
-from seatgauge.plans.defaults import TRIAL_RUN
 from seatgauge.plans.fragments_sql import DESIGNATOR_PARTS, ROUTE_PARTS
 from tests.compare import assert_same_rows, run_sql
 from tests.made_up import RUN_DATE, World, estimate, write_tables
+from tests.trial import TRIAL_RUN
 
 PUBLISHED_FLIGHT = ["carrier", "flight", "origin", "destination", "departure_date", "departure_time"]
 

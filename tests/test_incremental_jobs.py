@@ -10,9 +10,9 @@ from seatgauge import Inputs
 from seatgauge.jobs import extraction, feature_tables, merging
 from seatgauge.operators.inventory import typed_snapshots
 from seatgauge.plans import replays_sql
-from seatgauge.plans.defaults import TRIAL_RUN
 from tests.compare import assert_same_rows, run_sql
 from tests.made_up import RUN_DATE, as_frame, instant, read_tables
+from tests.trial import TRIAL_RUN
 
 
 def shuffled_loads(spark, folder, table):

@@ -13,12 +13,12 @@ from pyspark.ml.linalg import Vectors
 
 from seatgauge.cli import named_queries
 from seatgauge.models.store import ModelStore
-from seatgauge.plans.defaults import TRIAL_ROUNDS, TRIAL_RUN
 from seatgauge.plans.fragments_sql import DESIGNATOR_PARTS, ROUTE_PARTS
 from seatgauge.plans.model_inputs_sql import FLAG_OUTLIER_FLIGHTS
 from seatgauge.plans.steps.modelling_sql import ALIGN_FEATURES, ASSEMBLE_FEATURES
 from tests.compare import assert_same_rows, run_sql
 from tests.made_up import RUN_DATE, World, write_tables
+from tests.trial import TRIAL_ROUNDS, TRIAL_RUN
 
 QUERIES = named_queries()
 

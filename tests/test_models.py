@@ -16,9 +16,9 @@ from seatgauge.models.store import ModelStore
 from seatgauge.models.training_set import TrainingSet
 from seatgauge.operators.encoding import dense_inputs
 from seatgauge.plans import model_inputs_sql
-from seatgauge.plans.defaults import TRIAL_ROUNDS, TRIAL_RUN
 from seatgauge.runtime import materialize
 from tests.compare import assert_same_rows, run_sql
+from tests.trial import TRIAL_ROUNDS, TRIAL_RUN
 
 
 @pytest.fixture(scope="module")

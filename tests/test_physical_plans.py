@@ -7,7 +7,7 @@ import pytest
 from seatgauge import Inputs
 from seatgauge.cli import named_queries
 from seatgauge.jobs import extraction
-from seatgauge.plans.defaults import TRIAL_RUN
+from tests.trial import TRIAL_RUN
 
 QUERIES = named_queries()
 

@@ -21,9 +21,9 @@ from seatgauge.plans import (
     quality,
     quality_sql,
 )
-from seatgauge.plans.defaults import TRIAL_RUN
 from tests.compare import assert_same_rows, run_sql
 from tests.made_up import odd_tables, write_tables
+from tests.trial import TRIAL_RUN
 
 
 @pytest.fixture(autouse=True)

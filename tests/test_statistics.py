@@ -13,11 +13,11 @@ from seatgauge.models.effects import FACTORS
 from seatgauge.operators.features import price_names
 from seatgauge.plans import bookings, fare_studies, quality
 from seatgauge.plans.competitor_flights_sql import FARE_LEGS, SCORING_FEATURES
-from seatgauge.plans.defaults import TRIAL_RUN
 from seatgauge.plans.own_flights_sql import BOOKING_CURVES, TRAINING_FEATURES
 from seatgauge.reports import fare_statistics
 from seatgauge.reports.training_quality import PROFILE_QUANTILES
 from tests.compare import run_sql
+from tests.trial import TRIAL_RUN
 
 
 @pytest.fixture(params=["odd_dir", "small_dir"])

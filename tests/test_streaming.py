@@ -10,11 +10,11 @@ from seatgauge import Inputs
 from seatgauge.models.store import ModelStore
 from seatgauge.operators.estimates import with_published_estimate
 from seatgauge.plans import own_flights_sql, streams_sql
-from seatgauge.plans.defaults import TRIAL_RUN
 from seatgauge.streaming import competitors, feed, own_flights
 from seatgauge.streaming.live_table import Feed, LiveTable
 from tests.compare import assert_same_rows, run_sql
 from tests.made_up import World, as_table, read_tables
+from tests.trial import TRIAL_RUN
 
 STREAMED = ("inventory", "fare_history", "fare_feed")
 
