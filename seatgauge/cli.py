@@ -23,6 +23,7 @@ from seatgauge.sources.files import Location
 from seatgauge.sources.inputs import Inputs
 from seatgauge.sources.layout import GRAINS
 from seatgauge.sources.schemas import INPUT_TABLES
+from seatgauge.sources.versioned_table import VersionedTable
 from seatgauge.streaming import competitors, feed, own_flights
 
 log = logging.getLogger(__name__)
@@ -139,6 +140,14 @@ def _query(inputs: Inputs, run: RunSettings, args: Arguments) -> None:
         result.show()
 
 
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Fold a table's changes into its files, and print the folders that can then be deleted."""
+    table = VersionedTable(spark, args.target)
+    table.compact()
+    for folder in table.superseded(args.keep_versions):
+        print(folder)
+
+
 def _saved_models(inputs: Inputs, args: Arguments) -> ModelStore:
     if not args.models or not ModelStore(inputs.spark, args.models).countries():
         raise CommandFailed("--models must name a folder of saved models")
@@ -217,6 +226,10 @@ def build_parser() -> argparse.ArgumentParser:
     add("--output", metavar="FOLDER", help="where the query keeps the tables or models that it writes")
     add("--save", metavar="FOLDER", help="write the result as Parquet instead of showing its first rows")
 
+    add = commands.add_parser("compact", help=_compact.__doc__, description=_compact.__doc__).add_argument
+    add("target", metavar="FOLDER", help="a table that 'merge', 'roll-features' or a stream keeps")
+    add("--keep-versions", type=int, default=2, help="versions that readers may still be using")
+
     commands.add_parser("list", help="List the named queries.")
     return parser
 
@@ -245,9 +258,13 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name}: {inspect.getdoc(query)}")
         return 0
 
+    spark = SparkSession.getActiveSession() or build_session()
+    if args.command == "compact":
+        _compact(spark, args)
+        return 0
+
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(args.log_level)
-    spark = SparkSession.getActiveSession() or build_session()
     overrides = {table: spark.table(name) for table, name in args.table}
     try:
         args.handler(Inputs(spark, args.data, overrides, quarantine=args.quarantine), _run_settings(spark, args), args)

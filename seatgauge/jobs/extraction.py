@@ -6,11 +6,12 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatgauge.functions.flights import OWN_FLIGHT
 from seatgauge.operators import fares, features, inventory, matching, series
+from seatgauge.operators.keyed import union_all
 from seatgauge.operators.skew import hot_keys, key_sample, split_hot
 from seatgauge.runtime import materialize, new_folder
 from seatgauge.settings import RunSettings
@@ -72,6 +73,13 @@ def trainable_flights(inputs: Inputs, run: RunSettings) -> DataFrame:
     return series.fully_priced_series(series.repair_prices(complete_flights(inputs, run), run))
 
 
+def flights_concerned(inputs: Inputs, run: RunSettings, of_inventory: Column, of_fares: Column) -> DataFrame:
+    """The training span's scheduled flights that have a raw snapshot or quote for which a condition holds."""
+    snapshots = inventory.training_snapshots(inputs.inventory.where(of_inventory), inputs.airports, run)
+    legs = matching.by_flight_number(fares.training_legs(inputs.fare_history.where(of_fares), inputs.own_sources, run))
+    return union_all(side.select(*inventory.SCHEDULED_FLIGHT) for side in (snapshots, legs)).distinct()
+
+
 def stored_curves(inputs: Inputs, run: RunSettings) -> DataFrame:
     """The whole booking curves of the trainable own flights, stored for the searches that read them again."""
     return materialize(series.booking_curves(trainable_flights(inputs, run), run).drop("data"))

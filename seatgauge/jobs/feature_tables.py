@@ -3,25 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatgauge.functions.flights import OWN_FLIGHT
 from seatgauge.jobs import extraction
-from seatgauge.operators import fares, features, inventory, matching, series
+from seatgauge.operators import features, matching, series
+from seatgauge.operators.inventory import SCHEDULED_FLIGHT
 from seatgauge.operators.keyed import join_on, union_all
-from seatgauge.operators.skew import split_hot
-from seatgauge.runtime import MAX_BROADCAST_KEYS, broadcast_if_small, collect_summary, materialize
+from seatgauge.operators.skew import hot_keys, key_sample, split_hot
+from seatgauge.runtime import MAX_BROADCAST_KEYS, broadcast_if_small, collect_summary, materialize, summary_frame
 from seatgauge.settings import RunSettings
 from seatgauge.sources.inputs import Inputs
 from seatgauge.sources.layout import Layout
 from seatgauge.sources.versioned_table import VersionedTable
 
-# A late row can change every own flight that shares these columns with it, in any country and at any time.
-AFFECTED_FLIGHTS = ("flight_no", "departure_date", "route")
-
 
 def scoring_feature_table(spark: SparkSession, path: str) -> VersionedTable:
     """The table of past runs' scoring features."""
@@ -43,56 +42,62 @@ def training_feature_table(spark: SparkSession, path: str, grain: str = "month")
 def roll_training_features(inputs: Inputs, table: VersionedTable, run: RunSettings) -> None:
     """Make the table equal to the run's training features, building it if it does not exist.
 
-    Only flights that enter the training span, or that a row loaded since the last update concerns, are
-    computed again. The table records how far it has read, in the same step that changes its rows.
+    Only flights that enter the training span, or that a row loaded since the last update concerns, are computed
+    and written. Partitions that leave the span go without being read. The table records how far it has read, in the
+    same step that changes its rows.
     """
-    progress = {"span": [day.isoformat() for day in run.training_span], "last_loads": _last_loads(inputs)}
+    seen = table.progress.get("last_loads", {})
+    # The last load that was seen may have been incomplete, so it counts as late too.
+    is_late = {name: _loaded_from(seen.get(name)) for name in ("inventory", "fare_history")}
+    progress = {"span": [day.isoformat() for day in run.training_span], "last_loads": _last_loads(inputs, is_late)}
     if not table.exists:
         flights = extraction.trainable_flights(inputs, run).withColumn("added_on", F.lit(run.run_date))
         # Flights are arranged before they are expanded, as they are a fraction of the size of their rows.
-        table.replace_arranged(features.training_features(table.layout.arrange(flights), run), **progress)
+        table.change(features.training_features(table.layout.arrange(flights), run), **progress)
         return
 
-    changed = materialize(_changed_flights(inputs, table.progress["last_loads"], run))
+    changed = materialize(extraction.flights_concerned(inputs, run, is_late["inventory"], is_late["fare_history"]))
     rebuilt = _rebuilt_flights(inputs, changed, [date.fromisoformat(day) for day in table.progress["span"]], run)
-    earlier = table.read_keys(changed).select(*OWN_FLIGHT, "added_on").distinct()
+    earlier = materialize(table.read_keys(changed).select(*OWN_FLIGHT, "added_on").distinct())
     dated = join_on(rebuilt, earlier, OWN_FLIGHT, "left")
-    flights = materialize(dated.withColumn("added_on", F.coalesce("added_on", F.lit(run.run_date))))
-    expired = table.read().where(~F.col("departure_date").between(*run.training_span))
-    replaced = union_all(rows.select(*AFFECTED_FLIGHTS) for rows in (changed, flights, expired)).distinct()
-    table.replace_keys(materialize(replaced), features.training_features(flights, run), **progress)
+    flights = table.layout.arrange(dated.withColumn("added_on", F.coalesce("added_on", F.lit(run.run_date))))
+
+    ends = table.partitions_of(summary_frame(inputs.spark, zip(run.training_span), "departure_date date"))
+    outside = [label for label in table.partitions if not min(ends) <= label <= max(ends)]
+    expired = table.read(ends).where(~F.col("departure_date").between(*run.training_span))
+    removed = materialize(union_all(rows.select(*SCHEDULED_FLIGHT) for rows in (earlier, expired)).distinct())
+    table.change(features.training_features(flights, run), removed, outside, **progress)
 
 
 def _rebuilt_flights(inputs: Inputs, changed: DataFrame, earlier_span: Sequence[date], run: RunSettings) -> DataFrame:
-    """The trainable series of the flights that have changed, or that did not depart in the earlier span."""
+    """The trainable series of the flights that have changed, or that did not depart in the earlier span.
+
+    Both kinds share one scan, which starts at the first such departure.
+    """
+    first, last = run.training_span
+    if first >= earlier_span[0]:
+        first_changed = changed.agg(F.min("departure_date")).first()[0] or last
+        run = replace(run, training_from=max(first, min(first_changed, earlier_span[1])))
     marks = broadcast_if_small(changed, MAX_BROADCAST_KEYS).withColumn("is_changed", F.lit(True))
 
     def stale(rows: DataFrame) -> DataFrame:
-        marked = join_on(rows, marks, AFFECTED_FLIGHTS, "left")
+        marked = join_on(rows, marks, SCHEDULED_FLIGHT, "left")
         return marked.where(F.col("is_changed") | ~F.col("departure_date").between(*earlier_span))
 
     legs = extraction.training_legs(inputs, run).withColumn("designator", F.col("flight_no"))
     stale_legs = stale(matching.by_flight_number(legs)).withColumn("flight_no", F.col("designator"))
-    snapshots, _ = split_hot(extraction.training_snapshots(inputs, run), extraction.overlong_flights(inputs, run))
-    flights = series.training_series(stale(snapshots), stale_legs)
+    snapshots = materialize(stale(extraction.training_snapshots(inputs, run)))
+    overlong = hot_keys(key_sample(snapshots), OWN_FLIGHT).where(F.col("sampled") > run.history_days + 1)
+    flights = series.training_series(split_hot(snapshots, overlong)[0], stale_legs)
     return series.fully_priced_series(series.repair_prices(series.complete_training_series(flights, run), run))
 
 
-def _last_loads(inputs: Inputs) -> dict[str, int | None]:
-    """The latest load time of both tables that training reads, in microseconds since 1970."""
-    tables = {"inventory": inputs.inventory, "fare_history": inputs.fare_history}
-    latest = F.unix_micros(F.max("loaded_at")).alias("latest")
-    per_table = union_all(rows.agg(F.lit(name).alias("table"), latest) for name, rows in tables.items())
-    return dict(collect_summary(per_table))
-
+def _loaded_from(microseconds: int | None) -> Column:
+    return F.lit(True) if microseconds is None else F.col("loaded_at") >= F.timestamp_micros(F.lit(microseconds))
 
-def _changed_flights(inputs: Inputs, last_loads: Mapping[str, int | None], run: RunSettings) -> DataFrame:
-    """The flights that have rows from the last load seen, which may have been incomplete, or a later one."""
 
-    def late(rows: DataFrame, table: str) -> DataFrame:
-        seen = last_loads[table]
-        return rows if seen is None else rows.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(seen)))
-
-    snapshots = inventory.training_snapshots(late(inputs.inventory, "inventory"), inputs.airports, run)
-    legs = fares.training_legs(late(inputs.fare_history, "fare_history"), inputs.own_sources, run)
-    return union_all(side.select(*AFFECTED_FLIGHTS) for side in (snapshots, matching.by_flight_number(legs))).distinct()
+def _last_loads(inputs: Inputs, is_late: Mapping[str, Column]) -> dict[str, int | None]:
+    """Each table's latest load time, in microseconds since 1970. Only files with late rows are read."""
+    latest = F.unix_micros(F.max("loaded_at")).alias("latest")
+    late = {name: inputs.read(name).where(condition) for name, condition in is_late.items()}
+    return dict(collect_summary(union_all(rows.agg(F.lit(name).alias("table"), latest) for name, rows in late.items())))

@@ -96,10 +96,14 @@ def history_horizon(rows: DataFrame, run: RunSettings) -> DataFrame:
     return rows.where(F.col("ap") <= run.history_days)
 
 
+def domestic_observations(snapshots: DataFrame, airports: DataFrame) -> DataFrame:
+    """The typed snapshots of domestic flights, with only the columns that training needs."""
+    return domestic_flights(snapshots, airports).select(*OWN_FLIGHT, "departure_hour", "observation_date", "ap", "lf")
+
+
 def domestic_snapshots(inventory: DataFrame, airports: DataFrame, run: RunSettings) -> DataFrame:
     """From raw rows to the typed snapshots of domestic flights that departed within the training span."""
-    domestic = domestic_flights(snapshots_departing(inventory, *run.training_span), airports)
-    return domestic.select(*OWN_FLIGHT, "departure_hour", "observation_date", "ap", "lf")
+    return domestic_observations(snapshots_departing(inventory, *run.training_span), airports)
 
 
 def training_snapshots(inventory: DataFrame, airports: DataFrame, run: RunSettings) -> DataFrame:

@@ -15,7 +15,7 @@ class Layout:
     """A rule that gives each row the label of its partition, stored in the folder ``<name>=<label>``.
 
     The label is derived and the columns stay in the files, so no value has to survive being a folder name.
-    A finer layout means less to rewrite for a small change, and more files.
+    A finer layout means less to read for a small change, and more files.
     """
 
     name: str

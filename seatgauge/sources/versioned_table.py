@@ -1,4 +1,4 @@
-"""A Parquet table whose partitions can be replaced without ever being half written."""
+"""A Parquet table that is never half written, and whose changes cost what they change."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from seatgauge.operators.keyed import join_on
 from seatgauge.runtime import MAX_BROADCAST_KEYS, collect_summary, materialize
@@ -16,29 +15,38 @@ from seatgauge.sources.files import Location
 from seatgauge.sources.layout import Layout
 from seatgauge.sources.schemas import SchemaMismatch, ddl
 
+VERSION = "_version"
+
 
 class VersionedTable:
-    """A table that is changed by rewriting only the partitions concerned.
+    """A table that is changed by adding files, never by rewriting them.
 
-    A change writes those partitions to a new folder, and then a small numbered manifest that names the
-    current folder of every partition. Until the manifest exists, readers see the earlier table, so a
-    stopped change does no harm and can be run again. Nothing is ever deleted.
+    A change writes its new rows, the keys whose earlier rows it removes, and then a small numbered manifest that
+    lists both kinds of folder for every partition. Readers apply the removals, until ``compact`` folds them in.
+    Before the manifest exists, readers see the earlier table, so a stopped change does no harm and can be run again.
+    Nothing is ever deleted; ``superseded`` tells what may be.
 
     An instance stays at the version it opened or last wrote. If another writer has moved on, it fails.
     With ``columns``, the table reads as empty until it is first written; without, its first rows declare them.
+    Without ``layout``, the table must exist.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, layout: Layout, columns: Mapping[str, str] | None = None
+        self, spark: SparkSession, path: str, layout: Layout | None = None, columns: Mapping[str, str] | None = None
     ) -> None:
         self.spark = spark
         self.folder = Location(spark, path)
-        self.layout = layout
         manifests = [name for name in (self.folder / "versions").names() if name.endswith(".json")]
-        unwritten = {"version": 0, "layout": layout.name, "columns": columns, "partitions": {}, "progress": {}}
-        self._manifest = (self.folder / "versions" / manifests[-1]).read_json() if manifests else unwritten
-        if self._manifest["layout"] != layout.name:
-            raise ValueError(f"{path} is laid out {self._manifest['layout']}, not {layout.name}")
+        if manifests:
+            self._manifest = (self.folder / "versions" / manifests[-1]).read_json()
+        elif layout:
+            content = {"columns": columns, "key": None, "partitions": {}, "removals": {}}
+            self._manifest = {"version": 0, "layout": [layout.name, layout.label_sql], **content, "progress": {}}
+        else:
+            raise FileNotFoundError(f"no table at {path}")
+        self.layout = Layout(*self._manifest["layout"])
+        if layout and layout.name != self.layout.name:
+            raise ValueError(f"{path} is laid out {self.layout.name}, not {layout.name}")
 
     @property
     def exists(self) -> bool:
@@ -47,7 +55,7 @@ class VersionedTable:
 
     @property
     def partitions(self) -> list[str]:
-        """The labels of the partitions that hold rows."""
+        """The labels of the partitions that have files."""
         return sorted(self._manifest["partitions"])
 
     @property
@@ -56,79 +64,125 @@ class VersionedTable:
         return self._manifest["progress"]
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The rows of the given partitions, or of all."""
-        if not self._manifest["columns"]:
+        """The rows of the given partitions, or of all. Only partitions with pending removals need a join."""
+        manifest = self._manifest
+        columns, stored, removals = manifest["columns"], manifest["partitions"], manifest["removals"]
+        if not columns:
             raise FileNotFoundError(f"no table at {self.folder.path}")
-        stored = self._manifest["partitions"]
         wanted = stored.keys() if partitions is None else stored.keys() & set(partitions)
-        schema = StructType.fromDDL(ddl(self._manifest["columns"]))
-        return self.spark.read.schema(schema).parquet(*[(self.folder / stored[label]).path for label in wanted])
+        pending = wanted & removals.keys()
+        settled = self._scan([path for label in wanted - pending for path in stored[label]], columns)
+        if not pending:
+            return settled
+
+        rows = self._scan([path for label in pending for path in stored[label]], {**columns, VERSION: "bigint"})
+        counts = {path: count for label in pending for path, count in removals[label].items()}
+        removed = self._scan(counts, {name: columns[name] for name in manifest["key"]} | {VERSION: "bigint"})
+        is_removed = [rows[name].eqNullSafe(removed[name]) for name in manifest["key"]]
+        left = rows.join(_sized(removed, counts), [*is_removed, rows[VERSION] < removed[VERSION]], "anti")
+        return settled.unionByName(left.drop(VERSION))
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that match a row of ``keys``. Only the partitions of those keys are read."""
+        touched = self.partitions_of(keys)
+        return join_on(self.read(touched), _sized(keys, touched), keys.columns, "semi")
 
     def partitions_of(self, rows: DataFrame) -> dict[str, int]:
         """The labels of the partitions that these rows belong to, each with the number of those rows."""
         return dict(collect_summary(rows.groupBy(self.layout.label).count()))
 
-    def replace(self, rows: DataFrame, partitions: Iterable[str] = (), **progress: Any) -> None:
-        """Make ``rows`` the whole content of the partitions they belong to, and of ``partitions``."""
-        self.replace_arranged(self.layout.arrange(rows), partitions, **progress)
-
-    def replace_arranged(self, rows: DataFrame, partitions: Iterable[str] = (), **progress: Any) -> None:
-        """``replace`` without a shuffle, for rows that the layout arranged or that come from this table."""
-        columns = dict(self._manifest["columns"] or rows.dtypes)
-        if sorted(rows.dtypes) != sorted(columns.items()):
-            raise SchemaMismatch(f"the rows have the columns {ddl(dict(rows.dtypes))}; expected {ddl(columns)}")
-        version = self._manifest["version"] + 1
-        data = f"data/{version:010d}-{uuid.uuid4().hex[:8]}"
-        self.layout.write(rows.select(*columns), (self.folder / data).path)
-
-        emptied, prefix = set(partitions), f"{self.layout.name}="
-        current = {label: path for label, path in self._manifest["partitions"].items() if label not in emptied}
-        written = [name for name in (self.folder / data).names() if name.startswith(prefix)]
-        manifest = {
-            "version": version,
-            "layout": self.layout.name,
-            "columns": columns,
-            "partitions": current | {name.removeprefix(prefix): f"{data}/{name}" for name in written},
-            "progress": {**self.progress, **progress},
-        }
-        (self.folder / "versions" / f"{version:010d}.json").write_json(manifest)
-        self._manifest = manifest
+    def append(self, rows: DataFrame, **progress: Any) -> None:
+        """Add rows to those that are stored."""
+        self.change(self.layout.arrange(rows), **progress)
+
+    def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None, **progress: Any) -> None:
+        """Put ``rows`` in place of the given partitions, or of the whole table."""
+        emptied = self.partitions if partitions is None else partitions
+        self.change(self.layout.arrange(rows), emptied=emptied, **progress)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, emptied: Iterable[str] = (), **progress: Any) -> None:
+        """Remove the stored rows that match a row of ``keys``, and the partitions ``emptied``; then add ``rows``."""
+        self.change(self.layout.arrange(rows), keys, emptied, **progress)
 
     def merge(
         self, changes: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame], **progress: Any
     ) -> None:
-        """Upsert: store what ``combine`` makes of the changes together with the stored rows of the same ``key``.
-
-        The layout must keep each key in one partition. While the changes are few enough to broadcast their
-        keys' hashes, all other stored rows are copied without being shuffled.
-        """
+        """Upsert: store what ``combine`` makes of the changes together with the stored rows of the same ``key``."""
         if not self.exists:
-            self.replace(combine(changes), **progress)
+            self.append(combine(changes), **progress)
             return
         changes = materialize(combine(changes))
-        touched = self.partitions_of(changes)
-        contested, kept = self.read(touched), self.read([])
-        if sum(touched.values()) <= MAX_BROADCAST_KEYS:
-            hashes = F.broadcast(changes.select(F.xxhash64(*key).alias("_changed")))
-            is_changed = F.xxhash64(*key) == F.col("_changed")
-            contested, kept = contested.join(hashes, is_changed, "semi"), contested.join(hashes, is_changed, "anti")
-        combined = self.layout.arrange(combine(contested.unionByName(changes)))
-        self.replace_arranged(kept.unionByName(combined), touched, **progress)
-
-    def replace_keys(self, keys: DataFrame, rows: DataFrame, **progress: Any) -> None:
-        """Delete the stored rows that match a row of ``keys``, and insert ``rows``, which all match one."""
-        if not self.exists:
-            self.replace(rows, **progress)
-            return
-        touched = self.partitions_of(keys)
-        if sum(touched.values()) <= MAX_BROADCAST_KEYS:
-            kept = join_on(self.read(touched), F.broadcast(keys), keys.columns, "anti")
-        else:
-            kept = self.layout.arrange(join_on(self.read(touched), keys, keys.columns, "anti"))
-        self.replace_arranged(kept.unionByName(self.layout.arrange(rows)), touched, **progress)
+        contested = materialize(self.read_keys(changes.select(*key)))
+        self.replace_keys(contested.select(*key), combine(contested.unionByName(changes)), **progress)
 
-    def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that match a row of ``keys``. Only the partitions of those keys are read."""
-        touched = self.partitions_of(keys)
-        wanted = F.broadcast(keys) if sum(touched.values()) <= MAX_BROADCAST_KEYS else keys
-        return join_on(self.read(touched), wanted, keys.columns, "semi")
+    def change(
+        self, arranged: DataFrame, removed: DataFrame | None = None, emptied: Iterable[str] = (), **progress: Any
+    ) -> None:
+        """Write one version: empty some partitions, remove the rows of some keys, and add rows without a shuffle.
+
+        All removals from one table must name the same columns, and these must decide a row's partition.
+        """
+        earlier, emptied = self._manifest, set(emptied)
+        columns, key = dict(earlier["columns"] or arranged.dtypes), earlier["key"]
+        if sorted(arranged.dtypes) != sorted(columns.items()):
+            raise SchemaMismatch(f"the rows have the columns {ddl(dict(arranged.dtypes))}; expected {ddl(columns)}")
+        version = earlier["version"] + 1
+        partitions, removals = (
+            {label: paths for label, paths in earlier[kind].items() if label not in emptied}
+            for kind in ("partitions", "removals")
+        )
+        if removed is not None and partitions.keys() & (counts := self.partitions_of(removed)):
+            key = key or sorted(removed.columns)
+            if sorted(removed.columns) != key:
+                raise SchemaMismatch(f"rows of this table are removed by {', '.join(key)}")
+            for label, path in self._write(self.layout.arrange(removed), "removed", version).items():
+                if label in partitions:
+                    removals[label] = {**removals.get(label, {}), path: counts[label]}
+        for label, path in self._write(arranged.select(*columns), "data", version).items():
+            partitions[label] = [*partitions.get(label, []), path]
+
+        content = {"columns": columns, "key": key, "partitions": partitions, "removals": removals}
+        manifest = earlier | content | {"version": version, "progress": {**self.progress, **progress}}
+        self._manifest_file(version).write_json(manifest)
+        self._manifest = manifest
+
+    def compact(self, max_folders: int = 1) -> list[str]:
+        """Rewrite, and name, the partitions that are spread over more than so many folders. No row changes."""
+        stored, removals = self._manifest["partitions"], self._manifest["removals"]
+        crowded = [label for label in sorted(stored) if len(stored[label]) + len(removals.get(label, ())) > max_folders]
+        if crowded:
+            self.replace(self.read(crowded), crowded)
+        return crowded
+
+    def superseded(self, keep_versions: int = 1) -> list[str]:
+        """The folders that none of the last versions uses. They may be deleted once no older one is being read."""
+        if keep_versions < 1:
+            raise ValueError("the current version must be kept")
+        current, used = self._manifest["version"], set()
+        for version in range(max(current - keep_versions, 0) + 1, current + 1):
+            manifest = self._manifest_file(version).read_json()
+            used.update(*manifest["partitions"].values(), *manifest["removals"].values())
+        writes = [f"{kind}/{name}" for kind in ("data", "removed") for name in (self.folder / kind).names()]
+        finished = [write for write in writes if int(write.split("/")[1].split("-")[0]) <= current]
+        folders = [path for write in finished for path in self._partition_folders(write).values()]
+        return [(self.folder / path).path for path in folders if path not in used]
+
+    def _manifest_file(self, version: int) -> Location:
+        return self.folder / "versions" / f"{version:010d}.json"
+
+    def _scan(self, paths: Iterable[str], columns: Mapping[str, str]) -> DataFrame:
+        return self.spark.read.schema(ddl(columns)).parquet(*[(self.folder / path).path for path in sorted(paths)])
+
+    def _write(self, arranged: DataFrame, kind: str, version: int) -> dict[str, str]:
+        write = f"{kind}/{version:010d}-{uuid.uuid4().hex[:8]}"
+        self.layout.write(arranged.withColumn(VERSION, F.lit(version).cast("long")), (self.folder / write).path)
+        return self._partition_folders(write)
+
+    def _partition_folders(self, write: str) -> dict[str, str]:
+        prefix, names = f"{self.layout.name}=", (self.folder / write).names()
+        return {name.removeprefix(prefix): f"{write}/{name}" for name in names if name.startswith(prefix)}
+
+
+def _sized(keys: DataFrame, counts: Mapping[str, int]) -> DataFrame:
+    """Keys marked for broadcast if their counts show that they are few, so that the stored rows need no shuffle."""
+    return F.broadcast(keys) if sum(counts.values()) <= MAX_BROADCAST_KEYS else keys

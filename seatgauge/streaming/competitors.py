@@ -17,7 +17,14 @@ from seatgauge.settings import RunSettings
 from seatgauge.sources.inputs import Inputs
 from seatgauge.sources.layout import Layout
 from seatgauge.sources.versioned_table import VersionedTable
-from seatgauge.streaming.live_table import Feed, LiveTable, is_applied, merge_batch, quarantine_batch
+from seatgauge.streaming.live_table import (
+    MAX_PARTITION_FOLDERS,
+    Feed,
+    LiveTable,
+    is_applied,
+    merge_batch,
+    quarantine_batch,
+)
 
 
 class _DailyFares:
@@ -83,6 +90,7 @@ def _derived_from_daily_fares(
         elif not is_applied(derived, batch_id):
             flights = materialize(legs.select(*COMPETITOR_FLIGHT).distinct())
             derived.replace_keys(flights, derive(daily.table.read_keys(flights)), batch_id=batch_id)
+            derived.compact(MAX_PARTITION_FOLDERS)
 
     def read() -> DataFrame:
         return derived.read() if derived.exists else derive(daily.table.read([]))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,15 +42,15 @@ def version_counts(versions: DataFrame) -> DataFrame:
 def feed_volume(inputs: Inputs, folder: str, grain: str = "week") -> LiveTable:
     """Each source's quotes, nonstop quotes and priced legs over a sliding day, to reveal a failing collector."""
     arrivals = feed_quality.quote_volumes(inputs.stream("fare_feed"))
-    layout = Layout.by_instant("window_start", grain)
-    return _summary_of(arrivals, folder, layout, feed_quality.sliding_volumes, feed_quality.add_volumes)
+    layout, key = Layout.by_instant("window_start", grain), ["country", "source", "window_start"]
+    return _summary_of(arrivals, folder, layout, key, feed_quality.sliding_volumes, feed_quality.add_volumes)
 
 
 def delivery_sessions(inputs: Inputs, folder: str) -> LiveTable:
     """Each source's separate deliveries. A row that arrives out of order may unite two of them."""
     arrivals = inputs.stream("fare_feed").select("country", "source", "loaded_at", "observation_date")
-    layout = Layout.by_text("country")
-    return _summary_of(arrivals, folder, layout, feed_quality.delivery_fragments, feed_quality.unite_deliveries)
+    layout, key = Layout.by_text("country"), ["country", "source"]
+    return _summary_of(arrivals, folder, layout, key, feed_quality.delivery_fragments, feed_quality.unite_deliveries)
 
 
 def _not_yet_stored(versions: DataFrame, table: AppendTable) -> DataFrame:
@@ -67,12 +67,13 @@ def _summary_of(
     arrivals: DataFrame,
     folder: str,
     layout: Layout,
+    key: Sequence[str],
     summarise: Callable[[DataFrame], DataFrame],
     combine: Callable[[DataFrame], DataFrame],
 ) -> LiveTable:
     table = VersionedTable(arrivals.sparkSession, f"{folder}/summary", layout, dict(summarise(arrivals).dtypes))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(table, summarise(batch), batch_id, ["country", "source"], combine)
+        merge_batch(table, summarise(batch), batch_id, key, combine)
 
     return LiveTable(folder, {"fare_feed": Feed(arrivals, apply_batch)}, table.read)

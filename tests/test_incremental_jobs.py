@@ -3,13 +3,14 @@
 import random
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from seatgauge import Inputs
 from seatgauge.jobs import extraction, feature_tables, merging
 from seatgauge.operators.inventory import typed_snapshots
-from seatgauge.plans import replays_sql
+from seatgauge.plans import replays, replays_sql
 from tests.compare import assert_same_rows, run_sql
 from tests.made_up import RUN_DATE, as_frame, instant, read_tables
 from tests.trial import TRIAL_RUN
@@ -22,6 +23,26 @@ def shuffled_loads(spark, folder, table):
     return [as_frame(spark, table, rows[start::3]) for start in (0, 1, 2, 0)]
 
 
+def rows_written(table_folder, version):
+    """The rows and removed keys that one version of a table wrote."""
+    return sum(pq.read_metadata(file).num_rows for file in table_folder.glob(f"*/{version:010d}-*/*/*.parquet"))
+
+
+def test_correcting_one_row_in_a_hundred_in_every_month_writes_little(spark, small_dir, tmp_path):
+    snapshots = typed_snapshots(Inputs(spark, small_dir).inventory)
+    table = merging.snapshot_table(spark, str(tmp_path))
+    merging.merge_snapshots(table, snapshots)
+    stored, chosen = table.read().count(), table.read().sample(0.01, seed=0)
+    merging.merge_snapshots(table, chosen.withColumn("loaded_at", F.lit(instant(date(2025, 1, 1)))))
+    assert len(table.partitions_of(chosen)) > 12 and rows_written(tmp_path, 2) < 0.03 * stored
+    assert table.read().agg(F.count("*"), F.count_if(F.year("loaded_at") == 2025)).first() == (stored, chosen.count())
+
+
+def test_rolling_on_by_a_week_writes_little(spark, small_dir, tmp_path):
+    replays.roll_training_features(spark, small_dir, output=str(tmp_path))
+    assert 0 < rows_written(tmp_path, 2) < 0.1 * rows_written(tmp_path, 1)
+
+
 def test_snapshots_merge_in_any_order(spark, odd_dir, tmp_path):
     table = merging.snapshot_table(spark, str(tmp_path))
     for load in shuffled_loads(spark, odd_dir, "inventory"):

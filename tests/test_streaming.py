@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the arrival order, the batch boundaries and the restarts."""
 
 import random
+from datetime import date
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -10,10 +11,10 @@ from seatgauge import Inputs
 from seatgauge.models.store import ModelStore
 from seatgauge.operators.estimates import with_published_estimate
 from seatgauge.plans import own_flights_sql, streams_sql
-from seatgauge.streaming import competitors, feed, own_flights
+from seatgauge.streaming import competitors, feed, live_table, own_flights
 from seatgauge.streaming.live_table import Feed, LiveTable
 from tests.compare import assert_same_rows, run_sql
-from tests.made_up import World, as_table, read_tables
+from tests.made_up import World, as_table, instant, read_tables
 from tests.trial import TRIAL_RUN
 
 STREAMED = ("inventory", "fare_history", "fare_feed")
@@ -91,7 +92,18 @@ def test_streamed_estimates_equal_scoring_the_final_features(spark, odd_dir, tmp
     assert_same_rows(streamed, with_published_estimate(models.score(features)).select(*streamed.columns))
 
 
-def test_a_late_quote_withdraws_an_alert(spark, tmp_path):
+def test_priced_inventory_follows_the_run_date_across_a_restart(spark, odd_dir, tmp_path):
+    landing, first_day = Landing(spark, tmp_path, read_tables(odd_dir)), date(2024, 1, 24)
+    for run, is_early in ((TRIAL_RUN.on(first_day), True), (TRIAL_RUN, False)):
+        for name in ("inventory", "fare_history"):
+            due = [row for row in landing.tables[name] if (row["loaded_at"] < instant(first_day)) == is_early]
+            landing.deliver(name, due)
+        result = own_flights.priced_inventory(landing.inputs, str(tmp_path / "job"), run).run()
+    assert_same_rows(result, run_sql(odd_dir, own_flights_sql.PRICED_INVENTORY))
+
+
+def test_a_late_quote_withdraws_an_alert(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(live_table, "MAX_PARTITION_FOLDERS", 1)
     world = World()
     world.rival_flight("RV1", days=[0, 1], prices={0: 200.0, 1: 100.0})
     world.rival_flight("RV1", days=[1], prices={1: 190.0})

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seatgauge import Inputs
+from seatgauge.cli import main
 from seatgauge.plans import competition
 from seatgauge.runtime import collect_summary, shared_folder, summary_frame
 from seatgauge.sources import exports, versioned_table
@@ -101,18 +102,43 @@ def test_a_failed_load_leaves_no_rows_and_can_be_repeated(spark, tmp_path, rows,
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path, rows, monkeypatch, broadcast_limit):
+def test_a_merge_rewrites_no_stored_file(spark, tmp_path, rows, monkeypatch, broadcast_limit):
     monkeypatch.setattr(versioned_table, "MAX_BROADCAST_KEYS", broadcast_limit)
     table = VersionedTable(spark, str(tmp_path), BY_MONTH)
     table.merge(rows((JANUARY, 1), (FEBRUARY, 2), (None, 3), (date(2024, 2, 6), 4)), ["day"], highest_per_day)
     before = set(table.read().inputFiles())
     table.merge(rows((FEBRUARY, 5)), ["day"], highest_per_day)
     assert values(VersionedTable(spark, str(tmp_path), BY_MONTH)) == [1, 3, 4, 5]
-    assert [Path(file).parent.name for file in before - set(table.read().inputFiles())] == ["by_day_month=2024-02-01"]
+    after = set(table.read().inputFiles())
+    assert before < after and {Path(file).parent.name for file in after - before} == {"by_day_month=2024-02-01"}
+
+
+def test_a_removal_spares_the_rows_that_are_added_after_it(spark, tmp_path, rows):
+    table = VersionedTable(spark, str(tmp_path), BY_MONTH)
+    table.append(rows((JANUARY, 1), (JANUARY, 1), (FEBRUARY, 2)))
+    table.replace_keys(rows((JANUARY, 0)).select("day"), rows((JANUARY, 3)))
+    table.append(rows((JANUARY, 4)))
+    assert values(table) == [2, 3, 4]
+    with pytest.raises(SchemaMismatch, match="removed by day"):
+        table.replace_keys(rows((JANUARY, 3)), rows())
+
+
+def test_compacting_keeps_the_rows_and_names_the_folders_that_can_go(spark, tmp_path, rows, capsys):
+    table = VersionedTable(spark, str(tmp_path), BY_MONTH)
+    for load in (rows((JANUARY, 1), (FEBRUARY, 2)), rows((FEBRUARY, 3)), rows((FEBRUARY, 4))):
+        table.merge(load, ["day"], highest_per_day, step="last")
+    assert table.superseded() == []
+    assert main(["compact", str(tmp_path), "--keep-versions", "1"]) == 0
+
+    compacted, superseded = VersionedTable(spark, str(tmp_path)), set(map(Path, capsys.readouterr().out.split()))
+    assert values(compacted) == [1, 4] and compacted.progress == {"step": "last"}
+    used = {Path(file.removeprefix("file://")).parent for file in compacted.read().inputFiles()}
+    assert len(used) == 2 and superseded == set(tmp_path.glob("*/*/by_day_month=*")) - used
+    assert compacted.compact() == compacted.superseded(keep_versions=2) == []
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
-def test_deleting_a_partitions_last_row_removes_the_partition(spark, tmp_path, rows, monkeypatch, broadcast_limit):
+def test_a_row_with_a_null_key_can_be_removed(spark, tmp_path, rows, monkeypatch, broadcast_limit):
     monkeypatch.setattr(versioned_table, "MAX_BROADCAST_KEYS", broadcast_limit)
     table = VersionedTable(spark, str(tmp_path), BY_MONTH)
     table.replace(rows((JANUARY, 1), (None, 2)))
