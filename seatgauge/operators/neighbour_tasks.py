@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +50,7 @@ def as_matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 def plan_split(sample: pa.Table) -> pa.Table:
     """Cut a cell into ``parts`` boxes of about equal population, along the principal axes of a sample."""
-    points = as_matrix(sample["vector"])
+    points = as_matrix(sample.sort_by("id")["vector"])
     axes, unbounded = _principal_axes(points), np.full(points.shape[1], np.inf)
     lows, highs = zip(*_boxes(points @ axes, -unbounded, unbounded, sample["parts"][0].as_py()))
     rule = {"axes": axes, "lows": lows, "highs": highs}
@@ -111,21 +110,34 @@ def partial_result(distances: np.ndarray, ids: np.ndarray) -> dict[str, list[byt
 
 
 def merge_results(batches: Iterable[pa.RecordBatch], search: Search) -> Iterator[pa.RecordBatch]:
-    """Report on the nearest among each query's partial results, which arrive next to each other."""
-
-    def merged(parts: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
-        best = _nothing_found(1, search)
-        for part in parts:
-            distances, ids = np.frombuffer(part["distances"]), np.frombuffer(part["neighbour_ids"], np.int64)
-            best = _keep_smallest(*best, distances[None], ids[None])
-        return best
-
-    rows = (row for batch in batches for row in batch.to_pylist())
-    queries = ((query_id, *merged(parts)) for query_id, parts in groupby(rows, key=lambda row: row["id"]))
-    for block in batched(queries, QUERIES_PER_BLOCK):
-        query_ids, distances, ids = zip(*block)
-        report = search.report(*_ascending(np.vstack(distances), np.vstack(ids)))
-        yield pa.record_batch({"id": query_ids, **report})
+    """Report on the nearest among each query's partial results, which arrive next to each other.
+
+    The queries of a block take in their first parts together, then their second, and so on. The last query may go
+    on in the next block, so what it has found is carried over as a part.
+    """
+    held = np.zeros(0, np.int64), *_nothing_found(0, search)
+    for block in (block for batch in batches for block in pa.table(batch).to_batches(ROWS_PER_MOVE)):
+        found, found_ids = _nothing_found(len(block), search)
+        parts = block["id"].to_numpy(), _unpack(block["distances"], found), _unpack(block["neighbour_ids"], found_ids)
+        asked, found, found_ids = (np.concatenate(pair) for pair in zip(held, parts))
+        asked, first, counts = np.unique(asked, return_index=True, return_counts=True)
+        best, ids = _nothing_found(len(asked), search)
+        for part in range(counts.max()):
+            more, rows = counts > part, first[counts > part] + part
+            best[more], ids[more] = _keep_smallest(best[more], ids[more], found[rows], found_ids[rows])
+        held = asked[-1:], best[-1:], ids[-1:]
+        if len(asked) > 1:
+            yield pa.record_batch({"id": asked[:-1], **search.report(*_ascending(best[:-1], ids[:-1]))})
+    if len(held[0]):
+        yield pa.record_batch({"id": held[0], **search.report(*_ascending(*held[1:]))})
+
+
+def _unpack(packed: pa.Array, into: np.ndarray) -> np.ndarray:
+    """Fills the start of each row of a matrix with the numbers that ``partial_result`` packed."""
+    counts = pc.binary_length(packed).to_numpy() // into.itemsize
+    values = pa.concat_arrays([packed]).buffers()[2]
+    into[np.arange(into.shape[1]) < counts[:, None]] = np.frombuffer(values, into.dtype, counts.sum())
+    return into
 
 
 class _Cell:

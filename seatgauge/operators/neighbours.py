@@ -10,6 +10,7 @@ A task holds one cell and a bounded team of visiting queries. No point or query
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -22,9 +23,11 @@ from pyspark.sql import functions as F
 from seatgauge.functions.measures import array_sum
 from seatgauge.operators import neighbour_tasks as tasks
 from seatgauge.operators.neighbour_tasks import Search
-from seatgauge.runtime import broadcast_if_small, materialize
+from seatgauge.runtime import lookup_table, materialize
 from seatgauge.sources.schemas import ddl
 
+log = logging.getLogger(__name__)
+
 MAX_CHILDREN = 64
 MAX_DEPTH = 12
 SAMPLE_PER_CHILD = 256
@@ -60,11 +63,14 @@ class NeighbourIndex:
         """
         points = points.select(F.col("group").alias("cell"), "id", "vector")
         splits = []
-        for depth in range(MAX_DEPTH):
+        for depth in range(MAX_DEPTH + 1):
             crowded = points.groupBy("cell").count().where(F.col("count") > cell_size)
             if crowded.isEmpty():
                 break
-            crowded_points = points.join(broadcast_if_small(materialize(crowded)), "cell")
+            if depth == MAX_DEPTH:
+                log.warning("%d cells cannot be cut down to %d points", crowded.count(), cell_size)
+                break
+            crowded_points = points.join(lookup_table(crowded), "cell")
             splits.append(materialize(_plan_splits(crowded_points, cell_size, depth)))
             points = _descend(points, splits[-1])
         leaves = _in_many_tasks(points, ["cell"]).applyInArrow(tasks.pack_cell, LEAF_SCHEMA)
@@ -115,7 +121,7 @@ def _plan_splits(crowded_points: DataFrame, cell_size: int, depth: int) -> DataF
     """One split per crowded cell. The sample only places the cuts; every point is then sorted by them."""
     parts = F.least(F.ceil(F.col("count") / (PLANNED_FILL * cell_size)), F.lit(MAX_CHILDREN))
     is_sampled = F.pmod(F.xxhash64("id", F.lit(depth)), F.col("count")) < parts * SAMPLE_PER_CHILD
-    sample = crowded_points.where(is_sampled).select("cell", "vector", parts.alias("parts"))
+    sample = crowded_points.where(is_sampled).select("cell", "id", "vector", parts.alias("parts"))
     return sample.groupBy("cell").applyInArrow(tasks.plan_split, SPLIT_SCHEMA)
 
 
@@ -146,8 +152,8 @@ def _visit(
     bounds = F.percentile_approx(level, [band / LEVEL_BANDS for band in range(1, LEVEL_BANDS)], 10 * LEVEL_BANDS)
     needed = F.ceil(F.count("*") / VISITORS_PER_TEAM)
     per_cell = visitors.groupBy("cell").agg(needed.alias("teams"), bounds.alias("bounds"))
-    # Stored, because a retried task must see the same approximate bounds.
-    teams = broadcast_if_small(materialize(per_cell))
+    # Fixed, because a retried task must see the same approximate bounds.
+    teams = lookup_table(per_cell)
     band = F.array_position(F.sort_array(F.array_append("bounds", level)), level) - 1
     own_team = F.floor((band + jitter) / LEVEL_BANDS * F.col("teams"))
     every_team = F.explode(F.sequence(F.lit(0), F.col("teams") - 1))

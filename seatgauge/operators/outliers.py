@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -18,7 +19,7 @@ from seatgauge.functions.flights import OWN_FLIGHT, key_text
 from seatgauge.operators.neighbours import NeighbourIndex, Search
 from seatgauge.operators.ranking import exact_percentile, percentile_place, ranked_values, value_at
 from seatgauge.operators.skew import salted_left_join
-from seatgauge.runtime import broadcast_if_small, materialize, ship_with_tasks
+from seatgauge.runtime import lookup_table, materialize, ship_with_tasks
 from seatgauge.settings import OUTLIER_MEASURES, OutlierSettings
 
 ship_with_tasks(__name__)
@@ -30,13 +31,8 @@ THRESHOLD_MARGIN = 1e-9
 # Each pass of the outlier search measures this many times more of the highest bounds exactly.
 SUSPECT_GROWTH = 4
 
-# Estimated scores come from a sample in which a curve has about this many of its neighbours.
-SAMPLED_NEIGHBOURS = 100
-# How many it really has is a matter of chance. This is three standard deviations of that number.
-SAMPLED_SWING = math.ceil(3 * math.sqrt(SAMPLED_NEIGHBOURS))
-# An estimate is kept if that swing moves it by no more than this share of it, or than this distance.
-ESTIMATE_SHARE = 0.15
-ESTIMATE_DISTANCE = 0.01
+# An estimated score exceeds the exact one by this share at most.
+ESTIMATE_TOLERANCE = 0.09
 
 FindNearest = Callable[[DataFrame, Search], DataFrame]
 
@@ -72,33 +68,28 @@ def drop_outlier_flights(curves: DataFrame, settings: OutlierSettings, by: Seque
         labelled = _settle_highest(bounded, index.nearest_within_reach, by, settings)
     else:
         labelled = _label_exactly(shapes, index, by, settings)
-    outliers = materialize(labelled.where("is_outlier").select(*by, F.col("vector").alias("curve")))
-    return curves.join(broadcast_if_small(outliers), [*by, "curve"], "anti")
+    outliers = labelled.where("is_outlier").select(*by, F.col("vector").alias("curve"))
+    return curves.join(lookup_table(outliers), [*by, "curve"], "anti")
 
 
 def estimate_outliers(curves: DataFrame, settings: OutlierSettings) -> DataFrame:
-    """For each flight, an estimated ``score`` and ``is_outlier``.
+    """For each flight, an estimated ``score`` and the exact ``is_outlier``.
 
-    A score is estimated from proportionally fewer neighbours in a sample of the curves. Curves whose
-    estimate is uncertain, or may reach the threshold, are measured exactly. So is everything while no
-    country outgrows one cell, as the extra passes would then cost more than sampling saves.
+    The search skips the cells that could bring a neighbour only slightly nearer, so a score is never below the exact
+    one, and never further above it than ``ESTIMATE_TOLERANCE``. The few curves near the threshold are then measured
+    exactly.
     """
     shapes = _distinct_curves(curves, BY_COUNTRY)
     index = _index(shapes, settings)
-    if index.splits and settings.neighbours > SAMPLED_NEIGHBOURS + SAMPLED_SWING:
-        estimated = materialize(_estimate_scores(shapes, settings).withColumn("is_exact", F.lit(False)))
-        bounded = _measure_exactly(estimated, estimated.where(F.col("score").isNull()), index.nearest, settings)
-        best_known = F.when(F.col("is_exact"), F.col("score")).otherwise(F.col("estimate"))
-        labelled = _settle_highest(bounded, index.nearest, BY_COUNTRY, settings).withColumn("score", best_known)
-    else:
-        labelled = _label_exactly(shapes, index, BY_COUNTRY, settings)
+    estimated = index.nearest(shapes, replace(_score_search(settings), tolerance=ESTIMATE_TOLERANCE))
+    labelled = _settle_highest(estimated.withColumn("is_exact", F.lit(False)), index.nearest, BY_COUNTRY, settings)
     return _for_flights(curves, labelled, ["score", "is_outlier"])
 
 
 def outlier_labels(scored: DataFrame, cutoffs: DataFrame, by: Sequence[str]) -> DataFrame:
     """Adds each group's cutoffs, and ``is_outlier`` for a score above its ``threshold``."""
     is_above = F.col("score") - F.col("threshold") > THRESHOLD_MARGIN
-    with_cutoffs = scored.join(broadcast_if_small(materialize(cutoffs)), list(by))
+    with_cutoffs = scored.join(lookup_table(cutoffs), list(by))
     return with_cutoffs.withColumn("is_outlier", F.coalesce(is_above, F.lit(False)))
 
 
@@ -108,12 +99,14 @@ def _distinct_curves(curves: DataFrame, by: Sequence[str]) -> DataFrame:
     return materialize(counted.withColumns({"group": key_text(by), "id": F.monotonically_increasing_id()}))
 
 
-def _index(shapes: DataFrame, settings: OutlierSettings, copies: str = "flights") -> NeighbourIndex:
-    """An index with a point per flight. More copies than a search asks for could never be among the nearest."""
+def _index(shapes: DataFrame, settings: OutlierSettings) -> NeighbourIndex:
+    """An index with a point per flight. More copies than a search asks for could never be among the nearest.
+
+    A point's id follows from its curve, so a group's cells do not depend on any other group.
+    """
     k = settings.neighbours + 1
-    each_copy = F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(k))))
-    points = shapes.where(F.col(copies) > 0).withColumn("copy", each_copy)
-    return NeighbourIndex.build(points.withColumn("id", F.xxhash64("id", "copy")), max(settings.cell_size, 4 * k))
+    points = shapes.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("flights", F.lit(k)))))
+    return NeighbourIndex.build(points.withColumn("id", F.xxhash64("vector", "copy")), max(settings.cell_size, 4 * k))
 
 
 def _score_search(settings: OutlierSettings) -> Search:
@@ -168,18 +161,6 @@ def _measure_exactly(shapes: DataFrame, chosen: DataFrame, find: FindNearest, se
     return shapes.join(exact, "id", "left").withColumns(updates).drop("exact")
 
 
-def _estimate_scores(shapes: DataFrame, settings: OutlierSettings) -> DataFrame:
-    """Adds ``estimate``, and as ``score`` its upper confidence bound, or null where it is too uncertain."""
-    chance = F.pmod(F.xxhash64("group", "vector"), F.lit(2**32)) / 2**32
-    copies = F.floor(F.col("flights") * (SAMPLED_NEIGHBOURS / settings.neighbours) + chance)
-    schema = "low double, estimate double, high double, is_full boolean"
-    search = Search(SAMPLED_NEIGHBOURS + SAMPLED_SWING, schema, partial(_report_band, settings.measure))
-    bands = _index(shapes.withColumn("sampled", copies), settings, "sampled").nearest(shapes, search)
-    error = F.greatest(F.col("high") - F.col("estimate"), F.col("estimate") - F.col("low"))
-    is_certain = F.col("is_full") & (error <= F.greatest(ESTIMATE_SHARE * F.col("estimate"), F.lit(ESTIMATE_DISTANCE)))
-    return bands.select(*shapes.columns, "estimate", F.when(is_certain, F.col("high")).alias("score"))
-
-
 def _measured(distances: np.ndarray, measure: str) -> pa.Array:
     """The 'mean', 'median' or 'largest' of each row's ascending finite distances; null if there are none."""
     rows, counts = np.arange(len(distances)), np.isfinite(distances).sum(axis=1)
@@ -200,9 +181,3 @@ def _report_measures(distances: np.ndarray, _: np.ndarray) -> dict[str, Sequence
     others = distances[:, 1:]
     measures = {f"{measure}_distance": _measured(others, measure) for measure in OUTLIER_MEASURES}
     return {"neighbours": np.isfinite(others).sum(axis=1), **measures}
-
-
-def _report_band(measure: str, distances: np.ndarray, _: np.ndarray) -> dict[str, Sequence]:
-    swings = {"low": -SAMPLED_SWING, "estimate": 0, "high": SAMPLED_SWING}
-    band = {name: _measured(distances[:, : SAMPLED_NEIGHBOURS + swing], measure) for name, swing in swings.items()}
-    return {**band, "is_full": np.isfinite(distances[:, -1])}

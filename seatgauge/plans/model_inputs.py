@@ -27,7 +27,7 @@ def curve_outlier_scores(spark: SparkSession, data_dir: str, run: RunSettings |
 
 
 def approx_outlier_flights(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
-    """Outlier flags with estimated scores, which cost far less than exact ones in a large country."""
+    """Outlier flags with scores that are at most 9% too high, and cost less than exact ones in a large country."""
     run = run or default_run()
     return outliers.estimate_outliers(extraction.stored_curves(Inputs(spark, data_dir), run), run.outliers)
 

@@ -33,6 +33,7 @@ SESSION_DEFAULTS = {
 }
 
 MAX_CONCURRENT_ACTIONS = 8
+MAX_LOCAL_ROWS = 2000
 MAX_SUMMARY_ROWS = 100_000
 # So many rows of a few short columns take some tens of megabytes.
 MAX_BROADCAST_KEYS = 500_000
@@ -91,6 +92,14 @@ def broadcast_if_small(rows: DataFrame, limit: int = MAX_SUMMARY_ROWS) -> DataFr
     return F.broadcast(rows) if rows.count() <= limit else rows
 
 
+def lookup_table(rows: DataFrame, limit: int = MAX_LOCAL_ROWS) -> DataFrame:
+    """Narrow rows fixed for later joins. A handful are fetched and broadcast, which saves storing and counting them."""
+    few = rows.limit(limit + 1).toArrow()
+    if few.num_rows > limit:
+        return broadcast_if_small(materialize(rows))
+    return F.broadcast(rows.sparkSession.createDataFrame(few, rows.schema))
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's task functions along with the tasks, so executors need not have the library installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

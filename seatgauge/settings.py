@@ -70,7 +70,7 @@ class OutlierSettings:
 
     A curve's score is the ``measure`` of its distances to its ``neighbours`` nearest other curves, and the
     highest ``share`` of scores are outliers. ``cell_size`` is the most curves that one task searches; it
-    changes the speed of the search, never its result.
+    changes no exact score and no flag, and moves estimated scores only within their bound.
     """
 
     neighbours: int = 1000

@@ -14,6 +14,7 @@ from seatgauge.operators import neighbours, outliers
 from seatgauge.operators.neighbour_tasks import pack_cell, search_cell
 from seatgauge.operators.neighbours import NeighbourIndex, Search
 from seatgauge.runtime import materialize, summary_frame
+from tests.compare import assert_same_rows
 
 CURVE_SCHEMA = (
     "country string, route string, departure_date date, departure_time string, flight_no bigint, curve array<double>"
@@ -103,19 +104,25 @@ def test_the_shortcut_for_training_drops_exactly_the_outliers(spark, countries,
 
 
 def test_estimated_scores_are_close_and_flag_the_same_flights(spark):
-    # A tight cluster with just about as many curves as a score has neighbours is the hardest case for a sample.
+    # A tight cluster with just about as many curves as a score has neighbours is the hardest case.
     cluster = np.random.default_rng(3).normal(0.1, 0.002, (1010, 16))
     countries = {"CL": np.vstack([made_up_curves(7000, 4), cluster]), "PE": made_up_curves(300, 5)}
     result = outliers.estimate_outliers(as_curves(spark, countries), OutlierSettings(cell_size=4100)).toPandas()
     for country, curves in countries.items():
         found, exact = of_country(result, country), nearest_others(curves, 1000).mean(axis=1)
         error = np.abs(found.score.to_numpy() - exact)
-        assert (error <= np.maximum(0.1 * exact, 0.01)).mean() >= 0.95
-        assert (error <= np.maximum(0.5 * exact, 0.01)).all()
+        assert (error <= outliers.ESTIMATE_TOLERANCE * exact + 1e-9).all() and (found.score >= exact - 1e-9).all()
         assert list(found.is_outlier) == list(exact - np.quantile(exact, 0.999) > 1e-9)
         assert (error.max() > 1e-6) == (country == "CL")
 
 
+def test_adding_a_large_country_changes_no_other_country_s_estimates(spark, countries):
+    settings = OutlierSettings(neighbours=20, cell_size=100)
+    alone = outliers.estimate_outliers(as_curves(spark, countries), settings)
+    beside = outliers.estimate_outliers(as_curves(spark, {"BR": made_up_curves(4000, 6), **countries}), settings)
+    assert_same_rows(beside.where("country <> 'BR'"), alone)
+
+
 @hypothesis.settings(max_examples=25, deadline=None, database=None, derandomize=True)
 @hypothesis.given(
     count=st.integers(1, 20_000),
