@@ -31,6 +31,6 @@ def labelled_sample(rows: DataFrame, labels: DataFrame, label: str, limit: int)
     Null labels and ids are passed over. Of contradicting labels, 1 counts.
     """
     known = labels.select("doc_id", (F.col(label).cast("int") == 1).alias("label")).dropna()
-    drawn = known.where(draw() < draw_limit(limit, known.count()))
+    drawn = known.where(draw() < draw_limit(limit, known.agg(F.approx_count_distinct("doc_id", 0.01)).first()[0]))
     chosen = drawn.groupBy("doc_id").agg(F.max("label").alias("label")).orderBy(draw()).limit(limit)
     return rows.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])

@@ -86,7 +86,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """The one row of each group that ``near_duplicate_groups`` keeps, with all its columns."""
-    grouped = materialize(near_duplicate_groups(documents, shingle_words, max_distance).where("group_size > 1"))
+    grouped = materialize(near_duplicate_groups(documents, shingle_words, max_distance))
     dropped = materialize(grouped.where(~F.col("kept")).select("doc_id").distinct())
     survivors = match_ids(documents, dropped, "anti")
 
