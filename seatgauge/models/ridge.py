@@ -19,6 +19,8 @@ from seatgauge.runtime import concurrently, summary_frame
 PENALTY = 0.01
 # An input or label that varies less than this is treated as constant.
 MIN_DEVIATION = 1e-9
+# MLlib solves for up to 4,096 inputs directly, and for more by steps.
+MAX_STEPS = 2000
 
 MODEL_SCHEMA = "country string, intercept double, inputs array<string>, coefficients array<double>"
 
@@ -45,7 +47,9 @@ def _fit_country(training: TrainingSet, key: GroupKey, penalty: float) -> tuple:
         slicer = VectorSlicer(inputCol="features", outputCol="varying", indices=varying)
         # MLlib divides the penalty by the label's deviation, which the factor undoes.
         regression = LinearRegression(featuresCol="varying", regParam=penalty * label_deviation, tol=1e-12)
-        model = regression.fit(slicer.transform(examples))
+        model = regression.setMaxIter(MAX_STEPS).fit(slicer.transform(examples))
+        if model.summary.totalIterations >= MAX_STEPS:
+            raise RuntimeError(f"the ridge regression of {key[0]} did not converge in {MAX_STEPS} steps")
         intercept, coefficients[varying] = model.intercept, model.coefficients.toArray()
     return *key, intercept, group.inputs, coefficients
 
