@@ -1,14 +1,15 @@
 """A lookup from fare to load factor that never falls as the fare rises: isotonic regression per route.
 
 Neighbouring prices whose means are out of order are pooled, and the order of pooling does not change the
-result. So each slice of a route's prices is pooled in its own task, and then only the pools are pooled.
+result. So each slice of a route's prices is pooled in its own task, and only the pools that are out of
+order with another slice meet afterwards.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatgauge.operators.ranking import ordered_slices
@@ -19,7 +20,8 @@ ship_with_tasks(__name__)
 ROUTE = ("country", "route")
 
 POOLED_SCHEMA = (
-    "country string, route string, price double, row_count bigint, mean_lf double, pool double, fitted_lf double"
+    "country string, route string, slice int, price double, row_count bigint, mean_lf double, "
+    "pool double, fitted_lf double"
 )
 
 
@@ -28,17 +30,28 @@ def monotone_curves(priced: DataFrame) -> DataFrame:
     prices = priced.groupBy(*ROUTE, "price").agg(F.count("*").alias("row_count"), F.avg("lf").alias("mean_lf"))
     slices = ordered_slices(prices, ROUTE, ["price"]).groupBy(*ROUTE, "slice")
     pooled = materialize(slices.applyInPandas(_pool_violators, POOLED_SCHEMA))
-    pools = pooled.groupBy(*ROUTE, F.col("pool").alias("price")).agg(
+    pools = pooled.groupBy(*ROUTE, "slice", F.col("pool").alias("price")).agg(
         F.sum("row_count").alias("row_count"), F.max("fitted_lf").alias("mean_lf")
     )
-    fitted = pools.groupBy(*ROUTE).applyInPandas(_pool_violators, POOLED_SCHEMA)
-    per_pool = fitted.select(*ROUTE, F.col("price").alias("pool"), "fitted_lf")
-    return pooled.drop("fitted_lf").join(per_pool, [*ROUTE, "pool"]).drop("pool")
+    fitted = _out_of_order(pools).groupBy(*ROUTE).applyInPandas(_pool_violators, POOLED_SCHEMA)
+    per_pool = fitted.select(*ROUTE, F.col("price").alias("pool"), F.col("fitted_lf").alias("merged_lf"))
+    merged = pooled.join(per_pool, [*ROUTE, "pool"], "left")
+    return merged.withColumn("fitted_lf", F.coalesce("merged_lf", "fitted_lf")).drop("slice", "pool", "merged_lf")
+
+
+def _out_of_order(pools: DataFrame) -> DataFrame:
+    """All pools but those that lie above every earlier slice and below every later one, and so are final."""
+    in_order = Window.partitionBy(*ROUTE).orderBy("slice")
+    slices = pools.groupBy(*ROUTE, "slice").agg(F.min("mean_lf").alias("low"), F.max("mean_lf").alias("high"))
+    floor = F.max("high").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    ceiling = F.min("low").over(in_order.orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1))
+    bounds = slices.select(*ROUTE, "slice", floor.alias("floor"), ceiling.alias("ceiling"))
+    return pools.join(bounds, [*ROUTE, "slice"]).where("mean_lf <= floor OR mean_lf >= ceiling")
 
 
 def _pool_violators(prices: pd.DataFrame) -> pd.DataFrame:
     """Adds each price's ``pool``, named by the pool's lowest price, and the pool's mean as ``fitted_lf``."""
-    prices = prices.sort_values("price")[[*ROUTE, "price", "row_count", "mean_lf"]]
+    prices = prices.sort_values("price")[[*ROUTE, "slice", "price", "row_count", "mean_lf"]]
     pools: list[tuple[int, int, float]] = []
     for start, (weight, mean) in enumerate(zip(prices["row_count"], prices["mean_lf"])):
         while pools and pools[-1][2] >= mean:

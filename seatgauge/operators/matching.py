@@ -54,7 +54,8 @@ def attach_fares(snapshots: DataFrame, own_fares: DataFrame, hot: DataFrame | No
 
 def attach_fares_to_series(series: DataFrame, own_fares: DataFrame) -> DataFrame:
     """``attach_fares`` for flights whose snapshots are nested in ``data`` as entries of ``ap`` and ``lf``."""
-    calendars = nest(by_flight_number(fare_calendars(own_fares)), FARE_MATCH, ["first_ap", "prices"], "calendars")
+    matchable = by_flight_number(fare_calendars(own_fares)).where(F.col("flight_no").isNotNull())
+    calendars = nest(matchable, FARE_MATCH, ["first_ap", "prices"], "calendars")
 
     def quoted(entry: Column, calendar: Column) -> Column:
         return F.get(calendar.prices, entry.ap.cast("int") - calendar.first_ap)

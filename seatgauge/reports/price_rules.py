@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seatgauge.operators.fares import OWN_FARE_DAY, fare_legs, own_quotes
 from seatgauge.operators.features import price_lags, price_names
 from seatgauge.operators.skew import salted_left_join
+from seatgauge.runtime import MAX_BROADCAST_KEYS, materialize
 
 
 def price_repair_error(complete: DataFrame, longest_gap: int = 6) -> DataFrame:
@@ -62,8 +63,12 @@ def superseded_fares(quotes: DataFrame, own_sources: DataFrame) -> DataFrame:
     the fare that the jobs use. It counts all deliveries, so a correction can raise it but never lower it.
     """
     deliveries = quotes.groupBy("quote_id").agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("latest"))
-    redelivered = deliveries.where(F.col("first") < F.col("latest"))
-    legs = salted_left_join(fare_legs(own_quotes(quotes, own_sources), keep=["loaded_at"]), redelivered, ["quote_id"])
+    redelivered = materialize(deliveries.where(F.col("first") < F.col("latest")))
+    legs = fare_legs(own_quotes(quotes, own_sources), keep=["loaded_at"])
+    if redelivered.count() <= MAX_BROADCAST_KEYS:
+        legs = legs.join(F.broadcast(redelivered), "quote_id", "left")
+    else:
+        legs = salted_left_join(legs, redelivered, ["quote_id"])
 
     def highest_of(delivery: str) -> Column:
         return F.max(F.when(F.col("loaded_at") == F.coalesce(delivery, "loaded_at"), F.col("price")))
