@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatgauge import plans
 from seatgauge.jobs import estimation, feature_tables, merging, scoring, training
-from seatgauge.models.store import ModelStore
+from seatgauge.models.store import ModelStore, UnfitModel
 from seatgauge.operators.inventory import typed_snapshots
 from seatgauge.runtime import build_session
 from seatgauge.settings import OUTLIER_MEASURES, OutlierSettings, RunSettings, business_today, days_from
@@ -22,7 +22,7 @@ from seatgauge.sources.exports import export
 from seatgauge.sources.files import Location
 from seatgauge.sources.inputs import Inputs
 from seatgauge.sources.layout import GRAINS
-from seatgauge.sources.schemas import INPUT_TABLES
+from seatgauge.sources.schemas import FARE_TABLES, INPUT_TABLES, SchemaMismatch
 from seatgauge.sources.versioned_table import VersionedTable
 from seatgauge.streaming import competitors, feed, own_flights
 
@@ -75,7 +75,7 @@ def _nightly(inputs: Inputs, run: RunSettings, args: Arguments) -> None:
 
 def _catch_up(inputs: Inputs, run: RunSettings, args: Arguments) -> None:
     """Fill an estimate log for every missed day up to the run date."""
-    estimation.catch_up(inputs, estimation.estimate_log_table(inputs.spark, args.target), args.first_day, run)
+    estimation.catch_up(inputs, estimation.estimate_table(inputs.spark, args.target), args.first_day, run)
 
 
 def _train(inputs: Inputs, run: RunSettings, args: Arguments) -> None:
@@ -89,9 +89,15 @@ def _refresh(inputs: Inputs, run: RunSettings, args: Arguments) -> None:
 
 
 def _score(inputs: Inputs, run: RunSettings, args: Arguments) -> None:
-    """Score competitors with saved models and append the estimates."""
-    scored = scoring.score_competitors(inputs, _saved_models(inputs, args).load(run.lags, run.trees), run)
-    estimation.publish_scored(estimation.estimate_table(inputs.spark, args.target), scored, run)
+    """Score all listed competitors, or one named one, with saved models and append the estimates."""
+    store, target = _saved_models(inputs, args), estimation.estimate_table(inputs.spark, args.target)
+    if not args.competitor:
+        scored = scoring.score_competitors(inputs, store.load(run.lags, run.trees), run)
+    elif args.competitor[0] in store.countries():
+        scored = scoring.score_competitor(inputs, store, *args.competitor, run)
+    else:
+        raise CommandFailed(f"{store.path} holds no model of {args.competitor[0]}")
+    estimation.publish_scored(target, scored, run)
 
 
 def _roll_features(inputs: Inputs, run: RunSettings, args: Arguments) -> None:
@@ -131,9 +137,10 @@ def _query(inputs: Inputs, run: RunSettings, args: Arguments) -> None:
     query = named_queries().get(args.name)
     if query is None:
         raise CommandFailed(f"there is no query {args.name}; the command 'list' shows them all")
-    if inputs.overrides:
-        raise CommandFailed("named queries read the data folder only, so --table cannot be used")
-    result = query(inputs.spark, args.data, **_accepted_by(query, {"run": run, "output": args.output}))
+    if inputs.overrides or inputs.country_tables:
+        raise CommandFailed("named queries read the data folder only, so no other tables can be named")
+    offered = {"run": run, "output": args.output, "models": args.models}
+    result = query(inputs.spark, args.data, **_accepted_by(query, offered))
     if args.save:
         export(result, args.save)
     else:
@@ -169,11 +176,27 @@ def _catalog_table(text: str) -> tuple[str, str]:
     return table, name
 
 
+def _country_table(text: str) -> tuple[str, str, str]:
+    key, _, place = text.partition("=")
+    table, _, country = key.partition(".")
+    if table not in FARE_TABLES or not country or not place:
+        raise argparse.ArgumentTypeError(f"expected INPUT.COUNTRY=PLACE, with INPUT one of {', '.join(FARE_TABLES)}")
+    return table, country, place
+
+
 def _shared_options() -> argparse.ArgumentParser:
     parser, defaults = argparse.ArgumentParser(add_help=False), RunSettings()
     add = parser.add_argument_group("inputs and settings").add_argument
     add("--data", required=True, help="folder that holds <table>.parquet for each input table")
     add("--table", type=_catalog_table, action="append", default=[], metavar="INPUT=NAME", help="use a catalog table")
+    add(
+        "--country-table",
+        type=_country_table,
+        action="append",
+        default=[],
+        metavar="INPUT.COUNTRY=PLACE",
+        help="one country's fares, without a country column: a path, or table:DATABASE.NAME",
+    )
     add("--quarantine", help="folder for malformed rows (default: spark.checkpoint.dir)")
     add("--run-date", type=date.fromisoformat, default=business_today(), help="default: today at UTC-04:00")
     add("--countries", nargs="+", help="default: all that have tree settings")
@@ -199,7 +222,8 @@ def build_parser() -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, parents=[shared], help=handler.__doc__, description=handler.__doc__)
         subparser.set_defaults(handler=handler)
         for option in required:
-            subparser.add_argument(option, required=True, metavar="FOLDER")
+            publishes = option == "--target" and handler in (_estimate, _nightly, _catch_up, _score)
+            subparser.add_argument(option, required=True, metavar="FOLDER|table:NAME" if publishes else "FOLDER")
         return subparser.add_argument
 
     command("estimate", _estimate, "--target")("country")
@@ -207,7 +231,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("catch-up", _catch_up, "--target")("--first-day", type=date.fromisoformat, required=True)
     command("train", _train, "--models")
     command("refresh", _refresh, "--models", "--target")
-    command("score", _score, "--models", "--target")
+    command("score", _score, "--models", "--target")("--competitor", nargs=2, metavar=("COUNTRY", "NAME"))
     command("roll-features", _roll_features, "--target")("--grain", choices=GRAINS)
     command("backfill", _backfill, "--target")("--first-day", type=date.fromisoformat, required=True)
 
@@ -224,6 +248,7 @@ def build_parser() -> argparse.ArgumentParser:
     add = command("query", _query)
     add("name")
     add("--output", metavar="FOLDER", help="where the query keeps the tables or models that it writes")
+    add("--models", metavar="FOLDER", help="saved models, for the queries that can do without training")
     add("--save", metavar="FOLDER", help="write the result as Parquet instead of showing its first rows")
 
     add = commands.add_parser("compact", help=_compact.__doc__, description=_compact.__doc__).add_argument
@@ -266,9 +291,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(args.log_level)
     overrides = {table: spark.table(name) for table, name in args.table}
+    country_tables: dict[str, dict[str, str]] = {}
+    for table, country, place in args.country_table:
+        country_tables.setdefault(table, {})[country] = place
+    inputs = Inputs(spark, args.data, overrides, quarantine=args.quarantine, country_tables=country_tables)
     try:
-        args.handler(Inputs(spark, args.data, overrides, quarantine=args.quarantine), _run_settings(spark, args), args)
-    except CommandFailed as failure:
+        args.handler(inputs, _run_settings(spark, args), args)
+    except (CommandFailed, SchemaMismatch, UnfitModel) as failure:
         log.error("%s", failure)
         return 1
     return 0

@@ -19,11 +19,15 @@ from seatgauge.operators.estimates import prediction_output, with_published_esti
 from seatgauge.runtime import collect_summary, concurrently, materialize
 from seatgauge.settings import RunSettings, days_from
 from seatgauge.sources.append_table import AppendTable
+from seatgauge.sources.catalog_table import CatalogTable
+from seatgauge.sources.files import catalog_name
 from seatgauge.sources.inputs import Inputs
-from seatgauge.sources.schemas import ESTIMATE_LOG, ESTIMATES
+from seatgauge.sources.schemas import ESTIMATES, STORED_ESTIMATES
 
 log = logging.getLogger(__name__)
 
+EstimateTable = AppendTable | CatalogTable
+
 LOADED = "loaded"
 NO_TRAINING_ROWS = "no_training_rows"
 NO_SCORABLE_FLIGHTS = "no_scorable_flights"
@@ -44,29 +48,37 @@ class CountryOutcome:
         return self.outcome == NO_TRAINING_ROWS
 
 
-def estimate_table(spark: SparkSession, path: str) -> AppendTable:
-    """The published table of the daily run."""
-    return AppendTable(spark, path, ESTIMATES)
+def estimate_table(spark: SparkSession, target: str) -> EstimateTable:
+    """The table that all runs publish to: a folder, or 'table:' and a catalog name. An unfit one is refused."""
+    name = catalog_name(target)
+    table = CatalogTable(spark, name, STORED_ESTIMATES) if name else AppendTable(spark, target, STORED_ESTIMATES)
+    table.check()
+    return table
+
 
+def published(target: EstimateTable) -> DataFrame:
+    """The stored estimates in the eight published columns."""
+    return target.read().select(*ESTIMATES)
 
-def estimate_log_table(spark: SparkSession, path: str) -> AppendTable:
-    """A published table whose rows also carry the time of their load."""
-    return AppendTable(spark, path, ESTIMATE_LOG)
 
+def publish(target: EstimateTable, estimates: DataFrame, load_id: str | None = None) -> int:
+    """Append estimates in one load and return their number. Without a ``load_id``, a rerun appends again.
 
-def publish(target: AppendTable, estimates: DataFrame, load_id: str | None = None) -> int:
-    """Append estimates in one load and return their number. Without a ``load_id``, a rerun appends again."""
-    count = target.append(estimates, load_id)
+    Unless they bring their own, rows get the present as ``loaded_at``, and a null ``country``.
+    """
+    stamps = {"country": F.lit(None).cast("string"), "loaded_at": F.lit(datetime.now(timezone.utc))}
+    missing = {name: value for name, value in stamps.items() if name not in estimates.columns}
+    count = target.append(estimates.withColumns(missing), load_id)
     if count:
-        log.info("appended %d estimates to %s", count, target.folder.path)
+        log.info("appended %d estimates to %s", count, target.name)
     else:
-        log.warning("no estimates to append; %s is unchanged", target.folder.path)
+        log.warning("no estimates to append; %s is unchanged", target.name)
     return count
 
 
-def publish_scored(target: AppendTable, scored: DataFrame, run: RunSettings) -> int:
+def publish_scored(target: EstimateTable, scored: DataFrame, run: RunSettings) -> int:
     """``publish`` for scored competitor flights, which are stamped with the run date."""
-    return publish(target, materialize(prediction_output(scored, F.lit(run.run_date))))
+    return publish(target, materialize(prediction_output(scored, F.lit(run.run_date), keep=["country"])))
 
 
 def estimate_country(inputs: Inputs, target: str, country: str, run: RunSettings | None = None) -> CountryOutcome:
@@ -74,22 +86,22 @@ def estimate_country(inputs: Inputs, target: str, country: str, run: RunSettings
 
     Without ``run``, the default settings apply and the run date is today's business date.
     """
-    run = (run or RunSettings()).for_countries([country])
+    run, table = (run or RunSettings()).for_countries([country]), estimate_table(inputs.spark, target)
     models, estimates = _estimate(inputs, run, partial(training.train_models, inputs, run))
-    return _outcome(country, models, publish(estimate_table(inputs.spark, target), estimates.drop("country")))
+    return _outcome(country, models, publish(table, estimates))
 
 
 class NightlyRun:
     """The run for many countries into one table, which can be stopped and started again at any point.
 
-    A country's estimates and its outcome appear together in one load, named after the run date and the
-    country. The night's models are kept beside the table, so a restart does not train them again.
+    A country's estimates are one load, named after the run date and the country. Outcomes and the night's models
+    are kept beside the table, so a restart does not train them again.
     """
 
     def __init__(self, inputs: Inputs, target: str, run: RunSettings | None = None) -> None:
         self.inputs = inputs
         self.run = run or RunSettings()
-        self.table = AppendTable(inputs.spark, target, {"country": "string", **ESTIMATES})
+        self.table = estimate_table(inputs.spark, target)
         self._work = self.table.folder / "_runs" / self.run.run_date.isoformat()
 
     def steps(self, countries: Sequence[str]) -> Iterator[CountryOutcome]:
@@ -104,10 +116,11 @@ class NightlyRun:
         counts = dict(collect_summary(estimates.groupBy("country").count()))
         for country in pending:
             outcome = _outcome(country, models, counts.get(country, 0))
+            (self._work / "attempts" / country / f"{time.time_ns()}.json").write_json(asdict(outcome))
             if outcome.outcome == LOADED:
-                self.table.append(estimates.where(F.col("country") == country), self._load_id(country), asdict(outcome))
+                publish(self.table, estimates.where(F.col("country") == country), self._load_id(country))
             else:
-                (self._work / "attempts" / country / f"{time.time_ns()}.json").write_json(asdict(outcome))
+                log.warning("%s: no estimates to append", country)
             yield outcome
 
     def complete(self, countries: Sequence[str]) -> list[CountryOutcome]:
@@ -117,18 +130,19 @@ class NightlyRun:
         return [self.recorded_outcome(country) for country in dict.fromkeys(countries)]
 
     def recorded_outcome(self, country: str) -> CountryOutcome | None:
-        """The outcome stored with a country's load, or else that of its last attempt, if any."""
-        if self.table.has_load(self._load_id(country)):
-            return CountryOutcome(**self.table.note(self._load_id(country)))
+        """The outcome of a country's last attempt, or None if there was none or it stopped before its load."""
         folder = self._work / "attempts" / country
         attempts = [name for name in folder.names() if name.endswith(".json")]
-        return CountryOutcome(**(folder / attempts[-1]).read_json()) if attempts else None
+        if not attempts:
+            return None
+        outcome = CountryOutcome(**(folder / attempts[-1]).read_json())
+        return outcome if outcome.outcome != LOADED or self.table.has_load(self._load_id(country)) else None
 
     def _load_id(self, country: str) -> str:
         return f"{self.run.run_date}-{country}"
 
 
-def missed_days(target: AppendTable, first_day: date, last_day: date) -> list[date]:
+def missed_days(target: EstimateTable, first_day: date, last_day: date) -> list[date]:
     """The days of a span for which the target holds no estimate."""
     dates = target.read().select("observation_date").where(F.col("observation_date").between(first_day, last_day))
     present = {row.observation_date for row in collect_summary(dates.distinct())}
@@ -136,7 +150,7 @@ def missed_days(target: AppendTable, first_day: date, last_day: date) -> list[da
 
 
 def catch_up_steps(
-    inputs: Inputs, target: AppendTable, first_day: date, run: RunSettings
+    inputs: Inputs, target: EstimateTable, first_day: date, run: RunSettings
 ) -> Iterator[tuple[date, int]]:
     """Load, one at a time, the missed days from ``first_day`` to the run date; yield each day and its rows.
 
@@ -152,15 +166,15 @@ def catch_up_steps(
         partial(materialize, extraction.past_scoring_features(inputs, days, run)),
     ]
     models, features = concurrently(inputs.spark, steps)
-    estimates = materialize(prediction_output(with_published_estimate(models.score(features)), F.col("run_date")))
+    scored = with_published_estimate(models.score(features))
+    estimates = materialize(prediction_output(scored, F.col("run_date"), keep=["country"]))
     for day in days:
-        of_day = estimates.where(F.col("observation_date") == day)
-        count = publish(target, of_day.withColumn("loaded_at", F.lit(datetime.now(timezone.utc))), f"catch-up-{day}")
+        count = publish(target, estimates.where(F.col("observation_date") == day), f"catch-up-{day}")
         if count:
             yield day, count
 
 
-def catch_up(inputs: Inputs, target: AppendTable, first_day: date, run: RunSettings) -> dict[date, int]:
+def catch_up(inputs: Inputs, target: EstimateTable, first_day: date, run: RunSettings) -> dict[date, int]:
     """Fill every missed day, and return the number of rows that each loaded day got."""
     return dict(catch_up_steps(inputs, target, first_day, run))
 

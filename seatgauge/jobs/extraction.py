@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from seatgauge.functions.flights import OWN_FLIGHT
 from seatgauge.operators import fares, features, inventory, matching, series
 from seatgauge.operators.keyed import union_all
-from seatgauge.operators.skew import hot_keys, key_sample, split_hot
+from seatgauge.operators.skew import hot_keys, is_key_sample, key_sample, split_hot
 from seatgauge.runtime import materialize, new_folder
 from seatgauge.settings import RunSettings
 from seatgauge.sources.exports import set_aside
@@ -31,17 +31,17 @@ def training_legs(inputs: Inputs, run: RunSettings) -> DataFrame:
     return fares.training_legs(inputs.fare_history, inputs.own_sources, run)
 
 
-def hot_flights(inputs: Inputs, run: RunSettings) -> DataFrame:
-    """The ``hot_keys`` among the training snapshots' flights. The sample is drawn before the costly parsing."""
-    sample = inventory.snapshots_departing(key_sample(inputs.inventory), *run.training_span)
+def hot_flights(inputs: Inputs, run: RunSettings, sample: DataFrame | None = None) -> DataFrame:
+    """The ``hot_keys`` among the training snapshots' flights, from a given or a new sample of the raw rows."""
+    raw = key_sample(inputs.inventory) if sample is None else sample
     flight = ["origin", "destination", "departure_time", *inventory.SCHEDULED_FLIGHT]
-    hot = hot_keys(inventory.history_horizon(sample, run), flight)
+    hot = hot_keys(inventory.history_horizon(inventory.snapshots_departing(raw, *run.training_span), run), flight)
     return inventory.domestic_flights(hot, inputs.airports).select(*OWN_FLIGHT, "sampled")
 
 
-def overlong_flights(inputs: Inputs, run: RunSettings) -> DataFrame:
+def overlong_flights(inputs: Inputs, run: RunSettings, sample: DataFrame | None = None) -> DataFrame:
     """The hot flights that are certain to be unfit for training: their sampled snapshots alone are too many."""
-    return hot_flights(inputs, run).where(F.col("sampled") > run.history_days + 1)
+    return hot_flights(inputs, run, sample).where(F.col("sampled") > run.history_days + 1)
 
 
 def priced_snapshots(inputs: Inputs, run: RunSettings) -> DataFrame:
@@ -49,28 +49,30 @@ def priced_snapshots(inputs: Inputs, run: RunSettings) -> DataFrame:
     return matching.attach_fares(training_snapshots(inputs, run), training_legs(inputs, run), hot_flights(inputs, run))
 
 
-def own_flights_by_size(inputs: Inputs, run: RunSettings) -> tuple[DataFrame, DataFrame]:
+def own_flights_by_size(
+    inputs: Inputs, run: RunSettings, sample: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """All own flights of the training span: the ordinary ones as series, the overlong ones as priced snapshots."""
-    hot, legs = overlong_flights(inputs, run), training_legs(inputs, run)
+    hot, legs = overlong_flights(inputs, run, sample), training_legs(inputs, run)
     ordinary, overlong = split_hot(training_snapshots(inputs, run), hot)
     return series.training_series(ordinary, legs), matching.attach_fares(overlong, legs, hot)
 
 
-def own_flights(inputs: Inputs, run: RunSettings) -> DataFrame:
+def own_flights(inputs: Inputs, run: RunSettings, sample: DataFrame | None = None) -> DataFrame:
     """The series of every own flight of the training span, complete or not."""
-    ordinary, overlong = own_flights_by_size(inputs, run)
+    ordinary, overlong = own_flights_by_size(inputs, run, sample)
     return ordinary.unionByName(series.overlong_series(overlong))
 
 
-def complete_flights(inputs: Inputs, run: RunSettings) -> DataFrame:
+def complete_flights(inputs: Inputs, run: RunSettings, sample: DataFrame | None = None) -> DataFrame:
     """The unrepaired series of every own flight that was flown and has a full history."""
-    ordinary, _ = split_hot(training_snapshots(inputs, run), overlong_flights(inputs, run))
+    ordinary, _ = split_hot(training_snapshots(inputs, run), overlong_flights(inputs, run, sample))
     return series.complete_training_series(series.training_series(ordinary, training_legs(inputs, run)), run)
 
 
-def trainable_flights(inputs: Inputs, run: RunSettings) -> DataFrame:
+def trainable_flights(inputs: Inputs, run: RunSettings, sample: DataFrame | None = None) -> DataFrame:
     """The series that give feature rows: complete, and fully priced after repair."""
-    return series.fully_priced_series(series.repair_prices(complete_flights(inputs, run), run))
+    return series.fully_priced_series(series.repair_prices(complete_flights(inputs, run, sample), run))
 
 
 def flights_concerned(inputs: Inputs, run: RunSettings, of_inventory: Column, of_fares: Column) -> DataFrame:
@@ -118,16 +120,35 @@ def scoring_features(inputs: Inputs, run: RunSettings) -> DataFrame:
     return features.scoring_features(competitor_flights(inputs, run), run)
 
 
+def own_scoring_features(inputs: Inputs, run: RunSettings) -> DataFrame:
+    """The scoring features of the home airline's own upcoming flights, as if it were one more competitor."""
+    legs = fares.scoring_window(fares.own_legs(inputs.fare_feed, inputs.own_sources), run)
+    named = legs.withColumns({"competitor": F.lit("own"), "run_date": F.lit(run.run_date)})
+    return features.scoring_features(series.competitor_series(named, run).drop("run_date"), run)
+
+
+def flown_competitor_flights(inputs: Inputs, run: RunSettings) -> DataFrame:
+    """Every competitor flight of the training span in the archive, with the series that its departure day saw."""
+    legs = inventory.training_window(fares.competitor_legs(inputs.fare_history, inputs.competitors), run)
+    return series.competitor_series(legs.withColumn("run_date", F.col("departure_date")), run).drop("run_date")
+
+
 def past_scoring_features(inputs: Inputs, run_dates: Sequence[date], run: RunSettings) -> DataFrame:
     """The scoring features of several run dates in one scan, each from the quotes that had arrived by then."""
     legs = fares.past_scoring_windows(competitor_legs(inputs), run_dates, run)
     return features.scoring_features(series.competitor_series(legs, run), run)
 
 
-def set_aside_malformed_snapshots(inputs: Inputs) -> int:
-    """Quarantine and count the seat snapshots that no job can use."""
-    path = new_folder(inputs.spark, "malformed-snapshots", inputs.quarantine)
-    return set_aside(inventory.malformed_snapshots(inputs.inventory), path, "snapshots with malformed dates or times")
+def screen_snapshots(inputs: Inputs) -> DataFrame:
+    """Quarantine and count the seat snapshots that no job can use, and return the raw rows' ``key_sample``.
+
+    Both come from one scan. Jobs hand the sample on, so that they read the table only once more.
+    """
+    marked = inputs.inventory.withColumn("is_sampled", is_key_sample())
+    found = materialize(marked.where(F.col("is_sampled") | inventory.is_malformed()))
+    raw, path = inputs.inventory.columns, new_folder(inputs.spark, "malformed-snapshots", inputs.quarantine)
+    set_aside(inventory.malformed_snapshots(found.select(*raw)), path, "snapshots with malformed dates or times")
+    return found.where("is_sampled").select(*raw)
 
 
 def set_aside_malformed_legs(inputs: Inputs) -> int:

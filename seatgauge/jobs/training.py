@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import logging
 from dataclasses import replace
+from datetime import date, datetime, time, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from seatgauge.functions.measures import mean_absolute_error
 from seatgauge.jobs import extraction
 from seatgauge.models.boosting import ModelSet, fit_models
-from seatgauge.models.refresh import RefreshPolicy, extend_models, first_unseen_departure, unseen_flights
-from seatgauge.models.store import ModelStore
+from seatgauge.models.refresh import RefreshPolicy, extend_models, unseen_flights
+from seatgauge.models.store import ModelStore, UnfitModel
 from seatgauge.models.training_set import TrainingSet
-from seatgauge.runtime import collect_summary, concurrently, materialize, summary_frame
-from seatgauge.settings import RunSettings
+from seatgauge.runtime import collect_summary, concurrently, materialize, new_folder, summary_frame
+from seatgauge.settings import BUSINESS_UTC_OFFSET, RunSettings
 from seatgauge.sources.inputs import Inputs
 
 log = logging.getLogger(__name__)
@@ -28,9 +30,8 @@ REFRESH_SCHEMA = (
 
 def stored_flights(inputs: Inputs, run: RunSettings) -> DataFrame:
     """The trainable series of the countries that have tree settings. Malformed snapshots are set aside."""
-    trainable = extraction.trainable_flights(inputs.for_countries(*run.trees), run)
-    steps = [partial(materialize, trainable), partial(extraction.set_aside_malformed_snapshots, inputs)]
-    return concurrently(inputs.spark, steps)[0]
+    modelled = inputs.for_countries(*run.trees)
+    return materialize(extraction.trainable_flights(modelled, run, extraction.screen_snapshots(modelled)))
 
 
 def prepare_training(inputs: Inputs, run: RunSettings) -> TrainingSet:
@@ -47,9 +48,13 @@ def prepare_all_countries(inputs: Inputs, run: RunSettings) -> TrainingSet:
 
 def train_models(inputs: Inputs, run: RunSettings) -> ModelSet:
     """Fit a model for each country that has settings and training rows, and log its training error."""
-    training = prepare_training(inputs, run)
+    return fit_and_log(prepare_training(inputs, run))
+
+
+def fit_and_log(training: TrainingSet) -> ModelSet:
+    """``train_models`` on a training set that is already prepared."""
     models = fit_models(training).with_training_errors(training)
-    for country in run.trees:
+    for country in training.run.trees:
         if (country,) in models.models:
             log.info("%s: training mean absolute error %.4f", country, models.models[country,].train_mae)
         else:
@@ -58,8 +63,14 @@ def train_models(inputs: Inputs, run: RunSettings) -> ModelSet:
 
 
 def saved_or_trained(inputs: Inputs, store: ModelStore, run: RunSettings) -> ModelSet:
-    """The run's models. Those that the store lacks are trained and saved, so a restart fits nothing twice."""
+    """The run's models. Those that the store lacks are trained and saved, so a restart fits nothing twice.
+
+    A saved model of another run date or other settings is refused.
+    """
     saved = store.load(run.lags, run.trees)
+    for (country,), model in saved.models.items():
+        if changed := [name for name, value in run.recipe(country).items() if model.recipe.get(name) != value]:
+            raise UnfitModel(f"{store.path} holds a model of {country} with another {', '.join(changed)}")
     missing = [country for country in run.trees if (country,) not in saved.models]
     if not missing:
         return saved
@@ -68,6 +79,14 @@ def saved_or_trained(inputs: Inputs, store: ModelStore, run: RunSettings) -> Mod
     return replace(saved, models={**saved.models, **trained.models})
 
 
+def given_or_new_store(inputs: Inputs, folder: str | None, run: RunSettings) -> ModelStore:
+    """The models saved in a folder, of whatever date. Without one, the run's models are trained and saved first."""
+    store = ModelStore(inputs.spark, folder or new_folder(inputs.spark, "models"))
+    if not folder:
+        store.save(train_models(inputs, run))
+    return store
+
+
 def training_report(models: ModelSet) -> DataFrame:
     """One row per model: what it was fitted on, and its training error beside that of answering the mean."""
     schema = "train_mae double, baseline_mae double"
@@ -80,15 +99,16 @@ def refresh_models(
 ) -> DataFrame:
     """Bring saved models up to the run date, save them in ``target``, and report one row per country.
 
-    Only newly flown flights are extracted, unless a country has to be trained in full. ``mae_before`` is the
-    old model's error on those flights, which it had not seen; ``mae_after`` is the new model's, which has.
+    New trees are fitted only to the flights that have flown, or got late rows, since a model last learned. Outliers
+    among those are judged against the whole training span. ``mae_before`` is the old model's error on them, and
+    ``mae_after`` that of the new one, which has seen them. ``errors_on`` tests models on later flights.
     """
     old = previous.load(run.lags, run.trees)
-    since = min(map(first_unseen_departure, old.models.values()), default=run.run_date)
-    recent = unseen_flights(extraction.trainable_flights(inputs, replace(run, training_from=since)), old, run)
+    whole_span = prepare_training(inputs, run)
+    recent = unseen_flights(whole_span, old, partial(_loaded_since, inputs, run))
     sizes = {country: (group.flights, group.row_count) for (country,), group in recent.groups.items()}
     sizes = {country: sizes.get(country, (0, 0)) for country in run.trees}
-    before = _errors(old, recent)
+    before = errors_on(old, recent.series, run)
     actions = {
         country: policy.action(old.models.get((country,)), new_rows, before.get(country), run.run_date)
         for country, (_, new_rows) in sizes.items()
@@ -97,11 +117,11 @@ def refresh_models(
 
     to_extend = [(country,) for country, action in actions.items() if action == "extended"]
     to_train = [country for country, action in actions.items() if action in ("trained", "retrained")]
-    trained = train_models(inputs, run.for_countries(to_train)).models if to_train else {}
+    trained = fit_and_log(replace(whole_span, run=run.for_countries(to_train))).models if to_train else {}
     new = replace(old, models={**old.models, **extend_models(old, recent, to_extend, policy), **trained})
     target.save(new)
 
-    after = _errors(new, recent)
+    after = errors_on(new, recent.series, run)
     report = []
     for (country,), model in new.models.items():
         action = "kept" if model is old.models.get((country,)) else actions[country]
@@ -110,6 +130,14 @@ def refresh_models(
     return summary_frame(inputs.spark, report, REFRESH_SCHEMA)
 
 
-def _errors(models: ModelSet, recent: TrainingSet) -> dict[str, float]:
-    predicted = models.predict_own_flights(recent.flights.drop("width", "hot_slots"), recent.run)
+def errors_on(models: ModelSet, trainable: DataFrame, run: RunSettings) -> dict[str, float]:
+    """Each country's mean absolute error on some own series."""
+    predicted = models.predict_own_flights(trainable, run)
     return dict(collect_summary(predicted.groupBy("country").agg(mean_absolute_error("prediction"))))
+
+
+def _loaded_since(inputs: Inputs, run: RunSettings, day: date) -> DataFrame:
+    """The flights that got rows on the business days from ``day`` to yesterday."""
+    start, end = (datetime.combine(each, time(), timezone(BUSINESS_UTC_OFFSET)) for each in (day, run.run_date))
+    is_new = (F.col("loaded_at") >= start) & (F.col("loaded_at") < end)
+    return extraction.flights_concerned(inputs, run, is_new, is_new)

@@ -44,10 +44,11 @@ class Ensemble:
 
 @dataclass(frozen=True)
 class Model:
-    """One group's trees and what they were fitted on. Each incremental refresh adds an ensemble."""
+    """One group's trees, and the data and settings of their first fit. Each incremental refresh adds an ensemble."""
 
     ensembles: tuple[Ensemble, ...]
     fitted_on: GroupSummary
+    recipe: Mapping[str, object]
     train_mae: float | None = None
     baseline_mae: float | None = None
 
@@ -201,7 +202,7 @@ def fit_variants(training: TrainingSet, variants: Mapping[GroupKey, Mapping[str,
 
     def fit(key: GroupKey, changes: Mapping[str, float]) -> Model:
         trees = fit_trees(examples[key], replace(run.trees[key[0]], **changes))
-        return Model((Ensemble(trees, run.run_date),), training.groups[key])
+        return Model((Ensemble(trees, run.run_date),), training.groups[key], {**run.recipe(key[0]), **changes})
 
     fits = {key + variant: partial(fit, key, changes) for key in keys for variant, changes in variants.items()}
     return dict(zip(fits, concurrently(spark, fits.values())))

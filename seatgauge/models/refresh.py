@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
@@ -10,22 +12,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatgauge.models.boosting import Ensemble, Model, ModelSet, fit_trees, stored_examples
-from seatgauge.models.training_set import GroupKey, TrainingSet, encode_flights, usual_flights, with_input_vector
+from seatgauge.models.training_set import GroupKey, TrainingSet, encode_flights, with_input_vector
+from seatgauge.operators.inventory import SCHEDULED_FLIGHT
+from seatgauge.operators.keyed import join_on, union_all
 from seatgauge.runtime import concurrently, materialize
-from seatgauge.settings import RunSettings
 
 
 @dataclass(frozen=True)
 class RefreshPolicy:
     """When a model is kept, extended or trained anew.
 
-    A model is extended by ``rounds`` trees once it has ``min_rows`` new rows. It is retrained if its error on
-    them exceeds ``tolerance`` times its training error, or after ``max_age_days``, so that old flights expire
-    and new routes get inputs. New trees weigh half when they have seen ``credible_rows`` rows.
+    A model with any new rows is extended by ``rounds`` trees, which weigh half when they have seen ``credible_rows``
+    rows. It is retrained after ``max_age_days``, so that old flights expire and new routes get inputs, or if its error
+    on the new rows exceeds ``tolerance`` times its training error. An error over few rows is uncertain, so that limit
+    widens as they get fewer: it is twice as high for ``noisy_rows``.
     """
 
     rounds: int = 10
-    min_rows: int = 64
+    noisy_rows: int = 16
     tolerance: float = 1.5
     max_age_days: int = 28
     credible_rows: int = 20_000
@@ -36,23 +40,27 @@ class RefreshPolicy:
             return "trained"
         if (run_date - model.ensembles[0].run_date).days > self.max_age_days:
             return "retrained"
-        if new_rows < self.min_rows:
+        if not new_rows:
             return "kept"
-        has_slipped = model.train_mae is not None and error > self.tolerance * model.train_mae
+        limit = self.tolerance * (1 + math.sqrt(self.noisy_rows / new_rows))
+        has_slipped = model.train_mae is not None and error > limit * model.train_mae
         return "retrained" if has_slipped else "extended"
 
 
-def first_unseen_departure(model: Model) -> date:
-    """The first departure date that none of a model's trees has been fitted on."""
-    return model.ensembles[-1].run_date
+def unseen_flights(whole_span: TrainingSet, models: ModelSet, loaded_since: Callable[[date], DataFrame]) -> TrainingSet:
+    """The usable flights that departed or changed since their country's model last learned, encoded with its inputs.
 
-
-def unseen_flights(trainable: DataFrame, models: ModelSet, run: RunSettings) -> TrainingSet:
-    """The usable flights that departed since their country's model last learned, encoded with its inputs."""
-    starts = models.describe(lambda model: [(first_unseen_departure(model),)], "unseen_from date")
-    unseen = trainable.join(starts, "country").where(F.col("departure_date") >= F.col("unseen_from"))
-    flights = usual_flights(materialize(unseen.select(*trainable.columns)), run)
-    return TrainingSet(encode_flights(flights, models.columns, models.by), models.columns, run)
+    ``loaded_since`` gives the scheduled flights that got rows from a day on.
+    """
+    last_learned = {country: model.ensembles[-1].run_date for (country,), model in models.models.items()}
+    parts = [whole_span.series.limit(0)]
+    for day in sorted(set(last_learned.values())):
+        countries = [country for country, learned in last_learned.items() if learned == day]
+        own = whole_span.series.where(F.col("country").isin(countries))
+        marked = join_on(own, loaded_since(day).withColumn("is_changed", F.lit(True)), SCHEDULED_FLIGHT, "left")
+        parts.append(marked.where(F.col("is_changed") | (F.col("departure_date") >= day)).drop("is_changed"))
+    flights = materialize(encode_flights(union_all(parts), models.columns, models.by))
+    return TrainingSet(flights, models.columns, whole_span.run)
 
 
 def extend_models(

@@ -1,4 +1,4 @@
-"""Saved models: a folder per country, holding its trees and a description with its ordered input list."""
+"""Saved models: a folder per country, holding its trees and a description with its settings and inputs."""
 
 from __future__ import annotations
 
@@ -29,6 +29,10 @@ NODE_SCHEMA = (
 )
 
 
+class UnfitModel(ValueError):
+    """A saved model was made for something else than it is now wanted for."""
+
+
 @dataclass(frozen=True)
 class ModelStore:
     """A folder of country models. A description is written last, so a stopped save leaves no half model."""
@@ -103,6 +107,8 @@ class ModelStore:
                 }
             )
         description = {
+            "country": country,
+            "recipe": model.recipe,
             "fitted_on": asdict(model.fitted_on),
             "errors": {"train_mae": model.train_mae, "baseline_mae": model.baseline_mae},
             "ensembles": ensembles,
@@ -111,9 +117,11 @@ class ModelStore:
 
     def _load(self, country: str, lags: int) -> Model:
         description = self._describe(country)
+        if description["country"] != country:
+            raise UnfitModel(f"the model of {country} in {self.path} was saved for {description['country']}")
         inputs = tuple(description["fitted_on"]["inputs"])
         if [name for name in inputs if kind_of(name) == "numeric"] != numeric_names(lags):
-            raise ValueError(f"the model of {country} in {self.path} was not trained with {lags} lags")
+            raise UnfitModel(f"the model of {country} in {self.path} was not trained with {lags} lags")
         ensembles = tuple(
             Ensemble(
                 GBTRegressionModel.read().session(self.spark).load(self._file(country, saved["folder"]).path),
@@ -122,4 +130,5 @@ class ModelStore:
             )
             for saved in description["ensembles"]
         )
-        return Model(ensembles, GroupSummary(**description["fitted_on"] | {"inputs": inputs}), **description["errors"])
+        fitted_on = GroupSummary(**description["fitted_on"] | {"inputs": inputs})
+        return Model(ensembles, fitted_on, description["recipe"], **description["errors"])

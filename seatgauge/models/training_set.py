@@ -58,6 +58,11 @@ class TrainingSet:
         columns = materialize(encoding.feature_columns(features.attach_flight_attributes(inliers), run.lags, by))
         return cls(materialize(encode_flights(inliers, columns, by)), columns, run, tuple(by))
 
+    @property
+    def series(self) -> DataFrame:
+        """The flights without their encoding, ready for that of other models."""
+        return self.flights.drop("width", "hot_slots")
+
     @property
     def matrix(self) -> DataFrame:
         """The labelled, encoded rows of all groups."""

@@ -29,20 +29,21 @@ def _faults() -> dict[str, Column]:
     }
 
 
-def _is_malformed() -> Column:
+def is_malformed() -> Column:
+    """True for a raw row with a date or time that cannot be parsed."""
     return F.greatest(*_faults().values())
 
 
 def malformed_snapshots(inventory: DataFrame) -> DataFrame:
     """The raw rows whose date or time text cannot be parsed, with those columns named in ``bad_fields``."""
     names = [F.when(fault, name) for name, fault in _faults().items()]
-    return inventory.where(_is_malformed()).withColumn("bad_fields", F.concat_ws(",", *names))
+    return inventory.where(is_malformed()).withColumn("bad_fields", F.concat_ws(",", *names))
 
 
 def typed_snapshots(inventory: DataFrame) -> DataFrame:
     """All other raw rows, typed, with route, days to departure, hour band and load factor."""
     parsed = with_costly_columns(
-        inventory.where(~_is_malformed()),
+        inventory.where(~is_malformed()),
         observation_date=schedule.parse_date(F.col("scheffdate")),
         departure_date=schedule.parse_date(F.col("dept_date")),
     )

@@ -17,6 +17,8 @@ from seatgauge.functions.schedule import advance_purchase
 from seatgauge.operators.fares import timed_legs
 from seatgauge.operators.keyed import nest, per_key, with_costly_columns
 from seatgauge.operators.matching import attach_fares_to_series
+from seatgauge.operators.ranking import numbered
+from seatgauge.runtime import materialize
 from seatgauge.settings import RunSettings
 
 OWN_ENTRY = ("ap", "price", "lf")
@@ -50,6 +52,12 @@ def overlong_series(priced: DataFrame) -> DataFrame:
     return nested.withColumn("data", F.flatten(repeated))
 
 
+def numbered_observations(priced: DataFrame) -> DataFrame:
+    """What ``unnest_series`` makes of ``overlong_series``, without ever holding a flight in one task."""
+    rows = materialize(priced.select(*OWN_FLIGHT, *OWN_ENTRY, F.monotonically_increasing_id().alias("copy")))
+    return numbered(rows, OWN_FLIGHT, [*OWN_ENTRY, "copy"], "pos").select(*OWN_FLIGHT, "pos", *OWN_ENTRY)
+
+
 def has_flown() -> Column:
     """True for an own series that was seen on its departure day."""
     return F.array_contains("data.ap", 0)
@@ -68,7 +76,7 @@ def complete_training_series(series: DataFrame, run: RunSettings) -> DataFrame:
 def competitor_series(legs: DataFrame, run: RunSettings) -> DataFrame:
     """Per ``run_date``, every competitor flight with the highest price of each day on which it was quoted.
 
-    Each leg must lie in the scoring window of its ``run_date``.
+    A leg from outside the ``lags`` days up to its ``run_date`` gives its flight no entry.
     """
     flights = (
         timed_legs(legs)

@@ -26,6 +26,11 @@ def key_sample(rows: DataFrame) -> DataFrame:
     return rows.sample(SAMPLE_SHARE, seed=0)
 
 
+def is_key_sample() -> Column:
+    """True for the rows of such a sample, for a scan that also has other work to do."""
+    return F.rand(0) < SAMPLE_SHARE
+
+
 def hot_keys(sample: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hot keys of a ``key_sample``, each with its number of ``sampled`` rows.
 

@@ -3,17 +3,14 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatgauge.functions.flights import COMPETITOR, COMPETITOR_FLIGHT, flight_id
-from seatgauge.jobs import extraction, feature_tables
-from seatgauge.operators import fares, features
+from seatgauge.jobs import extraction, feature_tables, series_exports
+from seatgauge.operators import fares
 from seatgauge.plans.defaults import default_run
-from seatgauge.runtime import concurrently, new_folder
+from seatgauge.runtime import new_folder
 from seatgauge.settings import RunSettings
-from seatgauge.sources.exports import export
 from seatgauge.sources.inputs import Inputs
 
 
@@ -34,15 +31,8 @@ def extract_competitor_series(
 ) -> DataFrame:
     """Export, by country and competitor, one record per upcoming flight with its recent fares nested inside."""
     run = run or default_run()
-    inputs = Inputs(spark, data_dir)
-    flights = features.attach_flight_attributes(extraction.competitor_flights(inputs, run))
-    identified = flights.withColumn("flight_id", flight_id(COMPETITOR_FLIGHT)).hint("rebalance", *COMPETITOR)
-    records = identified.select("flight_id", *COMPETITOR_FLIGHT, "departure_hour", "data")
-    steps = [
-        partial(export, records, output or new_folder(spark, "competitor-series"), COMPETITOR),
-        partial(extraction.set_aside_malformed_legs, inputs),
-    ]
-    return concurrently(spark, steps)[0]
+    folder = output or new_folder(spark, "competitor-series")
+    return series_exports.export_competitor_series(Inputs(spark, data_dir), folder, run)
 
 
 def scoring_features(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Pieces of DuckDB SQL that several statements share. All statements assume the default trial run."""
+"""Pieces of DuckDB SQL that several statements share. All assume default settings and the run date 2024-01-31."""
 
 OWN_FLIGHT = "country, route, departure_date, departure_time, flight_no"
 COMPETITOR_FLIGHT = "country, competitor, route, departure_date, departure_time, flight_no"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatgauge.functions.flights import OWN_FLIGHT
-from seatgauge.jobs import extraction
+from seatgauge.jobs import extraction, series_exports
 from seatgauge.operators import fares, features, inventory, matching, series
 from seatgauge.plans.defaults import default_run
 from seatgauge.runtime import concurrently, materialize, new_folder
@@ -24,7 +24,7 @@ def typed_inventory(spark: SparkSession, data_dir: str, output: str | None = Non
     by_month = typed.withColumn("departure_month", F.trunc("departure_date", "month"))
     steps = [
         partial(exports.export, by_month, output or new_folder(spark, "typed-inventory"), ["departure_month"]),
-        partial(extraction.set_aside_malformed_snapshots, inputs),
+        partial(extraction.screen_snapshots, inputs),
     ]
     return concurrently(spark, steps)[0].select(*typed.columns)
 
@@ -68,13 +68,7 @@ def extract_training_series(
 ) -> DataFrame:
     """Export, by country, one record per own flight with its price and load history nested inside."""
     run = run or default_run()
-    inputs = Inputs(spark, data_dir)
-    records = _series_records(inputs, run).hint("rebalance", "country")
-    steps = [
-        partial(exports.export, records, output or new_folder(spark, "training-series"), ["country"]),
-        partial(extraction.set_aside_malformed_snapshots, inputs),
-    ]
-    return concurrently(spark, steps)[0]
+    return series_exports.export_own_series(Inputs(spark, data_dir), output or new_folder(spark, "own-series"), run)
 
 
 def import_training_series(
@@ -83,7 +77,7 @@ def import_training_series(
     """Write the own flight records as JSON lines, and read them back as one row per observation."""
     run = run or default_run()
     folder = output or new_folder(spark, "training-series-json")
-    exports.write_series_json(_series_records(Inputs(spark, data_dir), run), folder)
+    exports.write_series_json(series_exports.own_records(extraction.own_flights(Inputs(spark, data_dir), run)), folder)
     rows = series.unnest_series(features.attach_flight_attributes(exports.read_series_json(spark, folder)))
     return rows.select(*OWN_FLIGHT, "pos", *series.OWN_ENTRY, *features.FLIGHT_ATTRIBUTES)
 
@@ -109,8 +103,3 @@ def booking_curves(spark: SparkSession, data_dir: str, run: RunSettings | None =
     flights = materialize(extraction.trainable_flights(Inputs(spark, data_dir), run))
     extraction.count_short_curves(flights, run)
     return series.booking_curves(flights, run).select(*OWN_FLIGHT, "curve")
-
-
-def _series_records(inputs: Inputs, run: RunSettings) -> DataFrame:
-    flights = extraction.own_flights(inputs, run)
-    return features.attach_flight_attributes(flights).select(*OWN_FLIGHT, "departure_hour", "data")

@@ -24,7 +24,8 @@ def training_series(spark: SparkSession, data_dir: str, run: RunSettings | None
 
 def sequence_observations(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:
     """Every own flight's observations in the order on which repair and lags rely."""
-    return series.unnest_series(training_series(spark, data_dir, run))
+    ordinary, overlong = extraction.own_flights_by_size(Inputs(spark, data_dir), run or default_run())
+    return series.unnest_series(ordinary).unionByName(series.numbered_observations(overlong))
 
 
 def complete_training_series(spark: SparkSession, data_dir: str, run: RunSettings | None = None) -> DataFrame:

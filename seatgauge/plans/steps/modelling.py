@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatgauge.functions.flights import COMPETITOR_FLIGHT, OWN_FLIGHT
-from seatgauge.jobs import estimation, extraction, training
+from seatgauge.jobs import estimation, extraction, scoring, training
 from seatgauge.models.boosting import error_measures, fit_models
 from seatgauge.models.store import ModelStore
 from seatgauge.models.training_set import usual_flights
@@ -122,11 +122,16 @@ def predict_competitor(
     run: RunSettings | None = None,
     country: str = "CL",
     competitor: str | None = None,
+    models: str | None = None,
 ) -> DataFrame:
-    """The scoring half of one country's daily run, for one competitor or, by default, for each of them."""
-    run = run or default_run()
-    rows = combine_competitors(spark, data_dir, run.for_countries([country])).drop("country")
-    return rows if competitor is None else rows.where(F.col("competitor") == competitor)
+    """The scoring half of one country's daily run, for one competitor or each, from saved ``models`` if given."""
+    run, inputs = (run or default_run()).for_countries([country]), Inputs(spark, data_dir)
+    store = training.given_or_new_store(inputs, models, run)
+    if competitor is None:
+        scored = scoring.score_competitors(inputs, store.load(run.lags, [country]), run)
+    else:
+        scored = scoring.score_competitor(inputs, store, country, competitor, run)
+    return estimates.prediction_output(scored, F.lit(run.run_date), keep=["competitor"])
 
 
 def estimate_load_factors(
@@ -144,4 +149,4 @@ def append_predictions(
     run = run or default_run()
     target = estimation.estimate_table(spark, output or new_folder(spark, "estimates"))
     estimation.publish_scored(target, round_prediction(spark, data_dir, run), run)
-    return target.read()
+    return estimation.published(target)

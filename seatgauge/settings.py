@@ -124,6 +124,18 @@ class RunSettings:
         months = 12 * self.training_years + self.training_months
         return self.training_from or months_before(self.run_date, months), self.run_date - timedelta(days=1)
 
+    def recipe(self, country: str) -> dict[str, object]:
+        """All settings that a country's model depends on, as plain values that can be saved with it."""
+        outliers = {name: value for name, value in asdict(self.outliers).items() if name != "cell_size"}
+        return {
+            "training_span": [day.isoformat() for day in self.training_span],
+            "horizon": self.horizon,
+            "lags": self.lags,
+            "fill_limit": self.fill_limit,
+            "outliers": outliers,
+            **asdict(self.trees[country]),
+        }
+
     def on(self, run_date: date) -> RunSettings:
         """The same settings for another run date."""
         return replace(self, run_date=run_date)

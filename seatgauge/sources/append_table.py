@@ -4,16 +4,14 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
-from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from seatgauge.sources.files import Location
 from seatgauge.sources.layout import Layout
-from seatgauge.sources.schemas import SchemaMismatch, ddl
+from seatgauge.sources.schemas import ddl, require_same_columns
 
 LOAD_PREFIX = "load="
-NOTE_FILE = "_note.json"
 
 
 class AppendTable:
@@ -27,6 +25,7 @@ class AppendTable:
         self, spark: SparkSession, path: str, columns: Mapping[str, str], layout: Layout | None = None
     ) -> None:
         self.spark = spark
+        self.name = path
         self.folder = Location(spark, path)
         self.columns = dict(columns)
         self.layout = layout
@@ -45,18 +44,18 @@ class AppendTable:
         """Whether the load with this id is in the table."""
         return (self.folder / f"{LOAD_PREFIX}{load_id}").exists()
 
-    def note(self, load_id: str) -> Any:
-        """The note that was stored together with a load."""
-        return (self.folder / f"{LOAD_PREFIX}{load_id}" / NOTE_FILE).read_json()
+    def check(self) -> None:
+        """Refuse a stored table whose columns or types are not the declared ones."""
+        if self.has_rows():
+            require_same_columns(self.name, self._reader().parquet(self.folder.path).dtypes, self.columns)
 
-    def append(self, batch: DataFrame, load_id: str | None = None, note: Any = None) -> int:
+    def append(self, batch: DataFrame, load_id: str | None = None) -> int:
         """Add a batch as one load, and return its number of rows.
 
         Nothing is written for an empty batch, or for a ``load_id`` that is already in the table.
         """
-        self._require_same_columns(batch, "the batch")
-        if self.has_rows():
-            self._require_same_columns(self._reader().parquet(self.folder.path), self.folder.path)
+        require_same_columns("the batch", batch.dtypes, self.columns)
+        self.check()
         load_id = load_id or uuid.uuid4().hex
         if self.has_load(load_id) or batch.isEmpty():
             return 0
@@ -65,15 +64,9 @@ class AppendTable:
             self.layout.write(self.layout.arrange(batch.select(*self.columns)), draft.path)
         else:
             batch.select(*self.columns).write.parquet(draft.path)
-        if note is not None:
-            (draft / NOTE_FILE).write_json(note)
         load = self.folder / f"{LOAD_PREFIX}{load_id}"
         draft.publish_as(load)
         return self._reader().schema(ddl(self.columns)).parquet(load.path).count()
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.option("recursiveFileLookup", "true")
-
-    def _require_same_columns(self, rows: DataFrame, what: str) -> None:
-        if sorted(rows.dtypes) != sorted(self.columns.items()):
-            raise SchemaMismatch(f"{what} has the columns {ddl(dict(rows.dtypes))}; expected {ddl(self.columns)}")

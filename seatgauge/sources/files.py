@@ -9,6 +9,13 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+CATALOG_PREFIX = "table:"
+
+
+def catalog_name(place: str) -> str | None:
+    """The catalog table that a place such as 'table:sales.fares' names, or None for a path."""
+    return place.removeprefix(CATALOG_PREFIX) if place.startswith(CATALOG_PREFIX) else None
+
 
 @dataclass(frozen=True)
 class Location:

@@ -7,10 +7,12 @@ from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatgauge.sources.files import Location
+from seatgauge.operators.keyed import union_all
+from seatgauge.runtime import broadcast_if_small, summary_frame
+from seatgauge.sources.files import Location, catalog_name
 from seatgauge.sources.schemas import INPUT_TABLES, ddl, require_columns
 
 # A lookup table is broadcast only if its files are at most this large. Otherwise it is joined by shuffle.
@@ -22,9 +24,12 @@ class Inputs:
     """Where a run's tables are, and which part of them it may see.
 
     Each table is the Parquet file or folder ``<folder>/<table>.parquet``, unless ``overrides`` supplies a
-    DataFrame for it, for example a catalog table. ``countries`` and ``loaded_before`` become filters
-    directly on the scans. Jobs put rows that they cannot parse under ``quarantine``, by default the shared
-    folder, and streams take at most ``files_per_batch`` files at a time.
+    DataFrame for it, for example a catalog table. Fares that are kept per country, without a country column, are
+    listed in ``country_tables``: by table and country, a path or 'table:' and a catalog name.
+
+    ``countries`` and ``loaded_before`` become filters directly on the scans, and other countries' own tables are not
+    opened. Jobs put rows that they cannot parse under ``quarantine``, by default the shared folder, and streams take
+    at most ``files_per_batch`` files at a time.
     """
 
     spark: SparkSession
@@ -34,11 +39,17 @@ class Inputs:
     loaded_before: datetime | None = None
     quarantine: str | None = None
     files_per_batch: int = 1000
+    country_tables: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
 
     def for_countries(self, *countries: str) -> Inputs:
         """The same inputs with only these countries' airports, competitors and quotes."""
         return replace(self, countries=countries)
 
+    def with_tables(self, **tables: DataFrame) -> Inputs:
+        """The same inputs with some tables replaced."""
+        places = {name: places for name, places in self.country_tables.items() if name not in tables}
+        return replace(self, overrides={**self.overrides, **tables}, country_tables=places)
+
     def known_before(self, instant: datetime | None) -> Inputs:
         """The same inputs with only the rows loaded before an instant, or with all rows for None."""
         return replace(self, loaded_before=instant)
@@ -86,17 +97,17 @@ class Inputs:
 
     def read(self, table: str) -> DataFrame:
         """A table's declared columns. A table that lacks one is refused."""
-        columns = INPUT_TABLES[table]
-        if table in self.overrides:
-            rows = self.overrides[table]
-            require_columns(table, rows.columns)
-            return self._visible(rows.select([F.col(name).cast(kind).alias(name) for name, kind in columns.items()]))
-        path = self._location(table).path
-        require_columns(table, self.spark.read.parquet(path).columns)
-        return self._visible(self.spark.read.schema(ddl(columns)).parquet(path).select(*columns))
+        if table in self.country_tables:
+            places = self.country_tables[table]
+            wanted = [country for country in places if self.countries is None or country in self.countries]
+            parts = [self._declared(table, places[country], country=F.lit(country)) for country in wanted]
+            return self._visible(union_all([summary_frame(self.spark, [], ddl(INPUT_TABLES[table])), *parts]))
+        return self._visible(self._declared(table, self.overrides.get(table, self._location(table).path)))
 
     def stream(self, table: str) -> DataFrame:
         """A table as a stream of the files that arrive in its folder, which may still be empty."""
+        if table in self.overrides or table in self.country_tables:
+            raise ValueError(f"{table} can be streamed only from the data folder")
         location = self._location(table)
         if location.size():
             require_columns(table, self.spark.read.parquet(location.path).columns)
@@ -109,10 +120,22 @@ class Inputs:
     def _location(self, table: str) -> Location:
         return Location(self.spark, str(self.folder)) / f"{table}.parquet"
 
+    def _declared(self, table: str, source: DataFrame | str, **supplied: Column) -> DataFrame:
+        columns = INPUT_TABLES[table]
+        if isinstance(source, str) and not catalog_name(source):
+            found, rows = self.spark.read.parquet(source).columns, self.spark.read.schema(ddl(columns)).parquet(source)
+        else:
+            rows = self.spark.table(catalog_name(source)) if isinstance(source, str) else source
+            found = rows.columns
+        require_columns(table, [*found, *supplied])
+        typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items()]
+        return rows.withColumns(supplied).selectExpr(*typed)
+
     def _lookup(self, table: str) -> DataFrame:
         rows = self.read(table)
-        is_small = table not in self.overrides and self._location(table).size() <= BROADCAST_BYTES
-        return F.broadcast(rows) if is_small else rows
+        if table in self.overrides:
+            return broadcast_if_small(rows)
+        return F.broadcast(rows) if self._location(table).size() <= BROADCAST_BYTES else rows
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         if self.countries is not None:

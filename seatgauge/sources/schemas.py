@@ -57,6 +57,11 @@ ESTIMATES = {
 
 ESTIMATE_LOG = {**ESTIMATES, "loaded_at": "timestamp"}
 
+# What every run stores. ``country`` names the run that wrote a row, and is null in rows taken over from a log.
+STORED_ESTIMATES = {"country": "string", **ESTIMATE_LOG}
+
+FARE_TABLES = ("fare_history", "fare_feed")
+
 INPUT_TABLES = {
     "airports": AIRPORTS,
     "competitors": COMPETITORS,
@@ -83,3 +88,9 @@ def require_columns(table: str, found: Iterable[str]) -> None:
     missing = [name for name in INPUT_TABLES[table] if name not in present]
     if missing:
         raise SchemaMismatch(f"{table} lacks the columns {', '.join(missing)}")
+
+
+def require_same_columns(what: str, found: Iterable[tuple[str, str]], expected: Mapping[str, str]) -> None:
+    """Refuse rows whose columns and types are not exactly the expected ones, in any order."""
+    if sorted(found := list(found)) != sorted(expected.items()):
+        raise SchemaMismatch(f"{what} has the columns {ddl(dict(found))}; expected {ddl(expected)}")

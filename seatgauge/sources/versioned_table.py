@@ -13,7 +13,7 @@ from seatgauge.operators.keyed import join_on
 from seatgauge.runtime import MAX_BROADCAST_KEYS, collect_summary, materialize
 from seatgauge.sources.files import Location
 from seatgauge.sources.layout import Layout
-from seatgauge.sources.schemas import SchemaMismatch, ddl
+from seatgauge.sources.schemas import SchemaMismatch, ddl, require_same_columns
 
 VERSION = "_version"
 
@@ -124,8 +124,7 @@ class VersionedTable:
         """
         earlier, emptied = self._manifest, set(emptied)
         columns, key = dict(earlier["columns"] or arranged.dtypes), earlier["key"]
-        if sorted(arranged.dtypes) != sorted(columns.items()):
-            raise SchemaMismatch(f"the rows have the columns {ddl(dict(arranged.dtypes))}; expected {ddl(columns)}")
+        require_same_columns("the change", arranged.dtypes, columns)
         version = earlier["version"] + 1
         partitions, removals = (
             {label: paths for label, paths in earlier[kind].items() if label not in emptied}

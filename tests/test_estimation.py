@@ -3,16 +3,19 @@
 import logging
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from seatgauge import Inputs
 from seatgauge.cli import main
 from seatgauge.jobs import estimation, training
-from seatgauge.plans import competitor_flights_sql, replays
+from seatgauge.models.store import ModelStore, UnfitModel
+from seatgauge.plans import competitor_flights_sql, estimates, replays
 from seatgauge.plans.fragments_sql import DESIGNATOR_PARTS, ROUTE_PARTS
+from seatgauge.plans.steps import modelling
 from tests.compare import assert_same_rows, run_sql
-from tests.made_up import RUN_DATE, World, estimate, write_tables
+from tests.made_up import RUN_DATE, World, as_table, estimate, read_tables, write_tables
 from tests.trial import TRIAL_RUN
 
 PUBLISHED_FLIGHT = ["carrier", "flight", "origin", "destination", "departure_date", "departure_time"]
@@ -67,14 +70,84 @@ def test_daily_run_without_training_rows_fails_and_writes_nothing(spark, data_di
     assert "no estimates to append" in caplog.text
 
 
-def test_scoring_twice_with_saved_models_appends_twice(spark, data_dir, tmp_path):
+@pytest.fixture(scope="module")
+def saved_model(spark, data_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("models")
+    assert command(data_dir, "train", "--countries", "CL", "--models", folder) == 0
+    return str(folder)
+
+
+@pytest.fixture
+def no_training(monkeypatch):
+    monkeypatch.setattr(training, "train_models", lambda *_: pytest.fail("a model was trained"))
+
+
+def test_scoring_twice_with_saved_models_appends_twice(spark, data_dir, tmp_path, saved_model, no_training):
     assert command(data_dir, "score", "--models", tmp_path / "models", "--target", tmp_path / "estimates") == 1
-    assert command(data_dir, "train", "--countries", "CL", "--models", tmp_path / "models") == 0
     for _ in range(2):
-        assert command(data_dir, "score", "--models", tmp_path / "models", "--target", tmp_path / "estimates") == 0
+        assert command(data_dir, "score", "--models", saved_model, "--target", tmp_path / "estimates") == 0
     assert estimation.estimate_table(spark, str(tmp_path / "estimates")).read().count() == 8
 
 
+def test_one_competitor_is_scored_from_a_saved_model(spark, data_dir, tmp_path, saved_model, no_training, caplog):
+    everyone = modelling.predict_competitor(spark, data_dir, models=saved_model)
+    other = modelling.predict_competitor(spark, data_dir, competitor="Other", models=saved_model)
+    assert other.count() == 1
+    assert_same_rows(other, everyone.where("competitor = 'Other'"))
+
+    arguments = ["score", "--models", saved_model, "--target", tmp_path, "--competitor"]
+    assert command(data_dir, *arguments, "CL", "l and O") == 0
+    assert_same_rows(estimation.published(estimation.estimate_table(spark, str(tmp_path))), other.drop("competitor"))
+    assert command(data_dir, *arguments, "PE", "Rival") == 1
+    assert estimates.score_one_competitor(spark, data_dir, models=saved_model, competitor="RIVAL").isEmpty()
+    assert estimates.score_one_competitor(spark, data_dir, None, saved_model, "PE", "Rival").isEmpty()
+    assert "skipping RIVAL (no data)" in caplog.text and "holds no model of PE" in caplog.text
+
+
+def test_a_saved_model_is_reused_only_for_its_own_date_and_settings(spark, data_dir, saved_model, no_training):
+    inputs, store, run = Inputs(spark, data_dir), ModelStore(spark, saved_model), TRIAL_RUN.for_countries(["CL"])
+    assert list(training.saved_or_trained(inputs, store, run).models) == [("CL",)]
+    for changed, other in {"training_span": run.on(date(2024, 2, 1)), "rounds": run.with_trees(rounds=11)}.items():
+        with pytest.raises(UnfitModel, match=f"another {changed}$"):
+            training.saved_or_trained(inputs, store, other)
+
+
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_all_three_runs_publish_to_one_table(spark, data_dir, tmp_path, in_catalog):
+    target = "table:default.all_runs" if in_catalog else str(tmp_path)
+    for run in (["nightly"], ["nightly"], ["catch-up", "--first-day", "2024-01-30"], ["estimate", "PE"]):
+        assert command(data_dir, *run, "--target", target, "--countries", "PE") == 0
+    loads = estimation.estimate_table(spark, target).read().orderBy("loaded_at")
+    assert [(row.country, row.observation_date.day) for row in loads.collect()] == [("PE", 31), ("PE", 30), ("PE", 31)]
+
+
+def test_the_catalog_drill_keeps_the_log_and_adds_every_run(spark, data_dir):
+    stored = replays.publish_to_catalog_table(spark, data_dir, TRIAL_RUN.for_countries(["PE"]), country="PE")
+    added = stored.exceptAll(Inputs(spark, data_dir).estimate_log.drop("loaded_at"))
+    assert sorted(row.observation_date.day for row in added.collect()) == [25, 26, 28, 29, 30, 31, 31]
+    assert stored.count() == 3 + 7
+
+
+@pytest.mark.parametrize("run", [["estimate", "CL"], ["nightly"], ["catch-up", "--first-day", "2024-01-30"]])
+def test_an_unfit_target_is_refused_before_training(spark, data_dir, tmp_path, no_training, caplog, run):
+    spark.range(1).write.parquet(str(tmp_path / "other"))
+    spark.sql("CREATE TABLE IF NOT EXISTS other (id bigint)")
+    for target in (tmp_path / "other", "table:other"):
+        assert command(data_dir, *run, "--target", target) == 1
+    assert caplog.text.count("has the columns `id` bigint") == 2
+
+
+def test_the_daily_run_takes_one_fare_table_per_country(spark, data_dir, tmp_path):
+    tables, options = read_tables(data_dir), []
+    for name in ("fare_history", "fare_feed"):
+        quotes = [row for row in tables.pop(name) if row["country"] == "CL"]
+        pq.write_table(as_table(name, quotes).drop_columns("country"), tmp_path / f"{name}_cl")
+        options += [f"--country-table={name}.CL={tmp_path}/{name}_cl", f"--country-table={name}.PE=table:never_opened"]
+    assert command(write_tables(tmp_path, tables), "estimate", "CL", "--target", tmp_path / "out", *options) == 0
+    stored = estimation.estimate_table(spark, str(tmp_path / "out")).read()
+    assert sorted((row.country, row.flight or 0) for row in stored.collect()) == [("CL", n) for n in (0, 1, 2, 2)]
+
+
 def test_nightly_run_resumes_without_training_or_loading_twice(spark, data_dir, tmp_path, monkeypatch):
     countries, trained, train_models = ["AR", "CL", "CO", "PE"], [], training.train_models
 
@@ -111,8 +184,8 @@ def test_catching_up_fills_each_missed_day_once_and_keeps_the_log(spark, data_di
     expected = published_flights(data_dir, features, condition, "run_date AS observation_date")
     assert_same_rows(added.select("observation_date", *PUBLISHED_FLIGHT), expected)
 
-    inputs, target = Inputs(spark, data_dir), estimation.estimate_log_table(spark, str(tmp_path))
-    loads = target.read().exceptAll(inputs.estimate_log)
+    inputs, target = Inputs(spark, data_dir), estimation.estimate_table(spark, str(tmp_path))
+    loads = target.read().drop("country").exceptAll(inputs.estimate_log)
     assert loads.count() == expected.num_rows == target.read().count() - 3
     assert loads.select("observation_date", "loaded_at").distinct().count() == 6
     assert estimation.catch_up(inputs, target, date(2024, 1, 25), TRIAL_RUN) == {}

@@ -17,7 +17,7 @@ from seatgauge.plans.fragments_sql import DESIGNATOR_PARTS, ROUTE_PARTS
 from seatgauge.plans.model_inputs_sql import FLAG_OUTLIER_FLIGHTS
 from seatgauge.plans.steps.modelling_sql import ALIGN_FEATURES, ASSEMBLE_FEATURES
 from tests.compare import assert_same_rows, run_sql
-from tests.made_up import RUN_DATE, World, write_tables
+from tests.made_up import RUN_DATE, World, instant, quote, write_tables
 from tests.trial import TRIAL_ROUNDS, TRIAL_RUN
 
 QUERIES = named_queries()
@@ -38,6 +38,8 @@ SCORING = [
     "append_predictions",
 ]
 ONE_COUNTRY = TRIAL_RUN.for_countries(["CL"])
+# A Saturday in February, like the day on which the upcoming flights leave.
+FLOWN = date(2023, 2, 25)
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +54,16 @@ def data_dir(tmp_path_factory):
     world.rival_flight("RV2", prices=dict.fromkeys(range(28), 115.0))
     world.rival_flight("RV3X", destination="ZZZ", outbound_departure_time=None, prices={3: 0.0})
     world.rival_flight(None, outbound_departure_date=date(2024, 2, 15))
+    world.rival_flight("HM80", source="Home", prices=dict.fromkeys(range(28), 115.0))
+    world.rival_flight("HM81", source="Home")
+    world.own_flight(80, date(2024, 2, 3), days=[3, 4], tot_bkd=91)
+    world.own_flight(80, date(2024, 2, 3), days=[3], tot_bkd=88, loaded_at=instant(RUN_DATE, 20))
+    world.own_flight(81, date(2024, 2, 3), days=[3], cap=0)
+    for designator, price, days in (("RV1", 70.0, range(25)), ("RV2", 115.0, range(21)), ("RV3", 90.0, [30])):
+        for ap in days:
+            dates = {"outbound_departure_date": FLOWN, "observation_date": FLOWN - timedelta(days=ap)}
+            fare = quote(source="Rival", outbound_flight_no=designator, price_exc=price, **dates)
+            world.add_quote("fare_history", fare)
     return write_tables(tmp_path_factory.mktemp("world"), world.tables)
 
 
@@ -97,6 +109,16 @@ def test_scoring_query_gives_each_flight_its_models_output(scored_one_by_one, sc
     assert_same_rows(found.select(shared), expected.select(shared))
 
 
+def test_own_and_flown_flights_are_scored_like_upcoming_ones_with_the_same_fares(scored_one_by_one, result_of):
+    upcoming = {row["flight_no"]: row["prediction"] for row in scored_one_by_one(ALIGN_FEATURES).to_pylist()}
+    (own,) = result_of("shadow_score_own_flights").to_pylist()
+    assert [own[name] for name in ("flight_no", "ap", "lf", "prediction")] == ["HM80", 3, 0.88, upcoming["RV2"]]
+    (month,) = result_of("competitor_load_history").to_pylist()
+    on_departure = f"SELECT [0] || inputs[2:] AS inputs FROM ({ALIGN_FEATURES}) WHERE flight_no IN ('RV1', 'RV2')"
+    mean = pytest.approx(pc.mean(scored_one_by_one(on_departure)["prediction"]).as_py())
+    assert list(month.values()) == ["CL", "Rival", "AAABBB", date(2023, 2, 1), 3, 2, 92.5, mean]
+
+
 def test_reported_training_errors_are_those_of_the_training_rows(scored_one_by_one, trained, result_of):
     rows = scored_one_by_one(ASSEMBLE_FEATURES).to_pandas()
     error = pytest.approx((rows.prediction - rows.lf).abs().mean())

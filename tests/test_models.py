@@ -1,5 +1,6 @@
 """Fitting, saving, applying and explaining the country models."""
 
+import shutil
 from dataclasses import replace
 
 import numpy as np
@@ -74,6 +75,12 @@ def test_models_of_another_lag_count_are_refused(spark, model_dir):
         ModelStore(spark, model_dir).load(lags=10)
 
 
+def test_a_model_that_was_saved_for_another_country_is_refused(spark, model_dir, tmp_path):
+    shutil.copytree(f"{model_dir}/EC", tmp_path / "CL")
+    with pytest.raises(ValueError, match="saved for EC"):
+        ModelStore(spark, str(tmp_path)).load(TRIAL_RUN.lags)
+
+
 def test_contributions_add_up_to_the_estimate(spark, models, model_dir, features):
     explained = materialize(explanation.explain_estimates(models, ModelStore(spark, model_dir).nodes(), features))
     estimate = [*COMPETITOR_FLIGHT, "raw_estimate"]

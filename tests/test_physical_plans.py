@@ -6,7 +6,7 @@ import pytest
 
 from seatgauge import Inputs
 from seatgauge.cli import named_queries
-from seatgauge.jobs import extraction
+from seatgauge.jobs import extraction, training
 from tests.trial import TRIAL_RUN
 
 QUERIES = named_queries()
@@ -37,6 +37,19 @@ def test_training_scans_each_table_once_and_pushes_its_filters_down(spark, tiny_
     assert "quote_id" not in fares and "departure_time" not in fares and "loaded_at" not in fares + inventory
 
 
+def test_a_whole_training_run_reads_the_inventory_twice_and_the_fares_once(spark, tiny_dir, spark_conf):
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return {run.executionId(): run for run in map(listed.apply, range(listed.size()))}
+
+    spark_conf("spark.sql.maxMetadataStringLength", "2000")
+    earlier = executions()
+    training.prepare_training(Inputs(spark, tiny_dir), TRIAL_RUN)
+    plans = [run.physicalPlanDescription() for number, run in executions().items() if number not in earlier]
+    assert [sum(f"{table}.parquet" in plan for plan in plans) for table in ("inventory", "fare_history")] == [2, 1]
+
+
 @pytest.mark.parametrize("name", ["training_features", "scoring_features", "fare_match_audit"])
 def test_flights_are_shuffled_whole_and_not_day_by_day(spark, tiny_dir, plan_of, name):
     shuffles = re.findall("Exchange hashpartitioning.*", plan_of(QUERIES[name](spark, tiny_dir)))

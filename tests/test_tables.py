@@ -14,10 +14,11 @@ from seatgauge.plans import competition
 from seatgauge.runtime import collect_summary, shared_folder, summary_frame
 from seatgauge.sources import exports, versioned_table
 from seatgauge.sources.append_table import AppendTable
+from seatgauge.sources.catalog_table import CatalogTable
 from seatgauge.sources.layout import Layout
 from seatgauge.sources.schemas import SchemaMismatch
 from seatgauge.sources.versioned_table import VersionedTable
-from tests.made_up import as_frame, as_table, snapshot
+from tests.made_up import as_frame, as_table, quote, snapshot
 
 COLUMNS = {"day": "date", "value": "bigint"}
 BY_MONTH = Layout.by_date("day", "month")
@@ -51,6 +52,17 @@ def test_an_input_without_a_declared_column_is_refused(spark, tmp_path, read):
         read(Inputs(spark, str(tmp_path)), "inventory")
 
 
+def test_a_country_s_own_fare_table_may_lack_the_country_but_no_other_column(spark, tmp_path):
+    as_frame(spark, "fare_feed", [quote()]).drop("country").createOrReplaceTempView("peru")
+    pq.write_table(as_table("fare_feed", [quote()]).drop_columns(["country", "source"]), tmp_path / "chile")
+    places = {"fare_feed": {"PE": "table:peru", "CL": str(tmp_path / "chile")}}
+    inputs = Inputs(spark, str(tmp_path), country_tables=places)
+    assert inputs.for_countries("PE").fare_feed.select("country", "source").collect() == [("PE", "Home")]
+    assert inputs.for_countries("BR").fare_feed.isEmpty()
+    with pytest.raises(SchemaMismatch, match="lacks the columns source$"):
+        inputs.read("fare_feed")
+
+
 def test_a_given_frame_replaces_an_input_and_gets_its_declared_types(spark, tmp_path):
     given = as_frame(spark, "inventory", [snapshot()]).withColumn("FLT", F.lit(7)).withColumn("extra", F.lit(0))
     inventory = Inputs(spark, str(tmp_path), {"inventory": given}).inventory
@@ -92,8 +104,9 @@ def test_a_batch_must_have_the_columns_of_the_stored_table(spark, tmp_path, rows
             target.append(as_text)
 
 
-def test_a_failed_load_leaves_no_rows_and_can_be_repeated(spark, tmp_path, rows, failing_rows):
-    table = AppendTable(spark, str(tmp_path), COLUMNS)
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_a_failed_load_leaves_no_rows_and_can_be_repeated(spark, tmp_path, rows, failing_rows, in_catalog):
+    table = CatalogTable(spark, "failing", COLUMNS) if in_catalog else AppendTable(spark, str(tmp_path), COLUMNS)
     table.append(rows((JANUARY, -1)))
     with pytest.raises(Exception, match="made-up failure"):
         table.append(failing_rows, "second")
