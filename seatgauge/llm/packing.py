@@ -6,29 +6,21 @@ sequence capacity bounds. Spark then numbers the pieces within each length, and
 
 from __future__ import annotations
 
-import os
-from array import array
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from seatgauge.llm.frames import shuffle_partitions, unused_name, with_fields
-from seatgauge.llm.text import Words, joined, offsets_of, per_text, record
+from seatgauge.llm.text import offsets_of, per_text, record
+from seatgauge.llm.token_ids import ID_BYTES, TokenEncoder
 from seatgauge.runtime import collect_summary, materialize, summary_frame
 
-ID_BYTES = 4
-# A task remembers the ids of so many words, in about 100 MB.
-REMEMBERED_WORDS = 600_000
-WORDS_PER_CALL = 2000
-
 
 def cut_pieces(documents: DataFrame, tokenizer: Tokenizer, capacity: int, end_id: int) -> DataFrame:
     """One row per piece: ``doc_id``, ``piece`` from 0, the ``start`` in its document, its ``length`` and its ``ids``.
@@ -37,7 +29,7 @@ def cut_pieces(documents: DataFrame, tokenizer: Tokenizer, capacity: int, end_id
     documents longer than ``capacity`` are cut, into full pieces and a rest. ``ids`` holds unsigned 32-bit
     little-endian numbers. Repeated rows give repeated pieces.
     """
-    encoder = _Encoder(tokenizer)
+    encoder = TokenEncoder(documents.sparkSession, tokenizer)
     end, step = end_id.to_bytes(ID_BYTES, "little"), capacity * ID_BYTES
 
     def cut(texts: pa.Array) -> pa.Array:
@@ -160,43 +152,3 @@ def _numbered_by_length(pieces: DataFrame, stock: Mapping[int, int], name: str)
     based = laned.join(F.broadcast(summary_frame(spark, firsts, f"{lane} long, {first} long")), lane, "left")
     in_lane = F.row_number().over(Window.partitionBy(lane).orderBy("doc_id", "piece"))
     return based.withColumn(name, F.col(first) + in_lane - 1).drop(lane, first)
-
-
-class _Encoder:
-    """Token ids as bytes. If the tokenizer splits at white space and drops it, each distinct word is encoded once."""
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._definition = tokenizer.to_str()
-        self._tokenizer: Tokenizer | None = None
-        self._known: dict[str, bytes] = {}
-        probe = " It's  two,\n\n(3) . words\t!\x0b? a\x0cb\r\n"
-        whole, *words = tokenizer.encode_batch([probe, *probe.split()], add_special_tokens=False)
-        self._by_word = whole.ids == [token for word in words for token in word.ids]
-
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        if not self._by_word:
-            return self._encode_each(texts.to_pylist())
-        words = Words.of(texts)
-        distinct = words.distinct.to_numpy(zero_copy_only=False)
-        ids = np.array(list(map(self._known.get, distinct)), object)
-        new = np.flatnonzero(np.equal(ids, None))
-        ids[new] = np.array(self._encode_each(distinct[new].tolist()), object)
-        remembered = new[: REMEMBERED_WORDS - len(self._known)]
-        self._known.update(zip(distinct[remembered], ids[remembered]))
-
-        ids = pa.array(ids, pa.binary())
-        stream, ends = joined(ids.take(words.codes)), offsets_of(words.totals(pc.binary_length(ids).to_numpy()))
-        return [stream[start:end] for start, end in pairwise(ends.tolist())]
-
-    def _encode_each(self, strings: list[str]) -> list[bytes]:
-        if self._tokenizer is None:
-            # Spark already runs a task on every core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        return [
-            array("I", encoded.ids).tobytes()
-            for batch in batched(strings, WORDS_PER_CALL)
-            for encoded in self._tokenizer.encode_batch_fast(list(batch), add_special_tokens=False)
-        ]

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,9 +13,16 @@ from tokenizers import Tokenizer
 
 from seatgauge.llm import queries
 from seatgauge.llm.packing import assemble_sequences, cut_pieces, pack_pieces, plan_bins
+from seatgauge.llm.token_ids import DIVIDER, TokenEncoder
 from tests.llm.made_up import bag, frame, odd_rows, with_clashing_columns
 
 
+@pytest.fixture(scope="module")
+def word_encoder(spark, tokenizer_dir):
+    tokenizer = Tokenizer.from_file(str(tokenizer_dir / queries.PACKING_TOKENIZER))
+    return tokenizer, TokenEncoder(spark, tokenizer)
+
+
 def plain_pieces(rows, tokenizer, capacity):
     for doc_id, text, *_ in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
@@ -63,6 +71,14 @@ def test_odd_rows_survive_the_round_trip(odd_documents, tokenizer_dir, name):
     assert {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()} == expected
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.text(f" \t\n\x85aJ\u030cΣ's.!1中{DIVIDER}", max_size=15), min_size=1, max_size=5))
+def test_remembered_and_new_words_give_the_ids_of_the_whole_text(word_encoder, texts):
+    tokenizer, encoder = word_encoder
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts))]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_a_length_that_most_pieces_share_is_packed_without_waste(spark):
     pieces = spark.range(6000).selectExpr("id AS doc_id", "0 AS piece", "if(id % 3 = 0, 4L, 3L) AS length")
     assert len(sequences_of(pack_pieces(pieces, 10).collect(), 10)) == 2000
