@@ -12,10 +12,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 3 << 20
+# A batch is held several times over, in the JVM and in Python. Work on a chunk takes some 40 times its size.
+BATCH_BYTES = 6 << 20
+CHUNK_BYTES = 2200 << 10
 WHITESPACE = " \t\n\x0b\x0c\r"
 
 
@@ -25,7 +27,11 @@ def whole_text() -> Column:
 
 
 def per_text(describe: Callable[[pa.Array], pa.Array], result_type: str, chunk_bytes: int = CHUNK_BYTES) -> Column:
-    """What ``describe`` says about each ``text``. It is given a chunk of texts, and returns a value for each."""
+    """What ``describe`` says about each ``text``. It is given a chunk of texts, and returns a value for each.
+
+    This lowers the session's limit on the bytes of an Arrow batch to ``BATCH_BYTES``, if it is higher.
+    """
+    _limit_batches(SparkSession.active())
 
     def describe_texts(texts: pa.Array) -> pa.Array:
         groups = chunks(texts, chunk_bytes)
@@ -102,6 +108,12 @@ def bare(words: pa.Array) -> pa.Array:
     return pc.utf8_trim(lowered, "".join(character for character in present if not character.isalpha()))
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(setting)) > BATCH_BYTES:
+        spark.conf.set(setting, BATCH_BYTES)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts: ``codes`` point into the ``distinct`` words, and ``offsets`` part the texts."""
