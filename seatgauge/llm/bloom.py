@@ -1,7 +1,8 @@
 """A Bloom filter of the digests that may occur more than once.
 
-A digest hits a few cells of one segment. A cell counts up to two hits, and a digest is possibly repeated if all its
-cells were hit twice. No repeated digest is missed, whatever the filter's size.
+A digest hits a few cells in one segment of a counting filter, which grows with the corpus and exists only in tasks,
+a segment at a time. Few cells are hit twice, so those are folded into a far smaller filter, which is broadcast. A
+digest is possibly repeated if all its cells are set there. No repeated digest is missed, whatever the sizes.
 """
 
 from __future__ import annotations
@@ -16,60 +17,63 @@ from pyspark.sql import functions as F
 
 from seatgauge.llm.text import joined
 
-SEGMENTS = 256
 HITS = 3
-# With so many cells, one unique digest in 200 is suspected.
-CELLS_PER_ROW = 16
-MAX_FILTER_BYTES = 128 << 20
+COUNTING_CELLS_PER_ROW = 64
+MIN_SEGMENTS = 256
+MAX_SEGMENT_CELLS = 1 << 25
+MAX_FILTER_BYTES = 256 << 20
 
 
 def repeat_filter(digests: DataFrame, rows: int, max_bytes: int = MAX_FILTER_BYTES) -> Callable[[Column], Column]:
     """Read one column of about ``rows`` SHA-256 digests, and return the test of whether a digest may be repeated.
 
-    Tasks build the segments, and the finished filter is broadcast. It never exceeds ``max_bytes``. When it would
-    need more, it suspects more unique digests: at the default, 5% of 160 million and half of 560 million.
+    The broadcast takes a byte per row, but at most ``max_bytes``. If one text in 30 is repeated, it suspects under 0.1%
+    of the others at that size, 1% when it has a byte for 8 rows, and 13% with a byte for 32.
     """
-    segment_bytes = max(min(math.ceil(rows * CELLS_PER_ROW / 8 / SEGMENTS), max_bytes // SEGMENTS), 1)
-    width = 8 * segment_bytes
-    bits = np.zeros((SEGMENTS, segment_bytes), np.uint8)
-    for row in _cells_hit_twice(_hits_by_segment(digests, width), width).collect():
+    cells = COUNTING_CELLS_PER_ROW * max(rows, 1)
+    segments = max(math.ceil(cells / MAX_SEGMENT_CELLS), MIN_SEGMENTS)
+    width, segment_bytes = math.ceil(cells / segments), max(min(rows, max_bytes) // segments, 1)
+    bits = np.zeros((segments, segment_bytes), np.uint8)
+    for row in _folded_repeats(_hits_by_segment(digests, segments, width), width, segment_bytes).collect():
         bits[row.segment] = np.frombuffer(row.bits, np.uint8)
-    shared = digests.sparkSession.sparkContext.broadcast(bits.ravel())
+    shared = digests.sparkSession.sparkContext.broadcast(bits)
 
     def may_repeat(values: pa.Array) -> pa.Array:
-        cells = _cells(values, width)
-        return pa.array((shared.value[cells >> 3] >> (cells & 7) & 1).all(axis=1))
+        segment, cell = np.divmod(_cells(values, segments, width), width)
+        return pa.array((shared.value[segment, cell // 8 % segment_bytes] >> cell % 8 & 1).all(axis=1))
 
     return F.arrow_udf(may_repeat, "boolean")
 
 
-def _cells(digests: pa.Array, width: int) -> np.ndarray:
-    """The cells that each digest hits, in a filter whose segments each have ``width`` cells."""
+def _cells(digests: pa.Array, segments: int, width: int) -> np.ndarray:
+    """The cells that each digest hits, in a counting filter of so many segments with ``width`` cells each."""
     parts = np.frombuffer(joined(digests), "<i8").reshape(-1, 1 + HITS)
-    return parts[:, :1] % SEGMENTS * width + parts[:, 1:] % width
+    return parts[:, :1] % segments * width + parts[:, 1:] % width
 
 
-def _hits_by_segment(digests: DataFrame, width: int) -> DataFrame:
+def _hits_by_segment(digests: DataFrame, segments: int, width: int) -> DataFrame:
     """A batch names a cell twice at most, so the copies of a text add nothing to the shuffle."""
 
     def list_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells, hits = np.unique(_cells(batch.column(0), width), return_counts=True)
+            cells, hits = np.unique(_cells(batch.column(0), segments, width), return_counts=True)
             segment, cell = np.divmod(np.repeat(cells, np.minimum(hits, 2)), width)
-            segments, starts = np.unique(segment, return_index=True)
+            present, starts = np.unique(segment, return_index=True)
             lists = pa.ListArray.from_arrays(np.append(starts, len(cell)), cell.astype(np.int32))
-            yield pa.record_batch({"segment": segments, "cells": lists})
+            yield pa.record_batch({"segment": present, "cells": lists})
 
     return digests.mapInArrow(list_hits, "segment long, cells array<int>")
 
 
-def _cells_hit_twice(hits: DataFrame, width: int) -> DataFrame:
-    def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = np.zeros((2, width), bool)
+def _folded_repeats(hits: DataFrame, width: int, segment_bytes: int) -> DataFrame:
+    """Each segment's cells that were hit twice, laid over each other in so many bytes of ``bits``."""
+
+    def fold(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        was_hit, folded = np.zeros(width, bool), np.zeros(8 * segment_bytes, bool)
         for batch in batches:
             cells, counts = np.unique(batch.column("cells").flatten().to_numpy(), return_counts=True)
-            twice[cells] |= once[cells] | (counts > 1)
-            once[cells] = True
-        yield pa.record_batch({"segment": [key[0].as_py()], "bits": [np.packbits(twice, bitorder="little").tobytes()]})
+            folded[cells[was_hit[cells] | (counts > 1)] % len(folded)] = True
+            was_hit[cells] = True
+        yield pa.record_batch({"segment": [key[0].as_py()], "bits": [np.packbits(folded, bitorder="little").tobytes()]})
 
-    return hits.groupBy("segment").applyInArrow(merge, "segment long, bits binary")
+    return hits.groupBy("segment").applyInArrow(fold, "segment long, bits binary")

@@ -35,7 +35,9 @@ def test_one_whole_row_of_each_text_stays(odd_documents):
     assert bag(row[:4] for row in kept.collect()) == bag(group[0] for group in plain_groups(odd_rows()).values())
 
 
-@pytest.mark.parametrize(("max_bytes", "fewest", "most"), [(MAX_FILTER_BYTES, 0, 180), (1, 17_000, 18_000)])
+@pytest.mark.parametrize(
+    ("max_bytes", "fewest", "most"), [(MAX_FILTER_BYTES, 0, 18), (2560, 50, 360), (1, 17_000, 18_000)]
+)
 def test_the_filter_misses_no_repeat_across_partitions(spark, max_bytes, fewest, most):
     rows = spark.range(0, 20_000, 1, 5).selectExpr("id", "unhex(sha2(string(id % 19000), 256)) AS digest")
     suspects = rows.where(repeat_filter(rows.select("digest"), 20_000, max_bytes)(F.col("digest")))
