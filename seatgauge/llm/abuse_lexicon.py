@@ -37,6 +37,7 @@ WORDS_BY_ROLE = {
 
 STEM_MARK = "*"
 STEM_LENGTHS = (4, 5, 6, 7)
+STEM_HANDICAP = 0.01
 MAX_CANDIDATES = 8192
 # A term is an insult if most documents that have it are toxic, and chance would do so once in e to this power.
 MIN_SURPRISE = 11.0
@@ -104,14 +105,19 @@ def _accept(names: list[str], uses: np.ndarray, clean: np.ndarray, base_rate: fl
         surprise = float(_surprise((insults_seen[has_term] < ENOUGH_INSULTS).sum(), clean[place], base_rate))
         if surprise < MIN_SURPRISE or any(_overlap(names[place], other) for other in accepted):
             continue
-        if surprise < -promised:
-            heapq.heappush(queue, (-surprise, place))
+        if (merit := surprise * _narrowness(names[place])) < -promised:
+            heapq.heappush(queue, (-merit, place))
         else:
             accepted.append(names[place])
             insults_seen += has_term
     return accepted
 
 
+def _narrowness(term: str) -> float:
+    """1 for a word and a little less for each shorter stem, so that a stem wins only if it explains clearly more."""
+    return 1 - STEM_HANDICAP * (max(STEM_LENGTHS) + 2 - len(term)) if term.endswith(STEM_MARK) else 1.0
+
+
 def _overlap(term: str, other: str) -> bool:
     """Whether one term is a stem that covers all words of the other."""
     pairs = ((term, other), (other, term))

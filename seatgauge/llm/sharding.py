@@ -39,7 +39,7 @@ def assign_shards(documents: DataFrame, shards: int, tolerance: float = 0.001) -
     Every cut between shards misses its ideal place by at most ``tolerance`` of a shard's bytes, or by half of the
     largest document if that is more. Equal texts share a shard unless that would break this bound. Rows with the
     same id and text always do, in consecutive slots. With too few documents, shards stay empty. The result does
-    not depend on the input's order or partitions.
+    not depend on the input's order or partitions. The input is read twice, and must give the same rows both times.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
