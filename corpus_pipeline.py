@@ -6,13 +6,15 @@ extra ones included. An empty table passes through every stage as an empty one.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatgauge.llm import exact_dedup, language, mixing, queries, simhash
 from seatgauge.llm.frames import with_fields
 from seatgauge.llm.samples import is_held_out
-from seatgauge.runtime import new_folder
+from seatgauge.runtime import build_session, new_folder
 from seatgauge.sources.files import Location
 
 
@@ -78,3 +80,11 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
             raise ValueError(f"{work.path} belongs to a run over {finished['input']}")
         docs = spark.read.parquet(finished["result"])
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("work", help="folder for the stages' results; name it again to resume")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data, arguments.work).show()
