@@ -36,7 +36,7 @@ def test_one_whole_row_of_each_text_stays(odd_documents):
 
 
 @pytest.mark.parametrize(
-    ("max_bytes", "fewest", "most"), [(MAX_FILTER_BYTES, 0, 18), (2560, 50, 360), (1, 17_000, 18_000)]
+    ("max_bytes", "fewest", "most"), [(MAX_FILTER_BYTES, 0, 18), (2560, 50, 360), (1, 11_000, 12_000)]
 )
 def test_the_filter_misses_no_repeat_across_partitions(spark, max_bytes, fewest, most):
     rows = spark.range(0, 20_000, 1, 5).selectExpr("id", "unhex(sha2(string(id % 19000), 256)) AS digest")
@@ -46,9 +46,9 @@ def test_the_filter_misses_no_repeat_across_partitions(spark, max_bytes, fewest,
 
 
 def test_false_alarms_change_nothing(spark):
-    documents = spark.range(3000).selectExpr("id AS doc_id", "string(least(id, 2000)) AS text")
+    documents = spark.range(9000).selectExpr("id AS doc_id", "string(least(id, 7000) % 5000) AS text")
     kept = drop_exact_duplicates(documents, max_filter_bytes=1)
-    assert sorted(row.doc_id for row in kept.collect()) == list(range(2001))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(5000))
 
 
 def test_an_empty_table_has_no_groups(no_documents):

@@ -62,6 +62,11 @@ def test_a_licence_file_at_the_top_covers_everything_with_its_tf_idf_cosine(spar
     assert [(row.license, row.similarity) for row in found] == [("First", pytest.approx(cosine, abs=1e-6))] * 3
 
 
+def test_a_very_long_licence_file_full_of_notices_is_read_to_its_end(spark):
+    text = "".join(f"Copyright 2001 Holder {number}\n{prose(number, 5)}\n" for number in range(30_000))
+    assert scan_licenses(frame(spark, [(1, "LICENSE", text + "ISC License")], FILES)).first().license == "ISC"
+
+
 def test_an_empty_tree_is_scanned_without_python(spark):
     found = scan_licenses(frame(spark, [], FILES))
     assert found.count() == 0

@@ -9,6 +9,7 @@ from seatgauge.llm import queries
 from tests.llm import test_exact_dedup, test_simhash
 from tests.llm.made_up import bag, odd_rows
 from tests.llm.test_packing import sequences_of
+from tests.llm.test_queries import CORPORA, write_corpus
 
 
 def stage_results(spark, work):
@@ -34,6 +35,16 @@ def test_each_stage_works_on_what_the_one_before_it_kept(spark, odd_documents, t
     sequences_of(packed, queries.SEQUENCE_TOKENS)
 
 
+# The copies of a row share one draw in the mix, which the id 3 loses.
+@pytest.mark.parametrize(
+    ("name", "counts"), [("only nulls", [0, 1, 1, 0, 3]), ("one row many times", [40, 1, 1, 0, 40])]
+)
+def test_each_stage_takes_on_its_own_what_earlier_ones_would_have_removed(spark, tmp_path, name, counts):
+    folder = write_corpus(tmp_path, CORPORA[name])
+    documents = queries.read_documents(spark, folder)
+    assert [len(stage(spark, documents, folder).collect()) for _, stage in corpus_pipeline.STAGES] == counts
+
+
 def test_an_empty_corpus_passes_through(spark, no_documents, tmp_path):
     no_documents.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
