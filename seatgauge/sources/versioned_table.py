@@ -65,27 +65,12 @@ class VersionedTable:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. Only partitions with pending removals need a join."""
-        manifest = self._manifest
-        columns, stored, removals = manifest["columns"], manifest["partitions"], manifest["removals"]
-        if not columns:
-            raise FileNotFoundError(f"no table at {self.folder.path}")
-        wanted = stored.keys() if partitions is None else stored.keys() & set(partitions)
-        pending = wanted & removals.keys()
-        settled = self._scan([path for label in wanted - pending for path in stored[label]], columns)
-        if not pending:
-            return settled
-
-        rows = self._scan([path for label in pending for path in stored[label]], {**columns, VERSION: "bigint"})
-        counts = {path: count for label in pending for path, count in removals[label].items()}
-        removed = self._scan(counts, {name: columns[name] for name in manifest["key"]} | {VERSION: "bigint"})
-        is_removed = [rows[name].eqNullSafe(removed[name]) for name in manifest["key"]]
-        left = rows.join(_sized(removed, counts), [*is_removed, rows[VERSION] < removed[VERSION]], "anti")
-        return settled.unionByName(left.drop(VERSION))
+        return self._current(partitions, lambda rows: rows)
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The stored rows that match a row of ``keys``. Only the partitions of those keys are read."""
         touched = self.partitions_of(keys)
-        return join_on(self.read(touched), _sized(keys, touched), keys.columns, "semi")
+        return self._current(touched, lambda rows: join_on(rows, _sized(keys, touched), keys.columns, "semi"))
 
     def partitions_of(self, rows: DataFrame) -> dict[str, int]:
         """The labels of the partitions that these rows belong to, each with the number of those rows."""
@@ -166,6 +151,25 @@ class VersionedTable:
         folders = [path for write in finished for path in self._partition_folders(write).values()]
         return [(self.folder / path).path for path in folders if path not in used]
 
+    def _current(self, partitions: Iterable[str] | None, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Rows are chosen before removals are applied, so that only the chosen ones can be shuffled."""
+        manifest = self._manifest
+        columns, stored, removals = manifest["columns"], manifest["partitions"], manifest["removals"]
+        if not columns:
+            raise FileNotFoundError(f"no table at {self.folder.path}")
+        wanted = stored.keys() if partitions is None else stored.keys() & set(partitions)
+        pending = wanted & removals.keys()
+        settled = choose(self._scan([path for label in wanted - pending for path in stored[label]], columns))
+        if not pending:
+            return settled
+
+        rows = choose(self._scan([path for label in pending for path in stored[label]], {**columns, VERSION: "bigint"}))
+        counts = {path: count for label in pending for path, count in removals[label].items()}
+        removed = self._scan(counts, {name: columns[name] for name in manifest["key"]} | {VERSION: "bigint"})
+        is_removed = [rows[name].eqNullSafe(removed[name]) for name in manifest["key"]]
+        left = rows.join(_sized(removed, counts), [*is_removed, rows[VERSION] < removed[VERSION]], "anti")
+        return settled.unionByName(left.drop(VERSION))
+
     def _manifest_file(self, version: int) -> Location:
         return self.folder / "versions" / f"{version:010d}.json"
 
