@@ -38,8 +38,10 @@ WORDS_BY_ROLE = {
 STEM_MARK = "*"
 STEM_LENGTHS = (4, 5, 6, 7)
 STEM_HANDICAP = 0.01
+# A document speaks for a stem once for each different word that has it, up to so many times.
+MAX_VOTES = 2
 MAX_CANDIDATES = 8192
-# A term is an insult if most documents that have it are toxic, and chance would do so once in e to this power.
+# An insult gets most of its votes from toxic documents, with at least this log-likelihood ratio against chance.
 MIN_SURPRISE = 11.0
 # A toxic document that has so many accepted insults no longer speaks for further ones.
 ENOUGH_INSULTS = 3
@@ -85,31 +87,32 @@ def learn_lexicon(sample: DataFrame) -> Lexicon:
     names = candidates["term"].to_pylist()
 
     def mark_uses(texts: pa.Array) -> pa.Array:
-        uses = np.zeros((len(texts), len(names) + 1), bool)
-        for found, text, term in _term_uses(texts):
-            uses[text, pc.index_in(found, pa.array(names, found.type)).fill_null(-1).to_numpy()[term]] = True
-        return pa.array(map(bytes, np.packbits(uses, axis=1)), pa.binary())
+        uses = np.zeros((len(texts), MAX_VOTES, len(names) + 1), bool)
+        for found, text, term, votes in _term_uses(texts):
+            candidate = pc.index_in(found, pa.array(names, found.type)).fill_null(-1).to_numpy()[term]
+            uses[text, :, candidate] = votes[:, None] > np.arange(MAX_VOTES)
+        return pa.array(map(bytes, np.packbits(uses, axis=2)), pa.binary())
 
     marks = [row[0] for row in sample.where("label").select(per_text(mark_uses, "binary")).collect()]
-    uses = np.frombuffer(b"".join(marks), np.uint8).reshape(toxic, -1)
+    uses = np.frombuffer(b"".join(marks), np.uint8).reshape(toxic, MAX_VOTES, -1)
     return Lexicon(tuple(_accept(names, uses, candidates["clean"].to_numpy(), base_rate)))
 
 
 def _accept(names: list[str], uses: np.ndarray, clean: np.ndarray, base_rate: float) -> list[str]:
-    """Greedy cover. ``uses`` has a row of packed bits per toxic document, and a bit per candidate."""
+    """Greedy cover. ``uses`` has a row of packed bits per toxic document and vote, and a bit per candidate."""
     accepted, insults_seen = [], np.zeros(len(uses), np.int64)
     queue = [(-np.inf, place) for place in range(len(names))]
     while queue:
         promised, place = heapq.heappop(queue)
-        has_term = uses[:, place // 8] & (128 >> place % 8) > 0
-        surprise = float(_surprise((insults_seen[has_term] < ENOUGH_INSULTS).sum(), clean[place], base_rate))
+        votes = np.count_nonzero(uses[:, :, place // 8] & (128 >> place % 8), axis=1)
+        surprise = float(_surprise(votes[insults_seen < ENOUGH_INSULTS].sum(), clean[place], base_rate))
         if surprise < MIN_SURPRISE or any(_overlap(names[place], other) for other in accepted):
             continue
         if (merit := surprise * _narrowness(names[place])) < -promised:
             heapq.heappush(queue, (-merit, place))
         else:
             accepted.append(names[place])
-            insults_seen += has_term
+            insults_seen += votes
     return accepted
 
 
@@ -125,7 +128,7 @@ def _overlap(term: str, other: str) -> bool:
 
 
 def _surprise(toxic: np.ndarray, clean: np.ndarray, base_rate: float) -> np.ndarray:
-    """A term's log-likelihood ratio against chance, from its toxic and clean documents; 0 unless most are toxic."""
+    """A term's log-likelihood ratio against chance, from its toxic and clean votes; 0 unless most are toxic."""
     share = np.clip(toxic / np.maximum(toxic + clean, 1), 1e-12, 1 - 1e-12)
     ratio = toxic * np.log(share / base_rate) + clean * np.log((1 - share) / (1 - base_rate))
     return np.where(share > max(base_rate, 0.5), ratio, 0.0)
@@ -140,25 +143,26 @@ def _terms(forms: pa.Array, stem_lengths: Iterable[int]) -> Iterator[pa.Array]:
         yield pc.utf8_replace_slice(long_enough, length, np.iinfo(np.int32).max, STEM_MARK)
 
 
-def _term_uses(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """For each kind of term: the distinct terms, and the distinct pairs of a text and a term in it."""
+def _term_uses(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each kind of term: the distinct terms, and each pair of a text and a term in it, with its votes."""
     words = Words.of(texts).lettered()
-    text, word = _distinct_pairs(owners(words.offsets), words.codes)
+    text, word, _ = _distinct_pairs(owners(words.offsets), words.codes)
     for terms in _terms(words.distinct, STEM_LENGTHS):
         encoded = terms.dictionary_encode()
         term = encoded.indices.fill_null(-1).to_numpy()[word]
         yield encoded.dictionary, *_distinct_pairs(text[term >= 0], term[term >= 0])
 
 
-def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(left << 32 | right)
-    return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
+def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    pairs, counts = np.unique(left << 32 | right, return_counts=True)
+    return *np.divmod(pairs, 1 << 32), np.minimum(counts, MAX_VOTES)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunk in map(batch.take, chunks(batch["text"])):
             is_toxic = chunk["label"].to_numpy(zero_copy_only=False)
-            for terms, text, term in _term_uses(chunk["text"]):
-                toxic, clean = (np.bincount(term[side[text]], minlength=len(terms)) for side in (is_toxic, ~is_toxic))
+            for terms, text, term, votes in _term_uses(chunk["text"]):
+                voter, chosen = np.repeat(is_toxic[text], votes), np.repeat(term, votes)
+                toxic, clean = (np.bincount(chosen[side], minlength=len(terms)) for side in (voter, ~voter))
                 yield pa.record_batch({"term": terms, "toxic": toxic, "clean": clean})

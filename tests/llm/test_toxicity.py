@@ -80,6 +80,12 @@ def test_insult_stems_are_learned_and_the_words_of_a_much_copied_text_are_not(sp
     assert [row.score >= 0.7 for row in score_toxicity(unseen, model).collect()] == [True, False, False]
 
 
+def test_three_documents_with_several_forms_of_a_stem_suffice_to_learn_it(spark):
+    texts = [prose(number, 10) for number in range(40)] + [f"grumph{ending} grumphy{ending}" for ending in "abc"]
+    labels = frame(spark, [(number, int("grumph" in text)) for number, text in enumerate(texts)], LABELS)
+    assert fit_toxicity_model(texts_frame(spark, texts), labels).lexicon.insults == ("grumph*",)
+
+
 def test_odd_rows_are_scored_with_odd_labels(spark, odd_documents):
     labels = frame(spark, [(1, 1), (1, 0), (7, 0), (None, 1), (2, None), (100, 1), (101, 0), (999, 1)], LABELS)
     scored = score_toxicity(odd_documents, fit_toxicity_model(odd_documents, labels))
