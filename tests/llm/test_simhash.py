@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 import xxhash
 
-from seatgauge.llm import queries
+from seatgauge.llm import frames, queries
 from seatgauge.llm.components import component_roots
 from seatgauge.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
 from tests.llm.made_up import bag, frame, odd_rows, words_of
@@ -50,7 +50,10 @@ def test_groups_of_odd_rows_equal_those_of_all_pairs(odd_documents):
     assert bag((row[0], row[1] % 2**64, *row[2:]) for row in found) == bag(expected)
 
 
-def test_one_whole_row_of_each_group_stays(odd_documents):
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_one_whole_row_of_each_group_stays(odd_documents, monkeypatch, spark_conf, broadcast_limit):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", broadcast_limit)
+    spark_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     kept = drop_near_duplicates(odd_documents)
     assert kept.columns == odd_documents.columns
     assert bag(kept.select("doc_id", "text").collect()) == bag(group[0][::2] for group in plain_groups(odd_rows()))
