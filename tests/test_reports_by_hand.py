@@ -5,6 +5,7 @@ from datetime import date, timedelta
 import pytest
 
 from seatgauge.cli import named_queries
+from seatgauge.reports import price_rules
 from tests.made_up import RUN_DATE, World, estimate, instant, quote, write_tables
 
 QUERIES = named_queries()
@@ -164,7 +165,9 @@ def test_departure_day_fares_are_compared_with_the_day_before(world, answer):
     assert answer("departure_price_shift", columns) == [(4, 2, 0.075, 0.175)]
 
 
-def test_a_correction_supersedes_a_fare_only_if_it_changes_the_day_s_highest(world, answer):
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_a_correction_supersedes_a_fare_only_if_it_changes_the_highest(world, answer, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(price_rules, "MAX_BROADCAST_KEYS", broadcast_limit)
     later = instant(date(2024, 1, 22))
     for number, designator, first, corrected in [(1, "HM1", 100, 80), (2, "HM2", 100, 130), (3, "HM3", 50, 60)]:
         original = quote(quote_id=number, outbound_flight_no=designator, price_exc=float(first))
