@@ -2,6 +2,7 @@
 
 import shutil
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -101,6 +102,13 @@ def test_importances_are_shares_of_the_trees_splits(spark, models, model_dir):
         assert inputs[inputs.kind == "numeric"].importance.sum() > 0.5
 
 
+def test_a_ridge_fit_that_runs_out_of_steps_fails(training, monkeypatch):
+    monkeypatch.setattr(ridge, "LinearRegression", partial(ridge.LinearRegression, solver="l-bfgs"))
+    monkeypatch.setattr(ridge, "MAX_STEPS", 3)
+    with pytest.raises(RuntimeError, match="did not converge in 3 steps"):
+        ridge.fit_ridge(training)
+
+
 def test_ridge_estimates_equal_the_closed_form(training, models, features):
     fitted = training.matrix.select("country", "lf", dense_inputs().alias("inputs")).toPandas()
     estimates = ridge.ridge_estimates(models.encode(features), ridge.fit_ridge(training))

@@ -21,6 +21,7 @@ from seatgauge.plans import (
     quality,
     quality_sql,
 )
+from seatgauge.plans.steps import histories, histories_sql
 from tests.compare import assert_same_rows, run_sql
 from tests.made_up import odd_tables, write_tables
 from tests.trial import TRIAL_RUN
@@ -106,8 +107,9 @@ def test_overlong_flights_are_never_nested_with_the_ordinary_ones(spark, hot_dir
         (quality.training_flight_outcomes, quality_sql.TRAINING_FLIGHT_OUTCOMES),
         (quality.price_gaps, quality_sql.PRICE_GAPS),
         (model_inputs.flag_outlier_flights, model_inputs_sql.FLAG_OUTLIER_FLIGHTS),
+        (histories.sequence_observations, histories_sql.SEQUENCE_OBSERVATIONS),
     ],
-    ids=["priced", "last known", "series", "features", "outcomes", "gaps", "outliers"],
+    ids=["priced", "last known", "series", "features", "outcomes", "gaps", "outliers", "numbered"],
 )
 def test_treating_flights_as_hot_changes_no_result(spark, hot_dir, query, statement):
     assert_same_rows(query(spark, hot_dir), run_sql(hot_dir, statement))
