@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatgauge.runtime import MAX_BROADCAST_KEYS, broadcast_if_small
+from seatgauge.runtime import MAX_BROADCAST_KEYS, broadcast_if_small, new_folder
 
 
 def unused_name(rows: DataFrame, wanted: str) -> str:
@@ -23,6 +23,13 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({name: F.col(held)[name] for name in rows.schema[held].dataType.names}).drop(held)
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute wide rows once into the shared folder. Unlike a checkpoint, they can be read column by column."""
+    folder = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def uniform(*values: Column | str) -> Column:
     """A number in [0, 1) that looks random but follows from the values, so that a retried task draws it again."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)

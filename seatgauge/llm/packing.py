@@ -6,20 +6,24 @@ sequence capacity bounds. Spark then numbers the pieces within each length, and
 
 from __future__ import annotations
 
+import json
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from seatgauge.llm.frames import shuffle_partitions, unused_name, with_fields
-from seatgauge.llm.text import offsets_of, per_text, record
+from seatgauge.llm.frames import shuffle_partitions, stored, unused_name
+from seatgauge.llm.text import per_text
 from seatgauge.llm.token_ids import ID_BYTES, TokenEncoder
-from seatgauge.runtime import collect_summary, materialize, summary_frame
+from seatgauge.runtime import collect_summary, summary_frame
+
+LANES_PER_PARTITION = 4
+
+_RUNS = "length long, first long, pieces long, per_sequence long, sequence_id long, offset long"
 
 
 def cut_pieces(documents: DataFrame, tokenizer: Tokenizer, capacity: int, end_id: int) -> DataFrame:
@@ -51,21 +55,22 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Adds the ``sequence_id`` of each piece, from 0, and its ``offset`` there. Sequences have no gaps.
 
     Every row is placed, repeats and null ids too. A ``length`` that is null or not from 1 to ``capacity`` is refused.
+    Planning reads only ``doc_id``, ``piece`` and ``length``. Other columns, such as ``ids``, are shuffled once.
     """
-    pieces = materialize(pieces)
+    pieces = stored(pieces, "pieces")
     stock = dict(collect_summary(pieces.groupBy("length").count(), capacity))
     if not all(length is not None and 1 <= length <= capacity for length in stock):
         raise ValueError(f"pieces must hold 1 to {capacity} tokens")
-    first_place, first_sequence, offsets = _planned_places(stock, capacity)
 
-    def look_up(place: pa.Array) -> pa.Array:
-        places = place.to_numpy()
-        run = np.searchsorted(first_place, places, "right") - 1
-        return record(sequence_id=first_sequence[run] + places - first_place[run], offset=offsets[run])
-
-    held = unused_name(pieces, "_place")
-    planned = F.arrow_udf(look_up, "sequence_id long, offset long")(held)
-    return with_fields(_numbered_by_length(pieces, stock, held), planned).drop(held)
+    place, held = unused_name(pieces, "_place"), unused_name(pieces, "_run")
+    runs = summary_frame(pieces.sparkSession, _planned_runs(stock, capacity), _RUNS).select(F.struct("*").alias(held))
+    run, length = F.col(held), F.col("length")
+    step = F.col(place) - run.first
+    is_in_run = (length == run.length) & step.between(0, run.pieces - 1)
+    placed = _numbered_within_length(pieces, stock, place).join(F.broadcast(runs), is_in_run, "left")
+    sequence_id = run.sequence_id + F.call_function("div", step, run.per_sequence)
+    offset = run.offset + step % run.per_sequence * length
+    return placed.withColumns({"sequence_id": sequence_id, "offset": offset}).drop(place, held)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -122,33 +127,36 @@ def _fullest(lengths: list[int], stock: Mapping[int, int], room: int) -> list[in
     return chosen[::-1]
 
 
-def _planned_places(stock: Mapping[int, int], capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The plan as runs of pieces that take one offset in consecutive sequences, shortest pieces first.
+def _planned_runs(stock: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
+    """The plan as rows of ``_RUNS``, whose number depends on the capacity and not on the size of the corpus.
 
-    Returns each run's first place among all pieces, its first sequence, and its offset.
+    A run takes so many ``pieces`` of one length, from the ``first`` on, and deals them to consecutive sequences.
     """
-    runs, sequences = [], 0
+    taken, sequences = Counter(), 0
     for combination, bins in plan_bins(stock, capacity):
-        runs += [(length, sequences, offset, bins) for length, offset in zip(combination, offsets_of(combination))]
+        offset = 0
+        for length, per_sequence in Counter(combination).items():
+            yield length, taken[length], bins * per_sequence, per_sequence, sequences, offset
+            taken[length] += bins * per_sequence
+            offset += length * per_sequence
         sequences += bins
-    _, first_sequence, offsets, bins = np.array(sorted(runs), np.int64).reshape(-1, 4).T
-    return offsets_of(bins)[:-1], first_sequence, offsets
-
-
-def _numbered_by_length(pieces: DataFrame, stock: Mapping[int, int], name: str) -> DataFrame:
-    """Numbers the pieces from 0, shortest first. A common length is salted into lanes that are numbered apart."""
-    spark, lane, first = pieces.sparkSession, unused_name(pieces, "_lane"), unused_name(pieces, "_first")
-    lane_rows = sum(stock.values()) // (4 * shuffle_partitions(pieces)) + 1
-    lanes = np.ones(max(stock, default=0) + 1, np.int64)
-    lanes[list(stock)] += np.array(list(stock.values()), np.int64) // lane_rows
-    first_lane = offsets_of(lanes)
-
-    def lane_of(length: pa.Array, salt: pa.Array) -> pa.Array:
-        return pa.array(first_lane[length.to_numpy()] + salt.to_numpy() % lanes[length.to_numpy()])
-
-    laned = pieces.withColumn(lane, F.arrow_udf(lane_of, "long")("length", F.xxhash64("doc_id", "piece")))
-    counts = sorted(collect_summary(laned.groupBy(lane).count(), int(first_lane[-1])))
-    firsts = zip([row[0] for row in counts], offsets_of([row[1] for row in counts]).tolist())
-    based = laned.join(F.broadcast(summary_frame(spark, firsts, f"{lane} long, {first} long")), lane, "left")
-    in_lane = F.row_number().over(Window.partitionBy(lane).orderBy("doc_id", "piece"))
-    return based.withColumn(name, F.col(first) + in_lane - 1).drop(lane, first)
+
+
+def _numbered_within_length(pieces: DataFrame, stock: Mapping[int, int], name: str) -> DataFrame:
+    """Numbers the pieces of each length from 0. A common length is salted into lanes that are numbered apart.
+
+    There is a lane for each length, and at most ``LANES_PER_PARTITION`` more for each shuffle partition.
+    """
+    lane, held = unused_name(pieces, "_lane"), unused_name(pieces, "_first")
+    lane_rows = sum(stock.values()) // (LANES_PER_PARTITION * shuffle_partitions(pieces)) + 1
+    per_length = [1 + stock.get(length, 0) // lane_rows for length in range(max(stock, default=0) + 1)]
+    lanes = F.get(F.from_json(F.lit(json.dumps(per_length)), "array<long>"), F.col("length").cast("int"))
+    laned = pieces.withColumn(lane, F.pmod(F.xxhash64("doc_id", "piece"), lanes))
+
+    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
+    counts = laned.groupBy("length", F.col(lane).alias("lane")).count().withColumn("first", earlier)
+    firsts = counts.select(F.struct("length", "lane", "first").alias(held))
+    same_lane = (F.col("length") == F.col(held).length) & (F.col(lane) == F.col(held).lane)
+    in_lane = F.row_number().over(Window.partitionBy("length", lane).orderBy("doc_id", "piece"))
+    based = laned.join(F.broadcast(firsts), same_lane, "left")
+    return based.withColumn(name, F.col(held).first + in_lane - 1).drop(lane, held)

@@ -79,8 +79,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of every piece of every document in sequences of 4,096 tokens."""
-    return packing_manifest(read_documents(spark, folder), tokenizer_dir)
+    """The place of every piece of every document in sequences of 4,096 tokens. A checksum stands in for its ids."""
+    return packing.pack_pieces(token_pieces(read_documents(spark, folder), tokenizer_dir).drop("ids"), SEQUENCE_TOKENS)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,11 +103,11 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
-def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of these documents goes. A checksum stands in for its ids, so that they need not travel."""
+def token_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """These documents as pieces that fit into a sequence, each with its ``ids`` and their checksum."""
     tokenizer = Tokenizer.from_file(_tokenizer_file(tokenizer_dir, PACKING_TOKENIZER))
     pieces = packing.cut_pieces(documents, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "ids")
 
 
 def _training_labels(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from seatgauge.llm import queries
@@ -84,6 +85,17 @@ def test_a_length_that_most_pieces_share_is_packed_without_waste(spark):
     assert len(sequences_of(pack_pieces(pieces, 10).collect(), 10)) == 2000
 
 
+def test_a_common_length_is_placed_in_many_tasks_and_ids_are_read_once(spark, spark_conf):
+    spark_conf("spark.sql.adaptive.enabled", "false")
+    length = "if(id % 2 = 0, 1, 1 + id % 50) AS length"
+    packed = pack_pieces(spark.range(8000).selectExpr("id AS doc_id", "0 AS piece", length, "X'00' AS ids"), 50)
+    rows = packed.withColumn("task", F.spark_partition_id()).collect()
+    assert len(sequences_of(rows, 50)) == sum(row.length for row in rows) / 50
+    assert max(bag([row.task] for row in rows).values()) < len(rows) / 4
+    plan = packed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ids:binary") == 1 and "Python" not in plan
+
+
 @pytest.mark.parametrize("length", [0, 11, None])
 def test_pieces_that_cannot_be_placed_are_refused(spark, length):
     with pytest.raises(ValueError, match="1 to 10 tokens"):
@@ -91,7 +103,7 @@ def test_pieces_that_cannot_be_placed_are_refused(spark, length):
 
 
 def test_an_empty_table_needs_no_sequence(no_documents):
-    assert queries.packing_manifest(no_documents).collect() == []
+    assert pack_pieces(queries.token_pieces(no_documents), 4096).collect() == []
 
 
 def test_the_query_packs_the_sample_corpus_almost_perfectly(spark, tiny_dir, tokenizer_dir):

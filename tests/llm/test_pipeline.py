@@ -3,12 +3,13 @@
 import json
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from seatgauge.llm import queries
 from tests.llm import test_exact_dedup, test_simhash
 from tests.llm.made_up import bag, odd_rows
-from tests.llm.test_packing import sequences_of
+from tests.llm.test_packing import plain_pieces, sequences_of
 from tests.llm.test_queries import CORPORA, write_corpus
 
 
@@ -17,7 +18,7 @@ def stage_results(spark, work):
     return [spark.read.parquet(receipt["result"]) for receipt in receipts]
 
 
-def test_each_stage_works_on_what_the_one_before_it_kept(spark, odd_documents, tmp_path):
+def test_each_stage_works_on_what_the_one_before_it_kept(spark, odd_documents, tokenizer_dir, tmp_path):
     documents = odd_documents.withColumnsRenamed({"row": "tokens", "rank": "kept", "key": "topic"})
     documents.write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "work")).collect()
@@ -31,7 +32,8 @@ def test_each_stage_works_on_what_the_one_before_it_kept(spark, odd_documents, t
     assert bag(distinct) == bag(group[0] for group in test_exact_dedup.plain_groups(identified).values())
     assert bag(unlike) == bag(group[0][::2] for group in test_simhash.plain_groups(distinct))
     assert mixed and bag(mixed) < bag(unlike)
-    assert bag([row.doc_id] for row in packed if row.piece == 0) == bag(row[:1] for row in mixed)
+    tokenizer = Tokenizer.from_file(str(tokenizer_dir / queries.PACKING_TOKENIZER))
+    assert bag((*row[:4], row.ids) for row in packed) == bag(plain_pieces(mixed, tokenizer, queries.SEQUENCE_TOKENS))
     sequences_of(packed, queries.SEQUENCE_TOKENS)
 
 
