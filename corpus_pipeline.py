@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatgauge.llm import exact_dedup, language, mixing, queries, simhash
+from seatgauge.llm import exact_dedup, language, mixing, packing, queries, simhash
 from seatgauge.llm.frames import with_fields
 from seatgauge.llm.samples import is_held_out
 from seatgauge.runtime import build_session, new_folder
@@ -48,8 +48,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence. A null text is just the end-of-document id."""
-    return queries.packing_manifest(docs)
+    """One row per piece of a document, with its place in a sequence and its token ``ids``.
+
+    A null text is just the end-of-document id, and repeated rows are packed once each.
+    """
+    packed = packing.pack_pieces(queries.token_pieces(docs), queries.SEQUENCE_TOKENS)
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [
@@ -86,5 +90,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data", help="folder that holds documents.parquet")
     parser.add_argument("work", help="folder for the stages' results; name it again to resume")
+    parser.add_argument("output", help="new folder for the training sequences")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data, arguments.work).show()
+    packing.assemble_sequences(run(build_session(), arguments.data, arguments.work)).write.parquet(arguments.output)
