@@ -1,4 +1,4 @@
-"""A Bloom filter of the digests that may occur more than once.
+"""Bloom filters of the digests that may occur more than once, or at all.
 
 A digest hits a few cells in one segment of a counting filter, which grows with the corpus and exists only in tasks,
 a segment at a time. Few cells are hit twice, so those are folded into a far smaller filter, which is broadcast. A
@@ -22,6 +22,7 @@ COUNTING_CELLS_PER_ROW = 64
 MIN_SEGMENTS = 256
 MAX_SEGMENT_CELLS = 1 << 25
 MAX_FILTER_BYTES = 256 << 20
+BYTES_PER_MEMBER = 2
 
 
 def repeat_filter(digests: DataFrame, rows: int, max_bytes: int = MAX_FILTER_BYTES) -> Callable[[Column], Column]:
@@ -30,19 +31,33 @@ def repeat_filter(digests: DataFrame, rows: int, max_bytes: int = MAX_FILTER_BYT
     The broadcast takes a byte per row, but at most ``max_bytes``. If one text in 30 is repeated, it suspects under 0.1%
     of the others at that size, 1% when it has a byte for 8 rows, and 13% with a byte for 32.
     """
+    return _broadcast_filter(digests, rows, min(rows, max_bytes), min_hits=2)
+
+
+def member_filter(digests: DataFrame, rows: int, max_bytes: int = MAX_FILTER_BYTES) -> Callable[[Column], Column]:
+    """Read one column of about ``rows`` SHA-256 digests, and return the test of whether a digest may be among them.
+
+    The broadcast takes two bytes per row, but at most ``max_bytes``. It suspects 0.5% of other digests at that size,
+    3% with a byte per row, and 15% with a byte for two.
+    """
+    return _broadcast_filter(digests, rows, min(BYTES_PER_MEMBER * rows, max_bytes), min_hits=1)
+
+
+def _broadcast_filter(digests: DataFrame, rows: int, size: int, min_hits: int) -> Callable[[Column], Column]:
+    """The test of whether all cells of a digest were hit ``min_hits`` times, which is 1 or 2, in ``size`` bytes."""
     cells = COUNTING_CELLS_PER_ROW * max(rows, 1)
     segments = max(math.ceil(cells / MAX_SEGMENT_CELLS), MIN_SEGMENTS)
-    width, segment_bytes = math.ceil(cells / segments), max(min(rows, max_bytes) // segments, 1)
+    width, segment_bytes = math.ceil(cells / segments), max(size // segments, 1)
     bits = np.zeros((segments, segment_bytes), np.uint8)
-    for row in _folded_repeats(_hits_by_segment(digests, segments, width), width, segment_bytes).collect():
+    for row in _folded_cells(_hits_by_segment(digests, segments, width), width, segment_bytes, min_hits).collect():
         bits[row.segment] = np.frombuffer(row.bits, np.uint8)
     shared = digests.sparkSession.sparkContext.broadcast(bits)
 
-    def may_repeat(values: pa.Array) -> pa.Array:
+    def is_suspect(values: pa.Array) -> pa.Array:
         segment, cell = np.divmod(_cells(values, segments, width), width)
         return pa.array((shared.value[segment, cell // 8 % segment_bytes] >> cell % 8 & 1).all(axis=1))
 
-    return F.arrow_udf(may_repeat, "boolean")
+    return F.arrow_udf(is_suspect, "boolean")
 
 
 def _cells(digests: pa.Array, segments: int, width: int) -> np.ndarray:
@@ -65,14 +80,14 @@ def _hits_by_segment(digests: DataFrame, segments: int, width: int) -> DataFrame
     return digests.mapInArrow(list_hits, "segment long, cells array<int>")
 
 
-def _folded_repeats(hits: DataFrame, width: int, segment_bytes: int) -> DataFrame:
-    """Each segment's cells that were hit twice, laid over each other in so many bytes of ``bits``."""
+def _folded_cells(hits: DataFrame, width: int, segment_bytes: int, min_hits: int) -> DataFrame:
+    """Each segment's cells that were hit often enough, laid over each other in so many bytes of ``bits``."""
 
     def fold(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         was_hit, folded = np.zeros(width, bool), np.zeros(8 * segment_bytes, bool)
         for batch in batches:
             cells, counts = np.unique(batch.column("cells").flatten().to_numpy(), return_counts=True)
-            folded[cells[was_hit[cells] | (counts > 1)] % len(folded)] = True
+            folded[cells[was_hit[cells] + counts >= min_hits] % len(folded)] = True
             was_hit[cells] = True
         yield pa.record_batch({"segment": [key[0].as_py()], "bits": [np.packbits(folded, bitorder="little").tobytes()]})
 

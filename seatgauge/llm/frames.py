@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatgauge.runtime import MAX_BROADCAST_KEYS, broadcast_if_small, new_folder
+from seatgauge.llm.bloom import MAX_FILTER_BYTES, member_filter
+from seatgauge.runtime import MAX_BROADCAST_KEYS, new_folder
 
 
 def unused_name(rows: DataFrame, wanted: str) -> str:
@@ -51,11 +54,26 @@ def spread_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str) ->
     return salted.join(shares, [key, "_salt"], "left").drop("_salt")
 
 
-def match_ids(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """The documents that are ('semi') or are not ('anti') among stored ids. Null matches null.
+def id_splitter(
+    ids: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES
+) -> Callable[[DataFrame], tuple[DataFrame, DataFrame]]:
+    """A function that parts rows into those whose ``doc_id`` is among stored ids, and the others. Null matches null.
 
-    The texts stay where they are while the ids are few enough to broadcast, and are shuffled once otherwise.
+    Few ids are broadcast, and no row moves. Of many, only a Bloom filter is broadcast. The rows that it clears stay
+    where they are and the rest are joined, so a false alarm costs time but changes nothing.
     """
-    other = unused_name(documents, "_id")
-    listed = broadcast_if_small(ids.select(F.col("doc_id").alias(other)), MAX_BROADCAST_KEYS)
-    return documents.join(listed, F.col("doc_id").eqNullSafe(F.col(other)), how)
+    count = ids.count()
+    may_be_listed = None
+    if count > MAX_BROADCAST_KEYS:
+        digest = F.unhex(F.sha2(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), 256))
+        may_be_listed = member_filter(ids.select(digest), count, max_filter_bytes)(digest)
+
+    def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        other = unused_name(rows, "_id")
+        listed, same_id = ids.select(F.col("doc_id").alias(other)), F.col("doc_id").eqNullSafe(F.col(other))
+        if may_be_listed is None:
+            return rows.join(F.broadcast(listed), same_id, "semi"), rows.join(F.broadcast(listed), same_id, "anti")
+        suspects, cleared = rows.where(may_be_listed), rows.where(~may_be_listed)
+        return suspects.join(listed, same_id, "semi"), cleared.union(suspects.join(listed, same_id, "anti"))
+
+    return split

@@ -17,8 +17,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatgauge.llm.bloom import MAX_FILTER_BYTES
 from seatgauge.llm.components import component_roots
-from seatgauge.llm.frames import match_ids, spread_join, unused_name
+from seatgauge.llm.frames import id_splitter, spread_join, unused_name
 from seatgauge.llm.text import joined, offsets_of, owners, per_text, places, split_words
 from seatgauge.operators.keyed import join_on
 from seatgauge.runtime import materialize
@@ -84,18 +85,25 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
     )
 
 
-def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """The one row of each group that ``near_duplicate_groups`` keeps, with all its columns."""
+def drop_near_duplicates(
+    documents: DataFrame, shingle_words: int = 3, max_distance: int = 2, max_filter_bytes: int = MAX_FILTER_BYTES
+) -> DataFrame:
+    """The one row of each group that ``near_duplicate_groups`` keeps, with all its columns.
+
+    Texts that stay are not shuffled, but for the false alarms of a Bloom filter of the ids that go.
+    """
     grouped = materialize(near_duplicate_groups(documents, shingle_words, max_distance))
     dropped = materialize(grouped.where(~F.col("kept")).select("doc_id").distinct())
-    survivors = match_ids(documents, dropped, "anti")
+    by_dropped_id = id_splitter(dropped, max_filter_bytes)
+    _, survivors = by_dropped_id(documents)
 
     # Where a kept row shares its id with a dropped one, only its fingerprint tells which it is.
-    shared = materialize(match_ids(grouped.where("kept"), dropped, "semi"))
+    shared = materialize(by_dropped_id(grouped.where("kept"))[0])
     if not shared.count():
         return survivors
     keys = ["doc_id", unused_name(documents, "_fingerprint")]
-    again = match_ids(documents, shared, "semi").withColumn(keys[1], fingerprint(shingle_words))
+    doubtful, _ = id_splitter(shared, max_filter_bytes)(documents)
+    again = doubtful.withColumn(keys[1], fingerprint(shingle_words))
     restored = join_on(again, shared.select("doc_id", "fingerprint").toDF(*keys), keys, "semi").dropDuplicates(keys)
     return survivors.union(restored.drop(keys[1]))
 

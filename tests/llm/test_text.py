@@ -2,11 +2,14 @@
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from seatgauge.llm.frames import spread_join
+from seatgauge.llm import frames
+from seatgauge.llm.bloom import MAX_FILTER_BYTES, member_filter
+from seatgauge.llm.frames import id_splitter, spread_join
 from seatgauge.llm.samples import labelled_sample
 from seatgauge.llm.text import Words, per_text
 from tests.llm.made_up import bag, frame, odd_rows, words_of
@@ -48,6 +51,26 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, spark_conf):
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 3500
 
 
+@pytest.mark.parametrize(("max_bytes", "false_alarms"), [(MAX_FILTER_BYTES, 0.005), (25_600, 0.03), (12_800, 0.15)])
+def test_a_filter_misses_no_member_and_clears_most_others(spark, max_bytes, false_alarms):
+    rows = spark.range(0, 128_000, 1, 4).selectExpr("id % 5 = 0 AS listed", "unhex(sha2(string(id), 256)) AS digest")
+    may_be_listed = member_filter(rows.where("listed").select("digest"), 25_600, max_bytes)
+    counts = dict(rows.where(may_be_listed(F.col("digest"))).groupBy("listed").count().collect())
+    assert counts[True] == 25_600 and counts[False] / 102_400 == pytest.approx(false_alarms, rel=0.2)
+
+
+@pytest.mark.parametrize(("broadcast_limit", "max_bytes"), [(10_000, 1), (0, MAX_FILTER_BYTES), (0, 1)])
+def test_rows_are_parted_exactly_by_a_broadcast_a_roomy_filter_and_an_overfull_one(
+    spark, monkeypatch, broadcast_limit, max_bytes
+):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", broadcast_limit)
+    ids, given = {None, *range(0, 9000, 3)}, [None, None, 3, 4, *range(6000)]
+    split = id_splitter(frame(spark, zip(ids), "doc_id long"), max_bytes)
+    listed, others = split(frame(spark, zip(given), "doc_id long"))
+    assert bag(listed.collect()) == bag([doc_id] for doc_id in given if doc_id in ids)
+    assert bag(others.collect()) == bag([doc_id] for doc_id in given if doc_id not in ids)
+
+
 def test_a_labelled_sample_is_bounded_and_holds_each_document_once(spark):
     rows = spark.range(3000).select((F.col("id") % 1000).alias("doc_id"))
     labels = spark.range(2000).selectExpr("id % 1000 AS doc_id", "if(id % 10 = 0, null, id div 1000) AS toxic")
