@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from seatgauge.llm.frames import unused_name
 from seatgauge.llm.text import offsets_of, record
-from seatgauge.runtime import materialize
+from seatgauge.runtime import materialize, summary_frame
 
 # A key is a hash of the text, followed by so many bits of a hash of the id.
 TIE_BITS = 22
@@ -37,16 +37,20 @@ def assign_shards(documents: DataFrame, shards: int, tolerance: float = 0.001) -
     """Adds each document's ``size``, its ``shard`` and its ``slot`` there, both counted from 0 without gaps in slots.
 
     Every cut between shards misses its ideal place by at most ``tolerance`` of a shard's bytes, or by half of the
-    largest document if that is more. Equal texts share a shard unless that would break this bound. Rows with the
-    same id and text always do, in consecutive slots. With too few documents, shards stay empty. The result does
-    not depend on the input's order or partitions. The input is read twice, and must give the same rows both times.
+    largest document if that is more. Equal texts share a shard unless that would break this bound, and so do repeated
+    rows and equal texts without an id. With too few documents, shards stay empty.
+
+    The result does not depend on the input's order or partitions, but for the places within a text whose repeated
+    rows had to be parted. The input is read twice, or four times in that case, and must always give the same rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    keys = materialize(documents.select(_sort_key().alias("key"), document_size().alias("size")))
-    ranges = _Histogram.count(keys, np.zeros(0, np.int64))
-    while len(probes := ranges.further_probes(shards, tolerance)):
-        ranges = _Histogram.count(keys, np.union1d(ranges.first, probes))
+    held = unused_name(documents, "_place")
+    keyed = documents.withColumn(held, _sort_key(F.col("doc_id")))
+    ranges = _refined_ranges(keyed, held, shards, tolerance)
+    if len(crowded := ranges.crowded_keys(shards, tolerance)):
+        keyed = _with_repeats_parted(keyed, held, crowded)
+        ranges = _refined_ranges(keyed, held, shards, tolerance)
 
     cuts = ranges.cuts(shards, tolerance)
     first_keys, shard_of = ranges.first, np.searchsorted(cuts, np.arange(len(ranges.first)), "right")
@@ -57,11 +61,10 @@ def assign_shards(documents: DataFrame, shards: int, tolerance: float = 0.001) -
         found = np.searchsorted(first_keys, key.to_numpy(), "right") - 1
         return record(range=found, shard=shard_of[found].astype(np.int32), first_slot=first_slot[found], key=key)
 
-    held = unused_name(documents, "_place")
     place = F.col(held)
-    located = F.arrow_udf(locate, "range long, shard int, first_slot long, key long")(_sort_key())
+    located = F.arrow_udf(locate, "range long, shard int, first_slot long, key long")(held)
     slot = place.first_slot + F.row_number().over(Window.partitionBy(place.range).orderBy(place.key, "doc_id")) - 1
-    sized = documents.withColumns({held: located, "size": document_size()})
+    sized = keyed.withColumns({held: located, "size": document_size()})
     return sized.withColumns({"shard": place.shard, "slot": slot}).drop(held)
 
 
@@ -70,9 +73,25 @@ def write_shards(placed: DataFrame, path: str) -> None:
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _sort_key() -> Column:
+def _sort_key(tie_breaker: Column) -> Column:
     group = F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 64 - KEY_BITS + TIE_BITS)
-    return F.shiftleft(group, TIE_BITS) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << TIE_BITS))
+    return F.shiftleft(group, TIE_BITS) + F.pmod(F.xxhash64(tie_breaker), F.lit(1 << TIE_BITS))
+
+
+def _refined_ranges(keyed: DataFrame, key: str, shards: int, tolerance: float) -> _Histogram:
+    """Probes until no range needs dividing, or can be divided. The texts are read once, for their keys and sizes."""
+    keys = materialize(keyed.select(F.col(key).alias("key"), document_size().alias("size")))
+    ranges = _Histogram.count(keys, np.zeros(0, np.int64))
+    while len(probes := ranges.further_probes(shards, tolerance)):
+        ranges = _Histogram.count(keys, np.union1d(ranges.first, probes))
+    return ranges
+
+
+def _with_repeats_parted(keyed: DataFrame, key: str, crowded: np.ndarray) -> DataFrame:
+    """The rows of crowded keys get keys of their own, and are stored so that a retried task finds the same ones."""
+    listed = F.broadcast(summary_frame(keyed.sparkSession, zip(crowded.tolist()), f"{key} long"))
+    parted = keyed.join(listed, key, "semi").withColumn(key, _sort_key(F.monotonically_increasing_id()))
+    return keyed.join(listed, key, "anti").union(materialize(parted))
 
 
 @dataclass(frozen=True)
@@ -104,7 +123,18 @@ class _Histogram:
         return np.sort(np.where(missed <= allowed, between_texts, anywhere))
 
     def further_probes(self, shards: int, tolerance: float) -> np.ndarray:
-        """Keys inside the ranges that hold an unsettled splitter, or too much for one task. None if all is well."""
+        """Keys inside the ranges that need dividing. None if all is well."""
+        parts, unsplit_bits = self._parts(shards, tolerance), np.where(self._holds_one_text(), 0, TIE_BITS).tolist()
+        opened = np.flatnonzero((parts > 1) & (self.first < self.last))
+        probes = [self._probes_in(place, parts[place], unsplit_bits[place]) for place in opened]
+        return np.concatenate([self.first[:0], *probes])
+
+    def crowded_keys(self, shards: int, tolerance: float) -> np.ndarray:
+        """The keys whose own rows need dividing, which no probe can do: ``MAX_RANGES`` and one per cut at most."""
+        return self.first[(self._parts(shards, tolerance) > 1) & (self.first == self.last) & (self.rows > 1)]
+
+    def _parts(self, shards: int, tolerance: float) -> np.ndarray:
+        """How many parts each range needs: several if it holds an unsettled splitter, or too much for one task."""
         if not len(self.first):
             return self.first
         total = self.size.sum()
@@ -113,15 +143,15 @@ class _Histogram:
         parts = np.where(load > 2, np.ceil(load), 1).astype(np.int64)
 
         holder = np.searchsorted(offsets_of(self.size), self._ideal_cuts(shards), "right") - 1
-        one_text = self.first >> TIE_BITS == self.last >> TIE_BITS
+        one_text = self._holds_one_text()
         near = tolerance * total / shards
         (_, missed), (_, missed_anywhere) = (self._nearest_edges(shards, whole) for whole in (True, False))
         settled = (missed <= near) | one_text[holder] & ((missed <= self.largest.max() / 2) | (missed_anywhere <= near))
         parts[holder[~settled]] += PROBES_PER_SPLITTER
+        return parts
 
-        opened = np.flatnonzero((parts > 1) & (self.first < self.last))
-        probes = [self._probes_in(place, parts[place], 0 if one_text[place] else TIE_BITS) for place in opened]
-        return np.concatenate([self.first[:0], *probes])
+    def _holds_one_text(self) -> np.ndarray:
+        return self.first >> TIE_BITS == self.last >> TIE_BITS
 
     def _ideal_cuts(self, shards: int) -> np.ndarray:
         return self.size.sum() / shards * np.arange(1, shards)

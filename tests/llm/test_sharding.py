@@ -38,6 +38,21 @@ def test_a_text_that_holds_a_third_of_the_rows_is_spread_over_shards_and_tasks(c
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+@pytest.mark.parametrize("hot_id", [0, None])
+def test_a_row_that_is_repeated_as_a_third_of_all_is_spread_too(corpus, spark_conf, hot_id):
+    spark_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    repeated = corpus.withColumn("doc_id", F.when(F.col("doc_id") % 3 > 0, F.col("doc_id")).otherwise(hot_id))
+    rows = assign_shards(repeated, 16).withColumn("task", F.spark_partition_id()).collect()
+    assert bag(row[:2] for row in rows) == bag(repeated.collect())
+    assert_balanced(rows, 16)
+    assert max(bag([row.task] for row in rows).values()) < len(rows) / 6
+
+
+def test_a_few_repeats_of_one_row_are_dealt_evenly(spark):
+    rows = assign_shards(spark.range(48).selectExpr("7L AS doc_id", "'same' AS text"), 16).collect()
+    assert sorted((row.shard, row.slot) for row in rows) == [divmod(place, 3) for place in range(48)]
+
+
 def test_equal_texts_share_a_shard_where_the_tolerance_allows(corpus):
     placed = assign_shards(corpus.where("doc_id % 3 > 0"), 7, tolerance=0.01)
     assert placed.select("text", "shard").distinct().count() == placed.select("text").distinct().count()
