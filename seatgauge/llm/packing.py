@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -22,6 +22,8 @@ from seatgauge.llm.token_ids import ID_BYTES, TokenEncoder
 from seatgauge.runtime import collect_summary, summary_frame
 
 LANES_PER_PARTITION = 4
+# A lane is crowded if it holds so many rows beyond twice its share, which chance alone does not bring about.
+LANE_SLACK_ROWS = 100
 
 _RUNS = "length long, first long, pieces long, per_sequence long, sequence_id long, offset long"
 
@@ -145,18 +147,30 @@ def _planned_runs(stock: Mapping[int, int], capacity: int) -> Iterator[tuple[int
 def _numbered_within_length(pieces: DataFrame, stock: Mapping[int, int], name: str) -> DataFrame:
     """Numbers the pieces of each length from 0. A common length is salted into lanes that are numbered apart.
 
-    There is a lane for each length, and at most ``LANES_PER_PARTITION`` more for each shuffle partition.
+    There is a lane for each length, and at most ``LANES_PER_PARTITION`` more for each shuffle partition. A piece's
+    lane follows from its id. If repeated or null ids would crowd a lane, it follows from where the piece is stored.
     """
     lane, held = unused_name(pieces, "_lane"), unused_name(pieces, "_first")
     lane_rows = sum(stock.values()) // (LANES_PER_PARTITION * shuffle_partitions(pieces)) + 1
     per_length = [1 + stock.get(length, 0) // lane_rows for length in range(max(stock, default=0) + 1)]
     lanes = F.get(F.from_json(F.lit(json.dumps(per_length)), "array<long>"), F.col("length").cast("int"))
-    laned = pieces.withColumn(lane, F.pmod(F.xxhash64("doc_id", "piece"), lanes))
+    position = pieces.metadataColumn("_metadata")
+    for salt in (F.xxhash64("doc_id", "piece"), F.xxhash64(position.file_name, position.row_index)):
+        laned = pieces.withColumn(lane, F.pmod(salt, lanes))
+        counts = sorted(collect_summary(laned.groupBy("length", lane).count(), sum(per_length)))
+        if all(rows <= 2 * lane_rows + LANE_SLACK_ROWS for _, _, rows in counts):
+            break
 
-    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
-    counts = laned.groupBy("length", F.col(lane).alias("lane")).count().withColumn("first", earlier)
-    firsts = counts.select(F.struct("length", "lane", "first").alias(held))
+    firsts = summary_frame(pieces.sparkSession, _first_numbers(counts), "length long, lane long, first long")
     same_lane = (F.col("length") == F.col(held).length) & (F.col(lane) == F.col(held).lane)
     in_lane = F.row_number().over(Window.partitionBy("length", lane).orderBy("doc_id", "piece"))
-    based = laned.join(F.broadcast(firsts), same_lane, "left")
+    based = laned.join(F.broadcast(firsts.select(F.struct("*").alias(held))), same_lane, "left")
     return based.withColumn(name, F.col(held).first + in_lane - 1).drop(lane, held)
+
+
+def _first_numbers(counts: Iterable[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
+    """For lanes with their numbers of rows, the rows of the same length in earlier lanes."""
+    earlier = Counter()
+    for length, lane, rows in counts:
+        yield length, lane, earlier[length]
+        earlier[length] += rows

@@ -112,3 +112,14 @@ def test_the_query_packs_the_sample_corpus_almost_perfectly(spark, tiny_dir, tok
     rows = queries.packed_sequences(spark, tiny_dir).collect()
     assert bag(row[:5] for row in rows) == bag((*piece[:4], zlib.crc32(piece[4])) for piece in pieces)
     assert len(sequences_of(rows, 4096)) <= sum(row.length for row in rows) / 4096 + 2
+
+
+@pytest.mark.parametrize("hot_id", ["0L", "null"])
+def test_a_piece_that_is_repeated_as_half_of_all_is_spread_over_tasks(spark, spark_conf, hot_id):
+    spark_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    columns = [f"if(id % 2 = 0, {hot_id}, id) AS doc_id", "0 AS piece", "if(id % 2 = 0, 30, 1 + id % 99) AS length"]
+    pieces = spark.range(20_000).selectExpr(*columns, "'own' AS _metadata")
+    rows = pack_pieces(pieces, 100).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert bag(row[:4] for row in rows) == bag(pieces.collect())
+    sequences_of(rows, 100)
+    assert max(bag([row.task] for row in rows).values()) < len(rows) / 3
