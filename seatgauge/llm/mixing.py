@@ -61,8 +61,8 @@ def mix_documents(
     so a level with too few tokens is taken whole and the others make up for it. Targets that cannot all be met are
     approached, with a warning. Documents with no or null tokens are never drawn.
 
-    The draw follows from ``seed`` and ``doc_id``, so rows with the same id, or none, share it. Documents are not
-    shuffled. More than 500,000 cells are refused.
+    The draw follows from ``seed`` and ``doc_id``, so rows with the same id share it. A row without an id is drawn by
+    all its values. Documents are not shuffled. More than 500,000 cells are refused.
     """
     if not targets or not 0 < budget_share <= 1:
         raise ValueError("name at least one target, and a budget share above 0 and at most 1")
@@ -79,10 +79,12 @@ def mix_documents(
     rates = table.select(levels).append_column(rate, pa.array(_rake(supply, margins, budget_share * supply.sum())))
 
     same_cell = [F.col(name).eqNullSafe(F.col(level)) for name, level in zip(targets, levels)]
-    rated = documents.join(F.broadcast(documents.sparkSession.createDataFrame(rates)), same_cell, "left")
+    draw, content = unused_name(documents, "_draw"), F.when(F.col("doc_id").isNull(), F.to_json(F.struct("*")))
+    drawn = documents.withColumn(draw, uniform(F.lit("mix"), F.lit(seed), "doc_id", content))
+    rated = drawn.join(F.broadcast(documents.sparkSession.createDataFrame(rates)), same_cell, "left")
     probability = F.coalesce(F.when(F.col(tokens) > 0, F.col(rate)), F.lit(0.0))
-    kept = uniform(F.lit("mix"), F.lit(seed), "doc_id") < probability
-    return with_fields(rated, F.struct(probability.alias("probability"), kept.alias("kept"))).drop(rate, *levels)
+    verdict = F.struct(probability.alias("probability"), (F.col(draw) < probability).alias("kept"))
+    return with_fields(rated, verdict).drop(draw, rate, *levels)
 
 
 @dataclass(frozen=True)

@@ -72,6 +72,12 @@ def test_the_draw_follows_the_seed_and_not_the_partitions(corpus):
     assert drawn(corpus, 1) == drawn(corpus.repartition(5), 1) != drawn(corpus, 2)
 
 
+def test_rows_without_an_id_are_drawn_one_by_one(corpus):
+    unnamed = corpus.withColumns({"tags": F.create_map(F.lit("url"), "doc_id"), "doc_id": F.lit(None).cast("long")})
+    mixed = mix_documents(unnamed, {"lang": Tempered(0)}, budget_share=0.3)
+    assert shares(mixed, "lang", "kept") == pytest.approx({"en": 0.5, "de": 0.5}, abs=0.02)
+
+
 def test_the_topic_follows_from_the_commonest_long_word(spark):
     texts = ["the the the Zebra apple zebra.", "zebra apple", "no long word", None]
     expected = [xxhash.xxh64_intdigest(word) % 1000 for word in (b"zebra", b"apple", b"", b"")]
