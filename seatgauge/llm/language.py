@@ -70,6 +70,7 @@ def fit_language_model(
     The languages share ``max_documents`` evenly, and each sampled document gives ``excerpt_chars`` characters from a
     random place. Labels exist for whole documents only, so the excerpts are spliced into chains that switch
     languages. Rows with a null ``lang`` or without a letter teach nothing. With no other rows, no language is learned.
+    A repeated row teaches once, and rows without an id are sampled by their texts.
     """
     sample = _excerpts(documents, max_documents, excerpt_chars)
     languages, of_text = np.unique(sample["lang"].to_numpy(), return_inverse=True)
@@ -151,11 +152,12 @@ def _excerpts(documents: DataFrame, max_documents: int, excerpt_chars: int) -> p
     quota = max(max_documents // max(len(counts), 1), 1)
     limits = [(lang, draw_limit(quota, count)) for lang, count in counts]
     limits = F.broadcast(summary_frame(documents.sparkSession, limits, "lang string, draw_limit double"))
-    drawn = labelled.join(limits, "lang").where(F.when(draw() < F.col("draw_limit"), F.col("text").rlike(r"\p{L}")))
+    limited = labelled.withColumn("draw", draw("text")).join(limits, "lang")
+    drawn = limited.where(F.when(F.col("draw") < F.col("draw_limit"), F.col("text").rlike(r"\p{L}")))
 
     start = 1 + F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1)))
     excerpt = F.make_valid_utf8(F.substring("text", start.cast("int"), excerpt_chars))
-    excerpts = drawn.select("lang", draw().alias("draw"), excerpt.alias("excerpt"))
+    excerpts = drawn.select("lang", "draw", excerpt.alias("excerpt")).distinct()
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
     sample = excerpts.withColumn("place", place).where(F.col("place") <= quota).toArrow()
     return sample.sort_by([("lang", "ascending"), ("place", "ascending")])

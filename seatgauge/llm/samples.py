@@ -15,9 +15,9 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def draw() -> Column:
-    """The number by which documents enter samples, lowest first."""
-    return uniform(F.lit("sample"), "doc_id")
+def draw(*stand_ins: str) -> Column:
+    """The number by which documents enter samples, lowest first. The named columns stand in for a null ``doc_id``."""
+    return uniform(F.lit("sample"), "doc_id", *[F.when(F.col("doc_id").isNull(), F.col(name)) for name in stand_ins])
 
 
 def draw_limit(wanted: int, available: int) -> float:

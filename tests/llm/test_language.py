@@ -10,7 +10,7 @@ from seatgauge.llm import queries
 from seatgauge.llm.crf import ChainModel, Features
 from seatgauge.llm.language import fit_language_model, identify_languages, keep_identified
 from seatgauge.llm.samples import is_held_out
-from tests.llm.made_up import SYLLABLES, odd_rows, prose, texts_frame
+from tests.llm.made_up import SYLLABLES, frame, odd_rows, prose, texts_frame
 
 
 @pytest.fixture(scope="module")
@@ -77,3 +77,8 @@ def test_held_out_documents_are_identified_without_their_labels(spark, small_dir
     hidden.write.parquet(str(tmp_path / "documents.parquet"))
     predicted = queries.document_languages(spark, str(tmp_path)).join(documents, "doc_id").where("held_out")
     assert predicted.agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] > 0.99
+
+
+def test_documents_without_ids_teach_their_languages(spark):
+    rows = [(None, prose(number, 30, lang), lang, None) for lang in ("ka", "sv") for number in range(3000)]
+    assert fit_language_model(frame(spark, rows), max_documents=20).languages == ("ka", "sv")
