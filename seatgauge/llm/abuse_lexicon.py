@@ -9,11 +9,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from seatgauge.llm.text import Words, bare, chunks, owners, per_text
 from seatgauge.llm.transducers import CONTRAST, INSULT, INTENSIFIER, INTENT, NEGATION, OTHER, REPORT, TARGET, VIOLENCE
+from seatgauge.runtime import materialize
 
 # English, German, French and Spanish words by role. Words that are harmless in another of these languages, or mostly
 # harmless in their own, are no insults or violence here; labels can still teach them.
@@ -40,7 +41,8 @@ STEM_LENGTHS = (4, 5, 6, 7)
 STEM_HANDICAP = 0.01
 # A document speaks for a stem once for each different word that has it, up to so many times.
 MAX_VOTES = 2
-MAX_CANDIDATES = 8192
+# So many terms are fetched at a time. This bounds memory, and does not change which terms are accepted.
+CANDIDATES_PER_PASS = 8192
 # An insult gets most of its votes from toxic documents, with at least this log-likelihood ratio against chance.
 MIN_SURPRISE = 11.0
 # A toxic document that has so many accepted insults no longer speaks for further ones.
@@ -68,10 +70,12 @@ class Lexicon:
 def learn_lexicon(sample: DataFrame) -> Lexicon:
     """Find the words and stems that mark the toxic ones of some stored documents with a truth value ``label``.
 
-    Copies of one toxic text would make each of its words look guilty. So terms are accepted one by one, each on the
-    evidence of the toxic documents that earlier ones do not explain.
+    Copies of one toxic text would make each of its words look guilty. So equal texts vote once, as toxic if any of
+    them is, and terms are accepted one by one, each on the evidence of the toxic texts that earlier ones do not
+    explain. The terms are ranked again after each batch of candidates, until none reaches ``MIN_SURPRISE``.
     """
-    toxic, total = sample.agg(F.count_if("label"), F.count("*")).first()
+    voters = materialize(sample.groupBy("text").agg(F.max("label").alias("label")))
+    toxic, total = voters.agg(F.count_if("label"), F.count("*")).first()
     if toxic in (0, total):
         return Lexicon()
     base_rate = toxic / total
@@ -79,12 +83,59 @@ def learn_lexicon(sample: DataFrame) -> Lexicon:
     def surprise(toxic: pa.Array, clean: pa.Array) -> pa.Array:
         return pa.array(_surprise(toxic.to_numpy(), clean.to_numpy(), base_rate))
 
-    counted = sample.select("label", "text").mapInArrow(_count_terms, "term string, toxic long, clean long")
-    terms = counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    telling = terms.where("toxic > clean").withColumn("surprise", F.arrow_udf(surprise, "double")("toxic", "clean"))
-    ranked = telling.orderBy(F.desc("surprise"), F.desc(F.length("term")), "term").limit(MAX_CANDIDATES).toArrow()
-    candidates = ranked.filter(pc.field("surprise") >= MIN_SURPRISE)
-    names = candidates["term"].to_pylist()
+    # A term only loses votes as texts are explained, so one that falls short now never qualifies.
+    overall = F.arrow_udf(surprise, "double").asNondeterministic()("toxic", "clean")
+    scored = _votes(voters).where("toxic > clean").withColumn("overall", overall)
+    telling = materialize(scored.where(F.col("overall") >= MIN_SURPRISE))
+
+    accepted, terms, unexplained = [], telling, voters.where("label").withColumn("insults_seen", F.lit(0))
+    while candidates := _best_candidates(terms, accepted, base_rate):
+        accepted += _accept(candidates, *_uses(unexplained, [row.term for row in candidates]), base_rate)
+        if len(candidates) < CANDIDATES_PER_PASS:
+            break
+        unexplained = _unexplained(voters, accepted)
+        terms = _votes(unexplained).drop("clean").join(telling.drop("toxic"), "term")
+    return Lexicon(tuple(accepted))
+
+
+def _votes(texts: DataFrame) -> DataFrame:
+    """Each ``term`` with its votes from ``toxic`` and from ``clean`` texts."""
+    counted = texts.select("label", "text").mapInArrow(_count_terms, "term string, toxic long, clean long")
+    return counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+
+
+def _best_candidates(terms: DataFrame, accepted: list[str], base_rate: float) -> list[Row]:
+    """The next batch of terms, best first, of those that are surprising enough and overlap no accepted one."""
+
+    def merit(names: pa.Array, toxic: pa.Array, clean: pa.Array) -> pa.Array:
+        surprise, taken = _surprise(toxic.to_numpy(), clean.to_numpy(), base_rate), pa.array(accepted, names.type)
+        is_open = surprise >= MIN_SURPRISE
+        for own, theirs in zip(_terms(names, STEM_LENGTHS), _terms(taken, STEM_LENGTHS)):
+            is_open &= ~pc.or_(pc.is_in(own, taken), pc.is_in(names, theirs)).to_numpy(zero_copy_only=False)
+        return pa.array(surprise * is_open * [_narrowness(name) for name in names.to_pylist()])
+
+    rated = terms.withColumn("merit", F.arrow_udf(merit, "double").asNondeterministic()("term", "toxic", "clean"))
+    ranked = rated.where("merit > 0").orderBy(F.desc("merit"), F.desc("overall"), F.desc(F.length("term")), "term")
+    return ranked.take(CANDIDATES_PER_PASS)
+
+
+def _unexplained(voters: DataFrame, accepted: list[str]) -> DataFrame:
+    """The toxic texts that still speak for further insults, with their votes for accepted ones as ``insults_seen``."""
+    insults = tuple(accepted)
+
+    def count_insults(texts: pa.Array) -> pa.Array:
+        seen = np.zeros(len(texts), np.int64)
+        for found, text, term, votes in _term_uses(texts):
+            is_insult = pc.is_in(found, pa.array(insults, found.type)).to_numpy(zero_copy_only=False)
+            np.add.at(seen, text, votes * is_insult[term])
+        return pa.array(seen)
+
+    counted = voters.where("label").withColumn("insults_seen", per_text(count_insults, "long"))
+    return counted.where(F.col("insults_seen") < ENOUGH_INSULTS)
+
+
+def _uses(unexplained: DataFrame, names: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A row of packed bits per text and vote, with a bit per named term; and each text's ``insults_seen``."""
 
     def mark_uses(texts: pa.Array) -> pa.Array:
         uses = np.zeros((len(texts), MAX_VOTES, len(names) + 1), bool)
@@ -93,26 +144,27 @@ def learn_lexicon(sample: DataFrame) -> Lexicon:
             uses[text, :, candidate] = votes[:, None] > np.arange(MAX_VOTES)
         return pa.array(map(bytes, np.packbits(uses, axis=2)), pa.binary())
 
-    marks = [row[0] for row in sample.where("label").select(per_text(mark_uses, "binary")).collect()]
-    uses = np.frombuffer(b"".join(marks), np.uint8).reshape(toxic, MAX_VOTES, -1)
-    return Lexicon(tuple(_accept(names, uses, candidates["clean"].to_numpy(), base_rate)))
+    marks, insults_seen = zip(*unexplained.select(per_text(mark_uses, "binary"), "insults_seen").collect())
+    return np.frombuffer(b"".join(marks), np.uint8).reshape(len(marks), MAX_VOTES, -1), np.array(insults_seen)
 
 
-def _accept(names: list[str], uses: np.ndarray, clean: np.ndarray, base_rate: float) -> list[str]:
-    """Greedy cover. ``uses`` has a row of packed bits per toxic document and vote, and a bit per candidate."""
-    accepted, insults_seen = [], np.zeros(len(uses), np.int64)
-    queue = [(-np.inf, place) for place in range(len(names))]
-    while queue:
-        promised, place = heapq.heappop(queue)
+def _accept(candidates: list[Row], uses: np.ndarray, insults_seen: np.ndarray, base_rate: float) -> list[str]:
+    """Greedy cover. It stops where a term beyond a full batch could be better than the best one left in it."""
+    accepted = []
+    queue = [(-row.merit, -row.overall, -len(row.term), row.term, row.toxic, at) for at, row in enumerate(candidates)]
+    last = queue[-1] if len(queue) == CANDIDATES_PER_PASS else (np.inf,)
+    while queue and queue[0] <= last:
+        _, *tie_breaks, term, promised, place = heapq.heappop(queue)
         votes = np.count_nonzero(uses[:, :, place // 8] & (128 >> place % 8), axis=1)
-        surprise = float(_surprise(votes[insults_seen < ENOUGH_INSULTS].sum(), clean[place], base_rate))
-        if surprise < MIN_SURPRISE or any(_overlap(names[place], other) for other in accepted):
+        toxic = votes[insults_seen < ENOUGH_INSULTS].sum()
+        surprise = float(_surprise(toxic, candidates[place].clean, base_rate))
+        if surprise < MIN_SURPRISE or any(_overlap(term, other) for other in accepted):
             continue
-        if (merit := surprise * _narrowness(names[place])) < -promised:
-            heapq.heappush(queue, (-merit, place))
+        if toxic < promised:
+            heapq.heappush(queue, (-surprise * _narrowness(term), *tie_breaks, term, toxic, place))
         else:
-            accepted.append(names[place])
-            insults_seen += votes
+            accepted.append(term)
+            insults_seen = insults_seen + votes
     return accepted
 
 

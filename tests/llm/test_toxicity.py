@@ -2,6 +2,7 @@
 
 import math
 import random
+import string
 
 import pyarrow as pa
 import pytest
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from seatgauge.llm import queries
+from seatgauge.llm import abuse_lexicon, queries
 from seatgauge.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from seatgauge.llm.transducers import SYMBOLS, GrammarWeights, grammar_parts
 from tests.llm.made_up import frame, odd_rows, prose, texts_frame
@@ -80,6 +81,33 @@ def test_insult_stems_are_learned_and_the_words_of_a_much_copied_text_are_not(sp
     assert [row.score >= 0.7 for row in score_toxicity(unseen, model).collect()] == [True, False, False]
 
 
+def gibberish(seed, words):
+    chance = random.Random(seed)
+    return " ".join("".join(chance.choices(string.ascii_lowercase, k=9)) for _ in range(words))
+
+
+def learned_insults(spark, toxic, clean_documents):
+    texts = toxic + [prose(number, 10) for number in range(clean_documents)]
+    labels = frame(spark, [(number, int(number < len(toxic))) for number in range(len(texts))], LABELS)
+    return fit_toxicity_model(texts_frame(spark, texts), labels).lexicon.insults
+
+
+@pytest.mark.parametrize(("ending", "terms_of_copies"), [("", 0), (" {}", 6)], ids=["equal", "nearly_equal"])
+def test_long_much_copied_texts_do_not_crowd_out_a_rarer_insult(spark, ending, terms_of_copies):
+    # The toxic texts and their insult are made up for the test.
+    copies = [gibberish(seed, 2500) + ending.format(copy) for seed in range(2) for copy in range(20)]
+    insults = learned_insults(spark, copies + [f"grumph{letter} grumphy{letter}" for letter in "abcd"], 400)
+    assert "grumph*" in insults and len(insults) <= 1 + terms_of_copies
+
+
+def test_the_size_of_a_batch_of_candidates_does_not_change_the_lexicon(spark, monkeypatch):
+    # The toxic texts are made up for the test.
+    toxic = [f"{gibberish(number % 2, 2)} {gibberish(2 + number % 3, 1)} {number}" for number in range(24)]
+    at_once = learned_insults(spark, toxic, 200)
+    monkeypatch.setattr(abuse_lexicon, "CANDIDATES_PER_PASS", 6)
+    assert len(at_once) == 7 and learned_insults(spark, toxic, 200) == at_once
+
+
 def test_three_documents_with_several_forms_of_a_stem_suffice_to_learn_it(spark):
     texts = [prose(number, 10) for number in range(40)] + [f"grumph{ending} grumphy{ending}" for ending in "abc"]
     labels = frame(spark, [(number, int("grumph" in text)) for number, text in enumerate(texts)], LABELS)
