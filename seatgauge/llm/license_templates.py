@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+
 # The names under which each licence is cited.
 NAMES = {
     "MIT": ("MIT License",),
@@ -84,7 +86,7 @@ language governing permissions and limitations under the License.""",
 MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
     **{name: _GNU_HEADER.format(*titles[0].split(", ")) for name, titles in NAMES.items() if "GPL" in name},
     "Unlicense": "This is free and unencumbered software released into the public domain.",
-    "LicenseRef-All-Rights-Reserved": "All rights reserved.",
+    RIGHTS_RESERVED: "All rights reserved.",
 }
 
 TEMPLATES = (

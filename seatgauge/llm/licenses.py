@@ -7,13 +7,17 @@ sparse TF-IDF vectors. A file without a licence of its own inherits that of the
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+import math
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
+from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatgauge.llm.frames import spread_join
-from seatgauge.llm.license_templates import TEMPLATES
+from seatgauge.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
 from seatgauge.runtime import broadcast_if_small, materialize
 
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying|copyright)([-._][^/]*)?$"
@@ -26,6 +30,15 @@ NOTICE_GAP_LINES = 3
 # Who holds a copyright says nothing about the licence.
 HOLDER = r"(?m)copyright[ (c)©]*\d{4}.*?(?=all rights|licen[cs]ed|released|$)"
 TOKEN = r"\d++(?:\.\d++)?|\p{L}+"
+SENTENCE_BREAK = r"(?<=[.!?;])\s+"
+
+
+class _Cue(NamedTuple):
+    """A rare ``term`` that stands ``offset`` tokens into a template of ``length`` tokens."""
+
+    term: str
+    offset: int
+    length: int
 
 
 def scan_licenses(
@@ -36,13 +49,16 @@ def scan_licenses(
     ``files`` has a ``path`` parted by slashes, and ``templates`` pairs licences with their wordings. ``origin`` is
     'license_file' or 'header' for a file's own licence, and 'inherited' for that of the licence file at
     ``license_path``. Otherwise it is 'none', and the licence and similarity are null. Of several licences in one file
-    or directory, the one matched at greatest length counts; ties go to the name and path that sort last.
+    or directory, the one matched at greatest length counts; ties go to the name and path that sort last. A bare
+    reservation of rights yields to any licence. ``similarity`` is that of a whole sentence, line, run of lines or
+    licence file if one matches the winning template, and otherwise that of a window as long as the template.
 
     A null or empty text can only inherit. A null path neither inherits nor passes anything on. Repeated rows stay.
     """
-    stored = materialize(_with_passages(files))
+    stored = materialize(_with_passages(files, _cues(files.sparkSession, templates)))
     own = materialize(_best_matches(stored, templates, min_similarity))
-    described = stored.drop("passages").join(own.select("row", F.col("match").alias("own")), "row", "left")
+    located = stored.drop("passages", "windows", "text")
+    described = located.join(own.select("row", F.col("match").alias("own")), "row", "left")
 
     declared = own.where("is_license_file").groupBy("directory").agg(F.max("match").alias("match"))
     inherited = _nearest_declared(stored.select("directory").distinct(), declared)
@@ -62,9 +78,75 @@ def scan_licenses(
     )
 
 
-def _with_passages(files: DataFrame) -> DataFrame:
-    """Replaces the text by what is to be compared: each cue line, each run of them, and all of a licence file."""
-    lined = files.select("doc_id", "path", "text", F.split("text", "\n").alias("lines"))
+def _folded(column: str) -> Column:
+    return F.replace(F.lower(column), F.lit("licence"), F.lit("license"))
+
+
+def _tokens(folded: Column) -> Column:
+    return F.regexp_extract_all(folded, F.lit(TOKEN), 0).alias("tokens")
+
+
+def _wordings(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
+    """Each numbered ``template`` with its ``license``, and its wording as ``passage``."""
+    listed = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
+    pairs = spark.range(0, 1, 1, 1).select(F.posexplode(listed).alias("template", "pair"))
+    return pairs.selectExpr("template", "pair[0] AS license", "pair[1] AS passage")
+
+
+def _cues(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[_Cue]:
+    """Each template's rarest word pairs, as many as the square root of their number, or else its only word."""
+    wordings = _wordings(spark, templates).select(_tokens(_folded("passage"))).collect()
+    terms = [[" ".join(pair) for pair in pairwise(wording.tokens)] or wording.tokens for wording in wordings]
+    uses = Counter(term for own in terms for term in own)
+    cues = []
+    for wording, own in zip(wordings, terms):
+        ranked = sorted((uses[term], -len(term), offset) for offset, term in enumerate(own))
+        for *_, offset in ranked[: math.ceil(math.sqrt(len(own)))]:
+            cues.append(_Cue(own[offset], offset, len(wording.tokens)))
+    return cues
+
+
+def _with_windows(files: DataFrame, cues: Sequence[_Cue]) -> DataFrame:
+    """Adds ``windows``: for each cue in the text, the ``start`` and ``length`` in tokens that its template would have.
+
+    Windows take no notice of line breaks. A text too short to fill most of a window does not get it.
+    """
+
+    def listed(terms: Iterable[str]) -> str:
+        return ", ".join(f"'{term}'" for term in sorted(set(terms))) or "NULL"
+
+    # Tokens hold no quotes. Few of them begin a cue, and only those are paired with the next one.
+    hits = F.expr(f"""flatten(array_compact(transform(tokens, (token, place) ->
+        CASE WHEN token IN ({listed(cue.term.split()[0] for cue in cues)}) THEN transform(
+            filter(
+                array(token, concat(token, ' ', get(tokens, place + 1))),
+                term -> term IN ({listed(cue.term for cue in cues)})
+            ),
+            term -> named_struct('term', term, 'place', place)
+        ) END)))""")
+    shapes = defaultdict(list)
+    for cue in sorted(set(cues)):
+        shapes[cue.term].append({"offset": cue.offset, "length": cue.length})
+    shapes_by_term = F.from_json(F.lit(json.dumps(shapes)), "map<string, array<struct<offset int, length int>>>")
+
+    def windows_around(hit: Column) -> Column:
+        def window(shape: Column) -> Column:
+            start = F.greatest(F.least(hit["place"] - shape["offset"], F.size("tokens") - shape["length"]), F.lit(0))
+            return F.struct(start.alias("start"), shape["length"].alias("length"))
+
+        fitting = F.filter(shapes_by_term[hit["term"]], lambda shape: shape["length"] < 2 * F.size("tokens"))
+        return F.transform(fitting, window)
+
+    windows = F.array_distinct(F.flatten(F.transform(hits, windows_around)))
+    return files.select("*", _tokens(_folded("text"))).withColumn("windows", windows).drop("tokens")
+
+
+def _with_passages(files: DataFrame, cues: Sequence[_Cue]) -> DataFrame:
+    """What is to be compared: ``windows``, with the ``text`` only if it has any, and whole ``passages``.
+
+    These are each cue line, each of its sentences with a cue, each run of cue lines, and all of a licence file.
+    """
+    lined = _with_windows(files.select("doc_id", "path", "text"), cues).withColumn("lines", F.split("text", "\n"))
     numbers = F.transform("lines", lambda line, number: F.when(line.rlike(NOTICE_CUE), number))
     cued = lined.withColumns({"cues": F.array_compact(numbers), "is_license_file": F.col("path").rlike(LICENSE_FILE)})
 
@@ -78,7 +160,9 @@ def _with_passages(files: DataFrame) -> DataFrame:
         ends_of_runs(-1), ends_of_runs(1), lambda top, end: F.array_join(F.slice("lines", top + 1, end - top + 1), "\n")
     )
     lines = F.transform("cues", lambda number: F.get("lines", number))
-    passages = F.array_distinct(F.concat(lines, runs, F.array(F.when(F.col("is_license_file"), F.col("text")))))
+    sentences = F.flatten(F.transform(lines, lambda line: F.split(line, SENTENCE_BREAK)))
+    notices = F.concat(lines, F.filter(sentences, lambda sentence: sentence.rlike(NOTICE_CUE)), runs)
+    passages = F.array_distinct(F.concat(notices, F.array(F.when(F.col("is_license_file"), F.col("text")))))
     return cued.select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
@@ -86,14 +170,25 @@ def _with_passages(files: DataFrame) -> DataFrame:
         F.regexp_extract("path", "(?s)^(.*/)?", 1).alias("directory"),
         "is_license_file",
         F.array_compact(passages).alias("passages"),
+        "windows",
+        F.when(F.size("windows") > 0, F.col("text")).alias("text"),
     )
 
 
+def _each_passage(files: DataFrame) -> DataFrame:
+    """A row for each ``passage`` of a file, with the ``room`` in tokens of a window, or null for a whole passage."""
+    keys = ("row", "path", "directory", "is_license_file")
+    whole = files.select(*keys, F.explode("passages").alias("passage"), F.lit(None).cast("int").alias("room"))
+    windows = files.select(*keys, "windows", _tokens(_folded("text"))).select(*keys, "tokens", F.inline("windows"))
+    # With each token on its own line, HOLDER cannot take the rest of a window for a holder's name.
+    words = F.array_join(F.slice("tokens", F.col("start") + 1, F.col("length")), "\n")
+    return whole.union(windows.select(*keys, words, "length"))
+
+
 def _term_weights(passages: DataFrame) -> DataFrame:
     """The damped frequency ``tf`` of each word and word pair, or ``term``, of each ``passage``."""
     keys = passages.drop("passage").columns
-    cleaned = F.regexp_replace(F.replace(F.lower("passage"), F.lit("licence"), F.lit("license")), HOLDER, "")
-    tokens = passages.select(*keys, F.regexp_extract_all(cleaned, F.lit(TOKEN), 0).alias("tokens"))
+    tokens = passages.select(*keys, _tokens(F.regexp_replace(_folded("passage"), HOLDER, "")))
     pairs = F.transform("tokens", lambda token, place: F.concat(token, F.lit(" "), F.get("tokens", place + 1)))
     terms = tokens.select(*keys, F.explode(F.concat("tokens", F.array_compact(pairs))).alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
@@ -105,36 +200,42 @@ def _idf(templates_with_term: Column, templates: int) -> Column:
 
 def _postings(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     """Each term's ``postings``: the templates that have it, its share of their unit vectors, and their lengths."""
-    listed = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
-    pairs = spark.range(0, 1, 1, 1).select(F.posexplode(listed).alias("template", "pair"))
-    terms = _term_weights(pairs.selectExpr("template", "pair[0] AS license", "pair[1] AS passage"))
+    terms = _term_weights(_wordings(spark, templates).withColumn("n_tokens", F.size(_tokens(_folded("passage")))))
     weight = F.col("tf") * _idf(F.count("*").over(Window.partitionBy("term")), len(templates))
     length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("template")))
     vectors = terms.withColumn("weight", weight).withColumn("length", length)
-    posting = F.struct("template", "license", "length", (F.col("weight") / F.col("length")).alias("share"))
+    posting = F.struct("template", "license", "n_tokens", "length", (F.col("weight") / F.col("length")).alias("share"))
     return broadcast_if_small(materialize(vectors.groupBy("term").agg(F.collect_list(posting).alias("postings"))))
 
 
 def _best_matches(files: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
     """The ``match`` of each file that has one. Equal passages, such as a project's header, are compared once."""
-    passages = files.withColumn("passage", F.explode("passages")).withColumn("digest", F.sha2("passage", 256))
-    distinct = passages.select("digest", "passage").dropDuplicates(["digest"])
+    passages = _each_passage(files).withColumn("digest", F.sha2(F.format_string("%s %s", "room", "passage"), 256))
+    distinct = passages.select("digest", "room", "passage").dropDuplicates(["digest"])
     terms = _term_weights(distinct).join(_postings(files.sparkSession, templates), "term", "left")
     weight = F.col("tf") * _idf(F.coalesce(F.array_size("postings"), F.lit(0)), len(templates))
     unit = terms.withColumn("unit", weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy("digest"))))
+    # A window would resemble a longer template by merely ending before the words in which the two differ.
     cosines = (
-        unit.select("digest", "unit", F.inline("postings"))
+        unit.select("digest", "room", "unit", F.inline("postings"))
+        .where("room IS NULL OR n_tokens <= room")
         .groupBy("digest", "template", "license", "length")
         .agg(F.round(F.sum(F.col("unit") * F.col("share")), 6).alias("similarity"))
     )
     convincing = cosines.where(F.col("similarity") >= min_similarity)
-    nearest = convincing.groupBy("digest").agg(F.max(F.struct("similarity", "license", "length")).alias("nearest"))
+    closest = F.max(F.struct("similarity", "license", "length", "template"))
+    nearest = convincing.groupBy("digest").agg(closest.alias("nearest"))
 
-    uses = passages.select("row", "path", "directory", "is_license_file", "digest")
+    uses = passages.drop("passage")
     matched = spread_join(uses, nearest, "digest", spread_by="row").where(F.col("nearest").isNotNull())
-    extent = F.round(F.col("nearest.similarity") * F.col("nearest.length"), 6).alias("extent")
-    match = F.max(F.struct(extent, "nearest.license", "nearest.similarity", "path"))
-    return matched.groupBy("row", "directory", "is_license_file").agg(match.alias("match"))
+    by_template = matched.groupBy("row", "path", "directory", "is_license_file", "nearest.template", "nearest.license")
+    found = by_template.agg(
+        F.max(F.round(F.col("nearest.similarity") * F.col("nearest.length"), 6)).alias("extent"),
+        F.max_by("nearest.similarity", F.struct(F.isnull("room"), "nearest.similarity")).alias("similarity"),
+    )
+    grants = (F.col("license") != RIGHTS_RESERVED).alias("grants")
+    match = F.max(F.struct(grants, "extent", "license", "similarity", "path"))
+    return found.groupBy("row", "directory", "is_license_file").agg(match.alias("match"))
 
 
 def _nearest_declared(directories: DataFrame, declared: DataFrame) -> DataFrame:

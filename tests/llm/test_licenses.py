@@ -46,6 +46,11 @@ TREE = [
 ]
 
 
+def licenses_of(spark, texts, name="notes.txt", **options):
+    files = frame(spark, [(number, f"{number}/{name}", text) for number, text in enumerate(texts)], FILES)
+    return [row.license for row in sorted(scan_licenses(files, **options).collect())]
+
+
 def test_files_get_their_own_licence_or_that_of_the_nearest_directory(spark):
     cases = [*enumerate(TREE), (1, TREE[1]), (None, TREE[2])]
     found = scan_licenses(with_clashing_columns(frame(spark, [(number, *case[:2]) for number, case in cases], FILES)))
@@ -67,6 +72,28 @@ def test_a_very_long_licence_file_full_of_notices_is_read_to_its_end(spark):
     assert scan_licenses(frame(spark, [(1, "LICENSE", text + "ISC License")], FILES)).first().license == "ISC"
 
 
+def test_notices_are_found_inside_paragraphs_and_without_line_breaks(spark):
+    notices = [
+        ("MIT", "Released under the MIT License."),
+        ("MIT", "This project is licensed under the MIT License - see the LICENSE file for details."),
+        ("MIT", "Distributed under the terms of the MIT license."),
+        ("MIT", "Copyright Example Holder. All rights reserved. Licensed under the MIT License."),
+        ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+        ("LGPL-3.0", "under the GNU Lesser General Public License, version 3"),
+        ("CC-BY-NC-SA-4.0", "licenced under CC BY-NC-SA 4.0"),
+        *((name, f"Copyright 2019 Example Holder {' '.join(text.split())}") for name, text in TEXTS.items()),
+        (None, "My driving license was released under the new rules, version 2.0, and this work is done."),
+    ]
+    paragraphs = [f"{prose(1, 30)} {notice} {prose(2, 30)}" for _, notice in notices]
+    texts = [notice for _, notice in notices] + paragraphs + [textwrap.fill(text, 45) for text in paragraphs]
+    assert licenses_of(spark, texts) == [name for name, _ in notices] * 3
+
+
+def test_a_reworded_sentence_is_a_notice_and_a_bare_version_is_not(spark):
+    reworded = f"{prose(1, 30)}. Licensed under MIT. {prose(2, 30)}"
+    assert licenses_of(spark, [reworded, "Version 2.0", f"Version 2\n{prose(3, 30)}"]) == ["MIT", None, None]
+
+
 def test_an_empty_tree_is_scanned_without_python(spark):
     found = scan_licenses(frame(spark, [], FILES))
     assert found.count() == 0
