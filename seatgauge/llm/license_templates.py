@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # The names under which each licence is cited.
@@ -89,8 +92,27 @@ MPL was not distributed with this file, You can obtain one at https://mozilla.or
     RIGHTS_RESERVED: "All rights reserved.",
 }
 
+# The published texts of the long licences. Earlier versions are among them, lest they be taken for later ones.
+FULL_TEXTS = {
+    file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+    for file in sorted((resources.files(__package__) / "license_texts").iterdir(), key=lambda file: file.name)
+}
+
+_AFFERO_CLAUSE = """13. Remote Network Interaction; Use with the GNU General Public License. Notwithstanding any other
+provision of this License, if you modify the Program, your modified version must prominently offer all users interacting
+with it remotely through a computer network (if your version supports such interaction) an opportunity to receive the
+Corresponding Source of your version by providing access to the Corresponding Source from a network server at no charge,
+through some standard or customary means of facilitating copying of software."""
+
+# Not the published text, but the GPL's under the Affero name and with its network clause, to tell the two apart.
+_AFFERO_TEXT = re.sub(r"(?i)GNU\s+General", "GNU Affero General", FULL_TEXTS["GPL-3.0"]) + _AFFERO_CLAUSE
+
 TEMPLATES = (
     *((name, phrasing.format(title)) for name, titles in NAMES.items() for title in titles for phrasing in PHRASINGS),
     *((name, f"SPDX-License-Identifier: {name}") for name in NAMES),
     *TEXTS.items(),
+    *FULL_TEXTS.items(),
+    # Version 3 of the Lesser GPL only adds permissions to the GPL, so the two often share a file.
+    ("LGPL-3.0", FULL_TEXTS["LGPL-3.0"] + FULL_TEXTS["GPL-3.0"]),
+    ("AGPL-3.0", _AFFERO_TEXT),
 )

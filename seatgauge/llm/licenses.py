@@ -21,6 +21,8 @@ from seatgauge.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
 from seatgauge.runtime import broadcast_if_small, materialize
 
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying|copyright)([-._][^/]*)?$"
+# A project under the Lesser GPL keeps it in such a file, beside the longer GPL that it builds on.
+LESSER_FILE = r"(?i)[-._]lesser(\.[^/]*)?$"
 # A line with one of these belongs to a notice, and so do up to so many other lines between two such lines.
 NOTICE_CUE = (
     r"(?i)licen[cs]|copyright|rights reserved|permission|warrant|distribut|liab(le|ility)|damage"
@@ -50,8 +52,9 @@ def scan_licenses(
     'license_file' or 'header' for a file's own licence, and 'inherited' for that of the licence file at
     ``license_path``. Otherwise it is 'none', and the licence and similarity are null. Of several licences in one file
     or directory, the one matched at greatest length counts; ties go to the name and path that sort last. A bare
-    reservation of rights yields to any licence. ``similarity`` is that of a whole sentence, line, run of lines or
-    licence file if one matches the winning template, and otherwise that of a window as long as the template.
+    reservation of rights yields to any licence, and COPYING to COPYING.LESSER. ``similarity`` is that of a whole
+    sentence, line, run of lines or licence file if one matches the winning template, and otherwise that of a window
+    as long as the template.
 
     A null or empty text can only inherit. A null path neither inherits nor passes anything on. Repeated rows stay.
     """
@@ -60,7 +63,8 @@ def scan_licenses(
     located = stored.drop("passages", "windows", "text")
     described = located.join(own.select("row", F.col("match").alias("own")), "row", "left")
 
-    declared = own.where("is_license_file").groupBy("directory").agg(F.max("match").alias("match"))
+    foremost = F.max_by("match", F.struct(F.col("match.path").rlike(LESSER_FILE), "match"))
+    declared = own.where("is_license_file").groupBy("directory").agg(foremost.alias("match"))
     inherited = _nearest_declared(stored.select("directory").distinct(), declared)
     match = F.coalesce("own", "inherited")
     origin = (

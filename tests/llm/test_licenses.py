@@ -5,7 +5,7 @@ import textwrap
 
 import pytest
 
-from seatgauge.llm.license_templates import TEXTS
+from seatgauge.llm.license_templates import FULL_TEXTS, TEXTS
 from seatgauge.llm.licenses import scan_licenses
 from tests.llm.made_up import bag, frame, prose, with_clashing_columns
 
@@ -94,6 +94,35 @@ def test_a_reworded_sentence_is_a_notice_and_a_bare_version_is_not(spark):
     assert licenses_of(spark, [reworded, "Version 2.0", f"Version 2\n{prose(3, 30)}"]) == ["MIT", None, None]
 
 
+def test_the_published_text_of_each_version_is_told_apart_and_inherited(spark):
+    names = "Apache-2.0 CC0-1.0 EPL-2.0 GPL-1.0 GPL-2.0 GPL-3.0 LGPL-2.0 LGPL-2.1 LGPL-3.0 MPL-1.1 MPL-2.0".split()
+    cases = [
+        ("lesser/COPYING", FULL_TEXTS["GPL-3.0"], "GPL-3.0"),
+        ("lesser/COPYING.LESSER", FULL_TEXTS["LGPL-3.0"], "LGPL-3.0"),
+        ("lesser/main.c", "int x;", "LGPL-3.0"),
+        ("joined/LICENSE", FULL_TEXTS["GPL-3.0"] + FULL_TEXTS["LGPL-3.0"], "LGPL-3.0"),
+    ]
+    for name in names:
+        cases += [
+            (f"{name}/COPYING", FULL_TEXTS[name], name),
+            (f"{name}/src/main.c", "int x;", name),
+            (f"terms/{name}/LICENSE", HOLDER + FULL_TEXTS[name].split("END OF TERMS AND CONDITIONS")[0], name),
+            (f"flat/{name}.txt", " ".join([prose(1, 3000), *FULL_TEXTS[name].split(), prose(2, 3000)]), name),
+        ]
+    found = scan_licenses(frame(spark, [(number, *case[:2]) for number, case in enumerate(cases)], FILES)).collect()
+    assert {row.path: row.license for row in found} == {path: name for path, _, name in cases}
+    assert {row.similarity for row in found if row.path.endswith("COPYING")} == {1.0}
+
+
+def test_a_long_text_with_the_affero_name_and_clause_is_not_taken_for_the_gpl(spark):
+    # This variant of the GPL is made up for the test.
+    text = FULL_TEXTS["GPL-3.0"].replace("GNU General", "GNU Affero General").replace("GNU GEN", "GNU AFFERO GEN")
+    clause = """13. Remote Network Interaction. Your modified version must prominently offer all users interacting with
+        it remotely through a computer network (if your version supports such interaction) an opportunity to receive
+        the Corresponding Source, through some standard or customary means. Use with"""
+    assert licenses_of(spark, [text.replace("13. Use with", clause)], "LICENSE") == ["AGPL-3.0"]
+
+
 def test_an_empty_tree_is_scanned_without_python(spark):
     found = scan_licenses(frame(spark, [], FILES))
     assert found.count() == 0
