@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from itertools import pairwise
@@ -36,11 +37,15 @@ SENTENCE_BREAK = r"(?<=[.!?;])\s+"
 
 
 class _Cue(NamedTuple):
-    """A rare ``term`` that stands ``offset`` tokens into a template of ``length`` tokens."""
+    """A rare ``term`` that stands ``offset`` tokens into a template of ``length`` tokens.
+
+    It ``marks_lines`` if its template has nothing that ``NOTICE_CUE`` matches.
+    """
 
     term: str
     offset: int
     length: int
+    marks_lines: bool
 
 
 def scan_licenses(
@@ -99,17 +104,25 @@ def _wordings(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> Data
 
 def _cues(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[_Cue]:
     """Each template's rarest word pairs, as many as the square root of their number, or else its only word."""
-    wordings = _wordings(spark, templates).select(_tokens(_folded("passage"))).collect()
+    is_unusual = (~F.col("passage").rlike(NOTICE_CUE)).alias("is_unusual")
+    wordings = _wordings(spark, templates).select(_tokens(_folded("passage")), is_unusual).collect()
     terms = [[" ".join(pair) for pair in pairwise(wording.tokens)] or wording.tokens for wording in wordings]
     uses = Counter(term for own in terms for term in own)
     cues = []
     for wording, own in zip(wordings, terms):
         ranked = sorted((uses[term], -len(term), offset) for offset, term in enumerate(own))
         for *_, offset in ranked[: math.ceil(math.sqrt(len(own)))]:
-            cues.append(_Cue(own[offset], offset, len(wording.tokens)))
+            cues.append(_Cue(own[offset], offset, len(wording.tokens), wording.is_unusual))
     return cues
 
 
+def _notice_pattern(cues: Sequence[_Cue]) -> str:
+    """``NOTICE_CUE``, widened to the templates in use that it does not match."""
+    terms = sorted({cue.term for cue in cues if cue.marks_lines})
+    spellings = (r"[^\p{L}\d]*+".join(map(re.escape, term.split())) for term in terms)
+    return "|".join([NOTICE_CUE, *(f"(?u:{spelling})" for spelling in spellings)])
+
+
 def _with_windows(files: DataFrame, cues: Sequence[_Cue]) -> DataFrame:
     """Adds ``windows``: for each cue in the text, the ``start`` and ``length`` in tokens that its template would have.
 
@@ -150,8 +163,9 @@ def _with_passages(files: DataFrame, cues: Sequence[_Cue]) -> DataFrame:
 
     These are each cue line, each of its sentences with a cue, each run of cue lines, and all of a licence file.
     """
+    pattern = _notice_pattern(cues)
     lined = _with_windows(files.select("doc_id", "path", "text"), cues).withColumn("lines", F.split("text", "\n"))
-    numbers = F.transform("lines", lambda line, number: F.when(line.rlike(NOTICE_CUE), number))
+    numbers = F.transform("lines", lambda line, number: F.when(line.rlike(pattern), number))
     cued = lined.withColumns({"cues": F.array_compact(numbers), "is_license_file": F.col("path").rlike(LICENSE_FILE)})
 
     def ends_of_runs(side: int) -> Column:
@@ -165,7 +179,7 @@ def _with_passages(files: DataFrame, cues: Sequence[_Cue]) -> DataFrame:
     )
     lines = F.transform("cues", lambda number: F.get("lines", number))
     sentences = F.flatten(F.transform(lines, lambda line: F.split(line, SENTENCE_BREAK)))
-    notices = F.concat(lines, F.filter(sentences, lambda sentence: sentence.rlike(NOTICE_CUE)), runs)
+    notices = F.concat(lines, F.filter(sentences, lambda sentence: sentence.rlike(pattern)), runs)
     passages = F.array_distinct(F.concat(notices, F.array(F.when(F.col("is_license_file"), F.col("text")))))
     return cued.select(
         F.monotonically_increasing_id().alias("row"),

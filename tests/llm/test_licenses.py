@@ -5,7 +5,7 @@ import textwrap
 
 import pytest
 
-from seatgauge.llm.license_templates import FULL_TEXTS, TEXTS
+from seatgauge.llm.license_templates import FULL_TEXTS, TEMPLATES, TEXTS
 from seatgauge.llm.licenses import scan_licenses
 from tests.llm.made_up import bag, frame, prose, with_clashing_columns
 
@@ -123,6 +123,19 @@ def test_a_long_text_with_the_affero_name_and_clause_is_not_taken_for_the_gpl(sp
     assert licenses_of(spark, [text.replace("13. Use with", clause)], "LICENSE") == ["AGPL-3.0"]
 
 
+def test_every_template_is_found_as_the_header_of_an_ordinary_file(spark):
+    texts = [f"{textwrap.indent(wording, '# ')}\n{prose(0, 40)}" for _, wording in TEMPLATES]
+    assert licenses_of(spark, texts) == [name for name, _ in TEMPLATES]
+
+
+def test_given_templates_need_none_of_the_usual_words_of_a_notice(spark):
+    # These licences are made up for the test.
+    templates = [("Tea", "Whoever enjoys this program owes the baker a pot of tea"), ("Free", "Übertragbar")]
+    headers = ["Whoever enjoys this\nprogram owes the\nbaker a pot\nof tea", "Whoever enjoys this program owes the"]
+    texts = [f"{header}\n{prose(0, 40)}" for header in (*headers, "ÜBERTRAGBAR", "A pot")]
+    assert licenses_of(spark, texts, templates=templates) == ["Tea", "Tea", "Free", None]
+
+
 def test_an_empty_tree_is_scanned_without_python(spark):
     found = scan_licenses(frame(spark, [], FILES))
     assert found.count() == 0
