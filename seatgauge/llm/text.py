@@ -31,7 +31,7 @@ def per_text(describe: Callable[[pa.Array], pa.Array], result_type: str, chunk_b
 
     This lowers the session's limit on the bytes of an Arrow batch to ``BATCH_BYTES``, if it is higher.
     """
-    _limit_batches(SparkSession.active())
+    limit_batches(SparkSession.active())
 
     def describe_texts(texts: pa.Array) -> pa.Array:
         groups = chunks(texts, chunk_bytes)
@@ -108,7 +108,8 @@ def bare(words: pa.Array) -> pa.Array:
     return pc.utf8_trim(lowered, "".join(character for character in present if not character.isalpha()))
 
 
-def _limit_batches(spark: SparkSession) -> None:
+def limit_batches(spark: SparkSession) -> None:
+    """Lower the session's limit on the bytes of an Arrow batch to ``BATCH_BYTES``, if it is higher."""
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"
     if spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(setting)) > BATCH_BYTES:
         spark.conf.set(setting, BATCH_BYTES)
