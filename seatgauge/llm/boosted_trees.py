@@ -10,6 +10,7 @@ import numpy as np
 MAX_BINS = 255
 LEAF_PENALTY = 1.0
 MIN_GAIN = 0.5
+NEWTON_STEPS = 40
 
 
 def logistic(margin: np.ndarray) -> np.ndarray:
@@ -17,6 +18,17 @@ def logistic(margin: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margin / 2)
 
 
+def fit_logistic(inputs: np.ndarray, labels: np.ndarray, default: Sequence[float]) -> tuple[float, ...]:
+    """Logistic regression whose weights are drawn towards a ``default``, by Newton steps of bounded length."""
+    weights = np.array(default)
+    for _ in range(NEWTON_STEPS):
+        chances = logistic(inputs @ weights)
+        slope = inputs.T @ (labels - chances) - (weights - default)
+        step = np.linalg.solve(inputs.T * (chances * (1 - chances)) @ inputs + np.eye(len(weights)), slope)
+        weights += step / max(np.abs(step).max(), 1)
+    return tuple(weights.tolist())
+
+
 @dataclass(frozen=True)
 class Forest:
     """The nodes of all trees, side by side.
@@ -34,11 +46,26 @@ class Forest:
     prior: float
 
     def probability(self, rows: np.ndarray) -> np.ndarray:
-        """The chance of a yes for each row of features. All rows descend all trees together."""
+        """The chance of a yes for each row of features."""
+        return logistic(self.margin(rows))
+
+    def margin(self, rows: np.ndarray) -> np.ndarray:
+        """The log-odds of a yes for each row of features. All rows descend all trees together."""
         nodes = np.tile(self.roots, (len(rows), 1))
         for _ in range(self.depth):
             nodes = self.left[nodes] + (np.take_along_axis(rows, self.feature[nodes], axis=1) > self.threshold[nodes])
-        return logistic(self.prior + self.value[nodes].sum(axis=1))
+        return self.prior + self.value[nodes].sum(axis=1)
+
+    def margin_sql(self, features: str) -> str:
+        """``margin`` as a Spark SQL expression over an array of features."""
+
+        def branch(node: int) -> str:
+            if (left := self.left[node]) == node:
+                return f"{float(self.value[node])!r}D"
+            goes_left = f"{features}[{self.feature[node]}] <= {float(self.threshold[node])!r}D"
+            return f"if({goes_left}, {branch(left)}, {branch(left + 1)})"
+
+        return " + ".join([f"{self.prior!r}D", *map(branch, self.roots)])
 
 
 def fit_forest(

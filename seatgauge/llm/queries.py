@@ -4,12 +4,27 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from seatgauge.llm import exact_dedup, language, mixing, packing, quality, sharding, simhash, toxicity, word_pieces
+from seatgauge.llm import (
+    collocations,
+    exact_dedup,
+    language,
+    merkle,
+    mixing,
+    packing,
+    pii,
+    quality,
+    sharding,
+    simhash,
+    toxicity,
+    word_pieces,
+)
 from seatgauge.llm.frames import with_fields
+from seatgauge.llm.pii_candidates import BASE_KINDS
+from seatgauge.llm.pii_examples import made_up_examples
 from seatgauge.llm.samples import is_held_out
 from seatgauge.runtime import materialize
 
@@ -103,6 +118,32 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
+def corpus_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's leaf in the corpus's Merkle tree, and the proof that leads from it to the root."""
+    return merkle.dataset_manifest(read_documents(spark, folder))
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two or three words, of those that occur ten times."""
+    return collocations.mine_collocations(read_documents(spark, folder))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a checksum of those that their format alone proves."""
+    model = pii.fit_pii_model(made_up_examples(spark))
+    found = pii.find_personal_data(read_documents(spark, folder).select("doc_id", "text"), model)
+    base = F.filter("spans", lambda span: span["is_base"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    checksum = F.sha2(listed(base), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, BASE_KINDS), checksum, listed(F.col("spans")).alias("spans"))
+
+
 def token_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """These documents as pieces that fit into a sequence, each with its ``ids`` and their checksum."""
     tokenizer = Tokenizer.from_file(_tokenizer_file(tokenizer_dir, PACKING_TOKENIZER))
