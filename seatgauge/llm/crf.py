@@ -13,6 +13,9 @@ LOWEST_SCORE = -25.0
 LEARNING_RATE = 0.25
 TRANSITION_RATE = 0.6
 WEIGHT_PENALTY = 1.0
+# A long chain is run in blocks of so many words, whose messages must meet within this relative error.
+BLOCK_WORDS = 128
+MEETING_ERROR = 1e-5
 
 
 @dataclass(frozen=True)
@@ -49,12 +52,24 @@ class ChainModel:
         forward *= backward
         return _normalise(forward).take(slots, axis=0)
 
+    def message_before(self, features: Features, codes: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """The backward message that leaves a segment of one long chain, from the one that enters it ``after`` its end."""
+        emitted = _potentials(features.scores(self.weights))[codes]
+        return _messages(emitted[::-1], np.exp(self.transitions).T, after)[-1].copy()
+
+    def segment_marginals(
+        self, features: Features, codes: np.ndarray, before: np.ndarray, after: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """A segment's ``marginals`` from the messages that enter it at both ends, and the one that it passes on."""
+        emitted, moves = _potentials(features.scores(self.weights))[codes], np.exp(self.transitions)
+        forward, backward = _messages(emitted, moves, before), _messages(emitted[::-1], moves.T, after)
+        return _normalise(forward[:-1] * emitted * backward[:-1][::-1]), forward[-1]
+
 
 def fit_chain_model(
-    features: Features, codes: np.ndarray, labels: np.ndarray, offsets: np.ndarray, shape: tuple[int, int], passes: int
-) -> ChainModel:
-    """Maximise the penalised likelihood of the chains' ``labels`` with AdaGrad. ``shape`` is that of the weights."""
-    classes = shape[0]
+    features: Features, codes: np.ndarray, labels: np.ndarray, offsets: np.ndarray, classes: int, passes: int
+) -> tuple[np.ndarray, ChainModel]:
+    """The features that occur, and their weights that maximise the penalised likelihood of ``labels``, by AdaGrad."""
     used, dense = np.unique(features.feature, return_inverse=True)
     features = Features(features.word, dense, features.words)
     truth = np.eye(classes, dtype=np.float32)[labels]
@@ -76,10 +91,7 @@ def fit_chain_model(
         move_history += move_slope**2
         weights += LEARNING_RATE * weight_slope / np.sqrt(weight_history)
         transitions += TRANSITION_RATE * move_slope / np.sqrt(move_history)
-
-    all_weights = np.zeros(shape, np.float32)
-    all_weights[:, used] = weights
-    return ChainModel(all_weights, transitions)
+    return used, ChainModel(weights, transitions)
 
 
 def _potentials(scores: np.ndarray) -> np.ndarray:
@@ -91,6 +103,25 @@ def _normalise(rows: np.ndarray) -> np.ndarray:
     return rows
 
 
+def _messages(emitted: np.ndarray, moves: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The scaled message that reaches each position of one chain, and the one that leaves its end.
+
+    All blocks advance together from a guessed message. A block whose guess differs from what its predecessor then hands
+    over is run again. That settles at least one more block each time, and mostly all, as chains soon forget their start.
+    """
+    blocks, classes = len(emitted) // BLOCK_WORDS + 1, len(moves)
+    grid = np.resize(emitted if len(emitted) else first, (blocks, BLOCK_WORDS, classes))
+    messages = np.ones((blocks, BLOCK_WORDS + 1, classes), np.float32)
+    messages[0, 0], moves, unsettled = first, moves.astype(np.float32), np.arange(blocks)
+    while len(unsettled):
+        for step in range(BLOCK_WORDS):
+            messages[unsettled, step + 1] = _normalise((messages[unsettled, step] * grid[unsettled, step]) @ moves)
+        meets = np.isclose(messages[1:, 0], messages[:-1, -1], rtol=MEETING_ERROR, atol=0, equal_nan=True).all(axis=1)
+        unsettled = 1 + np.flatnonzero(~meets)
+        messages[unsettled, 0] = messages[unsettled - 1, -1]
+    return messages[:, :-1].reshape(-1, classes)[: len(emitted) + 1]
+
+
 def _forward_backward(
     emitted: np.ndarray, moves: np.ndarray, codes: np.ndarray, offsets: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

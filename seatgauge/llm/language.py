@@ -6,7 +6,9 @@ Forward-backward turns these scores and the learned transitions into each word's
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +17,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatgauge.llm.crf import ChainModel, Features, fit_chain_model
-from seatgauge.llm.frames import unused_name, with_fields
+from seatgauge.llm.frames import shuffle_partitions, unused_name, with_fields
 from seatgauge.llm.samples import draw, draw_limit
-from seatgauge.llm.text import CHUNK_BYTES, Words, code_points, joined, offsets_of, owners, per_text, places, record
-from seatgauge.runtime import collect_summary, summary_frame
+from seatgauge.llm.text import (
+    CHUNK_BYTES,
+    Words,
+    code_points,
+    joined,
+    lettered_words,
+    offsets_of,
+    owners,
+    per_text,
+    record,
+    segments,
+)
+from seatgauge.runtime import broadcast_if_small, materialize
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 HASH_BITS = 18
 NGRAM_SIZES = (1, 2, 3)
 AFFIX_SIZES = (3, 4)
@@ -29,72 +41,109 @@ LEXICON_WORDS_PER_LANGUAGE = 1000
 # Training chains are spliced from runs of this mean length, each in one language.
 RUN_WORDS = 10
 CHAIN_WORDS = 64
+# Sampled texts are dealt, passage by passage, into shards that one task can fit.
+PASSAGE_BYTES = 400
+SHARD_BYTES = 800_000
+# A longer text is labelled on its own, a segment at a time.
+LONG_TEXT_BYTES = 32_000
 
 _BASE = 0x100000001B3
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _IDENTIFIED = "lang_pred string, score double, spans array<struct<lang string, first_word long, words long>>"
+# A weight per language for each feature. The negative features are the rows of the transitions.
+_WEIGHTS = "feature long, weights array<float>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned ``languages``, the ``lexicon`` of their commonest words, and the weights."""
+    """The learned ``languages``, the ``lexicon`` of their commonest words, and the weights of the ``features`` seen."""
 
     languages: tuple[str, ...]
     lexicon: tuple[str, ...]
+    features: np.ndarray
     chain: ChainModel
 
     def describe(self, texts: pa.Array) -> pa.Array:
         """The fields that ``identify_languages`` adds, for a chunk of texts."""
-        words = Words.of(texts).lettered()
-        if not self.languages:
-            words = Words(words.distinct[:0], words.codes[:0], np.zeros_like(words.offsets))
-        chances = self.chain.marginals(word_features(words.distinct, self.lexicon), words.codes, words.offsets)
-        text, names = owners(words.offsets), pa.array([*self.languages, UNDETERMINED])
-        expected = np.stack([np.bincount(text, column, len(texts)) for column in chances.T], axis=1)
-
-        best, place = chances.argmax(axis=1), places(words.offsets)
-        starts = np.flatnonzero((place == 0) | (best != np.roll(best, 1)))
-        spans = record(lang=names.take(best[starts]), first_word=place[starts], words=np.diff(starts, append=len(best)))
+        texts = texts if self.languages else pa.array([""] * len(texts), texts.type)
+        is_long = pc.binary_length(texts).to_numpy() > LONG_TEXT_BYTES
+        words = Words.of(texts.filter(~is_long)).lettered()
+        chances = self.chain.marginals(self._known_features(words), words.codes, words.offsets)
+        short = self._verdicts(chances.argmax(axis=1), words.offsets, _expected_letters(words, chances))
+        long = [self._describe_long(texts[place].as_buffer().to_pybytes()) for place in np.flatnonzero(is_long)]
+        return pa.concat_arrays([short, *long]).take(np.argsort(np.argsort(is_long, kind="stable")))
+
+    def _describe_long(self, text: bytes) -> pa.Array:
+        """Exact forward-backward in bounded memory: a sweep from the end keeps only one message per segment."""
+
+        def words_of(segment: bytes) -> Words:
+            return Words.of(pa.array([segment], pa.string())).lettered()
+
+        parts, before = segments(text, _chunk_bytes(self) // 4), np.ones(len(self.languages), np.float32)
+        after = [before]
+        for words in map(words_of, reversed(parts[1:])):
+            after.append(self.chain.message_before(self._known_features(words), words.codes, after[-1]))
+        best, letters = [], 0
+        for words in map(words_of, parts):
+            chances, before = self.chain.segment_marginals(self._known_features(words), words.codes, before, after.pop())
+            best.append(chances.argmax(axis=1).astype(np.int32))
+            letters += _expected_letters(words, chances)
+        return self._verdicts(np.concatenate(best), np.array([0, sum(map(len, best))]), letters)
+
+    def _known_features(self, words: Words) -> Features:
+        found, columns = word_features(words.distinct, self.lexicon), np.full((1 << HASH_BITS) + len(self.lexicon), -1)
+        columns[self.features] = np.arange(len(self.features))
+        column = columns[found.feature]
+        return Features(found.word[column >= 0], column[column >= 0], found.words)
+
+    def _verdicts(self, best: np.ndarray, offsets: np.ndarray, letters: np.ndarray) -> pa.Array:
+        """From each word's likeliest language, and each text's expected ``letters`` in every language."""
+        names, has_words = pa.array([*self.languages, UNDETERMINED]), np.diff(offsets) > 0
+        starts = np.union1d(offsets[:-1][has_words], np.flatnonzero(np.diff(best)) + 1)
+        first_word = starts - offsets[np.searchsorted(offsets, starts, "right") - 1]
+        spans = record(lang=names.take(best[starts]), first_word=first_word, words=np.diff(starts, append=len(best)))
         return record(
-            lang_pred=names.take(np.where(words.counts > 0, expected.argmax(axis=1), len(self.languages))),
-            score=np.minimum(expected.max(axis=1) / np.maximum(words.counts, 1), 1.0),
-            spans=pa.ListArray.from_arrays(np.searchsorted(starts, words.offsets), spans),
+            lang_pred=names.take(np.where(has_words, letters.argmax(axis=1), len(self.languages))),
+            score=letters.max(axis=1) / np.where(has_words, letters.sum(axis=1), 1),
+            spans=pa.ListArray.from_arrays(np.searchsorted(starts, offsets), spans),
         )
 
 
-def fit_language_model(
-    documents: DataFrame, max_documents: int = 2000, excerpt_chars: int = 400, passes: int = 20
-) -> LanguageModel:
-    """Learn the languages of the column ``lang`` from a bounded sample.
+def fit_language_model(documents: DataFrame, max_documents: int = 2000, passes: int = 20) -> LanguageModel:
+    """Learn the languages of the column ``lang`` from the whole texts of a bounded sample.
 
-    The languages share ``max_documents`` evenly, and each sampled document gives ``excerpt_chars`` characters from a
-    random place. Labels exist for whole documents only, so the excerpts are spliced into chains that switch
-    languages. Rows with a null ``lang`` or without a letter teach nothing. With no other rows, no language is learned.
-    A repeated row teaches once, and rows without an id are sampled by their texts.
+    The languages share ``max_documents`` evenly, with at least one each. Labels exist for whole documents only, so texts
+    are spliced into chains that switch languages. Tasks fit a shard of bounded size each, and a feature's weights are
+    averaged over the shards that saw it (Mann et al., NIPS 2009). The model takes up to a megabyte per language.
+
+    Rows with a null ``lang`` or without a letter teach nothing. With no other rows, no language is learned. A repeated
+    row teaches once, and rows without an id are sampled by their texts.
     """
-    sample = _excerpts(documents, max_documents, excerpt_chars)
-    languages, of_text = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    words = Words.of(sample["excerpt"].combine_chunks()).lettered()
-    if not len(words.codes):
-        return LanguageModel((), (), ChainModel(np.zeros((1, 1 << HASH_BITS), np.float32), np.zeros((1, 1))))
-    labels = of_text[owners(words.offsets)]
-    lexicon = _commonest_words(words, labels)
+    passages = materialize(_passages(_sample(documents, max_documents)))
+    sizes = dict(passages.groupBy("lang").agg(F.sum(F.octet_length("text"))).collect())
+    if not sizes:
+        return LanguageModel((), (), np.zeros(0, int), ChainModel(np.zeros((1, 0)), np.zeros((1, 1))))
+    languages, lexicon = tuple(sorted(sizes)), _commonest_words(passages)
+    shards = math.ceil(sum(sizes.values()) * max(len(languages) / 64, 1) / SHARD_BYTES)
 
-    random = np.random.default_rng(0)
-    run = np.cumsum(random.random(len(labels)) < 1 / RUN_WORDS)
-    spliced = np.argsort(random.permutation(run[-1] + 1)[run], kind="stable")
-    chains = np.append(np.arange(0, len(labels), CHAIN_WORDS), len(labels))
-    features, shape = word_features(words.distinct, lexicon), (len(languages), (1 << HASH_BITS) + len(lexicon))
-    chain = fit_chain_model(features, words.codes[spliced], labels[spliced], chains, shape, passes)
-    return LanguageModel(tuple(languages), lexicon, chain)
+    def fit_shard(shard: pa.Table) -> pa.Table:
+        return _fit_shard(shard, languages, lexicon, passes)
+
+    dealt = passages.withColumn("shard", F.pmod("lot", F.lit(shards))).repartitionByRange(shards, "shard")
+    fitted = dealt.groupBy("shard").applyInArrow(fit_shard, _WEIGHTS)
+    averaged = fitted.groupBy(F.col("feature") % (16 * shards)).applyInArrow(_averaged, _WEIGHTS)
+    features, weights = _as_matrix(averaged.toArrow().sort_by("feature"))
+    chain = ChainModel(weights[features >= 0].T.copy(), weights[features < 0])
+    return LanguageModel(languages, lexicon, features[features >= 0], chain)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Adds ``lang_pred``, the language expected to hold most words, its share of them as ``score``, and ``spans``.
+    """Adds ``lang_pred``, the language expected to hold most letters, its share of them as ``score``, and ``spans``.
 
     Spans are the runs of words in one language. Only words with a letter are counted and numbered. A text without
     any, null and empty ones included, is 'und' with score 0 and no spans; so is every text if the model knows no
-    language. Ties go to the language that sorts first. Each row is judged alone and in full, with no shuffle.
+    language. Ties go to the language that sorts first. Each row is judged alone and in full, with no shuffle. A very
+    long text takes some five times its size in memory, and a word of hundreds of kilobytes may count as several.
     """
     return with_fields(documents, per_text(model.describe, _IDENTIFIED, _chunk_bytes(model)))
 
@@ -102,8 +151,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
     """The documents in which one known language reaches ``min_score``. A null ``lang`` is set to that language.
 
-    By default, a text that is evenly divided between two languages stays. Texts without a letter go. A model that
-    knows no language rejects nothing else.
+    By default, a text that is evenly divided between two languages stays, and of tied languages the one that sorts
+    first fills a null. Texts without a letter go. A model that knows no language rejects nothing else.
     """
     if not model.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
@@ -146,27 +195,66 @@ def _chunk_bytes(model: LanguageModel) -> int:
     return CHUNK_BYTES * 4 // max(len(model.languages), 4)
 
 
-def _excerpts(documents: DataFrame, max_documents: int, excerpt_chars: int) -> pa.Table:
-    labelled = documents.select("doc_id", "lang", "text").where(F.col("lang").isNotNull())
-    counts = collect_summary(labelled.groupBy("lang").count(), MAX_LANGUAGES)
-    quota = max(max_documents // max(len(counts), 1), 1)
-    limits = [(lang, draw_limit(quota, count)) for lang, count in counts]
-    limits = F.broadcast(summary_frame(documents.sparkSession, limits, "lang string, draw_limit double"))
-    limited = labelled.withColumn("draw", draw("text")).join(limits, "lang")
-    drawn = limited.where(F.when(F.col("draw") < F.col("draw_limit"), F.col("text").rlike(r"\p{L}")))
-
-    start = 1 + F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1)))
-    excerpt = F.make_valid_utf8(F.substring("text", start.cast("int"), excerpt_chars))
-    excerpts = drawn.select("lang", "draw", excerpt.alias("excerpt")).distinct()
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
-    sample = excerpts.withColumn("place", place).where(F.col("place") <= quota).toArrow()
-    return sample.sort_by([("lang", "ascending"), ("place", "ascending")])
-
-
-def _commonest_words(words: Words, labels: np.ndarray) -> tuple[str, ...]:
-    chosen = np.zeros(len(words.distinct), bool)
-    for language in np.unique(labels):
-        counts = np.bincount(words.codes[labels == language], minlength=len(chosen))
-        commonest = np.argsort(-counts, kind="stable")[:LEXICON_WORDS_PER_LANGUAGE]
-        chosen[commonest[counts[commonest] > 1]] = True
-    return tuple(words.distinct.filter(chosen).to_pylist())
+def _expected_letters(words: Words, chances: np.ndarray) -> np.ndarray:
+    """For each text and language, the sum of its words' lengths times their chances."""
+    text, lengths = owners(words.offsets), pc.utf8_length(words.distinct).to_numpy()[words.codes]
+    return np.stack([np.bincount(text, column * lengths, len(words.counts)) for column in chances.T], 1).astype(float)
+
+
+def _sample(documents: DataFrame, max_documents: int) -> DataFrame:
+    labelled = documents.select("doc_id", "lang", "text").where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    counts = materialize(labelled.groupBy("lang").count())
+    quota = max(max_documents // max(counts.count(), 1), 1)
+    counted = labelled.withColumn("draw", draw("text")).join(broadcast_if_small(counts), "lang")
+    drawn = counted.where(F.col("draw") * F.col("count") < draw_limit(quota, 1)).select("lang", "draw", "text").distinct()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
+    return drawn.withColumn("place", place).where(F.col("place") <= quota)
+
+
+def _passages(sample: DataFrame) -> DataFrame:
+    """All passages with a letter as ``text``, each with a ``lot`` that looks random."""
+
+    def cut(texts: pa.Array) -> pa.Array:
+        parts = map(partial(segments, size=PASSAGE_BYTES), texts.cast(pa.large_binary()).to_pylist())
+        return pa.array(parts, pa.list_(pa.string()))
+
+    spread = sample.repartition(shuffle_partitions(sample), "draw")
+    each = spread.withColumn("parts", per_text(cut, "array<string>")).select("lang", "draw", F.posexplode("parts"))
+    passages = each.select("lang", F.xxhash64("draw", "pos", "col").alias("lot"), F.col("col").alias("text"))
+    return passages.where(F.col("text").rlike(r"\p{L}"))
+
+
+def _commonest_words(passages: DataFrame) -> tuple[str, ...]:
+    words = passages.withColumn("words", lettered_words()).select("lang", F.explode("words"))
+    repeated = words.groupBy("lang", F.col("col").alias("word")).count().where("count > 1")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    commonest = repeated.withColumn("place", place).where(F.col("place") <= LEXICON_WORDS_PER_LANGUAGE)
+    return tuple(sorted(set(commonest.select("word").toArrow()["word"].to_pylist())))
+
+
+def _fit_shard(passages: pa.Table, languages: tuple[str, ...], lexicon: tuple[str, ...], passes: int) -> pa.Table:
+    passages = passages.sort_by([("lot", "ascending"), ("lang", "ascending")])
+    words = Words.of(passages["text"].combine_chunks()).lettered()
+    labels = pc.index_in(passages["lang"], pa.array(languages)).to_numpy()[owners(words.offsets)]
+    random = np.random.default_rng(0)
+    run = np.cumsum(random.random(len(labels)) < 1 / RUN_WORDS)
+    spliced = np.argsort(random.permutation(run.max(initial=0) + 1)[run], kind="stable")
+    chains = np.append(np.arange(0, len(labels), CHAIN_WORDS), len(labels))
+    features = word_features(words.distinct, lexicon)
+    used, chain = fit_chain_model(features, words.codes[spliced], labels[spliced], chains, len(languages), passes)
+    return _as_table(np.append(np.arange(-len(languages), 0), used), np.vstack([chain.transitions, chain.weights.T]))
+
+
+def _averaged(fitted: pa.Table) -> pa.Table:
+    features, weights = _as_matrix(fitted.sort_by("feature"))
+    distinct, starts, counts = np.unique(features, return_index=True, return_counts=True)
+    return _as_table(distinct, np.add.reduceat(weights, starts, dtype=float) / counts[:, None])
+
+
+def _as_table(features: np.ndarray, weights: np.ndarray) -> pa.Table:
+    rows = pa.ListArray.from_arrays(np.arange(len(weights) + 1) * weights.shape[1], weights.astype(np.float32).ravel())
+    return pa.table({"feature": features.astype(np.int64), "weights": rows})
+
+
+def _as_matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return table["feature"].to_numpy(), pc.list_flatten(table["weights"]).to_numpy().reshape(table.num_rows, -1)

@@ -42,6 +42,16 @@ def per_text(describe: Callable[[pa.Array], pa.Array], result_type: str, chunk_b
     return F.arrow_udf(describe_texts, result_type).asNondeterministic()(whole_text())
 
 
+def lettered_words() -> Column:
+    """The words of ``text`` that have a letter, in their ``bare`` forms."""
+
+    def listed(texts: pa.Array) -> pa.Array:
+        words = Words.of(texts).lettered()
+        return pa.ListArray.from_arrays(words.offsets, words.distinct.take(words.codes))
+
+    return per_text(listed, "array<string>")
+
+
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[np.ndarray]:
     """The texts' positions, in groups of similar lengths that exceed ``chunk_bytes`` by one text at most."""
     sizes = pc.binary_length(texts).to_numpy()
@@ -94,6 +104,18 @@ def split_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return lines.flatten(), lines.offsets.to_numpy()
 
 
+def segments(utf8: bytes, size: int) -> list[bytes]:
+    """A text cut after white space into parts of at most ``size`` bytes. A longer word is cut between characters."""
+    parts, start = [], 0
+    while len(utf8) - start > size:
+        end = 1 + max(utf8.rfind(space, start, start + size) for space in WHITESPACE.encode()) or start + size
+        while utf8[end] >> 6 == 0b10:
+            end -= 1
+        parts.append(utf8[start:end])
+        start = end
+    return [*parts, utf8[start:]]
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts in order, and each text's offset among them."""
     parts = pc.ascii_split_whitespace(texts)

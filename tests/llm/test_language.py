@@ -1,12 +1,17 @@
 """Language identification: exact marginals, switches inside a text, and held-out accuracy."""
 
+import pickle
+import subprocess
+import sys
 from itertools import product
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from seatgauge.llm import queries
+from seatgauge.llm import language, queries
 from seatgauge.llm.crf import ChainModel, Features
 from seatgauge.llm.language import fit_language_model, identify_languages, keep_identified
 from seatgauge.llm.samples import is_held_out
@@ -41,7 +46,8 @@ def test_switches_inside_a_text_are_found(spark, model):
     text = f"{prose('a', 12, 'ka')} 42 {prose('b', 30, 'sv')}\n{prose('c', 8, 'ру')}"
     found = identify_languages(texts_frame(spark, [text]), model).first()
     assert [tuple(span) for span in found.spans] == [("ka", 0, 12), ("sv", 12, 30), ("ру", 42, 8)]
-    assert (found.lang_pred, found.score) == ("sv", pytest.approx(0.6, abs=0.03))
+    share = sum(map(str.isalpha, prose("b", 30, "sv"))) / sum(map(str.isalpha, text))
+    assert (found.lang_pred, found.score) == ("sv", pytest.approx(share, abs=0.03))
 
 
 def test_every_odd_row_gets_a_language_unless_it_has_no_letter(odd_documents, model):
@@ -57,8 +63,8 @@ def test_every_odd_row_gets_a_language_unless_it_has_no_letter(odd_documents, mo
 
 
 def test_rejected_texts_go_and_missing_languages_are_filled(spark, model):
-    jumble = " ".join(prose("jumble", 20, lang) for lang in SYLLABLES)
-    halves = f"{prose('half', 21, 'ka')} {prose('half', 20, 'sv')}"
+    jumble = " ".join(prose("jumble", 40, lang)[:140] for lang in SYLLABLES)
+    halves = f"{prose('half', 40, 'ka')[:140]} {prose('half', 40, 'sv')[:140]}"
     documents = texts_frame(spark, [None, "1 2", jumble, halves, prose("whole", 9, "ру")])
     kept = keep_identified(documents.withColumn("lang", F.when(F.col("doc_id") == 3, "given")), model)
     assert sorted(kept.select("doc_id", "lang").collect()) == [(3, "given"), (4, "ру")]
@@ -82,3 +88,74 @@ def test_held_out_documents_are_identified_without_their_labels(spark, small_dir
 def test_documents_without_ids_teach_their_languages(spark):
     rows = [(None, prose(number, 30, lang), lang, None) for lang in ("ka", "sv") for number in range(3000)]
     assert fit_language_model(frame(spark, rows), max_documents=20).languages == ("ka", "sv")
+
+
+@pytest.mark.parametrize("documents", [60, 1000])
+def test_a_little_prose_before_a_long_table_of_numbers_teaches_its_language(spark, small_dir, tmp_path, documents):
+    table = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4000)), lambda number: number * F.col("doc_id")), " ")
+    corpus = queries.read_documents(spark, small_dir).where("n_chars >= 300").orderBy("doc_id").limit(documents)
+    padded = corpus.withColumn("text", F.concat_ws("\n", F.substring("text", 1, 300), table))
+    padded.write.parquet(str(tmp_path / "documents.parquet"))
+    predicted = queries.document_languages(spark, str(tmp_path)).join(corpus, "doc_id").where("held_out")
+    assert predicted.agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] >= 0.99
+
+
+def test_a_script_without_spaces_outweighs_a_few_foreign_words(spark):
+    def unspaced(seed, characters):
+        return "".join(map(chr, 0x4E00 + np.random.default_rng(seed).integers(200, size=characters)))
+
+    rows = [(number, unspaced(number, 80), "zh", None) for number in range(20)]
+    model = fit_language_model(frame(spark, rows + [(20 + number, prose(number, 40), "ka", None) for number in range(20)]))
+    (found,) = model.describe(pa.array([f"{unspaced(99, 2100)} {prose(99, 3)}"])).to_pylist()
+    assert found["lang_pred"] == "zh" and found["score"] > 0.98 and len(found["spans"]) == 2
+
+
+def test_three_hundred_languages_are_told_apart(spark):
+    def text(lang, seed):
+        alphabet = [chr(0x4E00 + 2 * lang + place) for place in range(3)]
+        return " ".join(map("".join, np.random.default_rng(seed).choice(alphabet, (12, 4))))
+
+    model = fit_language_model(frame(spark, [(lang, text(lang, 0), str(lang), None) for lang in range(300)]), 100, 5)
+    found = model.describe(pa.array([text(lang, 1) for lang in range(300)])).field("lang_pred")
+    assert found.to_pylist() == [str(lang) for lang in range(300)]
+
+
+@pytest.mark.parametrize("stickiness", [1, 12])
+def test_marginals_by_segments_and_blocks_equal_the_unblocked_ones_even_if_the_chain_forgets_slowly(stickiness):
+    random, features = np.random.default_rng(2), Features(np.arange(5), np.arange(5), 5)
+    chain = ChainModel(random.normal(size=(3, 5)) / stickiness**2, random.normal(size=(3, 3)) / 99 + stickiness * np.eye(3))
+    codes = random.integers(5, size=3000)
+    parts, before, after, found = np.split(codes, [1, 1, 1025, 1900]), np.ones(3), [np.ones(3)], []
+    for part in reversed(parts[1:]):
+        after.append(chain.message_before(features, part, after[-1]))
+    for part in parts:
+        marginals, before = chain.segment_marginals(features, part, before, after.pop())
+        found.append(marginals)
+    np.testing.assert_allclose(np.vstack(found), chain.marginals(features, codes, np.array([0, 3000])), atol=2e-4)
+
+
+def test_long_texts_get_the_same_answer_as_short_ones(model, monkeypatch):
+    switching = " ".join(prose(run, 5 + run % 40, list(SYLLABLES)[run % 3]) for run in range(400))
+    texts = pa.array(["ka", switching, "", "12 " * 20_000, "öl"])
+    monkeypatch.setattr(language, "CHUNK_BYTES", 20_000)
+    by_segments = model.describe(texts).to_pylist()
+    monkeypatch.setattr(language, "LONG_TEXT_BYTES", 10**9)
+    assert by_segments == [row | {"score": pytest.approx(row["score"])} for row in model.describe(texts).to_pylist()]
+
+
+LABEL_A_HUGE_TEXT = """
+import pickle, re, sys
+import pyarrow as pa
+
+model, text = pickle.load(sys.stdin.buffer)
+found = model.describe(pa.array([text * 100]))[0]
+print(found["lang_pred"], re.search(r"VmHWM:\\s*(\\d+)", open("/proc/self/status").read())[1])
+"""
+
+
+@pytest.mark.skipif(sys.platform != "linux", reason="reads the peak memory from /proc")
+def test_a_text_of_twenty_megabytes_needs_under_500(model):
+    given, package_home = pickle.dumps((model, prose(0, 40_000)[:200_000])), Path(language.__file__).parents[2]
+    printed = subprocess.check_output([sys.executable, "-c", LABEL_A_HUGE_TEXT], input=given, cwd=package_home)
+    lang, kilobytes = printed.decode().split()
+    assert lang == "ka" and int(kilobytes) < 500_000
