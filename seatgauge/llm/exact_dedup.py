@@ -10,11 +10,11 @@ largest. If that row is repeated, one of its copies stays.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatgauge.llm.bloom import MAX_FILTER_BYTES, repeat_filter
-from seatgauge.llm.frames import spread_join, unused_name
+from seatgauge.llm.frames import kept_documents, spread_join
 from seatgauge.llm.text import WHITESPACE
 from seatgauge.runtime import materialize
 
@@ -29,7 +29,18 @@ def text_digest() -> Column:
 
 def exact_duplicate_groups(documents: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
     """One row per input row: ``doc_id``, the ``keep_id`` that stays for it, ``group_size``, ``kept`` and ``digest``."""
-    rank = F.struct(*_preference(), F.monotonically_increasing_id().alias("row"))
+    return _grouped(documents, max_filter_bytes).drop("shortness")
+
+
+def drop_exact_duplicates(documents: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
+    """The one row that stays of each text, with all its columns. Texts are hashed once, and then dropped by id."""
+    mark = F.struct(text_digest().alias("digest"), _shortness())
+    verdicts = _grouped(documents, max_filter_bytes).selectExpr("doc_id", "struct(digest, shortness) AS mark", "kept")
+    return kept_documents(documents, materialize(verdicts), mark, max_filter_bytes)
+
+
+def _grouped(documents: DataFrame, max_filter_bytes: int) -> DataFrame:
+    rank = F.struct(_shortness(), F.isnull("doc_id"), "doc_id", F.monotonically_increasing_id().alias("row"))
     rows = materialize(documents.select(text_digest().alias("digest"), rank.alias("rank")))
     may_repeat = repeat_filter(rows.select("digest"), rows.count(), max_filter_bytes)(F.col("digest"))
 
@@ -42,25 +53,9 @@ def exact_duplicate_groups(documents: DataFrame, max_filter_bytes: int = MAX_FIL
         "group_size",
         (F.col("rank.row") == F.col("best.row")).alias("kept"),
         "digest",
+        "rank.shortness",
     )
 
 
-def drop_exact_duplicates(documents: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
-    """The one row that stays of each text, with all its columns.
-
-    Each map task keeps only its best row per digest before the shuffle, so a much-copied text is harmless.
-    """
-    may_repeat = repeat_filter(documents.select(text_digest()), documents.count(), max_filter_bytes)(text_digest())
-    place = unused_name(documents, "_place")
-    by_preference = Window.partitionBy(text_digest()).orderBy(F.struct(*_preference()))
-    suspects = documents.where(may_repeat).withColumn(place, F.row_number().over(by_preference))
-    return documents.where(~may_repeat).union(suspects.where(F.col(place) == 1).drop(place))
-
-
-def _preference() -> list[Column]:
-    """The values that are lowest for the row that stays."""
-    return [
-        (-F.coalesce(F.length("text"), F.lit(0))).alias("shortness"),
-        F.col("doc_id").isNull().alias("unnamed"),
-        F.col("doc_id"),
-    ]
+def _shortness() -> Column:
+    return (-F.coalesce(F.length("text"), F.lit(0))).alias("shortness")

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatgauge.llm.bloom import MAX_FILTER_BYTES, member_filter
-from seatgauge.runtime import MAX_BROADCAST_KEYS, new_folder
+from seatgauge.operators.keyed import join_on
+from seatgauge.runtime import MAX_BROADCAST_KEYS, materialize, new_folder
 
 
 def unused_name(rows: DataFrame, wanted: str) -> str:
@@ -77,3 +78,33 @@ def id_splitter(
         return suspects.join(listed, same_id, "semi"), cleared.union(suspects.join(listed, same_id, "anti"))
 
     return split
+
+
+def kept_documents(documents: DataFrame, verdicts: DataFrame, mark: Column, max_filter_bytes: int) -> DataFrame:
+    """The documents that stay, given a stored verdict for each: its ``doc_id``, its ``mark`` and whether it is ``kept``.
+
+    Rows are dropped by id. Only where a kept row shares its id with a dropped one is the costly ``mark`` computed again,
+    to tell which it is. No two kept rows may share both.
+    """
+    by_dropped_id = id_splitter(materialize(verdicts.where("NOT kept").select("doc_id").distinct()), max_filter_bytes)
+    _, survivors = by_dropped_id(documents)
+    shared = materialize(by_dropped_id(verdicts.where("kept"))[0])
+    if not shared.count():
+        return survivors
+    keys = ["doc_id", unused_name(documents, "_mark")]
+    marked = id_splitter(shared, max_filter_bytes)(documents)[0].withColumn(keys[1], mark)
+    restored = join_on(marked, shared.select("doc_id", "mark").toDF(*keys), keys, "semi").dropDuplicates(keys)
+    return survivors.union(restored.drop(keys[1]))
+
+
+def kept_by_digest(rows: DataFrame, digest: Column, verdicts: DataFrame) -> DataFrame:
+    """The rows whose SHA-256 ``digest`` is ``kept`` in some cheap ``verdicts``, for when many rows stay and many go.
+
+    Each outcome gets a Bloom filter, and only the few rows that both of them suspect are shuffled.
+    """
+    kept, dropped = (verdicts.where(F.col("kept") == outcome).select("digest") for outcome in (True, False))
+    counts = verdicts.agg(F.count_if("kept"), F.count_if(~F.col("kept"))).first()
+    may_stay, may_go = (member_filter(digests, count)(digest) for digests, count in zip((kept, dropped), counts))
+    other = unused_name(rows, "_digest")
+    doubtful = rows.where(may_go & may_stay).join(dropped.toDF(other).hint("merge"), digest == F.col(other), "anti")
+    return rows.where(~may_go).union(doubtful)

@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 
 from seatgauge.llm.bloom import MAX_FILTER_BYTES
 from seatgauge.llm.components import component_roots
-from seatgauge.llm.frames import id_splitter, spread_join, unused_name
+from seatgauge.llm.frames import kept_documents, spread_join
 from seatgauge.llm.text import joined, offsets_of, owners, per_text, places, split_words
-from seatgauge.operators.keyed import join_on
 from seatgauge.runtime import materialize
 
 HASH_SEED = 42
@@ -92,20 +91,8 @@ def drop_near_duplicates(
 
     Texts that stay are not shuffled, but for the false alarms of a Bloom filter of the ids that go.
     """
-    grouped = materialize(near_duplicate_groups(documents, shingle_words, max_distance))
-    dropped = materialize(grouped.where(~F.col("kept")).select("doc_id").distinct())
-    by_dropped_id = id_splitter(dropped, max_filter_bytes)
-    _, survivors = by_dropped_id(documents)
-
-    # Where a kept row shares its id with a dropped one, only its fingerprint tells which it is.
-    shared = materialize(by_dropped_id(grouped.where("kept"))[0])
-    if not shared.count():
-        return survivors
-    keys = ["doc_id", unused_name(documents, "_fingerprint")]
-    doubtful, _ = id_splitter(shared, max_filter_bytes)(documents)
-    again = doubtful.withColumn(keys[1], fingerprint(shingle_words))
-    restored = join_on(again, shared.select("doc_id", "fingerprint").toDF(*keys), keys, "semi").dropDuplicates(keys)
-    return survivors.union(restored.drop(keys[1]))
+    verdicts = near_duplicate_groups(documents, shingle_words, max_distance).withColumnRenamed("fingerprint", "mark")
+    return kept_documents(documents, materialize(verdicts), fingerprint(shingle_words), max_filter_bytes)
 
 
 def _ball(radius: int) -> np.ndarray:
