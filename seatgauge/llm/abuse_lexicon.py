@@ -12,28 +12,39 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from seatgauge.llm import transducers as role
 from seatgauge.llm.text import Words, bare, chunks, owners, per_text
-from seatgauge.llm.transducers import CONTRAST, INSULT, INTENSIFIER, INTENT, NEGATION, OTHER, REPORT, TARGET, VIOLENCE
 from seatgauge.runtime import materialize
 
 # English, German, French and Spanish words by role. Words that are harmless in another of these languages, or mostly
-# harmless in their own, are no insults or violence here; labels can still teach them.
+# harmless in their own, are no insults or violence here; labels can still teach them. Epithets are also said of things.
 WORDS_BY_ROLE = {
-    INSULT: """asshole bastard bitch cretin dimwit dumbass fool halfwit idiot idiotic idiots imbecile jackass jerk loser
-        losers lowlife moron moronic morons pathetic scum scumbag stupid twat wanker worthless
+    role.INSULT: """asshole bastard bitch cretin dimwit dumbass fool halfwit idiot idiots imbecile jackass jerk loser
+        losers lowlife moron morons scum scumbag twat wanker
         abschaum arschloch depp dummkopf mistkerl schwachkopf trottel vollidiot
-        abruti connard connasse crétin imbécile salaud salope
-        cabrón estúpida estúpido gilipollas idiota imbécil pendejo""",
-    INTENSIFIER: "absolute bloody complete damn fucking total utter verdammter espèce putain maldito maldita",
-    INTENT: "will shall gonna going go should i'll we'll i’ll we’ll werde werden vais allons voy vamos",
-    VIOLENCE: """behead hurt kill lynch murder rape shoot stab strangle torture
+        abruti connard connasse crétin imbécile salaud salope cabrón gilipollas idiota imbécil pendejo""",
+    role.EPITHET: "idiotic moronic pathetic stupid worthless estúpida estúpido",
+    role.CURSE: "fuck screw fick jódete emmerde",
+    role.VIOLENCE: """behead hurt kill lynch murder rape stab strangle torture
         abstechen erschießen töten umbringen égorger étrangler tuer apuñalar asesinar matar matarte""",
-    TARGET: "you your you're you’re yours yourself yourselves du dich dir dein euch tu te toi vous tú eres usted",
-    NEGATION: """not no never nobody neither isn't aren't don't doesn't won't wouldn't isn’t aren’t don’t doesn’t won’t
-        nicht kein keine nie niemals pas jamais aucun nunca jamás nadie""",
-    REPORT: """said says called calls wrote writes claimed shouted yelled quoted reported threatened
+    role.VIOLENCE_OR_SENDING: "shoot",
+    role.INTENSIFIER: "absolute bloody complete damn fucking total utter verdammter espèce putain maldito maldita",
+    role.INTENT: "will shall gonna going go should i'll we'll i’ll we’ll werde werden vais allons voy vamos",
+    role.YOU: "you you're you’re yours du dir tu toi tú eres usted",
+    role.YOU_AS_OBJECT: "yourself yourselves dich euch te vous",
+    role.YOUR: "your dein deine",
+    role.KIN: """family mother mom mum father dad wife husband child children kids son daughter sister brother friends
+        familie mutter kinder""",
+    role.DETERMINER: "a an the this that these those some another my our ein eine un une una",
+    role.QUANTIFIER: "all both each every of",
+    role.LINK: """am is are was were be been being have had look sound seem so such too very really just already still
+        and bist habe es êtes muy""",
+    role.NEGATION: """not no never nobody neither isn't aren't don't doesn't won't wouldn't isn’t aren’t don’t doesn’t
+        won’t nicht kein keine nie niemals pas jamais aucun nunca jamás nadie""",
+    role.REPORT: """said says called calls wrote writes claimed shouted yelled quoted reported threatened
         sagte nannte schrieb dit traité écrit dijo llamó escribió""",
-    CONTRAST: "but however yet aber sondern doch mais pero sino",
+    role.SPEAKER: "i we i've i’ve we've we’ve ich wir je j'ai j’ai yo",
+    role.CONTRAST: "but however yet aber sondern doch mais pero sino",
 }
 
 STEM_MARK = "*"
@@ -58,12 +69,12 @@ class Lexicon:
     def roles(self, words: pa.Array) -> np.ndarray:
         """The role of each word, whatever its case and the marks around it."""
         forms = bare(words)
-        listed = {word: role for role, text in WORDS_BY_ROLE.items() for word in text.split()}
+        listed = {word: played for played, text in WORDS_BY_ROLE.items() for word in text.split()}
         entry = pc.index_in(forms, pa.array(listed, forms.type)).fill_null(-1).to_numpy()
-        roles = np.array([*listed.values(), OTHER], np.uint8)[entry]
+        roles = np.array([*listed.values(), role.OTHER], np.uint8)[entry]
         learned = pa.array(self.insults, forms.type)
         for terms in _terms(forms, {len(term) - 1 for term in self.insults if term.endswith(STEM_MARK)}):
-            roles[pc.is_in(terms, learned).to_numpy(zero_copy_only=False) & (roles == OTHER)] = INSULT
+            roles[pc.is_in(terms, learned).to_numpy(zero_copy_only=False) & (roles == role.OTHER)] = role.INSULT
         return roles
 
 

@@ -15,20 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatgauge.llm.abuse_lexicon import Lexicon, learn_lexicon
-from seatgauge.llm.boosted_trees import logistic
+from seatgauge.llm.boosted_trees import fit_logistic
 from seatgauge.llm.frames import with_fields
 from seatgauge.llm.samples import labelled_sample
 from seatgauge.llm.text import Words, per_text, record, split_lines, whole_text
-from seatgauge.llm.transducers import INSULT, VIOLENCE, GrammarWeights, Transducer, clause_grammar
+from seatgauge.llm.transducers import ABUSIVE, PAUSE, GrammarWeights, Transducer, clause_grammar
 from seatgauge.runtime import materialize
 
 SENTENCE_END = r"[.!?;][^\pL\pN]*$"
+PAUSE_MARK = r"([,:–—]|^-)[^\pL\pN]*$"
 # Density counts so many extra words, so that it does not jump in very short texts.
 DENSITY_PADDING = 50
 # The log-odds of a text without evidence, and the weights of evidence and of its density, before any label is seen.
 DEFAULT_CURVE = (-4.0, 3.0, 2.0)
-CURVE_STIFFNESS = 1.0
-NEWTON_STEPS = 40
 
 _MATCHES = "n_words long, evidence double, clauses array<struct<first_word long, words long, weight double>>"
 
@@ -53,9 +52,14 @@ class ToxicityModel:
         edges = np.flatnonzero(is_edge)
 
         # Any other clause weighs 0, so the grammar need not read it.
-        abusive = np.unique(np.searchsorted(edges, np.flatnonzero((roles == INSULT) | (roles == VIOLENCE)), "right"))
-        starts, ends, symbols = edges[abusive - 1], edges[abusive], roles.tobytes()
-        weights = np.array([self.grammar.weigh(symbols[start:end]) for start, end in zip(starts, ends)], float)
+        abusive = np.unique(np.searchsorted(edges, np.flatnonzero(np.isin(roles, ABUSIVE)), "right"))
+        starts, ends = edges[abusive - 1], edges[abusive]
+        pauses = pc.match_substring_regex(words.distinct, PAUSE_MARK).to_numpy(zero_copy_only=False)
+        symbols = (
+            np.insert(roles[clause], np.flatnonzero(pauses[words.codes[clause]]) + 1, PAUSE).tobytes()
+            for clause in map(slice, starts, ends)
+        )
+        weights = np.array([*map(self.grammar.weigh, symbols)], float)
         starts, ends, weights = (values[weights > 0] for values in (starts, ends, weights))
 
         text = np.searchsorted(text_offsets, starts, "right") - 1
@@ -80,13 +84,14 @@ def fit_toxicity_model(
     matched = with_fields(sample, per_text(model.match, _MATCHES))
     table = matched.select("doc_id", "label", F.array(*_curve_inputs()).alias("inputs")).toArrow().sort_by("doc_id")
     inputs = table["inputs"].combine_chunks().flatten().to_numpy().reshape(-1, len(DEFAULT_CURVE))
-    return replace(model, curve=_fit_curve(inputs, table["label"].to_numpy()))
+    return replace(model, curve=fit_logistic(inputs, table["label"].to_numpy(), DEFAULT_CURVE))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Adds ``n_words``, the matched ``clauses``, their total ``evidence``, and a ``score`` from 0 to 1.
 
-    Null and empty texts score like any other without a match. Each row is scored alone and in full, with no shuffle.
+    Null and empty texts score like any other without a match. Each row is scored alone and in full, with no shuffle,
+    and takes some 40 times its size in memory.
     """
     margin = sum(weight * value for weight, value in zip(model.curve, _curve_inputs()))
     return with_fields(documents, per_text(model.match, _MATCHES)).withColumn("score", 1 / (1 + F.exp(-margin)))
@@ -95,15 +100,3 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 def _curve_inputs() -> list[Column]:
     density = 100 * F.col("evidence") / (F.col("n_words") + DENSITY_PADDING)
     return [F.lit(1.0), F.log1p("evidence"), F.log1p(density)]
-
-
-def _fit_curve(inputs: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
-    """Logistic regression that is drawn towards the default curve, by Newton steps of bounded length."""
-    curve = np.array(DEFAULT_CURVE)
-    for _ in range(NEWTON_STEPS):
-        chances = logistic(inputs @ curve)
-        slope = inputs.T @ (labels - chances) - CURVE_STIFFNESS * (curve - DEFAULT_CURVE)
-        bend = inputs.T * (chances * (1 - chances)) @ inputs + CURVE_STIFFNESS * np.eye(len(curve))
-        step = np.linalg.solve(bend, slope)
-        curve += step / max(np.abs(step).max(), 1)
-    return tuple(curve.tolist())

@@ -1,140 +1,223 @@
 """A weighted finite-state grammar of abusive clauses.
 
-It reads the roles of a clause's words. Five small transducers each rewrite that sequence and multiply its weight:
-insults, threats, targets, negation and reported speech. Composed, they weigh a clause in one pass. A bare insult
-weighs 1, and a clause with neither insult nor threat 0.
+It reads the roles of a clause's words. Each path through it marks one word as the *match*, and five small transducers
+weigh that match by what surrounds it: insults, threats, targets, negation and reported speech. Composed, they sum over
+all paths in one pass, so a clause weighs as much as all its matches together. A bare insult weighs 1.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Iterable
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
-OTHER, INSULT, INTENSIFIER, INTENT, VIOLENCE, THREAT, TARGET, NEGATION, REPORT, CONTRAST = SYMBOLS = range(10)
+# The roles of words, as ``abuse_lexicon`` assigns them. A PAUSE is a comma, colon or dash.
+ROLES = range(20)
+OTHER, INSULT, EPITHET, CURSE, VIOLENCE, VIOLENCE_OR_SENDING, INTENSIFIER, INTENT, YOU, YOU_AS_OBJECT = ROLES[:10]
+YOUR, KIN, DETERMINER, QUANTIFIER, LINK, NEGATION, REPORT, SPEAKER, CONTRAST, PAUSE = ROLES[10:]
+ABUSIVE = (INSULT, EPITHET, CURSE, VIOLENCE, VIOLENCE_OR_SENDING)
 
-MAX_INSULTS_PER_CLAUSE = 3
-# How many of the following words a cue reaches.
-INTENT_REACH, TARGET_REACH, NEGATION_REACH = 3, 4, 5
+# What an abusive word is rewritten to on the path that matches it.
+MATCHED = {role: len(ROLES) + place for place, role in enumerate(ABUSIVE)}
+SYMBOLS = range(len(ROLES) + len(MATCHED))
+
+ADDRESSING = (YOU, YOU_AS_OBJECT, YOUR)
+# These may stand between a person and what is said of them: "you are not such a total, stupid ...".
+PREDICATING = (LINK, DETERMINER, QUANTIFIER, INTENSIFIER, NEGATION, INSULT, EPITHET, PAUSE)
+# How many of the following words a cue reaches, and how soon after an insult a person may be addressed.
+INTENT_REACH, ADDRESS_REACH, OBJECT_REACH, NEGATION_REACH, AFTERTHOUGHT_REACH = 3, 4, 3, 5, 2
+
+Arcs = Iterator[tuple[Hashable, int, float]]
 
 
 @dataclass(frozen=True)
 class GrammarWeights:
-    """What each pattern multiplies a clause's weight by."""
+    """What each pattern multiplies a match's weight by."""
 
     intensified: float = 1.25
     threat: float = 2.0
     aimed: float = 2.5
-    aimless_threat: float = 0.05
+    aimless_epithet: float = 0.5
+    aimless_verb: float = 0.05
     negated: float = 0.15
     reported: float = 0.2
 
 
 @dataclass(frozen=True)
 class Transducer:
-    """A deterministic transducer that starts in state 0. ``arcs[state][symbol]`` is (next state, output, weight)."""
+    """A transducer that starts in state 0. ``arcs[state][symbol]`` lists (next state, output, weight)."""
 
-    arcs: list[list[tuple[int, int, float]]]
+    arcs: list[list[tuple[tuple[int, int, float], ...]]]
     final_weights: list[float]
 
     @classmethod
     def explore(cls, start: Hashable, step: Callable, final_weight: Callable = lambda state: 1.0) -> Transducer:
-        """Tabulate the states that ``step(state, symbol)`` reaches from ``start``."""
-        states, numbers, arcs = [start], {start: 0}, []
-        for state in states:
-            arcs.append([])
-            for symbol in SYMBOLS:
-                reached, output, weight = step(state, symbol)
-                if numbers.setdefault(reached, len(states)) == len(states):
-                    states.append(reached)
-                arcs[-1].append((numbers[reached], output, weight))
+        """Tabulate the states that the arcs of ``step(state, symbol)`` reach from ``start``."""
+        states, numbers = [start], {start: 0}
+
+        def number_of(state: Hashable) -> int:
+            if numbers.setdefault(state, len(states)) == len(states):
+                states.append(state)
+            return numbers[state]
+
+        arcs = [
+            [tuple((number_of(reached), *arc) for reached, *arc in step(state, symbol)) for symbol in SYMBOLS]
+            for state in states
+        ]
         return cls(arcs, [final_weight(state) for state in states])
 
     def then(self, other: Transducer) -> Transducer:
         """The composition, in which ``other`` reads what this one writes."""
 
-        def step(state: tuple[int, int], symbol: int):
-            mine, between, weight = self.arcs[state[0]][symbol]
-            theirs, output, other_weight = other.arcs[state[1]][between]
-            return (mine, theirs), output, weight * other_weight
+        def step(state: tuple[int, int], symbol: int) -> Arcs:
+            for mine, between, weight in self.arcs[state[0]][symbol]:
+                for theirs, output, other_weight in other.arcs[state[1]][between]:
+                    yield (mine, theirs), output, weight * other_weight
 
         return self.explore((0, 0), step, lambda state: self.final_weights[state[0]] * other.final_weights[state[1]])
 
     def weigh(self, symbols: Iterable[int]) -> float:
-        """The weight of the one path that reads these symbols."""
-        state, total = 0, 1.0
+        """The sum of the weights of all paths that read these symbols."""
+        reached = {0: 1.0}
         for symbol in symbols:
-            state, _, weight = self.arcs[state][symbol]
-            total *= weight
-        return total * self.final_weights[state]
+            earlier, reached = reached, defaultdict(float)
+            for state, total in earlier.items():
+                for following, _, weight in self.arcs[state][symbol]:
+                    reached[following] += total * weight
+        return sum(total * self.final_weights[state] for state, total in reached.items())
 
 
 def grammar_parts(weights: GrammarWeights) -> list[Transducer]:
-    """The five transducers, in the order in which they apply."""
+    """The five transducers, in the order in which they apply. In each, the state None lies behind the match."""
     return [part(weights) for part in (_insults, _threats, _targets, _negation, _reported_speech)]
 
 
+@cache
 def clause_grammar(weights: GrammarWeights) -> Transducer:
     """The five transducers as one."""
     return reduce(Transducer.then, grammar_parts(weights))
 
 
 def _insults(weights: GrammarWeights) -> Transducer:
-    """Brings the weight to the number of insults, and further for those that follow an intensifier."""
+    """May match an insult, an epithet, or a curse that is no noun. The state is the previous word, if that matters."""
 
-    def step(state: tuple[int, bool], symbol: int):
-        seen, intensified = state
-        if symbol != INSULT or seen == MAX_INSULTS_PER_CLAUSE:
-            return (seen, symbol == INTENSIFIER), symbol, 1.0
-        return (seen + 1, False), symbol, (seen + 1) / max(seen, 1) * (weights.intensified if intensified else 1.0)
+    def step(previous: int | None, symbol: int) -> Arcs:
+        if previous is None:
+            yield None, symbol, 1.0
+            return
+        yield symbol if symbol in (INTENSIFIER, DETERMINER) else OTHER, symbol, 1.0
+        if symbol in (INSULT, EPITHET) or symbol == CURSE and previous != DETERMINER:
+            yield None, MATCHED[symbol], weights.intensified if previous == INTENSIFIER else 1.0
 
-    return Transducer.explore((0, False), step)
+    return Transducer.explore(OTHER, step)
 
 
 def _threats(weights: GrammarWeights) -> Transducer:
-    """Violence becomes a threat after a word of intent, or as a command at the start. Elsewhere it is harmless."""
+    """May match violence after a word of intent, or as a command at the start. Only paths with one match get through."""
 
-    def step(state: tuple[int, bool], symbol: int):
-        reach, seen = state
-        if symbol == VIOLENCE and reach:
-            return (0, True), THREAT, 1.0 if seen else weights.threat
-        reach = INTENT_REACH if symbol == INTENT else max(reach - 1, 0)
-        return (reach, seen), OTHER if symbol in (INTENT, VIOLENCE) else symbol, 1.0
+    def step(reach: int | None, symbol: int) -> Arcs:
+        if symbol not in ROLES:
+            if reach is not None:
+                yield None, symbol, 1.0
+        elif reach is None:
+            yield None, symbol, 1.0
+        else:
+            yield INTENT_REACH if symbol == INTENT else max(reach - 1, 0), symbol, 1.0
+            if reach and symbol in (VIOLENCE, VIOLENCE_OR_SENDING):
+                yield None, MATCHED[symbol], weights.threat
 
-    return Transducer.explore((1, False), step)
+    return Transducer.explore(1, step, lambda reach: float(reach is None))
 
 
-def _targets(weights: GrammarWeights) -> Transducer:
-    """Abuse is aimed if a person is addressed shortly before or after it. The state holds the best case so far."""
-    alone = {INSULT: 1.0, THREAT: weights.aimless_threat, TARGET: 0.0}
+@dataclass(frozen=True)
+class _Addressed:
+    """Before the match: how far an ``address`` and an ``object`` pronoun still reach, and the would-be ``subject``."""
 
-    def step(state: tuple[float, bool, int], symbol: int):
-        best, after_target, reach = state
-        if best == weights.aimed or symbol in alone and reach and after_target != (symbol == TARGET):
-            return (weights.aimed, False, 0), symbol, 1.0
-        if symbol in alone:
-            return (max(best, alone[symbol]), symbol == TARGET, TARGET_REACH), symbol, 1.0
-        return (best, after_target and reach > 1, max(reach - 1, 0)), symbol, 1.0
+    address: int = 0
+    object: int = 0
+    subject: int = OTHER
 
-    return Transducer.explore((0.0, False, 0), step, lambda state: state[0])
+    def after(self, symbol: int) -> _Addressed:
+        is_person = (self.subject, symbol) == (YOUR, KIN) or self.subject == YOU and symbol in PREDICATING
+        return _Addressed(
+            ADDRESS_REACH if symbol in ADDRESSING else max(self.address - 1, 0),
+            OBJECT_REACH if symbol == YOU_AS_OBJECT else max(self.object - 1, 0),
+            YOU if is_person else symbol if symbol in (YOU, YOUR) else OTHER,
+        )
+
+    def aims(self, role: int) -> bool:
+        return bool({INSULT: self.address, EPITHET: self.subject == YOU}.get(role, self.object))
+
+
+@dataclass(frozen=True)
+class _Awaiting:
+    """Behind a match of some ``role`` that has no target yet: the words that have ``followed`` it."""
+
+    role: int
+    followed: tuple[int, ...] = ()
+
+    def after(self, symbol: int) -> _Awaiting | bool:
+        """Whether the match is aimed, or the next state if that is still open."""
+        longer = _Awaiting(self.role, (*self.followed, OTHER if self.role == INSULT else symbol))
+        if self.role == INSULT:
+            return symbol in ADDRESSING or len(longer.followed) < AFTERTHOUGHT_REACH and longer
+        if self.role == EPITHET:
+            return False
+        if self.followed == (YOU,):
+            return not (self.role == VIOLENCE_OR_SENDING and symbol == DETERMINER)
+        if self.followed == (YOUR,):
+            return symbol == KIN
+        return self if symbol == QUANTIFIER else longer if symbol in (YOU, YOUR) else symbol == YOU_AS_OBJECT
+
+
+def _targets(weights: GrammarWeights) -> Transducer:
+    """An insult is aimed if a person is addressed near it, an epithet if it is said of one, and a verb at its object."""
+    aimless = {INSULT: 1.0, EPITHET: weights.aimless_epithet}
+
+    def step(state: _Addressed | _Awaiting | None, symbol: int) -> Arcs:
+        if state is None:
+            outcome = None
+        elif isinstance(state, _Addressed) and symbol not in ROLES:
+            role = ABUSIVE[symbol - len(ROLES)]
+            outcome = state.aims(role) or _Awaiting(role)
+        else:
+            outcome = state.after(symbol)
+        if isinstance(outcome, bool):
+            yield None, symbol, weights.aimed if outcome else aimless.get(state.role, weights.aimless_verb)
+        else:
+            yield outcome, symbol, 1.0
+
+    def at_the_end(state: _Addressed | _Awaiting | None) -> float:
+        weight = 1.0
+        while isinstance(state, _Awaiting):
+            state, _, weight = next(step(state, OTHER))
+        return weight
+
+    return Transducer.explore(_Addressed(), step, at_the_end)
 
 
 def _negation(weights: GrammarWeights) -> Transducer:
-    """Discounts a clause whose abuse all follows a negation closely."""
-    return _discount(NEGATION, NEGATION_REACH, fading=1, factor=weights.negated)
+    """Discounts a match that closely follows a negation, with no pause or contrast between them."""
 
+    def step(reach: int | None, symbol: int) -> Arcs:
+        if reach is None or symbol not in ROLES:
+            yield None, symbol, weights.negated if reach else 1.0
+        else:
+            yield {NEGATION: NEGATION_REACH, PAUSE: 0, CONTRAST: 0}.get(symbol, max(reach - 1, 0)), symbol, 1.0
 
-def _reported_speech(weights: GrammarWeights) -> Transducer:
-    """Discounts a clause whose abuse all follows a verb of saying, at any distance."""
-    return _discount(REPORT, 1, fading=0, factor=weights.reported)
+    return Transducer.explore(0, step)
 
 
-def _discount(cue: int, full_reach: int, fading: int, factor: float) -> Transducer:
-    """The state is how far the last cue still reaches, which a contrast ends, or None once abuse stood outside it."""
+def _reported_speech(weights: GrammarWeights) -> Transducer:
+    """Discounts a match after a verb of saying whose subject is not the speaker, up to the next contrast."""
 
-    def step(reach: int | None, symbol: int):
-        if reach is None or symbol in (INSULT, THREAT) and not reach:
-            return None, symbol, 1.0
-        return full_reach if symbol == cue else 0 if symbol == CONTRAST else max(reach - fading, 0), symbol, 1.0
+    def step(state: tuple[bool, bool] | None, symbol: int) -> Arcs:
+        is_reported, after_speaker = state or (False, False)
+        if state is None or symbol not in ROLES:
+            yield None, symbol, weights.reported if is_reported else 1.0
+        else:
+            is_reported = not after_speaker if symbol == REPORT else is_reported and symbol != CONTRAST
+            yield (is_reported, symbol == SPEAKER or after_speaker and symbol == LINK), symbol, 1.0
 
-    return Transducer.explore(0, step, lambda reach: 1.0 if reach is None else factor)
+    return Transducer.explore((False, False), step)

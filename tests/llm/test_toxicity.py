@@ -2,7 +2,9 @@
 
 import math
 import random
+import re
 import string
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -11,8 +13,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from seatgauge.llm import abuse_lexicon, queries
+from seatgauge.llm import transducers as role
+from seatgauge.llm.samples import is_held_out
 from seatgauge.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
-from seatgauge.llm.transducers import SYMBOLS, GrammarWeights, grammar_parts
+from seatgauge.llm.transducers import GrammarWeights, grammar_parts
 from tests.llm.made_up import frame, odd_rows, prose, texts_frame
 
 UNTRAINED = ToxicityModel()
@@ -27,12 +31,14 @@ LABELS = "doc_id long, toxic int"
         ("What a lovely day.", []),
         ("Some IDIOT!!! left it", [1]),
         ("stupid pathetic loser scum", [3]),
+        ("fool then " * 40, [40]),
         ("You are a total idiot.", [1.25 * 2.5]),
         ("Idiot, you", [2.5]),
         ("You know. Idiot.", [1]),
         ("you\nidiot", [1]),
         ("You are not an idiot.", [2.5 * 0.15]),
-        ("You are not clever but stupid", [1]),
+        ("You are not clever but stupid", [0.5]),
+        ("You are not clever but a fool", [1]),
         ("They said that you are an idiot.", [2.5 * 0.2]),
         ("I will kill you! Moron.", [2 * 2.5, 1]),
         ("I will never hurt you.", [2 * 2.5 * 0.15]),
@@ -46,17 +52,87 @@ def test_clauses_are_weighed_by_their_pattern(text, weights):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from(SYMBOLS), max_size=14))
+@given(st.lists(st.sampled_from(role.ROLES), max_size=14))
 def test_the_composition_weighs_like_its_parts_in_turn(symbols):
-    weights, stream = [], symbols
+    streams = [(symbols, 1.0)]
     for part in PARTS:
-        weights.append(part.weigh(stream))
-        state, written = 0, []
-        for symbol in stream:
-            state, output, _ = part.arcs[state][symbol]
-            written.append(output)
-        stream = written
-    assert UNTRAINED.grammar.weigh(symbols) == pytest.approx(math.prod(weights))
+        paths = [(stream, 0, [], weight) for stream, weight in streams]
+        for place in range(len(symbols)):
+            paths = [
+                (stream, reached, [*written, output], weight * step)
+                for stream, state, written, weight in paths
+                for reached, output, step in part.arcs[state][stream[place]]
+            ]
+        streams = [(written, weight * part.final_weights[state]) for _, state, written, weight in paths]
+    assert UNTRAINED.grammar.weigh(symbols) == pytest.approx(sum(weight for _, weight in streams))
+
+
+# A letter for each role, so that the plain scorer can describe a word's surroundings by regular expressions.
+LETTERS = dict(zip(role.ROLES, "_IECVSnwyoYkdql-rsc,"))
+LETTER_OF = {word: LETTERS[played] for played, words in abuse_lexicon.WORDS_BY_ROLE.items() for word in words.split()}
+
+
+def plain_weight(before, word, after):
+    if word in "VS":
+        weight = 2.0 * bool(re.search("^$|w.?.?$", before))
+    else:
+        weight = (word in "IE" or word == "C" and before[-1:] != "d") * (1.25 if before[-1:] == "n" else 1)
+    if word == "I":
+        weight *= 2.5 if re.search("[yoY].{0,3}$", before) or re.match(".?[yoY]", after) else 1
+    elif word == "E":
+        weight *= 2.5 if re.search("(y|Yk)[-ldqnIE,]*$", before) else 0.5
+    else:
+        victim = "q*(o|Yk|y(?!d))" if word == "S" else "q*(o|Yk|y)"
+        weight *= 2.5 if re.search("o.?.?$", before) or re.match(victim, after) else 0.05
+    verbs_of_saying = re.findall("(sl*)?r", before.rpartition("c")[2])
+    return weight * (0.15 if re.search("-[^,c]{0,4}$", before) else 1) * (0.2 if verbs_of_saying[-1:] == [""] else 1)
+
+
+def plain_score(text):
+    evidence = 0
+    for clause in re.split(r"\n|(?<=[.!])\s", text):
+        roles = "".join(LETTER_OF.get(word.strip(".,!").lower(), "_") + "," * ("," in word) for word in clause.split())
+        evidence += sum(plain_weight(roles[:at], word, roles[at + 1 :]) for at, word in enumerate(roles))
+    margin = -4 + 3 * math.log1p(evidence) + 2 * math.log1p(100 * evidence / (len(text.split()) + 50))
+    return 1 / (1 + math.exp(-margin))
+
+
+def test_scores_equal_those_of_a_plain_scorer_on_jumbled_words(spark):
+    chance = random.Random(0)
+    pools = [words.split() for words in abuse_lexicon.WORDS_BY_ROLE.values()] + [["Table"], ["You"]]
+    endings = [" "] * 12 + [", ", ", ", ". ", "! ", "\n"]
+    texts = [
+        "".join(chance.choice(chance.choice(pools)) + chance.choice(endings) for _ in range(chance.randint(0, 16)))
+        for _ in range(8000)
+    ]
+    found = score_toxicity(texts_frame(spark, texts), UNTRAINED).collect()
+    assert [row.score for row in found] == pytest.approx([plain_score(row.text) for row in found])
+
+
+# The abuse in these sentences is made up for the test.
+TOXIC = [
+    *["No way, you stupid idiot.", "Not again, you worthless loser.", "No, I will kill you."],
+    *["I said you are an idiot.", "We already wrote that you are a moron.", "I just called you a pathetic fool."],
+    *["Fuck you.", "Screw all of you!", "Go fuck yourself."],
+    *["I will shoot you.", "We are going to kill your family.", "Ich werde dich töten.", "You are so stupid."],
+]
+HARMLESS = [
+    *["Kill the process before you restart.", "Kill your browser tabs first.", "You should kill the server."],
+    *["I will shoot you an email tomorrow.", "We'll shoot you the link.", "Tighten the screw you removed."],
+    *["That was a stupid bug.", "You found a stupid typo.", "The coupon is worthless now."],
+    *["You are not an idiot.", "She said you are an idiot.", "I will never hurt you."],
+]
+
+
+def test_the_fitted_model_judges_plain_sentences_and_still_finds_held_out_documents(spark, small_dir):
+    folder = Path(small_dir).with_name("sf0.1")
+    documents, labels = queries.read_documents(spark, folder), spark.read.parquet(str(folder / "labels.parquet"))
+    model = fit_toxicity_model(documents, labels.where(~is_held_out()))
+    scores = dict(score_toxicity(texts_frame(spark, TOXIC + HARMLESS), model).select("text", "score").collect())
+    assert [text for text, score in scores.items() if score >= 0.7] == TOXIC
+    held_out = score_toxicity(documents.join(labels.where(is_held_out()), "doc_id"), model)
+    flagged = dict(held_out.groupBy("toxic").agg(F.avg((F.col("score") >= 0.7).cast("int"))).collect())
+    assert flagged[1] >= 0.93 and flagged[0] < 0.002
 
 
 def test_a_clause_is_found_at_the_end_of_a_long_text(spark):
