@@ -6,6 +6,19 @@ import re
 from importlib import resources
 
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+# Terms that are stated, but are none of the known ones.
+UNKNOWN = "LicenseRef-Unknown"
+
+# The Creative Commons licences, the edition that each version is published in, and the names of their conditions.
+CC_KINDS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+CC_EDITIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+CC_CONDITIONS = {"BY": "Attribution", "SA": "ShareAlike", "ND": "NoDerivatives", "NC": "NonCommercial"}
+
+
+def _creative_commons_title(kind: str, version: str) -> str:
+    names = CC_CONDITIONS if version == "4.0" else CC_CONDITIONS | {"ND": "NoDerivs"}
+    return f"Creative Commons {'-'.join(map(names.get, kind.split('-')))} {version} {CC_EDITIONS[version]} License"
+
 
 # The names under which each licence is cited.
 NAMES = {
@@ -13,24 +26,27 @@ NAMES = {
     "ISC": ("ISC License",),
     "BSD-2-Clause": ("BSD 2-Clause License", "Simplified BSD License"),
     "BSD-3-Clause": ("BSD 3-Clause License", "New BSD License"),
+    "BSD-4-Clause": ("BSD 4-Clause License", "Original BSD License"),
+    "Apache-1.0": ("Apache License, Version 1.0",),
+    "Apache-1.1": ("Apache License, Version 1.1", "Apache Software License, Version 1.1"),
     "Apache-2.0": ("Apache License, Version 2.0", "Apache 2.0 License"),
+    "MPL-1.1": ("Mozilla Public License, Version 1.1",),
     "MPL-2.0": ("Mozilla Public License, Version 2.0",),
-    "EPL-2.0": ("Eclipse Public License 2.0",),
+    "EPL-1.0": ("Eclipse Public License 1.0", "Eclipse Public License v1.0"),
+    "EPL-2.0": ("Eclipse Public License 2.0", "Eclipse Public License v2.0"),
     "GPL-2.0": ("GNU General Public License, version 2", "GPLv2"),
     "GPL-3.0": ("GNU General Public License, version 3", "GPLv3"),
+    "LGPL-2.0": ("GNU Library General Public License, version 2", "GNU Lesser General Public License, version 2"),
     "LGPL-2.1": ("GNU Lesser General Public License, version 2.1",),
     "LGPL-3.0": ("GNU Lesser General Public License, version 3",),
     "AGPL-3.0": ("GNU Affero General Public License, version 3",),
     "Unlicense": ("Unlicense",),
     "CC0-1.0": ("CC0 1.0", "Creative Commons CC0 1.0 Universal"),
-    "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
-    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "CC-BY-ND-4.0": ("CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"),
-    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "CC-BY-NC-SA-4.0": (
-        "CC BY-NC-SA 4.0",
-        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-    ),
+    **{
+        f"CC-{kind}-{version}": (f"CC {kind} {version}", _creative_commons_title(kind, version))
+        for kind in CC_KINDS
+        for version in CC_EDITIONS
+    },
 }
 PHRASINGS = (
     "{}",
@@ -60,6 +76,9 @@ OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
 _BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
 endorse or promote products derived from this software without specific prior written permission."""
 
+_BSD_ADVERTISING_CLAUSE = """3. All advertising materials mentioning features or use of this software must display the
+following acknowledgement: This product includes software developed by the copyright holder."""
+
 # The published text of each short licence, and the standard header of each long one.
 TEXTS = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -80,6 +99,7 @@ CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION W
 SOFTWARE.""",
     "BSD-2-Clause": _BSD_TEXT.format(""),
     "BSD-3-Clause": _BSD_TEXT.format(_BSD_THIRD_CLAUSE),
+    "BSD-4-Clause": _BSD_TEXT.format(_BSD_ADVERTISING_CLAUSE + _BSD_THIRD_CLAUSE.replace("3.", " 4.")),
     "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless
 required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS"
@@ -110,6 +130,7 @@ _AFFERO_TEXT = re.sub(r"(?i)GNU\s+General", "GNU Affero General", FULL_TEXTS["GP
 TEMPLATES = (
     *((name, phrasing.format(title)) for name, titles in NAMES.items() for title in titles for phrasing in PHRASINGS),
     *((name, f"SPDX-License-Identifier: {name}") for name in NAMES),
+    (UNKNOWN, "SPDX-License-Identifier:"),
     *TEXTS.items(),
     *FULL_TEXTS.items(),
     # Version 3 of the Lesser GPL only adds permissions to the GPL, so the two often share a file.

@@ -17,34 +17,55 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seatgauge.llm.frames import spread_join
-from seatgauge.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
+from seatgauge.llm.frames import shuffle_partitions, spread_join
+from seatgauge.llm.license_templates import RIGHTS_RESERVED, TEMPLATES, UNKNOWN
+from seatgauge.llm.spans import let
+from seatgauge.operators.keyed import with_costly_columns
 from seatgauge.runtime import broadcast_if_small, materialize
 
+# A file of such a name is a licence file, unless its ending shows it to be a program or data.
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying|copyright)([-._][^/]*)?$"
+SOURCE_FILE = (
+    r"(?i)\.(c|cc|cpp|cs|css|go|h|hpp|java|[cm]?jsx?|json|kt|lua|m|php|pl|p[my]|pyi|r|rb|rs|scala|sh|sql|swift|toml|tsx?"
+    r"|vue|xml|ya?ml)$"
+)
 # A project under the Lesser GPL keeps it in such a file, beside the longer GPL that it builds on.
 LESSER_FILE = r"(?i)[-._]lesser(\.[^/]*)?$"
 # A line with one of these belongs to a notice, and so do up to so many other lines between two such lines.
 NOTICE_CUE = (
-    r"(?i)licen[cs]|copyright|rights reserved|permission|warrant|distribut|liab(le|ility)|damage"
-    r"|public domain|creative commons|\bcc[- ]?(by|0)\b|terms of"
+    r"(?i)licen[cs]|copyright|rights\W+reserved|permission|warrant|distribut|liab(le|ility)|damage"
+    r"|public\W+domain|creative\W+commons|\bcc\W*(by|0)\b|terms\W+of"
 )
 NOTICE_GAP_LINES = 3
+# Notices have such a word in every so many characters. A sparser passage is prose that happens to use one.
+CHARACTERS_PER_CUE = 250
+# A statement that some licence does not apply, up to the end of its name or of the clause.
+DENIAL = (
+    r"(?i)(?:\bnot|n't|\bnever|\bno\s+longer)[\s#*/]++"
+    r"(?:(?:be|been|licen[cs]ed|released|distributed|available|offered|provided|published)[\s#*/]++){0,3}"
+    r"(?:under|covered\s+by|subject\s+to|(?=the(?:\s+\w+){1,4}\s+licen[cs]e))\b"
+    r"((?:[^.,;]|\.(?=\d)){1,80}?(?:licen[cs]e\b(?:,?\s*(?:version|v\.?)?\s*\d+(?:\.\d+)?)?|(?=[,;]|\.(?!\d)|\sbut\s|\z)))"
+)
 # Who holds a copyright says nothing about the licence.
 HOLDER = r"(?m)copyright[ (c)©]*\d{4}.*?(?=all rights|licen[cs]ed|released|$)"
-TOKEN = r"\d++(?:\.\d++)?|\p{L}+"
+# A number's final '.0' is left off, so that version 2.0 is version 2.
+NUMBER = r"(\d++(?:\.(?!0\b)\d++)?)(?:\.0\b)?"
+TOKEN = r"(\d++(?:\.(?!0\b)\d++)?|\p{L}+)(?:\.0\b)?"
 SENTENCE_BREAK = r"(?<=[.!?;])\s+"
 
 
 class _Cue(NamedTuple):
-    """A rare ``term`` that stands ``offset`` tokens into a template of ``length`` tokens.
+    """A rare ``term`` that stands ``offset`` tokens into a ``template`` of ``length`` tokens.
 
-    It ``marks_lines`` if its template has nothing that ``NOTICE_CUE`` matches.
+    A window opens where a ``quorum`` of that template's cues agree on its start. The cue ``marks_lines`` if its template
+    has nothing that ``NOTICE_CUE`` matches.
     """
 
     term: str
     offset: int
+    template: int
     length: int
+    quorum: int
     marks_lines: bool
 
 
@@ -61,11 +82,16 @@ def scan_licenses(
     sentence, line, run of lines or licence file if one matches the winning template, and otherwise that of a window
     as long as the template.
 
+    Doubt never lets a permissive licence through. A licence file that matches nothing, a notice of another version than
+    its nearest template's or of none, and a licence that is only denied all give ``UNKNOWN``, which stops inheritance
+    like any licence, and yields only to a recognised one in the same file or directory.
+
     A null or empty text can only inherit. A null path neither inherits nor passes anything on. Repeated rows stay.
+    Only notices are stored and shuffled, but a text that has one takes some 30 times its size in memory.
     """
     stored = materialize(_with_passages(files, _cues(files.sparkSession, templates)))
     own = materialize(_best_matches(stored, templates, min_similarity))
-    located = stored.drop("passages", "windows", "text")
+    located = stored.drop("passages")
     described = located.join(own.select("row", F.col("match").alias("own")), "row", "left")
 
     foremost = F.max_by("match", F.struct(F.col("match.path").rlike(LESSER_FILE), "match"))
@@ -92,14 +118,24 @@ def _folded(column: str) -> Column:
 
 
 def _tokens(folded: Column) -> Column:
-    return F.regexp_extract_all(folded, F.lit(TOKEN), 0).alias("tokens")
+    return F.regexp_extract_all(folded, F.lit(TOKEN)).alias("tokens")
+
+
+def _undenied(text: Column) -> Column:
+    return F.regexp_replace(text, DENIAL, ";")
+
+
+def _versions() -> Column:
+    """The numbers that ``passage`` calls versions, or else all its numbers."""
+    called, every = (F.regexp_extract_all("passage", F.lit(lead + NUMBER)) for lead in (r"(?i)v(?:ersion)?\W*+", ""))
+    return F.array_distinct(F.when(F.size(called) > 0, called).otherwise(every))
 
 
 def _wordings(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     """Each numbered ``template`` with its ``license``, and its wording as ``passage``."""
     listed = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
     pairs = spark.range(0, 1, 1, 1).select(F.posexplode(listed).alias("template", "pair"))
-    return pairs.selectExpr("template", "pair[0] AS license", "pair[1] AS passage")
+    return pairs.select("template", F.col("pair")[0].alias("license"), _undenied(F.col("pair")[1]).alias("passage"))
 
 
 def _cues(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[_Cue]:
@@ -109,10 +145,10 @@ def _cues(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[_Cu
     terms = [[" ".join(pair) for pair in pairwise(wording.tokens)] or wording.tokens for wording in wordings]
     uses = Counter(term for own in terms for term in own)
     cues = []
-    for wording, own in zip(wordings, terms):
+    for template, (wording, own) in enumerate(zip(wordings, terms)):
         ranked = sorted((uses[term], -len(term), offset) for offset, term in enumerate(own))
-        for *_, offset in ranked[: math.ceil(math.sqrt(len(own)))]:
-            cues.append(_Cue(own[offset], offset, len(wording.tokens), wording.is_unusual))
+        shape = (template, len(wording.tokens), math.ceil(len(own) ** 0.25), wording.is_unusual)
+        cues += [_Cue(own[offset], offset, *shape) for *_, offset in ranked[: math.ceil(math.sqrt(len(own)))]]
     return cues
 
 
@@ -123,8 +159,8 @@ def _notice_pattern(cues: Sequence[_Cue]) -> str:
     return "|".join([NOTICE_CUE, *(f"(?u:{spelling})" for spelling in spellings)])
 
 
-def _with_windows(files: DataFrame, cues: Sequence[_Cue]) -> DataFrame:
-    """Adds ``windows``: for each cue in the text, the ``start`` and ``length`` in tokens that its template would have.
+def _windows(cues: Sequence[_Cue]) -> Column:
+    """The ``start`` and ``length`` among ``tokens`` that a template would have, wherever enough of its cues agree.
 
     Windows take no notice of line breaks. A text too short to fill most of a window does not get it.
     """
@@ -142,31 +178,39 @@ def _with_windows(files: DataFrame, cues: Sequence[_Cue]) -> DataFrame:
             term -> named_struct('term', term, 'place', place)
         ) END)))""")
     shapes = defaultdict(list)
-    for cue in sorted(set(cues)):
-        shapes[cue.term].append({"offset": cue.offset, "length": cue.length})
-    shapes_by_term = F.from_json(F.lit(json.dumps(shapes)), "map<string, array<struct<offset int, length int>>>")
-
-    def windows_around(hit: Column) -> Column:
-        def window(shape: Column) -> Column:
-            start = F.greatest(F.least(hit["place"] - shape["offset"], F.size("tokens") - shape["length"]), F.lit(0))
-            return F.struct(start.alias("start"), shape["length"].alias("length"))
+    for cue in cues:
+        shapes[cue.term].append(cue._asdict())
+    shape_type = "struct<offset int, template int, length int, quorum int>"
+    shapes_by_term = F.from_json(F.lit(json.dumps(shapes)), f"map<string, array<{shape_type}>>")
 
+    def votes_of(hit: Column) -> Column:
         fitting = F.filter(shapes_by_term[hit["term"]], lambda shape: shape["length"] < 2 * F.size("tokens"))
-        return F.transform(fitting, window)
+        return F.transform(fitting, lambda shape: shape.withField("offset", hit["place"] - shape["offset"]))
+
+    def agreed(votes: Column) -> Column:
+        return F.filter(votes, lambda vote, place: vote == F.get(votes, place + vote["quorum"] - 1))
+
+    def window(vote: Column) -> Column:
+        start = F.greatest(F.least(vote["offset"], F.size("tokens") - vote["length"]), F.lit(0))
+        return F.struct(start.alias("start"), vote["length"].alias("length"))
 
-    windows = F.array_distinct(F.flatten(F.transform(hits, windows_around)))
-    return files.select("*", _tokens(_folded("text"))).withColumn("windows", windows).drop("tokens")
+    return F.array_distinct(F.transform(let(F.sort_array(F.flatten(F.transform(hits, votes_of))), agreed), window))
 
 
 def _with_passages(files: DataFrame, cues: Sequence[_Cue]) -> DataFrame:
-    """What is to be compared: ``windows``, with the ``text`` only if it has any, and whole ``passages``.
+    """Each file without its text, but with the ``passages`` of it that are to be compared.
 
-    These are each cue line, each of its sentences with a cue, each run of cue lines, and all of a licence file.
+    These are each cue line, each of its sentences with a cue, each run of cue lines, all of a licence file, each denial,
+    and each window, which alone has a ``room`` in tokens. Every template has a cue, so a text without any is done at once.
     """
-    pattern = _notice_pattern(cues)
-    lined = _with_windows(files.select("doc_id", "path", "text"), cues).withColumn("lines", F.split("text", "\n"))
+    pattern, text = _notice_pattern(cues), F.col("text")
+    is_license_file = F.col("path").rlike(LICENSE_FILE) & ~F.col("path").rlike(SOURCE_FILE)
+    named = files.select("doc_id", "path", "text", is_license_file.alias("is_license_file"))
+    relevant = with_costly_columns(named, text=F.when(F.col("is_license_file") | text.rlike(pattern), text))
+    affirmed = with_costly_columns(relevant, denials=F.regexp_extract_all(text, F.lit(DENIAL)), text=_undenied(text))
+    split = with_costly_columns(affirmed, tokens=_tokens(_folded("text")), lines=F.split(text, "\n"))
     numbers = F.transform("lines", lambda line, number: F.when(line.rlike(pattern), number))
-    cued = lined.withColumns({"cues": F.array_compact(numbers), "is_license_file": F.col("path").rlike(LICENSE_FILE)})
+    cued = split.withColumn("cues", F.array_compact(numbers))
 
     def ends_of_runs(side: int) -> Column:
         def is_apart(number: Column, place: Column) -> Column:
@@ -179,28 +223,27 @@ def _with_passages(files: DataFrame, cues: Sequence[_Cue]) -> DataFrame:
     )
     lines = F.transform("cues", lambda number: F.get("lines", number))
     sentences = F.flatten(F.transform(lines, lambda line: F.split(line, SENTENCE_BREAK)))
-    notices = F.concat(lines, F.filter(sentences, lambda sentence: sentence.rlike(pattern)), runs)
-    passages = F.array_distinct(F.concat(notices, F.array(F.when(F.col("is_license_file"), F.col("text")))))
-    return cued.select(
-        F.monotonically_increasing_id().alias("row"),
-        "doc_id",
-        "path",
-        F.regexp_extract("path", "(?s)^(.*/)?", 1).alias("directory"),
-        "is_license_file",
-        F.array_compact(passages).alias("passages"),
-        "windows",
-        F.when(F.size("windows") > 0, F.col("text")).alias("text"),
+    notices = F.filter(
+        F.array_distinct(F.concat(lines, sentences, runs)),
+        lambda notice: F.regexp_count(notice, F.lit(pattern)) > F.length(notice) / CHARACTERS_PER_CUE,
     )
 
+    def passage(words: Column, room: Column = F.lit(None).cast("int"), is_denied: bool = False) -> Column:
+        return F.struct(words.alias("passage"), room.alias("room"), F.lit(is_denied).alias("is_denied"))
 
-def _each_passage(files: DataFrame) -> DataFrame:
-    """A row for each ``passage`` of a file, with the ``room`` in tokens of a window, or null for a whole passage."""
-    keys = ("row", "path", "directory", "is_license_file")
-    whole = files.select(*keys, F.explode("passages").alias("passage"), F.lit(None).cast("int").alias("room"))
-    windows = files.select(*keys, "windows", _tokens(_folded("text"))).select(*keys, "tokens", F.inline("windows"))
-    # With each token on its own line, HOLDER cannot take the rest of a window for a holder's name.
-    words = F.array_join(F.slice("tokens", F.col("start") + 1, F.col("length")), "\n")
-    return whole.union(windows.select(*keys, words, "length"))
+    def cut_out(window: Column) -> Column:
+        # With each token on its own line, HOLDER cannot take the rest of a window for a holder's name.
+        return passage(F.array_join(F.slice("tokens", window["start"] + 1, window["length"]), "\n"), window["length"])
+
+    whole = F.array_compact(F.array_union(notices, F.array(F.when(F.col("is_license_file"), text))))
+    passages = F.concat(
+        F.transform(whole, lambda words: passage(words)),
+        F.transform("denials", lambda words: passage(words, is_denied=True)),
+        F.transform(_windows(cues), cut_out),
+    )
+    directory = F.regexp_extract("path", "(?s)^(.*/)?", 1).alias("directory")
+    row = F.monotonically_increasing_id().alias("row")
+    return cued.select(row, "doc_id", "path", directory, "is_license_file", passages.alias("passages"))
 
 
 def _term_weights(passages: DataFrame) -> DataFrame:
@@ -217,43 +260,64 @@ def _idf(templates_with_term: Column, templates: int) -> Column:
 
 
 def _postings(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """Each term's ``postings``: the templates that have it, its share of their unit vectors, and their lengths."""
-    terms = _term_weights(_wordings(spark, templates).withColumn("n_tokens", F.size(_tokens(_folded("passage")))))
+    """Each term's ``postings``: the templates that have it, its share of their unit vectors, and their lengths.
+
+    A template has a ``version`` if its licence's name ends in one that its wording states.
+    """
+    named = F.regexp_extract("license", f"-{NUMBER}$", 1)
+    version = F.when(F.array_contains(_versions(), named), named)
+    facts = {"n_tokens": F.size(_tokens(_folded("passage"))), "version": version}
+    terms = _term_weights(_wordings(spark, templates).withColumns(facts))
     weight = F.col("tf") * _idf(F.count("*").over(Window.partitionBy("term")), len(templates))
     length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("template")))
     vectors = terms.withColumn("weight", weight).withColumn("length", length)
-    posting = F.struct("template", "license", "n_tokens", "length", (F.col("weight") / F.col("length")).alias("share"))
+    posting = F.struct("template", "license", *facts, "length", (F.col("weight") / F.col("length")).alias("share"))
     return broadcast_if_small(materialize(vectors.groupBy("term").agg(F.collect_list(posting).alias("postings"))))
 
 
-def _best_matches(files: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
-    """The ``match`` of each file that has one. Equal passages, such as a project's header, are compared once."""
-    passages = _each_passage(files).withColumn("digest", F.sha2(F.format_string("%s %s", "room", "passage"), 256))
-    distinct = passages.select("digest", "room", "passage").dropDuplicates(["digest"])
-    terms = _term_weights(distinct).join(_postings(files.sparkSession, templates), "term", "left")
+def _nearest_templates(passages: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
+    """The ``nearest`` template of each ``digest`` that has one. Equal passages, such as headers, are compared once."""
+    # Passages are small but explode into many terms, so they get more tasks than their size would give them.
+    distinct = passages.select("digest", "room", "passage").distinct().repartition(shuffle_partitions(passages), "digest")
+    terms = _term_weights(distinct).join(_postings(passages.sparkSession, templates), "term", "left")
     weight = F.col("tf") * _idf(F.coalesce(F.array_size("postings"), F.lit(0)), len(templates))
-    unit = terms.withColumn("unit", weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy("digest"))))
+    total, known = (
+        F.sum(square).over(Window.partitionBy("digest"))
+        for square in (weight**2, F.when(F.isnotnull("postings"), weight**2))
+    )
+    # No cosine exceeds the length of the part of a unit vector whose terms any template has.
+    unit = terms.withColumns({"unit": weight / F.sqrt(total), "at_best": F.round(F.sqrt(known / total), 6)})
     # A window would resemble a longer template by merely ending before the words in which the two differ.
     cosines = (
-        unit.select("digest", "room", "unit", F.inline("postings"))
+        unit.where(F.col("at_best") >= min_similarity)
+        .select("digest", "room", "unit", F.inline("postings"))
         .where("room IS NULL OR n_tokens <= room")
-        .groupBy("digest", "template", "license", "length")
+        .groupBy("digest", "template", "license", "length", "version")
         .agg(F.round(F.sum(F.col("unit") * F.col("share")), 6).alias("similarity"))
     )
-    convincing = cosines.where(F.col("similarity") >= min_similarity)
-    closest = F.max(F.struct("similarity", "license", "length", "template"))
-    nearest = convincing.groupBy("digest").agg(closest.alias("nearest"))
+    closest = F.max(F.struct("similarity", "license", "length", "template", "version"))
+    return cosines.where(F.col("similarity") >= min_similarity).groupBy("digest").agg(closest.alias("nearest"))
 
-    uses = passages.drop("passage")
-    matched = spread_join(uses, nearest, "digest", spread_by="row").where(F.col("nearest").isNotNull())
-    by_template = matched.groupBy("row", "path", "directory", "is_license_file", "nearest.template", "nearest.license")
+
+def _best_matches(files: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
+    """The ``match`` of each file that has one, as every licence file does."""
+    file = ["row", "path", "directory", "is_license_file"]
+    digest = F.sha2(F.format_string("%s %s", "room", "passage"), 256)
+    passages = files.select(*file, F.inline("passages")).withColumn("digest", digest)
+    uses = passages.withColumn("versions", _versions()).drop("passage")
+    matched = spread_join(uses, _nearest_templates(passages, templates, min_similarity), "digest", spread_by="row")
+
+    agrees = F.isnull("nearest.version") | F.array_contains("versions", F.col("nearest.version"))
+    name = F.when(agrees & ~F.col("is_denied"), F.col("nearest.license")).otherwise(UNKNOWN).alias("license")
+    by_template = matched.where(F.isnotnull("nearest")).groupBy(*file, "nearest.template", name)
     found = by_template.agg(
         F.max(F.round(F.col("nearest.similarity") * F.col("nearest.length"), 6)).alias("extent"),
         F.max_by("nearest.similarity", F.struct(F.isnull("room"), "nearest.similarity")).alias("similarity"),
     )
-    grants = (F.col("license") != RIGHTS_RESERVED).alias("grants")
-    match = F.max(F.struct(grants, "extent", "license", "similarity", "path"))
-    return found.groupBy("row", "directory", "is_license_file").agg(match.alias("match"))
+    unmatched = files.where("is_license_file").select(*file, F.lit(UNKNOWN).alias("license"))
+    grants = (~F.col("license").isin(RIGHTS_RESERVED, UNKNOWN)).alias("grants")
+    match = F.max(F.struct(grants, "extent", "license", "similarity", "path")).alias("match")
+    return found.unionByName(unmatched, allowMissingColumns=True).groupBy(*file).agg(match)
 
 
 def _nearest_declared(directories: DataFrame, declared: DataFrame) -> DataFrame:

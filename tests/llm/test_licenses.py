@@ -1,11 +1,17 @@
 """Licence scans: cosines worked out by hand, and inheritance through a made-up tree."""
 
 import math
+import random
 import textwrap
+from collections import Counter
+from itertools import pairwise
+from pathlib import Path, PurePosixPath
+from pydoc_data.topics import topics
 
 import pytest
 
-from seatgauge.llm.license_templates import FULL_TEXTS, TEMPLATES, TEXTS
+from seatgauge.llm import licenses
+from seatgauge.llm.license_templates import FULL_TEXTS, TEMPLATES, TEXTS, UNKNOWN
 from seatgauge.llm.licenses import scan_licenses
 from tests.llm.made_up import bag, frame, prose, with_clashing_columns
 
@@ -31,8 +37,12 @@ TREE = [
     ("a/gnu.c", wrapped("GPL-2.0", "# "), "GPL-2.0", "header", "a/gnu.c"),
     ("a/lesser.c", wrapped("LGPL-3.0", "# "), "LGPL-3.0", "header", "a/lesser.c"),
     ("a/tag.rs", "// SPDX-License-Identifier: MPL-2.0\nfn f() {}", "MPL-2.0", "header", "a/tag.rs"),
-    ("a/odd/LICENSE", "Ask us for a licence before you do anything.", "MIT", "inherited", "a/LICENSE"),
-    ("a/odd/file", "x", "MIT", "inherited", "a/LICENSE"),
+    ("a/odd/LICENSE", "Proprietary and confidential.", UNKNOWN, "license_file", "a/odd/LICENSE"),
+    ("a/odd/file", "x", UNKNOWN, "inherited", "a/odd/LICENSE"),
+    ("a/COPYRIGHT", None, UNKNOWN, "license_file", "a/COPYRIGHT"),
+    ("a/src/license_check.py", "BANNED = ['GPLv3']", "GPL-3.0", "header", "a/src/license_check.py"),
+    ("a/src/main.py", "x", "MIT", "inherited", "a/LICENSE"),
+    ("a/other.py", "This file is not licensed under the MIT License.", UNKNOWN, "header", "a/other.py"),
     ("ab/file", "My driving license is under the mat.", None, "none", None),
     ("b/long", prose(0, 40_000) + "\nLicenced under CC BY-SA 4.0", "CC-BY-SA-4.0", "header", "b/long"),
     ("b/closed", HOLDER, "LicenseRef-All-Rights-Reserved", "header", "b/closed"),
@@ -89,6 +99,72 @@ def test_notices_are_found_inside_paragraphs_and_without_line_breaks(spark):
     assert licenses_of(spark, texts) == [name for name, _ in notices] * 3
 
 
+def test_conditions_versions_and_denials_are_never_passed_over(spark):
+    notices = {
+        "Licensed under CC BY-NC-ND 4.0": "CC-BY-NC-ND-4.0",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License": "CC-BY-NC-ND-4.0",
+        "Licensed under CC BY-SA 3.0": "CC-BY-SA-3.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 3.0 Unported License.": "CC-BY-NC-3.0",
+        "Made available under the terms of the Eclipse Public License v1.0": "EPL-1.0",
+        "SPDX-License-Identifier: BSD-4-Clause": "BSD-4-Clause",
+        "SPDX-License-Identifier: Elastic-2.0": UNKNOWN,
+        "Licensed under the Apache License, Version 1.1": "Apache-1.1",
+        "Licensed under the Mozilla Public License, Version 1.1": "MPL-1.1",
+        "Licensed under the Apache License, Version 3.0": UNKNOWN,
+        "Licensed under the GNU General Public License, version 2.0": "GPL-2.0",
+        "This file isn't covered by the\n# Apache License, Version 2.0.": UNKNOWN,
+        "It is not released under the MIT License but under the GNU General Public License, version 3.": "GPL-3.0",
+        "Released under the GPLv2, not the MIT License.": "GPL-2.0",
+        "Do not edit. Licensed under the MIT License.": "MIT",
+    }
+    texts = [*notices, *(f"{prose(1, 30)}. {notice}\n{prose(2, 30)}" for notice in notices)]
+    assert dict(zip(texts, licenses_of(spark, texts))) == dict(zip(texts, [*notices.values()] * 2))
+
+
+def test_random_trees_agree_with_plain_cosines_and_a_walk_up_the_path(spark):
+    """The made-up templates are over twice as long as any text, so that each text is compared just once, whole."""
+    chance, vocabulary = random.Random(0), "permission red green blue black white pink".split()
+
+    def words(count):
+        return " ".join(["permission", *chance.choices(vocabulary, [chance.random() ** 3 for _ in vocabulary], k=count)])
+
+    def terms(text):
+        return Counter([*text.split(), *pairwise(text.split())])
+
+    def vector(text):
+        idf = {term: 1 + math.log(5 / (1 + sum(term in terms(own) for _, own in templates))) for term in terms(text)}
+        return {term: (1 + math.log(count)) * idf[term] for term, count in terms(text).items()}
+
+    def own_match(text):
+        ours, found = vector(text), []
+        for name, theirs in ((name, vector(wording)) for name, wording in templates):
+            length, product = math.hypot(*theirs.values()), sum(ours[term] * theirs.get(term, 0) for term in ours)
+            found.append((round(product / length / (math.hypot(*ours.values()) or 1), 6), name))
+        return max(found)[::-1] if max(found)[0] >= 0.6 else None
+
+    templates = [(name, words(30)) for name in "ABCD"]
+    folders = ["".join(chance.choices(["x/", "y/", "xy/"], k=chance.randint(1, 4))) for _ in range(300)]
+    paths = sorted({folder + chance.choice(["LICENSE", "a.c", "b.c", "c.c", "d.c"]) for folder in folders} | {"z/a.c"})
+    texts = {path: chance.choice(["", words(chance.randint(0, 12))]) for path in paths}
+    expected = {}
+    for path in paths:
+        holders = [place for folder in PurePosixPath(path).parents if (place := str(folder / "LICENSE")) in texts]
+        source = path if own_match(texts[path]) else next(iter(holders), None)
+        expected[path] = (*(own_match(texts[source]) or (UNKNOWN, None)), source) if source else (None,) * 3
+    found = scan_licenses(frame(spark, [(0, *file) for file in texts.items()], FILES), templates, 0.6).collect()
+    assert {row.path: (row.license, row.similarity, row.license_path) for row in found} == expected
+    assert len({name for name, *_ in expected.values()}) == 6
+
+
+def test_little_of_real_source_code_and_real_english_is_stored(spark):
+    code = [file.read_text() for file in Path(textwrap.__file__).parent.glob("*.py")]
+    english = ["\n".join(" ".join(part.split()) for part in text.split("\n\n")) for text in topics.values()]
+    for texts in (code, english):
+        files = frame(spark, [(0, "file", text) for text in texts], FILES).repartition(8)
+        passages = licenses._with_passages(files, licenses._cues(spark, TEMPLATES)).selectExpr("inline(passages)")
+        assert (passages.selectExpr("sum(length(passage))").first()[0] or 0) < 0.03 * sum(map(len, texts))
+
+
 def test_a_reworded_sentence_is_a_notice_and_a_bare_version_is_not(spark):
     reworded = f"{prose(1, 30)}. Licensed under MIT. {prose(2, 30)}"
     assert licenses_of(spark, [reworded, "Version 2.0", f"Version 2\n{prose(3, 30)}"]) == ["MIT", None, None]
