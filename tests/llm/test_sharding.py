@@ -4,10 +4,11 @@ from collections import defaultdict
 from itertools import accumulate
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from seatgauge.llm import queries
-from seatgauge.llm.sharding import assign_shards, write_shards
+from seatgauge.llm.sharding import KEY_BITS, TIE_BITS, assign_shards, write_shards
 from tests.llm.made_up import bag, odd_rows, texts_frame
 
 
@@ -48,6 +49,26 @@ def test_a_row_that_is_repeated_as_a_third_of_all_is_spread_too(corpus, spark_co
     assert max(bag([row.task] for row in rows).values()) < len(rows) / 6
 
 
+def test_without_tolerance_the_places_are_those_of_a_full_sort_with_running_sums(corpus):
+    def key(row):
+        text, tie = (xxhash.xxh64_intdigest(part, 42) for part in (row.text.encode(), row.doc_id.to_bytes(8, "little")))
+        return text >> 64 - KEY_BITS + TIE_BITS, tie % (1 << TIE_BITS), row.doc_id
+
+    ordered = sorted(corpus.where("doc_id < 4000").collect(), key=key)
+    below = [0, *accumulate(len(row.text.encode()) + 1 for row in ordered)]
+    between_texts = [cut for cut in range(1, len(ordered)) if ordered[cut - 1].text != ordered[cut].text]
+
+    def cut_near(ideal):
+        whole, nearest = (min((abs(below[cut] - ideal), cut) for cut in cuts) for cuts in (between_texts, range(4000)))
+        return whole[1] if whole[0] <= max(len(row.text) + 1 for row in ordered) / 2 else nearest[1]
+
+    cuts = [0, *(cut_near(below[-1] * shard / 7) for shard in range(1, 7)), len(ordered)]
+    shards = [ordered[start:end] for start, end in zip(cuts, cuts[1:])]
+    expected = [(row.doc_id, shard, slot) for shard, rows in enumerate(shards) for slot, row in enumerate(rows)]
+    placed = assign_shards(corpus.where("doc_id < 4000"), 7, tolerance=0)
+    assert bag(placed.select("doc_id", "shard", "slot").collect()) == bag(expected)
+
+
 def test_a_few_repeats_of_one_row_are_dealt_evenly(spark):
     rows = assign_shards(spark.range(48).selectExpr("7L AS doc_id", "'same' AS text"), 16).collect()
     assert sorted((row.shard, row.slot) for row in rows) == [divmod(place, 3) for place in range(48)]
