@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatgauge.llm import exact_dedup, language, mixing, packing, queries, simhash
-from seatgauge.llm.frames import with_fields
+from seatgauge.llm.frames import kept_by_digest
 from seatgauge.llm.samples import is_held_out
 from seatgauge.runtime import build_session, new_folder
 from seatgauge.sources.files import Location
@@ -39,12 +39,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draws half of the tokens, balanced by source, language and topic.
 
-    A null source or language is one like any other. Texts without words go, and repeated rows share their fate.
+    The documents' own ``topic`` and ``tokens`` are used if they have them. A null source, language or topic is one like any
+    other. Texts without words go, and repeated rows share their fate.
     """
-    wrapped = docs.select("doc_id", "source", "lang", "text", F.struct("*").alias("document"))
-    profiled = with_fields(wrapped, mixing.text_profile(queries.TOPICS))
-    targets = {"source": queries.SOURCE_TARGET, "lang": queries.LANGUAGE_TARGET, "topic": queries.TOPIC_TARGET}
-    return mixing.mix_documents(profiled, targets, queries.MIX_BUDGET_SHARE).where("kept").select("document.*")
+    return kept_by_digest(docs, mixing.profile_digest(docs), queries.drawn_profiles(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,23 +67,30 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     """Apply all stages to the folder's documents, writing each result as Parquet and reading it again.
 
     Results go to ``work_dir``, by default a new place in the shared folder. A run that is started again with the
-    same ``work_dir`` goes on after the last stage that it finished.
+    same ``work_dir`` goes on after the last stage that it finished, unless the files or the settings have changed.
     """
     work = Location(spark, work_dir or new_folder(spark, "corpus"))
     docs = queries.read_documents(spark, sf_dir)
+    origin = {"input": str(sf_dir), "files": _files_digest(docs), "settings": queries.settings()}
     for name, stage in STAGES:
         receipt = work / f"{name}.json"
         if not receipt.exists():
             result = new_folder(spark, name, work.path)
             stage(spark, docs, sf_dir).write.parquet(result)
-            receipt.write_json({"input": str(sf_dir), "result": result})
+            receipt.write_json(origin | {"result": result})
         finished = receipt.read_json()
-        if finished["input"] != str(sf_dir):
-            raise ValueError(f"{work.path} belongs to a run over {finished['input']}")
+        if changed := [part for part in origin if finished.get(part) != origin[part]]:
+            raise ValueError(f"{work.path} belongs to a run over {finished['input']} with other {', '.join(changed)}")
         docs = spark.read.parquet(finished["result"])
     return docs
 
 
+def _files_digest(table: DataFrame) -> int | None:
+    """A number that changes with the names, sizes and times of a table's files. No column is read."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0]
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data", help="folder that holds documents.parquet")

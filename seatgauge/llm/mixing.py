@@ -9,17 +9,17 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from seatgauge.llm.frames import uniform, unused_name, with_fields
-from seatgauge.llm.text import Words, owners, per_text, record
+from seatgauge.llm.frames import stored, uniform, unused_name, with_fields
+from seatgauge.llm.text import Words, per_text, record
+from seatgauge.llm.topics import fit_topic_model, term_counts
+from seatgauge.llm.word_pieces import WordPieceCounter
 from seatgauge.runtime import MAX_BROADCAST_KEYS
 
 log = logging.getLogger(__name__)
@@ -29,26 +29,49 @@ MAX_SWEEPS = 1000
 PRECISION = 1e-9
 # A cell that is taken whole may be asked for more, sweep after sweep. This keeps its factor finite.
 MAX_FACTOR = 1e9
-KEYWORD_LETTERS = 5
 
 
 @dataclass(frozen=True)
 class Tempered:
-    """Weights that are a power of each level's tokens: 1 keeps the shares as they are, and 0 makes them equal."""
+    """Weights that are a power of each level's tokens: 1 keeps the shares as they are, and 0 makes them equal.
+
+    ``within`` names an earlier dimension, each of whose levels is then divided on its own. Topics that each belong to one
+    language need that, or their targets would contradict the languages'.
+    """
 
     exponent: float
+    within: str | None = None
 
 
 Target = Mapping[object, float] | Tempered
 
 
-def text_profile(topics: int) -> Column:
-    """``tokens`` and ``topic`` for a corpus that has no such columns, as a struct.
+def profile_documents(documents: DataFrame, counter: WordPieceCounter, topics: int) -> DataFrame:
+    """A stored, narrow row per document: ``doc_id``, ``source``, ``lang``, ``topic``, ``tokens`` and ``digest``.
 
-    Tokens are words. The topic is a hash bucket of the text's keyword: its commonest word of five letters or more,
-    the first in the alphabet among equals. A text without such a word falls into the bucket of the empty one.
+    The documents' own ``topic`` and numeric ``tokens`` are used if they have them. Otherwise one reading of the texts
+    counts their word pieces, and sorts them into so many ``topics``. Null and empty texts have no tokens and a null topic.
     """
-    return per_text(partial(_profiles, topics=topics), "tokens long, topic int")
+    given = _given_columns(documents)
+
+    def read(texts: pa.Array) -> pa.Array:
+        words = Words.of(texts)
+        return record(tokens=counter.describe_words(words).field("n_tokens"), terms=term_counts(words))
+
+    narrow = ["doc_id", "source", "lang", *given, profile_digest(documents).alias("digest")]
+    missing = [field for name, field in (("topic", "read.terms"), ("tokens", "read.tokens")) if name not in given]
+    read_once = documents.select(*narrow, per_text(read, "tokens long, terms binary").alias("read"))
+    profiles = stored(read_once.select("*", *missing).drop("read"), "profiles")
+    if "topic" not in given:
+        topic = fit_topic_model(profiles, documents, topics).topic()
+        profiles = stored(profiles.withColumn("topic", topic).drop("terms"), "profiles")
+    return profiles.select("doc_id", "source", "lang", "topic", "tokens", "digest")
+
+
+def profile_digest(documents: DataFrame) -> Column:
+    """What a document and its profile are matched by. Rows that share it have the same profile, and the same draw."""
+    identity = F.struct("doc_id", "source", "lang", *_given_columns(documents), F.xxhash64("text").alias("text"))
+    return F.unhex(F.sha2(F.to_json(identity), 256))
 
 
 def mix_documents(
@@ -62,7 +85,8 @@ def mix_documents(
     approached, with a warning. Documents with no or null tokens are never drawn.
 
     The draw follows from ``seed`` and ``doc_id``, so rows with the same id share it. A row without an id is drawn by
-    all its values. Documents are not shuffled. More than 500,000 cells are refused.
+    all its values, and a draw that ties with the probability loses. Documents are not shuffled. More than 500,000 cells
+    are refused.
     """
     if not targets or not 0 < budget_share <= 1:
         raise ValueError("name at least one target, and a budget share above 0 and at most 1")
@@ -74,7 +98,7 @@ def mix_documents(
 
     table = table.sort_by([(name, "ascending") for name in levels])
     supply = table["supply"].to_numpy()
-    margins = [_Margin.of(table[name], supply, target) for name, target in zip(levels, targets.values())]
+    margins = {name: _Margin.of(table[level], target) for level, (name, target) in zip(levels, targets.items())}
     rate = unused_name(documents, "_rate")
     rates = table.select(levels).append_column(rate, pa.array(_rake(supply, margins, budget_share * supply.sum())))
 
@@ -87,32 +111,40 @@ def mix_documents(
     return with_fields(rated, verdict).drop(draw, rate, *levels)
 
 
+def _given_columns(documents: DataFrame) -> list[str]:
+    kinds = {field.name.lower(): field.dataType for field in documents.schema}
+    return ["topic"] * ("topic" in kinds) + ["tokens"] * isinstance(kinds.get("tokens"), NumericType)
+
+
 @dataclass(frozen=True)
 class _Margin:
-    """One dimension: the ``level`` of each cell, and the ``weights`` of the levels."""
+    """One dimension: the ``level`` of each cell, the levels' ``names``, and their ``target``."""
 
     level: np.ndarray
-    weights: np.ndarray
+    names: list
+    target: Target
 
     @classmethod
-    def of(cls, values: pa.ChunkedArray, supply: np.ndarray, target: Target) -> _Margin:
-        encoded = values.combine_chunks().dictionary_encode("encode")
-        level = encoded.indices.to_numpy()
-        if isinstance(target, Tempered):
-            return cls(level, np.bincount(level, supply) ** target.exponent)
-        if min(target.values(), default=0) < 0:
+    def of(cls, values: pa.ChunkedArray, target: Target) -> _Margin:
+        if not isinstance(target, Tempered) and min(target.values(), default=0) < 0:
             raise ValueError("target weights must not be negative")
-        return cls(level, np.array([target.get(name, 0) for name in encoded.dictionary.to_pylist()], float))
+        encoded = values.combine_chunks().dictionary_encode("encode")
+        return cls(encoded.indices.to_numpy(), encoded.dictionary.to_pylist(), target)
 
     def totals(self, per_cell: np.ndarray) -> np.ndarray:
-        return np.bincount(self.level, per_cell, len(self.weights))
+        return np.bincount(self.level, per_cell, len(self.names))
+
+    def weights(self, supply: np.ndarray) -> np.ndarray:
+        if isinstance(self.target, Tempered):
+            return self.totals(supply) ** self.target.exponent
+        return np.array([self.target.get(name, 0) for name in self.names], float)
 
     def quotas(self, supply: np.ndarray, budget: float) -> np.ndarray:
         """The budget divided by weight, where no level gets more than it has."""
-        available = self.totals(supply)
+        available, weights = self.totals(supply), self.weights(supply)
         quotas, growing = np.zeros(len(available)), available > 0
         while growing.any():
-            quotas[growing] = self.weights[growing] / self.weights[growing].sum() * (budget - quotas[~growing].sum())
+            quotas[growing] = weights[growing] / weights[growing].sum() * (budget - quotas[~growing].sum())
             if (quotas <= available).all():
                 break
             growing &= quotas < available
@@ -120,14 +152,25 @@ class _Margin:
         return quotas
 
 
-def _rake(supply: np.ndarray, margins: list[_Margin], budget: float) -> np.ndarray:
+def _quotas(supply: np.ndarray, margins: Mapping[str, _Margin], budget: float) -> list[np.ndarray]:
+    quotas = {}
+    for name, margin in margins.items():
+        if outer := getattr(margin.target, "within", None):
+            parts = ((supply * (margins[outer].level == level), quota) for level, quota in enumerate(quotas[outer]))
+            quotas[name] = sum((margin.quotas(*part) for part in parts), np.zeros(len(margin.names)))
+        else:
+            quotas[name] = margin.quotas(supply, budget)
+    return list(quotas.values())
+
+
+def _rake(supply: np.ndarray, margins: Mapping[str, _Margin], budget: float) -> np.ndarray:
     """Each cell's sampling rate: the product of one factor per dimension, but at most 1."""
-    factors = np.prod([margin.weights[margin.level] > 0 for margin in margins], axis=0, dtype=float)
+    factors = np.prod([margin.weights(supply)[margin.level] > 0 for margin in margins.values()], axis=0, dtype=float)
     supply = supply * factors
-    quotas = [margin.quotas(supply, min(budget, supply.sum())) for margin in margins]
+    quotas = _quotas(supply, margins, min(budget, supply.sum()))
     for _ in range(MAX_SWEEPS):
         missed = 0.0
-        for margin, wanted in zip(margins, quotas):
+        for margin, wanted in zip(margins.values(), quotas):
             drawn = margin.totals(supply * np.minimum(factors, 1))
             missed = max(missed, np.abs(drawn - wanted).max(initial=0))
             change = np.divide(wanted, drawn, out=np.ones(len(drawn)), where=drawn > 0)
@@ -137,22 +180,3 @@ def _rake(supply: np.ndarray, margins: list[_Margin], budget: float) -> np.ndarr
     else:
         log.warning("the targets cannot all be met: a level is off by %.3g of the budget", missed / budget)
     return np.minimum(factors, 1)
-
-
-def _profiles(texts: pa.Array, topics: int) -> pa.Array:
-    every_word = Words.of(texts)
-    words = every_word.lettered()
-    alphabetical = pc.sort_indices(words.distinct).to_numpy()
-    is_keyword = (pc.utf8_length(words.distinct).to_numpy() >= KEYWORD_LETTERS)[words.codes]
-    uses = owners(words.offsets)[is_keyword] << 32 | np.argsort(alphabetical)[words.codes[is_keyword]]
-    uses, counts = np.unique(uses, return_counts=True)
-    text, rank = np.divmod(uses, 1 << 32)
-
-    most = np.zeros(len(texts), np.int64)
-    np.maximum.at(most, text, counts)
-    commonest = np.flatnonzero(counts == most[text])
-    described, first = np.unique(text[commonest], return_index=True)
-    keywords = np.full(len(texts), "", object)
-    keywords[described] = words.distinct.take(alphabetical[rank[commonest[first]]]).to_pylist()
-    topic = [xxhash.xxh64_intdigest(keyword.encode()) % topics for keyword in keywords]
-    return record(tokens=every_word.counts, topic=np.array(topic, np.int32))

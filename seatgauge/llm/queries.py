@@ -12,6 +12,7 @@ from seatgauge.llm import (
     collocations,
     exact_dedup,
     language,
+    licenses,
     merkle,
     mixing,
     packing,
@@ -22,7 +23,6 @@ from seatgauge.llm import (
     toxicity,
     word_pieces,
 )
-from seatgauge.llm.frames import with_fields
 from seatgauge.llm.pii_candidates import BASE_KINDS
 from seatgauge.llm.pii_examples import made_up_examples
 from seatgauge.llm.samples import is_held_out
@@ -35,7 +35,7 @@ SHARDS = 16
 
 # Half of all tokens are drawn. Large sources are flattened most, and languages least.
 MIX_BUDGET_SHARE = 0.5
-SOURCE_TARGET, LANGUAGE_TARGET, TOPIC_TARGET = mixing.Tempered(0.5), mixing.Tempered(0.7), mixing.Tempered(0.6)
+MIX_TARGETS = {"source": mixing.Tempered(0.5), "lang": mixing.Tempered(0.7), "topic": mixing.Tempered(0.6, "lang")}
 TOPICS = 8
 
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
@@ -44,6 +44,11 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 
 
+def settings() -> dict[str, str]:
+    """The production settings above as text, to be recorded with results."""
+    return {name: repr(value) for name, value in globals().items() if name.isupper() and value is not F}
+
+
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus: ``doc_id``, ``text``, ``lang``, ``source``, and whatever else is stored with them."""
     return spark.read.parquet(f"{folder}/documents.parquet")
@@ -64,18 +69,22 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's own licence, or that of the nearest licence file above its ``path``, if the corpus has paths."""
+    documents = read_documents(spark, folder)
+    has_paths = "path" in map(str.lower, documents.columns)
+    return licenses.scan_licenses(documents if has_paths else documents.withColumn("path", F.lit(None).cast("string")))
+
+
+def source_mix(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's chance to enter a mix that is balanced by source, language and topic, and whether it does."""
-    profiled = with_fields(read_documents(spark, folder), mixing.text_profile(TOPICS))
-    profiles = materialize(profiled.select("doc_id", "source", "lang", "topic", "tokens"))
-    targets = {"source": SOURCE_TARGET, "lang": LANGUAGE_TARGET, "topic": TOPIC_TARGET}
-    return mixing.mix_documents(profiles, targets, MIX_BUDGET_SHARE)
+    return drawn_profiles(read_documents(spark, folder), tokenizer_dir).drop("digest")
 
 
 def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of words, and of greedy longest-match pieces."""
-    counter = word_pieces.WordPieceCounter.from_sentencepiece(_tokenizer_file(tokenizer_dir, COUNTING_VOCABULARY))
-    return word_pieces.count_tokens(read_documents(spark, folder).select("doc_id", "text"), counter).drop("text")
+    texts = read_documents(spark, folder).select("doc_id", "text")
+    return word_pieces.count_tokens(texts, _piece_counter(tokenizer_dir)).drop("text")
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,6 +153,12 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *map(count, BASE_KINDS), checksum, listed(F.col("spans")).alias("spans"))
 
 
+def drawn_profiles(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """These documents' profiles, each with its chance to enter the mix and its draw."""
+    profiles = mixing.profile_documents(documents, _piece_counter(tokenizer_dir), TOPICS)
+    return mixing.mix_documents(profiles, MIX_TARGETS, MIX_BUDGET_SHARE)
+
+
 def token_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """These documents as pieces that fit into a sequence, each with its ``ids`` and their checksum."""
     tokenizer = Tokenizer.from_file(_tokenizer_file(tokenizer_dir, PACKING_TOKENIZER))
@@ -151,6 +166,10 @@ def token_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> Data
     return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "ids")
 
 
+def _piece_counter(tokenizer_dir: str | None) -> word_pieces.WordPieceCounter:
+    return word_pieces.WordPieceCounter.from_sentencepiece(_tokenizer_file(tokenizer_dir, COUNTING_VOCABULARY))
+
+
 def _training_labels(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/labels.parquet").where(~is_held_out())
 

@@ -75,7 +75,10 @@ class WordPieceCounter:
 
     def describe(self, texts: pa.Array) -> pa.Array:
         """The fields that ``count_tokens`` adds, for a chunk of texts."""
-        words = Words.of(texts)
+        return self.describe_words(Words.of(texts))
+
+    def describe_words(self, words: Words) -> pa.Array:
+        """The same for texts that are already split."""
         distinct = words.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         pieces = np.fromiter(map(self.count, distinct), np.int64, len(distinct))
         tokens, unknown = words.totals(np.maximum(pieces, 1)), words.totals(pieces == 0)

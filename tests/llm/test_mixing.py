@@ -1,18 +1,21 @@
 """Raking: expected tokens meet every margin, and the draw follows the probabilities."""
 
 import logging
+import random
 from collections import Counter
 
+import numpy as np
 import pytest
-import xxhash
 from pyspark.sql import functions as F
 
 from seatgauge.llm import queries
-from seatgauge.llm.frames import with_fields
-from seatgauge.llm.mixing import Tempered, mix_documents, text_profile
-from tests.llm.made_up import frame, odd_rows, texts_frame, words_of
+from seatgauge.llm.frames import kept_by_digest
+from seatgauge.llm.mixing import Tempered, mix_documents, profile_digest, profile_documents
+from seatgauge.llm.word_pieces import WordPieceCounter, count_tokens
+from tests.llm.made_up import bag, frame, odd_rows, prose
 
 ROWS = "doc_id long, source string, lang string, tokens long"
+LETTERS = WordPieceCounter([b"k", b"a"], [b"k", b"a"])
 
 
 @pytest.fixture(scope="module")
@@ -78,20 +81,69 @@ def test_rows_without_an_id_are_drawn_one_by_one(corpus):
     assert shares(mixed, "lang", "kept") == pytest.approx({"en": 0.5, "de": 0.5}, abs=0.02)
 
 
-def test_the_topic_follows_from_the_commonest_long_word(spark):
-    texts = ["the the the Zebra apple zebra.", "zebra apple", "no long word", None]
-    expected = [xxhash.xxh64_intdigest(word) % 1000 for word in (b"zebra", b"apple", b"", b"")]
-    assert [row.topic for row in with_fields(texts_frame(spark, texts), text_profile(1000)).collect()] == expected
+def test_rates_equal_those_of_a_plain_raking_loop(corpus):
+    exponents, rows = {"source": 0.5, "lang": 0.7, "topic": 0.6}, corpus.toPandas().fillna("none")
+    weights = rows.tokens.astype(float)
+    for _ in range(100):
+        for column, exponent in exponents.items():
+            wanted = rows.tokens.groupby(rows[column]).sum() ** exponent
+            wanted *= 0.1 * rows.tokens.sum() / wanted.sum()
+            weights *= rows[column].map(wanted / weights.groupby(rows[column]).sum())
+    mixed = mix_documents(corpus, {column: Tempered(exponent) for column, exponent in exponents.items()}, 0.1)
+    np.testing.assert_allclose(mixed.orderBy("doc_id").toPandas().probability, weights / rows.tokens, rtol=1e-6)
+
+
+def test_topics_that_lie_within_languages_are_tempered_without_moving_the_languages(spark, caplog):
+    rows = frame(spark, [(1, "a", "en", 900), (2, "b", "en", 100), (3, "c", "de", 1000)], ROWS.replace("source", "topic"))
+    mixed = mix_documents(rows, {"lang": Tempered(1), "topic": Tempered(0, within="lang")}, 0.4)
+    assert dict(mixed.select("doc_id", "probability").collect()) == pytest.approx({1: 1 / 3, 2: 1, 3: 0.4})
+    assert "cannot all be met" not in caplog.text
+
+
+SUBJECTS = {
+    "cooking": "oven flour butter recipe dough simmer garlic onion pepper bake",
+    "football": "goal striker referee penalty league keeper match season coach offside",
+    "astronomy": "planet orbit galaxy comet telescope nebula eclipse moon solar gravity",
+}
+
+
+def test_three_subjects_become_three_topics_that_are_named_after_their_words(spark):
+    chance, rows = random.Random(0), []
+    for number, subject in enumerate(chance.choices(list(SUBJECTS), [6, 3, 1], k=300)):
+        words = chance.choices(SUBJECTS[subject].split(), k=12) + chance.choices("the of and with a is".split(), k=30)
+        rows.append((number, f"{' '.join(words).title()}. {prose(number, 15)}", "en", subject))
+    pairs = profile_documents(frame(spark, rows), LETTERS, topics=3).select("source", "topic").distinct().collect()
+    assert len(pairs) == len({topic for _, topic in pairs}) == 3
+    assert all(len(set(topic.split()) & set(SUBJECTS[subject].split())) == 3 for subject, topic in pairs)
+
+
+def test_given_topics_and_token_counts_are_used(spark):
+    documents = frame(spark, [(1, "kaka ka", "ka", "site")])
+    for given, expected in [({"TOPIC": 7}, (7, 6)), ({"tokens": 99}, (None, 99)), ({"topic": "x", "tokens": 9}, ("x", 9))]:
+        labelled = documents.withColumns({name: F.lit(value) for name, value in given.items()})
+        assert profile_documents(labelled, LETTERS, 3).select("topic", "tokens").collect() == [expected]
 
 
 def test_odd_rows_and_empty_tables_are_mixed(odd_documents, no_documents):
     targets = dict.fromkeys(["source", "lang", "topic"], Tempered(0.5))
-    mixed = mix_documents(with_fields(odd_documents, text_profile(3)), targets, 0.5)
-    assert mixed.columns == [*odd_documents.columns, "tokens", "topic", "probability", "kept"]
-    rows = mixed.collect()
-    assert len(rows) == len(odd_rows())
-    assert all(row.tokens == len(words_of(row.text)) and 0 <= row.probability <= min(row.tokens, 1) for row in rows)
-    assert mix_documents(with_fields(no_documents, text_profile(3)), targets, 0.5).count() == 0
+    mixed = mix_documents(profile_documents(odd_documents, LETTERS, 3), targets, 0.5)
+    rows, counted = mixed.collect(), count_tokens(odd_documents, LETTERS).select("doc_id", "n_tokens").collect()
+    assert bag((row.doc_id, row.tokens) for row in rows) == bag(counted) and len(rows) == len(odd_rows())
+    assert all(0 <= row.probability <= min(row.tokens, 1) and (row.tokens or not row.topic) for row in rows)
+    drawn = kept_by_digest(odd_documents, profile_digest(odd_documents), mixed)
+    assert drawn.columns == odd_documents.columns
+    assert bag(row[:1] for row in drawn.collect()) == bag(row[:1] for row in rows if row.kept)
+
+    clashing = mix_documents(odd_documents.withColumns({"tokens": F.length("text"), "topic": F.lit(0)}), targets, 0.5)
+    assert clashing.columns == [*odd_documents.columns, "tokens", "topic", "probability", "kept"]
+    assert clashing.count() == len(odd_rows())
+    assert mix_documents(profile_documents(no_documents, LETTERS, 3), targets, 0.5).count() == 0
+
+
+def test_rows_that_both_filters_suspect_are_decided_exactly(spark):
+    rows, digest = spark.range(20_000), F.unhex(F.sha2(F.col("id").cast("string"), 256))
+    verdicts = rows.select(digest.alias("digest"), (F.col("id") % 2 == 0).alias("kept"))
+    assert sorted(row.id for row in kept_by_digest(rows, digest, verdicts).collect()) == list(range(0, 20_000, 2))
 
 
 def test_the_query_flattens_the_sample_corpus_s_languages(spark, small_dir):

@@ -64,3 +64,13 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tiny_dir, sm
     assert corpus_pipeline.run(spark, tiny_dir, str(tmp_path)).count() > 0
     with pytest.raises(ValueError, match="belongs to a run over"):
         corpus_pipeline.run(spark, small_dir, str(tmp_path))
+    monkeypatch.setattr(queries, "MIX_BUDGET_SHARE", 0.25)
+    with pytest.raises(ValueError, match="with other settings"):
+        corpus_pipeline.run(spark, tiny_dir, str(tmp_path))
+
+
+def test_stages_of_files_that_have_changed_since_are_not_reused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, folder: docs)])
+    corpus_pipeline.run(spark, write_corpus(tmp_path, CORPORA["only nulls"]), str(tmp_path / "work"))
+    with pytest.raises(ValueError, match="with other files"):
+        corpus_pipeline.run(spark, write_corpus(tmp_path, CORPORA["one row many times"]), str(tmp_path / "work"))

@@ -10,6 +10,7 @@ from tests.llm.made_up import bag, odd_rows, prose
 QUERIES = [
     queries.document_languages,
     queries.near_duplicates,
+    queries.document_licenses,
     queries.source_mix,
     queries.token_counts,
     queries.exact_duplicates,
@@ -17,8 +18,10 @@ QUERIES = [
     queries.packed_sequences,
     queries.toxicity_scores,
     queries.balanced_shards,
+    queries.corpus_manifest,
+    queries.personal_data,
 ]
-RESULT_NAMES = "score kept size shard slot tokens topic fingerprint length offset piece n_words held_out label path"
+RESULT_NAMES = "score kept size shard slot tokens fingerprint length offset piece n_words held_out label root spans"
 CORPORA = {
     "empty": [],
     "only nulls": [(None,) * 4, (1, None, None, None), (2, None, None, None)],
@@ -31,6 +34,7 @@ def write_corpus(folder, rows):
     """Documents and labels, both with extra columns that are named like results."""
     types = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
     documents = {name: pa.array([row[place] for row in rows], types[name]) for place, name in enumerate(types)}
+    documents["n_chars"] = pa.array([row[1] and len(row[1]) or None for row in rows], pa.int64())
     extra = dict.fromkeys(RESULT_NAMES.split(), pa.array(["extra"] * len(rows), pa.string()))
     label = pa.array([(None, 0, 1)[number % 3] for number in range(len(rows))], pa.int32())
     labels = {"doc_id": documents["doc_id"], "quality": label, "toxic": label}
