@@ -12,12 +12,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+COPIES_PER_STEP = 10_000
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *conditions: Column
+) -> DataFrame:
     """An inner, left, semi or anti join in which null keys match. The key columns are the left side's."""
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    return left.join(right.withColumnsRenamed(renamed), [*matches, *conditions], how).drop(*renamed.values())
 
 
 def large_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], *conditions: Column) -> DataFrame:
@@ -64,6 +68,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def repeated(rows: DataFrame, copies: str) -> DataFrame:
+    """Each row as often as its column ``copies`` says, without that column. No count needs an array of its size."""
+    count = F.col(copies)
+    steps = rows.where(count > 0).withColumn("_left", F.explode(F.sequence(count, F.lit(1), F.lit(-COPIES_PER_STEP))))
+    each = F.explode(F.sequence(F.lit(1), F.least("_left", F.lit(COPIES_PER_STEP))))
+    return steps.withColumn("_copy", each).drop(copies, "_left", "_copy")
+
+
 def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     """``withColumns`` for values that must be computed only once.
 

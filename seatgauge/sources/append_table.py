@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from seatgauge.sources.files import Location
 from seatgauge.sources.layout import Layout
 from seatgauge.sources.schemas import ddl, require_same_columns
 
-LOAD_PREFIX = "load="
+LOAD = "load"
+LOAD_PREFIX = f"{LOAD}="
 
 
 class AppendTable:
@@ -36,13 +38,29 @@ class AppendTable:
             return self.spark.createDataFrame([], ddl(self.columns)).limit(0)
         return self._reader().schema(ddl(self.columns)).parquet(self.folder.path)
 
+    def read_numbered(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """Of a table with a layout and numbers for ids: the rows of some partitions, or of all, with their ``load``."""
+        folders = {LOAD: "bigint", self.layout.name: "string"}
+        rows = self.spark.read.schema(ddl(self.columns | folders)).parquet(self.folder.path)
+        return rows if partitions is None else rows.where(F.col(self.layout.name).isin(list(partitions)))
+
+    def load_ids(self) -> list[str]:
+        """The ids of all loads."""
+        return [name.removeprefix(LOAD_PREFIX) for name in self.folder.names() if name.startswith(LOAD_PREFIX)]
+
+    def rows_in(self, load_id: str) -> int:
+        """The number of rows of one load; 0 if there is no such load."""
+        if not self.has_load(load_id):
+            return 0
+        return self._reader().schema(ddl(self.columns)).parquet(self._place_of(load_id).path).count()
+
     def has_rows(self) -> bool:
         """Whether anything has been loaded."""
         return any(not name.startswith(("_", ".")) for name in self.folder.names())
 
     def has_load(self, load_id: str) -> bool:
         """Whether the load with this id is in the table."""
-        return (self.folder / f"{LOAD_PREFIX}{load_id}").exists()
+        return self._place_of(load_id).exists()
 
     def check(self) -> None:
         """Refuse a stored table whose columns or types are not the declared ones."""
@@ -59,14 +77,21 @@ class AppendTable:
         load_id = load_id or uuid.uuid4().hex
         if self.has_load(load_id) or batch.isEmpty():
             return 0
+        ordered = batch.select(*self.columns)
+        self.load(self.layout.arrange(ordered) if self.layout else ordered, load_id)
+        return self.rows_in(load_id)
+
+    def load(self, arranged: DataFrame, load_id: str) -> None:
+        """Write rows as they are, even none, computing them only once. The id must be new."""
         draft = self.folder / f"_draft-{uuid.uuid4().hex}"
         if self.layout:
-            self.layout.write(self.layout.arrange(batch.select(*self.columns)), draft.path)
+            self.layout.write(arranged, draft.path)
         else:
-            batch.select(*self.columns).write.parquet(draft.path)
-        load = self.folder / f"{LOAD_PREFIX}{load_id}"
-        draft.publish_as(load)
-        return self._reader().schema(ddl(self.columns)).parquet(load.path).count()
+            arranged.write.parquet(draft.path)
+        draft.publish_as(self._place_of(load_id))
+
+    def _place_of(self, load_id: str) -> Location:
+        return self.folder / f"{LOAD_PREFIX}{load_id}"
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.option("recursiveFileLookup", "true")

@@ -14,17 +14,10 @@ from seatgauge.operators.estimates import with_published_estimate
 from seatgauge.reports import competitors
 from seatgauge.runtime import concurrently, materialize
 from seatgauge.settings import RunSettings
+from seatgauge.sources.change_log import ChangeLog
 from seatgauge.sources.inputs import Inputs
 from seatgauge.sources.layout import Layout
-from seatgauge.sources.versioned_table import VersionedTable
-from seatgauge.streaming.live_table import (
-    MAX_PARTITION_FOLDERS,
-    Feed,
-    LiveTable,
-    is_applied,
-    merge_batch,
-    quarantine_batch,
-)
+from seatgauge.streaming.live_table import Feed, LiveTable, quarantine_batch
 
 
 class _DailyFares:
@@ -34,12 +27,13 @@ class _DailyFares:
         self.folder = folder
         self.arrivals = fares.competitor_legs(inputs.stream("fare_feed"), inputs.competitors)
         columns = dict(fares.daily_competitor_fare(self.arrivals).dtypes)
-        self.table = VersionedTable(inputs.spark, f"{folder}/fares", Layout.by_date("departure_date", grain), columns)
+        layout = Layout.by_date("departure_date", grain)
+        self.table = ChangeLog(inputs.spark, f"{folder}/fares", fares.COMPETITOR_FARE_DAY, layout, columns)
 
     def take_in(self, legs: DataFrame, batch_id: int) -> None:
         """Merge a batch of legs, while the malformed ones are set aside."""
         steps = [
-            partial(merge_batch, self.table, legs, batch_id, fares.COMPETITOR_FARE_DAY, fares.daily_competitor_fare),
+            partial(self.table.merge, legs, fares.daily_competitor_fare, batch_id),
             partial(quarantine_batch, self.folder, fares.malformed_legs(legs), batch_id),
         ]
         concurrently(legs.sparkSession, steps)
@@ -81,18 +75,17 @@ def _derived_from_daily_fares(
 ) -> LiveTable:
     """A table of what ``derive`` makes of each flight's daily fares. A batch redoes only its own flights."""
     daily = _DailyFares(inputs, folder, grain)
-    derived = VersionedTable(inputs.spark, f"{folder}/result", daily.table.layout)
+    derived = ChangeLog(inputs.spark, f"{folder}/result", COMPETITOR_FLIGHT, daily.table.layout)
 
     def apply_batch(legs: DataFrame, batch_id: int) -> None:
         daily.take_in(legs, batch_id)
-        if not derived.exists:
-            derived.replace(derive(daily.table.read()), batch_id=batch_id)
-        elif not is_applied(derived, batch_id):
+        if not derived.batches:
+            derived.write(derive(daily.table.read()), batch=batch_id)
+        elif not derived.has_reached(batch_id):
             flights = materialize(legs.select(*COMPETITOR_FLIGHT).distinct())
-            derived.replace_keys(flights, derive(daily.table.read_keys(flights)), batch_id=batch_id)
-            derived.compact(MAX_PARTITION_FOLDERS)
+            derived.write(derive(daily.table.read_keys(flights)), removed=flights, batch=batch_id)
 
     def read() -> DataFrame:
-        return derived.read() if derived.exists else derive(daily.table.read([]))
+        return derived.read() if derived.batches else derive(daily.table.read([]))
 
     return LiveTable(folder, {"fare_feed": Feed(daily.arrivals, apply_batch)}, read)

@@ -11,14 +11,11 @@ from seatgauge.operators.keyed import join_on
 from seatgauge.reports import feed_quality
 from seatgauge.runtime import MAX_BROADCAST_KEYS, collect_summary, materialize
 from seatgauge.sources.append_table import AppendTable
+from seatgauge.sources.change_log import ChangeLog
 from seatgauge.sources.inputs import Inputs
 from seatgauge.sources.layout import Layout
-from seatgauge.sources.schemas import FARE_QUOTES
-from seatgauge.sources.versioned_table import VersionedTable
-from seatgauge.streaming.live_table import Feed, LiveTable, merge_batch
-
-# Deliveries that agree in all of these are one version of a quote.
-QUOTE_CONTENT = tuple(name for name in FARE_QUOTES if name != "loaded_at")
+from seatgauge.sources.schemas import FARE_QUOTES, QUOTE_CONTENT
+from seatgauge.streaming.live_table import Feed, LiveTable
 
 
 def quote_versions(inputs: Inputs, folder: str) -> LiveTable:
@@ -71,9 +68,9 @@ def _summary_of(
     summarise: Callable[[DataFrame], DataFrame],
     combine: Callable[[DataFrame], DataFrame],
 ) -> LiveTable:
-    table = VersionedTable(arrivals.sparkSession, f"{folder}/summary", layout, dict(summarise(arrivals).dtypes))
+    table = ChangeLog(arrivals.sparkSession, f"{folder}/summary", key, layout, dict(summarise(arrivals).dtypes))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(table, summarise(batch), batch_id, key, combine)
+        table.merge(summarise(batch), combine, batch_id)
 
     return LiveTable(folder, {"fare_feed": Feed(arrivals, apply_batch)}, table.read)
