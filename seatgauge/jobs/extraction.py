@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 
 from seatgauge.functions.flights import OWN_FLIGHT
 from seatgauge.operators import fares, features, inventory, matching, series
-from seatgauge.operators.keyed import union_all
+from seatgauge.operators.keyed import join_on, union_all
 from seatgauge.operators.skew import hot_keys, is_key_sample, key_sample, split_hot
-from seatgauge.runtime import materialize, new_folder
+from seatgauge.runtime import MAX_BROADCAST_KEYS, collect_summary, materialize, new_folder
 from seatgauge.settings import RunSettings
 from seatgauge.sources.exports import set_aside
 from seatgauge.sources.inputs import Inputs
@@ -82,6 +83,28 @@ def flights_concerned(inputs: Inputs, run: RunSettings, of_inventory: Column, of
     return union_all(side.select(*inventory.SCHEDULED_FLIGHT) for side in (snapshots, legs)).distinct()
 
 
+def some_trainable_flights(inputs: Inputs, run: RunSettings, flights: DataFrame, days: Collection[date]) -> DataFrame:
+    """``trainable_flights`` for some stored scheduled ``flights``, and for all that depart on some ``days``.
+
+    Only the departure dates of either kind are read, so one old correction costs one more day and not a year.
+    """
+    listed = dict(collect_summary(flights.groupBy("departure_date").count()))
+    inputs = inputs.departing_on([*days, *listed])
+    run = replace(run, training_from=max(min(inputs.departures, default=date.min), run.training_span[0]))
+    marks = F.broadcast(flights) if sum(listed.values()) <= MAX_BROADCAST_KEYS else flights
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        marked = join_on(rows, marks.withColumn("is_listed", F.lit(True)), inventory.SCHEDULED_FLIGHT, "left")
+        return marked.where(F.col("is_listed") | F.col("departure_date").isin(list(days)))
+
+    legs = training_legs(inputs, run).withColumn("designator", F.col("flight_no"))
+    wanted_legs = wanted(matching.by_flight_number(legs)).withColumn("flight_no", F.col("designator"))
+    snapshots = materialize(wanted(training_snapshots(inputs, run)))
+    overlong = hot_keys(key_sample(snapshots), OWN_FLIGHT).where(F.col("sampled") > run.history_days + 1)
+    nested = series.training_series(split_hot(snapshots, overlong)[0], wanted_legs)
+    return series.fully_priced_series(series.repair_prices(series.complete_training_series(nested, run), run))
+
+
 def stored_curves(inputs: Inputs, run: RunSettings) -> DataFrame:
     """The whole booking curves of the trainable own flights, stored for the searches that read them again."""
     return materialize(series.booking_curves(trainable_flights(inputs, run), run).drop("data"))

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,85 +10,76 @@ from pyspark.sql import functions as F
 
 from seatgauge.functions.flights import OWN_FLIGHT
 from seatgauge.jobs import extraction
-from seatgauge.operators import features, matching, series
+from seatgauge.operators import features
 from seatgauge.operators.inventory import SCHEDULED_FLIGHT
 from seatgauge.operators.keyed import join_on, union_all
-from seatgauge.operators.skew import hot_keys, key_sample, split_hot
-from seatgauge.runtime import MAX_BROADCAST_KEYS, broadcast_if_small, collect_summary, materialize, summary_frame
-from seatgauge.settings import RunSettings
+from seatgauge.runtime import collect_summary, materialize, summary_frame
+from seatgauge.settings import RunSettings, days_from
+from seatgauge.sources.append_table import AppendTable
+from seatgauge.sources.change_log import ChangeLog
 from seatgauge.sources.inputs import Inputs
 from seatgauge.sources.layout import Layout
-from seatgauge.sources.versioned_table import VersionedTable
+from seatgauge.sources.schemas import ddl
 
+TRAINING_INPUTS = ("inventory", "fare_history")
+# The log of finished rolls: the batch written, its span, and each input's latest load in microseconds since 1970.
+ROLLS = {"batch": "bigint", "first_day": "date", "last_day": "date", **dict.fromkeys(TRAINING_INPUTS, "bigint")}
 
-def scoring_feature_table(spark: SparkSession, path: str) -> VersionedTable:
+
+def scoring_feature_table(spark: SparkSession, path: str) -> ChangeLog:
     """The table of past runs' scoring features."""
-    return VersionedTable(spark, path, Layout.by_date("run_date", "day"))
+    return ChangeLog(spark, path, ["run_date"], Layout.by_date("run_date", "day"))
 
 
-def backfill_scoring_features(
-    inputs: Inputs, table: VersionedTable, run_dates: Sequence[date], run: RunSettings
-) -> None:
+def backfill_scoring_features(inputs: Inputs, table: ChangeLog, run_dates: Sequence[date], run: RunSettings) -> None:
     """Rebuild the scoring features of these run dates. All other dates stay as they are."""
-    table.replace(extraction.past_scoring_features(inputs, run_dates, run), [day.isoformat() for day in run_dates])
+    rebuilt = extraction.past_scoring_features(inputs, run_dates, run)
+    table.write(rebuilt, removed=_dates(inputs.spark, "run_date", run_dates) if table.batches else None)
 
 
-def training_feature_table(spark: SparkSession, path: str, grain: str = "month") -> VersionedTable:
+def training_feature_table(spark: SparkSession, path: str, grain: str = "month") -> ChangeLog:
     """The table of training features. ``added_on`` is the run date on which a flight entered it."""
-    return VersionedTable(spark, path, Layout.by_date("departure_date", grain))
+    return ChangeLog(spark, path, SCHEDULED_FLIGHT, Layout.by_date("departure_date", grain))
 
 
-def roll_training_features(inputs: Inputs, table: VersionedTable, run: RunSettings) -> None:
+def roll_training_features(inputs: Inputs, table: ChangeLog, run: RunSettings) -> None:
     """Make the table equal to the run's training features, building it if it does not exist.
 
-    Only flights that enter the training span, or that a row loaded since the last update concerns, are computed
-    and written. Partitions that leave the span go without being read. The table records how far it has read, in the
-    same step that changes its rows.
+    Only flights that enter the training span, or that a row loaded since the last roll concerns, are read, computed
+    and written. A roll that stopped after changing the table, but before logging that, makes the next one redo all.
     """
-    seen = table.progress.get("last_loads", {})
+    rolls = AppendTable(inputs.spark, (table.folder / "rolls").path, ROLLS)
+    previous = rolls.read().where(F.col("batch") == table.last_batch).first() if table.batches else None
     # The last load that was seen may have been incomplete, so it counts as late too.
-    is_late = {name: _loaded_from(seen.get(name)) for name in ("inventory", "fare_history")}
-    progress = {"span": [day.isoformat() for day in run.training_span], "last_loads": _last_loads(inputs, is_late)}
-    if not table.exists:
+    is_late = {name: _loaded_from(previous[name] if previous else None) for name in TRAINING_INPUTS}
+    last_loads = _last_loads(inputs, is_late)
+    if table.batches:
+        changed = materialize(extraction.flights_concerned(inputs, run, *is_late.values()))
+        _update(inputs, table, run, changed, days_from(previous.first_day, previous.last_day) if previous else [])
+    else:
         flights = extraction.trainable_flights(inputs, run).withColumn("added_on", F.lit(run.run_date))
         # Flights are arranged before they are expanded, as they are a fraction of the size of their rows.
-        table.change(features.training_features(table.layout.arrange(flights), run), **progress)
-        return
+        table.write_arranged(features.training_features(table.layout.arrange(flights), run))
+    finished = (table.last_batch, *run.training_span, *map(last_loads.get, TRAINING_INPUTS))
+    rolls.load(summary_frame(inputs.spark, [finished], ddl(ROLLS)), str(table.last_batch))
+
 
-    changed = materialize(extraction.flights_concerned(inputs, run, is_late["inventory"], is_late["fare_history"]))
-    rebuilt = _rebuilt_flights(inputs, changed, [date.fromisoformat(day) for day in table.progress["span"]], run)
+def _update(inputs: Inputs, table: ChangeLog, run: RunSettings, changed: DataFrame, held: Sequence[date]) -> None:
+    """Redo the ``changed`` flights, and move the table from the departure dates that it is known to have ``held``."""
+    span = set(days_from(*run.training_span))
+    rebuilt = extraction.some_trainable_flights(inputs, run, changed, span - set(held))
     earlier = materialize(table.read_keys(changed).select(*OWN_FLIGHT, "added_on").distinct())
     dated = join_on(rebuilt, earlier, OWN_FLIGHT, "left")
     flights = table.layout.arrange(dated.withColumn("added_on", F.coalesce("added_on", F.lit(run.run_date))))
 
-    ends = table.partitions_of(summary_frame(inputs.spark, zip(run.training_span), "departure_date date"))
-    outside = [label for label in table.partitions if not min(ends) <= label <= max(ends)]
-    expired = table.read(ends).where(~F.col("departure_date").between(*run.training_span))
-    removed = materialize(union_all(rows.select(*SCHEDULED_FLIGHT) for rows in (earlier, expired)).distinct())
-    table.change(features.training_features(flights, run), removed, outside, **progress)
+    leaving = table.partitions_of(_dates(inputs.spark, "departure_date", set(held) - span)) if held else None
+    expired = table.read(leaving).where(~F.col("departure_date").between(*run.training_span))
+    removed = union_all(rows.select(*SCHEDULED_FLIGHT) for rows in (earlier, expired)).distinct()
+    table.write_arranged(features.training_features(flights, run), removed)
 
 
-def _rebuilt_flights(inputs: Inputs, changed: DataFrame, earlier_span: Sequence[date], run: RunSettings) -> DataFrame:
-    """The trainable series of the flights that have changed, or that did not depart in the earlier span.
-
-    Both kinds share one scan, which starts at the first such departure.
-    """
-    first, last = run.training_span
-    if first >= earlier_span[0]:
-        first_changed = changed.agg(F.min("departure_date")).first()[0] or last
-        run = replace(run, training_from=max(first, min(first_changed, earlier_span[1])))
-    marks = broadcast_if_small(changed, MAX_BROADCAST_KEYS).withColumn("is_changed", F.lit(True))
-
-    def stale(rows: DataFrame) -> DataFrame:
-        marked = join_on(rows, marks, SCHEDULED_FLIGHT, "left")
-        return marked.where(F.col("is_changed") | ~F.col("departure_date").between(*earlier_span))
-
-    legs = extraction.training_legs(inputs, run).withColumn("designator", F.col("flight_no"))
-    stale_legs = stale(matching.by_flight_number(legs)).withColumn("flight_no", F.col("designator"))
-    snapshots = materialize(stale(extraction.training_snapshots(inputs, run)))
-    overlong = hot_keys(key_sample(snapshots), OWN_FLIGHT).where(F.col("sampled") > run.history_days + 1)
-    flights = series.training_series(split_hot(snapshots, overlong)[0], stale_legs)
-    return series.fully_priced_series(series.repair_prices(series.complete_training_series(flights, run), run))
+def _dates(spark: SparkSession, name: str, days: Iterable[date]) -> DataFrame:
+    return summary_frame(spark, zip(days), f"{name} date")
 
 
 def _loaded_from(microseconds: int | None) -> Column:

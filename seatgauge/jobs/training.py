@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from seatgauge.functions.measures import mean_absolute_error
 from seatgauge.jobs import extraction
 from seatgauge.models.boosting import ModelSet, fit_models
-from seatgauge.models.refresh import RefreshPolicy, extend_models, unseen_flights
+from seatgauge.models.refresh import RefreshPolicy, extend_models, recent_training_set
 from seatgauge.models.store import ModelStore, UnfitModel
 from seatgauge.models.training_set import TrainingSet
+from seatgauge.operators.keyed import union_all
 from seatgauge.runtime import collect_summary, concurrently, materialize, new_folder, summary_frame
-from seatgauge.settings import BUSINESS_UTC_OFFSET, RunSettings
+from seatgauge.settings import BUSINESS_UTC_OFFSET, RunSettings, days_from
 from seatgauge.sources.inputs import Inputs
 
 log = logging.getLogger(__name__)
@@ -48,11 +49,7 @@ def prepare_all_countries(inputs: Inputs, run: RunSettings) -> TrainingSet:
 
 def train_models(inputs: Inputs, run: RunSettings) -> ModelSet:
     """Fit a model for each country that has settings and training rows, and log its training error."""
-    return fit_and_log(prepare_training(inputs, run))
-
-
-def fit_and_log(training: TrainingSet) -> ModelSet:
-    """``train_models`` on a training set that is already prepared."""
+    training = prepare_training(inputs, run)
     models = fit_models(training).with_training_errors(training)
     for country in training.run.trees:
         if (country,) in models.models:
@@ -99,13 +96,13 @@ def refresh_models(
 ) -> DataFrame:
     """Bring saved models up to the run date, save them in ``target``, and report one row per country.
 
-    New trees are fitted only to the flights that have flown, or got late rows, since a model last learned. Outliers
-    among those are judged against the whole training span. ``mae_before`` is the old model's error on them, and
-    ``mae_after`` that of the new one, which has seen them. ``errors_on`` tests models on later flights.
+    Only the flights that have flown, or got late rows, since a model last learned are read, searched for outliers and
+    fitted. The whole span is read for a country only if the policy has it trained anew. ``mae_before`` is the old
+    model's error on the new flights, and ``mae_after`` that of the new one, which has seen them.
     """
     old = previous.load(run.lags, run.trees)
-    whole_span = prepare_training(inputs, run)
-    recent = unseen_flights(whole_span, old, partial(_loaded_since, inputs, run))
+    yardstick = previous.yardstick(country for country, in old.models)
+    recent = recent_training_set(_unseen_flights(inputs, old, run), old, yardstick, run)
     sizes = {country: (group.flights, group.row_count) for (country,), group in recent.groups.items()}
     sizes = {country: sizes.get(country, (0, 0)) for country in run.trees}
     before = errors_on(old, recent.series, run)
@@ -117,9 +114,12 @@ def refresh_models(
 
     to_extend = [(country,) for country, action in actions.items() if action == "extended"]
     to_train = [country for country, action in actions.items() if action in ("trained", "retrained")]
-    trained = fit_and_log(replace(whole_span, run=run.for_countries(to_train))).models if to_train else {}
-    new = replace(old, models={**old.models, **extend_models(old, recent, to_extend, policy), **trained})
-    target.save(new)
+    trained = train_models(inputs, run.for_countries(to_train)) if to_train else replace(old, models={})
+    carried = {key: model for key, model in old.models.items() if key not in trained.models}
+    carried |= extend_models(old, recent, to_extend, policy)
+    target.save(replace(old, models=carried, yardstick=recent.yardstick))
+    target.save(trained)
+    new = replace(old, models=carried | trained.models)
 
     after = errors_on(new, recent.series, run)
     report = []
@@ -136,6 +136,17 @@ def errors_on(models: ModelSet, trainable: DataFrame, run: RunSettings) -> dict[
     return dict(collect_summary(predicted.groupBy("country").agg(mean_absolute_error("prediction"))))
 
 
+def _unseen_flights(inputs: Inputs, models: ModelSet, run: RunSettings) -> DataFrame:
+    """The stored trainable series that departed or changed since their country's model last learned."""
+    last_learned = {country: model.ensembles[-1].run_date for (country,), model in models.models.items()}
+    parts = []
+    for day in set(last_learned.values()) or {run.run_date}:
+        own = inputs.for_countries(*[country for country, learned in last_learned.items() if learned == day])
+        changed, flown = materialize(_loaded_since(own, run, day)), days_from(day, run.training_span[1])
+        parts.append(extraction.some_trainable_flights(own, run, changed, flown))
+    return materialize(union_all(parts))
+
+
 def _loaded_since(inputs: Inputs, run: RunSettings, day: date) -> DataFrame:
     """The flights that got rows on the business days from ``day`` to yesterday."""
     start, end = (datetime.combine(each, time(), timezone(BUSINESS_UTC_OFFSET)) for each in (day, run.run_date))

@@ -17,6 +17,7 @@ from seatgauge.models.training_set import (
     GroupKey,
     GroupSummary,
     TrainingSet,
+    Yardstick,
     encode_flights,
     in_group,
     labelled_rows,
@@ -65,12 +66,16 @@ class Model:
 
 @dataclass(frozen=True)
 class ModelSet:
-    """The models of several groups, applied together in one pass over the rows."""
+    """The models of several groups, applied together in one pass over the rows.
+
+    Models that were just fitted bring the ``yardstick`` of their outliers, to be saved with them for a later refresh.
+    """
 
     spark: SparkSession
     models: Mapping[GroupKey, Model]
     lags: int
     by: tuple[str, ...] = BY_COUNTRY
+    yardstick: Yardstick | None = None
 
     @cached_property
     def columns(self) -> DataFrame:
@@ -170,9 +175,9 @@ def stored_examples(matrix: DataFrame, label: Column | None = None) -> DataFrame
     return materialize(matrix.select((F.col("lf") if label is None else label).alias("label"), "features"))
 
 
-def fit_trees(examples: DataFrame, settings: TreeSettings) -> GBTRegressionModel:
-    """Fit squared-error boosted trees on ``stored_examples``."""
-    regressor = GBTRegressor(
+def tree_regressor(settings: TreeSettings) -> GBTRegressor:
+    """The estimator of squared-error boosted trees with these settings."""
+    return GBTRegressor(
         lossType="squared",
         maxDepth=settings.max_depth,
         maxIter=settings.rounds,
@@ -184,7 +189,15 @@ def fit_trees(examples: DataFrame, settings: TreeSettings) -> GBTRegressionModel
         checkpointInterval=CHECKPOINT_INTERVAL,
         seed=SEED,
     )
-    return regressor.fit(examples)
+
+
+def fit_trees(examples: DataFrame, settings: TreeSettings, validation: DataFrame | None = None) -> GBTRegressionModel:
+    """Fit trees on ``stored_examples``. With ``validation`` examples, the first tree that harms them ends the fit."""
+    regressor = tree_regressor(settings)
+    if validation is None:
+        return regressor.fit(examples)
+    both = examples.withColumn("validates", F.lit(False)).union(validation.withColumn("validates", F.lit(True)))
+    return regressor.setParams(validationIndicatorCol="validates", validationTol=0.0).fit(both)
 
 
 def fit_variants(training: TrainingSet, variants: Mapping[GroupKey, Mapping[str, float]]) -> dict[GroupKey, Model]:
@@ -210,4 +223,5 @@ def fit_variants(training: TrainingSet, variants: Mapping[GroupKey, Mapping[str,
 
 def fit_models(training: TrainingSet) -> ModelSet:
     """Fit one model per group, with the settings of its country."""
-    return ModelSet(training.flights.sparkSession, fit_variants(training, {(): {}}), training.run.lags, training.by)
+    models = fit_variants(training, {(): {}})
+    return ModelSet(training.flights.sparkSession, models, training.run.lags, training.by, training.yardstick)

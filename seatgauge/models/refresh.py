@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
@@ -12,10 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatgauge.models.boosting import Ensemble, Model, ModelSet, fit_trees, stored_examples
-from seatgauge.models.training_set import GroupKey, TrainingSet, encode_flights, with_input_vector
-from seatgauge.operators.inventory import SCHEDULED_FLIGHT
-from seatgauge.operators.keyed import join_on, union_all
+from seatgauge.models.training_set import GroupKey, TrainingSet, Yardstick, encode_flights, with_input_vector
+from seatgauge.operators.inventory import SCHEDULED_FLIGHT, training_window
+from seatgauge.operators.keyed import join_on
+from seatgauge.operators.outliers import drop_new_outliers
+from seatgauge.operators.series import booking_curves
 from seatgauge.runtime import concurrently, materialize
+from seatgauge.settings import RunSettings
 
 
 @dataclass(frozen=True)
@@ -47,20 +49,18 @@ class RefreshPolicy:
         return "retrained" if has_slipped else "extended"
 
 
-def unseen_flights(whole_span: TrainingSet, models: ModelSet, loaded_since: Callable[[date], DataFrame]) -> TrainingSet:
-    """The usable flights that departed or changed since their country's model last learned, encoded with its inputs.
+def recent_training_set(unseen: DataFrame, models: ModelSet, saved: Yardstick, run: RunSettings) -> TrainingSet:
+    """The usable ones of some stored trainable series that the models have not seen, encoded with the models' inputs.
 
-    ``loaded_since`` gives the scheduled flights that got rows from a day on.
+    Their curves join the saved ones, where they replace earlier versions and what has left the training span goes. They
+    are judged among all those, by the threshold of their country's last full fit.
     """
-    last_learned = {country: model.ensembles[-1].run_date for (country,), model in models.models.items()}
-    parts = [whole_span.series.limit(0)]
-    for day in sorted(set(last_learned.values())):
-        countries = [country for country, learned in last_learned.items() if learned == day]
-        own = whole_span.series.where(F.col("country").isin(countries))
-        marked = join_on(own, loaded_since(day).withColumn("is_changed", F.lit(True)), SCHEDULED_FLIGHT, "left")
-        parts.append(marked.where(F.col("is_changed") | (F.col("departure_date") >= day)).drop("is_changed"))
-    flights = materialize(encode_flights(union_all(parts), models.columns, models.by))
-    return TrainingSet(flights, models.columns, whole_span.run)
+    new, flight = booking_curves(unseen, run), ["country", *SCHEDULED_FLIGHT]
+    unchanged = join_on(training_window(saved.curves, run), new.select(*flight), flight, "anti")
+    known = materialize(unchanged.unionByName(new.select(*saved.curves.columns)))
+    usual = drop_new_outliers(new, known, saved.thresholds, run.outliers).drop("curve")
+    flights = materialize(encode_flights(usual, models.columns, models.by))
+    return TrainingSet(flights, models.columns, run, yardstick=replace(saved, curves=known))
 
 
 def extend_models(

@@ -1,4 +1,4 @@
-"""Saved models: a folder per country, holding its trees and a description with its settings and inputs."""
+"""Saved models: a folder per country, holding its trees, the booking curves it saw, and a description."""
 
 from __future__ import annotations
 
@@ -14,13 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatgauge.models.boosting import Ensemble, Model, ModelSet
-from seatgauge.models.training_set import GroupSummary
+from seatgauge.models.training_set import GroupSummary, Yardstick
 from seatgauge.operators.encoding import kind_of
 from seatgauge.operators.features import numeric_names
-from seatgauge.runtime import concurrently, summary_frame
+from seatgauge.runtime import collect_summary, concurrently, summary_frame
 from seatgauge.sources.files import Location
+from seatgauge.sources.schemas import ddl
 
 DESCRIPTION = "model.json"
+CURVES = {
+    "country": "string",
+    "route": "string",
+    "departure_date": "date",
+    "flight_no": "bigint",
+    "curve": "array<double>",
+}
 
 # The fields that are read from the table of tree nodes which MLlib saves with a model.
 NODE_SCHEMA = (
@@ -46,7 +54,26 @@ class ModelStore:
 
     def save(self, models: ModelSet) -> None:
         """Save each country's model. A country that already has one here is refused."""
-        concurrently(self.spark, [partial(self._save, country, model) for (country,), model in models.models.items()])
+        yardstick = models.yardstick
+        thresholds = dict(collect_summary(yardstick.thresholds)) if yardstick else {}
+
+        def save_country(country: str, model: Model) -> None:
+            judged_by = None
+            if country in thresholds:
+                judged_by = {"threshold": thresholds[country], "folder": f"curves-{uuid.uuid4().hex}"}
+                curves = yardstick.curves.where(F.col("country") == country).select(*CURVES)
+                curves.write.parquet(self._file(country, judged_by["folder"]).path)
+            self._save(country, model, judged_by)
+
+        concurrently(self.spark, [partial(save_country, *key, model) for key, model in models.models.items()])
+
+    def yardstick(self, countries: Iterable[str]) -> Yardstick:
+        """The booking curves and the outlier thresholds that were saved with these countries' models."""
+        saved = {name: found for name in countries if (found := self._describe(name).get("yardstick"))}
+        paths = [self._file(name, found["folder"]).path for name, found in saved.items()]
+        thresholds = [(name, found["threshold"]) for name, found in saved.items()]
+        curves = self.spark.read.schema(ddl(CURVES)).parquet(*paths)
+        return Yardstick(curves, summary_frame(self.spark, thresholds, "country string, threshold double"))
 
     def load(self, lags: int, countries: Iterable[str] | None = None) -> ModelSet:
         """The saved models of these countries, or of all. They must have been trained with ``lags`` lags."""
@@ -93,7 +120,7 @@ class ModelStore:
     def _describe(self, country: str) -> dict[str, Any]:
         return self._file(country, DESCRIPTION).read_json()
 
-    def _save(self, country: str, model: Model) -> None:
+    def _save(self, country: str, model: Model, yardstick: dict[str, Any] | None) -> None:
         ensembles = []
         for ensemble in model.ensembles:
             folder = f"trees-{uuid.uuid4().hex}"
@@ -112,6 +139,7 @@ class ModelStore:
             "fitted_on": asdict(model.fitted_on),
             "errors": {"train_mae": model.train_mae, "baseline_mae": model.baseline_mae},
             "ensembles": ensembles,
+            "yardstick": yardstick,
         }
         self._file(country, DESCRIPTION).write_json(description)
 

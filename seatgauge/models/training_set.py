@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from seatgauge.functions.flights import OWN_FLIGHT
 from seatgauge.functions.measures import array_sum
 from seatgauge.operators import encoding, features
-from seatgauge.operators.outliers import BY_COUNTRY, drop_outlier_flights
+from seatgauge.operators.outliers import BY_COUNTRY, drop_outlier_flights, screen_flights
 from seatgauge.operators.series import booking_curve, booking_curves
 from seatgauge.runtime import collect_summary, concurrently, materialize
 from seatgauge.settings import RunSettings
@@ -38,6 +38,14 @@ class GroupSummary:
     mean_lf: float
 
 
+@dataclass(frozen=True)
+class Yardstick:
+    """What outliers were judged by: every flight's booking ``curves``, and each group's ``thresholds``."""
+
+    curves: DataFrame
+    thresholds: DataFrame
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Encoded own flights without outliers, for one model per group of ``by``.
@@ -50,13 +58,16 @@ class TrainingSet:
     columns: DataFrame
     run: RunSettings
     by: tuple[str, ...] = BY_COUNTRY
+    yardstick: Yardstick | None = None
 
     @classmethod
     def prepare(cls, trainable: DataFrame, run: RunSettings, by: Sequence[str] = BY_COUNTRY) -> TrainingSet:
         """From stored trainable series. Inputs are fixed after outliers go, but before zero labels do."""
-        inliers = usual_flights(trainable, run, by)
+        curves = booking_curves(trainable, run)
+        inliers, thresholds = screen_flights(curves, run.outliers, by)
         columns = materialize(encoding.feature_columns(features.attach_flight_attributes(inliers), run.lags, by))
-        return cls(materialize(encode_flights(inliers, columns, by)), columns, run, tuple(by))
+        flights = materialize(encode_flights(inliers.drop("curve"), columns, by))
+        return cls(flights, columns, run, tuple(by), Yardstick(curves.drop("data"), thresholds))
 
     @property
     def series(self) -> DataFrame:
@@ -71,8 +82,7 @@ class TrainingSet:
     @cached_property
     def groups(self) -> dict[GroupKey, GroupSummary]:
         """The groups that have matrix rows, largest first."""
-        labels = F.filter(booking_curve(self.run), lambda lf: lf != 0)
-        labelled = self.flights.select(*self.by, labels.alias("labels")).where(F.size("labels") > 0)
+        labelled = self.flights.select(*self.by, nonzero_curve(self.run).alias("labels")).where(F.size("labels") > 0)
         sizes = labelled.groupBy(F.struct(*self.by).alias("key")).agg(
             F.count("*").alias("flights"),
             F.sum(F.size("labels")).alias("row_count"),
@@ -91,16 +101,25 @@ class TrainingSet:
         }
 
     def group_matrix(self, key: GroupKey) -> DataFrame:
-        """One group's matrix rows with ``features``, in tasks and an order that depend on that group alone.
-
-        MLlib samples rows by their position, so this makes a fit repeatable and independent of other groups.
-        """
+        """One group's matrix rows with ``features``, in tasks and an order that depend on that group alone."""
         group = self.groups[key]
-        cores = self.flights.sparkSession.sparkContext.defaultParallelism
-        most, least = (math.ceil(group.row_count / rows) for rows in (MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK))
-        flights = self.flights.where(in_group(self.by, key)).repartition(max(min(cores, most), least), *OWN_FLIGHT)
-        rows = labelled_rows(flights.sortWithinPartitions(*reversed(OWN_FLIGHT)), self.run)
-        return with_input_vector(rows, self.run.lags, len(group.inputs))
+        flights = in_fitting_order(self.flights.where(in_group(self.by, key)), group.row_count)
+        return with_input_vector(labelled_rows(flights, self.run), self.run.lags, len(group.inputs))
+
+
+def nonzero_curve(run: RunSettings) -> Column:
+    """The labels of an own series' matrix rows."""
+    return F.filter(booking_curve(run), lambda lf: lf != 0)
+
+
+def in_fitting_order(flights: DataFrame, row_count: int) -> DataFrame:
+    """Own flights that give so many matrix rows, dealt to tasks and sorted by their keys.
+
+    MLlib samples rows by their position, so this makes a fit repeatable.
+    """
+    cores = flights.sparkSession.sparkContext.defaultParallelism
+    most, least = (math.ceil(row_count / rows) for rows in (MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK))
+    return flights.repartition(max(min(cores, most), least), *OWN_FLIGHT).sortWithinPartitions(*reversed(OWN_FLIGHT))
 
 
 def in_group(by: Sequence[str], key: GroupKey) -> Column:

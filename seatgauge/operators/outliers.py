@@ -54,7 +54,12 @@ def flag_outliers(curves: DataFrame, settings: OutlierSettings) -> DataFrame:
 
 
 def drop_outlier_flights(curves: DataFrame, settings: OutlierSettings, by: Sequence[str] = BY_COUNTRY) -> DataFrame:
-    """The flights that ``flag_outliers`` would not flag, found with less work.
+    """The flights that ``flag_outliers`` would not flag, found with less work."""
+    return screen_flights(curves, settings, by)[0]
+
+
+def screen_flights(curves: DataFrame, settings: OutlierSettings, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The flights that are no outliers, and each group's ``threshold``.
 
     A search of a curve's own cell bounds its score from above. Only the few curves whose bound comes near
     the threshold need the other cells.
@@ -68,8 +73,17 @@ def drop_outlier_flights(curves: DataFrame, settings: OutlierSettings, by: Seque
         labelled = _settle_highest(bounded, index.nearest_within_reach, by, settings)
     else:
         labelled = _label_exactly(shapes, index, by, settings)
-    outliers = labelled.where("is_outlier").select(*by, F.col("vector").alias("curve"))
-    return curves.join(lookup_table(outliers), [*by, "curve"], "anti")
+    return _without_outliers(curves, labelled, by), labelled.select(*by, "threshold").distinct()
+
+
+def drop_new_outliers(new: DataFrame, known: DataFrame, thresholds: DataFrame, settings: OutlierSettings) -> DataFrame:
+    """The ``new`` flights that stay within given ``thresholds`` among the ``known`` curves, which include their own.
+
+    Neighbours are sought for the new flights alone.
+    """
+    index = _index(_distinct_curves(known, BY_COUNTRY), settings)
+    scored = index.nearest(_distinct_curves(new, BY_COUNTRY), _score_search(settings))
+    return _without_outliers(new, outlier_labels(scored, thresholds, BY_COUNTRY), BY_COUNTRY)
 
 
 def estimate_outliers(curves: DataFrame, settings: OutlierSettings) -> DataFrame:
@@ -93,6 +107,11 @@ def outlier_labels(scored: DataFrame, cutoffs: DataFrame, by: Sequence[str]) ->
     return with_cutoffs.withColumn("is_outlier", F.coalesce(is_above, F.lit(False)))
 
 
+def _without_outliers(curves: DataFrame, labelled: DataFrame, by: Sequence[str]) -> DataFrame:
+    outliers = labelled.where("is_outlier").select(*by, F.col("vector").alias("curve"))
+    return curves.join(lookup_table(outliers), [*by, "curve"], "anti")
+
+
 def _distinct_curves(curves: DataFrame, by: Sequence[str]) -> DataFrame:
     """One query per group and curve, with its number of ``flights``."""
     counted = curves.groupBy(*by, F.col("curve").alias("vector")).agg(F.count("*").alias("flights"))

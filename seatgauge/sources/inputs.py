@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
-from datetime import datetime
+from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,9 +27,9 @@ class Inputs:
     DataFrame for it, for example a catalog table. Fares that are kept per country, without a country column, are
     listed in ``country_tables``: by table and country, a path or 'table:' and a catalog name.
 
-    ``countries`` and ``loaded_before`` become filters directly on the scans, and other countries' own tables are not
-    opened. Jobs put rows that they cannot parse under ``quarantine``, by default the shared folder, and streams take
-    at most ``files_per_batch`` files at a time.
+    ``countries``, ``loaded_before`` and ``departures`` become filters directly on the scans, and other countries' own
+    tables are not opened. Jobs put rows that they cannot parse under ``quarantine``, by default the shared folder, and
+    streams take at most ``files_per_batch`` files at a time.
     """
 
     spark: SparkSession
@@ -40,6 +40,7 @@ class Inputs:
     quarantine: str | None = None
     files_per_batch: int = 1000
     country_tables: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    departures: tuple[date, ...] | None = None
 
     def for_countries(self, *countries: str) -> Inputs:
         """The same inputs with only these countries' airports, competitors and quotes."""
@@ -54,6 +55,10 @@ class Inputs:
         """The same inputs with only the rows loaded before an instant, or with all rows for None."""
         return replace(self, loaded_before=instant)
 
+    def departing_on(self, days: Iterable[date]) -> Inputs:
+        """The same inputs with only the snapshots and quotes of flights that depart on these days."""
+        return replace(self, departures=tuple(sorted(set(days))))
+
     @cached_property
     def airports(self) -> DataFrame:
         """Airport codes and their countries."""
@@ -143,4 +148,14 @@ class Inputs:
                 rows = rows.where(F.col(name).isin(list(self.countries)))
         if self.loaded_before is not None and "loaded_at" in rows.columns:
             rows = rows.where(F.col("loaded_at") < self.loaded_before)
+        if self.departures is not None and "dept_date" in rows.columns:
+            rows = rows.where(F.col("dept_date").isin([text for day in self.departures for text in _spellings(day)]))
+        if self.departures is not None and "outbound_departure_date" in rows.columns:
+            days = list(self.departures)
+            rows = rows.where(F.col("outbound_departure_date").isin(days) | F.col("inbound_departure_date").isin(days))
         return rows
+
+
+def _spellings(day: date) -> set[str]:
+    """All well-formed texts of a date. Unlike the parsed date, they can be looked for by the scan."""
+    return {f"{day.year:04}-{day.month:0{month}}-{day.day:0{width}}" for month in (1, 2) for width in (1, 2)}

@@ -11,6 +11,7 @@ from seatgauge import Inputs
 from seatgauge.jobs import extraction, feature_tables, merging
 from seatgauge.operators.inventory import typed_snapshots
 from seatgauge.plans import replays, replays_sql
+from seatgauge.sources.append_table import AppendTable
 from tests.compare import assert_same_rows, run_sql
 from tests.made_up import RUN_DATE, as_frame, instant, read_tables
 from tests.trial import TRIAL_RUN
@@ -23,9 +24,9 @@ def shuffled_loads(spark, folder, table):
     return [as_frame(spark, table, rows[start::3]) for start in (0, 1, 2, 0)]
 
 
-def rows_written(table_folder, version):
-    """The rows and removed keys that one version of a table wrote."""
-    return sum(pq.read_metadata(file).num_rows for file in table_folder.glob(f"*/{version:010d}-*/*/*.parquet"))
+def rows_written(table_folder, batch):
+    """The rows and removed keys that one batch of a table wrote."""
+    return sum(pq.read_metadata(file).num_rows for file in table_folder.glob(f"changes/load={batch}/*/*.parquet"))
 
 
 def test_correcting_one_row_in_a_hundred_in_every_month_writes_little(spark, small_dir, tmp_path):
@@ -34,13 +35,13 @@ def test_correcting_one_row_in_a_hundred_in_every_month_writes_little(spark, sma
     merging.merge_snapshots(table, snapshots)
     stored, chosen = table.read().count(), table.read().sample(0.01, seed=0)
     merging.merge_snapshots(table, chosen.withColumn("loaded_at", F.lit(instant(date(2025, 1, 1)))))
-    assert len(table.partitions_of(chosen)) > 12 and rows_written(tmp_path, 2) < 0.03 * stored
+    assert len(table.partitions_of(chosen)) > 12 and rows_written(tmp_path, 1) < 0.03 * stored
     assert table.read().agg(F.count("*"), F.count_if(F.year("loaded_at") == 2025)).first() == (stored, chosen.count())
 
 
 def test_rolling_on_by_a_week_writes_little(spark, small_dir, tmp_path):
     replays.roll_training_features(spark, small_dir, output=str(tmp_path))
-    assert 0 < rows_written(tmp_path, 2) < 0.1 * rows_written(tmp_path, 1)
+    assert 0 < rows_written(tmp_path, 1) < 0.1 * rows_written(tmp_path, 0)
 
 
 def test_snapshots_merge_in_any_order(spark, odd_dir, tmp_path):
@@ -80,6 +81,20 @@ def test_rolling_in_several_steps_equals_building_anew(spark, odd_dir, tmp_path)
     assert_same_rows(table.read(), rolled)
 
 
+def test_a_roll_that_stopped_before_it_was_logged_is_made_good_by_the_next(spark, odd_dir, tmp_path, monkeypatch):
+    def stop_at_the_log(table, rows, load_id, load=AppendTable.load):
+        if table.name.endswith("rolls"):
+            raise InterruptedError
+        load(table, rows, load_id)
+
+    inputs, table = Inputs(spark, odd_dir), feature_tables.training_feature_table(spark, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(AppendTable, "load", stop_at_the_log)
+        feature_tables.roll_training_features(inputs, table, TRIAL_RUN.on(date(2023, 11, 15)))
+    feature_tables.roll_training_features(inputs, table, TRIAL_RUN)
+    assert_same_rows(table.read().drop("added_on"), extraction.training_features(inputs, TRIAL_RUN))
+
+
 @pytest.mark.parametrize("country", ["CL", "nowhere"])
 def test_backfilling_a_date_again_replaces_only_that_date(spark, tiny_dir, tmp_path, country):
     inputs, table = Inputs(spark, tiny_dir), feature_tables.scoring_feature_table(spark, str(tmp_path))
