@@ -22,7 +22,7 @@ from seatgauge.sources.append_table import AppendTable
 from seatgauge.sources.catalog_table import CatalogTable
 from seatgauge.sources.files import catalog_name
 from seatgauge.sources.inputs import Inputs
-from seatgauge.sources.schemas import ESTIMATES, STORED_ESTIMATES
+from seatgauge.sources.schemas import ESTIMATES, STORED_ESTIMATES, SchemaMismatch
 
 log = logging.getLogger(__name__)
 
@@ -49,9 +49,14 @@ class CountryOutcome:
 
 
 def estimate_table(spark: SparkSession, target: str) -> EstimateTable:
-    """The table that all runs publish to: a folder, or 'table:' and a catalog name. An unfit one is refused."""
-    name = catalog_name(target)
-    table = CatalogTable(spark, name, STORED_ESTIMATES) if name else AppendTable(spark, target, STORED_ESTIMATES)
+    """The table that all runs publish to: a folder, or 'table:' and a catalog name. An unfit one is refused.
+
+    A catalog table that already exists needs no more than the eight published columns.
+    """
+    if name := catalog_name(target):
+        table = CatalogTable(spark, name, STORED_ESTIMATES, optional=STORED_ESTIMATES.keys() - ESTIMATES)
+    else:
+        table = AppendTable(spark, target, STORED_ESTIMATES)
     table.check()
     return table
 
@@ -81,13 +86,17 @@ def publish_scored(target: EstimateTable, scored: DataFrame, run: RunSettings) -
     return publish(target, materialize(prediction_output(scored, F.lit(run.run_date), keep=["country"])))
 
 
-def estimate_country(inputs: Inputs, target: str, country: str, run: RunSettings | None = None) -> CountryOutcome:
+def estimate_country(
+    inputs: Inputs, target: str, country: str, run: RunSettings | None = None, store: ModelStore | None = None
+) -> CountryOutcome:
     """The daily run: train one country's model, score its competitors, and append the estimates.
 
-    Without ``run``, the default settings apply and the run date is today's business date.
+    Without ``run``, the default settings apply and the run date is today's business date. With a ``store``, the
+    model is kept there, and a second run of the day, into this target or another, does not train again.
     """
     run, table = (run or RunSettings()).for_countries([country]), estimate_table(inputs.spark, target)
-    models, estimates = _estimate(inputs, run, partial(training.train_models, inputs, run))
+    train = partial(training.saved_or_trained, inputs, store) if store else partial(training.train_models, inputs)
+    models, estimates = _estimate(inputs, run, partial(train, run))
     return _outcome(country, models, publish(table, estimates))
 
 
@@ -102,6 +111,8 @@ class NightlyRun:
         self.inputs = inputs
         self.run = run or RunSettings()
         self.table = estimate_table(inputs.spark, target)
+        if isinstance(self.table, CatalogTable) and not self.table.remembers_loads:
+            raise SchemaMismatch(f"{target} lacks the column load_id, by which a restart knows what is loaded")
         self._work = self.table.folder / "_runs" / self.run.run_date.isoformat()
 
     def steps(self, countries: Sequence[str]) -> Iterator[CountryOutcome]:

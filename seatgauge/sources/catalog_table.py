@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatgauge.runtime import shared_folder
 from seatgauge.sources.files import Location
-from seatgauge.sources.schemas import ddl, require_same_columns
+from seatgauge.sources.schemas import SchemaMismatch, ddl, require_same_columns
 
 LOAD_ID = "load_id"
 
@@ -18,17 +18,25 @@ LOAD_ID = "load_id"
 class CatalogTable:
     """The counterpart of ``AppendTable`` for a table that is addressed as ``database.table``.
 
-    The table is created, in the session's default format, if it is absent, and refused if its columns do not fit.
-    A load is one insert, so it is as atomic as that format's commit, and a failed one adds no rows. Each row also
-    stores its ``load_id``.
+    An absent table is created, in the session's default format, with all ``columns`` and each row's ``load_id``. An
+    existing one is never altered. Its columns are matched by name; it may lack the ``optional`` ones and the load id,
+    and any further ones get their defaults. A load is one insert, so it is as atomic as the table's format makes it, and
+    a failed one adds no rows.
     """
 
-    def __init__(self, spark: SparkSession, name: str, columns: Mapping[str, str]) -> None:
+    def __init__(
+        self, spark: SparkSession, name: str, columns: Mapping[str, str], optional: Collection[str] = ()
+    ) -> None:
         self.spark = spark
         self.name = name
         self.columns = dict(columns)
-        self._stored = {**columns, LOAD_ID: "string"}
-        spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({ddl(self._stored)})", [name])
+        self._known, self._optional = {**columns, LOAD_ID: "string"}, {*optional, LOAD_ID}
+        spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({ddl(self._known)})", [name])
+
+    @property
+    def remembers_loads(self) -> bool:
+        """Whether the table can tell which loads it holds."""
+        return LOAD_ID in self._stored()
 
     @property
     def folder(self) -> Location:
@@ -37,26 +45,35 @@ class CatalogTable:
         return Location(self.spark, details.get("Location") or f"{shared_folder(self.spark)}/{self.name}")
 
     def check(self) -> None:
-        """Refuse a stored table whose columns or types are not the declared ones."""
-        require_same_columns(self.name, self.spark.table(self.name).dtypes, self._stored)
+        """Refuse a stored table that lacks a column which is not optional, or gives a declared one another type."""
+        stored = self._stored()
+        needed = {name: kind for name, kind in self._known.items() if name in stored or name not in self._optional}
+        if not needed.items() <= stored.items():
+            raise SchemaMismatch(f"{self.name} has the columns {ddl(stored)}; expected {ddl(needed)}")
 
     def read(self) -> DataFrame:
-        """All rows loaded so far."""
-        return self.spark.table(self.name).select(*self.columns)
+        """All rows loaded so far, with nulls for the optional columns that the table lacks."""
+        stored = self._stored()
+        absent = {name: F.lit(None).cast(kind) for name, kind in self.columns.items() if name not in stored}
+        return self.spark.table(self.name).withColumns(absent).select(*self.columns)
 
     def has_load(self, load_id: str) -> bool:
-        """Whether the load with this id is in the table."""
-        return not self.spark.table(self.name).where(F.col(LOAD_ID) == load_id).isEmpty()
+        """Whether the load with this id is known to be in the table."""
+        return self.remembers_loads and not self.spark.table(self.name).where(F.col(LOAD_ID) == load_id).isEmpty()
 
     def append(self, batch: DataFrame, load_id: str | None = None) -> int:
         """Add a batch as one load, and return its number of rows.
 
-        Nothing is written for an empty batch, or for a ``load_id`` that is already in the table.
+        Nothing is written for an empty batch, or for a ``load_id`` that is known to be in the table.
         """
         require_same_columns("the batch", batch.dtypes, self.columns)
         self.check()
         if load_id and self.has_load(load_id) or not (count := batch.count()):
             return 0
         stamped = batch.withColumn(LOAD_ID, F.lit(load_id or uuid.uuid4().hex))
-        stamped.select(*self.spark.table(self.name).columns).write.insertInto(self.name)
+        rows = stamped.select(*[name for name in self._stored() if name in self._known])
+        self.spark.sql("INSERT INTO IDENTIFIER(:target) BY NAME SELECT * FROM {rows}", {"target": self.name}, rows=rows)
         return count
+
+    def _stored(self) -> dict[str, str]:
+        return {name.lower(): kind for name, kind in self.spark.table(self.name).dtypes}
