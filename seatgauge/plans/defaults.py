@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import logging
 import os
 from datetime import date
 
 from seatgauge.settings import RunSettings
 
+log = logging.getLogger(__name__)
+
 
 def default_run() -> RunSettings:
     """Today's run, with each country's full number of trees.
 
     A scheduler or notebook can name another day in ``SEATGAUGE_RUN_DATE``, and ask for a quick trial by naming a
-    number of trees in ``SEATGAUGE_ROUNDS``.
+    number of trees in ``SEATGAUGE_ROUNDS``. Both are inherited unnoticed, so each use of them is logged as a warning.
     """
     run, day, rounds = RunSettings(), os.environ.get("SEATGAUGE_RUN_DATE"), os.environ.get("SEATGAUGE_ROUNDS")
     if day:
+        log.warning("SEATGAUGE_RUN_DATE is set: working for %s and not for today", day)
         run = run.on(date.fromisoformat(day))
-    return run.with_trees(rounds=int(rounds)) if rounds else run
+    if rounds:
+        log.warning("SEATGAUGE_ROUNDS is set: any models are trials of %s trees, and unfit to publish", rounds)
+        run = run.with_trees(rounds=int(rounds))
+    return run
