@@ -2,6 +2,9 @@
 
 from seatgauge.plans.fragments_sql import ALL_QUOTES, OWN_FLIGHT, same
 from seatgauge.plans.own_flights_sql import TRAINING_FEATURES, TYPED_INVENTORY
+from seatgauge.plans.steps.quotes_sql import ATTACH_FARES
+
+COLOCATED_PRICED_INVENTORY = ATTACH_FARES
 
 APPEND_ESTIMATES = """
 SELECT * EXCLUDE (loaded_at) FROM estimate_log
