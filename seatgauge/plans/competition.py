@@ -10,7 +10,7 @@ from seatgauge.operators import fares
 from seatgauge.operators.estimates import current_estimates
 from seatgauge.operators.inventory import typed_snapshots
 from seatgauge.plans.defaults import default_run
-from seatgauge.reports import competitors, markets
+from seatgauge.reports import competitors, markets, undercutting
 from seatgauge.runtime import materialize, new_folder
 from seatgauge.settings import RunSettings
 from seatgauge.sources.exports import export
@@ -64,6 +64,13 @@ def nearest_competitor_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.nearest_competitor_fare(own_legs, extraction.competitor_fares(inputs))
 
 
+def undercut_spells(spark: SparkSession, data_dir: str, within_minutes: int = 120) -> DataFrame:
+    """The runs of days on which a competitor sold a flight at about an own flight's time for less, and by how much."""
+    inputs = Inputs(spark, data_dir)
+    own_legs = fares.own_legs(inputs.fare_feed, inputs.own_sources)
+    return undercutting.undercut_spells(own_legs, extraction.competitor_fares(inputs), within_minutes)
+
+
 def estimate_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each competitor flight's latest published estimate, and how much it was revised from run to run."""
     return markets.estimate_revisions(current_estimates(Inputs(spark, data_dir).estimate_log))

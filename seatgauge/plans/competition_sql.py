@@ -113,6 +113,34 @@ FROM answered
 GROUP BY ALL
 """
 
+UNDERCUT_SPELLS = f"""
+WITH timed AS (
+    SELECT * REPLACE (right('0' || departure_time, 5) AS departure_time)
+    FROM ({OWN_LEGS})
+    WHERE family = 'feed' AND flight_no IS NOT NULL AND price > 0 AND departure_time SIMILAR TO {TIME_PATTERN}
+), own AS (
+    SELECT country, route, departure_date, departure_time, flight_no, observation_date, max(price) AS price,
+           departure_date + to_minutes({MINUTE_OF_DAY}) AS departure
+    FROM timed
+    GROUP BY ALL
+), rivals AS (
+    SELECT *, departure_date + to_minutes({MINUTE_OF_DAY}) AS departure FROM ({DAILY_COMPETITOR_FARES}) WHERE price > 0
+), gaps AS (
+    SELECT own.* EXCLUDE (price, departure), competitor, max(own.price - rivals.price) AS gap
+    FROM own JOIN rivals USING (country, route, observation_date)
+    WHERE rivals.price < own.price AND abs(date_diff('minute', own.departure, rivals.departure)) <= 120
+    GROUP BY ALL
+), runs AS (
+    SELECT *, observation_date - (row_number() OVER contest)::INT AS run
+    FROM gaps
+    WINDOW contest AS (PARTITION BY {COMPETITOR_FLIGHT} ORDER BY observation_date)
+)
+SELECT country, route, departure_date, departure_time, flight_no, competitor, min(observation_date) AS first_day,
+       max(observation_date) AS last_day, count(*) AS days, max(gap) AS max_gap, avg(gap) AS mean_gap
+FROM runs
+GROUP BY {COMPETITOR_FLIGHT}, run
+"""
+
 NEAREST_COMPETITOR_FARE = f"""
 WITH timed AS (
     SELECT * REPLACE (right('0' || departure_time, 5) AS departure_time)

@@ -71,6 +71,17 @@ def fare_move_responses(positions: DataFrame, within_days: int = 3) -> DataFrame
     )
 
 
+def own_flight_days(own_legs: DataFrame) -> DataFrame:
+    """The highest ``price`` of each fully identified own flight, with its time padded, on each ``observation_date``."""
+    return (
+        timed_legs(own_legs)
+        .dropna(subset=[*OWN_FLIGHT, "observation_date", "price"])
+        .withColumn("departure_time", padded_time(F.col("departure_time")))
+        .groupBy(*OWN_FLIGHT, "observation_date")
+        .agg(F.max("price").alias("price"))
+    )
+
+
 def nearest_competitor_fare(own_legs: DataFrame, competitor_fares: DataFrame) -> DataFrame:
     """Each own flight and day with the competitor flight that leaves closest in time in the same market.
 
@@ -78,13 +89,7 @@ def nearest_competitor_fare(own_legs: DataFrame, competitor_fares: DataFrame) ->
     1,440 minutes, and each of them looks at the offer just before it and the one just after.
     """
     minute = minute_of_day(F.col("departure_time")).alias("minute")
-    own = materialize(
-        timed_legs(own_legs)
-        .dropna(subset=[*OWN_FLIGHT, "observation_date", "price"])
-        .withColumn("departure_time", padded_time(F.col("departure_time")))
-        .groupBy(*OWN_FLIGHT, "observation_date")
-        .agg(F.max("price").alias("price"), minute)
-    )
+    own = materialize(own_flight_days(own_legs).select("*", minute))
     offers = competitor_fares.dropna(subset=[*MARKET_DAY, "departure_time", "price"]).select(
         *MARKET_DAY, minute, F.struct("price", "competitor", "flight_no", "departure_time", minute).alias("offer")
     )
