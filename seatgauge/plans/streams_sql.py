@@ -72,3 +72,10 @@ SELECT route, departure_date, flight_no, observation_date, departure_time, ap, c
 FROM ({MERGED_INVENTORY})
 QUALIFY observation_date = max(observation_date) OVER (PARTITION BY route, departure_date, flight_no)
 """
+
+STREAM_SILENCE_ALARMS = """
+SELECT country, source, loaded_at AS last_heard_at, loaded_at + INTERVAL 30 HOUR AS alarm_at,
+       lead(loaded_at) OVER (PARTITION BY country, source ORDER BY loaded_at) AS resumed_at
+FROM (SELECT DISTINCT country, source, loaded_at FROM fare_feed)
+QUALIFY alarm_at < coalesce(resumed_at, max(loaded_at) OVER ())
+"""

@@ -1,7 +1,7 @@
 """Streams give the batch result whatever the arrival order, the batch boundaries and the restarts."""
 
 import random
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -11,10 +11,10 @@ from seatgauge import Inputs
 from seatgauge.models.store import ModelStore
 from seatgauge.operators.estimates import with_published_estimate
 from seatgauge.plans import own_flights_sql, streams_sql
-from seatgauge.streaming import competitors, feed, live_table, own_flights
+from seatgauge.streaming import competitors, feed, own_flights, silence
 from seatgauge.streaming.live_table import Feed, LiveTable
 from tests.compare import assert_same_rows, run_sql
-from tests.made_up import World, as_table, instant, read_tables
+from tests.made_up import World, as_table, instant, quote, read_tables
 from tests.trial import TRIAL_RUN
 
 STREAMED = ("inventory", "fare_history", "fare_feed")
@@ -23,6 +23,7 @@ JOBS = {
     "quote versions": (feed.quote_versions, streams_sql.STREAM_FARE_INGEST),
     "feed volume": (feed.feed_volume, streams_sql.STREAM_FEED_VOLUME),
     "deliveries": (feed.delivery_sessions, streams_sql.STREAM_DELIVERY_SESSIONS),
+    "silence alarms": (silence.silence_alarms, streams_sql.STREAM_SILENCE_ALARMS),
     "daily fares": (competitors.daily_fares, streams_sql.STREAM_DAILY_COMPETITOR_FARES),
     "fare jumps": (competitors.fare_jumps, streams_sql.STREAM_FARE_JUMPS),
     "features": (partial(competitors.scoring_features, run=TRIAL_RUN), streams_sql.STREAM_SCORING_FEATURES),
@@ -102,8 +103,7 @@ def test_priced_inventory_follows_the_run_date_across_a_restart(spark, odd_dir,
     assert_same_rows(result, run_sql(odd_dir, own_flights_sql.PRICED_INVENTORY))
 
 
-def test_a_late_quote_withdraws_an_alert(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(live_table, "MAX_PARTITION_FOLDERS", 1)
+def test_a_late_quote_withdraws_an_alert(spark, tmp_path):
     world = World()
     world.rival_flight("RV1", days=[0, 1], prices={0: 200.0, 1: 100.0})
     world.rival_flight("RV1", days=[1], prices={1: 190.0})
@@ -114,3 +114,24 @@ def test_a_late_quote_withdraws_an_alert(spark, tmp_path, monkeypatch):
     assert job.run().select("price_ratio", "direction").collect() == [(2.0, "up")]
     landing.deliver("fare_feed", world.tables["fare_feed"][2:])
     assert job.run().isEmpty()
+
+
+def test_an_alarm_is_raised_by_the_clock_alone_and_late_rows_revise_it(spark, tmp_path):
+    landing, start, tick = Landing(spark, tmp_path, World().tables), instant(date(2024, 1, 1)), 1 / 3_600_000_000
+
+    def alarms_after(*heard):
+        """Deliver rows of a source and an hour, and start the job anew. Alarms are in hours too."""
+        rows = [quote(source=source, loaded_at=start + timedelta(hours=hour)) for source, hour in heard]
+        landing.deliver("fare_feed", rows)
+        alarms = silence.silence_alarms(landing.inputs, str(tmp_path / "job"), timedelta(hours=10)).run().toArrow()
+        return {
+            (source, *(at and round((at - start) / timedelta(hours=1)) for at in instants))
+            for _, source, *instants in map(dict.values, alarms.to_pylist())
+        }
+
+    assert alarms_after((None, 0), ("Steady", 5), ("Steady", 10)) == set()
+    assert alarms_after(("Steady", 10 + tick)) == {(None, 0, 10, None)}
+    assert alarms_after((None, 40), *[("Steady", hour) for hour in (20, 30, 40)]) == {(None, 0, 10, 40)}
+    assert alarms_after((None, 15), ("Gone", 1)) == {(None, 0, 10, 15), (None, 15, 25, 40), ("Gone", 1, 11, None)}
+    assert alarms_after((None, 5), (None, 25), ("Gone", 3)) == {(None, 25, 35, 40), ("Gone", 3, 13, None)}
+    assert alarms_after((None, 30), *[("Gone", hour) for hour in (12, 21, 30)]) == set()
