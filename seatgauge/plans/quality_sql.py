@@ -174,3 +174,30 @@ SELECT country, competitor, name, sum(own_rows)::BIGINT AS training_rows, sum(ri
 FROM shares
 GROUP BY ALL
 """
+
+RECONCILE_FARE_TABLES = f"""
+WITH surplus AS (
+    SELECT quote_id, 'history' AS family FROM (FROM fare_history EXCEPT ALL FROM fare_feed)
+    UNION ALL
+    SELECT quote_id, 'feed' FROM (FROM fare_feed EXCEPT ALL FROM fare_history)
+), disputed AS (
+    SELECT quote_id, count(*) FILTER (family = 'history') AS archive_surplus,
+           count(*) FILTER (family = 'feed') AS feed_surplus
+    FROM surplus
+    GROUP BY ALL
+), quotes AS (
+    SELECT quote_id, min(observation_date) AS observation_date, count(*) FILTER (family = 'history') AS archive_rows,
+           count(*) FILTER (family = 'feed') AS feed_rows
+    FROM ({ALL_QUOTES})
+    GROUP BY ALL
+), one_sided AS (
+    (SELECT * EXCLUDE (loaded_at) FROM fare_history EXCEPT SELECT * EXCLUDE (loaded_at) FROM fare_feed)
+    UNION ALL
+    (SELECT * EXCLUDE (loaded_at) FROM fare_feed EXCEPT SELECT * EXCLUDE (loaded_at) FROM fare_history)
+)
+SELECT quote_id, observation_date,
+       CASE WHEN archive_rows = 0 THEN 'feed_only' WHEN feed_rows = 0 THEN 'archive_only'
+            WHEN quote_id IN (SELECT quote_id FROM one_sided) THEN 'content' ELSE 'deliveries' END AS kind,
+       archive_rows, feed_rows, archive_surplus, feed_surplus
+FROM disputed JOIN quotes USING (quote_id)
+"""
