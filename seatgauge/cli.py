@@ -8,23 +8,25 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from seatgauge import plans
-from seatgauge.jobs import estimation, feature_tables, merging, scoring, training
+from seatgauge.jobs import estimation, feature_tables, merging, portable_models, scoring, training
+from seatgauge.jobs.colocation import ColocatedFares
+from seatgauge.jobs.ingestion import FareIntake
 from seatgauge.models.store import ModelStore, UnfitModel
 from seatgauge.operators.inventory import typed_snapshots
 from seatgauge.runtime import build_session
 from seatgauge.settings import OUTLIER_MEASURES, OutlierSettings, RunSettings, business_today, days_from
+from seatgauge.sources.change_log import ChangeLog
 from seatgauge.sources.exports import export
 from seatgauge.sources.files import Location
 from seatgauge.sources.inputs import Inputs
 from seatgauge.sources.layout import GRAINS
 from seatgauge.sources.schemas import FARE_TABLES, INPUT_TABLES, SchemaMismatch
-from seatgauge.sources.versioned_table import VersionedTable
-from seatgauge.streaming import competitors, feed, own_flights
+from seatgauge.streaming import competitors, feed, own_flights, silence
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +38,7 @@ STREAMS = {
     "quote-versions": feed.quote_versions,
     "feed-volume": feed.feed_volume,
     "deliveries": feed.delivery_sessions,
+    "silence-alarms": silence.silence_alarms,
     "daily-fares": competitors.daily_fares,
     "fare-jumps": competitors.fare_jumps,
     "scoring-features": competitors.scoring_features,
@@ -100,6 +103,17 @@ def _score(inputs: Inputs, run: RunSettings, args: Arguments) -> None:
     estimation.publish_scored(target, scored, run)
 
 
+def _package(inputs: Inputs, run: RunSettings, args: Arguments) -> None:
+    """Fit one self-contained model per country from exported own series."""
+    if not portable_models.fit_and_save(inputs.spark.read.parquet(args.series), args.models, run):
+        raise CommandFailed(f"{args.series} has no training rows")
+
+
+def _colocate(inputs: Inputs, run: RunSettings, args: Arguments) -> None:
+    """Add the snapshots and own fares to bucketed catalog tables, in which they can be matched without a shuffle."""
+    ColocatedFares(inputs.spark, args.database, args.buckets).load(inputs, args.load_id)
+
+
 def _roll_features(inputs: Inputs, run: RunSettings, args: Arguments) -> None:
     """Move the stored training features to the run date."""
     table = feature_tables.training_feature_table(inputs.spark, args.target, **_grain(args))
@@ -126,7 +140,7 @@ def _merge(inputs: Inputs, run: RunSettings, args: Arguments) -> None:
 def _stream(inputs: Inputs, run: RunSettings, args: Arguments) -> None:
     """Keep a table current while input files arrive."""
     job = STREAMS[args.name]
-    offered = {"run": run, **_grain(args)}
+    offered = {"run": run, "allowed_silence": args.silent_hours, **_grain(args)}
     if job is competitors.estimates:
         offered["store"] = _saved_models(inputs, args)
     job(inputs, args.target, **_accepted_by(job, offered)).run(args.every)
@@ -148,11 +162,18 @@ def _query(inputs: Inputs, run: RunSettings, args: Arguments) -> None:
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Fold a table's changes into its files, and print the folders that can then be deleted."""
-    table = VersionedTable(spark, args.target)
-    table.compact()
-    for folder in table.superseded(args.keep_versions):
-        print(folder)
+    """Copy a table's current rows into a new folder, without the changes that led to them."""
+    ChangeLog.open(spark, args.table).compact_into(args.target)
+
+
+def _ingest(spark: SparkSession, args: Arguments) -> None:
+    """Load a folder of JSON fare deliveries into a typed table, and quarantine the lines that do not fit."""
+    FareIntake(spark, args.target).ingest(args.deliveries, args.load_id)
+
+
+def _score_series(spark: SparkSession, args: Arguments) -> None:
+    """Score exported competitor series with packaged models alone, into a new folder."""
+    export(portable_models.score_series(spark.read.parquet(args.series), args.models).drop("data"), args.target)
 
 
 def _saved_models(inputs: Inputs, args: Arguments) -> ModelStore:
@@ -169,6 +190,10 @@ def _accepted_by(function: Callable, offered: dict[str, object]) -> dict[str, ob
     return {name: value for name, value in offered.items() if name in inspect.signature(function).parameters}
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 def _catalog_table(text: str) -> tuple[str, str]:
     table, _, name = text.partition("=")
     if table not in INPUT_TABLES or not name:
@@ -232,9 +257,15 @@ def build_parser() -> argparse.ArgumentParser:
     command("train", _train, "--models")
     command("refresh", _refresh, "--models", "--target")
     command("score", _score, "--models", "--target")("--competitor", nargs=2, metavar=("COUNTRY", "NAME"))
+    command("package", _package, "--series", "--models")
     command("roll-features", _roll_features, "--target")("--grain", choices=GRAINS)
     command("backfill", _backfill, "--target")("--first-day", type=date.fromisoformat, required=True)
 
+    add = command("colocate", _colocate)
+    add("database")
+    add("load_id", help="a name for this load; one that the tables already hold is skipped")
+    add("--buckets", type=int, required=True, help="the same for all loads")
+
     add = command("merge", _merge, "--target")
     add("input", choices=("inventory", "fare_history", "fare_feed", "estimate_log"))
     add("--grain", choices=GRAINS)
@@ -243,6 +274,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("name", choices=STREAMS)
     add("--every", help="an interval such as '5 minutes' (default: stop once all files are in)")
     add("--models", metavar="FOLDER", help="saved models, for the estimates stream")
+    add("--silent-hours", type=_hours, default=silence.ALLOWED_SILENCE, help="the longest silence without an alarm")
     add("--grain", choices=GRAINS)
 
     add = command("query", _query)
@@ -251,10 +283,15 @@ def build_parser() -> argparse.ArgumentParser:
     add("--models", metavar="FOLDER", help="saved models, for the queries that can do without training")
     add("--save", metavar="FOLDER", help="write the result as Parquet instead of showing its first rows")
 
-    add = commands.add_parser("compact", help=_compact.__doc__, description=_compact.__doc__).add_argument
-    add("target", metavar="FOLDER", help="a table that 'merge', 'roll-features' or a stream keeps")
-    add("--keep-versions", type=int, default=2, help="versions that readers may still be using")
+    def standalone(name: str, handler: Callable, *positional: str) -> None:
+        subparser = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        subparser.set_defaults(handler=handler, data=None, log_level="INFO")
+        for argument in positional:
+            subparser.add_argument(argument)
 
+    standalone("compact", _compact, "table", "target")
+    standalone("ingest", _ingest, "deliveries", "target", "load_id")
+    standalone("score-series", _score_series, "series", "models", "target")
     commands.add_parser("list", help="List the named queries.")
     return parser
 
@@ -284,12 +321,12 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
 
     spark = SparkSession.getActiveSession() or build_session()
-    if args.command == "compact":
-        _compact(spark, args)
-        return 0
-
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(args.log_level)
+    if args.data is None:
+        args.handler(spark, args)
+        return 0
+
     overrides = {table: spark.table(name) for table, name in args.table}
     country_tables: dict[str, dict[str, str]] = {}
     for table, country, place in args.country_table:

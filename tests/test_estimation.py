@@ -14,6 +14,7 @@ from seatgauge.models.store import ModelStore, UnfitModel
 from seatgauge.plans import competitor_flights_sql, estimates, replays
 from seatgauge.plans.fragments_sql import DESIGNATOR_PARTS, ROUTE_PARTS
 from seatgauge.plans.steps import modelling
+from seatgauge.sources.schemas import ESTIMATE_LOG, ESTIMATES, ddl
 from tests.compare import assert_same_rows, run_sql
 from tests.made_up import RUN_DATE, World, as_table, estimate, read_tables, write_tables
 from tests.trial import TRIAL_RUN
@@ -137,6 +138,27 @@ def test_an_unfit_target_is_refused_before_training(spark, data_dir, tmp_path, n
     assert caplog.text.count("has the columns `id` bigint") == 2
 
 
+def test_existing_tables_gain_the_same_estimates_and_keep_their_columns_and_rows(spark, data_dir):
+    stored = replays.append_to_existing_table(spark, data_dir, database="default")
+    assert spark.table("published").dtypes == list(ESTIMATES.items())[::-1]
+    assert spark.table("stamped").dtypes == list(ESTIMATE_LOG.items())
+    counts = stored.groupBy("target", "has_load_time").count().collect()
+    assert sorted(counts) == [("published", False, 3 + 4), ("stamped", True, 3 + 4)]
+    assert_same_rows(*[spark.table(name).select(*ESTIMATES) for name in ("published", "stamped")])
+    earlier = spark.table("stamped").where(F.col("observation_date") < RUN_DATE)
+    assert_same_rows(earlier, Inputs(spark, data_dir).estimate_log)
+
+
+def test_an_existing_table_may_have_more_columns_but_no_retyped_ones(spark, data_dir, saved_model, no_training, caplog):
+    spark.sql(f"CREATE TABLE wider (note string DEFAULT 'new', {ddl(ESTIMATES).upper()}) PARTITIONED BY (ORIGIN)")
+    spark.sql(f"CREATE TABLE retyped ({ddl(ESTIMATES | {'flight': 'int'})})")
+    assert command(data_dir, "score", "--models", saved_model, "--target", "table:wider") == 0
+    assert spark.table("wider").select("note", "origin", "carrier").collect() == [("new", "AAA", "RV")] * 4
+    assert command(data_dir, "estimate", "CL", "--target", "table:retyped") == 1
+    assert command(data_dir, "nightly", "--target", "table:wider") == 1
+    assert "`flight` int" in caplog.text and "lacks the column load_id" in caplog.text
+
+
 def test_the_daily_run_takes_one_fare_table_per_country(spark, data_dir, tmp_path):
     tables, options = read_tables(data_dir), []
     for name in ("fare_history", "fare_feed"):
@@ -215,4 +237,4 @@ def test_named_queries_can_be_listed_and_saved(spark, data_dir, tmp_path, capsys
 )
 def test_table_commands_write_their_table(spark, data_dir, tmp_path, arguments):
     assert command(data_dir, *arguments, "--target", tmp_path) == 0
-    assert list(tmp_path.glob("**/versions/*.json")) and list(tmp_path.glob("**/data/*/*/*.parquet"))
+    assert list(tmp_path.glob("**/table.json")) and list(tmp_path.glob("**/changes/load=0/*/*.parquet"))

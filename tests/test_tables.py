@@ -12,12 +12,12 @@ from seatgauge import Inputs
 from seatgauge.cli import main
 from seatgauge.plans import competition
 from seatgauge.runtime import collect_summary, shared_folder, summary_frame
-from seatgauge.sources import exports, versioned_table
+from seatgauge.sources import change_log, exports
 from seatgauge.sources.append_table import AppendTable
 from seatgauge.sources.catalog_table import CatalogTable
+from seatgauge.sources.change_log import ChangeLog
 from seatgauge.sources.layout import Layout
 from seatgauge.sources.schemas import SchemaMismatch
-from seatgauge.sources.versioned_table import VersionedTable
 from tests.made_up import as_frame, as_table, quote, snapshot
 
 COLUMNS = {"day": "date", "value": "bigint"}
@@ -114,71 +114,76 @@ def test_a_failed_load_leaves_no_rows_and_can_be_repeated(spark, tmp_path, rows,
     assert table.append(rows((JANUARY, 2)), "second") == 1
 
 
+@pytest.fixture
+def open_log(spark, tmp_path):
+    return lambda: ChangeLog(spark, str(tmp_path / "log"), ["day"], BY_MONTH)
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
-def test_a_merge_rewrites_no_stored_file(spark, tmp_path, rows, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(versioned_table, "MAX_BROADCAST_KEYS", broadcast_limit)
-    table = VersionedTable(spark, str(tmp_path), BY_MONTH)
-    table.merge(rows((JANUARY, 1), (FEBRUARY, 2), (None, 3), (date(2024, 2, 6), 4)), ["day"], highest_per_day)
+def test_a_merge_rewrites_no_stored_file(open_log, rows, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(change_log, "MAX_BROADCAST_KEYS", broadcast_limit)
+    table = open_log()
+    table.merge(rows((JANUARY, 1), (FEBRUARY, 2), (None, 3), (date(2024, 2, 6), 4)), highest_per_day)
     before = set(table.read().inputFiles())
-    table.merge(rows((FEBRUARY, 5)), ["day"], highest_per_day)
-    assert values(VersionedTable(spark, str(tmp_path), BY_MONTH)) == [1, 3, 4, 5]
+    table.merge(rows((FEBRUARY, 5)), highest_per_day)
+    assert values(open_log()) == [1, 3, 4, 5]
     after = set(table.read().inputFiles())
     assert before < after and {Path(file).parent.name for file in after - before} == {"by_day_month=2024-02-01"}
 
 
-def test_a_removal_spares_the_rows_that_are_added_after_it(spark, tmp_path, rows):
-    table = VersionedTable(spark, str(tmp_path), BY_MONTH)
-    table.append(rows((JANUARY, 1), (JANUARY, 1), (FEBRUARY, 2)))
-    table.replace_keys(rows((JANUARY, 0)).select("day"), rows((JANUARY, 3)))
-    table.append(rows((JANUARY, 4)))
-    assert values(table) == [2, 3, 4]
+def test_a_key_has_all_the_rows_of_its_latest_batch_and_no_others(spark, open_log, tmp_path, rows):
+    table = open_log()
+    table.write(rows((JANUARY, 1), (JANUARY, 1), (FEBRUARY, 2)))
+    table.write(rows((JANUARY, 3), (JANUARY, 3)), removed=rows((JANUARY, 0), (FEBRUARY, 0)).select("day"))
+    assert values(table) == [3, 3]
+    table.write(rows((FEBRUARY, 4)))
+    assert values(table) == [3, 3, 4] and table.read(["2024-02-01"]).collect() == [(FEBRUARY, 4)]
+    log = spark.read.parquet(str(tmp_path / "log" / "changes")).groupBy("load", "deleted").count()
+    assert sorted(log.collect()) == [(0, False, 3), (1, False, 2), (1, True, 2), (2, False, 1)]
     with pytest.raises(SchemaMismatch, match="removed by day"):
-        table.replace_keys(rows((JANUARY, 3)), rows())
+        table.write(rows(), removed=rows((JANUARY, 3)))
 
 
-def test_compacting_keeps_the_rows_and_names_the_folders_that_can_go(spark, tmp_path, rows, capsys):
-    table = VersionedTable(spark, str(tmp_path), BY_MONTH)
-    for load in (rows((JANUARY, 1), (FEBRUARY, 2)), rows((FEBRUARY, 3)), rows((FEBRUARY, 4))):
-        table.merge(load, ["day"], highest_per_day, step="last")
-    assert table.superseded() == []
-    assert main(["compact", str(tmp_path), "--keep-versions", "1"]) == 0
+def test_a_compacted_copy_has_the_same_rows_and_skips_the_same_batches(spark, open_log, tmp_path, rows):
+    table = open_log()
+    for batch, load in enumerate((rows((JANUARY, 1), (FEBRUARY, 2)), rows((FEBRUARY, 3)), rows((FEBRUARY, 4)))):
+        table.merge(load, highest_per_day, batch)
+    assert main(["compact", str(tmp_path / "log"), str(tmp_path / "copy")]) == 0
 
-    compacted, superseded = VersionedTable(spark, str(tmp_path)), set(map(Path, capsys.readouterr().out.split()))
-    assert values(compacted) == [1, 4] and compacted.progress == {"step": "last"}
-    used = {Path(file.removeprefix("file://")).parent for file in compacted.read().inputFiles()}
-    assert len(used) == 2 and superseded == set(tmp_path.glob("*/*/by_day_month=*")) - used
-    assert compacted.compact() == compacted.superseded(keep_versions=2) == []
+    compacted = ChangeLog.open(spark, str(tmp_path / "copy"))
+    compacted.merge(rows((JANUARY, 9)), highest_per_day, batch=2)
+    assert values(compacted) == values(table) == [1, 4] and len(compacted.read().inputFiles()) == 2
+    with pytest.raises(FileExistsError):
+        table.compact_into(str(tmp_path / "copy"))
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
-def test_a_row_with_a_null_key_can_be_removed(spark, tmp_path, rows, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(versioned_table, "MAX_BROADCAST_KEYS", broadcast_limit)
-    table = VersionedTable(spark, str(tmp_path), BY_MONTH)
-    table.replace(rows((JANUARY, 1), (None, 2)))
-    table.replace_keys(rows((None, 2)), rows())
+def test_a_row_with_a_null_key_can_be_removed(open_log, rows, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(change_log, "MAX_BROADCAST_KEYS", broadcast_limit)
+    table = open_log()
+    table.write(rows((JANUARY, 1), (None, 2)))
+    table.write(rows(), removed=rows((None, 2)).select("day"))
     assert values(table) == [1]
 
 
-def test_a_failed_merge_leaves_the_earlier_table(spark, tmp_path, rows, failing_rows):
-    table = VersionedTable(spark, str(tmp_path), BY_MONTH)
-    table.replace(rows((JANUARY, 1)), step=1)
+def test_a_failed_write_leaves_the_earlier_table(open_log, rows, failing_rows):
+    open_log().write(rows((JANUARY, 1)), batch=1)
     with pytest.raises(Exception, match="made-up failure"):
-        table.merge(failing_rows, ["day"], highest_per_day, step=2)
-    reopened = VersionedTable(spark, str(tmp_path), BY_MONTH)
-    assert values(reopened) == [1] and reopened.progress == {"step": 1}
+        open_log().write_arranged(failing_rows, batch=2)
+    assert values(open_log()) == [1] and open_log().batches == [1]
 
 
-def test_a_writer_that_missed_a_version_fails(spark, tmp_path, rows):
-    first, second = (VersionedTable(spark, str(tmp_path), BY_MONTH) for _ in range(2))
-    first.replace(rows((JANUARY, 1)))
+def test_a_writer_that_missed_a_batch_fails(open_log, rows):
+    first, second = open_log(), open_log()
+    first.write(rows((JANUARY, 1)))
     with pytest.raises(FileExistsError):
-        second.replace(rows((FEBRUARY, 2)))
+        second.write(rows((FEBRUARY, 2)))
 
 
-def test_a_table_cannot_be_opened_with_another_layout(spark, tmp_path, rows):
-    VersionedTable(spark, str(tmp_path), BY_MONTH).replace(rows((JANUARY, 1)))
+def test_a_table_cannot_be_opened_with_another_layout(spark, open_log, tmp_path, rows):
+    open_log().write(rows((JANUARY, 1)))
     with pytest.raises(ValueError, match="laid out"):
-        VersionedTable(spark, str(tmp_path), Layout.by_date("day", "week"))
+        ChangeLog(spark, str(tmp_path / "log"), ["day"], Layout.by_date("day", "week"))
 
 
 def test_an_export_never_overwrites(tmp_path, rows):
