@@ -39,8 +39,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draws half of the tokens, balanced by source, language and topic.
 
-    The documents' own ``topic`` and ``tokens`` are used if they have them. A null source, language or topic is one like any
-    other. Texts without words go, and repeated rows share their fate.
+    The documents' own ``topic`` and ``tokens`` are used if they have them. A null source, language or topic is one like
+    any other. Texts without words go, and repeated rows share their fate.
     """
     return kept_by_digest(docs, mixing.profile_digest(docs), queries.drawn_profiles(docs))
 

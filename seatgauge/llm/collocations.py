@@ -18,10 +18,10 @@ def mine_collocations(
 ) -> DataFrame:
     """Each language's ``top`` phrases of two to ``max_words`` words, by ``rank`` from 1.
 
-    A candidate occurs ``a`` times, at least ``min_count``, among its language's ``n`` words. Cut in two, its parts occur
-    ``l`` and ``r`` times, and score a² / (l r) in whole millionths. The weakest cut gives the ``score``, and of equal
-    ones the first. A candidate goes if one longer candidate accounts for ``absorbed_percent`` of its occurrences. Equal
-    scores rank by ``a``, highest first, and then by ``phrase``.
+    A candidate occurs ``a`` times, at least ``min_count``, among its language's ``n`` words. Cut in two, its parts
+    occur ``l`` and ``r`` times, and score a² / (l r) in whole millionths. The weakest cut gives the ``score``, and of
+    equal ones the first. A candidate goes if one longer candidate accounts for ``absorbed_percent`` of its occurrences.
+    Equal scores rank by ``a``, highest first, and then by ``phrase``.
 
     ``frequent_phrases`` says how texts are read, and what becomes of nulls, repeated rows and very long texts. Other
     columns are ignored, and a language or table without candidates has no rows.

@@ -53,7 +53,7 @@ class ChainModel:
         return _normalise(forward).take(slots, axis=0)
 
     def message_before(self, features: Features, codes: np.ndarray, after: np.ndarray) -> np.ndarray:
-        """The backward message that leaves a segment of one long chain, from the one that enters it ``after`` its end."""
+        """The backward message that leaves a segment of one long chain, from the one ``after`` its end."""
         emitted = _potentials(features.scores(self.weights))[codes]
         return _messages(emitted[::-1], np.exp(self.transitions).T, after)[-1].copy()
 
@@ -107,7 +107,8 @@ def _messages(emitted: np.ndarray, moves: np.ndarray, first: np.ndarray) -> np.n
     """The scaled message that reaches each position of one chain, and the one that leaves its end.
 
     All blocks advance together from a guessed message. A block whose guess differs from what its predecessor then hands
-    over is run again. That settles at least one more block each time, and mostly all, as chains soon forget their start.
+    over is run again. That settles at least one more block each time, and mostly all, as chains soon forget their
+    start.
     """
     blocks, classes = len(emitted) // BLOCK_WORDS + 1, len(moves)
     grid = np.resize(emitted if len(emitted) else first, (blocks, BLOCK_WORDS, classes))

@@ -81,10 +81,10 @@ def id_splitter(
 
 
 def kept_documents(documents: DataFrame, verdicts: DataFrame, mark: Column, max_filter_bytes: int) -> DataFrame:
-    """The documents that stay, given a stored verdict for each: its ``doc_id``, its ``mark`` and whether it is ``kept``.
+    """The documents that stay, by a stored verdict for each: its ``doc_id``, its ``mark`` and ``kept``.
 
-    Rows are dropped by id. Only where a kept row shares its id with a dropped one is the costly ``mark`` computed again,
-    to tell which it is. No two kept rows may share both.
+    Rows are dropped by id. Only where a kept row shares its id with a dropped one is the costly ``mark`` computed
+    again, to tell which it is. No two kept rows may share both.
     """
     by_dropped_id = id_splitter(materialize(verdicts.where("NOT kept").select("doc_id").distinct()), max_filter_bytes)
     _, survivors = by_dropped_id(documents)

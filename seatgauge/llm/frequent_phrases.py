@@ -162,7 +162,7 @@ def _count_buckets(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterato
         exact = _count_exactly(next(readings), survivors)
         frequent = exact.where(exact.counts >= threshold)
         phrases = frequent.phrases.cast(pa.string())
-        yield pa.record_batch([pa.repeat(lang, len(phrases)), phrases, frequent.counts], ["lang", "phrase", "occurrences"])
+        yield pa.record_batch(dict(lang=pa.repeat(lang, len(phrases)), phrase=phrases, occurrences=frequent.counts))
 
 
 def _summarise(blocks: Iterable[Mapping], capacity: int, threshold: int) -> Summary:

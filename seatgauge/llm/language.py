@@ -85,7 +85,8 @@ class LanguageModel:
             after.append(self.chain.message_before(self._known_features(words), words.codes, after[-1]))
         best, letters = [], 0
         for words in map(words_of, parts):
-            chances, before = self.chain.segment_marginals(self._known_features(words), words.codes, before, after.pop())
+            features = self._known_features(words)
+            chances, before = self.chain.segment_marginals(features, words.codes, before, after.pop())
             best.append(chances.argmax(axis=1).astype(np.int32))
             letters += _expected_letters(words, chances)
         return self._verdicts(np.concatenate(best), np.array([0, sum(map(len, best))]), letters)
@@ -112,9 +113,9 @@ class LanguageModel:
 def fit_language_model(documents: DataFrame, max_documents: int = 2000, passes: int = 20) -> LanguageModel:
     """Learn the languages of the column ``lang`` from the whole texts of a bounded sample.
 
-    The languages share ``max_documents`` evenly, with at least one each. Labels exist for whole documents only, so texts
-    are spliced into chains that switch languages. Tasks fit a shard of bounded size each, and a feature's weights are
-    averaged over the shards that saw it (Mann et al., NIPS 2009). The model takes up to a megabyte per language.
+    The languages share ``max_documents`` evenly, with at least one each. Labels exist for whole documents only, so
+    texts are spliced into chains that switch languages. Tasks fit a shard of bounded size each, and a feature's weights
+    are averaged over the shards that saw it (Mann et al., NIPS 2009). The model takes up to a megabyte per language.
 
     Rows with a null ``lang`` or without a letter teach nothing. With no other rows, no language is learned. A repeated
     row teaches once, and rows without an id are sampled by their texts.
@@ -206,9 +207,9 @@ def _sample(documents: DataFrame, max_documents: int) -> DataFrame:
     counts = materialize(labelled.groupBy("lang").count())
     quota = max(max_documents // max(counts.count(), 1), 1)
     counted = labelled.withColumn("draw", draw("text")).join(broadcast_if_small(counts), "lang")
-    drawn = counted.where(F.col("draw") * F.col("count") < draw_limit(quota, 1)).select("lang", "draw", "text").distinct()
+    drawn = counted.where(F.col("draw") * F.col("count") < draw_limit(quota, 1)).select("lang", "draw", "text")
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
-    return drawn.withColumn("place", place).where(F.col("place") <= quota)
+    return drawn.distinct().withColumn("place", place).where(F.col("place") <= quota)
 
 
 def _passages(sample: DataFrame) -> DataFrame:

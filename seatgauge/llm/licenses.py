@@ -26,8 +26,8 @@ from seatgauge.runtime import broadcast_if_small, materialize
 # A file of such a name is a licence file, unless its ending shows it to be a program or data.
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying|copyright)([-._][^/]*)?$"
 SOURCE_FILE = (
-    r"(?i)\.(c|cc|cpp|cs|css|go|h|hpp|java|[cm]?jsx?|json|kt|lua|m|php|pl|p[my]|pyi|r|rb|rs|scala|sh|sql|swift|toml|tsx?"
-    r"|vue|xml|ya?ml)$"
+    r"(?i)\.(c|cc|cpp|cs|css|go|h|hpp|java|[cm]?jsx?|json|kt|lua|m|php|pl|p[my]|pyi|r|rb|rs|scala|sh|sql|swift|toml"
+    r"|tsx?|vue|xml|ya?ml)$"
 )
 # A project under the Lesser GPL keeps it in such a file, beside the longer GPL that it builds on.
 LESSER_FILE = r"(?i)[-._]lesser(\.[^/]*)?$"
@@ -44,7 +44,8 @@ DENIAL = (
     r"(?i)(?:\bnot|n't|\bnever|\bno\s+longer)[\s#*/]++"
     r"(?:(?:be|been|licen[cs]ed|released|distributed|available|offered|provided|published)[\s#*/]++){0,3}"
     r"(?:under|covered\s+by|subject\s+to|(?=the(?:\s+\w+){1,4}\s+licen[cs]e))\b"
-    r"((?:[^.,;]|\.(?=\d)){1,80}?(?:licen[cs]e\b(?:,?\s*(?:version|v\.?)?\s*\d+(?:\.\d+)?)?|(?=[,;]|\.(?!\d)|\sbut\s|\z)))"
+    r"((?:[^.,;]|\.(?=\d)){1,80}?"
+    r"(?:licen[cs]e\b(?:,?\s*(?:version|v\.?)?\s*\d+(?:\.\d+)?)?|(?=[,;]|\.(?!\d)|\sbut\s|\z)))"
 )
 # Who holds a copyright says nothing about the licence.
 HOLDER = r"(?m)copyright[ (c)©]*\d{4}.*?(?=all rights|licen[cs]ed|released|$)"
@@ -57,8 +58,8 @@ SENTENCE_BREAK = r"(?<=[.!?;])\s+"
 class _Cue(NamedTuple):
     """A rare ``term`` that stands ``offset`` tokens into a ``template`` of ``length`` tokens.
 
-    A window opens where a ``quorum`` of that template's cues agree on its start. The cue ``marks_lines`` if its template
-    has nothing that ``NOTICE_CUE`` matches.
+    A window opens where a ``quorum`` of that template's cues agree on its start. The cue ``marks_lines`` if its
+    template has nothing that ``NOTICE_CUE`` matches.
     """
 
     term: str
@@ -200,8 +201,9 @@ def _windows(cues: Sequence[_Cue]) -> Column:
 def _with_passages(files: DataFrame, cues: Sequence[_Cue]) -> DataFrame:
     """Each file without its text, but with the ``passages`` of it that are to be compared.
 
-    These are each cue line, each of its sentences with a cue, each run of cue lines, all of a licence file, each denial,
-    and each window, which alone has a ``room`` in tokens. Every template has a cue, so a text without any is done at once.
+    These are each cue line, each of its sentences with a cue, each run of cue lines, all of a licence file, each
+    denial, and each window, which alone has a ``room`` in tokens. Every template has a cue, so a text without any is
+    done at once.
     """
     pattern, text = _notice_pattern(cues), F.col("text")
     is_license_file = F.col("path").rlike(LICENSE_FILE) & ~F.col("path").rlike(SOURCE_FILE)
@@ -278,8 +280,9 @@ def _postings(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> Data
 def _nearest_templates(passages: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
     """The ``nearest`` template of each ``digest`` that has one. Equal passages, such as headers, are compared once."""
     # Passages are small but explode into many terms, so they get more tasks than their size would give them.
-    distinct = passages.select("digest", "room", "passage").distinct().repartition(shuffle_partitions(passages), "digest")
-    terms = _term_weights(distinct).join(_postings(passages.sparkSession, templates), "term", "left")
+    distinct = passages.select("digest", "room", "passage").distinct()
+    spread = distinct.repartition(shuffle_partitions(passages), "digest")
+    terms = _term_weights(spread).join(_postings(passages.sparkSession, templates), "term", "left")
     weight = F.col("tf") * _idf(F.coalesce(F.array_size("postings"), F.lit(0)), len(templates))
     total, known = (
         F.sum(square).over(Window.partitionBy("digest"))

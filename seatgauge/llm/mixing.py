@@ -35,8 +35,8 @@ MAX_FACTOR = 1e9
 class Tempered:
     """Weights that are a power of each level's tokens: 1 keeps the shares as they are, and 0 makes them equal.
 
-    ``within`` names an earlier dimension, each of whose levels is then divided on its own. Topics that each belong to one
-    language need that, or their targets would contradict the languages'.
+    ``within`` names an earlier dimension, each of whose levels is then divided on its own. Topics that each belong to
+    one language need that, or their targets would contradict the languages'.
     """
 
     exponent: float
@@ -50,7 +50,8 @@ def profile_documents(documents: DataFrame, counter: WordPieceCounter, topics: i
     """A stored, narrow row per document: ``doc_id``, ``source``, ``lang``, ``topic``, ``tokens`` and ``digest``.
 
     The documents' own ``topic`` and numeric ``tokens`` are used if they have them. Otherwise one reading of the texts
-    counts their word pieces, and sorts them into so many ``topics``. Null and empty texts have no tokens and a null topic.
+    counts their word pieces, and sorts them into so many ``topics``. Null and empty texts have no tokens and a null
+    topic.
     """
     given = _given_columns(documents)
 

@@ -47,7 +47,8 @@ PERSONAL = {
     ),
     "ip": (
         "IP|client|login from|connected as|device|MAC",
-        "2001:{h3}:{h4}::{h4}:{h3}|2{h3}:{h4}:{h4}:{h4}:{h4}:{h4}:{h4}:{h4}|fe80::{h4}:{h4}|{H2}:{H2}:{h2}:{H2}:{d2}:{H2}",
+        "2001:{h3}:{h4}::{h4}:{h3}|2{h3}:{h4}:{h4}:{h4}:{h4}:{h4}:{h4}:{h4}|fe80::{h4}:{h4}"
+        "|{H2}:{H2}:{h2}:{H2}:{d2}:{H2}",
         "2001:{h3}::{n1}",
     ),
     "card": (

@@ -86,8 +86,8 @@ def fit_topic_model(
     """At most so many ``topics``, from the stored ``term_counts`` of some ``documents`` as the column ``terms``.
 
     The dimensions are the ``vocabulary`` commonest terms of at least two texts. Centres start as the clusters of some
-    ``seeds`` different texts, and then move in so many ``passes`` over all. Languages share few words, so a topic mostly
-    lies within one. A corpus without shared terms has no topics.
+    ``seeds`` different texts, and then move in so many ``passes`` over all. Languages share few words, so a topic
+    mostly lies within one. A corpus without shared terms has no topics.
     """
     counted = counted.select("terms")
     total, frequencies = counted.count(), _summed(counted, _document_frequencies, 1 << TERM_BITS)

@@ -114,7 +114,7 @@ def _insults(weights: GrammarWeights) -> Transducer:
 
 
 def _threats(weights: GrammarWeights) -> Transducer:
-    """May match violence after a word of intent, or as a command at the start. Only paths with one match get through."""
+    """May match violence after a word of intent, or as an opening command. Only paths with one match get through."""
 
     def step(reach: int | None, symbol: int) -> Arcs:
         if symbol not in ROLES:
@@ -172,7 +172,7 @@ class _Awaiting:
 
 
 def _targets(weights: GrammarWeights) -> Transducer:
-    """An insult is aimed if a person is addressed near it, an epithet if it is said of one, and a verb at its object."""
+    """An insult aims at a person addressed near it, an epithet at one it is said of, and a verb at its object."""
     aimless = {INSULT: 1.0, EPITHET: weights.aimless_epithet}
 
     def step(state: _Addressed | _Awaiting | None, symbol: int) -> Arcs:

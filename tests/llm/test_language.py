@@ -105,7 +105,8 @@ def test_a_script_without_spaces_outweighs_a_few_foreign_words(spark):
         return "".join(map(chr, 0x4E00 + np.random.default_rng(seed).integers(200, size=characters)))
 
     rows = [(number, unspaced(number, 80), "zh", None) for number in range(20)]
-    model = fit_language_model(frame(spark, rows + [(20 + number, prose(number, 40), "ka", None) for number in range(20)]))
+    rows += [(20 + number, prose(number, 40), "ka", None) for number in range(20)]
+    model = fit_language_model(frame(spark, rows))
     (found,) = model.describe(pa.array([f"{unspaced(99, 2100)} {prose(99, 3)}"])).to_pylist()
     assert found["lang_pred"] == "zh" and found["score"] > 0.98 and len(found["spans"]) == 2
 
@@ -123,8 +124,8 @@ def test_three_hundred_languages_are_told_apart(spark):
 @pytest.mark.parametrize("stickiness", [1, 12])
 def test_marginals_by_segments_and_blocks_equal_the_unblocked_ones_even_if_the_chain_forgets_slowly(stickiness):
     random, features = np.random.default_rng(2), Features(np.arange(5), np.arange(5), 5)
-    chain = ChainModel(random.normal(size=(3, 5)) / stickiness**2, random.normal(size=(3, 3)) / 99 + stickiness * np.eye(3))
-    codes = random.integers(5, size=3000)
+    transitions = stickiness * np.eye(3) + random.normal(size=(3, 3)) / stickiness**2
+    chain, codes = ChainModel(random.normal(size=(3, 5)) / stickiness**2, transitions), random.integers(5, size=3000)
     parts, before, after, found = np.split(codes, [1, 1, 1025, 1900]), np.ones(3), [np.ones(3)], []
     for part in reversed(parts[1:]):
         after.append(chain.message_before(features, part, after[-1]))

@@ -104,7 +104,7 @@ def test_conditions_versions_and_denials_are_never_passed_over(spark):
         "Licensed under CC BY-NC-ND 4.0": "CC-BY-NC-ND-4.0",
         "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License": "CC-BY-NC-ND-4.0",
         "Licensed under CC BY-SA 3.0": "CC-BY-SA-3.0",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 3.0 Unported License.": "CC-BY-NC-3.0",
+        "It is licensed under a Creative Commons Attribution-NonCommercial 3.0 Unported License.": "CC-BY-NC-3.0",
         "Made available under the terms of the Eclipse Public License v1.0": "EPL-1.0",
         "SPDX-License-Identifier: BSD-4-Clause": "BSD-4-Clause",
         "SPDX-License-Identifier: Elastic-2.0": UNKNOWN,
@@ -126,7 +126,8 @@ def test_random_trees_agree_with_plain_cosines_and_a_walk_up_the_path(spark):
     chance, vocabulary = random.Random(0), "permission red green blue black white pink".split()
 
     def words(count):
-        return " ".join(["permission", *chance.choices(vocabulary, [chance.random() ** 3 for _ in vocabulary], k=count)])
+        leanings = [chance.random() ** 3 for _ in vocabulary]
+        return " ".join(["permission", *chance.choices(vocabulary, leanings, k=count)])
 
     def terms(text):
         return Counter([*text.split(), *pairwise(text.split())])

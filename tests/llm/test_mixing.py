@@ -94,8 +94,9 @@ def test_rates_equal_those_of_a_plain_raking_loop(corpus):
 
 
 def test_topics_that_lie_within_languages_are_tempered_without_moving_the_languages(spark, caplog):
-    rows = frame(spark, [(1, "a", "en", 900), (2, "b", "en", 100), (3, "c", "de", 1000)], ROWS.replace("source", "topic"))
-    mixed = mix_documents(rows, {"lang": Tempered(1), "topic": Tempered(0, within="lang")}, 0.4)
+    rows = frame(spark, [(1, "a", "en", 900), (2, "b", "en", 100), (3, "c", "de", 1000)], ROWS)
+    by_topic = rows.withColumnRenamed("source", "topic")
+    mixed = mix_documents(by_topic, {"lang": Tempered(1), "topic": Tempered(0, within="lang")}, 0.4)
     assert dict(mixed.select("doc_id", "probability").collect()) == pytest.approx({1: 1 / 3, 2: 1, 3: 0.4})
     assert "cannot all be met" not in caplog.text
 
@@ -119,7 +120,8 @@ def test_three_subjects_become_three_topics_that_are_named_after_their_words(spa
 
 def test_given_topics_and_token_counts_are_used(spark):
     documents = frame(spark, [(1, "kaka ka", "ka", "site")])
-    for given, expected in [({"TOPIC": 7}, (7, 6)), ({"tokens": 99}, (None, 99)), ({"topic": "x", "tokens": 9}, ("x", 9))]:
+    cases = [({"TOPIC": 7}, (7, 6)), ({"tokens": 99}, (None, 99)), ({"topic": "x", "tokens": 9}, ("x", 9))]
+    for given, expected in cases:
         labelled = documents.withColumns({name: F.lit(value) for name, value in given.items()})
         assert profile_documents(labelled, LETTERS, 3).select("topic", "tokens").collect() == [expected]
 
