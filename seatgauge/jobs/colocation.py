@@ -34,7 +34,8 @@ class ColocatedFares:
     def load(self, inputs: Inputs, load_id: str) -> None:
         """Add the inputs' domestic snapshots and own fares. A stopped load is completed by giving its id again.
 
-        Rows may be late by any margin. Repeats of a snapshot are stored as a count, and a day's quotes as their highest.
+        Rows may be late by any margin. Repeats of a snapshot are stored as a count, and a day's quotes as their
+        highest.
         """
         domestic = inventory.domestic_flights(inventory.typed_snapshots(inputs.inventory), inputs.airports)
         snapshots = domestic.groupBy(*SNAPSHOT).agg(F.count("*").alias("copies"))

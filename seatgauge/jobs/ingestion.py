@@ -35,7 +35,7 @@ class Receipt:
 
 
 class FareIntake:
-    """The table ``quotes``, which keeps unknown fields in ``extras``, and the ``quarantine`` beside it in one folder."""
+    """The table ``quotes``, which keeps unknown fields in ``extras``, and the ``quarantine`` beside it."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark

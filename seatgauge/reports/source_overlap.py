@@ -29,7 +29,7 @@ def unite_sketches(sketches: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
 
 
 def source_overlap(sketches: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
-    """From stored sketches: a source's ``flights``, those ``shared`` with an ``other_source``, and those it has ``alone``.
+    """From stored sketches: a source's ``flights``, ``shared`` with an ``other_source`` or covered ``alone``.
 
     There is a row for each ordered pair of a country's sources. A null ``other_source`` stands for all others together.
     """

@@ -20,8 +20,8 @@ class CatalogTable:
 
     An absent table is created, in the session's default format, with all ``columns`` and each row's ``load_id``. An
     existing one is never altered. Its columns are matched by name; it may lack the ``optional`` ones and the load id,
-    and any further ones get their defaults. A load is one insert, so it is as atomic as the table's format makes it, and
-    a failed one adds no rows.
+    and any further ones get their defaults. A load is one insert, so it is as atomic as the table's format makes it,
+    and a failed one adds no rows.
     """
 
     def __init__(

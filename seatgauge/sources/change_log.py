@@ -26,7 +26,12 @@ class ChangeLog:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], layout: Layout, columns: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        layout: Layout,
+        columns: Mapping[str, str] | None = None,
     ) -> None:
         self.spark, self.folder, self.key, self.layout = spark, Location(spark, path), list(key), layout
         self._declaration = self.folder / "table.json"
@@ -64,7 +69,7 @@ class ChangeLog:
         return dict(collect_summary(rows.groupBy(self.layout.label).count()))
 
     def write(self, rows: DataFrame, removed: DataFrame | None = None, batch: int | None = None) -> None:
-        """Append one batch, wholly or not at all: ``rows`` replace those of their keys, and ``removed`` keys lose theirs.
+        """Append one batch, wholly or not at all: ``rows`` replace those of their keys, and ``removed`` keys go.
 
         A ``batch`` number that the table has reached is skipped, so a stream may present a batch again. Without one,
         the batch takes the next number, and fails if another writer has taken it meanwhile.
@@ -111,7 +116,8 @@ class ChangeLog:
         return compacted
 
     def _loads(self) -> AppendTable:
-        return AppendTable(self.spark, (self.folder / "changes").path, self._columns | {DELETED: "boolean"}, self.layout)
+        flagged = self._columns | {DELETED: "boolean"}
+        return AppendTable(self.spark, (self.folder / "changes").path, flagged, self.layout)
 
     def _current(self, partitions: Iterable[str] | None, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The first batch, mostly the bulk, outdates nothing. So it is shuffled only if later ones have many keys."""

@@ -29,9 +29,9 @@ def typed_records(lines: DataFrame, columns: Mapping[str, str], required: Collec
     """Adds ``status``, ``bad_field``, the declared ``columns`` and ``extras`` to rows with a line of text as ``raw``.
 
     A line is 'unreadable' unless it is exactly one JSON object that names no field twice. It is 'invalid' if a value
-    cannot become its column's type without loss, or if a ``required`` one is missing or null; ``bad_field`` is the first
-    such column. Numbers may come as text and text as numbers, and a time without an offset is in UTC. ``extras`` lists
-    the undeclared fields by name, with their values as text.
+    cannot become its column's type without loss, or if a ``required`` one is missing or null; ``bad_field`` is the
+    first such column. Numbers may come as text and text as numbers, and a time without an offset is in UTC. ``extras``
+    lists the undeclared fields by name, with their values as text.
     """
     parsed = with_costly_columns(lines, _fields=_fields_of(F.col("raw")))
     texts = with_costly_columns(parsed, _texts=F.col("_fields").cast("map<string,string>"))

@@ -34,7 +34,7 @@ _STATE = "firsts array<bigint>, lasts array<bigint>, is_silent boolean"
 
 
 def silence_alarms(inputs: Inputs, folder: str, allowed_silence: timedelta = ALLOWED_SILENCE) -> LiveTable:
-    """Each silence of a country's source that outlasts the allowed one: ``last_heard_at``, ``alarm_at``, ``resumed_at``.
+    """Each overlong silence of a country's source, with ``last_heard_at``, ``alarm_at`` and ``resumed_at``.
 
     The last is null while the source is still silent. A source is watched from its first row, and null is a source too.
     Timers fire in the batch after the one that moves the clock. Spark starts that batch by itself, except that a job

@@ -32,9 +32,10 @@ def test_small_sources_are_counted_exactly(spark, odd_dir, empty_dir):
 
 
 def test_large_sources_stay_within_the_error_of_their_sketches_when_built_in_parts(spark):
-    ranges = {"all": (0, 900_000, 1), "thirds": (0, 1_200_000, 3), "few": (899_000, 903_000, 1), "apart": (-90_000, 0, 1)}
+    ranges = {"all": (0, 900_000), "thirds": (0, 1_200_000, 3), "few": (899_000, 903_000), "apart": (-90_000, 0)}
     columns = "'CL' AS country", "'AAABBB' AS route", "DATE '2024-01-01' AS departure_date", "string(id) AS flight_no"
-    legs = union_all(spark.range(*span).selectExpr("id", f"'{name}' AS source", *columns) for name, span in ranges.items())
+    flights = union_all(spark.range(*span).selectExpr("id", f"'{name}' AS source") for name, span in ranges.items())
+    legs = flights.selectExpr("*", *columns)
     parts = [source_sketches(legs.where(condition)) for condition in ("id < 600000", "id > 400000")]
     sketches = materialize(unite_sketches(union_all(parts)))
     assert max(len(row.sketch) for row in sketches.collect()) < 140_000

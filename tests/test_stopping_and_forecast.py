@@ -40,7 +40,8 @@ def test_a_fit_on_noisy_labels_stops_early_and_equals_a_plain_fit_of_that_length
 def test_chosen_rounds_are_saved_and_later_labels_reach_no_tree(spark, small_dir, trainable, tmp_path):
     (row,) = accuracy.choose_boosting_rounds(spark, small_dir, RUN, str(tmp_path)).collect()
     counts = f"count(*) FILTER (departure_date < '{DECEMBER}'), count(*) FILTER (departure_date >= '{DECEMBER}')"
-    later = f"SELECT {counts} FROM ({TRAINING_FEATURES}) WHERE country = 'CL' AND lf <> 0 AND departure_date >= '{NOVEMBER}'"
+    is_later = f"country = 'CL' AND lf <> 0 AND departure_date >= '{NOVEMBER}'"
+    later = f"SELECT {counts} FROM ({TRAINING_FEATURES}) WHERE {is_later}"
     assert [row.validation_rows, row.test_rows] == [*run_sql(small_dir, later).to_pylist()[0].values()]
     assert 1 < row.rounds <= row.max_rounds == TRIAL_ROUNDS
     assert row.stopped_mae < row.baseline_mae and row.stopped_mae <= 1.3 * row.full_mae
