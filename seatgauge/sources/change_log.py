@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from seatgauge.operators.keyed import join_on
@@ -120,16 +120,27 @@ class ChangeLog:
         return AppendTable(self.spark, (self.folder / "changes").path, flagged, self.layout)
 
     def _current(self, partitions: Iterable[str] | None, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The first batch, mostly the bulk, outdates nothing. So it is shuffled only if later ones have many keys."""
+        """Only revised partitions need a join, and a shuffle only if the batches after their first have many keys."""
         if not self._columns:
             raise FileNotFoundError(f"no table at {self.folder.path}")
         if not (batches := self.batches):
             return summary_frame(self.spark, [], ddl(self._columns))
         log = self._loads().read_numbered(partitions).where(F.col(LOAD) <= batches[-1])
-        rows, later = choose(log.where(~F.col(DELETED))), log.where(F.col(LOAD) > batches[0])
-        if self.key and len(batches) > 1 and (changes := later.count()):
-            latest = choose(later).groupBy(*self.key).agg(F.max(LOAD).alias("_latest"))
-            few = changes <= MAX_BROADCAST_KEYS
-            sized = F.broadcast(latest) if few else broadcast_if_small(latest, MAX_BROADCAST_KEYS)
-            rows = join_on(rows, sized, self.key, "anti", F.col(LOAD) < F.col("_latest"))
-        return rows.select(*self._columns)
+        rows, label = log.where(~F.col(DELETED)), F.col(self.layout.name)
+        if not self.key or len(batches) == 1 or not (revised := self._revised_partitions(log)):
+            return choose(rows).select(*self._columns)
+
+        labels, first_batches, later_rows = map(list, zip(*revised))
+        later = log.where(F.col(LOAD) > F.map_from_arrays(F.lit(labels), F.lit(first_batches))[label])
+        latest = choose(later).groupBy(*self.key).agg(F.max(LOAD).alias("_latest"))
+        are_few = sum(later_rows) <= MAX_BROADCAST_KEYS
+        sized = F.broadcast(latest) if are_few else broadcast_if_small(latest, MAX_BROADCAST_KEYS)
+        is_outdated = F.col(LOAD) < F.col("_latest")
+        current = join_on(choose(rows.where(label.isin(labels))), sized, self.key, "anti", is_outdated)
+        return choose(rows.where(~label.isin(labels))).union(current).select(*self._columns)
+
+    def _revised_partitions(self, log: DataFrame) -> list[Row]:
+        """Each partition that several batches wrote to, with the first of them and the rows of the others."""
+        sizes = log.groupBy(self.layout.name, LOAD).count().groupBy(self.layout.name)
+        later_rows = (F.sum("count") - F.min_by("count", LOAD)).alias("later_rows")
+        return collect_summary(sizes.agg(F.min(LOAD), later_rows).where("later_rows > 0"))

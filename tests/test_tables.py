@@ -144,6 +144,13 @@ def test_a_key_has_all_the_rows_of_its_latest_batch_and_no_others(spark, open_lo
         table.write(rows(), removed=rows((JANUARY, 3)))
 
 
+def test_batches_that_only_open_new_partitions_are_read_without_a_join(open_log, rows):
+    table = open_log()
+    for load in (rows((JANUARY, 1)), rows((FEBRUARY, 2))):
+        table.merge(load, highest_per_day)
+    assert values(table) == [1, 2] and "Join" not in table.read()._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_compacted_copy_has_the_same_rows_and_skips_the_same_batches(spark, open_log, tmp_path, rows):
     table = open_log()
     for batch, load in enumerate((rows((JANUARY, 1), (FEBRUARY, 2)), rows((FEBRUARY, 3)), rows((FEBRUARY, 4)))):
