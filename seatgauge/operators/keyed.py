@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-COPIES_PER_STEP = 10_000
+PORTION_COPIES = 10_000
 
 
 def join_on(
@@ -68,12 +68,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def in_portions(rows: DataFrame, copies: str) -> DataFrame:
+    """Counted rows, with each count above ``PORTION_COPIES`` divided over several rows. Counts of 0 go."""
+    left = F.explode(F.sequence(copies, F.lit(1), F.lit(-PORTION_COPIES)))
+    portions = rows.where(F.col(copies) > 0).withColumn(copies, left)
+    return portions.withColumn(copies, F.least(copies, F.lit(PORTION_COPIES)))
+
+
 def repeated(rows: DataFrame, copies: str) -> DataFrame:
     """Each row as often as its column ``copies`` says, without that column. No count needs an array of its size."""
-    count = F.col(copies)
-    steps = rows.where(count > 0).withColumn("_left", F.explode(F.sequence(count, F.lit(1), F.lit(-COPIES_PER_STEP))))
-    each = F.explode(F.sequence(F.lit(1), F.least("_left", F.lit(COPIES_PER_STEP))))
-    return steps.withColumn("_copy", each).drop(copies, "_left", "_copy")
+    return in_portions(rows, copies).withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
 
 
 def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
