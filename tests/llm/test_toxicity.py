@@ -4,12 +4,15 @@ import math
 import random
 import re
 import string
+import subprocess
+import sys
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from seatgauge.llm import abuse_lexicon, queries
@@ -135,6 +138,11 @@ def test_the_fitted_model_judges_plain_sentences_and_still_finds_held_out_docume
     assert flagged[1] >= 0.93 and flagged[0] < 0.002
 
 
+def test_executors_need_not_have_the_library(tmp_path):
+    executor = "import pickle, sys; sys.modules['seatgauge'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", executor], input=cloudpickle.dumps(UNTRAINED.match), cwd=tmp_path, check=True)
+
+
 def test_a_clause_is_found_at_the_end_of_a_long_text(spark):
     texts = [f"{prose(0, 30_000)}.\nYou stupid fool", "You idiot.", "You are no idiot.", None, ""]
     rows = score_toxicity(texts_frame(spark, texts), UNTRAINED).collect()
