@@ -2,6 +2,8 @@
 
 Operators take *documents*: rows with an integer ``doc_id`` and a ``text``. A null text counts as empty. An operator
 that adds columns replaces any of the same name, and leaves all others as they are.
+
+A text is never cut short, so the longest one must fit into a task: up to 40 times over, unless an operator names less.
 """
 
 from seatgauge.runtime import ship_with_tasks

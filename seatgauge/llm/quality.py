@@ -45,9 +45,10 @@ FEATURES = (
 def with_statistics(documents: DataFrame) -> DataFrame:
     """Adds the counts named in ``STATISTICS``. All are 0 for a null or blank text.
 
-    ``word_chars`` are the characters in words. ``n_lines`` counts the lines that have a word, and ``n_dup_lines``
-    those of them that equal an earlier one. ``n_repeat_words`` are the words in any window of three that occurs
-    twice or more, its first occurrence included. Each row is counted alone and exactly, with no shuffle.
+    ``word_chars`` are the characters in words. ``n_lines`` counts the lines that have a word, and ``n_dup_lines`` those
+    of them that equal an earlier one. ``n_repeat_words`` are the words in any window of three that occurs twice or
+    more, its first occurrence included. Each row is counted alone and exactly, with no shuffle. A very long text takes
+    some 15 times its size in memory.
     """
     return with_fields(documents, per_text(_statistics, ", ".join(f"{name} long" for name in STATISTICS)))
 

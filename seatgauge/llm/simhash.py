@@ -32,7 +32,8 @@ def fingerprint(shingle_words: int = 3) -> Column:
     """The 64-bit SimHash of ``text``: a bit is set if it is set in more than half of the shingles' XXH64 hashes.
 
     A to Z are lower-cased, and a shingle is ``shingle_words`` words joined by spaces. Repeated shingles count each
-    time. A text with fewer words is one shingle, and one with none, or null, has the fingerprint 0.
+    time. A text with fewer words is one shingle, and one with none, or null, has the fingerprint 0. A very long text is
+    held whole, and takes some 15 times its size in memory.
     """
     return per_text(partial(_fingerprints, shingle_words=shingle_words), "long")
 
