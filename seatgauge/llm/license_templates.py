@@ -32,8 +32,8 @@ NAMES = {
     "Apache-2.0": ("Apache License, Version 2.0", "Apache 2.0 License"),
     "MPL-1.1": ("Mozilla Public License, Version 1.1",),
     "MPL-2.0": ("Mozilla Public License, Version 2.0",),
-    "EPL-1.0": ("Eclipse Public License 1.0", "Eclipse Public License v1.0"),
-    "EPL-2.0": ("Eclipse Public License 2.0", "Eclipse Public License v2.0"),
+    "EPL-1.0": ("Eclipse Public License, Version 1.0",),
+    "EPL-2.0": ("Eclipse Public License, Version 2.0",),
     "GPL-2.0": ("GNU General Public License, version 2", "GPLv2"),
     "GPL-3.0": ("GNU General Public License, version 3", "GPLv3"),
     "LGPL-2.0": ("GNU Library General Public License, version 2", "GNU Lesser General Public License, version 2"),
@@ -48,6 +48,8 @@ NAMES = {
         for version in CC_EDITIONS
     },
 }
+# The ways in which a name's ', Version ' is also written.
+VERSION_MARKS = (r"\g<0>", " v", " ")
 PHRASINGS = (
     "{}",
     "Licensed under {}",
@@ -127,8 +129,15 @@ through some standard or customary means of facilitating copying of software."""
 # Not the published text, but the GPL's under the Affero name and with its network clause, to tell the two apart.
 _AFFERO_TEXT = re.sub(r"(?i)GNU\s+General", "GNU Affero General", FULL_TEXTS["GPL-3.0"]) + _AFFERO_CLAUSE
 
+_TITLES = {
+    re.sub("(?i), version ", mark, title): name
+    for name, titles in NAMES.items()
+    for title in titles
+    for mark in VERSION_MARKS
+}
+
 TEMPLATES = (
-    *((name, phrasing.format(title)) for name, titles in NAMES.items() for title in titles for phrasing in PHRASINGS),
+    *((name, phrasing.format(title)) for title, name in _TITLES.items() for phrasing in PHRASINGS),
     *((name, f"SPDX-License-Identifier: {name}") for name in NAMES),
     (UNKNOWN, "SPDX-License-Identifier:"),
     *TEXTS.items(),

@@ -83,12 +83,12 @@ def scan_licenses(
     sentence, line, run of lines or licence file if one matches the winning template, and otherwise that of a window
     as long as the template.
 
-    Doubt never lets a permissive licence through. A licence file that matches nothing, a notice of another version than
-    its nearest template's or of none, and a licence that is only denied all give ``UNKNOWN``, which stops inheritance
-    like any licence, and yields only to a recognised one in the same file or directory.
+    A licence file that matches nothing, a notice of another version than its nearest template's or of none, and a
+    licence that is only denied all give ``UNKNOWN``. That stops inheritance like any licence, so a permissive one from
+    above cannot take their place. It yields to a recognised licence in the same file or directory.
 
-    A null or empty text can only inherit. A null path neither inherits nor passes anything on. Repeated rows stay.
-    Only notices are stored and shuffled, but a text that has one takes some 30 times its size in memory.
+    Any other file with a null or empty text inherits. A null path neither inherits nor passes anything on. Repeated
+    rows stay. Only notices are stored and shuffled, but a text that has one takes some 30 times its size in memory.
     """
     stored = materialize(_with_passages(files, _cues(files.sparkSession, templates)))
     own = materialize(_best_matches(stored, templates, min_similarity))

@@ -90,6 +90,8 @@ def test_notices_are_found_inside_paragraphs_and_without_line_breaks(spark):
         ("MIT", "Copyright Example Holder. All rights reserved. Licensed under the MIT License."),
         ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
         ("LGPL-3.0", "under the GNU Lesser General Public License, version 3"),
+        ("Apache-2.0", "shipped with the Apache License 2.0 attached"),
+        ("AGPL-3.0", "see the GNU Affero General Public License v3.0"),
         ("CC-BY-NC-SA-4.0", "licenced under CC BY-NC-SA 4.0"),
         *((name, f"Copyright 2019 Example Holder {' '.join(text.split())}") for name, text in TEXTS.items()),
         (None, "My driving license was released under the new rules, version 2.0, and this work is done."),
