@@ -27,6 +27,8 @@ log = logging.getLogger(__name__)
 MAX_SWEEPS = 1000
 # Raking ends when no level is further than this share of the budget from its target.
 PRECISION = 1e-9
+# A level that is to be taken whole gets there only slowly, so a miss below this share is not worth a warning.
+NOTABLE_MISS = 1e-5
 # A cell that is taken whole may be asked for more, sweep after sweep. This keeps its factor finite.
 MAX_FACTOR = 1e9
 
@@ -50,8 +52,8 @@ def profile_documents(documents: DataFrame, counter: WordPieceCounter, topics: i
     """A stored, narrow row per document: ``doc_id``, ``source``, ``lang``, ``topic``, ``tokens`` and ``digest``.
 
     The documents' own ``topic`` and numeric ``tokens`` are used if they have them. Otherwise one reading of the texts
-    counts their word pieces, and sorts them into so many ``topics``. Null and empty texts have no tokens and a null
-    topic.
+    counts their word pieces, and sorts them into so many ``topics`` per language. Null and empty texts have no tokens
+    and a null topic.
     """
     given = _given_columns(documents)
 
@@ -178,6 +180,6 @@ def _rake(supply: np.ndarray, margins: Mapping[str, _Margin], budget: float) ->
             factors = np.minimum(factors * change[margin.level], MAX_FACTOR)
         if missed <= PRECISION * budget:
             break
-    else:
+    if missed > NOTABLE_MISS * budget:
         log.warning("the targets cannot all be met: a level is off by %.3g of the budget", missed / budget)
     return np.minimum(factors, 1)

@@ -36,7 +36,7 @@ SHARDS = 16
 # Half of all tokens are drawn. Large sources are flattened most, and languages least.
 MIX_BUDGET_SHARE = 0.5
 MIX_TARGETS = {"source": mixing.Tempered(0.5), "lang": mixing.Tempered(0.7), "topic": mixing.Tempered(0.6, "lang")}
-TOPICS = 8
+TOPICS_PER_LANGUAGE = 8
 
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -155,7 +155,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def drawn_profiles(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """These documents' profiles, each with its chance to enter the mix and its draw."""
-    profiles = mixing.profile_documents(documents, _piece_counter(tokenizer_dir), TOPICS)
+    profiles = mixing.profile_documents(documents, _piece_counter(tokenizer_dir), TOPICS_PER_LANGUAGE)
     return mixing.mix_documents(profiles, MIX_TARGETS, MIX_BUDGET_SHARE)
 
 

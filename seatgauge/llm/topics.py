@@ -1,29 +1,33 @@
 """Topics for a corpus that has none: clusters of TF-IDF vectors, by spherical k-means, named after their top terms.
 
+Languages share few words, so clusters of a mixed corpus would merely be its languages. Each language therefore has its
+own terms and topics. They lie side by side in one matrix, so all languages are fitted in the same passes.
+
 A text is read once, into the counts of its hashed words. Document frequencies and centres are sums over the stored
 counts of all documents. A sample only chooses where the centres start, and spells the hashes in the names.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatgauge.llm.frames import uniform
 from seatgauge.llm.samples import draw, draw_limit
 from seatgauge.llm.text import Words, joined, lettered_words, offsets_of, owners
+from seatgauge.runtime import lookup_table
 
-# A term and its count, which saturates, share 32 bits.
-TERM_BITS, COUNT_BITS = 18, 14
+# A word's hash and its count, which saturates, share 32 bits.
+WORD_BITS, COUNT_BITS = 18, 14
 # The seed of Spark's own xxhash64, by which names are looked up.
 HASH_SEED = 42
 # Vectors are summed in whole multiples of this, so that the order of the sum does not matter.
@@ -31,41 +35,57 @@ RESOLUTION = 2.0**-20
 RESTARTS, SEED_STEPS = 4, 10
 NAME_TERMS = 3
 
+_CELLS = "topic long, dimension long, value double"
+
 
 @dataclass(frozen=True)
 class TermSpace:
-    """The hashed ``terms`` that are the dimensions of vectors, and their ``idf``."""
+    """The ascending ``terms`` that are the dimensions, and their ``idf``. A term is a language's hash and a word's."""
 
     terms: np.ndarray
     idf: np.ndarray
 
-    def vectors(self, counted: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The unit vectors of some ``term_counts``, as the row, the column and the value of each entry."""
-        columns = np.full(1 << TERM_BITS, -1)
-        columns[self.terms] = np.arange(len(self.terms))
-        row, term, count = _unpacked(counted)
-        known = np.flatnonzero(columns[term] >= 0)
-        row, column = row[known], columns[term[known]]
-        value = (1 + np.log(count[known])) * self.idf[column]
-        return row, column, value / np.sqrt(np.bincount(row, value**2))[row]
+    @property
+    def blocks(self) -> dict[int, slice]:
+        """The dimensions of each language."""
+        languages, sizes = np.unique(self.terms >> WORD_BITS << WORD_BITS, return_counts=True)
+        return dict(zip(languages.tolist(), map(slice, offsets_of(sizes), offsets_of(sizes)[1:])))
+
+    def vectors(self, languages: pa.Array, counted: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The unit vectors of some ``term_counts``, as the row, the dimension and the value of each entry."""
+        row, word, count = _unpacked(counted)
+        dimension = pc.index_in(languages.to_numpy()[row] | word, pa.array(self.terms)).fill_null(-1).to_numpy()
+        known = np.flatnonzero(dimension >= 0)
+        row, value = row[known], (1 + np.log(count[known])) * self.idf[dimension[known]]
+        return row, dimension[known], value / np.sqrt(np.bincount(row, value**2))[row]
+
+    def centres(self, cells: DataFrame, topics: int) -> np.ndarray:
+        """The matrix of some summed ``cells``, with each language's part of each row at unit length."""
+        found = cells.groupBy("topic", "dimension").sum("value").toArrow()
+        centres = np.zeros((topics, len(self.terms)), np.float32)
+        centres[found["topic"].to_numpy(), found["dimension"].to_numpy()] = found[2].to_numpy()
+        for block in self.blocks.values():
+            centres[:, block] = _unit_rows(centres[:, block])
+        return centres
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """The ``centres`` of the topics in a ``space``, and their ``names``."""
+    """The ``centres`` of the topics in a ``space``, and their ``names`` by language and number."""
 
     space: TermSpace
     centres: np.ndarray
-    names: tuple[str, ...]
+    names: dict[tuple[int, int], str]
 
-    def topic(self, counted: Column | str = "terms") -> Column:
-        """The name of the nearest topic, the first of equally near ones. A text without a known term has none."""
+    def topic(self) -> Column:
+        """A name such as 'en/2 orbit comet moon' for the first of the nearest topics; null without a known term."""
 
-        def nearest_names(batch: pa.Array) -> pa.Array:
-            nearest = _nearest(self.centres, *self.space.vectors(batch), len(batch))
-            return pa.array([*self.names, None], pa.string()).take(nearest)
+        def nearest_names(languages: pa.Array, counted: pa.Array) -> pa.Array:
+            nearest = _nearest(self.centres, *self.space.vectors(languages, counted), len(counted))
+            return pa.array(map(self.names.get, zip(languages.to_pylist(), nearest.tolist())), pa.string())
 
-        return F.arrow_udf(nearest_names, "string")(counted)
+        name = F.arrow_udf(nearest_names, "string")(_language(), "terms")
+        return F.concat(F.coalesce("lang", F.lit("")), F.lit("/"), name)
 
 
 def term_counts(words: Words) -> pa.Array:
@@ -73,93 +93,111 @@ def term_counts(words: Words) -> pa.Array:
     words = words.lettered()
     spellings = words.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, spellings, repeat(HASH_SEED)), np.uint64, len(spellings))
-    terms = (hashes % (1 << TERM_BITS)).astype(np.int64)
-    uses, counts = np.unique(owners(words.offsets) << TERM_BITS | terms[words.codes], return_counts=True)
+    hashed = (hashes % (1 << WORD_BITS)).astype(np.int64)[words.codes]
+    uses, counts = np.unique(owners(words.offsets) << WORD_BITS | hashed, return_counts=True)
     packed = (uses << COUNT_BITS | np.minimum(counts, (1 << COUNT_BITS) - 1)).astype("<u4")
-    ends = np.searchsorted(uses >> TERM_BITS, np.arange(len(words.offsets)))
+    ends = np.searchsorted(uses >> WORD_BITS, np.arange(len(words.offsets)))
     return pa.array([packed[start:end].tobytes() for start, end in zip(ends, ends[1:])], pa.binary())
 
 
 def fit_topic_model(
-    counted: DataFrame, documents: DataFrame, topics: int, vocabulary: int = 8192, seeds: int = 1000, passes: int = 2
+    counted: DataFrame, documents: DataFrame, topics: int, vocabulary: int = 4096, seeds: int = 500, passes: int = 2
 ) -> TopicModel:
-    """At most so many ``topics``, from the stored ``term_counts`` of some ``documents`` as the column ``terms``.
+    """At most so many ``topics`` per ``lang``, from the stored ``term_counts`` of some ``documents`` as ``terms``.
 
-    The dimensions are the ``vocabulary`` commonest terms of at least two texts. Centres start as the clusters of some
-    ``seeds`` different texts, and then move in so many ``passes`` over all. Languages share few words, so a topic
-    mostly lies within one. A corpus without shared terms has no topics.
+    A language's dimensions are its ``vocabulary`` commonest terms that several of its texts have, but not all. Its
+    centres start as the clusters of some ``seeds`` different texts, and then move in so many ``passes`` over all. Null
+    is a language too, and one without such terms has no topics. By default, the model takes 200 kB per language.
     """
-    counted = counted.select("terms")
-    total, frequencies = counted.count(), _summed(counted, _document_frequencies, 1 << TERM_BITS)
-    commonest = np.argsort(-frequencies, kind="stable")[:vocabulary]
-    terms = commonest[(frequencies[commonest] > 1) & (frequencies[commonest] < total)]
-    space = TermSpace(terms, np.log(total / frequencies[terms]))
+    counted = counted.select(_language(), "terms", uniform("terms").alias("lot"))
+    counts = F.count("*").alias("texts"), F.approx_count_distinct("lot").alias("different")
+    sizes, limit = lookup_table(counted.groupBy("language").agg(*counts)), draw_limit(seeds, 1)
+    space = _term_space(counted.drop("lot"), sizes, vocabulary)
 
-    centres = _first_centres(_seed_vectors(counted, space, seeds), topics)
-    for _ in range(passes if len(centres) else 0):
-        sums = _summed(counted, partial(_cluster_sums, space, centres), centres.size).reshape(centres.shape)
-        centres = _unit_rows(sums)
-    return TopicModel(space, centres, _names(documents.where(draw("text") < draw_limit(seeds, total)), space, centres))
+    drawn = counted.join(sizes, "language").where(F.col("lot") * F.col("different") < limit)
+    centres = space.centres(_seed_centres(drawn.select(*counted.columns).distinct(), space, topics), topics)
+    for _ in range(passes):
+        centres = space.centres(_cluster_sums(counted.drop("lot"), space, centres), topics)
 
+    texts = documents.select(_language(), draw("text").alias("lot"), "text").join(sizes, "language")
+    return TopicModel(space, centres, _names(texts.where(F.col("lot") * F.col("texts") < limit), space, centres))
 
-def _unpacked(counted: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    packed = np.frombuffer(joined(counted), "<u4")
-    return owners(offsets_of(pc.binary_length(counted).to_numpy() // 4)), *np.divmod(packed, 1 << COUNT_BITS)
 
+def _language() -> Column:
+    return F.shiftleft(F.xxhash64("lang"), WORD_BITS).alias("language")
 
-def _summed(counted: DataFrame, measure: Callable[[pa.Array], np.ndarray], size: int) -> np.ndarray:
-    """The sum over all rows of a vector of whole numbers, which each task adds up for itself first."""
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = sum((measure(batch["terms"]) for batch in batches), np.zeros(size, np.int64))
-        yield pa.record_batch({"place": np.flatnonzero(sums), "value": sums[sums != 0]})
-
-    found = counted.mapInArrow(add_up, "place long, value long").groupBy("place").sum("value").toArrow()
-    totals = np.zeros(size, np.int64)
-    totals[found[0].to_numpy()] = found[1].to_numpy()
-    return totals
 
+def _unpacked(counted: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    packed, sizes = np.frombuffer(joined(counted), "<u4"), pc.binary_length(counted).to_numpy() // 4
+    return owners(offsets_of(sizes)), packed >> COUNT_BITS, packed & (1 << COUNT_BITS) - 1
 
-def _document_frequencies(counted: pa.Array) -> np.ndarray:
-    return np.bincount(_unpacked(counted)[1], minlength=1 << TERM_BITS)
 
+def _term_space(counted: DataFrame, sizes: DataFrame, vocabulary: int) -> TermSpace:
+    """A language has no more terms than there are hashes of words, so ranking them is a task of bounded size."""
 
-def _nearest(centres: np.ndarray, row: np.ndarray, column: np.ndarray, value: np.ndarray, rows: int) -> np.ndarray:
+    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequencies = defaultdict(lambda: np.zeros(1 << WORD_BITS, np.int32))
+        for batch in batches:
+            for language in batch["language"].unique():
+                words = _unpacked(batch["terms"].filter(pc.equal(batch["language"], language)))[1]
+                np.add.at(frequencies[language.as_py()], words, np.int32(1))
+        for language, counts in frequencies.items():
+            yield pa.record_batch({"term": language | np.flatnonzero(counts), "count": counts[counts > 0]})
+
+    language = F.shiftleft(F.shiftright("term", WORD_BITS), WORD_BITS)
+    summed = counted.mapInArrow(count_texts, "term long, count int").groupBy("term").agg(F.sum("count").alias("count"))
+    telling = summed.withColumn("language", language).join(sizes, "language").where("count BETWEEN 2 AND texts - 1")
+    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "term"))
+    commonest = telling.withColumn("rank", rank).where(F.col("rank") <= vocabulary)
+    found = commonest.selectExpr("term", "ln(texts / count) AS idf").toArrow().sort_by("term")
+    return TermSpace(found["term"].to_numpy(), found["idf"].to_numpy())
+
+
+def _nearest(centres: np.ndarray, row: np.ndarray, dimension: np.ndarray, value: np.ndarray, rows: int) -> np.ndarray:
     """Each row's nearest centre, or the number of centres if it shares no term with any."""
-    cosines = [np.bincount(row, centre[column] * value, rows) for centre in centres]
+    cosines = [np.bincount(row, centre[dimension] * value, rows) for centre in centres]
     return np.argmax([*cosines, np.full(rows, np.finfo(float).tiny)], axis=0)
 
 
-def _cluster_sums(space: TermSpace, centres: np.ndarray, counted: pa.Array) -> np.ndarray:
-    row, column, value = space.vectors(counted)
-    cell = _nearest(centres, row, column, value, len(counted))[row] * centres.shape[1] + column
-    return np.bincount(cell, np.rint(value / RESOLUTION), centres.size)[: centres.size].astype(np.int64)
+def _cells(matrix: np.ndarray, first_dimension: int = 0) -> pa.RecordBatch:
+    topic, dimension = np.nonzero(matrix)
+    value = matrix[topic, dimension].astype(float)
+    return pa.record_batch({"topic": topic, "dimension": first_dimension + dimension, "value": value})
 
 
-def _unit_rows(vectors: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(vectors, axis=1)
-    return (vectors[lengths > 0] / lengths[lengths > 0, None]).astype(np.float32)
+def _cluster_sums(counted: DataFrame, space: TermSpace, centres: np.ndarray) -> DataFrame:
+    """For each task and centre, the sum of the vectors that are nearest to it."""
 
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(centres.size)
+        for batch in batches:
+            row, dimension, value = space.vectors(batch["language"], batch["terms"])
+            cell = _nearest(centres, row, dimension, value, len(batch))[row] * len(space.terms) + dimension
+            sums += np.bincount(cell, np.rint(value / RESOLUTION), centres.size)[: centres.size]
+        yield _cells(sums.reshape(centres.shape))
 
-def _seed_vectors(counted: DataFrame, space: TermSpace, seeds: int) -> np.ndarray:
-    """The vectors of different texts, so that a much-copied one does not claim several centres."""
+    return counted.mapInArrow(add_up, _CELLS)
 
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, column, value = space.vectors(batch["terms"])
-            yield pa.record_batch({"lot": batch["lot"].take(row), "place": column, "value": value})
 
-    lots = counted.withColumn("lot", uniform("terms"))
-    drawn = lots.where(F.col("lot") < draw_limit(seeds, lots.agg(F.approx_count_distinct("lot")).first()[0]))
-    found = drawn.distinct().mapInArrow(entries, "lot double, place long, value double").toArrow()
-    texts, row = np.unique(found["lot"].to_numpy(), return_inverse=True)
-    vectors = np.zeros((len(texts), len(space.terms)), np.float32)
-    vectors[row, found["place"].to_numpy()] = found["value"].to_numpy()
-    return vectors
+def _unit_rows(vectors: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return vectors / np.where(lengths > 0, lengths, 1)
+
+
+def _seed_centres(different_texts: DataFrame, space: TermSpace, topics: int) -> DataFrame:
+    def cluster(texts: pa.Table) -> pa.Table:
+        (batch,) = texts.sort_by("lot").combine_chunks().to_batches()
+        block = space.blocks.get(batch["language"][0].as_py(), slice(0, 0))
+        row, dimension, value = space.vectors(batch["language"], batch["terms"])
+        vectors = np.zeros((len(batch), block.stop - block.start), np.float32)
+        vectors[row, dimension - block.start] = value
+        return pa.table(_cells(_k_means(vectors[np.unique(row)], topics), block.start))
+
+    return different_texts.groupBy("language").applyInArrow(cluster, _CELLS)
 
 
-def _first_centres(vectors: np.ndarray, topics: int) -> np.ndarray:
-    """The best of a few runs of k-means, each seeded with texts that are unlike the seeds before them."""
+def _k_means(vectors: np.ndarray, topics: int) -> np.ndarray:
+    """The centres of the best of a few runs, each seeded with vectors that are unlike the seeds before them."""
 
     def run(seed: int) -> np.ndarray:
         random, distances, chosen = np.random.default_rng(seed), np.ones(len(vectors)), []
@@ -177,13 +215,15 @@ def _first_centres(vectors: np.ndarray, topics: int) -> np.ndarray:
     return max(map(run, range(RESTARTS)), key=lambda centres: (vectors @ centres.T).max(axis=1).sum())
 
 
-def _names(sample: DataFrame, space: TermSpace, centres: np.ndarray) -> tuple[str, ...]:
-    """Each topic's number, and the words by which its centre most exceeds the mean of all."""
-    if not len(centres):
-        return ()
-    top_terms = space.terms[np.argsort(centres.mean(axis=0) - centres, axis=1, kind="stable")[:, :NAME_TERMS]].tolist()
-    words = sample.select(lettered_words().alias("words")).select(F.explode("words").alias("word"))
-    hashed = words.withColumn("term", F.pmod(F.xxhash64("word"), F.lit(1 << TERM_BITS)))
-    wanted = hashed.where(F.col("term").isin([term for own in top_terms for term in own]))
+def _names(sample: DataFrame, space: TermSpace, centres: np.ndarray) -> dict[tuple[int, int], str]:
+    """Each topic's number, and the words by which its centre most exceeds the mean of its language's."""
+    top_terms = {
+        (language, number): space.terms[block][np.argsort(-excess, kind="stable")[:NAME_TERMS]].tolist()
+        for language, block in space.blocks.items()
+        for number, excess in enumerate(centres[:, block] - centres[:, block].mean(axis=0))
+    }
+    words = sample.withColumn("words", lettered_words()).select("language", F.explode("words").alias("word"))
+    hashed = words.withColumn("term", F.col("language") + F.pmod(F.xxhash64("word"), F.lit(1 << WORD_BITS)))
+    wanted = hashed.where(F.col("term").isin([term for terms in top_terms.values() for term in terms]))
     spelling = dict(wanted.groupBy("term").agg(F.mode("word", deterministic=True)).collect())
-    return tuple(" ".join([str(number), *filter(None, map(spelling.get, own))]) for number, own in enumerate(top_terms))
+    return {key: " ".join([str(key[1]), *filter(None, map(spelling.get, terms))]) for key, terms in top_terms.items()}

@@ -108,14 +108,17 @@ SUBJECTS = {
 }
 
 
-def test_three_subjects_become_three_topics_that_are_named_after_their_words(spark):
+def test_three_subjects_become_three_topics_in_each_language_that_are_named_after_their_words(spark):
     chance, rows = random.Random(0), []
     for number, subject in enumerate(chance.choices(list(SUBJECTS), [6, 3, 1], k=300)):
         words = chance.choices(SUBJECTS[subject].split(), k=12) + chance.choices("the of and with a is".split(), k=30)
         rows.append((number, f"{' '.join(words).title()}. {prose(number, 15)}", "en", subject))
+    rows += [(number + 300, text[::-1], None, subject) for number, text, _, subject in rows]
     pairs = profile_documents(frame(spark, rows), LETTERS, topics=3).select("source", "topic").distinct().collect()
-    assert len(pairs) == len({topic for _, topic in pairs}) == 3
-    assert all(len(set(topic.split()) & set(SUBJECTS[subject].split())) == 3 for subject, topic in pairs)
+    assert len(pairs) == len({topic for _, topic in pairs}) == 6
+    for subject, topic in pairs:
+        own_words = SUBJECTS[subject] if topic.startswith("en/") else SUBJECTS[subject][::-1]
+        assert len(set(topic.split()) & set(own_words.split())) == 3
 
 
 def test_given_topics_and_token_counts_are_used(spark):
