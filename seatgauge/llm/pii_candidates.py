@@ -44,15 +44,22 @@ FORMATS = {
     "phone": r"^\(\d{2,5}\)|^(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}$|^(?:\+|0)\d*[ ./-]",
     "ssn": r"^(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}$",
     "groups_of_four": r"^\d{4}(?:[ .-]\d{4}){3}$",
-    "amount": r"^\d{1,3}(?:[ .]\d{3})++$|^\d++\.\d++$",
+    "amount": r"^\d{1,3}(?:[ .]\d{3})++$",
     "years": r"^[12]\d{3} ?[/-] ?[12]\d{3}$",
     "hex": r"^[0-9a-fA-F-]++$",
     "prefixed_key": r"^(?:[a-z]{2,4}[_-]){1,2}\w{16}|^AKIA",
-    "path": r"^/|/[a-z]++/|-[a-z]++-",
     "spelled_marks": r"(?i)[\[(](?:at|dot)[\])]| dot |@",
     "domain_ending": r"(?i)\W(?:com|org|net|edu|gov|[a-z]{2})$",
     "street": STREETS,
 }
+# And what speaks against it: a fraction, a long run of one character, a path, joined words, or a piece of a program.
+IMPERSONAL_FORMATS = (
+    r"^[+(]?\d++\.\d++$",
+    r"(.)\1{6}",
+    r"^/|/[a-z]++/",
+    r"^(?!.*[A-Za-z\d]{16}).*(?:[A-Za-z]{3}[_-]|[_-][A-Za-z]{3})",
+    r"[(\[{<]|=\w|[a-z]\.[a-z_]",
+)
 
 
 @dataclass(frozen=True)
@@ -131,7 +138,7 @@ CANDIDATE_GENERATORS = (
     Generator("secret", r"""(?=[^\s"',;\d]{0,63}+\d)[^\s"',;]{6,}+""", lead=r"""(?:[:=] ?| is )["']?"""),
     Generator(
         "birthdate",
-        r"(?<!\w)(?:\d{1,4}[./-]\d\d?[./-]\d{2,4}|\d\d?\.? \p{L}{3,10} \d{4}|[A-Z][a-z]{2,8} \d\d?, \d{4})(?!\w)",
+        r"(?<!\w)(?:\d{1,4}[./-]\d\d?[./-]\d{2,4}|\d\d?\.? \p{L}{3,10} [12]\d{3}|[A-Z][a-z]{2,8} \d\d?, \d{4})(?!\w)",
     ),
     Generator("address", r"(?<!\w)\d{1,5}(?: \p{Lu}\p{Ll}{1,20}+){2,4}"),
     Generator("address", r"\p{Lu}\p{Ll}{2,20}(?:straße|strasse|weg|platz|gasse|allee) \d{1,4}(?!\d)"),
@@ -190,7 +197,9 @@ def _features(span: Column) -> list[tuple[Column, int]]:
         *((kind == name, 0) for name in KINDS),
         *((value.rlike(pattern), 0) for pattern in FORMATS.values()),
         *((F.regexp_count(value, F.lit(marks)), 0) for marks in (r"\d", r"\p{Lu}", r"\p{Ll}", ":", r"[^\w:]")),
+        (F.regexp_count(value, F.lit(r"\d\p{L}|\p{Ll}\p{Lu}")), 0),
         (F.length(value), 0),
+        (value.rlike("|".join(IMPERSONAL_FORMATS)), -1),
         (has_checksum, 1),
         (to_own_cue, -1),
         (distance_to(IMPERSONAL_CUES), 1),

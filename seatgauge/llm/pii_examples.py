@@ -1,7 +1,8 @@
 """Labelled sentences from which the detector of personal data learns when a corpus has no labelled spans.
 
 Everything here is drawn at random and belongs to nobody. Each kind of data appears after words that announce it, and
-alone where its format leaves little doubt. Look-alikes appear alone, and after words that announce something else.
+alone where its format leaves little doubt. Sixteen digits count as such, even if mistyped. Look-alikes appear
+alone, and after words that announce something else.
 """
 
 from __future__ import annotations
@@ -53,8 +54,9 @@ PERSONAL = {
     ),
     "card": (
         "card|card number:|Visa|paid by credit card|Kreditkarte|carte bancaire|tarjeta",
-        "4{d3}.{d4}.{d4}.{d3}{luhn}|5{d14}{luhn}|4{d3} {d4} {d4} {d3}{luhn}|37{d12}{luhn}|{d4} {d4} {d4} {d4}",
-        "{d16}|4{d12}|{d4}-{d4}-{d4}-{d4}|37{d2} {d6} {d5}",
+        "4{d3}.{d4}.{d4}.{d3}{luhn}|5{d14}{luhn}|4{d3} {d4} {d4} {d3}{luhn}|37{d12}{luhn}|{d4} {d4} {d4} {d4}"
+        "|{d16}",
+        "4{d12}|{d4}-{d4}-{d4}-{d4}|37{d2} {d6} {d5}",
     ),
     "phone": (
         "phone:|Tel.|call me on|mobile|fax|my cell number is|Telefon|téléphone|llame al",
@@ -99,12 +101,19 @@ IMPERSONAL = (
     "|1{d1}:3{d1}:0{d1}|20{d2}-0{n1}-1{d1} 1{d1}:3{d1}:0{d1}|{d1}{h39}|{d1}{h31}|{h8}-{h4}-{h4}-{h4}-{h12}"
     "|{n1}{d1} {title} {title}|20{d2} {place} {title}|https://{site}.{ending}/{word}/{d4}/{word}-{word}-{d2}"
     "|{word} at {site}.{ending}|{word}={word}{d3}|{word}: {d4}x{d3}|{word}_{word}_{word}_{site}_v{d1}"
-    "|{n1}.{d2}.{d4}.{d3}|{d2} {d2} {d1} {d3} {d2} {d1} {d2} {d2}|{n1}{d8} bytes|{word} is {n1}{d5}",
+    "|{n1}.{d2}.{d4}.{d3}|{d2} {d2} {d1} {d3} {d2} {d1} {d2} {d2}|{n1}{d8} bytes|{word} is {n1}{d5}"
+    "|{n1}{d17}|{word} @{site}.{l8}",
     "{d16}|{d4}-{d4}-{d4}-{d4}|{d4} {d4} {d4} {d4}|{n3}-{d3}-{d4}|{n3}-{n2}-{n4}|{u2}{d18}|{d1}{m23}",
 )
+# Fractions, lists, names and expressions from programs, which stay harmless whatever announces them.
+HARMLESS_ANYWHERE = (
+    "{d1}.{d9}|{d1}.{d15}|{d2}.{d13}|+{d8}.{d1}|{n1}000000000000000|{d1}  {d1} -{d1}  {d1}  {d1}  {d1}  {d1}"
+    "|{u5}_{u4}_{u7}{d1}|{u6}{d1}_{u10}|_{l5}_{l4}{d2}_{l7}|{site}[{d1}]|{site}[{d1}].{word}|{l7}({d2})"
+    "|{site}.{l3}{d3}({word})|{l4}_{l3}{d2}"
+)
 
 
-def made_up_examples(spark: SparkSession, count: int = 6000, seed: int = 0) -> DataFrame:
+def made_up_examples(spark: SparkSession, count: int = 8000, seed: int = 0) -> DataFrame:
     """So many sentences as ``text``, with their ``spans`` of personal data. Half of them have none."""
     chance = random.Random(seed)
     examples = [_example(chance, chance.choice(list(PERSONAL)) if number % 2 else None) for number in range(count)]
@@ -114,12 +123,16 @@ def made_up_examples(spark: SparkSession, count: int = 6000, seed: int = 0) -> D
 
 def _example(chance: random.Random, kind: str | None) -> dict[str, object]:
     cues, plain, doubtful = ([*filter(None, listed.split("|"))] for listed in PERSONAL.get(kind, IMPERSONAL))
+    if not kind and chance.random() < 0.4:
+        cues, plain, doubtful = chance.choice([*PERSONAL.values()])[0].split("|"), HARMLESS_ANYWHERE.split("|"), []
     is_announced = not plain or chance.random() < 0.6
     value = _drawn(chance, chance.choice(plain + doubtful if is_announced else plain))
     before = _drawn(chance, "{word} " * chance.randint(0, 6))
     if is_announced:
         cue = chance.choice(cues)
         before += cue if cue.endswith(('"', "=")) else _drawn(chance, cue + chance.choice([" ", " ", " ", " {word} "]))
+    elif chance.random() < 0.3:
+        before += _drawn(chance, chance.choice(['"', '{title}("', "{word}: ", '{l5} = "']))
     after = '"' * before.endswith('"') + _drawn(chance, chance.choice(["", ",", ""]) + " {word}" * chance.randint(0, 4))
     spans = [{"kind": kind, "start": len(before), "end": len(before + value)}] if kind else []
     return {"text": before + value + after, "spans": spans}

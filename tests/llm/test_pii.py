@@ -39,6 +39,9 @@ HARMLESS = [
     "See ISBN 978-3-16-148410-0 and the 10 Simple Rules.",
     "Pi is 3.14159265358979, as shown at sample.org today.",
     "Replace part 415-555-0132 every year.",
+    ">>> Decimal('0.693147181') * 1.3720238095238095",
+    "flags = options.get('HAVE_LINUX_CAN_J1939_H', LEGACY2_EXCEPTIONS)",
+    "rows.sort(key=lambda item:item[1].index)",
 ]
 
 
