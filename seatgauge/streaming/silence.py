@@ -8,6 +8,7 @@ let a row of any lateness shorten, split or withdraw a silence.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 from datetime import timedelta
 from functools import partial
@@ -21,6 +22,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from seatgauge.functions.flights import key_text
 from seatgauge.runtime import materialize, ship_with_tasks
 from seatgauge.sources.change_log import ChangeLog
+from seatgauge.sources.files import Location
 from seatgauge.sources.inputs import Inputs
 from seatgauge.sources.layout import Layout
 from seatgauge.streaming.live_table import Feed, LiveTable
@@ -30,6 +32,7 @@ ship_with_tasks(__name__)
 ALLOWED_SILENCE = timedelta(hours=30)
 WATCHED = ("country", "source")
 
+_STRETCH = "watched string, first bigint, last bigint"
 _STATE = "firsts array<bigint>, lasts array<bigint>, is_silent boolean"
 
 
@@ -37,16 +40,15 @@ def silence_alarms(inputs: Inputs, folder: str, allowed_silence: timedelta = ALL
     """Each overlong silence of a country's source, with ``last_heard_at``, ``alarm_at`` and ``resumed_at``.
 
     The last is null while the source is still silent. A source is watched from its first row, and null is a source too.
-    Timers fire in the batch after the one that moves the clock. Spark starts that batch by itself, except that a job
-    stopped exactly between the two leaves it to the next file.
     """
     allowed = allowed_silence // timedelta(microseconds=1)
     if allowed < 1:
         raise ValueError("the allowed silence must be positive")
     quotes = inputs.stream("fare_feed").dropna(subset=["loaded_at"])
     heard = quotes.select(key_text(WATCHED).alias("watched"), F.unix_micros("loaded_at").alias("at"))
-    stretches = heard.mapInArrow(partial(_stretches, allowed=allowed), "watched string, first bigint, last bigint")
-    changes = _with_clock(stretches).groupBy("watched").applyInPandasWithState(
+    stretches = heard.mapInArrow(partial(_stretches, allowed=allowed), _STRETCH)
+    timed = _with_clock(stretches.union(_empty_delivery(Location(inputs.spark, folder) / "starts")))
+    changes = timed.groupBy("watched").applyInPandasWithState(
         partial(_watch, allowed), f"watched string, {_STATE}", _STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     key = F.from_json("watched", "array<string>")
@@ -71,6 +73,15 @@ def _stretches(batches: Iterator[pa.RecordBatch], allowed: int) -> Iterator[pa.R
         yield from pa.table(dict(watched=bounds["watched"], first=bounds["at_min"], last=bounds["at_max"])).to_batches()
 
 
+def _empty_delivery(starts: Location) -> DataFrame:
+    """A stream that gives each start of the job a batch, even without new quotes.
+
+    Timers fire in the batch after the one that moves the clock, and a job may have been stopped between the two.
+    """
+    (starts / f"{uuid.uuid4().hex}.json").write_json([])
+    return starts.spark.readStream.schema(_STRETCH).json(starts.path)
+
+
 def _with_clock(stretches: DataFrame) -> DataFrame:
     """Makes the watermark follow the stretches, without letting it drop any.
 

@@ -135,3 +135,12 @@ def test_an_alarm_is_raised_by_the_clock_alone_and_late_rows_revise_it(spark, tm
     assert alarms_after((None, 15), ("Gone", 1)) == {(None, 0, 10, 15), (None, 15, 25, 40), ("Gone", 1, 11, None)}
     assert alarms_after((None, 5), (None, 25), ("Gone", 3)) == {(None, 25, 35, 40), ("Gone", 3, 13, None)}
     assert alarms_after((None, 30), *[("Gone", hour) for hour in (12, 21, 30)]) == set()
+
+
+def test_a_job_that_stopped_just_before_a_timer_fired_raises_the_alarm_on_its_restart(spark, tmp_path, spark_conf):
+    landing = Landing(spark, tmp_path, World().tables)
+    landing.deliver("fare_feed", [quote(source="Gone"), quote(loaded_at=instant(date(2024, 1, 25)))])
+    spark_conf("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    open_job = partial(silence.silence_alarms, landing.inputs, str(tmp_path / "job"))
+    assert open_job().run().isEmpty()
+    assert open_job().run().select("source", "resumed_at").collect() == [("Gone", None)]
