@@ -209,10 +209,10 @@ def _country_table(text: str) -> tuple[str, str, str]:
     return table, country, place
 
 
-def _shared_options() -> argparse.ArgumentParser:
+def _shared_options(reads_tables: bool = True) -> argparse.ArgumentParser:
     parser, defaults = argparse.ArgumentParser(add_help=False), RunSettings()
     add = parser.add_argument_group("inputs and settings").add_argument
-    add("--data", required=True, help="folder that holds <table>.parquet for each input table")
+    add("--data", required=reads_tables, default="", help="folder that holds <table>.parquet for each input table")
     add("--table", type=_catalog_table, action="append", default=[], metavar="INPUT=NAME", help="use a catalog table")
     add(
         "--country-table",
@@ -241,9 +241,10 @@ def _shared_options() -> argparse.ArgumentParser:
 def build_parser() -> argparse.ArgumentParser:
     """All commands and their options."""
     parser = argparse.ArgumentParser("seatgauge", description="Estimate competitors' load factors from their fares.")
-    commands, shared = parser.add_subparsers(dest="command", required=True), _shared_options()
+    commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, handler: Callable, *required: str) -> Callable:
+        shared = _shared_options(reads_tables=handler is not _package)
         subparser = commands.add_parser(name, parents=[shared], help=handler.__doc__, description=handler.__doc__)
         subparser.set_defaults(handler=handler)
         for option in required:
