@@ -97,8 +97,9 @@ def refresh_models(
     """Bring saved models up to the run date, save them in ``target``, and report one row per country.
 
     Only the flights that have flown, or got late rows, since a model last learned are read, searched for outliers and
-    fitted. The whole span is read for a country only if the policy has it trained anew. ``mae_before`` is the old
-    model's error on the new flights, and ``mae_after`` that of the new one, which has seen them.
+    fitted. The whole span is read for a country only if the policy has it trained anew, or if its model was saved
+    without booking curves. ``mae_before`` is the old model's error on the new flights, and ``mae_after`` that of the
+    new one, which has seen them.
     """
     old = previous.load(run.lags, run.trees)
     yardstick = previous.yardstick(country for country, in old.models)
@@ -110,6 +111,8 @@ def refresh_models(
         country: policy.action(old.models.get((country,)), new_rows, before.get(country), run.run_date)
         for country, (_, new_rows) in sizes.items()
     }
+    judged = {row.country for row in collect_summary(yardstick.thresholds)}
+    actions |= {country: "retrained" for country, in old.models if country not in judged}
     log.info("refreshing models: %s", actions)
 
     to_extend = [(country,) for country, action in actions.items() if action == "extended"]

@@ -1,5 +1,6 @@
 """The incremental jobs read, and search for outliers among, only what has changed."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 import pyarrow.parquet as pq
@@ -66,9 +67,21 @@ def test_one_old_correction_does_not_make_a_roll_read_the_year(spark, inputs, tm
     assert {row.flight_no for row in table.read().where(f"added_on = '{RUN_DATE}'").collect()} == {0, 900}
 
 
-def test_a_one_day_refresh_reads_and_searches_only_the_new_flights(spark, inputs, tmp_path, rows_scanned, monkeypatch):
+@pytest.fixture(scope="module")
+def stale(inputs):
+    return training.train_models(inputs.known_before(instant(YESTERDAY)), RUN.on(YESTERDAY))
+
+
+def test_a_model_that_was_saved_without_curves_is_retrained_and_gets_them(spark, inputs, stale, tmp_path):
+    old, new = (ModelStore(spark, str(tmp_path / name)) for name in ("old", "new"))
+    old.save(replace(stale, yardstick=None))
+    assert training.refresh_models(inputs, old, new, RUN).first().action == "retrained"
+    assert new.yardstick(["CL"]).curves.count() == FLIGHTS + 1
+
+
+def test_a_one_day_refresh_touches_only_the_new_flights(spark, inputs, stale, tmp_path, rows_scanned, monkeypatch):
     old, new = (ModelStore(spark, str(tmp_path / name)) for name in ("old", "new"))
-    old.save(training.train_models(inputs.known_before(instant(YESTERDAY)), RUN.on(YESTERDAY)))
+    old.save(stale)
     searched, search = [], NeighbourIndex.nearest_in_own_cell
 
     def counting(index, queries, what):
