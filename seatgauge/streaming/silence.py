@@ -31,6 +31,8 @@ ship_with_tasks(__name__)
 
 ALLOWED_SILENCE = timedelta(hours=30)
 WATCHED = ("country", "source")
+# The clock runs from 1970 to this microsecond, in the year 2255. An absurd time beyond them cannot make it overflow.
+LAST_TICK = 9 * 10**15
 
 _STRETCH = "watched string, first bigint, last bigint"
 _STATE = "firsts array<bigint>, lasts array<bigint>, is_silent boolean"
@@ -88,7 +90,8 @@ def _with_clock(stretches: DataFrame) -> DataFrame:
     Each stretch passes the watermark with its time, and goes on without one, since a row without a time is never late.
     Watermarks count milliseconds, so they are given microseconds in their place and stay exact.
     """
-    ticks = F.explode(F.array(F.timestamp_millis("last"), F.lit(None)))
+    tick = F.timestamp_millis(F.least(F.greatest("last", F.lit(0)), F.lit(LAST_TICK)))
+    ticks = F.explode(F.array(tick, F.lit(None)))
     return stretches.withColumn("tick", ticks).withWatermark("tick", "0 seconds").where(F.col("tick").isNull())
 
 

@@ -139,7 +139,7 @@ def test_an_alarm_is_raised_by_the_clock_alone_and_late_rows_revise_it(spark, tm
 
 def test_a_job_that_stopped_just_before_a_timer_fired_raises_the_alarm_on_its_restart(spark, tmp_path, spark_conf):
     landing = Landing(spark, tmp_path, World().tables)
-    landing.deliver("fare_feed", [quote(source="Gone"), quote(loaded_at=instant(date(2024, 1, 25)))])
+    landing.deliver("fare_feed", [quote(source="Gone"), quote(loaded_at=instant(date(9999, 1, 1)))])
     spark_conf("spark.sql.streaming.noDataMicroBatches.enabled", "false")
     open_job = partial(silence.silence_alarms, landing.inputs, str(tmp_path / "job"))
     assert open_job().run().isEmpty()
