@@ -9,6 +9,7 @@ counts of all documents. A sample only chooses where the centres start, and spel
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -34,6 +35,7 @@ HASH_SEED = 42
 RESOLUTION = 2.0**-20
 RESTARTS, SEED_STEPS = 4, 10
 NAME_TERMS = 3
+VOCABULARY_LANES = 128
 
 _CELLS = "topic long, dimension long, value double"
 
@@ -105,9 +107,9 @@ def fit_topic_model(
 ) -> TopicModel:
     """At most so many ``topics`` per ``lang``, from the stored ``term_counts`` of some ``documents`` as ``terms``.
 
-    A language's dimensions are its ``vocabulary`` commonest terms that several of its texts have, but not all. Its
-    centres start as the clusters of some ``seeds`` different texts, and then move in so many ``passes`` over all. Null
-    is a language too, and one without such terms has no topics. By default, the model takes 200 kB per language.
+    A language's dimensions are about ``vocabulary`` of the commonest terms that several of its texts have, but not all.
+    Its centres start as the clusters of some ``seeds`` different texts, and then move in so many ``passes`` over all.
+    Null is a language too, and one without such terms has no topics. By default, the model takes 200 kB per language.
     """
     counted = counted.select(_language(), "terms", uniform("terms").alias("lot"))
     counts = F.count("*").alias("texts"), F.approx_count_distinct("lot").alias("different")
@@ -133,7 +135,7 @@ def _unpacked(counted: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _term_space(counted: DataFrame, sizes: DataFrame, vocabulary: int) -> TermSpace:
-    """A language has no more terms than there are hashes of words, so ranking them is a task of bounded size."""
+    """Terms compete in lanes by their hash, each lane for its share of places, so no task ranks a whole language."""
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequencies = defaultdict(lambda: np.zeros(1 << WORD_BITS, np.int32))
@@ -147,8 +149,9 @@ def _term_space(counted: DataFrame, sizes: DataFrame, vocabulary: int) -> TermSp
     language = F.shiftleft(F.shiftright("term", WORD_BITS), WORD_BITS)
     summed = counted.mapInArrow(count_texts, "term long, count int").groupBy("term").agg(F.sum("count").alias("count"))
     telling = summed.withColumn("language", language).join(sizes, "language").where("count BETWEEN 2 AND texts - 1")
-    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "term"))
-    commonest = telling.withColumn("rank", rank).where(F.col("rank") <= vocabulary)
+    lane = F.pmod("term", F.lit(VOCABULARY_LANES))
+    rank = F.row_number().over(Window.partitionBy("language", lane).orderBy(F.desc("count"), "term"))
+    commonest = telling.withColumn("rank", rank).where(F.col("rank") <= math.ceil(vocabulary / VOCABULARY_LANES))
     found = commonest.selectExpr("term", "ln(texts / count) AS idf").toArrow().sort_by("term")
     return TermSpace(found["term"].to_numpy(), found["idf"].to_numpy())
 
