@@ -43,7 +43,7 @@ RUN_WORDS = 10
 CHAIN_WORDS = 64
 # Sampled texts are dealt, passage by passage, into shards that one task can fit.
 PASSAGE_BYTES = 400
-SHARD_BYTES = 800_000
+SHARD_BYTES = 400_000
 # A longer text is labelled on its own, a segment at a time.
 LONG_TEXT_BYTES = 32_000
 
@@ -79,7 +79,7 @@ class LanguageModel:
         def words_of(segment: bytes) -> Words:
             return Words.of(pa.array([segment], pa.string())).lettered()
 
-        parts, before = segments(text, _chunk_bytes(self) // 4), np.ones(len(self.languages), np.float32)
+        parts, before = segments(text, _chunk_bytes(self) // 2), np.ones(len(self.languages), np.float32)
         after = [before]
         for words in map(words_of, reversed(parts[1:])):
             after.append(self.chain.message_before(self._known_features(words), words.codes, after[-1]))
@@ -125,7 +125,7 @@ def fit_language_model(documents: DataFrame, max_documents: int = 2000, passes:
     if not sizes:
         return LanguageModel((), (), np.zeros(0, int), ChainModel(np.zeros((1, 0)), np.zeros((1, 1))))
     languages, lexicon = tuple(sorted(sizes)), _commonest_words(passages)
-    shards = math.ceil(sum(sizes.values()) * max(len(languages) / 64, 1) / SHARD_BYTES)
+    shards = math.ceil(sum(sizes.values()) * max(len(languages) / 128, 1) / SHARD_BYTES)
 
     def fit_shard(shard: pa.Table) -> pa.Table:
         return _fit_shard(shard, languages, lexicon, passes)
@@ -193,7 +193,7 @@ def word_features(words: pa.Array, lexicon: tuple[str, ...]) -> Features:
 
 def _chunk_bytes(model: LanguageModel) -> int:
     """Every word takes a number per language, so chunks shrink as languages are added."""
-    return CHUNK_BYTES * 4 // max(len(model.languages), 4)
+    return CHUNK_BYTES * 2 // max(len(model.languages), 4)
 
 
 def _expected_letters(words: Words, chances: np.ndarray) -> np.ndarray:

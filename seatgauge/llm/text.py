@@ -36,12 +36,19 @@ def per_text(describe: Callable[[pa.Array], pa.Array], result_type: str, chunk_b
     def describe_texts(texts: pa.Array) -> pa.Array:
         groups = chunks(texts, chunk_bytes)
         described = pa.concat_arrays([describe(texts.take(group)) for group in groups])
+        release_memory()
         return described.take(np.argsort(np.concatenate(groups)))
 
     # Spark would copy a deterministic call into every filter on its result, and so run it twice.
     return F.arrow_udf(describe_texts, result_type).asNondeterministic()(whole_text())
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers outlive tasks, and each allocator would keep its own peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def lettered_words() -> Column:
     """The words of ``text`` that have a letter, in their ``bare`` forms."""
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from seatgauge.llm.frames import uniform
 from seatgauge.llm.samples import draw, draw_limit
-from seatgauge.llm.text import Words, joined, lettered_words, offsets_of, owners
+from seatgauge.llm.text import Words, chunks, joined, lettered_words, offsets_of, owners, release_memory
 from seatgauge.runtime import lookup_table
 
 # A word's hash and its count, which saturates, share 32 bits.
@@ -36,6 +36,8 @@ RESOLUTION = 2.0**-20
 RESTARTS, SEED_STEPS = 4, 10
 NAME_TERMS = 3
 VOCABULARY_LANES = 128
+# Packed counts take some 25 times their size once they are vectors.
+CHUNK_BYTES = 512 << 10
 
 _CELLS = "topic long, dimension long, value double"
 
@@ -83,7 +85,10 @@ class TopicModel:
         """A name such as 'en/2 orbit comet moon' for the first of the nearest topics; null without a known term."""
 
         def nearest_names(languages: pa.Array, counted: pa.Array) -> pa.Array:
-            nearest = _nearest(self.centres, *self.space.vectors(languages, counted), len(counted))
+            nearest = np.empty(len(counted), int)
+            for rows in chunks(counted, CHUNK_BYTES):
+                vectors = self.space.vectors(languages.take(rows), counted.take(rows))
+                nearest[rows] = _nearest(self.centres, *vectors, len(rows))
             return pa.array(map(self.names.get, zip(languages.to_pylist(), nearest.tolist())), pa.string())
 
         name = F.arrow_udf(nearest_names, "string")(_language(), "terms")
@@ -134,12 +139,18 @@ def _unpacked(counted: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return owners(offsets_of(sizes)), packed >> COUNT_BITS, packed & (1 << COUNT_BITS) - 1
 
 
+def _in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from map(batch.take, chunks(batch["terms"], CHUNK_BYTES))
+    release_memory()
+
+
 def _term_space(counted: DataFrame, sizes: DataFrame, vocabulary: int) -> TermSpace:
     """Terms compete in lanes by their hash, each lane for its share of places, so no task ranks a whole language."""
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequencies = defaultdict(lambda: np.zeros(1 << WORD_BITS, np.int32))
-        for batch in batches:
+        for batch in _in_chunks(batches):
             for language in batch["language"].unique():
                 words = _unpacked(batch["terms"].filter(pc.equal(batch["language"], language)))[1]
                 np.add.at(frequencies[language.as_py()], words, np.int32(1))
@@ -173,7 +184,7 @@ def _cluster_sums(counted: DataFrame, space: TermSpace, centres: np.ndarray) ->
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(centres.size)
-        for batch in batches:
+        for batch in _in_chunks(batches):
             row, dimension, value = space.vectors(batch["language"], batch["terms"])
             cell = _nearest(centres, row, dimension, value, len(batch))[row] * len(space.terms) + dimension
             sums += np.bincount(cell, np.rint(value / RESOLUTION), centres.size)[: centres.size]
