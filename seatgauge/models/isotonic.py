@@ -2,22 +2,31 @@
 
 Neighbouring prices whose means are out of order are pooled, and the order of pooling does not change the
 result. So each slice of a route's prices is pooled in its own task, and only the pools that are out of
-order with another slice meet afterwards.
+order with another slice meet afterwards. If those are too many for a task, they are first cut into *stretches* at
+prices where the fit is sure to rise.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatgauge.operators.ranking import ordered_slices
-from seatgauge.runtime import materialize, ship_with_tasks
+from seatgauge.operators.keyed import union_all
+from seatgauge.operators.ranking import ordered_slices, running_total
+from seatgauge.runtime import lookup_table, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 ROUTE = ("country", "route")
+STRETCH = (*ROUTE, "stretch")
+
+POOLS_PER_TASK = 500_000
+# A shortfall below this share of a stretch's summed load factors is a rounding error.
+ROUNDING = 1e-14
 
 POOLED_SCHEMA = (
     "country string, route string, slice int, price double, row_count bigint, mean_lf double, "
@@ -33,7 +42,7 @@ def monotone_curves(priced: DataFrame) -> DataFrame:
     pools = pooled.groupBy(*ROUTE, "slice", F.col("pool").alias("price")).agg(
         F.sum("row_count").alias("row_count"), F.max("fitted_lf").alias("mean_lf")
     )
-    fitted = _out_of_order(pools).groupBy(*ROUTE).applyInPandas(_pool_violators, POOLED_SCHEMA)
+    fitted = _fit_in_stretches(_out_of_order(pools))
     per_pool = fitted.select(*ROUTE, F.col("price").alias("pool"), F.col("fitted_lf").alias("merged_lf"))
     merged = pooled.join(per_pool, [*ROUTE, "pool"], "left")
     return merged.withColumn("fitted_lf", F.coalesce("merged_lf", "fitted_lf")).drop("slice", "pool", "merged_lf")
@@ -49,6 +58,35 @@ def _out_of_order(pools: DataFrame) -> DataFrame:
     return pools.join(bounds, [*ROUTE, "slice"]).where("mean_lf <= floor OR mean_lf >= ceiling")
 
 
+def _fit_in_stretches(pools: DataFrame) -> DataFrame:
+    """Each pool's ``fitted_lf``. A stretch is cut until it fits a task, or has no cut and so is level throughout."""
+    keys, fitted = list(STRETCH), []
+    load = F.sum(F.col("row_count") * F.col("mean_lf"))
+    measures = F.count("*").alias("pools"), load.alias("load"), (load / F.sum("row_count")).alias("level")
+    pools = materialize(pools.withColumn("stretch", F.lit(-math.inf)))
+    while True:
+        crowded = lookup_table(pools.groupBy(keys).agg(*measures).where(F.col("pools") > POOLS_PER_TASK))
+        fitted.append(pools.join(crowded, keys, "anti").groupBy(keys).applyInPandas(_pool_violators, POOLED_SCHEMA))
+        if crowded.isEmpty():
+            return union_all(part.select(*ROUTE, "price", "fitted_lf") for part in fitted)
+        rest = pools.join(crowded, keys)
+        judged = rest.join(lookup_table(_cuts(rest)), keys, "left")
+        fitted.append(judged.where("cut IS NULL").withColumnRenamed("level", "fitted_lf"))
+        parted = judged.where("cut IS NOT NULL").withColumn("stretch", F.expr("if(price < cut, stretch, cut)"))
+        pools = materialize(parted.select(pools.columns))
+
+
+def _cuts(pools: DataFrame) -> DataFrame:
+    """Per stretch, the price at which the fit rises past the stretch's mean ``level``, if it ever does.
+
+    That is where the cheaper pools, taken together, fall furthest short of the level.
+    """
+    compared = pools.withColumn("shortfall", F.col("row_count") * (F.col("level") - F.col("mean_lf")))
+    summed = running_total(compared, STRETCH, ["price"], "shortfall")
+    short = summed.where(F.col("shortfall_before") > ROUNDING * F.abs("load"))
+    return short.groupBy(*STRETCH).agg(F.max(F.struct("shortfall_before", "price"))["price"].alias("cut"))
+
+
 def _pool_violators(prices: pd.DataFrame) -> pd.DataFrame:
     """Adds each price's ``pool``, named by the pool's lowest price, and the pool's mean as ``fitted_lf``."""
     prices = prices.sort_values("price")[[*ROUTE, "slice", "price", "row_count", "mean_lf"]]
