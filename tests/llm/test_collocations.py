@@ -4,15 +4,17 @@ import re
 from collections import Counter
 from functools import reduce
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from seatgauge.llm import frequent_phrases, queries
+from seatgauge.llm import frequent_phrases, queries, queries_sql
 from seatgauge.llm.collocations import mine_collocations
 from seatgauge.llm.frequent_phrases import Summary, Tally
+from tests.compare import assert_same_rows
 from tests.llm.made_up import bag, frame, odd_rows
 
 TEXTS = "text string, lang string"
@@ -107,3 +109,11 @@ def test_tables_without_words_have_no_collocations(spark, rows):
 def test_the_query_equals_the_plain_ranking_of_the_sample_corpus(spark, small_dir):
     expected = plain_collocations(queries.read_documents(spark, small_dir).select("text", "lang").collect())
     assert len(expected) > 1000 and bag(queries.top_collocations(spark, small_dir).collect()) == bag(expected)
+
+
+def test_the_query_agrees_with_its_statement(spark, small_dir):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{small_dir}/documents.parquet").create_view("documents")
+        expected = connection.sql(queries_sql.TOP_COLLOCATIONS).to_arrow_table()
+    assert expected.num_rows > 100
+    assert_same_rows(queries.top_collocations(spark, small_dir), expected)
