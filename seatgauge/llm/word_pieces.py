@@ -8,18 +8,24 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Iterable
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from seatgauge.llm.frames import with_fields
-from seatgauge.llm.text import Words, per_text, record
+from seatgauge.llm.text import Words, joined, offsets_of, per_text, record
 
 # The roots of the pieces that start a word and of those that continue one, and the end of a failed match.
 _START, _CONTINUE, _STUCK = 0, 1, -1
+# The symbol after a word's last byte. No node has a child for it.
+_END = 256
+# Words of up to so many bytes move through the trie side by side. A longer one would keep all others waiting.
+LOCKSTEP_BYTES = 64
 
 
 class WordPieceCounter:
@@ -73,17 +79,55 @@ class WordPieceCounter:
                 return 0
         return pieces
 
+    def count_all(self, words: pa.Array) -> np.ndarray:
+        """``count`` for many words. In each step, every unfinished one reads a byte or follows its failure link."""
+        blocks, children, links, pops = self._tables
+        sizes = pc.binary_length(words).to_numpy()
+        utf8, starts = joined(words, " ") + b" ", offsets_of(sizes + 1)
+        symbols = np.frombuffer(utf8, np.uint8).astype(np.int16)
+        symbols[starts[1:] - 1] = _END
+
+        counts = np.zeros(len(words), np.int64)
+        for long in np.flatnonzero(sizes > LOCKSTEP_BYTES):
+            counts[long] = self.count(utf8[starts[long] : starts[long + 1] - 1])
+
+        word = np.flatnonzero(sizes <= LOCKSTEP_BYTES)
+        at, node, pieces = starts[word], np.full(len(word), _START), np.zeros(len(word), np.int32)
+        while len(word):
+            symbol = symbols.take(at)
+            child = children.take(blocks.take(node * blocks.shape[1] + (symbol >> 4)) << 4 | symbol & 15)
+            fails = child == 0
+            pieces += pops.take(node) * fails
+            node = links.take(node) * fails + child
+            at += ~fails
+            is_whole = (node == _CONTINUE) & (symbol == _END)
+            counts[word[is_whole]] = pieces[is_whole]
+            going = np.flatnonzero(~is_whole & (node != _STUCK))
+            word, at, node, pieces = (values.take(going) for values in (word, at, node, pieces))
+        return counts
+
     def describe(self, texts: pa.Array) -> pa.Array:
         """The fields that ``count_tokens`` adds, for a chunk of texts."""
         return self.describe_words(Words.of(texts))
 
     def describe_words(self, words: Words) -> pa.Array:
         """The same for texts that are already split."""
-        distinct = words.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        pieces = np.fromiter(map(self.count, distinct), np.int64, len(distinct))
+        pieces = self.count_all(words.distinct)
         tokens, unknown = words.totals(np.maximum(pieces, 1)), words.totals(pieces == 0)
         return record(n_words=words.counts, n_tokens=tokens, n_unknown=unknown)
 
+    @cached_property
+    def _tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The trie as arrays. A node and a byte's upper half give a block, and the lower half the child in it, or 0."""
+        edges = [(node, byte, child) for node, below in enumerate(self._children) for byte, child in below.items()]
+        node, byte, child = np.array(edges, np.int64).reshape(-1, 3).T
+        blocks = np.zeros((len(self._children), (_END >> 4) + 1), np.int32)
+        blocks[node, byte >> 4] = 1
+        blocks[blocks > 0] = np.arange(np.count_nonzero(blocks)) + 1
+        children = np.zeros((blocks.max() + 1, 16), np.int32)
+        children[blocks[node, byte >> 4], byte & 15] = child
+        return blocks, children, np.array(self._links), np.array(self._pops, np.int32)
+
     def _insert(self, node: int, piece: bytes) -> int:
         for byte in piece:
             node = self._children[node].setdefault(byte, len(self._children))

@@ -1,11 +1,12 @@
 """The longest-match automaton against cutting off one longest piece after another."""
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from seatgauge.llm import queries
-from seatgauge.llm.word_pieces import WordPieceCounter, count_tokens
+from seatgauge.llm.word_pieces import LOCKSTEP_BYTES, WordPieceCounter, count_tokens
 from tests.llm.made_up import bag, odd_rows, texts_frame, words_of
 
 
@@ -28,7 +29,17 @@ def strings(shortest, longest):
 @given(st.sets(strings(0, 5), max_size=12), st.sets(strings(1, 4), max_size=14), st.lists(strings(1, 12), max_size=20))
 def test_counts_equal_those_of_greedy_cutting(starting, continuing, words):
     counter = WordPieceCounter(starting, continuing)
-    assert [counter.count(word) for word in words] == [plain_count(word, starting, continuing) for word in words]
+    expected = [plain_count(word, starting, continuing) for word in words]
+    assert [counter.count(word) for word in words] == expected
+    assert counter.count_all(pa.array(words, pa.string())).tolist() == expected
+
+
+def test_words_count_alike_on_both_sides_of_the_lockstep_length():
+    starting, continuing = {b"", b"ab"}, {b"a", b"b", b"bab", b" ", b"\0", "é".encode()}
+    stems = [("ab" * size)[:size] for size in range(LOCKSTEP_BYTES - 3, LOCKSTEP_BYTES + 3)]
+    words = [stem + ending for stem in stems for ending in ("", "é", "\0", "?")]
+    counts = WordPieceCounter(starting, continuing).count_all(pa.array(words))
+    assert counts.tolist() == [plain_count(word.encode(), starting, continuing) for word in words]
 
 
 def test_a_word_that_cannot_be_pieced_is_one_unknown_token(spark, tmp_path):
