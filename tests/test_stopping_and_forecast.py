@@ -3,6 +3,7 @@
 import json
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from seatgauge.models import forecast
 from seatgauge.models.boosting import fit_trees
-from seatgauge.models.early_stopping import compare_stopped_with_full
+from seatgauge.models.early_stopping import best_rounds, compare_stopped_with_full, fit_with_patience
 from seatgauge.plans import accuracy
 from seatgauge.plans.competitor_flights_sql import SCORING_FEATURES
 from seatgauge.plans.fragments_sql import COMPETITOR_FLIGHT, OWN_FLIGHT
@@ -24,11 +25,28 @@ RUN = TRIAL_RUN.for_countries(["CL"])
 NOVEMBER, DECEMBER = date(2023, 11, 1), date(2023, 12, 1)
 
 
-def test_a_fit_on_noisy_labels_stops_early_and_equals_a_plain_fit_of_that_length(spark):
-    def examples(seed):
-        features = array_to_vector(F.array(F.col("id") / 200, F.rand(seed))).alias("features")
-        return spark.range(0, 200, 1, 1).select((F.col("id") / 200 + F.rand(seed + 1) / 4).alias("label"), features)
+def noisy_examples(spark, seed):
+    features = array_to_vector(F.array(F.col("id") / 200, F.rand(seed))).alias("features")
+    return spark.range(0, 200, 1, 1).select((F.col("id") / 200 + F.rand(seed + 1) / 4).alias("label"), features)
+
+
+def test_patience_bridges_only_so_many_rounds_without_a_gain():
+    errors = [5, 4, 4, 3, 6, 6, 2, 2]
+    assert [best_rounds(errors, patience) for patience in (1, 2, 3, 99)] == [2, 4, 7, 7]
+
 
+def test_a_patient_fit_outlasts_an_unlucky_tree_and_keeps_the_best_beginning_of_a_plain_fit(spark):
+    examples, validation, patience = noisy_examples(spark, 0), noisy_examples(spark, 10), 5
+    settings = replace(RUN.trees["CL"], max_depth=2, row_share=0.2, learning_rate=0.3, rounds=100_000)
+    patient = fit_with_patience(examples, settings, validation, patience)
+    plain = fit_trees(examples, replace(settings, rounds=patient.getNumTrees + patience))
+    errors = plain.evaluateEachIteration(validation, "squared")
+    assert patient.getNumTrees == np.argmin(errors) + 1 > fit_trees(examples, settings, validation).getNumTrees
+    assert patient.evaluateEachIteration(validation, "squared") == pytest.approx(errors[:-patience])
+
+
+def test_a_fit_on_noisy_labels_stops_early_and_equals_a_plain_fit_of_that_length(spark):
+    examples = partial(noisy_examples, spark)
     settings = replace(RUN.trees["CL"], max_depth=2, learning_rate=0.3, rounds=100_000)
     stopped = fit_trees(examples(0), settings, validation=examples(10))
     plain = fit_trees(examples(0), replace(settings, rounds=stopped.getNumTrees + 1))
