@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from seatgauge import plans
 from seatgauge.jobs import estimation, feature_tables, merging, portable_models, scoring, training
 from seatgauge.jobs.colocation import ColocatedFares
-from seatgauge.jobs.ingestion import FareIntake
+from seatgauge.jobs.ingestion import FareIntake, delivery_drift
 from seatgauge.models.store import ModelStore, UnfitModel
 from seatgauge.operators.inventory import typed_snapshots
 from seatgauge.runtime import build_session
 from seatgauge.settings import OUTLIER_MEASURES, OutlierSettings, RunSettings, business_today, days_from
+from seatgauge.sources.bucketed_table import OtherLoads
 from seatgauge.sources.change_log import ChangeLog
 from seatgauge.sources.exports import export
 from seatgauge.sources.files import Location
@@ -171,6 +172,16 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
     FareIntake(spark, args.target).ingest(args.deliveries, args.load_id)
 
 
+def _drift(spark: SparkSession, args: Arguments) -> None:
+    """Report which fields a folder of JSON fare deliveries adds, omits or retypes, into a new folder."""
+    export(delivery_drift(spark, args.deliveries), args.target)
+
+
+def _rebucket(spark: SparkSession, args: Arguments) -> None:
+    """Copy the bucketed snapshots and own fares into another database, as one file for each of so many buckets."""
+    ColocatedFares(spark, args.target, int(args.buckets)).compact_from(args.database)
+
+
 def _score_series(spark: SparkSession, args: Arguments) -> None:
     """Score exported competitor series with packaged models alone, into a new folder."""
     export(portable_models.score_series(spark.read.parquet(args.series), args.models).drop("data"), args.target)
@@ -292,11 +303,21 @@ def build_parser() -> argparse.ArgumentParser:
 
     standalone("compact", _compact, "table", "target")
     standalone("ingest", _ingest, "deliveries", "target", "load_id")
+    standalone("drift", _drift, "deliveries", "target")
+    standalone("rebucket", _rebucket, "database", "target", "buckets")
     standalone("score-series", _score_series, "series", "models", "target")
     commands.add_parser("list", help="List the named queries.")
     return parser
 
 
+def _inputs(spark: SparkSession, args: Arguments) -> Inputs:
+    overrides = {table: spark.table(name) for table, name in args.table}
+    country_tables: dict[str, dict[str, str]] = {}
+    for table, country, place in args.country_table:
+        country_tables.setdefault(table, {})[country] = place
+    return Inputs(spark, args.data, overrides, quarantine=args.quarantine, country_tables=country_tables)
+
+
 def _run_settings(spark: SparkSession, args: Arguments) -> RunSettings:
     run = RunSettings(
         run_date=args.run_date,
@@ -324,18 +345,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session()
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(args.log_level)
-    if args.data is None:
-        args.handler(spark, args)
-        return 0
-
-    overrides = {table: spark.table(name) for table, name in args.table}
-    country_tables: dict[str, dict[str, str]] = {}
-    for table, country, place in args.country_table:
-        country_tables.setdefault(table, {})[country] = place
-    inputs = Inputs(spark, args.data, overrides, quarantine=args.quarantine, country_tables=country_tables)
     try:
-        args.handler(inputs, _run_settings(spark, args), args)
-    except (CommandFailed, SchemaMismatch, UnfitModel) as failure:
+        if args.data is None:
+            args.handler(spark, args)
+        else:
+            args.handler(_inputs(spark, args), _run_settings(spark, args), args)
+    except (CommandFailed, OtherLoads, SchemaMismatch, UnfitModel) as failure:
         log.error("%s", failure)
         return 1
     return 0

@@ -45,6 +45,12 @@ class ColocatedFares:
         loads = [partial(self.snapshots.append, snapshots, load_id), partial(self.fares.append, matchable, load_id)]
         concurrently(inputs.spark, loads)
 
+    def compact_from(self, database: str) -> None:
+        """Take over another database's tables, whatever their number of buckets. After a stop, call it again."""
+        source = ColocatedFares(self.fares.spark, database, self.fares.buckets)
+        pairs = (self.snapshots, source.snapshots), (self.fares, source.fares)
+        concurrently(self.fares.spark, [partial(ours.compact_from, theirs.name) for ours, theirs in pairs])
+
     def priced_snapshots(self) -> DataFrame:
         """The rows that ``attach_fares`` gives for everything loaded, computed bucket by bucket."""
         highest = self.fares.read().groupBy(*FLIGHT_DAY, "designator").agg(F.max("price").alias("price"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from seatgauge.runtime import concurrently, materialize
 from seatgauge.sources.append_table import AppendTable
-from seatgauge.sources.json_records import EXTRAS, LOADED, typed_records
+from seatgauge.sources.json_records import EXTRAS, LOADED, field_drift, typed_records
 from seatgauge.sources.schemas import FARE_QUOTES
 
 log = logging.getLogger(__name__)
@@ -34,6 +34,20 @@ class Receipt:
     quarantined: int
 
 
+def delivered_lines(spark: SparkSession, deliveries: str) -> DataFrame:
+    """Every line of all files in and below a folder, as ``file`` and ``raw``."""
+    files = spark.read.option("recursiveFileLookup", "true").text(deliveries)
+    return files.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("raw"))
+
+
+def delivery_drift(spark: SparkSession, deliveries: str) -> DataFrame:
+    """Which fields the deliveries add, omit or retype, how often, and from when to when. Nothing is loaded.
+
+    A renamed price loads without complaint, as a null and an extra. Here it shows as an omitted and an added field.
+    """
+    return field_drift(delivered_lines(spark, deliveries), FARE_QUOTES, "loaded_at")
+
+
 class FareIntake:
     """The table ``quotes``, which keeps unknown fields in ``extras``, and the ``quarantine`` beside it."""
 
@@ -48,8 +62,7 @@ class FareIntake:
         A stopped load is completed, and a finished one left alone, by giving its id again. What both tables then hold
         under that id must add up to the lines read.
         """
-        files = self.spark.read.option("recursiveFileLookup", "true").text(deliveries)
-        lines = files.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("raw"))
+        lines = delivered_lines(self.spark, deliveries)
         is_loaded = F.col("status") == LOADED
         evidence = {name: F.when(~is_loaded, F.col(name)) for name in lines.columns}
         records = materialize(typed_records(lines, FARE_QUOTES, REQUIRED).withColumns(evidence))
@@ -58,7 +71,7 @@ class FareIntake:
             return table.append(rows.select(*table.columns), load_id) or table.rows_in(load_id)
 
         steps = [
-            files.count,
+            lines.count,
             partial(store, self.quotes, records.where(is_loaded)),
             partial(store, self.quarantine, records.where(~is_loaded)),
         ]

@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 from seatgauge.sources.catalog_table import LOAD_ID
 
 
+class OtherLoads(RuntimeError):
+    """A table that should be a copy of another holds different loads."""
+
+
 @dataclass(frozen=True)
 class BucketedTable:
     """A table of so many ``buckets``, each sorted by the ``key``, that grows by named loads.
 
-    A bucket is read by one task, so choose enough for the table's final size, at some hundred megabytes each. Spark
-    refuses a load into an existing table of another key or number of buckets.
+    A bucket is read by one task, so choose enough for some hundred megabytes each. Spark refuses a load into an
+    existing table of another key or number of buckets; a table that has outgrown its buckets is compacted into more.
     """
 
     spark: SparkSession
@@ -36,6 +40,21 @@ class BucketedTable:
     def append(self, batch: DataFrame, load_id: str) -> None:
         """Add a batch as one file per bucket, unless its load is already there. The first one creates the table."""
         if not self.has_load(load_id):
-            dealt = batch.repartition(self.buckets, *self.key).withColumn(LOAD_ID, F.lit(load_id))
-            writer = dealt.write.format("parquet").bucketBy(self.buckets, *self.key).sortBy(*self.key)
-            writer.mode("append").saveAsTable(self.name)
+            self._write(batch.withColumn(LOAD_ID, F.lit(load_id)), "append")
+
+    def compact_from(self, source: str) -> None:
+        """Become a copy of another such table, with one file per bucket instead of one per bucket and load.
+
+        Rows keep their load ids, so an old load is still skipped. A table that exists already is left as it is, and is
+        refused unless each of its loads has as many rows as in the source.
+        """
+        if not self.spark.catalog.tableExists(self.name):
+            self._write(self.spark.table(source), "errorifexists")
+        theirs, ours = (self.spark.table(name).groupBy(LOAD_ID).count() for name in (source, self.name))
+        unmatched = theirs.union(ours).groupBy(*ours.columns).agg(F.count("*").alias("sides")).where("sides < 2")
+        if not unmatched.isEmpty():
+            raise OtherLoads(f"{self.name} does not hold the loads of {source}")
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        dealt = rows.repartition(self.buckets, *self.key).write.format("parquet")
+        dealt.bucketBy(self.buckets, *self.key).sortBy(*self.key).mode(mode).saveAsTable(self.name)

@@ -24,6 +24,9 @@ DATE = r"[+-]?\d{4,7}-\d\d?-\d\d?"
 LOCAL_TIME = rf"{DATE}[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 UTC_OFFSET = r"Z|[+-]\d\d:?\d\d"
 
+# The kinds of JSON values, by the first letters of their types in a VARIANT. All other types are numbers.
+JSON_KINDS = {"STR": "text", "BOO": "boolean", "ARR": "array", "OBJ": "object", "VOI": "null"}
+
 
 def typed_records(lines: DataFrame, columns: Mapping[str, str], required: Collection[str]) -> DataFrame:
     """Adds ``status``, ``bad_field``, the declared ``columns`` and ``extras`` to rows with a line of text as ``raw``.
@@ -48,6 +51,36 @@ def typed_records(lines: DataFrame, columns: Mapping[str, str], required: Collec
     return judged.select(*lines.columns, "status", "bad_field", *columns, "extras")
 
 
+def field_drift(lines: DataFrame, columns: Mapping[str, str], clock: str) -> DataFrame:
+    """How the readable ``raw`` lines send each ``field``: a row per JSON ``kind``, with its number of ``records``.
+
+    A declared column that a record lacks is of the kind 'absent'. ``drift`` is 'added', 'omitted' or 'retyped', and
+    null for a column that is sent as declared or as null. ``first_seen`` and ``last_seen`` come from the timestamp
+    column ``clock``, where it is valid. Records of one shape are counted together before they are parted into fields.
+    """
+    parsed = with_costly_columns(lines, _fields=_fields_of(F.col("raw"))).where(F.col("_fields").isNotNull())
+    texts = with_costly_columns(parsed, _texts=F.create_map(F.lit(clock), F.col("_fields")[clock].cast("string")))
+    types = F.transform(F.map_values("_fields"), lambda value: F.left(F.schema_of_variant(value), F.lit(3)))
+    records = with_costly_columns(texts, names=F.map_keys("_fields"), types=types, seen=_converted(clock, "timestamp"))
+    shapes = records.groupBy("names", "types").agg(
+        F.count("*").alias("records"), F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen")
+    )
+
+    field, kind = F.col("field"), F.when(~F.array_contains("names", F.col("field")), "absent")
+    for prefix, name in JSON_KINDS.items():
+        kind = kind.when(F.coalesce(F.map_from_arrays("names", "types")[field], F.lit("VOI")) == prefix, name)
+    fields = shapes.withColumn("field", F.explode(F.array_union("names", F.lit(list(columns)))))
+    numbers = [name for name, declared in columns.items() if declared in ("bigint", "double")]
+    drift = (
+        F.when(~field.isin(list(columns)), "added")
+        .when(F.col("kind") == "absent", "omitted")
+        .when(~F.col("kind").isin("null", F.when(field.isin(numbers), "number").otherwise("text")), "retyped")
+    )
+    judged = fields.withColumn("kind", kind.otherwise("number")).withColumn("drift", drift)
+    span = F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+    return judged.groupBy("field", "kind", "drift").agg(F.sum("records").alias("records"), *span)
+
+
 def _fields_of(line: Column) -> Column:
     """The fields of a line that is one object. The parser stops after a value, so a mark must come right after it."""
     mark = uuid.uuid4().hex

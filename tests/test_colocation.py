@@ -37,3 +37,16 @@ def test_nothing_is_exchanged_and_a_date_filter_reaches_both_scans(tables, spark
 def test_a_load_with_another_number_of_buckets_is_refused(spark, odd_dir, tables):
     with pytest.raises(Exception, match="bucketing does not match"):
         ColocatedFares(spark, "colocated", buckets=6).load(Inputs(spark, odd_dir), "other")
+
+
+def test_compacting_into_more_buckets_keeps_the_rows_and_the_load_ids(spark, odd_dir, tables):
+    spark.sql("CREATE DATABASE compacted")
+    assert [main(["rebucket", "colocated", "compacted", "7"]) for _ in range(2)] == [0, 0]
+    compacted = ColocatedFares(spark, "compacted", buckets=7)
+    compacted.load(Inputs(spark, odd_dir), "half-0")
+    assert [len(table.read().inputFiles()) for table in (tables.fares, compacted.fares)] == [10, 7]
+    assert "Exchange" not in compacted.priced_snapshots()._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(compacted.priced_snapshots(), tables.priced_snapshots())
+
+    compacted.fares.append(tables.fares.read().limit(1), "later")
+    assert main(["rebucket", "colocated", "compacted", "7"]) == 1
