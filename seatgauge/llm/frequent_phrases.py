@@ -1,10 +1,13 @@
 """Exact counts of all frequent phrases, without ever holding a counter for every phrase.
 
-Phrases are hashed into *buckets*, whose number grows with the corpus, and travel there once, counted per chunk of texts
-and packed into compressed blocks. A bucket's blocks are then read twice. The first pass merges them into a Misra-Gries
+Phrases are hashed into *buckets*, whose number grows with the corpus, and travel there counted per chunk of texts and
+packed into compressed blocks. A bucket's blocks are then read twice. The first pass merges them into a Misra-Gries
 summary (Agarwal et al., "Mergeable Summaries", 2012). With more counters than the bucket's mass divided by the
 threshold, it cannot lose a frequent phrase. The second pass counts the survivors exactly. Nothing is broadcast, and
 a phrase that fills a third of the corpus is still one entry per chunk.
+
+Dealt straight into a million buckets, a chunk would leave a phrase or two per block. So a large corpus travels in
+*hops*, each of which settles one digit of the bucket, and adds up the equal phrases that it has brought together.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +36,10 @@ from seatgauge.llm.text import Words, joined, limit_batches, places, split_lines
 USUAL_BUCKETS = 256
 MIN_BUCKET_BYTES, MAX_BUCKET_BYTES = 512 << 10, 64 << 20
 TASK_BYTES = 16 << 20
-# Blocks are unpacked at least so many entries at a time.
-MIN_MERGE_ENTRIES = 200_000
+# A hop deals a chunk into at most so many blocks. One hop serves 64 GB of a language, and two serve 64 TB.
+MAX_FANOUT = 1024
+# Blocks are unpacked at least so many entries at a time, to be summarised and to be dealt on.
+MIN_MERGE_ENTRIES, RELAY_ENTRIES = 200_000, 1_000_000
 
 # No phrase reaches across one of these.
 PIECE_BREAKS = ".,;:!?\n\x0b\x0c\r"
@@ -42,7 +48,7 @@ _FOLDING = bytes.maketrans(
     f"{string.ascii_uppercase}{PIECE_BREAKS}".encode(), (string.ascii_lowercase + "\n" * len(PIECE_BREAKS)).encode()
 )
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-_BLOCKS = "lang string, bucket long, mass long, phrases binary, counts binary"
+_BLOCKS = "lang string, bucket long, lane long, mass long, phrases binary, counts binary"
 
 
 @dataclass(frozen=True)
@@ -56,6 +62,13 @@ class Tally:
         """The entries for which a truth value is set."""
         return Tally(self.phrases.filter(chosen), self.counts[chosen])
 
+    def summed(self) -> Tally:
+        """One entry per distinct phrase."""
+        encoded = self.phrases.dictionary_encode()
+        counts = np.zeros(len(encoded.dictionary), np.int64)
+        np.add.at(counts, encoded.indices.to_numpy(), self.counts)
+        return Tally(encoded.dictionary, counts)
+
 
 @dataclass(frozen=True)
 class Summary:
@@ -66,17 +79,56 @@ class Summary:
 
     def merge(self, other: Summary, capacity: int) -> Summary:
         """Add up the counters, and lower all alike until at most ``capacity`` are left."""
-        encoded = pa.concat_arrays([self.counters.phrases, other.counters.phrases]).dictionary_encode()
-        counts = np.zeros(len(encoded.dictionary), np.int64)
-        np.add.at(counts, encoded.indices.to_numpy(), np.concatenate([self.counters.counts, other.counters.counts]))
-        cut = int(np.sort(counts)[-capacity - 1]) if len(counts) > capacity else 0
-        return Summary(Tally(encoded.dictionary, counts - cut).where(counts > cut), self.error + other.error + cut)
+        ours, theirs = self.counters, other.counters
+        both = Tally(pa.concat_arrays([ours.phrases, theirs.phrases]), np.append(ours.counts, theirs.counts)).summed()
+        cut = int(np.sort(both.counts)[-capacity - 1]) if len(both.counts) > capacity else 0
+        return Summary(Tally(both.phrases, both.counts - cut).where(both.counts > cut), self.error + other.error + cut)
 
     def survivors(self, threshold: int) -> pa.Array:
         """The listed phrases that may occur ``threshold`` times."""
         return self.counters.where(self.counters.counts + self.error >= threshold).phrases
 
 
+@dataclass(frozen=True)
+class Route:
+    """How phrases reach their buckets: in so many ``hops``, each with its language's one of the ``fanouts``."""
+
+    hops: int
+    fanouts: Mapping[str, int]
+    threshold: int
+
+    @classmethod
+    def into(cls, buckets: Mapping[str, int], threshold: int) -> Route:
+        """The shortest route to at least so many buckets per language. Other languages have a single one."""
+        hops = 1
+        while MAX_FANOUT**hops < max(buckets.values(), default=1):
+            hops += 1
+        return cls(hops, {lang: math.ceil(count ** (1 / hops)) for lang, count in buckets.items()}, threshold)
+
+    def blocks(self, hop: int, lang: str, parent: int, tally: Tally, hashes: np.ndarray) -> pa.RecordBatch:
+        """A ``parent`` bucket's entries, dealt by their hashes. A count adds at most the threshold to a block's mass.
+
+        A bucket that is still to be divided is shared among as many lanes as it has final buckets. A lane follows from
+        the sending task alone, so a retried task sends the same counts the same way, whatever the order of its rows.
+        """
+        fanout, compress = self.fanouts.get(lang, 1), zstandard.ZstdCompressor(level=1).compress
+        digit = ((hashes >> np.uint64(32)) % np.uint64(fanout)).astype(np.int64)
+        digit, order = np.divmod(np.sort(digit << 32 | np.arange(len(digit))), 1 << 32)
+        phrases, counts = tally.phrases.take(order), tally.counts[order]
+        starts = np.flatnonzero(np.diff(digit, prepend=-1))
+        parts = [slice(start, end) for start, end in zip(starts, [*starts[1:], len(order)])]
+        return pa.record_batch(
+            {
+                "lang": pa.repeat(lang, len(parts)),
+                "bucket": parent * fanout + digit[starts],
+                "lane": pa.repeat(TaskContext.get().partitionId() % fanout ** (self.hops - hop), len(parts)),
+                "mass": np.add.reduceat(np.minimum(counts, self.threshold), starts),
+                "phrases": [compress(joined(phrases[part], "\n")) for part in parts],
+                "counts": [compress(counts[part].astype("<i8").tobytes()) for part in parts],
+            }
+        )
+
+
 def frequent_phrases(documents: DataFrame, min_count: int, max_words: int) -> DataFrame:
     """Per ``lang``, every ``phrase`` of up to ``max_words`` words with at least ``min_count`` ``occurrences``.
 
@@ -93,42 +145,40 @@ def frequent_phrases(documents: DataFrame, min_count: int, max_words: int) -> Da
     large = dict(sizes.where(F.col("bytes") > MIN_BUCKET_BYTES).collect())
     total = sum(large.values())
     bucket_bytes = min(max(total / USUAL_BUCKETS, MIN_BUCKET_BYTES), MAX_BUCKET_BYTES)
-    buckets = {lang: math.ceil(size / bucket_bytes) for lang, size in large.items()}
+    route = Route.into({lang: math.ceil(size / bucket_bytes) for lang, size in large.items()}, min_count)
     tasks = max(math.ceil(total / max(bucket_bytes, TASK_BYTES)), shuffle_partitions(documents))
 
-    pack = partial(_pack_blocks, buckets=buckets, threshold=min_count, max_words=max_words)
-    blocks = texts.withColumn("text", whole_text()).mapInArrow(pack, _BLOCKS).repartition(tasks, "lang", "bucket")
+    pack = partial(_pack_blocks, route=route, max_words=max_words)
+    blocks = texts.withColumn("text", whole_text()).mapInArrow(pack, _BLOCKS)
+    for hop in range(2, route.hops + 1):
+        gathered = blocks.repartition(tasks, "lang", "bucket", "lane").sortWithinPartitions("bucket", "lang")
+        blocks = gathered.mapInArrow(partial(_relay_blocks, route=route, hop=hop), _BLOCKS)
     # After the shuffle, Spark's sorter presents each bucket three times: its masses alone, and then both passes.
-    replayed = blocks.withColumn("reading", F.explode(F.lit([0, 1, 2])))
+    arrived = blocks.drop("lane").repartition(tasks, "lang", "bucket")
+    replayed = arrived.withColumn("reading", F.explode(F.lit([0, 1, 2])))
     payload = {name: F.when(F.col("reading") > 0, F.col(name)) for name in ("phrases", "counts")}
     ordered = replayed.withColumns(payload).sortWithinPartitions("bucket", "lang", "reading")
     count = partial(_count_buckets, threshold=min_count)
     return ordered.mapInArrow(count, "lang string, phrase string, occurrences long")
 
 
-def _pack_blocks(
-    batches: Iterator[pa.RecordBatch], buckets: Mapping[str, int], threshold: int, max_words: int
-) -> Iterator[pa.RecordBatch]:
-    """A block per batch, language and bucket. A count adds at most ``threshold`` to its ``mass``, which is enough."""
-    compress = zstandard.ZstdCompressor(level=1).compress
+def _pack_blocks(batches: Iterator[pa.RecordBatch], route: Route, max_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         by_language = pa.table(batch).group_by("lang", use_threads=False).aggregate([("text", "list")])
         for lang, texts in zip(by_language["lang"].to_pylist(), by_language["text_list"]):
-            tally, hashes = _count_chunk(texts.values, max_words)
-            bucket = ((hashes >> np.uint64(32)) % np.uint64(buckets.get(lang, 1))).astype(np.int64)
-            bucket, order = np.divmod(np.sort(bucket << 32 | np.arange(len(bucket))), 1 << 32)
-            phrases, counts = tally.phrases.take(order), tally.counts[order]
-            starts = np.flatnonzero(np.diff(bucket, prepend=-1))
-            parts = [slice(start, end) for start, end in zip(starts, [*starts[1:], len(order)])]
-            yield pa.record_batch(
-                {
-                    "lang": pa.repeat(lang, len(parts)),
-                    "bucket": bucket[starts],
-                    "mass": np.add.reduceat(np.minimum(counts, threshold), starts),
-                    "phrases": [compress(joined(phrases[part], "\n")) for part in parts],
-                    "counts": [compress(counts[part].astype("<u4").tobytes()) for part in parts],
-                }
-            )
+            yield route.blocks(1, lang, 0, *_count_chunk(texts.values, max_words))
+
+
+def _relay_blocks(batches: Iterator[pa.RecordBatch], route: Route, hop: int) -> Iterator[pa.RecordBatch]:
+    hash_of = partial(xxhash.xxh64_intdigest, seed=hop)
+    for (bucket, lang), blocks in _by_bucket(batches):
+        for tally in map(Tally.summed, _unpacked(blocks, RELAY_ENTRIES)):
+            hashes = np.fromiter(map(hash_of, tally.phrases.to_numpy(zero_copy_only=False)), np.uint64)
+            yield route.blocks(hop, lang, bucket, tally, hashes)
+
+
+def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, str], Iterator[Mapping]]]:
+    return groupby((block for batch in batches for block in batch.to_pylist()), itemgetter("bucket", "lang"))
 
 
 def _count_chunk(texts: pa.Array, max_words: int) -> tuple[Tally, np.ndarray]:
@@ -154,8 +204,7 @@ def _count_chunk(texts: pa.Array, max_words: int) -> tuple[Tally, np.ndarray]:
 
 
 def _count_buckets(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.RecordBatch]:
-    blocks = (block for batch in batches for block in batch.to_pylist())
-    for (_, lang), bucket in groupby(blocks, itemgetter("bucket", "lang")):
+    for (_, lang), bucket in _by_bucket(batches):
         readings = (reading for _, reading in groupby(bucket, itemgetter("reading")))
         capacity = sum(block["mass"] for block in next(readings)) // threshold + 1
         survivors = _summarise(next(readings), capacity, threshold).survivors(threshold)
@@ -187,9 +236,9 @@ def _unpacked(blocks: Iterable[Mapping], entries: int) -> Iterator[Tally]:
         for block in remaining:
             phrases.append(decompress(block["phrases"]))
             counts += decompress(block["counts"])
-            if len(counts) // 4 >= max(entries, MIN_MERGE_ENTRIES):
+            if len(counts) // 8 >= max(entries, MIN_MERGE_ENTRIES):
                 break
         if not phrases:
             return
         lines = split_lines(pa.array([b"\n".join(phrases)], pa.large_binary()))[0]
-        yield Tally(lines, np.frombuffer(counts, "<u4").astype(np.int64))
+        yield Tally(lines, np.frombuffer(counts, "<i8"))

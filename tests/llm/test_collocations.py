@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from seatgauge.llm import frequent_phrases, queries, queries_sql
 from seatgauge.llm.collocations import mine_collocations
-from seatgauge.llm.frequent_phrases import Summary, Tally
+from seatgauge.llm.frequent_phrases import Route, Summary, Tally
 from tests.compare import assert_same_rows
 from tests.llm.made_up import bag, frame, odd_rows
 
@@ -71,13 +71,26 @@ def test_summaries_merged_in_any_shape_keep_every_frequent_item(parts, threshold
     assert {item for item in counts if counts[item] >= threshold} <= set(summary.survivors(threshold).to_pylist())
 
 
-def test_counts_are_exact_over_many_chunks_buckets_and_merges(odd_documents, spark_conf, monkeypatch):
+@pytest.mark.parametrize(("buckets", "hops"), [(1, 1), (1024, 1), (1025, 2), (1024**2, 2), (1_600_000, 3)])
+def test_a_route_reaches_enough_buckets_without_cutting_chunks_too_fine(buckets, hops):
+    route = Route.into({"large": buckets, "small": 1}, threshold=10)
+    assert (route.hops, route.fanouts["small"]) == (hops, 1)
+    assert route.fanouts["large"] <= 1024 and buckets <= route.fanouts["large"] ** hops <= 1.1 * buckets
+
+
+@pytest.mark.parametrize("fanout", [1024, 2])
+def test_counts_are_exact_over_many_chunks_buckets_and_merges(odd_documents, spark_conf, monkeypatch, fanout):
+    monkeypatch.setattr(frequent_phrases, "MAX_FANOUT", fanout)
+    monkeypatch.setattr(frequent_phrases, "RELAY_ENTRIES", 500)
     monkeypatch.setattr(frequent_phrases, "MIN_BUCKET_BYTES", 20_000)
     monkeypatch.setattr(frequent_phrases, "MIN_MERGE_ENTRIES", 1)
     spark_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
     counts = plain_counts([row[1:3] for row in odd_rows()], 3)
     expected = [(lang, " ".join(words), count) for (lang, words), count in counts.items() if count >= 4]
-    assert bag(frequent_phrases.frequent_phrases(odd_documents, 4, 3).collect()) == bag(expected)
+    found = frequent_phrases.frequent_phrases(odd_documents, 4, 3)
+    assert bag(found.collect()) == bag(expected)
+    relays = found._jdf.queryExecution().analyzed().toString().count("MapInArrow") - 2
+    assert relays >= 2 if fanout == 2 else relays == 0
 
 
 @pytest.mark.parametrize("options", [{}, {"min_count": 1, "max_words": 4, "top": 60}])
