@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatgauge.llm.frames import id_splitter
 from seatgauge.operators.ranking import ordered_slices, running_total
 from seatgauge.runtime import materialize
 
@@ -37,6 +38,24 @@ def dataset_manifest(documents: DataFrame, fields: Sequence[str] = FIELDS, fanou
     return with_proofs(documents.select("doc_id", "source", leaf_digest(fields).alias("leaf")), fanout)
 
 
+def updated_manifest(
+    manifest: DataFrame,
+    changed: DataFrame,
+    removed: DataFrame | None = None,
+    fields: Sequence[str] = FIELDS,
+    fanout: int = FANOUT,
+) -> DataFrame:
+    """The manifest of a corpus's next version, from its stored one and the ``changed`` or new documents alone.
+
+    Those documents replace all entries with their ids, and the entries of the ``removed`` ids go, as after a request
+    for erasure. An id that is in both stays, and null is an id like any other. No other text is read.
+    """
+    new = materialize(changed.select("doc_id", "source", leaf_digest(fields).alias("leaf")))
+    outdated = new.select("doc_id") if removed is None else new.select("doc_id").union(removed.select("doc_id"))
+    _, unchanged = id_splitter(materialize(outdated.distinct()))(manifest.select(*new.columns))
+    return with_proofs(unchanged.union(new), fanout)
+
+
 def with_proofs(leaves: DataFrame, fanout: int = FANOUT) -> DataFrame:
     """Adds ``subroot``, ``root`` and ``proof`` to narrow rows with a ``doc_id``, a ``source`` and a ``leaf``.
 

@@ -86,3 +86,15 @@ def test_an_audit_tells_what_became_of_each_document_and_trusts_only_the_root(sp
 
 def test_an_empty_table_has_an_empty_manifest(no_documents):
     assert merkle.dataset_manifest(no_documents, FIELDS).collect() == []
+
+
+def test_an_updated_manifest_equals_one_built_from_the_whole_new_version(spark):
+    columns = "doc_id long, text string, lang string, source string"
+    untouched = [(number, f"text {number}", "ka", f"site {number % 3}") for number in range(40)]
+    outdated = [(50, "erased", "ka", "lone"), (51, "old", None, None), (51, "old", None, None), (None, "old", "ka", "")]
+    changed = [(51, "new", None, "site 1"), (None, None, "ka", ""), (-1, "", "sv", "fresh")]
+    manifest = merkle.dataset_manifest(frame(spark, untouched + outdated, columns), FIELDS, 4)
+    removed = frame(spark, [(50,), (50,), (51,), (99,)], "doc_id long")
+    found = merkle.updated_manifest(manifest, frame(spark, changed, columns), removed, FIELDS, 4).collect()
+    expected = plain_manifest([(row[0], row[3], plain_leaf(row)) for row in untouched + changed], 4)
+    assert bag((*row[:5], tuple(map(tuple, row.proof))) for row in found) == bag(expected)
