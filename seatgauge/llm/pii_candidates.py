@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from seatgauge.llm.spans import let, located_matches, with_excerpts
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "ssn", "iban", "secret", "birthdate", "address")
+KINDS = (*BASE_KINDS, "ssn", "iban", "secret", "birthdate", "address", "name")
 CONTEXT_BEFORE, CONTEXT_AFTER = 40, 12
 
 # Words that announce each kind of personal data, in English, German, French and Spanish.
@@ -29,6 +29,7 @@ CUES = {
     "secret": r"pass|pwd|\w*secret|\w*token|\w*key|bearer|auth|credential|kennwort|contraseña|clave",
     "birthdate": r"born|birth|dob\b|d\.o\.b|geb[.ou]|naissance|née? le|naci",
     "address": "address|live|resid|ship|deliver|home|wohn|adresse|direcci",
+    "name": r"(?:mrs?|ms|mx|miss|dr|prof|herrn?|frau|mme|madame|monsieur|sra?|señora?|dear|name|signed|llamo)\b",
 }
 # Words that announce a number or code which identifies no person.
 IMPERSONAL_CUES = (
@@ -38,6 +39,28 @@ IMPERSONAL_CUES = (
 UNITS = r"%|€|(?:usd|eur|euros|dollars|km|kg|ms|bytes|units|people|views|times|am|pm|utc)\b"
 STREETS = r"\b(?:Street|St|Road|Rd|Avenue|Ave|Lane|Drive|Boulevard|Way|Court|Place|Terrace)\b|\p{Ll} \d+$"
 
+# Forms of address and phrases that a person's name may follow, and common given names, in the same four languages.
+NAME_LEADS = (
+    r"(?:Mrs?|Ms|Mx|Miss|Dr|Prof|Herrn?|Frau|Mme|Madame|Monsieur|Sra?|Señora?)\.?|Dear"
+    r"|[Nn]ame(?::| ist?)|[Ss]igned by|[Mm]e llamo"
+)
+GIVEN_NAMES = (
+    "Ahmed|Alexander|Alice|Ana|Andrea|Andreas|Andrew|Anna|Anne|Antonio|Barbara|Brian|Carlos|Carmen|Catherine|Charles"
+    "|Christine|Christopher|Claire|Daniel|David|Diego|Elena|Elizabeth|Emily|Emma|Eric|Fatima|Francisco|François|George"
+    "|Hannah|Hans|Helen|Isabel|Jacques|James|Jane|Javier|Jean|Jennifer|Jessica|John|Jorge|José|Joseph|Juan|Julia"
+    "|Jürgen|Karen|Kevin|Klaus|Laura|Linda|Lisa|Lucía|Luis|Manuel|Margaret|Maria|María|Marie|Mary|Matthew|Michael"
+    "|Michel|Miguel|Mohammed|Monika|Nathalie|Nicolas|Olivia|Pablo|Patricia|Paul|Pedro|Peter|Philippe|Pierre|Rachel"
+    "|Richard|Robert|Sabine|Sarah|Sophie|Stefan|Stephen|Steven|Susan|Thomas|Ursula|William|Wolfgang"
+)
+# Capitalised words that stand for a role, an institution or a place.
+NOT_PERSONS = (
+    "Sir|Madam|All|Customer|Colleague|Friend|Reader|Member|User|Editor|President|Manager|Team|Service|Support|Company"
+    "|Group|Inc|Ltd|Bank|Foundation|Institute|University|College|School|Hospital|Museum|Library|Hotel|Airport|Station"
+    "|Stadium|Bridge|Center|Centre|Island|County|City|Street|Avenue|Award|Prize"
+)
+_NAME_WORD = r"(?:Ma?c|[OD]')?\p{Lu}\p{Ll}{1,20}+(?:-\p{Lu}\p{Ll}{1,20}+)?(?![\p{L}\d_])"
+_NEXT_NAME_WORD = rf"(?: (?:\p{{Lu}}\. |v[ao]n (?:de[rn] )?|de (?:la )?)?{_NAME_WORD})"
+
 # What a candidate's own text may look like.
 FORMATS = {
     "date": r"^(?:\d{4}[./-]\d\d?[./-]\d\d?|\d\d?[./-]\d\d?[./-]\d{2,4})\b",
@@ -51,6 +74,7 @@ FORMATS = {
     "spelled_marks": r"(?i)[\[(](?:at|dot)[\])]| dot |@",
     "domain_ending": r"(?i)\W(?:com|org|net|edu|gov|[a-z]{2})$",
     "street": STREETS,
+    "given_name": rf"^(?:{GIVEN_NAMES})(?!\p{{L}})",
 }
 # And what speaks against it: a fraction, a long run of one character, a path, joined words, or a piece of a program.
 IMPERSONAL_FORMATS = (
@@ -142,6 +166,8 @@ CANDIDATE_GENERATORS = (
     ),
     Generator("address", r"(?<!\w)\d{1,5}(?: \p{Lu}\p{Ll}{1,20}+){2,4}"),
     Generator("address", r"\p{Lu}\p{Ll}{2,20}(?:straße|strasse|weg|platz|gasse|allee) \d{1,4}(?!\d)"),
+    Generator("name", f"{_NAME_WORD}{_NEXT_NAME_WORD}{{0,2}}", lead=rf"(?<!\p{{L}})(?:(?:{NAME_LEADS}) ){{1,4}}+"),
+    Generator("name", rf"(?=\p{{Lu}})(?<![\p{{L}}-])(?:{GIVEN_NAMES}){_NEXT_NAME_WORD}{{1,3}}"),
 )
 
 
@@ -178,11 +204,14 @@ def feature_directions() -> list[int]:
 
 
 def _proposed(text: Column, generators: tuple[Generator, ...], may_hold_email: Column) -> Column:
-    """All kinds but e-mail addresses need a digit, so one quick search spares most of the slow ones."""
-    emails = F.concat(*[generator.spans(text) for generator in generators if generator.kind == "email"])
-    numbers = F.concat(*[generator.spans(text) for generator in generators if generator.kind != "email"])
-    searches = F.when(may_hold_email, emails), F.when(text.rlike("[0-9]"), numbers)
-    return F.concat(*[search.otherwise(F.array()) for search in searches])
+    """All kinds but e-mail addresses and names need a digit, so one quick search spares most of the slow ones."""
+    is_worth_searching = {"email": may_hold_email, "name": text.rlike(r" \p{Lu}"), "number": text.rlike("[0-9]")}
+    searches: dict[str, list[Column]] = {}
+    for generator in generators:
+        group = generator.kind if generator.kind in is_worth_searching else "number"
+        searches.setdefault(group, []).append(generator.spans(text))
+    found = [F.when(is_worth_searching[group], F.concat(*spans)) for group, spans in searches.items()]
+    return F.concat(*[spans.otherwise(F.array()) for spans in found])
 
 
 def _features(span: Column) -> list[tuple[Column, int]]:
@@ -200,6 +229,7 @@ def _features(span: Column) -> list[tuple[Column, int]]:
         (F.regexp_count(value, F.lit(r"\d\p{L}|\p{Ll}\p{Lu}")), 0),
         (F.length(value), 0),
         (value.rlike("|".join(IMPERSONAL_FORMATS)), -1),
+        (value.rlike(rf"\b(?:{NOT_PERSONS})s?\b") & (kind == "name"), -1),
         (has_checksum, 1),
         (to_own_cue, -1),
         (distance_to(IMPERSONAL_CUES), 1),

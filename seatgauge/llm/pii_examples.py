@@ -15,6 +15,8 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatgauge.llm.pii_candidates import GIVEN_NAMES, NOT_PERSONS
+
 LABELLED_TEXT = "struct<text string, spans array<struct<kind string, start int, end int>>>"
 
 # In a shape, '{d4}' is four characters of the alphabet 'd', and '{name}' one word of that list.
@@ -29,6 +31,8 @@ ALPHABETS = {
 }
 WORD_LISTS = {
     "name": "anna ben chloe david elena farid grace hugo ines jörg kim lucía",
+    "given": GIVEN_NAMES.replace("|", " "),
+    "body": NOT_PERSONS.replace("|", " "),
     "site": "example mailbox postbox webnet campus",
     "ending": "com org net de fr es",
     "month": "January March April June July September October December",
@@ -90,6 +94,11 @@ PERSONAL = {
         "|{place}weg {n1}",
         "",
     ),
+    "name": (
+        "Mr.|Mrs|Ms.|Dr.|Dear|Dear Prof.|my name is|Name:|signed by|Herr|Frau|Madame|Señora|me llamo",
+        "{given} {u1}{l5}|{given} {u1}. {u1}{l7}|{given} van {u1}{l3}|{given} {given} {u1}{l4}-{u1}{l6}",
+        "{u1}{l4} {u1}{l7}|{u1}{l5}|{u1}{l2}",
+    ),
 }
 
 # The same for what identifies nobody. Its last shapes would pass for personal data without their announcement.
@@ -105,11 +114,11 @@ IMPERSONAL = (
     "|{n1}{d17}|{word} @{site}.{l8}",
     "{d16}|{d4}-{d4}-{d4}-{d4}|{d4} {d4} {d4} {d4}|{n3}-{d3}-{d4}|{n3}-{n2}-{n4}|{u2}{d18}|{d1}{m23}",
 )
-# Fractions, lists, names and expressions from programs, which stay harmless whatever announces them.
+# Fractions, lists, institutions, and names and expressions from programs, which stay harmless whatever announces them.
 HARMLESS_ANYWHERE = (
     "{d1}.{d9}|{d1}.{d15}|{d2}.{d13}|+{d8}.{d1}|{n1}000000000000000|{d1}  {d1} -{d1}  {d1}  {d1}  {d1}  {d1}"
     "|{u5}_{u4}_{u7}{d1}|{u6}{d1}_{u10}|_{l5}_{l4}{d2}_{l7}|{site}[{d1}]|{site}[{d1}].{word}|{l7}({d2})"
-    "|{site}.{l3}{d3}({word})|{l4}_{l3}{d2}"
+    "|{site}.{l3}{d3}({word})|{l4}_{l3}{d2}|{body}|{given} {body}|{given} {u1}{l5} {body}"
 )
 
 

@@ -30,6 +30,9 @@ PERSONAL = {
     "We moved to 742 Evergreen Terrace last year.": ("address", "742 Evergreen Terrace"),
     "Blocked 2001:db8:85a3::8a2e:370:7334 for spam": ("ip", "2001:db8:85a3::8a2e:370:7334"),
     "My debit card is 4000123456789011, I think": ("card", "4000123456789011"),
+    "Dear Dr. Okonkwo-Reyes, thank you for writing.": ("name", "Okonkwo-Reyes"),
+    "Yesterday Sarah J. O'Tolland missed the bus.": ("name", "Sarah J. O'Tolland"),
+    "Mein Name ist Änne von der Quellau und ich warte.": ("name", "Änne von der Quellau"),
 }
 HARMLESS = [
     "The meeting on 14 February 1987 began at 10:30:15.",
@@ -38,6 +41,8 @@ HARMLESS = [
     "The city grew to 8 336 817 people during 1990-2010.",
     "See ISBN 978-3-16-148410-0 and the 10 Simple Rules.",
     "Pi is 3.14159265358979, as shown at sample.org today.",
+    "Dear Valued Customers, we have moved.",
+    "They met at James Quellau University near Maria Island.",
     "Replace part 415-555-0132 every year.",
     ">>> Decimal('0.693147181') * 1.3720238095238095",
     "flags = options.get('HAVE_LINUX_CAN_J1939_H', LEGACY2_EXCEPTIONS)",
@@ -116,7 +121,7 @@ def test_redaction_replaces_spans_and_nothing_else(spark, model):
 
 
 def test_very_long_and_hostile_texts_are_read_to_their_ends(spark, model):
-    fillers = ["x", "1 ", "1", "a.", ":", "a@", "+1", "é "]
+    fillers = ["x", "1 ", "1", "a.", ":", "a@", "+1", "é ", "Ab"]
     texts = [f"{filler * 100_000}\nz@y.org" for filler in fillers] + ["é 10.0.0.1 and " * 20_000 + "z@y.org"]
     found = find_personal_data(texts_frame(spark, texts).repartition(8), model)
     summary = found.selectExpr("doc_id", "length(text) - element_at(spans, -1).start", "size(spans)").collect()
