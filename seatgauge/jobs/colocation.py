@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from seatgauge.functions.flights import OWN_FLIGHT
 from seatgauge.operators import fares, inventory
-from seatgauge.operators.keyed import repeated
+from seatgauge.operators.keyed import PORTION_COPIES, repeated, repeated_by_many_tasks
 from seatgauge.operators.matching import by_flight_number
 from seatgauge.runtime import concurrently
 from seatgauge.sources.bucketed_table import BucketedTable
@@ -52,7 +52,12 @@ class ColocatedFares:
         concurrently(self.fares.spark, [partial(ours.compact_from, theirs.name) for ours, theirs in pairs])
 
     def priced_snapshots(self) -> DataFrame:
-        """The rows that ``attach_fares`` gives for everything loaded, computed bucket by bucket."""
+        """The rows that ``attach_fares`` gives for everything loaded, computed bucket by bucket.
+
+        Only a much-repeated snapshot leaves its bucket, once it is matched, so that many tasks make its copies.
+        """
+        snapshots = self.snapshots.read()
         highest = self.fares.read().groupBy(*FLIGHT_DAY, "designator").agg(F.max("price").alias("price"))
-        matched = self.snapshots.read().join(highest.hint("merge"), list(FLIGHT_DAY), "left")
-        return repeated(matched, "copies").select(*SNAPSHOT, "price")
+        matched = snapshots.join(highest.hint("merge"), list(FLIGHT_DAY), "left")
+        expand = repeated if snapshots.where(F.col("copies") > PORTION_COPIES).isEmpty() else repeated_by_many_tasks
+        return expand(matched, "copies").select(*SNAPSHOT, "price")

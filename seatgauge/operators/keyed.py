@@ -80,6 +80,13 @@ def repeated(rows: DataFrame, copies: str) -> DataFrame:
     return in_portions(rows, copies).withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
 
 
+def repeated_by_many_tasks(rows: DataFrame, copies: str) -> DataFrame:
+    """``repeated``, where a much-repeated row is first dealt out in portions. Others stay, and all are read twice."""
+    are_many, tasks = F.col(copies) > PORTION_COPIES, rows.sparkSession.sparkContext.defaultParallelism
+    spread = in_portions(rows.where(are_many), copies).repartition(tasks)
+    return repeated(rows.where(~are_many).union(spread), copies)
+
+
 def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     """``withColumns`` for values that must be computed only once.
 

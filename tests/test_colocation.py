@@ -1,6 +1,7 @@
 """Bucketed snapshots and fares give the ordinary match without a shuffle, however they were loaded."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from seatgauge import Inputs
 from seatgauge.cli import main
@@ -50,3 +51,13 @@ def test_compacting_into_more_buckets_keeps_the_rows_and_the_load_ids(spark, odd
 
     compacted.fares.append(tables.fares.read().limit(1), "later")
     assert main(["rebucket", "colocated", "compacted", "7"]) == 1
+
+
+def test_the_copies_of_a_much_repeated_snapshot_are_made_by_several_tasks(spark, tables):
+    spark.sql("CREATE DATABASE crowded")
+    crowded = ColocatedFares(spark, "crowded", buckets=5)
+    crowded.compact_from("colocated")
+    crowded.snapshots.append(tables.snapshots.read().limit(1).withColumn("copies", F.lit(400_000).cast("long")), "hot")
+    sizes = [row["count"] for row in crowded.priced_snapshots().groupBy(F.spark_partition_id()).count().collect()]
+    added = sum(sizes) - tables.priced_snapshots().count()
+    assert added > 0 and added % 400_000 == 0 and max(sizes) < 0.7 * added
