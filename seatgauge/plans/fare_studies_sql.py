@@ -1,5 +1,6 @@
 """DuckDB statements of the queries in ``fare_studies`` that have one right answer."""
 
+from seatgauge.plans.competitor_flights_sql import FARE_LEGS
 from seatgauge.plans.own_flights_sql import OWN_LEGS, PRICED_INVENTORY, TRAINING_FEATURES
 
 INTRADAY_FARE_SPREAD = f"""
@@ -48,3 +49,25 @@ WITH prices AS (
 )
 SELECT country, route, price, row_count, mean_lf, max(least_mean) AS fitted_lf FROM least_means GROUP BY ALL
 """
+
+# The true counts, which the sketches give as long as a source's week fits into one.
+APPROX_FLIGHT_TURNOVER = f"""
+WITH quoted AS (
+    SELECT DISTINCT country, source, date_trunc('week', observation_date)::DATE AS week,
+           route, departure_date, flight_no
+    FROM ({FARE_LEGS})
+    WHERE source IS NOT NULL AND observation_date IS NOT NULL
+      AND route IS NOT NULL AND departure_date IS NOT NULL AND flight_no IS NOT NULL
+), compared AS (
+    SELECT country, source, week + shift AS judged_week, departure_date,
+           bool_or(shift = 0) AS is_quoted, bool_or(shift = 7) AS was_quoted
+    FROM (SELECT *, unnest([0, 7]) AS shift, max(week) OVER (PARTITION BY country) AS last_week FROM quoted)
+    WHERE week + shift <= last_week
+    GROUP BY country, source, judged_week, route, departure_date, flight_no
+)
+SELECT country, source, judged_week AS week, count(*) FILTER (is_quoted) AS flights,
+       count(*) FILTER (is_quoted AND NOT was_quoted) AS gained,
+       count(*) FILTER (was_quoted AND departure_date >= judged_week + 7) AS expected,
+       count(*) FILTER (was_quoted AND departure_date >= judged_week + 7 AND NOT is_quoted) AS lost
+FROM compared GROUP BY ALL
+"""
