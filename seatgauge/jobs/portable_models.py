@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.ml import PipelineModel
@@ -11,38 +13,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatgauge.models.pipeline import LoadFactorEstimator, NoTrainingRows
+from seatgauge.models.selection import FOLDS, Trial, cross_validate
 from seatgauge.models.stages import PublishedEstimate, SeriesStatus
 from seatgauge.operators.keyed import union_all
-from seatgauge.runtime import concurrently
+from seatgauge.runtime import concurrently, summary_frame
 from seatgauge.settings import RunSettings
 from seatgauge.sources.files import Location
 
 log = logging.getLogger(__name__)
 
+TRIALS = "country string, rank bigint, settings string, mae double, mae_spread double"
 
-def fit_and_save(own_series: DataFrame, path: str, run: RunSettings) -> list[str]:
+
+def fit_and_save(own_series: DataFrame, path: str, run: RunSettings, validation_days: int = 0) -> list[str]:
     """Fit each of the run's countries that has training rows, save it as ``<path>/<country>``, and name them.
 
     Such a folder appears whole or not at all, can be copied anywhere, and is read by ``PipelineModel.load``. A country
-    that already has one is refused before anything is fitted.
+    that already has one is refused before anything is fitted. ``validation_days`` turns early stopping on.
     """
-    folder = Location(own_series.sparkSession, path)
-    if taken := sorted(run.trees.keys() & folder.names()):
-        raise FileExistsError(f"{path} already holds models of {', '.join(taken)}")
 
-    def fit(country: str) -> bool:
-        try:
-            model = LoadFactorEstimator.for_country(country, run).fit(own_series)
-        except NoTrainingRows:
-            log.warning("%s: no training rows, so no model", country)
-            return False
-        draft = folder / f"_draft-{uuid.uuid4().hex}"
-        model.save(draft.path)
-        draft.publish_as(folder / country)
-        return True
+    def fit(country: str) -> PipelineModel:
+        estimator = LoadFactorEstimator.for_country(country, run)
+        return estimator.fit(own_series, {estimator.validation_days: validation_days})
+
+    return _save_each(Location(own_series.sparkSession, path), list(run.trees), fit)
+
+
+def tune_and_save(
+    own_series: DataFrame, path: str, run: RunSettings, grid: Mapping[str, Sequence], folds: int = FOLDS
+) -> DataFrame:
+    """``fit_and_save`` with each country's best candidate of a ``grid``. Returns all trials, with the saved one first.
+
+    A country with too few flights to fill every fold gets no model and no rows.
+    """
+    trials: dict[str, list[Trial]] = {}
 
-    is_saved = concurrently(folder.spark, [partial(fit, country) for country in run.trees])
-    return [country for country, saved in zip(run.trees, is_saved) if saved]
+    def fit(country: str) -> PipelineModel:
+        model, trials[country] = cross_validate(own_series, country, run, grid, folds)
+        return model
+
+    rows = [
+        (country, rank, json.dumps(trial.settings), trial.mae, trial.mae_spread)
+        for country in _save_each(Location(own_series.sparkSession, path), list(run.trees), fit)
+        for rank, trial in enumerate(trials[country], 1)
+    ]
+    return summary_frame(own_series.sparkSession, rows, TRIALS)
 
 
 def score_series(competitor_series: DataFrame, path: str) -> DataFrame:
@@ -58,3 +73,22 @@ def score_series(competitor_series: DataFrame, path: str) -> DataFrame:
     others = competitor_series.where(country.isNull() | ~country.isin(countries))
     refused = SeriesStatus(countries=[], lags=0).transform(others).withColumn("prediction", F.lit(None).cast("double"))
     return union_all([*scored, PublishedEstimate().transform(refused)])
+
+
+def _save_each(folder: Location, countries: Sequence[str], fit: Callable[[str], PipelineModel]) -> list[str]:
+    if taken := sorted(set(countries).intersection(folder.names())):
+        raise FileExistsError(f"{folder.path} already holds models of {', '.join(taken)}")
+
+    def save(country: str) -> bool:
+        try:
+            model = fit(country)
+        except NoTrainingRows as reason:
+            log.warning("%s gets no model: %s", country, reason)
+            return False
+        draft = folder / f"_draft-{uuid.uuid4().hex}"
+        model.save(draft.path)
+        draft.publish_as(folder / country)
+        return True
+
+    is_saved = concurrently(folder.spark, [partial(save, country) for country in countries])
+    return [country for country, saved in zip(countries, is_saved) if saved]

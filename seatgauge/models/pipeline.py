@@ -2,41 +2,67 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import asdict, fields
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import asdict, fields, replace
 from functools import partial
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.param import TypeConverters
+from pyspark.ml.param import Param, TypeConverters
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatgauge.functions.flights import OWN_FLIGHT
 from seatgauge.models import stages
-from seatgauge.models.boosting import stored_examples, tree_regressor
+from seatgauge.models.boosting import tree_regressor
+from seatgauge.models.early_stopping import rounds_by_latest_flights
 from seatgauge.models.stages import HasLags, SavedParams, parameter
 from seatgauge.models.training_set import in_fitting_order, nonzero_curve, usual_flights
 from seatgauge.operators import features, series
-from seatgauge.runtime import materialize
+from seatgauge.runtime import concurrently, materialize
 from seatgauge.settings import OutlierSettings, RunSettings, TreeSettings
 
+HISTORY = ("horizon", "lags", "fill_limit")
+OUTLIERS, TREES = (tuple(field.name for field in fields(kind)) for kind in (OutlierSettings, TreeSettings))
+
 
 class NoTrainingRows(ValueError):
     """None of the given series yields a labelled row."""
 
 
-class LoadFactorEstimator(SavedParams, HasLags, Estimator):
+class HasHistory(HasLags):
+    """What makes an own series complete, and how it is repaired."""
+
+    horizon = parameter("horizon", "how many days before departure estimates begin", TypeConverters.toInt)
+    fill_limit = parameter("fill_limit", "how many missing prices in a row are repaired", TypeConverters.toInt)
+
+    def _values(self, names: Sequence[str]) -> dict[str, object]:
+        return {name: self.getOrDefault(name) for name in names}
+
+
+class LabelledDays(SavedParams, HasHistory, Transformer):
+    """Turns exported own series into what a fitted model can be tested on: a series per labelled day, with its ``lf``.
+
+    Flights are accepted and repaired as for a fit, but outliers stay.
+    """
+
+    def _transform(self, own_series: DataFrame) -> DataFrame:
+        run = RunSettings(**self._values(HISTORY))
+        return _labelled_days(_trainable(own_series, run), run)
+
+
+class LoadFactorEstimator(SavedParams, HasHistory, Estimator):
     """Fits a ``PipelineModel`` to one country's own series, as they are exported: unrepaired, and complete or not.
 
     The model adds ``entries``, ``status``, ``raw_estimate`` and ``predicted_load_factor`` to competitor series, row by
     row. Its trees are those that ``fit_models`` gives for the same flights. Prices are repaired and outliers dropped
     for the fit alone, so those steps are no part of it.
+
+    With ``validation_days``, early stopping on the latest flights first finds how many of the ``rounds`` are needed.
+    That many trees are then fitted on all flights.
     """
 
     country = parameter("country", "the country to learn from, and to score", TypeConverters.toString)
-    horizon = parameter("horizon", "how many days before departure estimates begin", TypeConverters.toInt)
-    fill_limit = parameter("fill_limit", "how many missing prices in a row are repaired", TypeConverters.toInt)
     neighbours = parameter("neighbours", "how many nearest booking curves judge an outlier", TypeConverters.toInt)
     share = parameter("share", "the share of flights that are outliers", TypeConverters.toFloat)
     measure = parameter("measure", "how distances to neighbours become a score", TypeConverters.toString)
@@ -46,6 +72,11 @@ class LoadFactorEstimator(SavedParams, HasLags, Estimator):
     row_share = parameter("row_share", "the share of rows that a tree sees", TypeConverters.toFloat)
     learning_rate = parameter("learning_rate", "the weight of a tree", TypeConverters.toFloat)
     rounds = parameter("rounds", "the number of trees", TypeConverters.toInt)
+    validation_days = parameter("validation_days", "the last days of departures that stop a fit", TypeConverters.toInt)
+
+    def __init__(self, **params: object) -> None:
+        super().__init__(**params)
+        self._setDefault(validation_days=0)
 
     @classmethod
     def for_country(cls, country: str, run: RunSettings) -> LoadFactorEstimator:
@@ -53,52 +84,60 @@ class LoadFactorEstimator(SavedParams, HasLags, Estimator):
         history = {"horizon": run.horizon, "lags": run.lags, "fill_limit": run.fill_limit}
         return cls(country=country, **history, **asdict(run.outliers), **asdict(run.trees[country]))
 
+    def fitMultiple(
+        self, dataset: DataFrame, paramMaps: Sequence[Mapping[Param, object]]
+    ) -> Iterator[tuple[int, PipelineModel]]:
+        """A numbered model per variant. If only their trees differ, they share one outlier search and encoding."""
+        if any(param.name not in (*TREES, "validation_days") for changes in paramMaps for param in changes):
+            return super().fitMultiple(dataset, paramMaps)
+        prepared = self._prepare(dataset)
+        fits = [partial(self.copy(changes)._with_trees, *prepared) for changes in paramMaps]
+        return enumerate(concurrently(dataset.sparkSession, fits))
+
     def _fit(self, own_series: DataFrame) -> PipelineModel:
-        country, history = self.getOrDefault("country"), self._values("horizon", "lags", "fill_limit")
-        outliers, trees = (
-            kind(**self._values(*[field.name for field in fields(kind)])) for kind in (OutlierSettings, TreeSettings)
-        )
-        run = RunSettings(**history, outliers=outliers)
+        return self._with_trees(*self._prepare(own_series))
+
+    def _prepare(self, own_series: DataFrame) -> tuple[PipelineModel, DataFrame]:
+        """The fitted stages that precede the trees, and the stored examples that they make of the usable flights."""
+        country = self.getOrDefault("country")
+        run = RunSettings(**self._values(HISTORY), outliers=OutlierSettings(**self._values(OUTLIERS)))
+        flights = _usable_flights(own_series.where(F.col("country") == country).select(*OWN_FLIGHT, "data"), run)
         steps = [
-            _FitOnly(partial(_usable_flights, run=run)),
             stages.IndicatorEncoder(),
-            _FitOnly(partial(_labelled_days, run=run)),
             stages.SeriesStatus(countries=[country], lags=run.lags),
             stages.PriceFeatures(lags=run.lags),
             VectorAssembler(inputCols=[stages.NUMERIC_VECTOR, stages.INDICATOR_VECTOR], outputCol="features"),
-            _FitOnly(stored_examples),
-            tree_regressor(trees),
-            stages.PublishedEstimate(),
         ]
-        fitted = Pipeline(stages=steps).fit(own_series.where(F.col("country") == country).select(*OWN_FLIGHT, "data"))
-        return PipelineModel([stage for stage in fitted.stages if not isinstance(stage, _FitOnly)])
+        encoder = Pipeline(stages=steps).fit(flights)
+        per_flight, *per_day = encoder.stages
+        days = PipelineModel(per_day).transform(_labelled_days(per_flight.transform(_ordered(flights, run)), run))
+        return encoder, materialize(days.select(F.col("lf").alias("label"), "features", "departure_date"))
 
-    def _values(self, *names: str) -> dict[str, object]:
-        return {name: self.getOrDefault(name) for name in names}
+    def _with_trees(self, encoder: PipelineModel, examples: DataFrame) -> PipelineModel:
+        trees = TreeSettings(**self._values(TREES))
+        if days := self.getOrDefault("validation_days"):
+            trees = replace(trees, rounds=rounds_by_latest_flights(examples, trees, days))
+        predictor = Pipeline(stages=[tree_regressor(trees), stages.PublishedEstimate()]).fit(examples)
+        return PipelineModel([*encoder.stages, *predictor.stages])
 
 
-class _FitOnly(Transformer):
-    """A step that prepares the rows for the later stages' fits, and is left out of the fitted model."""
-
-    def __init__(self, step: Callable[[DataFrame], DataFrame]) -> None:
-        super().__init__()
-        self._step = step
-
-    def _transform(self, rows: DataFrame) -> DataFrame:
-        return self._step(rows)
+def _trainable(own_series: DataFrame, run: RunSettings) -> DataFrame:
+    complete = series.complete_training_series(own_series, run).withColumn("data", F.sort_array("data"))
+    return series.fully_priced_series(series.repair_prices(complete, run))
 
 
 def _usable_flights(own_series: DataFrame, run: RunSettings) -> DataFrame:
-    complete = series.complete_training_series(own_series, run).withColumn("data", F.sort_array("data"))
-    trainable = materialize(series.fully_priced_series(series.repair_prices(complete, run)))
-    usable = materialize(usual_flights(trainable, run))
+    usable = materialize(usual_flights(materialize(_trainable(own_series, run)), run))
     if usable.where(F.size(nonzero_curve(run)) > 0).isEmpty():
         raise NoTrainingRows("no series is complete, priced and labelled")
     return usable
 
 
+def _ordered(flights: DataFrame, run: RunSettings) -> DataFrame:
+    return in_fitting_order(flights, flights.agg(F.sum(F.size(nonzero_curve(run)))).first()[0])
+
+
 def _labelled_days(flights: DataFrame, run: RunSettings) -> DataFrame:
     """A row per labelled day, whose ``data`` is what scoring would have seen then. So both use the same stages."""
-    ordered = in_fitting_order(flights, flights.agg(F.sum(F.size(nonzero_curve(run)))).first()[0])
-    days = features.nonzero_labels(ordered.select("*", F.posexplode(series.booking_curve(run)).alias("place", "lf")))
+    days = features.nonzero_labels(flights.select("*", F.posexplode(series.booking_curve(run)).alias("place", "lf")))
     return days.withColumn("data", F.slice("data", F.col("place") + 1, run.lags + 1))
