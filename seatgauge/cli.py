@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
@@ -13,7 +14,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from seatgauge import plans
-from seatgauge.jobs import estimation, feature_tables, merging, portable_models, scoring, training
+from seatgauge.jobs import estimation, feature_tables, merging, portable_models, reconciliation, scoring, training
 from seatgauge.jobs.colocation import ColocatedFares
 from seatgauge.jobs.ingestion import FareIntake, delivery_drift
 from seatgauge.models.store import ModelStore, UnfitModel
@@ -106,8 +107,23 @@ def _score(inputs: Inputs, run: RunSettings, args: Arguments) -> None:
 
 def _package(inputs: Inputs, run: RunSettings, args: Arguments) -> None:
     """Fit one self-contained model per country from exported own series."""
-    if not portable_models.fit_and_save(inputs.spark.read.parquet(args.series), args.models, run):
-        raise CommandFailed(f"{args.series} has no training rows")
+    own_series = inputs.spark.read.parquet(args.series)
+    if args.grid:
+        grid = {"validation_days": [args.validation_days]} | args.grid
+        trials = portable_models.tune_and_save(own_series, args.models, run, grid)
+        trials.show(trials.count(), truncate=False)
+        has_saved = not trials.isEmpty()
+    else:
+        has_saved = bool(portable_models.fit_and_save(own_series, args.models, run, args.validation_days))
+    if not has_saved:
+        raise CommandFailed(f"{args.series} has too few training rows")
+
+
+def _reconcile(inputs: Inputs, run: RunSettings, args: Arguments) -> None:
+    """Compare the fare feed with the archive into a new folder, hashing only what the ledgers have not recorded."""
+    tables = inputs.fare_history, inputs.fare_feed
+    digests = reconciliation.record_digests(*tables, args.ledgers, args.rehash)
+    export(reconciliation.reconcile_quotes(*tables, args.target, digests), f"{args.target}/disputes")
 
 
 def _colocate(inputs: Inputs, run: RunSettings, args: Arguments) -> None:
@@ -269,10 +285,14 @@ def build_parser() -> argparse.ArgumentParser:
     command("train", _train, "--models")
     command("refresh", _refresh, "--models", "--target")
     command("score", _score, "--models", "--target")("--competitor", nargs=2, metavar=("COUNTRY", "NAME"))
-    command("package", _package, "--series", "--models")
+    command("reconcile", _reconcile, "--ledgers", "--target")("--rehash", action="store_true", help="hash old rows too")
     command("roll-features", _roll_features, "--target")("--grain", choices=GRAINS)
     command("backfill", _backfill, "--target")("--first-day", type=date.fromisoformat, required=True)
 
+    add = command("package", _package, "--series", "--models")
+    add("--validation-days", type=int, default=0, help="choose the rounds by stopping early on the last days' flights")
+    add("--grid", type=json.loads, help='settings to compare by cross-validation, such as {"max_depth": [3, 5]}')
+
     add = command("colocate", _colocate)
     add("database")
     add("load_id", help="a name for this load; one that the tables already hold is skipped")

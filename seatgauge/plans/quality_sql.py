@@ -201,3 +201,5 @@ SELECT quote_id, observation_date,
        archive_rows, feed_rows, archive_surplus, feed_surplus
 FROM disputed JOIN quotes USING (quote_id)
 """
+
+RECONCILE_FROM_LEDGERS = RECONCILE_FARE_TABLES
