@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seatgauge import plans
 from seatgauge.jobs import estimation, feature_tables, merging, portable_models, reconciliation, scoring, training
 from seatgauge.jobs.colocation import ColocatedFares
-from seatgauge.jobs.ingestion import FareIntake, delivery_drift
+from seatgauge.jobs.ingestion import FareIntake, NothingQuarantined, delivery_drift
 from seatgauge.models.store import ModelStore, UnfitModel
 from seatgauge.operators.inventory import typed_snapshots
 from seatgauge.runtime import build_session
@@ -27,7 +27,7 @@ from seatgauge.sources.exports import export
 from seatgauge.sources.files import Location
 from seatgauge.sources.inputs import Inputs
 from seatgauge.sources.layout import GRAINS
-from seatgauge.sources.schemas import FARE_TABLES, INPUT_TABLES, SchemaMismatch
+from seatgauge.sources.schemas import FARE_QUOTES, FARE_TABLES, INPUT_TABLES, SchemaMismatch
 from seatgauge.streaming import competitors, feed, own_flights, silence
 
 log = logging.getLogger(__name__)
@@ -185,7 +185,12 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Load a folder of JSON fare deliveries into a typed table, and quarantine the lines that do not fit."""
-    FareIntake(spark, args.target).ingest(args.deliveries, args.load_id)
+    FareIntake(spark, args.target, dict(args.alias)).ingest(args.deliveries, args.load_id)
+
+
+def _retry(spark: SparkSession, args: Arguments) -> None:
+    """Load those of a delivery's quarantined lines that fit once renamed fields are known."""
+    FareIntake(spark, args.target, dict(args.alias)).retry(args.load_id)
 
 
 def _drift(spark: SparkSession, args: Arguments) -> None:
@@ -221,6 +226,13 @@ def _hours(text: str) -> timedelta:
     return timedelta(hours=float(text))
 
 
+def _alias(text: str) -> tuple[str, str]:
+    field, _, column = text.rpartition("=")
+    if not field or field in FARE_QUOTES or column not in FARE_QUOTES:
+        raise argparse.ArgumentTypeError("expected FIELD=COLUMN, where only the second is a column of the fare tables")
+    return field, column
+
+
 def _catalog_table(text: str) -> tuple[str, str]:
     table, _, name = text.partition("=")
     if table not in INPUT_TABLES or not name:
@@ -315,14 +327,18 @@ def build_parser() -> argparse.ArgumentParser:
     add("--models", metavar="FOLDER", help="saved models, for the queries that can do without training")
     add("--save", metavar="FOLDER", help="write the result as Parquet instead of showing its first rows")
 
-    def standalone(name: str, handler: Callable, *positional: str) -> None:
+    def standalone(name: str, handler: Callable, *positional: str) -> Callable:
         subparser = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         subparser.set_defaults(handler=handler, data=None, log_level="INFO")
         for argument in positional:
             subparser.add_argument(argument)
+        return subparser.add_argument
+
+    ingest = standalone("ingest", _ingest, "deliveries", "target", "load_id")
+    for add in (ingest, standalone("retry", _retry, "target", "load_id")):
+        add("--alias", type=_alias, action="append", default=[], metavar="FIELD=COLUMN", help="a column's other name")
 
     standalone("compact", _compact, "table", "target")
-    standalone("ingest", _ingest, "deliveries", "target", "load_id")
     standalone("drift", _drift, "deliveries", "target")
     standalone("rebucket", _rebucket, "database", "target", "buckets")
     standalone("score-series", _score_series, "series", "models", "target")
@@ -370,7 +386,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             args.handler(spark, args)
         else:
             args.handler(_inputs(spark, args), _run_settings(spark, args), args)
-    except (CommandFailed, OtherLoads, SchemaMismatch, UnfitModel) as failure:
+    except (CommandFailed, NothingQuarantined, OtherLoads, SchemaMismatch, UnfitModel) as failure:
         log.error("%s", failure)
         return 1
     return 0

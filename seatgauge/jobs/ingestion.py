@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,12 +20,18 @@ log = logging.getLogger(__name__)
 REQUIRED = ("quote_id", "country", "loaded_at")
 QUOTES = {**FARE_QUOTES, "extras": EXTRAS}
 QUARANTINE = {"status": "string", "bad_field": "string", "quote_id": "bigint", "file": "string", "raw": "string"}
+# A retry is stored under the id of its load, this mark and its number.
+RETRY_MARK = ".retry-"
 
 
 class LinesUnaccounted(RuntimeError):
     """A load does not hold as many rows as its delivery has lines."""
 
 
+class NothingQuarantined(LookupError):
+    """The quarantine has never held lines of a load."""
+
+
 @dataclass(frozen=True)
 class Receipt:
     """What became of a delivery's lines."""
@@ -49,10 +56,14 @@ def delivery_drift(spark: SparkSession, deliveries: str) -> DataFrame:
 
 
 class FareIntake:
-    """The table ``quotes``, which keeps unknown fields in ``extras``, and the ``quarantine`` beside it."""
+    """The table ``quotes``, which keeps unknown fields in ``extras``, and the ``quarantine`` beside it.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    ``aliases`` tell under which other names a column may be delivered, as in ``{"fare": "price_exc"}``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, aliases: Mapping[str, str] | None = None) -> None:
         self.spark = spark
+        self.aliases = aliases
         self.quotes = AppendTable(spark, f"{folder}/quotes", QUOTES)
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", QUARANTINE)
 
@@ -62,28 +73,59 @@ class FareIntake:
         A stopped load is completed, and a finished one left alone, by giving its id again. What both tables then hold
         under that id must add up to the lines read.
         """
+        if RETRY_MARK in load_id:
+            raise ValueError(f"a load id must not contain '{RETRY_MARK}'")
         lines = delivered_lines(self.spark, deliveries)
-        is_loaded = F.col("status") == LOADED
-        evidence = {name: F.when(~is_loaded, F.col(name)) for name in lines.columns}
-        records = materialize(typed_records(lines, FARE_QUOTES, REQUIRED).withColumns(evidence))
-
-        def store(table: AppendTable, rows: DataFrame) -> int:
-            return table.append(rows.select(*table.columns), load_id) or table.rows_in(load_id)
-
-        steps = [
-            lines.count,
-            partial(store, self.quotes, records.where(is_loaded)),
-            partial(store, self.quarantine, records.where(~is_loaded)),
-        ]
-        receipt = Receipt(*concurrently(self.spark, steps))
-        if receipt.loaded + receipt.quarantined != receipt.lines:
-            raise LinesUnaccounted(f"load {load_id} does not add up to the lines of {deliveries}: {receipt}")
-        level = logging.WARNING if receipt.quarantined else logging.INFO
-        log.log(level, "%s: loaded %d lines and quarantined %d", deliveries, receipt.loaded, receipt.quarantined)
+        good, bad = self._judged(lines)
+        stores = partial(_store, self.quotes, good, load_id), partial(_store, self.quarantine, bad, load_id)
+        return _checked(Receipt(*concurrently(self.spark, [lines.count, *stores])), load_id, deliveries)
+
+    def retry(self, load_id: str) -> Receipt:
+        """Judge a load's quarantined lines again, with today's aliases. The delivered files are not needed.
+
+        The lines that now fit are loaded. The others are then stored anew, even if there are none, and take the place
+        of the earlier ones. A stopped retry is completed by repeating it with the same aliases.
+        """
+        number, earlier = self._latest_attempts().get(load_id, (0, None))
+        if earlier is None:
+            raise NothingQuarantined(f"{self.quarantine.name} holds no lines of the load {load_id}")
+        attempt = f"{load_id}{RETRY_MARK}{number + 1}"
+        lines = self.quarantine.read_loads([earlier]).select("file", "raw")
+        good, bad = self._judged(lines)
+        receipt = _checked(Receipt(lines.count(), _store(self.quotes, good, attempt), bad.count()), attempt, earlier)
+        self.quarantine.load(bad, attempt)
         return receipt
 
+    def still_quarantined(self) -> DataFrame:
+        """The lines that no retry has loaded, each with the latest reason."""
+        return self.quarantine.read_loads(attempt for _, attempt in self._latest_attempts().values())
+
     def outcomes(self) -> DataFrame:
         """Both tables as stored, one row per line: its ``status``, its ``bad_field``, and the values that were kept."""
         loaded = self.quotes.read().withColumn("status", F.lit(LOADED))
-        both = loaded.unionByName(self.quarantine.read(), allowMissingColumns=True)
+        both = loaded.unionByName(self.still_quarantined(), allowMissingColumns=True)
         return both.select("status", "bad_field", *QUOTES)
+
+    def _judged(self, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows for the quotes and those for the quarantine."""
+        is_loaded = F.col("status") == LOADED
+        evidence = {name: F.when(~is_loaded, F.col(name)) for name in lines.columns}
+        records = materialize(typed_records(lines, FARE_QUOTES, REQUIRED, self.aliases).withColumns(evidence))
+        return records.where(is_loaded).select(*QUOTES), records.where(~is_loaded).select(*QUARANTINE)
+
+    def _latest_attempts(self) -> dict[str, tuple[int, str]]:
+        """For each load with quarantined lines, the number of its retries and the id of what the last one left."""
+        parts = {attempt: attempt.partition(RETRY_MARK) for attempt in self.quarantine.load_ids()}
+        return dict(sorted((load_id, (int(number or 0), attempt)) for attempt, (load_id, _, number) in parts.items()))
+
+
+def _store(table: AppendTable, rows: DataFrame, load_id: str) -> int:
+    return table.append(rows, load_id) or table.rows_in(load_id)
+
+
+def _checked(receipt: Receipt, load_id: str, origin: str) -> Receipt:
+    if receipt.loaded + receipt.quarantined != receipt.lines:
+        raise LinesUnaccounted(f"load {load_id} does not add up to the lines of {origin}: {receipt}")
+    level = logging.WARNING if receipt.quarantined else logging.INFO
+    log.log(level, "%s: loaded %d lines and quarantined %d", origin, receipt.loaded, receipt.quarantined)
+    return receipt

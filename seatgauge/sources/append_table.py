@@ -38,6 +38,11 @@ class AppendTable:
             return self.spark.createDataFrame([], ddl(self.columns)).limit(0)
         return self._reader().schema(ddl(self.columns)).parquet(self.folder.path)
 
+    def read_loads(self, load_ids: Iterable[str]) -> DataFrame:
+        """The rows of some of the table's loads."""
+        paths = [self._place_of(load_id).path for load_id in load_ids]
+        return self._reader().schema(ddl(self.columns)).parquet(*paths) if paths else self.read().limit(0)
+
     def read_numbered(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """Of a table with a layout and numbers for ids: the rows of some partitions, or of all, with their ``load``."""
         folders = {LOAD: "bigint", self.layout.name: "string"}
@@ -50,9 +55,7 @@ class AppendTable:
 
     def rows_in(self, load_id: str) -> int:
         """The number of rows of one load; 0 if there is no such load."""
-        if not self.has_load(load_id):
-            return 0
-        return self._reader().schema(ddl(self.columns)).parquet(self._place_of(load_id).path).count()
+        return self.read_loads([load_id]).count() if self.has_load(load_id) else 0
 
     def has_rows(self) -> bool:
         """Whether anything has been loaded."""

@@ -28,15 +28,23 @@ UTC_OFFSET = r"Z|[+-]\d\d:?\d\d"
 JSON_KINDS = {"STR": "text", "BOO": "boolean", "ARR": "array", "OBJ": "object", "VOI": "null"}
 
 
-def typed_records(lines: DataFrame, columns: Mapping[str, str], required: Collection[str]) -> DataFrame:
+def typed_records(
+    lines: DataFrame, columns: Mapping[str, str], required: Collection[str], aliases: Mapping[str, str] | None = None
+) -> DataFrame:
     """Adds ``status``, ``bad_field``, the declared ``columns`` and ``extras`` to rows with a line of text as ``raw``.
 
     A line is 'unreadable' unless it is exactly one JSON object that names no field twice. It is 'invalid' if a value
     cannot become its column's type without loss, or if a ``required`` one is missing or null; ``bad_field`` is the
     first such column. Numbers may come as text and text as numbers, and a time without an offset is in UTC. ``extras``
     lists the undeclared fields by name, with their values as text.
+
+    ``aliases`` map other names to columns. Where a record lacks a column, the first of its aliases that it has counts.
     """
     parsed = with_costly_columns(lines, _fields=_fields_of(F.col("raw")))
+    for alias, column in (aliases or {}).items():
+        if alias in columns or column not in columns:
+            raise ValueError(f"an alias must lead from an undeclared name to a column, unlike {alias}={column}")
+        parsed = with_costly_columns(parsed, _fields=_renamed(alias, column))
     texts = with_costly_columns(parsed, _texts=F.col("_fields").cast("map<string,string>"))
     typed = with_costly_columns(texts, **{name: _converted(name, kind) for name, kind in columns.items()})
 
@@ -94,6 +102,12 @@ def _fields_of(line: Column) -> Column:
     return F.transform(F.array(parts), record_of)[0]
 
 
+def _renamed(alias: str, column: str) -> Column:
+    stands_in = F.map_contains_key("_fields", alias) & ~F.map_contains_key("_fields", column)
+    renamed = F.transform_keys("_fields", lambda name, _: F.when(name == alias, column).otherwise(name))
+    return F.when(stands_in, renamed).otherwise(F.col("_fields"))
+
+
 def _converted(name: str, kind: str) -> Column:
     """A field's value as a column's type, or null."""
     text = F.col("_texts")[name]
