@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,10 +42,8 @@ UNITS = r"%|€|(?:usd|eur|euros|dollars|km|kg|ms|bytes|units|people|views|times
 STREETS = r"\b(?:Street|St|Road|Rd|Avenue|Ave|Lane|Drive|Boulevard|Way|Court|Place|Terrace)\b|\p{Ll} \d+$"
 
 # Forms of address and phrases that a person's name may follow, and common given names, in the same four languages.
-NAME_LEADS = (
-    r"(?:Mrs?|Ms|Mx|Miss|Dr|Prof|Herrn?|Frau|Mme|Madame|Monsieur|Sra?|Señora?)\.?|Dear"
-    r"|[Nn]ame(?::| ist?)|[Ss]igned by|[Mm]e llamo"
-)
+TITLES = "Mrs?|Ms|Mx|Miss|Dr|Prof|Herrn?|Frau|Mme|Madame|Monsieur|Sra?|Señora?|Dear"
+INTRODUCTIONS = ("name:", "name is", "name ist", "signed by", "me llamo")
 GIVEN_NAMES = (
     "Ahmed|Alexander|Alice|Ana|Andrea|Andreas|Andrew|Anna|Anne|Antonio|Barbara|Brian|Carlos|Carmen|Catherine|Charles"
     "|Christine|Christopher|Claire|Daniel|David|Diego|Elena|Elizabeth|Emily|Emma|Eric|Fatima|Francisco|François|George"
@@ -58,6 +58,7 @@ NOT_PERSONS = (
     "|Group|Inc|Ltd|Bank|Foundation|Institute|University|College|School|Hospital|Museum|Library|Hotel|Airport|Station"
     "|Stadium|Bridge|Center|Centre|Island|County|City|Street|Avenue|Award|Prize"
 )
+_NAME_LEAD = "|".join([rf"(?:{TITLES})\.?", *(f"(?i:{phrase[0]}){phrase[1:]}" for phrase in INTRODUCTIONS)])
 _NAME_WORD = r"(?:Ma?c|[OD]')?\p{Lu}\p{Ll}{1,20}+(?:-\p{Lu}\p{Ll}{1,20}+)?(?![\p{L}\d_])"
 _NEXT_NAME_WORD = rf"(?: (?:\p{{Lu}}\. |v[ao]n (?:de[rn] )?|de (?:la )?)?{_NAME_WORD})"
 
@@ -166,7 +167,7 @@ CANDIDATE_GENERATORS = (
     ),
     Generator("address", r"(?<!\w)\d{1,5}(?: \p{Lu}\p{Ll}{1,20}+){2,4}"),
     Generator("address", r"\p{Lu}\p{Ll}{2,20}(?:straße|strasse|weg|platz|gasse|allee) \d{1,4}(?!\d)"),
-    Generator("name", f"{_NAME_WORD}{_NEXT_NAME_WORD}{{0,2}}", lead=rf"(?<!\p{{L}})(?:(?:{NAME_LEADS}) ){{1,4}}+"),
+    Generator("name", f"{_NAME_WORD}{_NEXT_NAME_WORD}{{0,2}}", lead=rf"(?<!\p{{L}})(?:(?:{_NAME_LEAD}) ){{1,4}}+"),
     Generator("name", rf"(?=\p{{Lu}})(?<![\p{{L}}-])(?:{GIVEN_NAMES}){_NEXT_NAME_WORD}{{1,3}}"),
 )
 
@@ -205,7 +206,7 @@ def feature_directions() -> list[int]:
 
 def _proposed(text: Column, generators: tuple[Generator, ...], may_hold_email: Column) -> Column:
     """All kinds but e-mail addresses and names need a digit, so one quick search spares most of the slow ones."""
-    is_worth_searching = {"email": may_hold_email, "name": text.rlike(r" \p{Lu}"), "number": text.rlike("[0-9]")}
+    is_worth_searching = {"email": may_hold_email, "name": _may_hold_name(text), "number": text.rlike("[0-9]")}
     searches: dict[str, list[Column]] = {}
     for generator in generators:
         group = generator.kind if generator.kind in is_worth_searching else "number"
@@ -214,6 +215,12 @@ def _proposed(text: Column, generators: tuple[Generator, ...], may_hold_email: C
     return F.concat(*[spans.otherwise(F.array()) for spans in found])
 
 
+def _may_hold_name(text: Column) -> Column:
+    """True wherever a name is proposed. The word lists are consulted only for a capitalised word before another."""
+    announcement = rf"[A-Z]\p{{Ll}}++(?=\.? (?:\p{{Lu}}|v[ao]n |de ))(?<={TITLES}|{GIVEN_NAMES})"
+    return reduce(or_, [text.contains(phrase[1:]) for phrase in INTRODUCTIONS], text.rlike(announcement))
+
+
 def _features(span: Column) -> list[tuple[Column, int]]:
     kind, value, before, after = (span[name] for name in ("kind", "value", "before", "after"))
 
