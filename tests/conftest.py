@@ -58,6 +58,18 @@ def spark_conf(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def shuffled_bytes(spark):
+    """Tells how many bytes the session has shuffled so far."""
+
+    def total():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    return total
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from seatgauge import Inputs
 from seatgauge.jobs import extraction, feature_tables, merging
+from seatgauge.operators import keyed
 from seatgauge.operators.inventory import typed_snapshots
 from seatgauge.plans import replays, replays_sql
 from seatgauge.sources.append_table import AppendTable
 from tests.compare import assert_same_rows, run_sql
-from tests.made_up import RUN_DATE, as_frame, instant, read_tables
+from tests.made_up import RUN_DATE, as_frame, instant, quote, read_tables, write_tables
 from tests.trial import TRIAL_RUN
 
 
@@ -69,6 +70,25 @@ def test_a_corrected_quote_moves_within_the_archive_and_a_repeat_changes_nothing
     assert set(archive.read().inputFiles()) == set(merged.inputFiles())
 
 
+def test_quotes_without_a_rival_are_archived_without_being_shuffled(spark, tmp_path, shuffled_bytes):
+    # The sources are made-up noise, which no shuffle can compress.
+    noise = random.Random(0)
+    quotes = [quote(quote_id=number, source=noise.randbytes(500).hex()) for number in range(4000)]
+    corrected = [row | {"price_exc": 120.0} for row in quotes[:20]]
+    tables = {"fare_history": quotes[:3000] + quotes[:9], "fare_feed": quotes[2990:] + corrected}
+    folder, before = write_tables(tmp_path, tables), shuffled_bytes()
+    found = replays.archive_fare_feed(spark, folder, str(tmp_path / "archive")).toArrow()
+    assert 0 < shuffled_bytes() - before < 200 * len(quotes)
+    assert_same_rows(found, run_sql(folder, replays_sql.ARCHIVE_FARE_FEED))
+    stored = merging.fare_archive(spark, str(tmp_path / "archive")).read()
+    assert_same_rows(stored, as_frame(spark, "fare_feed", corrected + quotes[20:]))
+
+
+def test_a_full_filter_of_repeated_ids_changes_no_archived_quote(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(keyed, "FILTER_WORDS", 2)
+    assert_same_rows(replays.archive_fare_feed(spark, odd_dir), run_sql(odd_dir, replays_sql.ARCHIVE_FARE_FEED))
+
+
 def test_rolling_in_several_steps_equals_building_anew(spark, odd_dir, tmp_path):
     inputs, table = Inputs(spark, odd_dir), feature_tables.training_feature_table(spark, str(tmp_path))
     for day in (date(2023, 11, 15), date(2024, 1, 27)):
