@@ -4,12 +4,17 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
+from seatgauge import Inputs
+from seatgauge.jobs import extraction
 from seatgauge.models import binned, boosting
 from seatgauge.models.binned import BinnedExamples
 from seatgauge.models.boosting import fit_models, fit_trees, stored_examples
+from seatgauge.models.mllib_trees import plain_trees
+from seatgauge.models.pipeline import LoadFactorEstimator
 from seatgauge.models.store import ModelStore
 from seatgauge.models.training_set import with_input_vector
 from seatgauge.models.tree_tasks import RESIDUAL_UNIT
@@ -71,3 +76,12 @@ def test_a_large_country_is_fitted_saved_and_extended_without_caching(spark, tra
     store.save(models)
     assert store.load(RUN.lags).models["PE",].trees == model.trees
     assert store.nodes().where("gain > 0").count() == 7 * model.rounds
+
+
+def test_a_large_packaged_model_has_the_trees_of_the_daily_one(spark, small_dir, training, without_mllib, tmp_path):
+    own = extraction.own_flights(Inputs(spark, small_dir), RUN)
+    LoadFactorEstimator.for_country("PE", RUN).fit(own).save(str(tmp_path / "model"))
+    packaged = PipelineModel.load(str(tmp_path / "model")).stages[-2]
+    daily = fit_models(replace(training, run=RUN)).models["PE",]
+    assert (packaged.numFeatures, packaged.getMaxDepth()) == (len(daily.inputs), RUN.trees["PE"].max_depth)
+    assert plain_trees(packaged) == daily.trees
