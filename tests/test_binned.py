@@ -15,6 +15,7 @@ from seatgauge.models.binned import BinnedExamples
 from seatgauge.models.boosting import fit_models, fit_trees, stored_examples
 from seatgauge.models.mllib_trees import plain_trees
 from seatgauge.models.pipeline import LoadFactorEstimator
+from seatgauge.models.refresh import RefreshPolicy, extend_models
 from seatgauge.models.store import ModelStore
 from seatgauge.models.training_set import with_input_vector
 from seatgauge.models.tree_tasks import RESIDUAL_UNIT
@@ -77,6 +78,9 @@ def test_a_large_country_is_fitted_saved_and_extended_without_caching(spark, tra
     assert store.load(RUN.lags).models["PE",].trees == model.trees
     assert store.nodes().where("gain > 0").count() == 7 * model.rounds
 
+    extended = replace(models, models=extend_models(models, own, [("PE",)], RefreshPolicy(rounds=1)))
+    assert extended.with_training_errors(own).models["PE",].train_mae < model.train_mae
+
 
 def test_a_large_packaged_model_has_the_trees_of_the_daily_one(spark, small_dir, training, without_mllib, tmp_path):
     own = extraction.own_flights(Inputs(spark, small_dir), RUN)
