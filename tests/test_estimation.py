@@ -129,6 +129,18 @@ def test_the_catalog_drill_keeps_the_log_and_adds_every_run(spark, data_dir):
     assert stored.count() == 3 + 7
 
 
+def test_the_catalog_drill_trains_once_for_each_run_date(spark, data_dir, monkeypatch):
+    days, train = [], estimation.training.train_models
+
+    def recording(inputs, run):
+        days.append(run.run_date.day)
+        return train(inputs, run)
+
+    monkeypatch.setattr(estimation.training, "train_models", recording)
+    replays.publish_to_catalog_table(spark, data_dir, TRIAL_RUN.for_countries(["PE"]), country="PE", days=2)
+    assert days == [31, 30]
+
+
 @pytest.mark.parametrize("run", [["estimate", "CL"], ["nightly"], ["catch-up", "--first-day", "2024-01-30"]])
 def test_an_unfit_target_is_refused_before_training(spark, data_dir, tmp_path, no_training, caplog, run):
     spark.range(1).write.parquet(str(tmp_path / "other"))
