@@ -89,3 +89,9 @@ def test_a_large_packaged_model_has_the_trees_of_the_daily_one(spark, small_dir,
     daily = fit_models(replace(training, run=RUN)).models["PE",]
     assert (packaged.numFeatures, packaged.getMaxDepth()) == (len(daily.inputs), RUN.trees["PE"].max_depth)
     assert plain_trees(packaged) == daily.trees
+
+
+def test_any_number_of_models_is_applied_by_one_function_on_batches(training, models, capsys):
+    models.predict(training.matrix).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "UDF(" not in plan
