@@ -13,6 +13,7 @@ from seatgauge.jobs import extraction
 from seatgauge.models import binned, boosting
 from seatgauge.models.binned import BinnedExamples
 from seatgauge.models.boosting import fit_models, fit_trees, stored_examples
+from seatgauge.models.early_stopping import rounds_by_latest_flights
 from seatgauge.models.mllib_trees import plain_trees
 from seatgauge.models.pipeline import LoadFactorEstimator
 from seatgauge.models.refresh import RefreshPolicy, extend_models
@@ -69,6 +70,14 @@ def test_each_tree_draws_its_share_of_rows_and_a_longer_fit_begins_with_the_same
     assert examples.fit(replace(settings, rounds=2)) == trees[:2]
 
 
+def test_binned_examples_stop_where_mllib_does(rows):
+    settings = replace(NO_DRAWS, max_depth=1, rounds=6)
+    changed = rows.withColumn("label", F.expr("if(id % 7 < 3, 9, 0) + if(id < 2700, label, 1.4D)"))
+    both = BinnedExamples.pack(changed, LAGS, WIDTH, ROWS), materialize(with_input_vector(changed, LAGS, WIDTH))
+    found, expected = (rounds_by_latest_flights(examples, settings, 10, patience=1) for examples in both)
+    assert found == expected < settings.rounds
+
+
 def test_a_large_country_is_fitted_saved_and_extended_without_caching(spark, training, without_mllib, tmp_path):
     own = replace(training, run=RUN)
     models = fit_models(own).with_training_errors(own)
