@@ -79,6 +79,16 @@ def test_search_through_several_levels_is_exact_for_outside_queries(spark, monke
         np.testing.assert_allclose(row.distances, np.sort(distances)[:5], rtol=1e-10)
 
 
+def test_the_distances_found_in_several_cells_are_not_shuffled(spark, monkeypatch, shuffled_bytes):
+    monkeypatch.setattr(neighbours, "QUERIES_PER_TOUR", 2500)
+    vectors = np.random.default_rng(7).uniform(size=(6000, 16))
+    curves, before = as_curves(spark, {"CL": vectors}), shuffled_bytes()
+    result = outliers.neighbour_distances(curves, OutlierSettings(cell_size=4100)).toPandas()
+    assert 0 < shuffled_bytes() - before < 3000 * len(vectors)
+    expected = nearest_others(vectors, 1000).mean(axis=1)
+    np.testing.assert_allclose(of_country(result, "CL").mean_distance, expected, rtol=1e-12)
+
+
 def test_all_three_measures_equal_brute_force(spark, countries):
     settings = OutlierSettings(neighbours=20, cell_size=100)
     result = outliers.neighbour_distances(as_curves(spark, countries), settings).toPandas()
