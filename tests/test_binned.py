@@ -49,6 +49,14 @@ def without_mllib(monkeypatch):
     monkeypatch.setattr(GBTRegressor, "fit", lambda *_: pytest.fail("MLlib would cache every row"))
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """Gets an item for each pass over the blocks of binned examples."""
+    made, measure = [], BinnedExamples._histograms
+    monkeypatch.setattr(BinnedExamples, "_histograms", lambda *args, **named: made.append(1) or measure(*args, **named))
+    return made
+
+
 def test_without_random_draws_the_trees_are_those_of_mllib(rows, monkeypatch):
     for name, value in {"ROWS_PER_TASK": 1000, "MAX_PARTIAL_SUMS": 2, "LEAVES_PER_JOB": 1}.items():
         monkeypatch.setattr(binned, name, value)
@@ -70,6 +78,22 @@ def test_each_tree_draws_its_share_of_rows_and_a_longer_fit_begins_with_the_same
     assert examples.fit(replace(settings, rounds=2)) == trees[:2]
 
 
+def test_fits_that_share_their_passes_get_the_trees_of_separate_fits(rows, monkeypatch):
+    monkeypatch.setattr(binned, "CHECKPOINT_INTERVAL", 2)
+    monkeypatch.setattr(binned, "LEAVES_PER_JOB", 1)
+    changes = {"rounds": 1}, {"rounds": 3}, {"max_depth": 1, "row_share": 0.5, "column_share": 0.6, "rounds": 5}
+    examples, variants = BinnedExamples.pack(rows, LAGS, WIDTH, ROWS), [replace(NO_DRAWS, **each) for each in changes]
+    assert examples.fit_together(variants) == [examples.fit(settings) for settings in variants]
+
+
+def test_a_grid_of_settings_needs_no_more_passes_than_its_deepest_trees(training, without_mllib, passes):
+    grid = {(str(depth),): {"max_depth": depth, "learning_rate": depth / 10, "rounds": 2} for depth in (1, 2, 3)}
+    models = boosting.fit_variants(replace(training, run=RUN), grid)
+    assert len(passes) == 2 * 3
+    last = [models["PE", depth].trees[-1] for depth in "123"]
+    assert [(len(tree.nodes), tree.weight) for tree in last] == [(3, 0.05), (7, 0.1), (15, 0.15)]
+
+
 def test_binned_examples_stop_where_mllib_does(rows):
     settings = replace(NO_DRAWS, max_depth=1, rounds=6)
     changed = rows.withColumn("label", F.expr("if(id % 7 < 3, 9, 0) + if(id < 2700, label, 1.4D)"))
