@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from seatgauge import OutlierSettings
-from seatgauge.operators import neighbours, outliers
+from seatgauge.operators import neighbour_tasks, neighbours, outliers
 from seatgauge.operators.neighbour_tasks import pack_cell, search_cell
 from seatgauge.operators.neighbours import NeighbourIndex, Search
 from seatgauge.runtime import materialize, summary_frame
@@ -48,6 +48,30 @@ def of_country(result, country):
     return result[result.country == country].sort_values("flight_no")
 
 
+def as_cell(vectors):
+    ids = np.arange(len(vectors))
+    return pa.table({"cell": ["all"] * len(ids), "id": ids, "vector": list(vectors), "reach": ids + np.inf})
+
+
+def distances_in_cell(queries, points, k, **options):
+    search = Search(k, "", lambda distances, _: {"distances": list(distances)}, **options)
+    found = search_cell(as_cell(queries), pack_cell(as_cell(points)), search)
+    return neighbour_tasks.as_matrix(found.sort_by("id")["distances"])
+
+
+@pytest.fixture
+def compared_pairs(monkeypatch):
+    """Gets the number of pairs of a query and a point in each step of a search in this process."""
+    pairs, compare = [], neighbour_tasks._Cell._within
+
+    def counting(cell, queries, limit, members, with_ids):
+        pairs.append(len(queries) * len(members))
+        return compare(cell, queries, limit, members, with_ids)
+
+    monkeypatch.setattr(neighbour_tasks._Cell, "_within", counting)
+    return pairs
+
+
 @pytest.fixture(scope="module")
 def countries():
     return {"CL": made_up_curves(1500, 1), "PE": made_up_curves(12, 2), "EC": np.ones((1, 16)), "AR": np.ones((40, 16))}
@@ -113,6 +137,15 @@ def test_the_shortcut_for_training_drops_exactly_the_outliers(spark, countries,
     assert len(of_country(kept, "EC")) == 1
 
 
+def test_a_rough_search_compares_few_pairs_bounds_all_distances_and_is_exact_for_lonely_curves(compared_pairs):
+    curves = np.unique(made_up_curves(6000, 8), axis=0)
+    bounds, exact = distances_in_cell(curves, curves, 101, rough=True)[:, 1:], nearest_others(curves, 100)
+    assert sum(compared_pairs) < 400 * len(curves)
+    assert (bounds >= exact - 1e-12).all()
+    loneliest = np.argsort(exact[:, -1])[-40:]
+    np.testing.assert_allclose(bounds[loneliest], exact[loneliest], rtol=1e-10)
+
+
 def test_estimated_scores_are_close_and_flag_the_same_flights(spark):
     # A tight cluster with just about as many curves as a score has neighbours is the hardest case.
     cluster = np.random.default_rng(3).normal(0.1, 0.002, (1010, 16))
