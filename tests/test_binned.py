@@ -124,6 +124,13 @@ def test_a_large_packaged_model_has_the_trees_of_the_daily_one(spark, small_dir,
     assert plain_trees(packaged) == daily.trees
 
 
+def test_packaged_variants_share_their_passes(trainable, without_mllib, passes):
+    estimator = LoadFactorEstimator.for_country("PE", RUN.with_trees(rounds=2))
+    models = estimator.fit(trainable, [{estimator.max_depth: depth} for depth in (2, 3)])
+    assert len(passes) == 2 * 3
+    assert [model.stages[-2].totalNumNodes for model in models] == [2 * 7, 2 * 15]
+
+
 def test_any_number_of_models_is_applied_by_one_function_on_batches(training, models, capsys):
     models.predict(training.matrix).explain()
     plan = capsys.readouterr().out
