@@ -70,6 +70,16 @@ def test_without_random_draws_the_trees_are_those_of_mllib(rows, monkeypatch):
     np.testing.assert_allclose(found.featureImportances.toArray(), expected.featureImportances.toArray())
 
 
+def test_inputs_are_worked_out_for_the_sampled_rows_alone(spark, capsys):
+    count = 5 * binned.EDGE_SAMPLE_ROWS
+    rows = spark.range(0, 2 * count, 1, 3).where("id % 2 = 0").selectExpr("array(sqrt(id)) AS numeric_inputs")
+    sample = binned.edge_sample(rows, count)
+    assert sample.collect() == rows.sample(0.2, binned.SEED).collect()
+    sample.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("SQRT") < plan.index("rand(")
+
+
 def test_each_tree_draws_its_share_of_rows_and_a_longer_fit_begins_with_the_same_trees(rows):
     examples, settings = BinnedExamples.pack(rows, LAGS, WIDTH, ROWS), replace(NO_DRAWS, row_share=0.5, max_depth=1)
     trees = examples.fit(settings)
