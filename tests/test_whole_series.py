@@ -1,11 +1,24 @@
 """Regular series are handled as whole arrays, and give what the rules for single entries give. Prices are made up."""
 
+from datetime import timedelta
 from math import inf, nan
 
 from seatgauge.models.stages import SeriesStatus
+from seatgauge.operators.series import training_series
 from seatgauge.runtime import materialize, summary_frame
+from tests.trial import TRIAL_RUN
 
 ODD_PRICES = None, nan, inf, -inf
+TODAY = TRIAL_RUN.run_date
+FLIGHT = "'PE' AS country", "'AAABBB' AS route", "'07:05' AS departure_time"
+QUOTE = "flight_no string, departure_date date, observation_date date, price double"
+
+
+def legs_of(spark, prices):
+    """A flight for each mapping of days before departure to a price."""
+    days = [(f"XX{number}", ap, price) for number, own in enumerate(prices) for ap, price in own.items()]
+    rows = [(flight, TODAY, TODAY - timedelta(ap), price) for flight, ap, price in days]
+    return summary_frame(spark, rows, QUOTE).selectExpr("*", *FLIGHT)
 
 
 def plan_of(rows, capsys):
@@ -21,3 +34,17 @@ def test_the_status_of_a_series_needs_no_lambda(spark, capsys):
     found = SeriesStatus(countries=["PE"], lags=2).transform(given)
     assert [row.status for row in sorted(found.collect())] == ["scored", *["incomplete"] * 2, *["unpriced"] * 5]
     assert "lambda" not in plan_of(found, capsys)
+
+
+def test_own_flights_seen_daily_are_zipped_with_their_fares_and_others_keep_their_rules(spark, capsys):
+    days = list(range(36))
+    daily = {ap: 50.0 + ap for ap in days}
+    prices = [daily, daily, {2: 7.0}, {38: 7.0}, {}, *(daily | {4: odd} for odd in ODD_PRICES)]
+    seen = [[0, 0, *days[2:]], *[days] * (len(prices) - 1)]
+    rows = [(number, TODAY, ap, ap / 64) for number, own in enumerate(seen) for ap in own]
+    snapshots = summary_frame(spark, rows, "flight_no bigint, departure_date date, ap bigint, lf double")
+    found = training_series(snapshots.selectExpr("*", *FLIGHT), legs_of(spark, prices))
+    usable = [*prices[:5], *[daily | {4: None}] * len(ODD_PRICES)]
+    expected = [[(ap, own.get(ap), ap / 64) for ap in aps] for own, aps in zip(usable, seen)]
+    assert [row.data for row in found.orderBy("flight_no").collect()] == expected
+    assert "arrays_zip" in plan_of(found, capsys)
