@@ -113,6 +113,26 @@ def test_the_distances_found_in_several_cells_are_not_shuffled(spark, monkeypatc
     np.testing.assert_allclose(of_country(result, "CL").mean_distance, expected, rtol=1e-12)
 
 
+def test_many_teams_share_a_bounded_number_of_copies_of_a_cell(spark, monkeypatch, shuffled_bytes):
+    monkeypatch.setattr(neighbours, "QUERIES_PER_TOUR", 10)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(neighbour_tasks, "LEAF_BYTES_IN_MEMORY", 100_000)
+    vectors = np.random.default_rng(9).uniform(size=(2000, 16))
+    curves, before = as_curves(spark, {"CL": vectors}), shuffled_bytes()
+    result = outliers.neighbour_distances(curves, OutlierSettings(neighbours=50, cell_size=500)).toPandas()
+    assert 0 < shuffled_bytes() - before < 25 * vectors.nbytes
+    expected = nearest_others(vectors, 50).mean(axis=1)
+    np.testing.assert_allclose(of_country(result, "CL").mean_distance, expected, rtol=1e-12)
+
+
+def test_a_tour_passes_over_cells_without_points():
+    leaves = pack_cell(as_cell(np.eye(3))).drop_columns("cell").to_pylist()
+    team = [{"id": 5, "vector": [3.0, 0.0, 0.0], "reach": np.inf, "cells": ["all", "empty"]}]
+    rows = pa.record_batch({"cell": ["all", None], "leaves": [leaves, None], "queries": [None, team]})
+    (found,) = neighbour_tasks.search_tours([rows], Search(1, "", lambda distances, _: {"nearest": distances[:, 0]}))
+    assert found.to_pylist() == [{"id": 5, "nearest": 2.0}]
+
+
 def test_all_three_measures_equal_brute_force(spark, countries):
     settings = OutlierSettings(neighbours=20, cell_size=100)
     result = outliers.neighbour_distances(as_curves(spark, countries), settings).toPandas()
