@@ -179,6 +179,15 @@ def test_estimated_scores_are_close_and_flag_the_same_flights(spark):
         assert (error.max() > 1e-6) == (country == "CL")
 
 
+def test_erratic_vectors_are_not_compared_with_the_smooth_ones_that_they_lie_above(compared_pairs):
+    random = np.random.default_rng(10)
+    smooth = random.normal(size=(20_000, 16)) * np.repeat([0.2, 0.001], [4, 12])
+    erratic = random.normal(size=(600, 16)) * 0.15 + np.repeat([0, 1], [4, 12])
+    found = distances_in_cell(erratic, np.vstack([smooth, erratic]), 101)
+    assert sum(compared_pairs) < 1000 * len(erratic)
+    np.testing.assert_allclose(found[:, 1:], nearest_others(erratic, 100), rtol=1e-10)
+
+
 def test_adding_a_large_country_changes_no_other_country_s_estimates(spark, countries):
     settings = OutlierSettings(neighbours=20, cell_size=100)
     alone = outliers.estimate_outliers(as_curves(spark, countries), settings)
