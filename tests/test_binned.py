@@ -145,3 +145,21 @@ def test_any_number_of_models_is_applied_by_one_function_on_batches(training, mo
     models.predict(training.matrix).explain()
     plan = capsys.readouterr().out
     assert plan.count("ArrowEvalPython") == 1 and "UDF(" not in plan
+
+
+def test_training_errors_come_from_the_bins_and_equal_those_of_the_rows(training, without_mllib, monkeypatch):
+    own = replace(training, run=RUN)
+    models = fit_models(own)
+    expected = models.with_training_errors(replace(own)).models["PE",]
+    monkeypatch.setattr(boosting.ModelSet, "predict", lambda *_: pytest.fail("all rows would be expanded again"))
+    found = models.with_training_errors(own).models["PE",]
+    assert found.train_mae == pytest.approx(expected.train_mae, rel=1e-12)
+    assert found.baseline_mae == pytest.approx(expected.baseline_mae, rel=1e-12)
+
+
+def test_bins_do_not_stand_in_for_rows_if_a_tree_cuts_through_a_bin(rows):
+    examples = BinnedExamples.pack(rows, LAGS, WIDTH, ROWS)
+    trees = examples.fit(replace(NO_DRAWS, rounds=1))
+    assert examples.can_apply(trees)
+    trees[0].nodes[0] = replace(trees[0].nodes[0], slot=0, cut=2.25)
+    assert not examples.can_apply(trees)
