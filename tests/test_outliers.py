@@ -222,3 +222,10 @@ def test_skipping_leaves_within_a_cell_loses_no_neighbour(count, k, distinct, of
         if with_ids:
             assert len(set(row["ids"][:count])) == min(k, count)
             np.testing.assert_allclose(distances[row["ids"][:count]], row["distances"][:count], rtol=1e-10)
+
+
+def test_a_rough_search_for_many_neighbours_takes_few_steps_and_still_bounds_all_distances(compared_pairs):
+    curves = np.unique(made_up_curves(6000, 9), axis=0)
+    bounds = distances_in_cell(curves, curves, 1001, rough=True)[:, 1:]
+    assert len(compared_pairs) < len(curves) / neighbour_tasks.QUERIES_PER_BLOCK
+    assert (bounds >= nearest_others(curves, 1000) - 1e-12).all()
