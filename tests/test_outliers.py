@@ -229,3 +229,17 @@ def test_a_rough_search_for_many_neighbours_takes_few_steps_and_still_bounds_all
     bounds = distances_in_cell(curves, curves, 1001, rough=True)[:, 1:]
     assert len(compared_pairs) < len(curves) / neighbour_tasks.QUERIES_PER_BLOCK
     assert (bounds >= nearest_others(curves, 1000) - 1e-12).all()
+
+
+def test_exact_scores_replace_bounds_without_a_shuffle_of_all_curves(spark, spark_conf, shuffled_bytes):
+    spark_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    vector = F.array(*[F.rand(seed) for seed in range(16)])
+    columns = {"vector": vector, "score": F.lit(9.0), "is_exact": F.lit(False)}
+    shapes, before = materialize(spark.range(5000).withColumns(columns)), shuffled_bytes()
+
+    def find(queries, _):
+        return queries.withColumn("score", F.lit(1.0))
+
+    updated = materialize(outliers._measure_exactly(shapes, shapes.where("id < 10"), find, OutlierSettings()))
+    assert shuffled_bytes() - before < 5000
+    assert set(updated.groupBy("score", "is_exact").count().collect()) == {(1.0, True, 10), (9.0, False, 4990)}

@@ -113,3 +113,14 @@ def test_overlong_flights_are_never_nested_with_the_ordinary_ones(spark, hot_dir
 )
 def test_treating_flights_as_hot_changes_no_result(spark, hot_dir, query, statement):
     assert_same_rows(query(spark, hot_dir), run_sql(hot_dir, statement))
+
+
+def test_high_percentiles_are_exact_though_only_high_values_are_ranked(rows):
+    spread = F.when(F.col("id") % 500 == 1, float("inf")).when(F.col("id") % 7 > 0, F.exp("value") - 2)
+    rows, weight = rows.withColumn("value", spread), F.col("id") % 4 + 1
+    percentiles = [ranking.exact_percentile("value", share / 100).alias(f"p{share}") for share in (90, 95, 99)]
+    high = ranking.ranked_from(rows, ["group"], "value", weight, 0.9)
+    every = ranking.ranked_values(rows, ["group"], ["value"], weight)
+    found, expected = (set(ranked.groupBy("group").agg(*percentiles).collect()) for ranked in (high, every))
+    assert found == expected and len(found) == 4
+    assert high.count() < every.count() / 5
