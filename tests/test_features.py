@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from seatgauge import Inputs, RunSettings
 from seatgauge.jobs import extraction
-from seatgauge.operators import fares, series
+from seatgauge.operators import encoding, fares, series
 from seatgauge.runtime import summary_frame
 from tests.made_up import RUN_DATE, World, as_frame, quote, round_trip, write_tables
 
@@ -89,3 +89,12 @@ def test_competitor_prices_are_never_repaired(spark, tmp_path):
     world.rival_flight("RV2", days=[0, 2, 3], outbound_departure_date=tomorrow)
     rows = extraction.scoring_features(Inputs(spark, write_tables(tmp_path, world.tables)), SHORT_RUN)
     assert rows.select("flight_no", "ap", "price_delta_0", "price_delta_1").collect() == [("RV1", 1, 0.5, None)]
+
+
+def test_input_names_are_made_once_for_flights_with_the_same_levels(spark, monkeypatch):
+    named, name = [], encoding.indicator_levels
+    monkeypatch.setattr(encoding, "indicator_levels", lambda rows, by: named.append(rows.count()) or name(rows, by))
+    levels = "id % 2 + 1 AS day", "7 AS departure_hour", "'01' AS month", "string(null) AS route"
+    columns = encoding.feature_columns(spark.range(1000).selectExpr("'CL' AS country", *levels), 1, ["country"])
+    assert [row.name for row in sorted(columns.collect())][4:] == ["day_1", "day_2", "hr_7", "month_01"]
+    assert named == [2]
