@@ -101,3 +101,10 @@ def test_training_span_ends_yesterday_and_survives_leap_days():
 def test_senseless_settings_are_refused(build):
     with pytest.raises(ValueError):
         build()
+
+
+def test_nulls_are_found_without_sorting_ordinary_arrays(apply, monkeypatch):
+    assert apply(measures.has_no_null, "array<double>", [[-math.inf, 1.0], [-math.inf, None]]) == [True, False]
+    monkeypatch.setattr(F, "sort_array", lambda _: F.raise_error("sorted").cast("array<double>"))
+    arrays = [[2.0, 0.0], [math.nan, math.inf], [1.0, None], [None], [], None]
+    assert apply(measures.has_no_null, "array<double>", arrays) == [True, True, False, False, False, False]
