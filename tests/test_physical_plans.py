@@ -93,3 +93,10 @@ def test_relational_queries_need_no_python_no_cross_join_and_no_single_task(spar
 )
 def test_empty_tables_give_empty_results(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
+
+
+def test_a_country_parses_only_the_snapshots_from_its_own_airports_and_each_date_once(spark, tiny_dir, plan_of):
+    plan = plan_of(extraction.training_snapshots(Inputs(spark, tiny_dir).for_countries("CL"), TRIAL_RUN))
+    later, earlier = plan.split("Join [orgn#")
+    assert "RLIKE" not in earlier and "try_cast" not in earlier
+    assert later.count("try_cast(scheffdate") == later.count("try_cast(dept_date") == 1
