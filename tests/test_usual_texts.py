@@ -5,7 +5,9 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from seatgauge import Inputs
 from seatgauge.functions import schedule
+from seatgauge.jobs.extraction import screen_snapshots
 from seatgauge.operators.inventory import typed_snapshots
 from seatgauge.runtime import materialize, summary_frame
 
@@ -42,3 +44,10 @@ def test_typing_parses_only_unusual_text(raw):
         (3, date(2023, 3, 7), date(2023, 3, 9), "07:05"),
         (4, None, date(2023, 3, 9), None),
     ]
+
+
+def test_screening_parses_only_unusual_text(spark, raw, tmp_path):
+    screen_snapshots(Inputs(spark, "", {"inventory": raw}, quarantine=str(tmp_path)))
+    (folder,) = tmp_path.iterdir()
+    found = spark.read.parquet(str(folder)).orderBy("flt").select("scheffdate", "dept_date", "dept_time")
+    assert found.collect() == MALFORMED
