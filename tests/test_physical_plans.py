@@ -100,3 +100,9 @@ def test_a_country_parses_only_the_snapshots_from_its_own_airports_and_each_date
     later, earlier = plan.split("Join [orgn#")
     assert "RLIKE" not in earlier and "try_cast" not in earlier
     assert later.count("try_cast(scheffdate") == later.count("try_cast(dept_date") == 1
+
+
+def test_a_dry_run_reads_only_its_own_country_from_the_feed(spark, tiny_dir, models, plan_of, monkeypatch):
+    monkeypatch.setattr(training, "train_models", lambda *_: models)
+    (feed,) = scans(plan_of(QUERIES["estimate_load_factors"](spark, tiny_dir)), "fare_feed")
+    assert "EqualTo(country,CL)" in feed
